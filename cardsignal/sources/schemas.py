@@ -1,0 +1,73 @@
+"""Declared columns of every input table. No reader infers a schema."""
+
+from collections.abc import Mapping
+
+# The columns of a purchase, in the order in which transaction files list them.
+TRANSACTION = {
+    "authorized_flag": "string",
+    "card_id": "string",
+    "city_id": "bigint",
+    "category_1": "string",
+    "installments": "int",
+    "category_3": "string",
+    "merchant_category_id": "bigint",
+    "merchant_id": "string",
+    "month_lag": "int",
+    "purchase_amount": "double",
+    "purchase_date": "timestamp_ntz",
+    "category_2": "double",
+    "state_id": "bigint",
+    "subsector_id": "bigint",
+}
+OPTIONAL_TRANSACTION_COLUMNS = ("merchant_id", "category_2", "category_3")
+
+ATTRIBUTES = ("feature_1", "feature_2", "feature_3")
+CARD = {"card_id": "string", "first_active_month": "string", **dict.fromkeys(ATTRIBUTES, "int")}
+
+TABLES = {
+    "historical_transactions": TRANSACTION,
+    "new_merchant_transactions": TRANSACTION,
+    "transaction_lines": {
+        "line_id": "bigint",
+        "file_name": "string",
+        "delivered_at": "timestamp_ntz",
+        "raw_line": "string",
+    },
+    "train_cards": {**CARD, "target": "double"},
+    "test_cards": CARD,
+    "submission_template": {"card_id": "string", "target": "double"},
+    "model_runs": {
+        "run_id": "bigint",
+        "task": "string",
+        "model": "string",
+        "dataset": "string",
+        "shift": "int",
+        "saved_at": "timestamp_ntz",
+        "in_stack": "boolean",
+    },
+    "oof_predictions": {
+        "run_id": "bigint",
+        "card_id": "string",
+        "fold": "int",
+        "prediction": "double",
+    },
+    "test_predictions": {"run_id": "bigint", "card_id": "string", "prediction": "double"},
+    "validation_curves": {
+        "run_id": "bigint",
+        "fold": "int",
+        "boost_round": "int",
+        "train_score": "double",
+        "valid_score": "double",
+    },
+    "fold_importances": {
+        "run_id": "bigint",
+        "fold": "int",
+        "feature": "string",
+        "importance": "double",
+    },
+}
+
+
+def ddl(columns: Mapping[str, str]) -> str:
+    """The columns as a schema string that Spark's readers accept."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())

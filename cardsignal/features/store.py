@@ -7,9 +7,10 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsignal.features import dates, matrix
+from cardsignal.features.cards import outlier_rate_table
 from cardsignal.features.spending import FIRST_LAG
 from cardsignal.functions.money import as_decimal
-from cardsignal.operators.folds import FOLD_COUNT, FOLD_SEED, deal_folds
+from cardsignal.operators.folds import FOLD_COUNT, FOLD_SEED, deal_folds, with_folds
 from cardsignal.operators.prepare import split_train_test
 from cardsignal.operators.snapshots import new_merchant_purchases, snapshot
 from cardsignal.operators.wide import aggregate
@@ -139,3 +140,12 @@ class FeatureStore:
             count=count,
             seed=seed,
         )
+
+    def fold_rates(self, count: int = FOLD_COUNT, seed: int = FOLD_SEED) -> DataFrame:
+        """The attributes' outlier rates with each of the folds left out in turn."""
+
+        def build() -> DataFrame:
+            cards = with_folds(self.tables.cards, self.folds(count, seed))
+            return outlier_rate_table(cards, range(count))
+
+        return self.stored("fold_rates", build, count=count, seed=seed)

@@ -156,9 +156,15 @@ class Workspace:
         key = urlencode(sorted(parameters.items())).replace("&", ",") or "all"
         return Entry(self.spark, f"{self.root}/{name}/{key}")
 
-    def report(self, name: str, findings: dict[str, Any], **parameters: Any) -> None:
-        """Log a job's scores and other small findings, and keep them as the notes of an entry."""
-        with self.entry(f"reports/{name}", **parameters).commit(**findings):
+    def report(
+        self,
+        name: str,
+        findings: dict[str, Any],
+        details: dict[str, Any] | None = None,
+        **parameters: Any,
+    ) -> None:
+        """Log a job's findings, and keep them with any longer details as the notes of an entry."""
+        with self.entry(f"reports/{name}", **parameters).commit(**findings, **(details or {})):
             log.info("%s %s: %s", name, parameters, json.dumps(findings))
 
 

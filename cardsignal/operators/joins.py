@@ -29,8 +29,9 @@ def join_hot_keys(
 
     Its ``weight`` column tells how many rows have the key. The heaviest keys are answered from a
     broadcast of bounded size, and all others by a shuffle join. Rows that already have their answer
-    pass through that shuffle under the number of their input partition instead of their key, so
-    they stay spread out even when they are exact copies of each other.
+    pass through that shuffle under a hash of their content and input partition instead of their
+    key. So they stay spread out even if they are exact copies, and a retried task sends each to the
+    same place.
     """
     lead, *rest = keys
     # Spark would infer this filter for only one of the two uses, and then compute the lookup twice.
@@ -40,7 +41,7 @@ def join_hot_keys(
     hot = heaviest.select(*keys, values.alias("_hot"))
     cold = lookup.select(F.col(lead).alias("_route"), *rest, values.alias("_cold"))
 
-    scattered = F.spark_partition_id().cast(rows.schema[lead].dataType)
+    scattered = F.hash(F.spark_partition_id(), *rows.columns).cast(rows.schema[lead].dataType)
     return (
         rows.join(F.broadcast(hot), list(keys), "left")
         .withColumn("_route", F.when(F.isnull("_hot"), F.col(lead)).otherwise(scattered))

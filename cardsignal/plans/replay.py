@@ -10,6 +10,7 @@ from cardsignal.operators import snapshots
 from cardsignal.operators.prepare import fill_unknown_categories
 from cardsignal.operators.snapshots import ALL_SHIFTS, LOOKBACK_MONTHS, MODEL_SHIFTS, PAIR
 from cardsignal.operators.wide import project
+from cardsignal.sources.csv_files import add_missing_folders
 from cardsignal.sources.schemas import TRANSACTION
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
@@ -29,7 +30,10 @@ def replay_shifted_new_purchases(
     log = Tables(spark, data_dir).log.select(*TRANSACTION)
     replayed = fill_unknown_categories(snapshots.new_merchant_purchases(log, shifts, lookback))
     entry = Workspace(spark, workspace).entry("shifted_new_purchases", lookback=lookback)
-    return entry.replace(replayed, partition_by=["shift"], csv=True)
+    with entry.commit() as commit:
+        commit.write(replayed, partition_by=["shift"], csv=True)
+        add_missing_folders(replayed, commit.path(), "shift", shifts)
+    return commit.read()
 
 
 def shifted_snapshot(spark: SparkSession, data_dir: str, shift: int = -2) -> DataFrame:

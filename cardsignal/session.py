@@ -30,12 +30,13 @@ def shared_folder(spark: SparkSession) -> str:
     A single-machine session without that setting gets a temporary folder. On a cluster such a
     folder would not be shared, so there the setting is required.
     """
-    folder = spark.conf.get(CHECKPOINT_SETTING, None)
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if spark.sparkContext.master.split("[")[0] != "local":
+        if context.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="cardsignal-")
-        spark.conf.set(CHECKPOINT_SETTING, folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cardsignal-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 

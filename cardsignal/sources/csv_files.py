@@ -1,14 +1,15 @@
 """CSV files with a header, written so that every value reads back unchanged."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardsignal.sources.files import Files
 from cardsignal.sources.schemas import ddl
 
-DIALECT = {"header": True, "escape": '"'}
+DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # Spark reads both an empty field and a quoted empty text as null unless null has a token of its
 # own. No file holds this token; naming it is what keeps the two apart.
@@ -26,6 +27,14 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     )
 
 
+def add_missing_folders(rows: DataFrame, folder: str, column: str, values: Iterable[int]) -> None:
+    """Give an export of ``rows`` by ``column`` a header-only file for each value without rows."""
+    files = Files(rows.sparkSession, folder)
+    for path in (f"{folder}/{column}={value}" for value in values):
+        if not files.exists(path):
+            csv_writer(rows.drop(column).where("false")).save(path)
+
+
 def read_exported_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read back what ``csv_writer`` wrote."""
     reader = spark.read.schema(schema).options(

@@ -1,7 +1,6 @@
 """Checks that the inputs keep the rules which features and stacking take for granted."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -17,8 +16,8 @@ from cardsignal.functions.purchases import (
 )
 from cardsignal.functions.times import month_number
 from cardsignal.operators.small import small_frame
-from cardsignal.operators.wide import aggregate, project
-from cardsignal.sources.schemas import TRANSACTION
+from cardsignal.operators.wide import aggregate, project, union_all
+from cardsignal.sources.schemas import CARD_KEY, TRANSACTION
 
 ROWS_PER_SEGMENT = {segment: count_where(in_segment(segment)) for segment in SEGMENTS}
 RULE_COUNTS = (
@@ -39,8 +38,8 @@ def segment_rules(raw_log: DataFrame) -> DataFrame:
     are added up, so no purchase is ever joined to its card or merchant.
     """
     segments = small_frame(raw_log.sparkSession, [[name] for name in SEGMENTS], "segment string")
-    findings = _stack(
-        segments, _row_faults(raw_log), _shared_merchants(raw_log), _stray_months(raw_log)
+    findings = union_all(
+        [segments, _row_faults(raw_log), _shared_merchants(raw_log), _stray_months(raw_log)]
     )
     totals = {name: f"coalesce(sum({name}), 0)" for name in RULE_COUNTS}
     return aggregate(findings, ["segment"], totals)
@@ -52,8 +51,8 @@ def card_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
     Gives one row per combination of ``in_<table>`` flags, with its ``cards`` and their
     ``<table>_rows``.
     """
-    mentions = _stack(
-        *(rows.selectExpr("card_id", f"'{name}' AS source") for name, rows in tables.items())
+    mentions = union_all(
+        rows.selectExpr("card_id", f"'{name}' AS source") for name, rows in tables.items()
     )
     counts = {f"{name}_rows": count_where(f"source = '{name}'") for name in tables}
     flags = {f"in_{name}": f"{name}_rows > 0" for name in tables}
@@ -64,19 +63,16 @@ def card_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def prediction_coverage(runs: DataFrame, predictions: DataFrame, cards: DataFrame) -> DataFrame:
     """Per run and side: whether it has exactly one usable prediction for every card."""
-    cells = aggregate(
-        predictions,
-        ["run_id", "is_train", "card_id"],
-        {"copies": "count(*)", "usable": "count(prediction) > 0"},
-    )
-    known = cards.selectExpr("card_id", "is_train", "true AS known")
+    per_cell = {"copies": "count(*)", "usable": "count(prediction) > 0"}
+    cells = aggregate(predictions, ["run_id", *CARD_KEY], per_cell)
+    known = cards.selectExpr(*CARD_KEY, "true AS known")
     totals = {
         "usable_cards": count_where("known AND usable"),
         "unusable_cards": count_where("known AND NOT usable"),
         "unknown_cards": count_where("known IS NULL"),
         "extra_rows": "sum(copies - 1)",
     }
-    matched = cells.join(known, ["card_id", "is_train"], "left")
+    matched = cells.join(known, CARD_KEY, "left")
     found = aggregate(matched, ["run_id", "is_train"], totals)
     expected = aggregate(cards, ["is_train"], {"expected": "count(*)"})
     return (
@@ -134,7 +130,3 @@ def _stray_months(raw_log: DataFrame) -> DataFrame:
 
 def _per_segment(counts: DataFrame, name: str) -> DataFrame:
     return counts.unpivot([], list(SEGMENTS), "segment", name)
-
-
-def _stack(*parts: DataFrame) -> DataFrame:
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)

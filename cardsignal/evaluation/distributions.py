@@ -52,7 +52,7 @@ def drift(values: DataFrame, cards: DataFrame, features: Sequence[str]) -> DataF
 def band_edges(values: DataFrame, bands: int) -> DataFrame:
     """Per ``feature``: the estimated edges that cut its ``value`` rows into equally full bands.
 
-    Each edge is a value that occurs. Also gives the ``edge_no``, from 1, and the count of ``cards``.
+    Each edge is a value that occurs. Also gives its ``edge_no``, from 1, and the ``cards``.
     """
     shares = ", ".join(f"{edge / bands}D" for edge in range(1, bands))
     totals = {

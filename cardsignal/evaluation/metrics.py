@@ -53,9 +53,8 @@ def roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def estimated_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Like ``roc_auc``, from one pass of fixed-size sketches instead of a sort; counts are exact."""
-    shares = f"({{}} + 0.5D) / {QUANTILES}"
-    levels = f"array({', '.join(shares.format(step) for step in range(QUANTILES))})"
+    """Like ``roc_auc``, from fixed-size sketches instead of a sort. The counts are exact."""
+    levels = f"array({', '.join(f'{(step + 0.5) / QUANTILES}D' for step in range(QUANTILES))})"
     totals = {"cards": "count(*)", "all_positives": CLASS_COUNTS["positives"]}
     for label in (0, 1):
         of_class = only_if(f"label = {label}", "prediction")

@@ -9,6 +9,7 @@ from cardsignal.functions.conditional import only_if
 from cardsignal.functions.numbers import row_product
 from cardsignal.operators.joins import join_lookup
 from cardsignal.operators.wide import aggregate
+from cardsignal.session import cut_lineage
 from cardsignal.sources.schemas import ATTRIBUTES
 
 NUMBERED_ATTRIBUTES = dict(enumerate(ATTRIBUTES, start=1))
@@ -72,5 +73,5 @@ def with_outlier_rates(cards: DataFrame, folds: Sequence[int] = ()) -> DataFrame
     """Add the ``OUTLIER_RATES``. A card whose ``fold`` is among ``folds`` leaves that fold out."""
     cases = " ".join(f"WHEN {fold} THEN {slot}" for slot, fold in enumerate(folds))
     slot = f"CASE fold {cases} ELSE {len(folds)} END" if folds else "0"
-    encoded = with_rate_arrays(cards, outlier_rate_table(cards, folds))
+    encoded = with_rate_arrays(cards, cut_lineage(outlier_rate_table(cards, folds)))
     return encoded.withColumns({name: F.expr(f"{name}[{slot}]") for name in OUTLIER_RATES})

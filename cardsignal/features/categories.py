@@ -12,7 +12,7 @@ from cardsignal.functions.money import as_amount
 from cardsignal.functions.numbers import guarded_ratio, row_non_zeros
 from cardsignal.functions.purchases import SEGMENTS, in_segment
 from cardsignal.operators.joins import join_on_card
-from cardsignal.operators.wide import Summary, aggregate, project
+from cardsignal.operators.wide import Summary, aggregate, project, value_counts
 
 
 @dataclass(frozen=True)
@@ -89,8 +89,7 @@ def add_rare_values(per_card: DataFrame, log: DataFrame) -> DataFrame:
         ["card_id", "segment"],
         {category.column: only_if(category.is_rare, category.column) for category in CATEGORIES},
     )
-    each_category = [["card_id", "segment", category.column] for category in CATEGORIES]
-    values = rare.groupingSets(each_category, *rare.columns).count()
+    values = value_counts(rare, ["card_id", "segment"], [each.column for each in CATEGORIES])
 
     totals, columns = {}, {name: name for name in per_card.columns}
     for segment, category in product(SEGMENTS, CATEGORIES):

@@ -2,26 +2,24 @@
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from cardsignal.features.gaps import KINDS, STATISTICS, gap_statistics
+from cardsignal.features.gaps import KINDS, STATISTICS, gap_statistics, history_origin
 from cardsignal.functions.conditional import only_if
 from cardsignal.functions.numbers import guarded_ratio
 from cardsignal.functions.purchases import HISTORY, SEGMENTS, in_segment
-from cardsignal.functions.times import cutoff_date, elapsed_days
+from cardsignal.functions.times import cutoff_date, elapsed_days, microseconds
 from cardsignal.operators.joins import join_on_card
-from cardsignal.operators.wide import aggregate, project
+from cardsignal.operators.wide import aggregate, project, union_all
 
-CUTOFF = "CAST(cutoff_date AS TIMESTAMP_NTZ)"
-
-# Days between the columns of ``activity_bounds``.
+# Each span runs between two columns of ``activity_bounds``.
 SPANS = {
-    "his_new_range": elapsed_days("his_first", "new_last"),
-    "his_new_gap": elapsed_days("his_last", "new_first"),
-    "his_cutoff_range": elapsed_days("his_first", CUTOFF),
-    "his_cutoff_gap": elapsed_days("his_last", CUTOFF),
-    "new_cutoff_range": elapsed_days(CUTOFF, "new_last"),
-    "new_cutoff_gap": elapsed_days(CUTOFF, "new_first"),
+    "his_new_range": ("his_first", "new_last"),
+    "his_new_gap": ("his_last", "new_first"),
+    "his_cutoff_range": ("his_first", "cutoff_date"),
+    "his_cutoff_gap": ("his_last", "cutoff_date"),
+    "new_cutoff_range": ("cutoff_date", "new_last"),
+    "new_cutoff_gap": ("cutoff_date", "new_first"),
 }
 
 PACE_CONTRAST = {"day_gap_ratio": guarded_ratio("new_day_gap_mean", "his_day_gap_mean")}
@@ -39,9 +37,12 @@ def activity_bounds(log: DataFrame) -> DataFrame:
 
 
 def date_spans(log: DataFrame) -> DataFrame:
-    """Per card with history: its ``cutoff_date`` and the ``SPANS``."""
+    """Per card with history: its ``cutoff_date`` and the ``SPANS`` in days."""
     with_history = activity_bounds(log).where("his_first IS NOT NULL")
-    return project(with_history, ["card_id", "cutoff_date"], SPANS)
+    moments = {f"{end}_at": microseconds(end) for ends in SPANS.values() for end in ends}
+    days = {name: elapsed_days(f"{start}_at", f"{end}_at") for name, (start, end) in SPANS.items()}
+    kept = ["card_id", "cutoff_date"]
+    return project(project(with_history, kept, moments), kept, days)
 
 
 def gap_columns(kinds: tuple[str, ...] = KINDS) -> dict[str, str]:
@@ -53,12 +54,20 @@ def gap_columns(kinds: tuple[str, ...] = KINDS) -> dict[str, str]:
     return columns
 
 
-def gaps_per_card(log: DataFrame, kinds: tuple[str, ...] = KINDS) -> DataFrame:
+def gaps_per_card(
+    log: DataFrame, kinds: tuple[str, ...] = KINDS, origin: Column | None = None
+) -> DataFrame:
     """Per card with recent purchases: the gap statistics of both segments."""
-    return aggregate(gap_statistics(log, kinds), ["card_id"], gap_columns(kinds))
+    return aggregate(gap_statistics(log, kinds, origin=origin), ["card_id"], gap_columns(kinds))
+
 
+def date_features(*log_parts: DataFrame) -> DataFrame:
+    """Per card with history: its ``cutoff_date``, 30 gap statistics and six spans.
 
-def date_features(log: DataFrame) -> DataFrame:
-    """Per card with history: its ``cutoff_date``, 30 gap statistics and six spans."""
-    joined = join_on_card(date_spans(log), gaps_per_card(log))
-    return joined.selectExpr("card_id", "cutoff_date", *gap_columns(), *SPANS)
+    The log may be given in parts that have no card in common.
+    """
+    origin = history_origin(union_all(log_parts))
+    per_card = union_all(
+        join_on_card(date_spans(log), gaps_per_card(log, origin=origin)) for log in log_parts
+    )
+    return per_card.selectExpr("card_id", "cutoff_date", *gap_columns(), *SPANS)

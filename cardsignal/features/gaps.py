@@ -1,26 +1,28 @@
 """The rhythm of a card: statistics of the gaps between its consecutive purchases.
 
-There are three kinds of gap:
+There are four kinds of gap, of which the feature matrix uses the first three:
 
 * ``day``: whole 24-hour periods between neighbouring purchases;
 * ``hour``: the whole hours that are left over, 0 to 23;
-* ``active``: days between consecutive distinct day numbers, counted from a table-wide origin.
+* ``active``: days between consecutive distinct day numbers, counted from a table-wide origin;
+* ``total_hour``: whole hours between neighbouring purchases.
 
 Finding neighbours takes a sort, and a hot card must not be sorted in one task. But all gaps are
 floored to hours at least, so those inside one clock hour are 0. Purchases are therefore reduced to
 one row per card and clock hour before anything is sorted. That is exact, and leaves a card with at
-most 8,784 rows per calendar year however many purchases it has.
+most 8,784 rows per segment and calendar year, however many purchases it has.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsignal.functions.conditional import only_if, sum_where
 from cardsignal.functions.numbers import sample_skew, sample_std
 from cardsignal.functions.purchases import HISTORY, NEW, in_segment
-from cardsignal.functions.times import elapsed_days, elapsed_hours
+from cardsignal.functions.times import HOUR, elapsed_days, microseconds, whole_periods
 from cardsignal.operators.wide import Summary, aggregate, project, summarize
 
 KINDS = ("day", "hour", "active")
@@ -32,58 +34,67 @@ FIRST_GAP_LAG = -8
 GROUP = ("card_id", "segment")
 
 
+class HourlyGaps(NamedTuple):
+    """The gaps that the row of one clock hour stands for.
+
+    It brings one ``outer`` gap to the row before, unless that is null, and ``inner_count`` gaps of
+    length ``inner`` between its own purchases.
+    """
+
+    outer: str
+    inner: int = 0
+    inner_count: str = "purchases - 1"
+
+
+GAPS = {
+    "day": HourlyGaps("pause div 24"),
+    "hour": HourlyGaps("pause % 24"),
+    # Days start at the origin's time of day, so a new one can begin inside a clock hour.
+    "active": HourlyGaps(
+        only_if("first_day > previous_day", "first_day - previous_day"), 1, "last_day - first_day"
+    ),
+    "total_hour": HourlyGaps("pause"),
+}
+
+
 def history_origin(log: DataFrame) -> Column:
-    """The time of the earliest purchase in the whole history, as a scalar subquery."""
-    return log.where(in_segment(HISTORY)).select(F.min("purchase_date")).scalar()
+    """The ``microseconds`` of the earliest purchase in the whole history, as a scalar subquery."""
+    return log.where(in_segment(HISTORY)).selectExpr(microseconds("min(purchase_date)")).scalar()
 
 
 def gap_statistics(
     log: DataFrame,
     kinds: Sequence[str] = KINDS,
     first_lag: int = FIRST_GAP_LAG,
-    total_hours: bool = False,
+    origin: Column | None = None,
 ) -> DataFrame:
     """Per card and segment: ``<kind>_gaps`` and ``<kind>_gap_<statistic>`` for each kind.
 
-    With ``total_hours`` the hour gap keeps its whole days.
+    If the log holds only some of the cards, pass the ``history_origin`` of them all.
     """
-    recent = log.where(f"{in_segment(NEW)} OR month_lag >= {first_lag}").selectExpr(
-        *GROUP, "purchase_date", "unix_date(date(purchase_date)) * 24L + hour(purchase_date) AS hour"
+    recent = (
+        log.where(f"{in_segment(NEW)} OR month_lag >= {first_lag}")
+        .selectExpr(*GROUP, f"{microseconds('purchase_date')} AS moment")
+        .selectExpr("*", f"{whole_periods('moment', HOUR)} AS hour")
     )
-    extent = {"purchases": "count(*)", "first": "min(purchase_date)", "last": "max(purchase_date)"}
-    previous = F.expr("lag(last) OVER (PARTITION BY card_id, segment ORDER BY hour)")
+    extent = {"purchases": "count(*)", "first": "min(moment)", "last": "max(moment)"}
+    in_order = Window.partitionBy("card_id").orderBy("segment", "hour")
+    same_segment = F.lag("segment").over(in_order) == F.col("segment")
+    previous = F.when(same_segment, F.lag("last").over(in_order))
     hours = (
         aggregate(recent, [*GROUP, "hour"], extent)
-        .repartition("card_id")
         .withColumn("previous", previous)
-        .withColumn("origin", history_origin(log))
+        .withColumn("origin", history_origin(log) if origin is None else origin)
     )
     days = {f"{time}_day": elapsed_days("origin", time) for time in ("previous", "first", "last")}
-    steps = project(
-        hours, [*GROUP, "purchases"], {"pause": elapsed_hours("previous", "first"), **days}
-    )
-
-    summaries = {
-        "day": _describe("day", "pause div 24", inner_gap=0, inner_count="purchases - 1"),
-        "hour": _describe(
-            "hour", "pause" if total_hours else "pause % 24", inner_gap=0, inner_count="purchases - 1"
-        ),
-        "active": _describe(
-            "active",
-            only_if("first_day > previous_day", "first_day - previous_day"),
-            inner_gap=1,
-            inner_count="last_day - first_day",
-        ),
-    }
-    return summarize(steps, GROUP, Summary.of(summaries[kind] for kind in kinds))
-
+    pause = whole_periods("first - previous", HOUR)
+    steps = project(hours, [*GROUP, "purchases"], {"pause": pause, **days})
+    return summarize(steps, GROUP, Summary.of(map(_describe, kinds)))
 
-def _describe(kind: str, outer_gap: str, inner_gap: int, inner_count: str) -> Summary:
-    """Statistics over rows that each stand for several gaps.
 
-    A row brings its ``outer_gap`` to the row before, unless that is null, and ``inner_count`` gaps
-    of length ``inner_gap``. Gaps are small whole numbers, so their power sums are exact.
-    """
+def _describe(kind: str) -> Summary:
+    """The statistics of one kind. Gaps are small whole numbers, so their power sums are exact."""
+    outer_gap, inner_gap, inner_count = GAPS[kind]
     count, least, most = f"{kind}_count", f"{kind}_least", f"{kind}_most"
     s1, s2, s3 = (f"{kind}_power_{power}" for power in (1, 2, 3))
     inner = only_if(f"{inner_count} > 0", str(inner_gap))

@@ -4,7 +4,7 @@ Large families are packed into one ``array<double>`` column each, which keeps pl
 narrow. ``FAMILIES`` names their elements and ``unpack`` turns them back into columns.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -20,12 +20,13 @@ from cardsignal.features.cards import (
 from cardsignal.features.dates import PACE_CONTRAST, SPANS, gap_columns
 from cardsignal.features.merchants import DIVERSITY, merchant_profile, with_favourite_popularity
 from cardsignal.features.recurring import recurring_amounts, recurring_columns
-from cardsignal.functions.numbers import MISSING, fill_non_finite
+from cardsignal.functions.conditional import aliased
+from cardsignal.functions.numbers import MISSING, double_array, fill_non_finite
 from cardsignal.operators.joins import join_on_card
-from cardsignal.operators.wide import Summary, project, summarize
-from cardsignal.sources.schemas import ATTRIBUTES
+from cardsignal.operators.wide import Summary, project, summarize, union_all
+from cardsignal.sources.schemas import ATTRIBUTES, CARD_KEY
 
-IDENTITY = ("card_id", "is_train", "target")
+IDENTITY = (*CARD_KEY, "target")
 CONTRASTS = spending.amount_contrast() | PACE_CONTRAST
 
 CARD_FEATURES = (*ATTRIBUTES, *TENURE, *OUTLIER_RATES, *INTERACTIONS, "triple_cards", *CONTRASTS)
@@ -61,10 +62,11 @@ FEATURES = {
 FEATURE_NAMES = tuple(FEATURES)
 
 
-def transaction_features(log: DataFrame, first_lag: int = spending.FIRST_LAG) -> DataFrame:
+def transaction_features(*log_parts: DataFrame, first_lag: int = spending.FIRST_LAG) -> DataFrame:
     """Per card with purchases: the packed ``TRANSACTION_FAMILIES`` and its favourites.
 
-    Eight of the ten families come from a single aggregate.
+    Eight of the ten families come from a single aggregate. The log may be given in parts that have
+    no card in common.
     """
     sums = Summary.of(
         [
@@ -78,13 +80,16 @@ def transaction_features(log: DataFrame, first_lag: int = spending.FIRST_LAG) ->
             categories.usual_value_counts(),
         ]
     )
-    per_card = join_on_card(
-        categories.add_rare_values(summarize(log, ["card_id"], sums), log),
-        recurring_amounts(log),
-        with_favourite_popularity(merchant_profile(log)),
-    )
-    packed = {family: _pack(names) for family, names in TRANSACTION_FAMILIES.items()}
-    return project(per_card, ["card_id"], packed | {name: name for name in FAVOURITE_FEATURES})
+    packed = {family: double_array(names) for family, names in TRANSACTION_FAMILIES.items()}
+    diversity = {"merchant_diversity": packed.pop("merchant_diversity")}
+
+    def describe_spending(log: DataFrame) -> DataFrame:
+        summed = categories.add_rare_values(summarize(log, ["card_id"], sums), log)
+        return project(join_on_card(summed, recurring_amounts(log)), ["card_id"], packed)
+
+    merchants = with_favourite_popularity(union_all(map(merchant_profile, log_parts)))
+    per_card = join_on_card(union_all(map(describe_spending, log_parts)), merchants)
+    return per_card.selectExpr("card_id", *packed, *aliased(diversity), *FAVOURITE_FEATURES)
 
 
 def encode_cards(cards: DataFrame) -> DataFrame:
@@ -100,7 +105,8 @@ def feature_matrix(encoded: DataFrame, transactions: DataFrame, dates: DataFrame
     amounts = {name: FEATURES[name] for name in FAMILIES["amount_profile"]}
     joined = project(join_on_card(encoded, dates, transactions), ["*"], amounts)
 
-    derived = TENURE | INTERACTIONS | CONTRASTS | {"date_features": _pack(FAMILIES["date_features"])}
+    derived = TENURE | INTERACTIONS | CONTRASTS
+    derived["date_features"] = double_array(FAMILIES["date_features"])
     for family, names in TRANSACTION_FAMILIES.items():
         derived[family] = f"coalesce({family}, array_repeat(double(NULL), {len(names)}))"
     columns = (*CARD_FEATURES, *FAMILIES, *FAVOURITE_FEATURES)
@@ -120,5 +126,10 @@ def unpack(matrix: DataFrame) -> DataFrame:
     return project(matrix, IDENTITY, FEATURES)
 
 
-def _pack(names: Iterable[str]) -> str:
-    return f"array({', '.join(f'double({name})' for name in names)})"
+def model_values(extras: Sequence[str] = ()) -> str:
+    """The SQL for a row's features, followed by the ``extras`` columns, as one finite array.
+
+    Single precision halves its size, and hides last digits that depend on the order of a sum.
+    """
+    parts = [double_array(CARD_FEATURES), *FAMILIES, double_array([*FAVOURITE_FEATURES, *extras])]
+    return f"transform(concat({', '.join(parts)}), value -> float({fill_non_finite('value')}))"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from cardsignal.functions.conditional import only_if
 from cardsignal.operators.joins import join_hot_keys
-from cardsignal.operators.wide import aggregate
+from cardsignal.operators.wide import aggregate, value_counts
 
 DIVERSITY = {
     "distinct_merchants": "merchant_id",
@@ -28,19 +28,20 @@ def merchant_profile(log: DataFrame) -> DataFrame:
     those counts has one of the three columns filled, and the card's profile follows from them by
     aggregates of fixed size.
     """
-    columns = list(DIVERSITY.values())
-    visits = log.groupingSets([["card_id", column] for column in columns], "card_id", *columns)
+    visits = value_counts(log, ["card_id"], list(DIVERSITY.values()))
     totals = {name: f"count({column})" for name, column in DIVERSITY.items()}
     for name, column in FAVOURITES.items():
         standing = only_if(f"{column} IS NOT NULL", f"struct(-count, {column})")
         totals[name] = f"min({standing}).{column}"
-    return aggregate(visits.count(), ["card_id"], totals)
+    return aggregate(visits, ["card_id"], totals)
 
 
 def with_favourite_popularity(profile: DataFrame) -> DataFrame:
     """Add ``favourite_merchant_cards``: how many cards have the same favourite merchant."""
     key, fans = ["favourite_merchant"], "favourite_merchant_cards"
-    return join_hot_keys(profile, aggregate(profile, key, {fans: "count(*)"}), key, weight=fans)
+    # Counting over every column keeps both uses of the profile alike, so Spark computes it once.
+    counts = aggregate(profile, key, {fans: f"count({', '.join(profile.columns)})"})
+    return join_hot_keys(profile, counts, key, weight=fans)
 
 
 def estimated_diversity(log: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Features and folds that are computed once and then served from the workspace."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import ExitStack
+from functools import cached_property, partial
 from threading import Lock
 from typing import Any, NamedTuple
 
@@ -8,18 +10,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsignal.features import dates, matrix
 from cardsignal.features.cards import outlier_rate_table
+from cardsignal.features.categories import CATEGORIES
+from cardsignal.features.merchants import DIVERSITY
 from cardsignal.features.spending import FIRST_LAG
 from cardsignal.functions.money import as_decimal
+from cardsignal.operators.colocation import split_by_card
 from cardsignal.operators.folds import FOLD_COUNT, FOLD_SEED, deal_folds, with_folds
 from cardsignal.operators.prepare import split_train_test
 from cardsignal.operators.snapshots import new_merchant_purchases, snapshot
 from cardsignal.operators.wide import aggregate
-from cardsignal.session import together
+from cardsignal.session import Item, Result, concurrently, together
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
 
-# No feature reads these columns of the log, so they are left out of the stored replay.
-UNUSED_COLUMNS = ("city_id", "state_id", "purchase_amount")
+# The columns of the log that each set of features reads.
+DATE_INPUTS = ("card_id", "segment", "month_lag", "purchase_date")
+TRANSACTION_INPUTS = (
+    "card_id",
+    "segment",
+    "month_lag",
+    "cents",
+    "authorized_flag",
+    "installments",
+    *(category.column for category in CATEGORIES),
+    *DIVERSITY.values(),
+)
+
+# From this size of the history on, a single job keeps a cluster busy, and it pays to bring each
+# card's purchases together before describing them.
+LARGE_HISTORY_BYTES = 1 << 30
 
 
 class FeatureSets(NamedTuple):
@@ -70,9 +89,18 @@ class FeatureStore:
                 self._served[entry.folder] = rows
             return self._served[entry.folder]
 
+    def for_each(self, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+        """Work through shifts or models: side by side on small data, in turn on large data.
+
+        On large data they would gain nothing from overlapping, and each holds a cache of its own.
+        """
+        if self._is_large:
+            return [work(item) for item in items]
+        return concurrently(self.spark, work, items)
+
     def snapshot(self, shift: int) -> DataFrame:
         """The purchase log as of ``shift``. Only its new-merchant purchases need storing."""
-        log = self.tables.log.drop(*UNUSED_COLUMNS)
+        log = self.tables.log.select(*dict.fromkeys([*TRANSACTION_INPUTS, *DATE_INPUTS]))
         if shift >= 0:
             return snapshot(log, shift)
         shifts = sorted({shift, *self._shifts} - {0})
@@ -96,17 +124,12 @@ class FeatureStore:
 
     def transaction_features(self, shift: int = 0) -> DataFrame:
         """The 224 spending, decline, category, instalment and merchant features."""
-        return self.stored(
-            "transaction_features",
-            lambda: matrix.transaction_features(self.snapshot(shift), FIRST_LAG - shift),
-            shift=shift,
-        )
+        describe = partial(matrix.transaction_features, first_lag=FIRST_LAG - shift)
+        return self._per_card("transaction_features", shift, TRANSACTION_INPUTS, describe)
 
     def date_features(self, shift: int = 0) -> DataFrame:
         """The cutoff date and the 36 features of purchase times."""
-        return self.stored(
-            "date_features", lambda: dates.date_features(self.snapshot(shift)), shift=shift
-        )
+        return self._per_card("date_features", shift, DATE_INPUTS, dates.date_features)
 
     def encoded_cards(self) -> DataFrame:
         """The cards with their attribute encodings."""
@@ -149,3 +172,20 @@ class FeatureStore:
             return outlier_rate_table(cards, range(count))
 
         return self.stored("fold_rates", build, count=count, seed=seed)
+
+    @cached_property
+    def _is_large(self) -> bool:
+        return self.tables.size("historical_transactions") >= LARGE_HISTORY_BYTES
+
+    def _per_card(
+        self, name: str, shift: int, inputs: Sequence[str], describe: Callable[..., DataFrame]
+    ) -> DataFrame:
+        with ExitStack() as until_stored:
+
+            def build() -> DataFrame:
+                log = self.snapshot(shift).select(*inputs)
+                if not self._is_large:
+                    return describe(log)
+                return describe(*until_stored.enter_context(split_by_card(log)))
+
+            return self.stored(name, build, shift=shift)

@@ -31,6 +31,11 @@ def fill_non_finite(value: str, fill: float = MISSING) -> str:
     return f"coalesce({finite_or_null(number)}, {replacement})"
 
 
+def double_array(values: Iterable[str]) -> str:
+    """The values of several columns as one array of doubles."""
+    return f"array({', '.join(f'double({value})' for value in values)})"
+
+
 def row_sum(values: Iterable[str]) -> str:
     """The sum across columns, skipping nulls."""
     return "(" + " + ".join(f"coalesce({value}, 0L)" for value in values) + ")"

@@ -2,18 +2,25 @@
 
 from cardsignal.functions.conditional import only_if
 
+# Lengths of time, in microseconds.
+HOUR = 3_600_000_000
+DAY = 24 * HOUR
+
+
+def microseconds(moment: str) -> str:
+    """A timestamp or date as microseconds since 1970, which makes all further steps cheap."""
+    since_1970 = f"CAST({moment} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '1970-01-01'"
+    return f"(({since_1970}) div INTERVAL 1 MICROSECOND)"
 
-def elapsed_days(start: str, end: str) -> str:
-    """Whole 24-hour periods from ``start`` to ``end``, floored: minus two hours is -1."""
-    span = f"(({end}) - ({start}))"
-    forwards = f"{span} div INTERVAL 1 DAY"
-    backwards = f"({span} + INTERVAL 1 MICROSECOND) div INTERVAL 1 DAY - 1"
-    return f"int(IF(({end}) >= ({start}), {forwards}, {backwards}))"
 
+def whole_periods(span: str, period: int) -> str:
+    """How many ``HOUR`` or ``DAY`` periods fit into a span of microseconds, floored."""
+    return f"((({span}) - pmod({span}, {period}L)) div {period}L)"
 
-def elapsed_hours(start: str, end: str) -> str:
-    """Whole hours from ``start`` to an ``end`` that is not before it."""
-    return f"((({end}) - ({start})) div INTERVAL 1 HOUR)"
+
+def elapsed_days(start: str, end: str) -> str:
+    """Whole 24-hour periods between two ``microseconds`` values: minus two hours is -1."""
+    return f"int({whole_periods(f'{end} - {start}', DAY)})"
 
 
 def month_number(moment: str) -> str:

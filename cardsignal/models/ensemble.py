@@ -66,7 +66,7 @@ class FoldEnsemble:
 
     def score_by_fold(self, matrix: DataFrame, column: str) -> DataFrame:
         """For the unseen cards of a feature matrix: ``card_id`` and the outputs of every model."""
-        rows = self.layout.assemble(matrix.withColumn("fold", F.lit(None).cast("int")))
+        rows = self.layout.assemble_unseen(matrix)
         return self.with_fold_outputs(rows, column).select("card_id", column)
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -77,15 +77,13 @@ class FoldEnsemble:
         outputs = self.with_fold_outputs(rows, "outputs").selectExpr(
             *CARD_COLUMNS, "array_compact(outputs) AS outputs"
         )
-        means = {
-            name: f"aggregate(outputs, 0D, (total, output) -> total + output[{slot}]) / size(outputs)"
-            for slot, name in enumerate(self.task.outputs)
-        }
+        means = {name: mean_output("outputs", slot) for slot, name in enumerate(self.task.outputs)}
         return project(outputs, CARD_COLUMNS, {"label": self.task.label, **means})
 
     def importances(self) -> list[Importance]:
         """All features from the most important, ties by name; none if the learner has no trees."""
-        per_feature = dict(zip(self.layout.names, zip(*(model.importances for model in self.models))))
+        per_model = [model.importances for model in self.models]
+        per_feature = dict(zip(self.layout.names, zip(*per_model)))
         ranked = sorted(per_feature, key=lambda name: (-fmean(per_feature[name]), name))
         return [
             Importance(name, list(per_feature[name]), fmean(per_feature[name]), rank)
@@ -113,7 +111,8 @@ class FoldEnsemble:
     def load(cls, commit: Commit) -> "FoldEnsemble":
         """Read saved models back, refusing those that were trained on another set of features."""
         notes = commit.notes
-        layout = FeatureLayout(commit.read(RATES) if RATES in commit.tables else None, notes["extras"])
+        rates = commit.read(RATES) if RATES in commit.tables else None
+        layout = FeatureLayout(rates, notes["extras"])
         if tuple(notes["features"]) != layout.names:
             raise ValueError(f"The models in {commit.folder} expect other features.")
         models = concurrently(
@@ -122,3 +121,8 @@ class FoldEnsemble:
             range(notes["folds"]),
         )
         return cls(Task(**notes["learned"]), layout, notes["log_scale"], models)
+
+
+def mean_output(outputs: str, slot: int = 0) -> str:
+    """The SQL for the mean over models of one output, given an array of the models' outputs."""
+    return f"aggregate({outputs}, 0D, (total, output) -> total + output[{slot}]) / size({outputs})"

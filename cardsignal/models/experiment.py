@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardsignal.evaluation.importances import BOTTOM_FEATURES, TOP_FEATURES
 from cardsignal.features.store import FeatureStore
@@ -21,6 +20,10 @@ from cardsignal.sources.workspace import Entry, Workspace
 
 DATASET = "final"
 
+IMPORTANCE_SCHEMA = (
+    "feature string, per_fold array<double>, mean_importance double, importance_rank int"
+)
+
 
 def training_data(
     store: FeatureStore,
@@ -117,8 +120,8 @@ class Outcome:
     def store_predictions(self) -> Run:
         """Put the out-of-fold and test predictions into the prediction store as a new run."""
         run = Run.now(**self.experiment.tags, settings=self.experiment.settings)
-        rows = self.predictions.select(
-            F.lit(run.run_id).cast("bigint").alias("run_id"), "is_train", "card_id", "fold", "prediction"
+        rows = self.predictions.selectExpr(
+            f"{run.run_id}L AS run_id", "is_train", "card_id", "fold", "prediction"
         )
         PredictionStore(self.workspace).save([run], rows)
         return run
@@ -132,8 +135,7 @@ class Outcome:
 
     def write_importances(self) -> DataFrame:
         """Write each feature's fold and mean importances as CSV, and return them."""
-        schema = "feature string, per_fold array<double>, mean_importance double, importance_rank int"
-        table = small_frame(self.workspace.spark, self.ensemble.importances(), schema)
+        table = small_frame(self.workspace.spark, self.ensemble.importances(), IMPORTANCE_SCHEMA)
         folds = [f"per_fold[{fold}] AS fold_{fold}" for fold in range(self.experiment.folds)]
         flat = table.selectExpr("importance_rank", "feature", "mean_importance", *folds)
         self._entry("importances").replace(flat.coalesce(1), csv=True)

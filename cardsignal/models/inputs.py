@@ -9,14 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsignal.features.cards import OUTLIER_RATES, with_rate_arrays
-from cardsignal.features.matrix import (
-    CARD_FEATURES,
-    FAMILIES,
-    FAVOURITE_FEATURES,
-    FEATURE_NAMES,
-    IDENTITY,
-)
-from cardsignal.functions.numbers import fill_non_finite
+from cardsignal.features.matrix import FEATURE_NAMES, IDENTITY, model_values
+from cardsignal.functions.numbers import double_array, fill_non_finite
 from cardsignal.models.tasks import Task
 from cardsignal.session import cut_lineage
 
@@ -32,9 +26,9 @@ MAX_TASK_ROWS = 200_000
 class FeatureLayout:
     """How a row of the matrix becomes the vector of one fold's model.
 
-    The matrix's outlier rates have seen every label. Given ``fold_rates``, an ``outlier_rate_table``
-    with one rate per fold, each fold's model reads rates that leave its own fold out, when it
-    trains and when it predicts. ``extras`` are further columns to use as features.
+    The matrix's outlier rates have seen every label. Given ``fold_rates``, a rate table with one
+    rate per fold, each fold's model reads rates that leave its own fold out, when it trains and
+    when it predicts. ``extras`` are further columns to use as features.
     """
 
     fold_rates: DataFrame | None = None
@@ -46,23 +40,22 @@ class FeatureLayout:
         return (*FEATURE_NAMES, *self.extras)
 
     def assemble(self, matrix: DataFrame) -> DataFrame:
-        """Gather the features of a matrix that has a ``fold`` column into one finite array.
-
-        Single precision halves the rows, and hides last digits that depend on the order of a sum.
-        """
-        parts = [_array(CARD_FEATURES), *FAMILIES, _array([*FAVOURITE_FEATURES, *self.extras])]
-        values = f"transform(concat({', '.join(parts)}), value -> float({fill_non_finite('value')}))"
-        rows = matrix.withColumn("values", F.expr(values))
+        """Gather the features of a matrix that has a ``fold`` column into one array."""
+        rows = matrix.withColumn("values", F.expr(model_values(self.extras)))
         if self.fold_rates is None:
             return rows.select(*CARD_COLUMNS, "values")
         rated = with_rate_arrays(rows.drop(*OUTLIER_RATES), self.fold_rates)
         return rated.select(*CARD_COLUMNS, "values", *OUTLIER_RATES)
 
+    def assemble_unseen(self, matrix: DataFrame) -> DataFrame:
+        """``assemble`` for cards that no model was trained on, and that so have no fold."""
+        return self.assemble(matrix.withColumn("fold", F.lit(None).cast("int")))
+
     def vector(self, fold: int, log_scale: bool = False) -> Column:
         """One fold's vector over assembled rows. ``log_scale`` tames tails for linear models."""
         values = "values"
         if self.fold_rates is not None:
-            rates = _array([fill_non_finite(f"{name}[{fold}]") for name in OUTLIER_RATES])
+            rates = double_array(fill_non_finite(f"{name}[{fold}]") for name in OUTLIER_RATES)
             rest = f"slice(values, {FIRST_RATE + len(OUTLIER_RATES) + 1}, {len(self.names)})"
             values = f"concat(slice(values, 1, {FIRST_RATE}), {rates}, {rest})"
         if log_scale:
@@ -86,7 +79,8 @@ class TrainingData:
         repeatable, and gives a task that is run again after a failure the same sample.
         """
         cores = matrix.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, math.ceil(cards / MIN_TASK_ROWS)), math.ceil(cards / MAX_TASK_ROWS), 1)
+        fewest, most = math.ceil(cards / MAX_TASK_ROWS), math.ceil(cards / MIN_TASK_ROWS)
+        tasks = max(fewest, min(cores, most), 1)
         rows = layout.assemble(matrix).repartition(tasks, "card_id")
         return cls(cut_lineage(rows.sortWithinPartitions("card_id", "is_train")), layout, folds)
 
@@ -97,7 +91,3 @@ class TrainingData:
             "card_id", "is_train", "fold", task.label_column(), features
         )
         return labelled.where(f"fold != {fold}"), labelled.where(f"fold = {fold}")
-
-
-def _array(values: Sequence[str]) -> str:
-    return f"array({', '.join(f'double({value})' for value in values)})"

@@ -11,8 +11,11 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomF
 from pyspark.ml.feature import Interaction
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsignal.models.tasks import Task
+from cardsignal.operators.folds import TRAIN_GROUPS, VALID_GROUPS, with_query_groups
+from cardsignal.operators.wide import aggregate
 
 # With early stopping, the first attempt boosts for this many times the patience.
 OPENING_PATIENCES = 4
@@ -54,7 +57,10 @@ class Learner(ABC):
 
 @dataclass(frozen=True)
 class Boosting(Learner):
-    """Gradient-boosted trees, for squared error or for two classes.
+    """Gradient-boosted trees, for squared error, for two classes or for ranking.
+
+    To rank, each card is weighted by the number of positive-negative pairs that it has in its query
+    group. Its squared error then bounds that of all those pairs, none of which has to be formed.
 
     With a ``patience``, boosting stops once so many rounds have not lowered the validation loss,
     and the model of the best round is kept. That round is chosen on the fold that is later scored,
@@ -69,6 +75,7 @@ class Boosting(Learner):
     feature_share: float
     patience: int | None = None
 
+    metrics = ("rmse", "auc", "ndcg")
     bounds = {
         "depth": (4, 12),
         "leaf_rows": (10, 300),
@@ -77,8 +84,12 @@ class Boosting(Learner):
     }
 
     def fit(self, train: DataFrame, valid: DataFrame, task: Task, seed: int) -> FoldModel:
+        if task.ranks:
+            train = _with_pair_weights(train, TRAIN_GROUPS)
         if self.patience is None:
             return _tree_model(self._estimator(task, self.trees, seed).fit(train))
+        if task.ranks:
+            valid = _with_pair_weights(valid, VALID_GROUPS)
 
         # MLlib can neither continue a model nor shorten one. Its rounds depend only on the seed,
         # so a longer or shorter fit repeats the same trees.
@@ -99,7 +110,7 @@ class Boosting(Learner):
 
     def _estimator(self, task: Task, rounds: int, seed: int) -> Estimator:
         # MLlib fits twice the residual in each round, so half the step gives the usual shrinkage.
-        return (GBTClassifier if task.classes else GBTRegressor)(
+        estimator = (GBTClassifier if task.classes else GBTRegressor)(
             maxIter=rounds,
             stepSize=self.step / 2,
             maxDepth=self.depth,
@@ -108,6 +119,7 @@ class Boosting(Learner):
             featureSubsetStrategy=str(float(self.feature_share)),
             seed=seed,
         )
+        return estimator.setWeightCol("pairs") if task.ranks else estimator
 
 
 @dataclass(frozen=True)
@@ -187,6 +199,15 @@ def best_round(losses: Sequence[float], patience: int) -> int:
     return best + 1
 
 
+def _with_pair_weights(cards: DataFrame, groups: int) -> DataFrame:
+    """The cards that form ``pairs`` with the other class of their query group, and how many."""
+    grouped = with_query_groups(cards, groups)
+    partners = aggregate(grouped, ["group_no", "label"], {"pairs": "count(*)"})
+    of_other_class = partners.withColumn("label", 1 - F.col("label"))
+    # Two rows per group at most.
+    return grouped.join(F.broadcast(of_other_class), ["group_no", "label"])
+
+
 def _losses(model: Model, rows: DataFrame, task: Task) -> list[float]:
     if task.classes:
         return list(model.evaluateEachIteration(rows))

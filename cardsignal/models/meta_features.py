@@ -9,6 +9,7 @@ from cardsignal.functions.labels import META_OUTLIER_BELOW, band_label, outlier_
 from cardsignal.models.experiment import Experiment
 from cardsignal.models.presets import preset
 from cardsignal.models.tasks import Task
+from cardsignal.sources.schemas import CARD_KEY
 
 # The forest has folds of its own, apart from those of the models that will use its output.
 META_SEED = 1412
@@ -30,7 +31,7 @@ def meta_features(
     def build() -> DataFrame:
         predictions = experiment.run(store).predictions
         named = predictions.withColumnRenamed("prediction", "meta_probability")
-        return named.select("card_id", "is_train", "label", "fold", *META_COLUMNS[classes])
+        return named.select(*CARD_KEY, "label", "fold", *META_COLUMNS[classes])
 
     forest = asdict(experiment.learner)
     return store.stored("meta_features", build, classes=classes, seed=seed, **forest)
@@ -43,7 +44,7 @@ def matrix_with_meta_features(
 
     def build() -> DataFrame:
         meta = meta_features(store, classes, size, seed).drop("label", "fold")
-        return store.matrix(shift).join(meta, ["card_id", "is_train"], "left")
+        return store.matrix(shift).join(meta, CARD_KEY, "left")
 
     parameters = {"classes": classes, "size": size, "seed": seed, "shift": shift}
     return store.stored("feature_matrix_with_meta", build, **parameters)

@@ -1,5 +1,6 @@
 """A linear ranker that learns from all pairs in a query group without ever forming one."""
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,10 +13,14 @@ from pyspark.sql import functions as F
 
 from cardsignal.models.learners import FoldModel, Learner
 from cardsignal.models.tasks import Task
-from cardsignal.operators.folds import TRAIN_GROUPS
-from cardsignal.operators.ordering import with_even_groups, with_position
+from cardsignal.operators.folds import TRAIN_GROUPS, with_query_groups
 from cardsignal.operators.small import collect_small, small_frame
 
+log = logging.getLogger(__name__)
+
+CENTRES = "group_no int, label double, weight double, centre array<double>"
+CONTRASTS = "label double, weight double, difference array<double>"
+
 
 @dataclass(frozen=True)
 class PairwiseRanker(Learner):
@@ -40,13 +45,15 @@ class PairwiseRanker(Learner):
     log_scale = True
 
     def fit(self, train: DataFrame, valid: DataFrame, task: Task, seed: int) -> FoldModel:
-        grouped = with_even_groups(with_position(train, ["is_train"], ["card_id"]), self.groups)
+        grouped = with_query_groups(train, self.groups)
         centres, contrasts = _describe_groups(grouped)
         deviation = F.zip_with(vector_to_array("features"), "centre", lambda own, mean: own - mean)
         deviations = grouped.join(F.broadcast(centres), ["group_no", "label"]).select(
             F.lit(0.0).alias("label"), "weight", deviation.alias("difference")
         )
-        rows = deviations.unionByName(contrasts).withColumn("features", array_to_vector("difference"))
+        rows = deviations.unionByName(contrasts).select(
+            "label", "weight", array_to_vector("difference").alias("features")
+        )
         regression = LinearRegression(
             weightCol="weight", regParam=self.penalty, fitIntercept=False, solver="normal"
         )
@@ -58,20 +65,19 @@ def _describe_groups(grouped: DataFrame) -> tuple[DataFrame, DataFrame]:
     by_class = grouped.groupBy("group_no", "label").agg(
         F.count("*").alias("cards"), Summarizer.mean(F.col("features")).alias("centre")
     )
-    classes = {(row.group_no, row.label): row for row in collect_small(by_class, ["group_no"])}
+    rows = collect_small(by_class, ["group_no", "label"])
+    classes = {(row.group_no, row.label): row for row in rows}
 
     centres, contrasts = [], []
     for (group, label), own in classes.items():
         if other := classes.get((group, 1 - label)):
             centres.append((group, label, float(other.cards), own.centre.toArray()))
             if label == 1:
-                difference = np.subtract(own.centre.toArray(), other.centre.toArray())
+                difference = own.centre.toArray() - other.centre.toArray()
                 contrasts.append((1.0, float(own.cards * other.cards), difference))
     if not contrasts:
-        raise ValueError("Ranking needs a query group with both a positive and a negative card.")
+        log.warning("No query group has both classes, so all cards will get the same score.")
+        contrasts.append((0.0, 1.0, np.zeros(len(rows[0].centre))))
 
     spark = grouped.sparkSession
-    return (
-        small_frame(spark, centres, "group_no int, label double, weight double, centre array<double>"),
-        small_frame(spark, contrasts, "label double, weight double, difference array<double>"),
-    )
+    return small_frame(spark, centres, CENTRES), small_frame(spark, contrasts, CONTRASTS)

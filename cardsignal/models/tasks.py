@@ -59,6 +59,11 @@ class Task:
     metric: str
     classes: int = 0
 
+    @property
+    def ranks(self) -> bool:
+        """Whether only the order of the cards within a query group matters."""
+        return self.metric == "ndcg"
+
     @property
     def outputs(self) -> list[str]:
         """The names of the predicted columns."""
@@ -71,7 +76,8 @@ class Task:
         label = F.expr(f"double({self.label})")
         if not self.classes:
             return label.alias("label")
-        return label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": self.classes}})
+        nominal = {"type": "nominal", "num_vals": self.classes}
+        return label.alias("label", metadata={"ml_attr": nominal})
 
     def output_array(self) -> Column:
         """The ``outputs`` as an array, taken from the columns that an MLlib model adds."""

@@ -1,0 +1,47 @@
+"""Shuffling a large purchase log once for all per-card features, without piling up a hot card.
+
+Left to itself, each feature family shuffles twice or more: by card and value, then by card. That is
+what spreads a hot card. But in a large log an ordinary card's purchases lie in different files, so
+nothing is combined before those shuffles and they move several times the log. Ordinary cards are
+therefore brought together once. The same feature code then runs on both parts of the log, and Spark
+leaves out every shuffle in the part that is already partitioned by card.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardsignal.session import concurrently
+
+# At most HOT_CARDS cards, each with at least HOT_CARD_ROWS purchases, are kept spread out. Any
+# other card has fewer purchases than that, or under one in HOT_CARDS of them all.
+HOT_CARDS = 10_000
+HOT_CARD_ROWS = 100_000
+
+
+@contextmanager
+def split_by_card(log: DataFrame) -> Iterator[list[DataFrame]]:
+    """Ordinary cards' rows, partitioned and sorted by card, and hot cards' rows as they are.
+
+    Both are cached inside the block. What a lost executor held is computed again from the log.
+    """
+    busy = log.groupBy("card_id").count().where(F.col("count") >= HOT_CARD_ROWS)
+    busiest = busy.orderBy(F.desc("count")).take(HOT_CARDS)
+    is_hot = F.col("card_id").isin([row.card_id for row in busiest])
+
+    ordinary = log.where(~is_hot).repartition("card_id").sortWithinPartitions("card_id")
+    parts = [ordinary, log.where(is_hot)] if busiest else [ordinary]
+    try:
+        concurrently(log.sparkSession, _fill_cache, parts)
+        yield parts
+    finally:
+        for part in parts:
+            part.unpersist()
+
+
+def _fill_cache(rows: DataFrame) -> None:
+    """Spark relies on the partitioning of a cache only once the cache is filled."""
+    rows.persist(StorageLevel.DISK_ONLY).count()

@@ -43,6 +43,11 @@ def with_folds(cards: DataFrame, folds: DataFrame) -> DataFrame:
     return joined.withColumn("fold", F.expr("IF(is_train, fold, NULL)"))
 
 
+def with_query_groups(cards: DataFrame, groups: int) -> DataFrame:
+    """Cut one set of train cards into near-equal groups by ``card_id``."""
+    return with_even_groups(with_position(cards, ["is_train"], ["card_id"]), groups)
+
+
 def query_groups(
     cards: DataFrame,
     folds: Sequence[int],

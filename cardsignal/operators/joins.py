@@ -22,6 +22,11 @@ def join_on_card(cards: DataFrame, *others: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.join(right, "card_id", "left"), others, cards)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count the rows, and mark them for a broadcast join only if they are few."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def join_hot_keys(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsignal.operators.joins import BROADCAST_ROWS
+from cardsignal.operators.joins import broadcast_if_small
 from cardsignal.operators.wide import project
 from cardsignal.session import cut_lineage
 
@@ -44,11 +44,9 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
         (total_before_range("size", by) - F.col("first")).alias("_offset"),
         F.sum("size").over(Window.partitionBy(*by)).alias("total"),
     )
-    if stretches.count() <= BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
     return (
         numbered.select("*", stretch)
-        .join(offsets, "_stretch")
+        .join(broadcast_if_small(offsets), "_stretch")
         .selectExpr(*rows.columns, "_serial + _offset AS position", "total")
     )
 

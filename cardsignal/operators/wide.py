@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,3 +43,18 @@ def project(rows: DataFrame, kept: Sequence[str], columns: Mapping[str, str]) ->
 def summarize(rows: DataFrame, keys: Sequence[str], summary: Summary) -> DataFrame:
     """One row per key with the summary's columns. A hot key is reduced before the shuffle."""
     return project(aggregate(rows, keys, summary.totals), keys, summary.columns)
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, matched by column name; a column that a part lacks is null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per key, the ``count`` of each value of each column; a row fills only the column it counts.
+
+    These are grouping sets, written so that Spark can keep an existing partitioning by the keys.
+    """
+    cells = [name if name == counted else "NULL" for counted in columns for name in columns]
+    singly = f"stack({len(columns)}, {', '.join(cells)}) AS ({', '.join(columns)})"
+    return rows.selectExpr(*keys, singly).groupBy(*keys, *columns).count()

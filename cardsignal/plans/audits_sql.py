@@ -82,7 +82,8 @@ def _drift(feature: str) -> str:
         FROM (
             SELECT *,
                    count_if(is_train) OVER up / nullif(count_if(is_train) OVER (), 0) AS train,
-                   count_if(NOT is_train) OVER up / nullif(count_if(NOT is_train) OVER (), 0) AS test
+                   count_if(NOT is_train) OVER up / nullif(count_if(NOT is_train) OVER (), 0)
+                       AS test
             FROM (SELECT is_train, coalesce({feature}, 0) AS value FROM measured)
             WINDOW up AS (ORDER BY value))
     """

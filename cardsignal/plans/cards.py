@@ -19,11 +19,9 @@ from cardsignal.operators.joins import join_on_card
 from cardsignal.operators.small import distinct_values
 from cardsignal.operators.wide import project
 from cardsignal.session import cut_lineage
-from cardsignal.sources.schemas import ATTRIBUTES
+from cardsignal.sources.schemas import ATTRIBUTES, CARD_KEY
 from cardsignal.sources.tables import Tables
 
-CARD_KEY = ("card_id", "is_train")
-
 
 def card_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each card was activated and cut off, and how old it was by then, all in days."""

@@ -10,8 +10,8 @@ _DATED_CARDS = f"""(
 
 _FOLDED_CARDS = f"""(
     SELECT * FROM {CARDS}
-    LEFT JOIN (SELECT card_id, true AS is_train, min(fold) AS fold FROM oof_predictions GROUP BY ALL)
-        USING (card_id, is_train)
+    LEFT JOIN (SELECT card_id, true AS is_train, min(fold) AS fold
+               FROM oof_predictions GROUP BY ALL) USING (card_id, is_train)
 )"""
 
 
@@ -68,7 +68,8 @@ RANKING_GROUPS = f"""
                (ntile(40) OVER (PARTITION BY fold ORDER BY card_id) - 1)::INT AS group_no
         FROM per_fold WHERE own_fold != fold
         UNION ALL
-        SELECT fold, card_id, 'valid', (ntile(10) OVER (PARTITION BY fold ORDER BY card_id) - 1)::INT
+        SELECT fold, card_id, 'valid',
+               (ntile(10) OVER (PARTITION BY fold ORDER BY card_id) - 1)::INT
         FROM per_fold WHERE own_fold = fold)
     SELECT *, count(*) OVER (PARTITION BY fold, side, group_no) AS group_size FROM numbered
 """

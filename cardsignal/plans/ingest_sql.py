@@ -34,12 +34,14 @@ PARSED_LINES = f"""
     SELECT line_id, file_name, accepted,
            {", ".join(f"CASE WHEN accepted THEN {name} END AS {name}" for name in TRANSACTION)}
     FROM (
-        SELECT *, regexp_full_match(raw_line, '{_FIELD}(,{_FIELD}){{13}}') AND {_ALL_FIT} AS accepted
+        SELECT *, regexp_full_match(raw_line, '{_FIELD}(,{_FIELD}){{13}}')
+                  AND {_ALL_FIT} AS accepted
         FROM (
             SELECT *, {_VALUES}
             FROM (
                 SELECT *, [nullif({_UNQUOTED}, '')
-                           FOR field IN regexp_extract_all(raw_line || ',', '({_FIELD}),', 1)] AS fields
+                           FOR field IN regexp_extract_all(raw_line || ',', '({_FIELD}),', 1)]
+                          AS fields
                 FROM transaction_lines
                 WHERE raw_line NOT IN ('', '{",".join(TRANSACTION)}'))))
 """

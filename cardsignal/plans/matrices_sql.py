@@ -27,7 +27,11 @@ _REACH = {
     "decline_profile": [*range(-13, 1), 0] * 2,
 }
 
-_GAPS = {"day": timing_sql.DAY_GAPS, "hour": timing_sql.HOUR_GAPS, "active": timing_sql.ACTIVE_DAY_GAPS}
+_GAPS = {
+    "day": timing_sql.DAY_GAPS,
+    "hour": timing_sql.HOUR_GAPS,
+    "active": timing_sql.ACTIVE_DAY_GAPS,
+}
 _GAP_JOINS = "".join(
     rf"""
     LEFT JOIN (SELECT card_id, COLUMNS('^(gap_.*)') AS "{segment}_{kind}_\1"

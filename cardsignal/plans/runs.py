@@ -46,7 +46,8 @@ def base_model_submissions(
     tables, store = Tables(spark, data_dir), Workspace(spark, workspace)
     predictions = of_runs(tables.test_predictions, collect_runs(tables.read("model_runs")))
     run_ids = F.lit(distinct_values(predictions, "run_id")).cast("array<bigint>")
-    wanted = tables.read("submission_template").select(F.explode(run_ids).alias("run_id"), "card_id")
+    template = tables.read("submission_template")
+    wanted = template.select(F.explode(run_ids).alias("run_id"), "card_id")
 
     key = ["run_id", "card_id"]
     filled = wanted.join(aggregate(predictions, key, {"target": "max(prediction)"}), key, "left")
@@ -107,7 +108,8 @@ def best_iteration(spark: SparkSession, data_dir: str, patience: int = PATIENCE)
     runs = collect_runs(tables.read("model_runs"))
     to_loss = -_direction(runs)
     curves = of_runs(tables.read("validation_curves"), runs).where("valid_score IS NOT NULL")
-    best = best_rounds(curves.withColumn("loss", F.col("valid_score") * to_loss), RUN_FOLD, patience)
+    losses = curves.withColumn("loss", F.col("valid_score") * to_loss)
+    best = best_rounds(losses, RUN_FOLD, patience)
     return best.withColumn("best_score", F.col("best_loss") * to_loss).selectExpr(
         *RUN_FOLD,
         "best_round",

@@ -29,7 +29,8 @@ def _rank_sum_auc(scored: str, by: str) -> str:
 
 
 LATEST_RUN_PREDICTIONS = f"""
-    SELECT DISTINCT run_id, is_train, card_id, task, model, dataset, shift, saved_at, fold, prediction
+    SELECT DISTINCT run_id, is_train, card_id, task, model, dataset, shift, saved_at,
+                    fold, prediction
     FROM {PREDICTIONS} JOIN (
         SELECT * FROM model_runs WHERE run_id IN (SELECT run_id FROM {PREDICTIONS})
         QUALIFY row_number() OVER (
@@ -41,7 +42,8 @@ BASE_MODEL_SUBMISSIONS = f"""
     WITH test AS (SELECT DISTINCT * FROM {PREDICTIONS} WHERE NOT is_train),
     runs AS (SELECT run_id FROM model_runs WHERE run_id IN (SELECT run_id FROM test))
     SELECT run_id, card_id, prediction AS target
-    FROM (SELECT unnest((SELECT list(run_id) FROM runs)) AS run_id, card_id FROM submission_template)
+    FROM (SELECT unnest((SELECT list(run_id) FROM runs)) AS run_id, card_id
+          FROM submission_template)
     LEFT JOIN test USING (run_id, card_id)
 """
 

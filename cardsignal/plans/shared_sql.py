@@ -1,4 +1,4 @@
-"""DuckDB fragments that several reference queries use. The input tables are views by name."""
+"""DuckDB fragments that several definitions use. The input tables are views by name."""
 
 PURCHASES = """(
     SELECT 'his' AS segment, * FROM historical_transactions

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsignal.functions.numbers import row_sum
-from cardsignal.models.ridge import STACK_ALPHA
+from cardsignal.models.ridge import STACK_ALPHA, cross_validate_alphas, fold_moments
 from cardsignal.models.stack import BASE_MODELS, BaseModel, Stack, fit_stack, line_up
 from cardsignal.operators.small import small_frame
 from cardsignal.session import cut_lineage, together
 from cardsignal.sources.predictions import Run, collect_runs, write_submission
+from cardsignal.sources.schemas import CARD_KEY
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
 
-CARD_KEY = ["card_id", "is_train"]
+RUN_COLUMNS = "run_id bigint, task string, model string, shift int"
 
 
 def meta_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +48,26 @@ def ridge_stack_weights(
         fit = (stack.ridge.intercept, stack.cards, stack.fit_rmse)
         for run, weight in zip(inputs.values(), stack.ridge.weights, strict=True):
             rows.append((run.run_id, run.task, run.model, run.shift, weight, *fit))
-    schema = (
-        "run_id bigint, task string, model string, shift int, "
-        "weight double, intercept double, cards bigint, fit_rmse double"
-    )
+    schema = f"{RUN_COLUMNS}, weight double, intercept double, cards bigint, fit_rmse double"
+    return small_frame(spark, rows, schema)
+
+
+def stack_ablation(spark: SparkSession, data_dir: str, alpha: int = STACK_ALPHA) -> DataFrame:
+    """What each base run is worth to the stack: the cross-validated RMSE with and without it.
+
+    Weights cannot tell, because similar runs share theirs. A run whose ``rmse_gain`` is not
+    positive need not be trained. With fewer than two folds there are no rows.
+    """
+    tables = Tables(spark, data_dir)
+    inputs = _inputs(tables)
+    folds = fold_moments(_train_rows(tables, inputs), list(inputs))
+    rows = []
+    if whole := cross_validate_alphas(folds, [alpha]):
+        for slot, run in enumerate(inputs.values()):
+            reduced = cross_validate_alphas([fold.without(slot) for fold in folds], [alpha])
+            scores = (whole[alpha], reduced[alpha], reduced[alpha] - whole[alpha])
+            rows.append((run.run_id, run.task, run.model, run.shift, *scores))
+    schema = f"{RUN_COLUMNS}, rmse_with double, rmse_without double, rmse_gain double"
     return small_frame(spark, rows, schema)
 
 
@@ -92,9 +109,12 @@ def _inputs(tables: Tables) -> dict[str, Run]:
     return {f"run_{run.run_id}": run for run in runs}
 
 
+def _train_rows(tables: Tables, inputs: dict[str, Run]) -> DataFrame:
+    return tables.train.join(line_up(tables.train_predictions, inputs), CARD_KEY)
+
+
 def _fit(tables: Tables, inputs: dict[str, Run], alpha: float | None) -> Stack | None:
-    train = tables.train.join(line_up(tables.train_predictions, inputs), CARD_KEY)
-    return fit_stack(train, list(inputs), alpha)
+    return fit_stack(_train_rows(tables, inputs), list(inputs), alpha)
 
 
 def _incomplete(meta: DataFrame, inputs: dict[str, Run]) -> DataFrame:

@@ -26,12 +26,14 @@ def day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gaps(spark, data_dir, "day")
 
 
-def hour_gaps(spark: SparkSession, data_dir: str, total_hours: bool = False) -> DataFrame:
-    """Per card and segment: how far the time of day moves between consecutive purchases.
+def hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card and segment: how far the time of day moves between consecutive purchases."""
+    return _gaps(spark, data_dir, "hour")
 
-    With ``total_hours`` the gaps are the full elapsed hours instead.
-    """
-    return _gaps(spark, data_dir, "hour", total_hours)
+
+def total_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card and segment: statistics of the whole hours between consecutive purchases."""
+    return _gaps(spark, data_dir, "total_hour")
 
 
 def active_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,7 @@ def global_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate(tables.log, [], anchors).select(earliest_activation, *anchors)
 
 
-def _gaps(spark: SparkSession, data_dir: str, kind: str, total_hours: bool = False) -> DataFrame:
-    statistics = gap_statistics(Tables(spark, data_dir).log, [kind], total_hours=total_hours)
+def _gaps(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    statistics = gap_statistics(Tables(spark, data_dir).log, [kind])
     names = ["gaps", *(f"gap_{statistic}" for statistic in STATISTICS)]
     return project(statistics, GROUP, {name: f"{kind}_{name}" for name in names})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardsignal.features.store import FeatureStore
 from cardsignal.models import tuning
-from cardsignal.models.ensemble import FoldEnsemble
+from cardsignal.models.ensemble import FoldEnsemble, mean_output
 from cardsignal.models.experiment import DATASET, Experiment, Outcome, training_data
 from cardsignal.models.inputs import FeatureLayout, TrainingData
 from cardsignal.models.learners import Learner
@@ -27,9 +27,10 @@ from cardsignal.models.stack import BOOSTERS
 from cardsignal.models.tasks import IS_TEST_CARD, OUTLIER, OUTLIER_RANK, task_for_label, task_named
 from cardsignal.operators.folds import FOLD_COUNT, FOLD_SEED, deal_folds
 from cardsignal.operators.small import small_frame
-from cardsignal.session import concurrently, together
-
-CARD_KEY = ["card_id", "is_train"]
+from cardsignal.operators.wide import union_all
+from cardsignal.session import together
+from cardsignal.sources.schemas import CARD_KEY
+from cardsignal.sources.workspace import Workspace
 
 
 def train_loyalty_model(
@@ -126,8 +127,7 @@ def boosted_outlier_classifier(
         outcome.store_predictions()
         return _outlier_rows(outcome, "probability").select(F.lit(model).alias("preset"), "*")
 
-    first, second = concurrently(spark, classify, BOOSTERS)
-    return first.unionByName(second)
+    return union_all(store.for_each(classify, BOOSTERS))
 
 
 def forest_outlier_classifier(
@@ -144,6 +144,14 @@ def outlier_ranker(spark: SparkSession, data_dir: str, workspace: str | None = N
     return _outlier_rows(experiment.run(FeatureStore(spark, data_dir, workspace)), "score")
 
 
+def boosted_outlier_ranker(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, size: str = "quick"
+) -> DataFrame:
+    """Like ``outlier_ranker``, with boosted trees in place of a linear score."""
+    experiment = Experiment("boost_a", preset("boost_a", size), OUTLIER_RANK)
+    return _outlier_rows(experiment.run(FeatureStore(spark, data_dir, workspace)), "score")
+
+
 def adversarial_validation(
     spark: SparkSession, data_dir: str, workspace: str | None = None, size: str = "quick"
 ) -> DataFrame:
@@ -210,10 +218,9 @@ def saved_model_scoring(
     test = store.feature_sets().test
     fitted = outcome.ensemble.score_by_fold(test, "fitted")
     loaded = FoldEnsemble.load(saved.latest()).score_by_fold(test, "loaded")
-    mean = "aggregate(loaded, 0D, (total, output) -> total + output[0]) / size(loaded)"
     return (
         fitted.join(loaded, "card_id")
-        .selectExpr("*", f"{mean} AS mean_prediction")
+        .selectExpr("*", f"{mean_output('loaded')} AS mean_prediction")
         .selectExpr("*", "posexplode(loaded) AS (fold, output)")
         .selectExpr(
             "card_id",
@@ -225,6 +232,29 @@ def saved_model_scoring(
     )
 
 
+def score_with_saved_models(
+    spark: SparkSession,
+    data_dir: str,
+    trained_in: str,
+    workspace: str | None = None,
+    model: str = "boost_a",
+    task: str = "regression",
+    shift: int = 0,
+    dataset: str = DATASET,
+) -> DataFrame:
+    """Score the test cards of any data folder with models saved earlier, without training.
+
+    ``trained_in`` is the workspace in which ``train_loyalty_model`` saved them under these tags.
+    """
+    tags = {"task": task, "model": model, "dataset": dataset, "shift": shift}
+    saved = Workspace(spark, trained_in).entry("models", **tags).latest()
+    if saved is None:
+        raise FileNotFoundError(f"{trained_in} holds no models tagged {tags}.")
+    ensemble = FoldEnsemble.load(saved)
+    test = FeatureStore(spark, data_dir, workspace).feature_sets(shift).test
+    return ensemble.predict(ensemble.layout.assemble_unseen(test)).select("card_id", "prediction")
+
+
 def learned_feature_importance(
     spark: SparkSession, data_dir: str, workspace: str | None = None, size: str = "quick"
 ) -> DataFrame:
@@ -278,7 +308,7 @@ def tune_and_train(
     def evaluate(learner: Learner) -> Outcome:
         return replace(experiment, learner=learner).cross_validate(data, store.workspace)
 
-    trials = tuning.search(spark, evaluate, start, further=further_trials, seed=experiment.seed)
+    trials = tuning.search(store, evaluate, start, further=further_trials, seed=experiment.seed)
     best = tuning.winner(trials)
     together(spark, best.report, best.save_models, best.store_predictions)
 

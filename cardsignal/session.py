@@ -10,6 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One feature matrix takes over 200 generated classes. Spark keeps 100 by default, and would
+    # compile and warm them up again for every shift.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+JOBS_AT_ONCE = 8
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -18,10 +28,10 @@ def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master`` the submitting environment decides."""
-    builder = SparkSession.builder.appName("cardsignal").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("cardsignal")
     if master:
         builder = builder.master(master)
-    return builder.config(map=settings or {}).getOrCreate()
+    return builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,7 +62,7 @@ def concurrently(
     spark: SparkSession,
     work: Callable[[Item], Result],
     items: Iterable[Item],
-    at_once: int = 8,
+    at_once: int = JOBS_AT_ONCE,
 ) -> list[Result]:
     """Apply ``work`` to every item, submitting their Spark jobs together; results keep order."""
     with ThreadPoolExecutor(at_once) as pool:

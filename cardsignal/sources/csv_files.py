@@ -17,7 +17,7 @@ UNUSED_NULL_TOKEN = "\ufdd0null"
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that keeps white space, and writes fractions of a second only where there are any."""
+    """A writer that keeps white space, and writes no fraction for a whole second."""
     times = {
         name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"
     }

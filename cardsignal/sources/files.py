@@ -18,6 +18,12 @@ class Files:
         """Whether there is a folder at the path."""
         return self.exists(path) and self._system.getFileStatus(self._path(path)).isDirectory()
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder; 0 if there is neither."""
+        if not self.exists(path):
+            return 0
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names inside a folder; none if the folder is missing."""
         if not self.exists(folder):

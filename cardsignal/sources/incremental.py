@@ -36,8 +36,9 @@ class UpsertTable:
         if not patches:
             return rows
         values = F.struct(*[name for name in rows.columns if name not in self.keys])
-        newest = read_together(patches).groupBy(*self.keys).agg(F.max_by(values, SERIAL).alias("row"))
-        return self._overlay(rows, newest.select(*self.keys, "row.*"))
+        newest = F.max_by(values, SERIAL).alias("newest")
+        changes = read_together(patches).groupBy(*self.keys).agg(newest)
+        return self._overlay(rows, changes.select(*self.keys, "newest.*"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace the rows of known keys and add the others. Repeating an upsert is harmless."""

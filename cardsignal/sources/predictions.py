@@ -5,12 +5,12 @@ import secrets
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsignal.operators.small import collect_small, small_frame
+from cardsignal.operators.wide import union_all
 from cardsignal.sources.files import Files
 from cardsignal.sources.workspace import Commit, Entry, Workspace
 
@@ -99,7 +99,7 @@ class PredictionStore:
             commit = locations[run.run_id][1]
             by_commit.setdefault(commit.folder, (commit, []))[1].append(run)
         parts = [of_runs(commit.read(), held).drop("tags") for commit, held in by_commit.values()]
-        rows = reduce(DataFrame.unionByName, parts, small_frame(self._spark, [], PREDICTION_SCHEMA))
+        rows = union_all([small_frame(self._spark, [], PREDICTION_SCHEMA), *parts])
         catalog = [(run.run_id, *run.tags, run.saved_at) for run in runs]
         return rows.join(F.broadcast(small_frame(self._spark, catalog, RUN_SCHEMA)), "run_id")
 

@@ -21,6 +21,9 @@ TRANSACTION = {
 }
 OPTIONAL_TRANSACTION_COLUMNS = ("merchant_id", "category_2", "category_3")
 
+# A train card and a test card may share an id.
+CARD_KEY = ["card_id", "is_train"]
+
 ATTRIBUTES = ("feature_1", "feature_2", "feature_3")
 CARD = {"card_id": "string", "first_active_month": "string", **dict.fromkeys(ATTRIBUTES, "int")}
 

@@ -26,18 +26,26 @@ class Tables:
     spark: SparkSession
     folder: str
 
-    def read(self, name: str) -> DataFrame:
-        """One table with its declared columns. Parquet is preferred where both forms exist."""
+    def path(self, name: str) -> str:
+        """Where a table lies. Parquet is preferred where both forms exist."""
         parquet, csv = f"{self.folder}/{name}.parquet", f"{self.folder}/{name}.csv"
-        files = Files(self.spark, self.folder)
-        if files.exists(csv) and not files.exists(parquet):
-            return read_csv(self.spark, csv, TABLES[name])
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(parquet)
+        return csv if self._files.exists(csv) and not self._files.exists(parquet) else parquet
+
+    def read(self, name: str) -> DataFrame:
+        """One table with its declared columns."""
+        path = self.path(name)
+        if path.endswith(".csv"):
+            return read_csv(self.spark, path, TABLES[name])
+        return self.spark.read.schema(ddl(TABLES[name])).parquet(path)
+
+    def size(self, name: str) -> int:
+        """The bytes in a table's files."""
+        return self._files.size(self.path(name))
 
     def parquet_folder(self, name: str) -> str | None:
         """The table's path if it is a folder of Parquet files, to which more can be added."""
-        path = f"{self.folder}/{name}.parquet"
-        return path if Files(self.spark, self.folder).is_folder(path) else None
+        path = self.path(name)
+        return path if path.endswith(".parquet") and self._files.is_folder(path) else None
 
     @cached_property
     def raw_log(self) -> DataFrame:
@@ -80,3 +88,7 @@ class Tables:
     def predictions(self) -> DataFrame:
         """The predictions of both sides."""
         return self.train_predictions.unionByName(self.test_predictions)
+
+    @cached_property
+    def _files(self) -> Files:
+        return Files(self.spark, self.folder)

@@ -61,7 +61,12 @@ class Commit:
         writer = csv_writer(rows) if csv else rows.write.format("parquet")
         writer.option("maxRecordsPerFile", min(rows_per_file, ROWS_PER_FILE))
         writer.partitionBy(*partition_by).save(self.path(table))
-        self.tables[table] = {"csv": csv, "schema": rows.schema.jsonValue()}
+        schema = rows.schema.jsonValue()
+        self.tables[table] = {"csv": csv, "bytes": self._size(table), "schema": schema}
+
+    def is_intact(self) -> bool:
+        """Whether every table still has all the bytes with which it was written."""
+        return all(self._size(name) == table["bytes"] for name, table in self.tables.items())
 
     def schema(self, table: str = MAIN_TABLE) -> StructType:
         """The columns with which a table was written."""
@@ -76,6 +81,9 @@ class Commit:
             rows = self.spark.read.schema(schema).parquet(self.path(table))
         return rows.select(*schema.names)
 
+    def _size(self, table: str) -> int:
+        return Files(self.spark, self.folder).size(self.path(table))
+
 
 class Entry:
     """The history of one stored result. Writers that overlap each get a commit of their own."""
@@ -98,9 +106,11 @@ class Entry:
         return next(self.commits(), None)
 
     def reusable(self) -> Commit | None:
-        """The commit in force, unless a later write broke off and so left it out of date."""
+        """The commit in force, unless it has lost files or a write to supersede it broke off."""
         commit = self.latest()
-        return commit if commit and commit.serial == self._last_serial() else None
+        if commit and commit.serial == self._last_serial() and commit.is_intact():
+            return commit
+        return None
 
     @contextmanager
     def commit(self, **notes: Any) -> Iterator[Commit]:

@@ -1,4 +1,4 @@
-"""Comparing a job's result with DuckDB's answer to its reference SQL."""
+"""Comparing a job's result with DuckDB's answer to its SQL definition."""
 
 import math
 from pathlib import Path
@@ -35,19 +35,20 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert not different, f"{different} in the row that starts {list(got.values())[:3]}"
 
 
-def by_key(result: DataFrame, *keys: str) -> dict:
+def by_key(result: DataFrame, key: str) -> dict:
     """The rows by their key, which must be unique."""
     rows = result.collect()
-    keyed = {row[keys[0]] if len(keys) == 1 else tuple(row[key] for key in keys): row for row in rows}
+    keyed = {row[key]: row for row in rows}
     assert len(keyed) == len(rows)
     return keyed
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [
-        (field.name, f"list of {field.type.value_type}" if pa.types.is_list(field.type) else str(field.type))
-        for field in table.schema
-    ]
+    return [(field.name, _type_name(field.type)) for field in table.schema]
+
+
+def _type_name(kind: pa.DataType) -> str:
+    return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
 
 
 def _sorted_rows(table: pa.Table) -> list[dict]:

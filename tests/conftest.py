@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from cardsignal.operators import joins
+from cardsignal.features import store
+from cardsignal.operators import colocation, joins
 from cardsignal.session import build_session
 from tests import made_up
 
@@ -35,6 +36,9 @@ def strained_spark(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "HOT_KEYS", 2)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
+    monkeypatch.setattr(store, "LARGE_HISTORY_BYTES", 0)
+    monkeypatch.setattr(colocation, "HOT_CARDS", 2)
+    monkeypatch.setattr(colocation, "HOT_CARD_ROWS", 2)
     earlier = {name: spark.conf.get(name) for name in STRAINED_SETTINGS}
     for name, value in STRAINED_SETTINGS.items():
         spark.conf.set(name, value)

@@ -20,7 +20,7 @@ ARROW_TYPES = {
 }
 
 # Ids that differ only in case, spacing or Unicode form, or that are hard on CSV files.
-AWKWARD_IDS = ["a", "A", "a ", " a", "", 'q"uo,te', "é", "é", "～", "😀", "x\ny", "b\\"]
+AWKWARD_IDS = ["a", "A", "a ", " a", "", 'q"uo,te', "é", "e\u0301", "～", "😀", "x\ny", "b\\"]
 
 GOOD_LINE = "Y,C_1,7,N,1,B,30,M_1,-2,-0.7,2017-12-01 10:00:00,3.0,4,5"
 
@@ -39,7 +39,9 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def purchase(card_id: str, when: str | datetime, lag: int = 0, amount: float = 10.0, **others) -> dict:
+def purchase(
+    card_id: str, when: str | datetime, lag: int = 0, amount: float = 10.0, **others
+) -> dict:
     """An authorised purchase, with its amount encoded as the source does."""
     return {
         "authorized_flag": "Y",
@@ -60,9 +62,10 @@ def purchase(card_id: str, when: str | datetime, lag: int = 0, amount: float = 1
 
 
 def card(card_id: str, target: float = 0.0, **others) -> dict:
-    """A card; the table of test cards has no column for its target."""
+    """A card. Each table keeps those of its fields for which it has a column."""
     attributes = {"feature_1": 1, "feature_2": 1, "feature_3": 1}
-    return {"card_id": card_id, "first_active_month": "2017-01", "target": target} | attributes | others
+    usual = {"card_id": card_id, "first_active_month": "2017-01", "target": target, **attributes}
+    return usual | others
 
 
 def line_with(**fields: str) -> str:
@@ -117,13 +120,13 @@ BAD_LINES = {
     line_with(purchase_date="2017-12-01T10:00:00"): "invalid purchase_date",
     line_with(purchase_date="2017-12-1 10:00:00"): "invalid purchase_date",
     line_with(purchase_date="0000-01-01 00:00:00"): "invalid purchase_date",
-    line_with(subsector_id="5 "): "invalid subsector_id",
+    line_with(subsector_id="5\u2028"): "invalid subsector_id",
     ",".join(f'"{name}"' for name in TRANSACTION): "invalid city_id",
 }
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
-    """All tables, full of ties, repeats, nulls, rare codes, stray lags and broken references."""
+    """All tables, full of ties, repeats, nulls, rare codes, stray lags and unmatched ids."""
     random = Random(seed)
     ids = ["hot", *AWKWARD_IDS, *(f"C_{number}" for number in range(140))]
     train, test = ids[:110], [*ids[:4], *ids[110:145]]
@@ -140,13 +143,13 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         ],
         "train_cards": [_card(random, card_id, [1, 2, 11, -3]) for card_id in train],
         "test_cards": [_card(random, card_id, [1, 2, 11, 6]) for card_id in test],
-        "submission_template": [{"card_id": card_id, "target": 0.0} for card_id in ids[2:14] + ids[115:]],
+        "submission_template": [card(card_id) for card_id in ids[2:14] + ids[115:]],
         "model_runs": runs,
         "oof_predictions": _predictions(random, runs, [*train[:-6], "stranger"]),
         "test_predictions": _predictions(random, runs, [*test, "stranger"]),
         "validation_curves": _curves(random),
         "fold_importances": [
-            {"run_id": run_id, "fold": fold, "feature": name, "importance": float(random.randrange(4))}
+            {"run_id": run_id, "fold": fold, "feature": name, "importance": random.randrange(4)}
             for run_id, names in ((1, ids[:45]), (2, ids[:7]))
             for name in names
             for fold in random.sample(range(5), random.randint(1, 5))

@@ -29,7 +29,8 @@ def test_amounts_round_as_numpy_does(evaluate):
 
 
 def test_decimal_money_is_exact_beyond_the_precision_of_doubles(evaluate):
-    assert evaluate(money.as_decimal("x"), "bigint", [10**17 + 1]) == [Decimal("1000000000000000.01")]
+    amounts = evaluate(money.as_decimal("x"), "bigint", [10**17 + 1])
+    assert amounts == [Decimal("1000000000000000.01")]
 
 
 def test_guarded_ratio(evaluate):
@@ -38,7 +39,8 @@ def test_guarded_ratio(evaluate):
 
 def test_filling_leaves_large_finite_values_alone(evaluate):
     values = [None, np.nan, np.inf, -np.inf, 3e10, -1.0]
-    assert evaluate(numbers.fill_non_finite("x"), "double", values) == [1e10] * 3 + [-1e10, 3e10, -1]
+    filled = evaluate(numbers.fill_non_finite("x"), "double", values)
+    assert filled == [1e10, 1e10, 1e10, -1e10, 3e10, -1]
 
 
 def test_row_reductions_skip_nulls(evaluate):
@@ -49,9 +51,10 @@ def test_row_reductions_skip_nulls(evaluate):
 
 
 def test_elapsed_days_are_floored(evaluate):
-    day, start = 86_400_000_000, "TIMESTAMP_NTZ '2018-01-01 12:00:00'"
+    day, start = times.DAY, "TIMESTAMP_NTZ '2018-01-01 12:00:00'"
     spans = [-day - 1, -day, -1, 0, day - 1, day]
-    days = times.elapsed_days(start, f"{start} + x * INTERVAL 1 MICROSECOND")
+    end = f"{start} + x * INTERVAL 1 MICROSECOND"
+    days = times.elapsed_days(times.microseconds(start), times.microseconds(end))
     assert evaluate(days, "bigint", spans) == [span // day for span in spans]
 
 
@@ -68,4 +71,5 @@ def test_labels_on_their_edges(evaluate):
 
 
 def test_codes_are_written_without_exponents(evaluate):
-    assert evaluate(purchases.code_text("x"), "double", [3.0, 2e7, None]) == ["3.0", "20000000.0", None]
+    texts = evaluate(purchases.code_text("x"), "double", [3.0, 2e7, None])
+    assert texts == ["3.0", "20000000.0", None]

@@ -100,8 +100,8 @@ def test_the_ranker_equals_least_squares_over_all_pairs(spark):
     features = generator.normal(size=(50, 3))
     labels = (features[:, 0] + generator.normal(size=50) > 0.8) & (np.arange(50) >= 13)
     rows = [(f"{n:02}", True, float(labels[n]), features[n]) for n in range(50)]
-    train = small_frame(spark, rows, "card_id string, is_train boolean, label double, x array<double>")
-    train = train.withColumn("features", array_to_vector("x"))
+    schema = "card_id string, is_train boolean, label double, x array<double>"
+    train = small_frame(spark, rows, schema).withColumn("features", array_to_vector("x"))
 
     pairs = [
         features[positive] - features[negative]

@@ -16,7 +16,8 @@ from tests.comparison import assert_same_table
 def skewed(strained_spark):
     """Half of the rows have key 0, and a few have none."""
     key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 101 != 0 THEN id % 97 END AS key"
-    return strained_spark.range(0, 6_000, numPartitions=12).selectExpr(key, "hash(id) AS value", "id")
+    numbers = strained_spark.range(0, 6_000, numPartitions=12)
+    return numbers.selectExpr(key, "hash(id) AS value", "id")
 
 
 @pytest.mark.parametrize("join", [join_hot_keys, join_lookup])

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from cardsignal.features import dates, matrix, recurring
+from cardsignal.features import dates, matrix, merchants, recurring
+from cardsignal.operators.colocation import split_by_card
 from cardsignal.operators.snapshots import ALL_SHIFTS, new_merchant_purchases
 from cardsignal.plans import audits, cards, profiles, replay, runs, stacking, timing
 from cardsignal.sources.deliveries import accepted_rows, parse_lines
@@ -52,6 +53,18 @@ def test_no_purchase_is_shuffled_before_it_is_aggregated(tables, features):
     assert ("Exchange", "FileScan") not in zip(steps, steps[1:])
 
 
+def test_colocated_cards_need_no_further_shuffle(tables):
+    with split_by_card(tables.log) as (ordinary, hot):
+        assert hot.select("card_id").distinct().count() == 2
+        for describe in (recurring.recurring_amounts, merchants.merchant_profile, dates.date_spans):
+            above_the_cache = plan_of(describe(ordinary)).split("InMemoryRelation")[0]
+            assert "Exchange" not in above_the_cache
+
+
+def test_the_merchant_profile_is_computed_once_for_its_two_uses(tables):
+    assert plan_of(profiles.favourite_merchants(tables.spark, tables.folder)).count("FileScan") == 2
+
+
 def test_a_family_reads_only_its_columns_and_shuffles_once(tables):
     plan = plan_of(profiles.monthly_profile(tables.spark, tables.folder))
     assert plan.count("Exchange") == 1

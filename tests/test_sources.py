@@ -1,6 +1,7 @@
 """Reading tables and deliveries, and exporting CSV."""
 
 import csv
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
@@ -31,7 +32,7 @@ TEXT = st.text(alphabet='a," \t\\\r\n#\0é店', max_size=8)
 def test_csv_export_reads_back_unchanged(spark, rows):
     table = small_frame(spark, rows, "text string, number double, time timestamp_ntz")
     exported = Workspace(spark).entry("export").replace(table, csv=True)
-    assert sorted(map(repr, map(tuple, exported.collect()))) == sorted(map(repr, map(tuple, table.collect())))
+    assert Counter(exported.collect()) == Counter(table.collect())
 
 
 @pytest.mark.parametrize("name", ["historical_transactions", "test_cards"])
@@ -61,7 +62,8 @@ def test_every_damaged_line_is_rejected_for_its_first_fault(spark):
 
 
 def test_unusual_but_valid_lines_are_accepted(spark):
-    assert {(row.status, row.reason) for row in parse(spark, UNUSUAL_GOOD_LINES)} == {("accepted", None)}
+    parsed = parse(spark, UNUSUAL_GOOD_LINES)
+    assert {(row.status, row.reason) for row in parsed} == {("accepted", None)}
 
 
 @settings(max_examples=3, deadline=None, derandomize=True)
@@ -74,7 +76,8 @@ def test_any_quoted_text_survives_parsing(spark, merchants):
 
 def test_ingesting_again_leaves_both_tables_as_they_were(spark, awkward_data, workspace):
     first = ingest.ingest_transaction_files(spark, awkward_data, workspace).toArrow()
-    assert_same_table(ingest.ingest_transaction_files(spark, awkward_data, workspace).toArrow(), first)
+    second = ingest.ingest_transaction_files(spark, awkward_data, workspace).toArrow()
+    assert_same_table(second, first)
     stored = Workspace(spark, workspace).entry("delivered_transactions").latest()
     quarantine = stored.read("quarantine").select("raw_line", "reason").collect()
     assert sorted(map(tuple, quarantine)) == sorted(BAD_LINES.items())

@@ -46,14 +46,27 @@ def test_weights(spark, case):
         assert rows[run_id][4:] == pytest.approx((weight, intercept, len(case.train), error), 1e-9)
 
 
-def test_alpha_grid(spark, case):
-    def held_out_rmse(alpha, fold):
-        rest, held = case.train[case.train.fold != fold], case.train[case.train.fold == fold]
-        weights, intercept = brute_force.ridge(rest[case.runs], rest.target, alpha)
-        return brute_force.rmse(held.target, held[case.runs] @ weights + intercept)
+def cross_validated_rmse(train, runs, alpha):
+    errors = []
+    for fold, held_out in train.groupby("fold"):
+        rest = train[train.fold != fold]
+        weights, intercept = brute_force.ridge(rest[runs], rest.target, alpha)
+        errors.append(brute_force.rmse(held_out.target, held_out[runs] @ weights + intercept))
+    return np.mean(errors)
+
+
+def test_ablation(spark, case):
+    whole = cross_validated_rmse(case.train, case.runs, 5000)
+    rows = by_key(stacking.stack_ablation(spark, case.folder), "run_id")
+    assert sorted(rows) == case.runs
+    for run_id, row in rows.items():
+        others = [other for other in case.runs if other != run_id]
+        without = cross_validated_rmse(case.train, others, 5000)
+        assert row[4:] == pytest.approx((whole, without, without - whole))
 
-    folds = case.train.fold.unique()
-    expected = {alpha: np.mean([held_out_rmse(alpha, fold) for fold in folds]) for alpha in ALPHAS}
+
+def test_alpha_grid(spark, case):
+    expected = {alpha: cross_validated_rmse(case.train, case.runs, alpha) for alpha in ALPHAS}
     rows = stacking.ridge_alpha_grid(spark, case.folder).collect()
     assert {row.alpha: row.mean_rmse for row in rows} == pytest.approx(expected, 1e-9)
     assert [row.alpha for row in rows if row.is_best] == [min(expected, key=expected.get)]
@@ -78,6 +91,7 @@ def test_without_a_fit_the_submission_has_no_targets(spark, tmp_path, missing):
     folder = made_up.write_tables(tmp_path, **tables)
     assert stacking.ridge_alpha_grid(spark, folder).isEmpty()
     assert stacking.ridge_stack_weights(spark, folder).isEmpty()
+    assert stacking.stack_ablation(spark, folder).isEmpty()
     targets = [row.target for row in stacking.stack_submission(spark, folder).collect()]
     assert targets == [None] * len(tables["submission_template"])
 

@@ -89,6 +89,12 @@ def test_a_broken_write_leaves_the_old_table_readable_but_not_reusable(spark, en
     assert ids(old) == [0, 1]
 
 
+def test_a_table_with_a_truncated_file_is_built_again(spark, entry):
+    entry.replace(spark.range(2))
+    next(Path(entry.latest().path()).glob("*.parquet")).write_bytes(b"")
+    assert ids(entry.load_or_build(lambda: spark.range(3))) == [0, 1, 2]
+
+
 def test_stored_features_are_served_without_the_data(spark, tiny_data, workspace):
     built = matrices.build_feature_matrix(spark, tiny_data, workspace).toArrow()
     assert_same_table(matrices.build_feature_matrix(spark, NO_DATA, workspace).toArrow(), built)
@@ -102,7 +108,8 @@ def test_a_backfill_computes_only_the_missing_shifts(spark, tiny_data, workspace
     matrices.shifted_feature_matrices(spark, tiny_data, workspace, shifts=[-1])
     matrices.shifted_feature_matrices(spark, tiny_data, workspace, shifts=[-1, -3])
     store = Workspace(spark, workspace)
-    assert [store.entry("feature_matrix", shift=shift).latest().serial for shift in (-1, -3)] == [1, 1]
+    for shift in (-1, -3):
+        assert store.entry("feature_matrix", shift=shift).latest().serial == 1
 
 
 def test_recompute_replaces_only_its_own_entry(spark, tiny_data, workspace):

@@ -25,7 +25,7 @@ DEFINITIONS = {
 
 @pytest.mark.parametrize("committed", [False, True], ids=["before_commit", "after_commit"])
 @pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
-def test_a_stream_stopped_in_its_second_batch_resumes(spark, awkward_data, workspace, job, committed):
+def test_a_stopped_stream_resumes(spark, awkward_data, workspace, job, committed):
     write_text, batches = Files.write_text, count(1)
 
     def stop_in_second_batch(files, path, text):
@@ -42,7 +42,7 @@ def test_a_stream_stopped_in_its_second_batch_resumes(spark, awkward_data, works
     assert len(list(Path(workspace).glob("streamed_*/*/progress/commits/[0-9]*"))) == 3
 
 
-def test_streamed_deliveries_fill_the_typed_table_and_the_quarantine(spark, awkward_data, workspace):
+def test_deliveries_fill_the_typed_table_and_the_quarantine(spark, awkward_data, workspace):
     for _ in range(2):
         tally = streams.stream_ingest_deliveries(spark, awkward_data, workspace).collect()
     stored = AppendLog(Workspace(spark, workspace).entry("streamed_deliveries"))
@@ -59,8 +59,9 @@ def test_a_late_file_splits_a_gap_and_rewrites_only_its_card(spark, tmp_path, wo
 
     early = [purchase("A", "2018-01-01"), purchase("A", "2018-01-11"), purchase("B", "2018-01-02")]
     assert deliver("1.parquet", *early).gap_max == 10
-    late = deliver("2.parquet", purchase("A", "2018-01-04 23:59"), purchase("A", "2018-01-11 08:00"))
-    assert (late.active_days, late.first_day, late.gap_min, late.gap_max) == (3, date(2018, 1, 1), 3, 7)
+    late = deliver("2.parquet", purchase("A", "2018-01-04 23:59"), early[1])
+    assert (late.active_days, late.first_day) == (3, date(2018, 1, 1))
+    assert (late.gap_min, late.gap_max) == (3, 7)
 
     patch = Workspace(spark, workspace).entry("streamed_active_day_gaps").latest()
     assert [row.card_id for row in patch.read().collect()] == ["A"]

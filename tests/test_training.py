@@ -76,10 +76,11 @@ def test_loyalty_model_from_raw_tables_to_submission(run, held_out, shared, samp
     assert relative_rmse(train) < 0.98
 
     findings = report(shared)
-    fold_rmses = [brute_force.rmse(rows.target, rows.prediction) for _, rows in train.groupby("fold")]
+    fold_rmses = [brute_force.rmse(f.target, f.prediction) for _, f in train.groupby("fold")]
     assert list(findings["fold_rmse"].values()) == pytest.approx(fold_rmses)
     assert findings["std_rmse"] == pytest.approx(np.std(fold_rmses))
-    assert findings["pooled_rmse"] == pytest.approx(brute_force.rmse(train.target, train.prediction))
+    pooled = brute_force.rmse(train.target, train.prediction)
+    assert findings["pooled_rmse"] == pytest.approx(pooled)
     assert (len(findings["top_features"]), len(findings["bottom_features"])) == (20, 10)
 
     assert sorted(stored_run(shared).prediction) == sorted(result.prediction)
@@ -95,9 +96,8 @@ def test_loyalty_model_from_raw_tables_to_submission(run, held_out, shared, samp
 
 def test_entry_point_takes_model_task_folds_and_meta_features(run, shared):
     options = {"model": "boost_b", "task": "classification", "dataset": "trial"}
-    result = run(
-        training.train_loyalty_model, **options, folds=3, seed=7, rounds=2, meta_classes=2, save=False
-    )
+    settings = {"folds": 3, "seed": 7, "rounds": 2, "meta_classes": 2, "save": False}
+    result = run(training.train_loyalty_model, **options, **settings)
     assert set(result.fold.dropna()) == {0, 1, 2}
     assert result.prediction.between(0, 1).all()
     importances = report(shared, **options)["importances"]
@@ -156,10 +156,14 @@ def test_forest_classifier(run, held_out):
     assert brute_force.auc(train.outlier, train.probability) > 0.7
 
 
-def test_ranker(run, held_out, shared):
-    train = held_out(run(training.outlier_ranker), "score")
+@pytest.mark.parametrize(
+    ("job", "model"),
+    [(training.outlier_ranker, "ranker"), (training.boosted_outlier_ranker, "boost_a")],
+)
+def test_rankers(run, held_out, shared, job, model):
+    train = held_out(run(job), "score")
     assert np.mean([brute_force.auc(f.outlier, f.score) for _, f in train.groupby("fold")]) > 0.65
-    assert len(report(shared, task="rank", model="ranker")["fold_ndcg"]) == 5
+    assert len(report(shared, task="rank", model=model)["fold_ndcg"]) == 5
 
 
 def test_adversarial_validation_finds_the_drift(run):
@@ -167,7 +171,8 @@ def test_adversarial_validation_finds_the_drift(run):
     for _, side in result.groupby("is_train"):
         assert np.ptp(side.fold.value_counts()) <= 1
     for _, fold in result.groupby("fold"):
-        assert fold.fold_auc.values == pytest.approx(brute_force.auc(~fold.is_train, fold.test_probability))
+        auc = brute_force.auc(~fold.is_train, fold.test_probability)
+        assert fold.fold_auc.values == pytest.approx(auc)
     assert 0.62 < result.groupby("fold").fold_auc.first().mean() < 0.9
 
 
@@ -203,6 +208,24 @@ def test_saved_models_score_like_the_fitted_ones(run, train_cards):
     assert abs(result.mean_prediction.mean() - train_cards.target.mean()) < 2
 
 
+def test_own_runs_can_be_scored_again_and_stacked(spark, sample_data, run, shared):
+    trained = [
+        run(training.train_loyalty_model, model=model, rounds=2, dataset="own")
+        for model in ("boost_b", "reg_forest")
+    ]
+    scored = training.score_with_saved_models(
+        spark, sample_data, shared.root, model="reg_forest", dataset="own"
+    )
+    test = trained[1][~trained[1].is_train]
+    assert dict(scored.collect()) == pytest.approx(dict(zip(test.card_id, test.prediction)))
+
+    stacked = run(ensemble.stack_stored_runs, dataset="own")
+    inputs = stacked.filter(like="run_")
+    assert inputs.sum().tolist() == pytest.approx([rows.prediction.sum() for rows in trained])
+    with pytest.raises(ValueError, match="unused"):
+        run(ensemble.stack_stored_runs, dataset="unused")
+
+
 def test_learned_importances(run):
     result = run(training.learned_feature_importance).set_index("feature")
     assert sorted(result.index) == sorted(FEATURE_NAMES)

@@ -6,8 +6,8 @@ import pytest
 
 from cardsignal.features import matrix
 from cardsignal.features.store import FeatureStore
-from cardsignal.plans import replay, timing, timing_sql
-from tests.comparison import assert_matches_sql, by_key
+from cardsignal.plans import replay
+from tests.comparison import by_key
 from tests.made_up import card, purchase, write_tables
 
 
@@ -114,8 +114,3 @@ def test_replay_keeps_declines_and_the_snapshot_drops_them(spark, data):
     ]
     new = replay.shifted_snapshot(spark, data).where("segment = 'new'").collect()
     assert [(row.merchant_id, row.month_lag) for row in new] == [("shop3", 2)]
-
-
-def test_hour_gaps_can_keep_their_days(spark, awkward_data):
-    gaps = timing.hour_gaps(spark, awkward_data, total_hours=True)
-    assert_matches_sql(gaps, timing_sql.TOTAL_HOUR_GAPS, awkward_data)

@@ -14,20 +14,22 @@ from cardsignal.operators.wide import aggregate
 EDGE_ACCURACY = 1_000
 
 
-def drift(values: DataFrame, cards: DataFrame, features: Sequence[str]) -> DataFrame:
+def drift(measured: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature: its train and test means and the exact Kolmogorov-Smirnov distance.
 
-    ``values`` has one row of ``is_train``, ``feature`` and ``value`` for each of the ``cards`` and
-    ``features``. Walking up a feature's values, each train card steps up by the number of test
-    cards and each test card steps down by the number of train cards; the distance is the walk's
-    widest swing. Every range of values reports its own swing and net move, and these are chained.
+    ``measured`` has one row per card, with ``is_train`` and the ``values`` of the features as an
+    array. Walking up a feature's values, each train card steps up by the number of test cards and
+    each test card steps down by the number of train cards; the distance is the walk's widest
+    swing. Every range of values reports its own swing and net move, and these are chained.
     """
     sides = {"train": count_where("is_train"), "test": count_where("NOT is_train")}
-    sizes = aggregate(cards, [], sides).first()
-    steps = aggregate(values, ["feature", "value"], sides).selectExpr(
+    sizes = aggregate(measured, [], sides).first()
+    values = measured.selectExpr("is_train", "posexplode(values) AS (slot, value)")
+    steps = aggregate(values, ["slot", "value"], sides).selectExpr(
         "*", f"train * {sizes.test}D - test * {sizes.train}D AS step"
     )
-    walk = F.sum("step").over(Window.partitionBy("feature", RANGE).orderBy("value"))
+
+    walk = F.sum("step").over(Window.partitionBy("slot", RANGE).orderBy("value"))
     per_range = {
         "move": "sum(step)",
         "peak": "max(walk)",
@@ -35,8 +37,8 @@ def drift(values: DataFrame, cards: DataFrame, features: Sequence[str]) -> DataF
         "train_sum": "sum(value * train)",
         "test_sum": "sum(value * test)",
     }
-    walked = in_ranges(steps, ["feature"], ["value"]).withColumn("walk", walk)
-    ranges = aggregate(walked, ["feature", RANGE], per_range)
+    walked = in_ranges(steps, ["slot"], ["value"]).withColumn("walk", walk)
+    ranges = aggregate(walked, ["slot", RANGE], per_range)
 
     swing = "max(greatest(abs(start + peak), abs(start + trough)))"
     per_feature = {
@@ -44,9 +46,9 @@ def drift(values: DataFrame, cards: DataFrame, features: Sequence[str]) -> DataF
         "test_mean": f"try_divide(sum(test_sum), {sizes.test}D)",
         "max_distance": f"try_divide({swing}, {sizes.train * sizes.test}D)",
     }
-    chained = ranges.withColumn("start", total_before_range("move", ["feature"]))
-    names = small_frame(values.sparkSession, [[name] for name in features], "feature string")
-    return names.join(aggregate(chained, ["feature"], per_feature), "feature", "left")
+    chained = ranges.withColumn("start", total_before_range("move", ["slot"]))
+    names = small_frame(measured.sparkSession, enumerate(features), "slot int, feature string")
+    return names.join(aggregate(chained, ["slot"], per_feature), "slot", "left").drop("slot")
 
 
 def band_edges(values: DataFrame, bands: int) -> DataFrame:

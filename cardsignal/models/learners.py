@@ -88,6 +88,8 @@ class Boosting(Learner):
             train = _with_pair_weights(train, TRAIN_GROUPS)
         if self.patience is None:
             return _tree_model(self._estimator(task, self.trees, seed).fit(train))
+        if valid.isEmpty():
+            raise ValueError("Early stopping needs at least one card in every fold.")
         if task.ranks:
             valid = _with_pair_weights(valid, VALID_GROUPS)
 
@@ -200,12 +202,13 @@ def best_round(losses: Sequence[float], patience: int) -> int:
 
 
 def _with_pair_weights(cards: DataFrame, groups: int) -> DataFrame:
-    """The cards that form ``pairs`` with the other class of their query group, and how many."""
+    """Add how many ``pairs`` a card forms with the other class of its query group, at least 1."""
     grouped = with_query_groups(cards, groups)
     partners = aggregate(grouped, ["group_no", "label"], {"pairs": "count(*)"})
     of_other_class = partners.withColumn("label", 1 - F.col("label"))
     # Two rows per group at most.
-    return grouped.join(F.broadcast(of_other_class), ["group_no", "label"])
+    paired = grouped.join(F.broadcast(of_other_class), ["group_no", "label"], "left")
+    return paired.fillna({"pairs": 1})
 
 
 def _losses(model: Model, rows: DataFrame, task: Task) -> list[float]:

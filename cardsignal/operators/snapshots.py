@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from cardsignal.functions.conditional import count_where, only_if, sum_where
 from cardsignal.functions.purchases import HISTORY, IS_AUTHORIZED, NEW, in_segment
-from cardsignal.operators.joins import join_hot_keys
+from cardsignal.operators.joins import join_hot_keys, join_lookup
 from cardsignal.operators.prepare import union_segments
 from cardsignal.operators.wide import aggregate
+from cardsignal.session import cut_lineage
 
 # The shifts on which models are trained, and all those that the history is long enough for.
 MODEL_SHIFTS = (0, -1, -2, -3, -4)
@@ -135,11 +136,15 @@ def first_time_visits(
 
 
 def without_known_pairs(purchases: DataFrame, known: DataFrame) -> DataFrame:
-    """The purchases whose card and merchant are not among the distinct ``known`` pairs."""
-    pairs = purchases.groupBy(*PAIR).agg(F.count("*").alias("visits"))
+    """The purchases whose card and merchant are not among the distinct ``known`` pairs.
+
+    The known pairs are first cut down to those that occur, so a small batch of purchases does not
+    have them all shuffled.
+    """
+    pairs = aggregate(purchases, PAIR, {"visits": "count(*)"})
     met = known.join(pairs, list(PAIR), "left_semi").withColumn("is_known", F.lit(True))
-    verdicts = pairs.join(met, list(PAIR), "left")
-    judged = join_hot_keys(purchases, verdicts, PAIR, weight="visits")
+    verdicts = cut_lineage(pairs.join(met, list(PAIR), "left"))
+    judged = join_lookup(purchases, verdicts, PAIR, weight="visits")
     return judged.where("is_known IS NULL").select(*purchases.columns)
 
 

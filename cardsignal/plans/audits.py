@@ -1,15 +1,15 @@
 """Jobs that check the data before features are built or predictions are stacked."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardsignal.evaluation import audits
 from cardsignal.evaluation.distributions import drift
 from cardsignal.features import spending
 from cardsignal.features.matrix import FEATURE_NAMES, model_values
 from cardsignal.features.store import FeatureStore
+from cardsignal.functions.numbers import double_array
 from cardsignal.operators.joins import join_on_card
-from cardsignal.operators.wide import Summary, project, summarize
+from cardsignal.operators.wide import Summary, summarize
 from cardsignal.sources.schemas import ATTRIBUTES
 from cardsignal.sources.tables import Tables
 
@@ -58,9 +58,8 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         [spending.amount_profile(), spending.decline_profile(), spending.installment_profile()]
     )
     cards = join_on_card(tables.cards, summarize(tables.log, ["card_id"], families))
-    features = {name: f"coalesce(double({name}), 0D)" for name in DRIFT_FEATURES}
-    values = project(cards, ["is_train"], features).unpivot("is_train", None, "feature", "value")
-    return drift(values, tables.cards, DRIFT_FEATURES)
+    values = double_array(f"coalesce({name}, 0)" for name in DRIFT_FEATURES)
+    return drift(cards.selectExpr("is_train", f"{values} AS values"), DRIFT_FEATURES)
 
 
 def feature_matrix_drift(
@@ -70,10 +69,6 @@ def feature_matrix_drift(
 
     Missing values count as the large number that the models see in their place.
     """
-    store = FeatureStore(spark, data_dir, workspace)
-    values = (
-        store.matrix(shift)
-        .selectExpr("is_train", f"posexplode({model_values()}) AS (slot, value)")
-        .withColumn("feature", F.get(F.lit(list(FEATURE_NAMES)), "slot"))
-    )
-    return drift(values, store.tables.cards, FEATURE_NAMES).select("feature", "max_distance")
+    matrix = FeatureStore(spark, data_dir, workspace).matrix(shift)
+    measured = matrix.selectExpr("is_train", f"{model_values()} AS values")
+    return drift(measured, FEATURE_NAMES).select("feature", "max_distance")

@@ -20,7 +20,6 @@ from cardsignal.features.cards import (
 from cardsignal.features.dates import PACE_CONTRAST, SPANS, gap_columns
 from cardsignal.features.merchants import DIVERSITY, merchant_profile, with_favourite_popularity
 from cardsignal.features.recurring import recurring_amounts, recurring_columns
-from cardsignal.functions.conditional import aliased
 from cardsignal.functions.numbers import MISSING, double_array, fill_non_finite
 from cardsignal.operators.joins import join_on_card
 from cardsignal.operators.wide import Summary, project, summarize, union_all
@@ -80,16 +79,14 @@ def transaction_features(*log_parts: DataFrame, first_lag: int = spending.FIRST_
             categories.usual_value_counts(),
         ]
     )
-    packed = {family: double_array(names) for family, names in TRANSACTION_FAMILIES.items()}
-    diversity = {"merchant_diversity": packed.pop("merchant_diversity")}
 
     def describe_spending(log: DataFrame) -> DataFrame:
         summed = categories.add_rare_values(summarize(log, ["card_id"], sums), log)
-        return project(join_on_card(summed, recurring_amounts(log)), ["card_id"], packed)
+        return _pack(join_on_card(summed, recurring_amounts(log)))
 
     merchants = with_favourite_popularity(union_all(map(merchant_profile, log_parts)))
-    per_card = join_on_card(union_all(map(describe_spending, log_parts)), merchants)
-    return per_card.selectExpr("card_id", *packed, *aliased(diversity), *FAVOURITE_FEATURES)
+    per_card = join_on_card(union_all(map(describe_spending, log_parts)), _pack(merchants))
+    return per_card.select("card_id", *TRANSACTION_FAMILIES, *FAVOURITE_FEATURES)
 
 
 def encode_cards(cards: DataFrame) -> DataFrame:
@@ -102,12 +99,12 @@ def feature_matrix(encoded: DataFrame, transactions: DataFrame, dates: DataFrame
 
     A card without purchases keeps its row, with arrays of nulls.
     """
-    amounts = {name: FEATURES[name] for name in FAMILIES["amount_profile"]}
-    joined = project(join_on_card(encoded, dates, transactions), ["*"], amounts)
+    contrasted = (*FAMILIES["amount_profile"], *gap_columns(("day",)))
+    elements = {name: FEATURES[name] for name in contrasted}
+    joined = project(join_on_card(encoded, _pack(dates), transactions), ["*"], elements)
 
     derived = TENURE | INTERACTIONS | CONTRASTS
-    derived["date_features"] = double_array(FAMILIES["date_features"])
-    for family, names in TRANSACTION_FAMILIES.items():
+    for family, names in FAMILIES.items():
         derived[family] = f"coalesce({family}, array_repeat(double(NULL), {len(names)}))"
     columns = (*CARD_FEATURES, *FAMILIES, *FAVOURITE_FEATURES)
     return project(joined, IDENTITY, {name: derived.get(name, name) for name in columns})
@@ -133,3 +130,11 @@ def model_values(extras: Sequence[str] = ()) -> str:
     """
     parts = [double_array(CARD_FEATURES), *FAMILIES, double_array([*FAVOURITE_FEATURES, *extras])]
     return f"transform(concat({', '.join(parts)}), value -> float({fill_non_finite('value')}))"
+
+
+def _pack(per_card: DataFrame) -> DataFrame:
+    """Replace the columns of every family that the table holds by that family's array."""
+    held = {family: names for family, names in FAMILIES.items() if names[0] in per_card.columns}
+    arrays = {family: double_array(names) for family, names in held.items()}
+    packed = {name for names in held.values() for name in names}
+    return project(per_card, [name for name in per_card.columns if name not in packed], arrays)

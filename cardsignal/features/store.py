@@ -20,9 +20,12 @@ from cardsignal.operators.prepare import split_train_test
 from cardsignal.operators.snapshots import new_merchant_purchases, snapshot
 from cardsignal.operators.wide import aggregate
 from cardsignal.session import Item, Result, concurrently, together
+from cardsignal.sources.schemas import CARD_TABLES, PURCHASE_TABLES
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
 
+MODEL_TABLES = (*PURCHASE_TABLES, *CARD_TABLES)
+
 # The columns of the log that each set of features reads.
 DATE_INPUTS = ("card_id", "segment", "month_lag", "purchase_date")
 TRANSACTION_INPUTS = (
@@ -52,10 +55,10 @@ class FeatureSets(NamedTuple):
 class FeatureStore:
     """The stages from a data folder to the feature matrix, each stored under its parameters.
 
-    A stage that is completely stored is loaded without touching its inputs, so a stopped job
-    resumes where it was. ``recompute`` builds every requested stage anew, once; ask for it after
-    the data has changed. Naming the ``shifts`` that will be needed lets one replay serve them all.
-    A store may be shared between threads.
+    A stage that is completely stored is loaded without reading its input tables, so a stopped job
+    resumes where it was. It is built anew if their files have changed, or once if ``recompute`` is
+    set. Naming the ``shifts`` that will be needed lets one replay serve them all. A store may be
+    shared between threads.
     """
 
     def __init__(
@@ -74,19 +77,32 @@ class FeatureStore:
         self._served: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = {}
 
+    @cached_property
+    def data_version(self) -> str:
+        """The version of all tables that models learn from."""
+        return self.tables.version(MODEL_TABLES)
+
     def stored(
         self,
         name: str,
         build: Callable[[], DataFrame],
+        reads: Sequence[str] = MODEL_TABLES,
         partition_by: Sequence[str] = (),
         **parameters: Any,
     ) -> DataFrame:
-        """Serve any table by its name and parameters, calling ``build`` only when needed."""
+        """Serve any table by its name and parameters, calling ``build`` only when needed.
+
+        ``reads`` names the input tables from which it derives.
+        """
         entry = self.workspace.entry(name, **parameters)
         with self._locks.setdefault(entry.folder, Lock()):
             if entry.folder not in self._served:
-                rows = entry.load_or_build(build, self.recompute, partition_by)
-                self._served[entry.folder] = rows
+                self._served[entry.folder] = entry.load_or_build(
+                    build,
+                    recompute=self.recompute,
+                    source=self.tables.version(reads),
+                    partition_by=partition_by,
+                )
             return self._served[entry.folder]
 
     def for_each(self, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -107,6 +123,7 @@ class FeatureStore:
         replayed = self.stored(
             "new_merchant_purchases",
             lambda: new_merchant_purchases(log, shifts),
+            reads=PURCHASE_TABLES,
             partition_by=["shift"],
             shifts="_".join(map(str, shifts)),
         )
@@ -120,7 +137,7 @@ class FeatureStore:
             totals = {"his_count": "count(*)", "his_amount_sum": as_decimal("sum(cents)")}
             return aggregate(history, ["card_id"], totals)
 
-        return self.stored("history_totals", build, shift=shift)
+        return self.stored("history_totals", build, reads=PURCHASE_TABLES, shift=shift)
 
     def transaction_features(self, shift: int = 0) -> DataFrame:
         """The 224 spending, decline, category, instalment and merchant features."""
@@ -133,7 +150,9 @@ class FeatureStore:
 
     def encoded_cards(self) -> DataFrame:
         """The cards with their attribute encodings."""
-        return self.stored("encoded_cards", lambda: matrix.encode_cards(self.tables.cards))
+        return self.stored(
+            "encoded_cards", lambda: matrix.encode_cards(self.tables.cards), reads=CARD_TABLES
+        )
 
     def matrix(self, shift: int = 0) -> DataFrame:
         """The 281 features of every card, stored with train and test rows in separate folders."""
@@ -160,6 +179,7 @@ class FeatureStore:
         return self.stored(
             "folds",
             lambda: deal_folds(self.tables.train, "outlier", count, seed),
+            reads=CARD_TABLES,
             count=count,
             seed=seed,
         )
@@ -171,7 +191,7 @@ class FeatureStore:
             cards = with_folds(self.tables.cards, self.folds(count, seed))
             return outlier_rate_table(cards, range(count))
 
-        return self.stored("fold_rates", build, count=count, seed=seed)
+        return self.stored("fold_rates", build, reads=CARD_TABLES, count=count, seed=seed)
 
     @cached_property
     def _is_large(self) -> bool:
@@ -188,4 +208,4 @@ class FeatureStore:
                     return describe(log)
                 return describe(*until_stored.enter_context(split_by_card(log)))
 
-            return self.stored(name, build, shift=shift)
+            return self.stored(name, build, reads=PURCHASE_TABLES, shift=shift)

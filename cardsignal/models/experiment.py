@@ -16,7 +16,7 @@ from cardsignal.operators.folds import FOLD_COUNT, FOLD_SEED, with_folds
 from cardsignal.operators.small import small_frame
 from cardsignal.session import cut_lineage, together
 from cardsignal.sources.predictions import PredictionStore, Run, write_submission
-from cardsignal.sources.workspace import Entry, Workspace
+from cardsignal.sources.workspace import Entry
 
 DATASET = "final"
 
@@ -74,22 +74,23 @@ class Experiment:
         """Everything else that shapes its predictions."""
         return f"{self.learner} label={self.task.label} folds={self.folds} seed={self.seed}"
 
-    def produced(self, run: Run) -> bool:
-        """Whether a stored run has this experiment's tags and settings."""
-        return run.tags == tuple(self.tags.values()) and run.settings == self.settings
+    def produced(self, run: Run, store: FeatureStore) -> bool:
+        """Whether a stored run is this experiment on the store's present data."""
+        own = (tuple(self.tags.values()), self.settings, store.data_version)
+        return (run.tags, run.settings, run.data_version) == own
 
     def run(self, store: FeatureStore, data: TrainingData | None = None) -> "Outcome":
         """Cross-validate and report. Experiments on the same shift and folds can share ``data``."""
         data = data or training_data(store, self.shift, self.folds, self.seed)
-        outcome = self.cross_validate(data, store.workspace)
+        outcome = self.cross_validate(store, data)
         outcome.report()
         return outcome
 
-    def cross_validate(self, data: TrainingData, workspace: Workspace) -> "Outcome":
+    def cross_validate(self, store: FeatureStore, data: TrainingData) -> "Outcome":
         """Fit the fold models, predict every card and score the held-out ones."""
         ensemble = FoldEnsemble.fit(data, self.learner, self.task, self.seed)
         predictions = cut_lineage(ensemble.predict(data.rows))
-        return Outcome(self, workspace, ensemble, predictions, self.task.score(predictions))
+        return Outcome(self, store, ensemble, predictions, self.task.score(predictions))
 
 
 @dataclass(frozen=True)
@@ -97,7 +98,7 @@ class Outcome:
     """What an experiment produced, and the ways to keep it in the workspace."""
 
     experiment: Experiment
-    workspace: Workspace
+    store: FeatureStore
     ensemble: FoldEnsemble
     predictions: DataFrame
     scores: Scores
@@ -115,15 +116,19 @@ class Outcome:
         findings["top_features"] = dict(means[:TOP_FEATURES])
         findings["bottom_features"] = dict(means[-BOTTOM_FEATURES:])
         details = {"importances": [row._asdict() for row in importances]}
-        self.workspace.report("training", findings, details, **self.experiment.tags)
+        self.store.workspace.report("training", findings, details, **self.experiment.tags)
 
     def store_predictions(self) -> Run:
         """Put the out-of-fold and test predictions into the prediction store as a new run."""
-        run = Run.now(**self.experiment.tags, settings=self.experiment.settings)
+        run = Run.now(
+            **self.experiment.tags,
+            settings=self.experiment.settings,
+            data_version=self.store.data_version,
+        )
         rows = self.predictions.selectExpr(
             f"{run.run_id}L AS run_id", "is_train", "card_id", "fold", "prediction"
         )
-        PredictionStore(self.workspace).save([run], rows)
+        PredictionStore(self.store.workspace).save([run], rows)
         return run
 
     def save_models(self) -> Entry:
@@ -135,7 +140,7 @@ class Outcome:
 
     def write_importances(self) -> DataFrame:
         """Write each feature's fold and mean importances as CSV, and return them."""
-        table = small_frame(self.workspace.spark, self.ensemble.importances(), IMPORTANCE_SCHEMA)
+        table = small_frame(self.store.spark, self.ensemble.importances(), IMPORTANCE_SCHEMA)
         folds = [f"per_fold[{fold}] AS fold_{fold}" for fold in range(self.experiment.folds)]
         flat = table.selectExpr("importance_rank", "feature", "mean_importance", *folds)
         self._entry("importances").replace(flat.coalesce(1), csv=True)
@@ -147,4 +152,4 @@ class Outcome:
         return write_submission(self._entry("submissions"), template, test)
 
     def _entry(self, name: str) -> Entry:
-        return self.workspace.entry(name, **self.experiment.tags)
+        return self.store.workspace.entry(name, **self.experiment.tags)

@@ -1,6 +1,6 @@
 """What a model is asked to learn, and the score by which it is judged."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from statistics import fmean, pstdev
 from typing import Any
 
@@ -123,8 +123,8 @@ def task_named(name: str) -> Task:
 
 def task_for_label(train: DataFrame, label: str) -> Task:
     """Classification of the larger value if the label has exactly two; otherwise regression."""
-    values = train.selectExpr(f"double({label})").dropna().distinct().take(3)
-    if len(values) != 2:
-        return Task(LOYALTY.name, label, LOYALTY.metric)
-    larger = max(value for (value,) in values)
-    return Task(OUTLIER.name, f"int(double({label}) = {larger}D)", OUTLIER.metric, classes=2)
+    values = train.selectExpr(f"double({label}) AS value")
+    low, high = values.selectExpr("min(value)", "max(value)").first()
+    if low != high and values.where(f"value > {low}D AND value < {high}D").isEmpty():
+        return replace(OUTLIER, label=f"int(double({label}) = {high}D)")
+    return replace(LOYALTY, label=label)

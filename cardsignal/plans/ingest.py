@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsignal.features.monthly_spend import MonthlySpend
 from cardsignal.functions.money import as_decimal
 from cardsignal.operators.prepare import fill_unknown_categories, union_cards
-from cardsignal.session import concurrently, together
+from cardsignal.session import together
 from cardsignal.sources.deliveries import accepted_rows, parse_lines, rejected_lines
-from cardsignal.sources.schemas import TRANSACTION
+from cardsignal.sources.schemas import CARD_TABLES, TRANSACTION
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
 
@@ -45,10 +45,10 @@ def ingest_card_files(
     Unreadable activation dates are filled and flagged, and train cards are labelled as outliers.
     """
     tables, store = Tables(spark, data_dir), Workspace(spark, workspace)
-    names = ["train_cards", "test_cards"]
     with store.entry("card_files").commit() as staged:
-        concurrently(spark, lambda name: staged.write(tables.read(name), name, csv=True), names)
-    return store.entry("cards").replace(union_cards(*map(staged.read, names)))
+        for name in CARD_TABLES:
+            staged.write(tables.read(name), name, csv=True)
+    return store.entry("cards").replace(union_cards(*map(staged.read, CARD_TABLES)))
 
 
 def decoded_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from cardsignal.operators.prepare import decode_log, union_segments
 from cardsignal.operators.snapshots import HORIZON_MONTHS, PAIR, without_known_pairs
 from cardsignal.session import concurrently, together
 from cardsignal.sources.deliveries import accepted_rows, parse_lines, rejected_lines
+from cardsignal.sources.schemas import PURCHASE_TABLES
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import MAIN_TABLE, Workspace
 from cardsignal.streaming import aggregates
@@ -55,8 +56,7 @@ def stream_amount_profile(
 ) -> DataFrame:
     """Keep each card's amount statistics per segment current, without rereading old purchases."""
     tables, store = Tables(spark, data_dir), Workspace(spark, workspace)
-    names = ["historical_transactions", "new_merchant_transactions"]
-    segments = concurrently(spark, lambda name: table_stream(tables, name, store), names)
+    segments = concurrently(spark, lambda name: table_stream(tables, name, store), PURCHASE_TABLES)
     profiles = aggregates.amount_profile(decode_log(union_segments(*segments)))
     entry = store.entry("streamed_amount_profile")
     return upsert_stream(profiles, entry, ["card_id", "segment"]).read()

@@ -306,7 +306,7 @@ def tune_and_train(
     data = training_data(store)
 
     def evaluate(learner: Learner) -> Outcome:
-        return replace(experiment, learner=learner).cross_validate(data, store.workspace)
+        return replace(experiment, learner=learner).cross_validate(store, data)
 
     trials = tuning.search(store, evaluate, start, further=further_trials, seed=experiment.seed)
     best = tuning.winner(trials)

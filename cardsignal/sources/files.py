@@ -24,6 +24,16 @@ class Files:
             return 0
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def fingerprint(self, path: str) -> str:
+        """A text that changes when a file is rewritten or a folder gains or loses files."""
+        if not self.exists(path):
+            return "missing"
+        content = self._system.getContentSummary(self._path(path))
+        status = self._system.getFileStatus(self._path(path))
+        # Object stores make up the times of folders, so only a file's time is used.
+        modified = status.getModificationTime() if status.isFile() else 0
+        return f"{content.getFileCount()}:{content.getLength()}:{modified}"
+
     def names(self, folder: str) -> list[str]:
         """The sorted names inside a folder; none if the folder is missing."""
         if not self.exists(folder):

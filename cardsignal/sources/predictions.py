@@ -22,7 +22,7 @@ PREDICTION_SCHEMA = "run_id bigint, is_train boolean, card_id string, fold int,
 
 @dataclass(frozen=True)
 class Run:
-    """One training run. ``settings`` describes its model and folds, where they are known."""
+    """One training run. Its ``settings`` and ``data_version`` are empty where they are unknown."""
 
     run_id: int
     task: str
@@ -31,12 +31,13 @@ class Run:
     shift: int
     saved_at: datetime
     settings: str = ""
+    data_version: str = ""
 
     @classmethod
-    def now(cls, task: str, model: str, dataset: str, shift: int, settings: str = "") -> "Run":
+    def now(cls, **fields: str | int) -> "Run":
         """A run with a new id, saved at the present time in UTC."""
         saved_at = datetime.now(UTC).replace(tzinfo=None)
-        return cls(secrets.randbits(63), task, model, dataset, shift, saved_at, settings)
+        return cls(run_id=secrets.randbits(63), saved_at=saved_at, **fields)
 
     @property
     def tags(self) -> tuple[str, str, str, int]:

@@ -27,6 +27,9 @@ CARD_KEY = ["card_id", "is_train"]
 ATTRIBUTES = ("feature_1", "feature_2", "feature_3")
 CARD = {"card_id": "string", "first_active_month": "string", **dict.fromkeys(ATTRIBUTES, "int")}
 
+PURCHASE_TABLES = ("historical_transactions", "new_merchant_transactions")
+CARD_TABLES = ("train_cards", "test_cards")
+
 TABLES = {
     "historical_transactions": TRANSACTION,
     "new_merchant_transactions": TRANSACTION,

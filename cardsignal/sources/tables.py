@@ -1,5 +1,6 @@
 """The input tables of a data folder, and the united views that the jobs work on."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,7 +17,7 @@ from cardsignal.operators.prepare import (
 )
 from cardsignal.sources.csv_files import read_csv
 from cardsignal.sources.files import Files
-from cardsignal.sources.schemas import TABLES, ddl
+from cardsignal.sources.schemas import CARD_TABLES, PURCHASE_TABLES, TABLES, ddl
 
 
 @dataclass
@@ -42,6 +43,10 @@ class Tables:
         """The bytes in a table's files."""
         return self._files.size(self.path(name))
 
+    def version(self, names: Sequence[str]) -> str:
+        """A text that changes with the tables' files. It takes a listing and reads no row."""
+        return " ".join(self._files.fingerprint(self.path(name)) for name in names)
+
     def parquet_folder(self, name: str) -> str | None:
         """The table's path if it is a folder of Parquet files, to which more can be added."""
         path = self.path(name)
@@ -50,9 +55,7 @@ class Tables:
     @cached_property
     def raw_log(self) -> DataFrame:
         """Both transaction tables as they are, tagged by ``segment``."""
-        return union_segments(
-            self.read("historical_transactions"), self.read("new_merchant_transactions")
-        )
+        return union_segments(*map(self.read, PURCHASE_TABLES))
 
     @cached_property
     def log(self) -> DataFrame:
@@ -67,7 +70,7 @@ class Tables:
     @cached_property
     def cards(self) -> DataFrame:
         """Train and test cards, tagged by ``is_train``, with activation dates and labels."""
-        return union_cards(self.read("train_cards"), self.read("test_cards"))
+        return union_cards(*map(self.read, CARD_TABLES))
 
     @cached_property
     def train(self) -> DataFrame:

@@ -122,25 +122,31 @@ class Entry:
         self._files.write_text(f"{commit.folder}/{MANIFEST}", manifest)
         log.info("Stored %s", commit.folder)
 
-    def replace(
-        self, rows: DataFrame, *, partition_by: Sequence[str] = (), csv: bool = False
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame, csv: bool = False) -> DataFrame:
         """Make ``rows`` the entry's content and return them as read back from the files."""
         with self.commit() as commit:
-            commit.write(rows, partition_by=partition_by, csv=csv)
+            commit.write(rows, csv=csv)
         return commit.read()
 
     def load_or_build(
         self,
         build: Callable[[], DataFrame],
+        *,
         recompute: bool = False,
+        source: str = "",
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
-        """The stored table; ``build`` is called only if it is missing, broken or unwanted."""
+        """The stored table, if it is reusable and was built from the same ``source`` version.
+
+        Otherwise, or with ``recompute``, the result of ``build`` is stored and returned.
+        """
         commit = None if recompute else self.reusable()
-        if commit is None:
-            return self.replace(build(), partition_by=partition_by)
-        log.info("Reusing %s", commit.folder)
+        if commit and commit.notes.get("source", "") == source:
+            log.info("Reusing %s", commit.folder)
+        else:
+            rows = build()
+            with self.commit(source=source) as commit:
+                commit.write(rows, partition_by=partition_by)
         return commit.read()
 
     def _commit_names(self) -> list[str]:

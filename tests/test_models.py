@@ -65,7 +65,7 @@ def test_test_cards_get_the_mean_of_the_fold_models(data):
 
 def test_a_label_dealt_at_random_cannot_be_learned(store, data):
     coin = Task("coin", "int(xxhash64(card_id, 'coin') > 0)", "auc", classes=2)
-    outcome = Experiment("boost_a", SHORT, coin).cross_validate(data, store.workspace)
+    outcome = Experiment("boost_a", SHORT, coin).cross_validate(store, data)
     assert outcome.scores.mean == pytest.approx(0.5, abs=0.07)
 
 

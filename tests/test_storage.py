@@ -6,7 +6,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from cardsignal.features.monthly_spend import MonthlySpend
 from cardsignal.features.store import FeatureStore
@@ -19,8 +18,7 @@ from cardsignal.sources.predictions import PREDICTION_SCHEMA, PredictionStore, R
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
 from tests.comparison import assert_matches_sql, assert_same_table
-
-NO_DATA = "/nowhere"
+from tests.made_up import card, purchase, write_file, write_tables
 
 
 def stop(*_):
@@ -95,13 +93,23 @@ def test_a_table_with_a_truncated_file_is_built_again(spark, entry):
     assert ids(entry.load_or_build(lambda: spark.range(3))) == [0, 1, 2]
 
 
-def test_stored_features_are_served_without_the_data(spark, tiny_data, workspace):
+def test_stored_features_are_served_without_reading(spark, tiny_data, workspace, monkeypatch):
     built = matrices.build_feature_matrix(spark, tiny_data, workspace).toArrow()
-    assert_same_table(matrices.build_feature_matrix(spark, NO_DATA, workspace).toArrow(), built)
-    assert matrices.build_transaction_features(spark, NO_DATA, workspace).count() > 0
-    assert matrices.build_date_features(spark, NO_DATA, workspace).count() > 0
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        matrices.build_feature_matrix(spark, NO_DATA, workspace, recompute=True)
+    monkeypatch.setattr(Tables, "read", stop)
+    assert_same_table(matrices.build_feature_matrix(spark, tiny_data, workspace).toArrow(), built)
+    assert matrices.build_transaction_features(spark, tiny_data, workspace).count() > 0
+    assert matrices.build_date_features(spark, tiny_data, workspace).count() > 0
+    with pytest.raises(InterruptedError):
+        matrices.build_feature_matrix(spark, tiny_data, workspace, recompute=True)
+
+
+def test_changed_files_outdate_only_the_stages_that_read_them(spark, tmp_path, workspace):
+    history = [purchase("A", "2018-01-01")]
+    data = write_tables(tmp_path / "data", historical_transactions=history, train_cards=[card("A")])
+    assert matrices.build_feature_matrix(spark, data, workspace).count() == 1
+    write_file(Path(data, "test_cards.parquet"), "test_cards", [card("B")])
+    assert matrices.build_feature_matrix(spark, data, workspace).count() == 2
+    assert Workspace(spark, workspace).entry("date_features", shift=0).latest().serial == 1
 
 
 def test_a_backfill_computes_only_the_missing_shifts(spark, tiny_data, workspace):

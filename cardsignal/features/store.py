@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import ExitStack
-from functools import cached_property, partial
+from functools import cache, cached_property
+from itertools import product
 from threading import Lock
 from typing import Any, NamedTuple
 
@@ -17,7 +18,7 @@ from cardsignal.functions.money import as_decimal
 from cardsignal.operators.colocation import split_by_card
 from cardsignal.operators.folds import FOLD_COUNT, FOLD_SEED, deal_folds, with_folds
 from cardsignal.operators.prepare import split_train_test
-from cardsignal.operators.snapshots import new_merchant_purchases, snapshot
+from cardsignal.operators.snapshots import as_of, new_merchant_purchases, timeline
 from cardsignal.operators.wide import aggregate
 from cardsignal.session import Item, Result, concurrently, together
 from cardsignal.sources.schemas import CARD_TABLES, PURCHASE_TABLES
@@ -26,18 +27,22 @@ from cardsignal.sources.workspace import Workspace
 
 MODEL_TABLES = (*PURCHASE_TABLES, *CARD_TABLES)
 
-# The columns of the log that each set of features reads.
-DATE_INPUTS = ("card_id", "segment", "month_lag", "purchase_date")
-TRANSACTION_INPUTS = (
-    "card_id",
-    "segment",
-    "month_lag",
-    "cents",
-    "authorized_flag",
-    "installments",
-    *(category.column for category in CATEGORIES),
-    *DIVERSITY.values(),
-)
+# The two tables that are made from the purchase log, and the columns of it that each reads.
+TRANSACTIONS = "transaction_features"
+DATES = "date_features"
+LOG_COLUMNS = {
+    TRANSACTIONS: (
+        "card_id",
+        "segment",
+        "month_lag",
+        "cents",
+        "authorized_flag",
+        "installments",
+        *(category.column for category in CATEGORIES),
+        *DIVERSITY.values(),
+    ),
+    DATES: ("card_id", "segment", "month_lag", "purchase_date"),
+}
 
 # From this size of the history on, a single job keeps a cluster busy, and it pays to bring each
 # card's purchases together before describing them.
@@ -57,8 +62,8 @@ class FeatureStore:
 
     A stage that is completely stored is loaded without reading its input tables, so a stopped job
     resumes where it was. It is built anew if their files have changed, or once if ``recompute`` is
-    set. Naming the ``shifts`` that will be needed lets one replay serve them all. A store may be
-    shared between threads.
+    set. Naming the ``shifts`` that will be needed lets them share one replay and, on a large log,
+    one shuffle. A store may be shared between threads.
     """
 
     def __init__(
@@ -114,21 +119,6 @@ class FeatureStore:
             return [work(item) for item in items]
         return concurrently(self.spark, work, items)
 
-    def snapshot(self, shift: int) -> DataFrame:
-        """The purchase log as of ``shift``. Only its new-merchant purchases need storing."""
-        log = self.tables.log.select(*dict.fromkeys([*TRANSACTION_INPUTS, *DATE_INPUTS]))
-        if shift >= 0:
-            return snapshot(log, shift)
-        shifts = sorted({shift, *self._shifts} - {0})
-        replayed = self.stored(
-            "new_merchant_purchases",
-            lambda: new_merchant_purchases(log, shifts),
-            reads=PURCHASE_TABLES,
-            partition_by=["shift"],
-            shifts="_".join(map(str, shifts)),
-        )
-        return snapshot(log, shift, replayed)
-
     def history_totals(self, shift: int = 0) -> DataFrame:
         """Each card's number of purchases and spend up to ``shift``."""
 
@@ -141,12 +131,11 @@ class FeatureStore:
 
     def transaction_features(self, shift: int = 0) -> DataFrame:
         """The 224 spending, decline, category, instalment and merchant features."""
-        describe = partial(matrix.transaction_features, first_lag=FIRST_LAG - shift)
-        return self._per_card("transaction_features", shift, TRANSACTION_INPUTS, describe)
+        return self._describe_purchases([TRANSACTIONS], [shift])[TRANSACTIONS, shift]
 
     def date_features(self, shift: int = 0) -> DataFrame:
         """The cutoff date and the 36 features of purchase times."""
-        return self._per_card("date_features", shift, DATE_INPUTS, dates.date_features)
+        return self._describe_purchases([DATES], [shift])[DATES, shift]
 
     def encoded_cards(self) -> DataFrame:
         """The cards with their attribute encodings."""
@@ -158,13 +147,15 @@ class FeatureStore:
         """The 281 features of every card, stored with train and test rows in separate folders."""
 
         def build() -> DataFrame:
-            parts = together(
+            shifts = {shift, *self._shifts} if self._is_large else {shift}
+            cards, described = together(
                 self.spark,
                 self.encoded_cards,
-                lambda: self.transaction_features(shift),
-                lambda: self.date_features(shift),
+                lambda: self._describe_purchases([TRANSACTIONS, DATES], sorted(shifts)),
+            )
+            return matrix.feature_matrix(
+                cards, described[TRANSACTIONS, shift], described[DATES, shift]
             )
-            return matrix.feature_matrix(*parts)
 
         return self.stored("feature_matrix", build, partition_by=["is_train"], shift=shift)
 
@@ -197,15 +188,46 @@ class FeatureStore:
     def _is_large(self) -> bool:
         return self.tables.size("historical_transactions") >= LARGE_HISTORY_BYTES
 
-    def _per_card(
-        self, name: str, shift: int, inputs: Sequence[str], describe: Callable[..., DataFrame]
-    ) -> DataFrame:
-        with ExitStack() as until_stored:
+    def _describe_purchases(
+        self, names: Sequence[str], shifts: Sequence[int]
+    ) -> dict[tuple[str, int], DataFrame]:
+        """The named tables of the shifts. A large log is split once for all that are missing."""
+        caches = ExitStack()
+
+        @cache
+        def log_parts() -> list[DataFrame]:
+            rows = self._timeline(shifts).select("shift", *_log_columns(names))
+            return caches.enter_context(split_by_card(rows)) if self._is_large else [rows]
+
+        def describe(name: str, shift: int) -> DataFrame:
+            parts = [as_of(part, shift) for part in log_parts()]
+            if name == DATES:
+                return dates.date_features(*parts)
+            return matrix.transaction_features(*parts, first_lag=FIRST_LAG - shift)
+
+        def serve(key: tuple[str, int]) -> DataFrame:
+            name, shift = key
+            return self.stored(name, lambda: describe(name, shift), PURCHASE_TABLES, shift=shift)
+
+        wanted = list(product(names, shifts))
+        with caches:
+            return dict(zip(wanted, self.for_each(serve, wanted), strict=True))
+
+    def _timeline(self, shifts: Sequence[int]) -> DataFrame:
+        """The log, with the stored new-merchant purchases of any earlier shifts."""
+        log = self.tables.log.select(*_log_columns(LOG_COLUMNS))
+        if min(shifts) >= 0:
+            return timeline(log, None)
+        earlier = sorted(shift for shift in {*shifts, *self._shifts} if shift < 0)
+        replayed = self.stored(
+            "new_merchant_purchases",
+            lambda: new_merchant_purchases(log, earlier),
+            reads=PURCHASE_TABLES,
+            partition_by=["shift"],
+            shifts="_".join(map(str, earlier)),
+        )
+        return timeline(log, replayed)
 
-            def build() -> DataFrame:
-                log = self.snapshot(shift).select(*inputs)
-                if not self._is_large:
-                    return describe(log)
-                return describe(*until_stored.enter_context(split_by_card(log)))
 
-            return self.stored(name, build, reads=PURCHASE_TABLES, shift=shift)
+def _log_columns(names: Iterable[str]) -> list[str]:
+    return sorted({column for name in names for column in LOG_COLUMNS[name]})

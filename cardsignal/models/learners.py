@@ -73,6 +73,7 @@ class Boosting(Learner):
     leaf_rows: int
     row_share: float
     feature_share: float
+    bins: int = 32
     patience: int | None = None
 
     metrics = ("rmse", "auc", "ndcg")
@@ -116,6 +117,7 @@ class Boosting(Learner):
             maxIter=rounds,
             stepSize=self.step / 2,
             maxDepth=self.depth,
+            maxBins=self.bins,
             minInstancesPerNode=self.leaf_rows,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
@@ -131,6 +133,7 @@ class Forest(Learner):
     trees: int
     depth: int
     leaf_rows: int
+    bins: int = 32
 
     bounds = {"depth": (4, 12), "leaf_rows": (5, 300)}
 
@@ -138,6 +141,7 @@ class Forest(Learner):
         forest = (RandomForestClassifier if task.classes else RandomForestRegressor)(
             numTrees=self.trees,
             maxDepth=self.depth,
+            maxBins=self.bins,
             minInstancesPerNode=self.leaf_rows,
             featureSubsetStrategy="sqrt" if task.classes else "all",
             seed=seed,

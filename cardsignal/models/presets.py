@@ -37,7 +37,7 @@ FULL = {
 QUICK = {
     "boost_a": replace(FULL["boost_a"], trees=8, step=0.3, depth=3, leaf_rows=50, patience=None),
     "boost_b": replace(FULL["boost_b"], trees=8, step=0.25, depth=2, patience=None),
-    "forest": replace(FULL["forest"], trees=30, depth=5, leaf_rows=10),
+    "forest": replace(FULL["forest"], trees=20, depth=5, leaf_rows=10, bins=16),
     "reg_forest": replace(FULL["reg_forest"], trees=20),
     "ranker": FULL["ranker"],
 }

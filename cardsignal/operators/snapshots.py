@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cardsignal.functions.conditional import count_where, only_if, sum_where
 from cardsignal.functions.purchases import HISTORY, IS_AUTHORIZED, NEW, in_segment
 from cardsignal.operators.joins import join_hot_keys, join_lookup
-from cardsignal.operators.prepare import union_segments
 from cardsignal.operators.wide import aggregate
 from cardsignal.session import cut_lineage
 
@@ -65,21 +64,36 @@ def new_merchant_purchases(
     )
 
 
-def snapshot(log: DataFrame, shift: int, replayed: DataFrame | None = None) -> DataFrame:
+def snapshot(log: DataFrame, shift: int) -> DataFrame:
     """The log as it would have looked at ``shift``, with lags counted from that month.
 
-    Shift 0 is the log itself. ``replayed`` may hold a stored result of ``new_merchant_purchases``
-    that covers the shift.
+    Shift 0 is the log itself. Any other has the history up to the shift, and as its new segment the
+    authorised ones of ``new_merchant_purchases``.
     """
+    replayed = new_merchant_purchases(log, [shift]) if shift < 0 else None
+    return as_of(timeline(log, replayed), shift)
+
+
+def timeline(log: DataFrame, replayed: DataFrame | None) -> DataFrame:
+    """The rows of several snapshots in one table, which holds the history only once.
+
+    The log's own rows get ``shift`` 0. ``replayed`` adds the new purchases of earlier shifts.
+    """
+    own = log.withColumn("shift", F.lit(0))
+    if replayed is None:
+        return own
+    earlier = replayed.where(f"shift < 0 AND {IS_AUTHORIZED}")
+    return own.unionByName(earlier.withColumn("segment", F.lit(NEW)))
+
+
+def as_of(rows: DataFrame, shift: int) -> DataFrame:
+    """One snapshot of a ``timeline``. It is a filter, so it keeps any partitioning by card."""
     if shift > 0:
         raise ValueError(f"A shift is 0 or negative, not {shift}.")
     if shift == 0:
-        return log
-    if replayed is None:
-        replayed = new_merchant_purchases(log, [shift])
-    history = log.where(f"{in_segment(HISTORY)} AND month_lag <= {shift}").drop("segment")
-    new = replayed.where(f"shift = {shift} AND {IS_AUTHORIZED}").select(*history.columns)
-    return union_segments(history, new).withColumn("month_lag", F.expr(f"month_lag + {-shift}"))
+        return rows.where("shift = 0").drop("shift")
+    taken = rows.where(f"shift = {shift} OR ({in_segment(HISTORY)} AND month_lag <= {shift})")
+    return taken.drop("shift").withColumn("month_lag", F.col("month_lag") - shift)
 
 
 def snapshot_totals(log: DataFrame, shifts: Sequence[int]) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from cardsignal.features import dates, matrix, merchants, recurring
 from cardsignal.operators.colocation import split_by_card
-from cardsignal.operators.snapshots import ALL_SHIFTS, new_merchant_purchases
+from cardsignal.operators.snapshots import ALL_SHIFTS, as_of, new_merchant_purchases, timeline
 from cardsignal.plans import audits, cards, profiles, replay, runs, stacking, timing
 from cardsignal.sources.deliveries import accepted_rows, parse_lines
 from cardsignal.sources.tables import Tables
@@ -54,10 +54,12 @@ def test_no_purchase_is_shuffled_before_it_is_aggregated(tables, features):
 
 
 def test_colocated_cards_need_no_further_shuffle(tables):
-    with split_by_card(tables.log) as (ordinary, hot):
+    shifted = timeline(tables.log, new_merchant_purchases(tables.log, [-2]))
+    with split_by_card(shifted) as (ordinary, hot):
         assert hot.select("card_id").distinct().count() == 2
-        for describe in (recurring.recurring_amounts, merchants.merchant_profile, dates.date_spans):
-            above_the_cache = plan_of(describe(ordinary)).split("InMemoryRelation")[0]
+        families = [recurring.recurring_amounts, merchants.merchant_profile, dates.date_spans]
+        for describe in [*families, lambda log: dates.gaps_per_card(log, ("day",))]:
+            above_the_cache = plan_of(describe(as_of(ordinary, -2))).split("InMemoryRelation")[0]
             assert "Exchange" not in above_the_cache
 
 

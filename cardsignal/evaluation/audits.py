@@ -17,7 +17,7 @@ from cardsignal.functions.purchases import (
 from cardsignal.functions.times import month_number
 from cardsignal.operators.small import small_frame
 from cardsignal.operators.wide import aggregate, project, union_all
-from cardsignal.sources.schemas import CARD_KEY, TRANSACTION
+from cardsignal.schemas import CARD_KEY, TRANSACTION
 
 ROWS_PER_SEGMENT = {segment: count_where(in_segment(segment)) for segment in SEGMENTS}
 RULE_COUNTS = (

@@ -9,8 +9,8 @@ from cardsignal.functions.conditional import only_if
 from cardsignal.functions.numbers import row_product
 from cardsignal.operators.joins import join_lookup
 from cardsignal.operators.wide import aggregate
+from cardsignal.schemas import ATTRIBUTES
 from cardsignal.session import cut_lineage
-from cardsignal.sources.schemas import ATTRIBUTES
 
 NUMBERED_ATTRIBUTES = dict(enumerate(ATTRIBUTES, start=1))
 OUTLIER_RATES = {f"outlier_rate_{number}": name for number, name in NUMBERED_ATTRIBUTES.items()}

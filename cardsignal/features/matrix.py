@@ -23,7 +23,7 @@ from cardsignal.features.recurring import recurring_amounts, recurring_columns
 from cardsignal.functions.numbers import MISSING, double_array, fill_non_finite
 from cardsignal.operators.joins import join_on_card
 from cardsignal.operators.wide import Summary, project, summarize, union_all
-from cardsignal.sources.schemas import ATTRIBUTES, CARD_KEY
+from cardsignal.schemas import ATTRIBUTES, CARD_KEY
 
 IDENTITY = (*CARD_KEY, "target")
 CONTRASTS = spending.amount_contrast() | PACE_CONTRAST

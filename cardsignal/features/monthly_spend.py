@@ -1,5 +1,7 @@
 """The stored table of spend per card and month, into which late deliveries are merged."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,12 +51,15 @@ class MonthlySpend:
             on_time = log.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
             self._table.upsert(aggregate(on_time, CARD_MONTH, DELIVERED_TOTALS))
 
-    def merge(self, lines: DataFrame) -> None:
-        """Add the accepted lines of whole files, passing over files that were merged before."""
+    def merge(self, lines: DataFrame, delivered_by: datetime | None = None) -> None:
+        """Add the accepted lines of whole files, passing over files that were merged before.
+
+        Files whose delivery began after ``delivered_by`` are left for a later merge.
+        """
         with self._entry.commit() as commit:
-            commit.write(self._offered_files(lines), FILES)
-            fresh = join_lookup(lines, commit.read(FILES), ["file_name"], weight="lines")
-            purchases = decode_log(accepted_rows(parse_lines(fresh.where("is_new"))))
+            commit.write(self._offered_files(lines, delivered_by), FILES)
+            offered = join_lookup(lines, commit.read(FILES), ["file_name"], weight="lines")
+            purchases = decode_log(accepted_rows(parse_lines(offered.where("taken"))))
             commit.write(aggregate(purchases, CARD_MONTH, DELIVERED_TOTALS), "delivered")
 
             delivered = commit.read("delivered")
@@ -62,10 +67,14 @@ class MonthlySpend:
             changed = aggregate(touched.unionByName(delivered), CARD_MONTH, MERGED_TOTALS)
             self._table.upsert_in(commit, changed)
 
-    def _offered_files(self, lines: DataFrame) -> DataFrame:
-        offered = aggregate(lines, ["file_name"], {"lines": "count(*)"})
+    def _offered_files(self, lines: DataFrame, delivered_by: datetime | None) -> DataFrame:
+        """Each file with its number of ``lines``, and whether it is ``taken`` in this merge."""
+        due = f"min(delivered_at) <= TIMESTAMP_NTZ '{delivered_by}'" if delivered_by else "true"
+        offered = aggregate(lines, ["file_name"], {"lines": "count(*)", "taken": due})
         merges = [commit for commit in self._entry.commits() if FILES in commit.tables]
         if not merges:
-            return offered.withColumn("is_new", F.lit(True))
-        merged = read_together(merges, FILES).where("is_new").select("file_name", "is_new")
-        return offered.join(merged, "file_name", "left").withColumn("is_new", F.isnull("is_new"))
+            return offered
+        done = read_together(merges, FILES).where("taken").selectExpr("file_name", "taken AS done")
+        return offered.join(done, "file_name", "left").selectExpr(
+            "file_name", "lines", "taken AND done IS NULL AS taken"
+        )

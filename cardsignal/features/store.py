@@ -20,8 +20,8 @@ from cardsignal.operators.folds import FOLD_COUNT, FOLD_SEED, deal_folds, with_f
 from cardsignal.operators.prepare import split_train_test
 from cardsignal.operators.snapshots import as_of, new_merchant_purchases, timeline
 from cardsignal.operators.wide import aggregate
+from cardsignal.schemas import CARD_TABLES, PURCHASE_TABLES
 from cardsignal.session import Item, Result, concurrently, together
-from cardsignal.sources.schemas import CARD_TABLES, PURCHASE_TABLES
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
 

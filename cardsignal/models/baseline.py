@@ -6,7 +6,7 @@ from cardsignal.functions.conditional import only_if
 from cardsignal.operators.joins import join_lookup
 from cardsignal.operators.small import collect_small
 from cardsignal.operators.wide import aggregate
-from cardsignal.sources.schemas import ATTRIBUTES
+from cardsignal.schemas import ATTRIBUTES
 
 
 def group_mean_predictions(cards: DataFrame) -> DataFrame:

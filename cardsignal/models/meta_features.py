@@ -9,7 +9,7 @@ from cardsignal.functions.labels import META_OUTLIER_BELOW, band_label, outlier_
 from cardsignal.models.experiment import Experiment
 from cardsignal.models.presets import preset
 from cardsignal.models.tasks import Task
-from cardsignal.sources.schemas import CARD_KEY
+from cardsignal.schemas import CARD_KEY
 
 # The forest has folds of its own, apart from those of the models that will use its output.
 META_SEED = 1412

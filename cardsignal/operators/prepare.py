@@ -16,7 +16,7 @@ from cardsignal.functions.purchases import (
     code_text,
 )
 from cardsignal.functions.times import parse_month_or_day
-from cardsignal.sources.schemas import ATTRIBUTES
+from cardsignal.schemas import ATTRIBUTES
 
 # Assumed for cards whose activation date is missing or unreadable.
 DEFAULT_ACTIVATION = date(2017, 3, 9)

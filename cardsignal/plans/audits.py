@@ -10,7 +10,7 @@ from cardsignal.features.store import FeatureStore
 from cardsignal.functions.numbers import double_array
 from cardsignal.operators.joins import join_on_card
 from cardsignal.operators.wide import Summary, summarize
-from cardsignal.sources.schemas import ATTRIBUTES
+from cardsignal.schemas import ATTRIBUTES
 from cardsignal.sources.tables import Tables
 
 DRIFT_FEATURES = (

@@ -18,8 +18,8 @@ from cardsignal.operators.folds import FOLD_COUNT, FOLD_SEED, query_groups, with
 from cardsignal.operators.joins import join_on_card
 from cardsignal.operators.small import distinct_values
 from cardsignal.operators.wide import project
+from cardsignal.schemas import ATTRIBUTES, CARD_KEY
 from cardsignal.session import cut_lineage
-from cardsignal.sources.schemas import ATTRIBUTES, CARD_KEY
 from cardsignal.sources.tables import Tables
 
 

@@ -1,13 +1,14 @@
 """Jobs that bring cards and purchases in from files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsignal.features.monthly_spend import MonthlySpend
 from cardsignal.functions.money import as_decimal
 from cardsignal.operators.prepare import fill_unknown_categories, union_cards
+from cardsignal.schemas import CARD_TABLES, TRANSACTION
 from cardsignal.session import together
 from cardsignal.sources.deliveries import accepted_rows, parse_lines, rejected_lines
-from cardsignal.sources.schemas import CARD_TABLES, TRANSACTION
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
 
@@ -64,13 +65,15 @@ def late_delivery_upsert(
 ) -> DataFrame:
     """Merge late-delivered files into the stored monthly spend per card, each file exactly once.
 
-    All files are offered, dealt into ``batches`` commits so that a stop loses only part of the
-    work. Returns the whole table.
+    The files are merged oldest first in ``batches`` commits of about equal size, so that a stop
+    loses only part of the work. Returns the whole table.
     """
     tables = Tables(spark, data_dir)
     monthly = MonthlySpend(Workspace(spark, workspace))
     monthly.create_if_missing(tables.log)
     lines = tables.read("transaction_lines")
-    for batch in range(batches):
-        monthly.merge(lines.where(f"pmod(xxhash64(file_name), {batches}) = {batch}"))
+    shares = F.lit([batch / batches for batch in range(1, batches + 1)])
+    (batch_ends,) = lines.select(F.percentile_approx("delivered_at", shares)).first()
+    for delivered_by in [*(batch_ends or [])[:-1], None]:
+        monthly.merge(lines, delivered_by)
     return monthly.read()

@@ -1,7 +1,7 @@
 """What the ingestion jobs return, stated in DuckDB SQL."""
 
 from cardsignal.plans.shared_sql import AMOUNT, CARDS, FILLED_CATEGORIES, LOG
-from cardsignal.sources.schemas import TRANSACTION
+from cardsignal.schemas import TRANSACTION
 
 _FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
 _OPTIONAL = ("merchant_id", "category_2", "category_3")

@@ -10,8 +10,8 @@ from cardsignal.operators import snapshots
 from cardsignal.operators.prepare import fill_unknown_categories
 from cardsignal.operators.snapshots import ALL_SHIFTS, LOOKBACK_MONTHS, MODEL_SHIFTS, PAIR
 from cardsignal.operators.wide import project
+from cardsignal.schemas import TRANSACTION
 from cardsignal.sources.csv_files import add_missing_folders
-from cardsignal.sources.schemas import TRANSACTION
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
 

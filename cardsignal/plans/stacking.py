@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsignal.functions.numbers import row_sum
-from cardsignal.models.ridge import STACK_ALPHA, cross_validate_alphas, fold_moments
+from cardsignal.models.ridge import STACK_ALPHA, Moments, cross_validate_alphas, fold_moments
 from cardsignal.models.stack import BASE_MODELS, BaseModel, Stack, fit_stack, line_up
 from cardsignal.operators.small import small_frame
-from cardsignal.session import cut_lineage, together
+from cardsignal.schemas import CARD_KEY
+from cardsignal.session import concurrently, cut_lineage, together
 from cardsignal.sources.predictions import Run, collect_runs, write_submission
-from cardsignal.sources.schemas import CARD_KEY
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
 
 RUN_COLUMNS = "run_id bigint, task string, model string, shift int"
+WORTH_COLUMNS = (
+    f"{RUN_COLUMNS}, cards bigint, rmse_with double, rmse_without double, rmse_gain double"
+)
 
 
 def meta_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,14 +64,24 @@ def stack_ablation(spark: SparkSession, data_dir: str, alpha: int = STACK_ALPHA)
     tables = Tables(spark, data_dir)
     inputs = _inputs(tables)
     folds = fold_moments(_train_rows(tables, inputs), list(inputs))
-    rows = []
-    if whole := cross_validate_alphas(folds, [alpha]):
-        for slot, run in enumerate(inputs.values()):
-            reduced = cross_validate_alphas([fold.without(slot) for fold in folds], [alpha])
-            scores = (whole[alpha], reduced[alpha], reduced[alpha] - whole[alpha])
-            rows.append((run.run_id, run.task, run.model, run.shift, *scores))
-    schema = f"{RUN_COLUMNS}, rmse_with double, rmse_without double, rmse_gain double"
-    return small_frame(spark, rows, schema)
+    rows = [_worth(run, folds, slot, alpha) for slot, run in enumerate(inputs.values())]
+    return small_frame(spark, filter(None, rows), WORTH_COLUMNS)
+
+
+def stack_candidates(spark: SparkSession, data_dir: str, alpha: int = STACK_ALPHA) -> DataFrame:
+    """What each run outside the stack, such as a ranker, would be worth if it were added.
+
+    Both RMSEs are taken on the ``cards`` that have all inputs and that run, so a run that stopped
+    early is judged on few. A run whose cards lie in fewer than two folds has no row.
+    """
+    tables = Tables(spark, data_dir)
+    inputs, candidates = _inputs(tables), _inputs(tables, "NOT in_stack")
+    train = cut_lineage(_train_rows(tables, inputs | candidates))
+
+    def try_out(name: str) -> tuple | None:
+        return _worth(candidates[name], fold_moments(train, [name, *inputs]), 0, alpha)
+
+    return small_frame(spark, filter(None, concurrently(spark, try_out, candidates)), WORTH_COLUMNS)
 
 
 def stack_submission(
@@ -103,9 +116,9 @@ def stack_submission(
     return write_submission(store.entry("submissions", model="ridge_stack"), template, blended)
 
 
-def _inputs(tables: Tables) -> dict[str, Run]:
+def _inputs(tables: Tables, chosen: str = "in_stack") -> dict[str, Run]:
     """The chosen runs by rising id, under the names of their columns."""
-    runs = collect_runs(tables.read("model_runs").where("in_stack"))
+    runs = collect_runs(tables.read("model_runs").where(chosen))
     return {f"run_{run.run_id}": run for run in runs}
 
 
@@ -117,6 +130,16 @@ def _fit(tables: Tables, inputs: dict[str, Run], alpha: float | None) -> Stack |
     return fit_stack(_train_rows(tables, inputs), list(inputs), alpha)
 
 
+def _worth(run: Run, folds: list[Moments], slot: int, alpha: int) -> tuple | None:
+    """The ``WORTH_COLUMNS`` of the run that fills one slot of the moments."""
+    if len(folds) < 2:
+        return None
+    with_it = cross_validate_alphas(folds, [alpha])[alpha]
+    without = cross_validate_alphas([fold.without(slot) for fold in folds], [alpha])[alpha]
+    cards = sum(fold.count for fold in folds)
+    return run.run_id, run.task, run.model, run.shift, cards, with_it, without, without - with_it
+
+
 def _incomplete(meta: DataFrame, inputs: dict[str, Run]) -> DataFrame:
     """The cards that lack an input, with the ids of the runs that they lack."""
     lacks = [f"IF(`{name}` IS NULL, {run.run_id}L, NULL)" for name, run in inputs.items()]

@@ -10,9 +10,9 @@ from cardsignal.functions.money import as_decimal
 from cardsignal.functions.purchases import IS_AUTHORIZED
 from cardsignal.operators.prepare import decode_log, union_segments
 from cardsignal.operators.snapshots import HORIZON_MONTHS, PAIR, without_known_pairs
+from cardsignal.schemas import PURCHASE_TABLES
 from cardsignal.session import concurrently, together
 from cardsignal.sources.deliveries import accepted_rows, parse_lines, rejected_lines
-from cardsignal.sources.schemas import PURCHASE_TABLES
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import MAIN_TABLE, Workspace
 from cardsignal.streaming import aggregates

@@ -22,14 +22,13 @@ from cardsignal.models.meta_features import (
     matrix_with_meta_features,
     meta_features,
 )
-from cardsignal.models.presets import QUICK_STOPPING, QUICK_TUNING, preset
-from cardsignal.models.stack import BOOSTERS
+from cardsignal.models.presets import BOOSTERS, QUICK_STOPPING, QUICK_TUNING, preset
 from cardsignal.models.tasks import IS_TEST_CARD, OUTLIER, OUTLIER_RANK, task_for_label, task_named
 from cardsignal.operators.folds import FOLD_COUNT, FOLD_SEED, deal_folds
 from cardsignal.operators.small import small_frame
 from cardsignal.operators.wide import union_all
+from cardsignal.schemas import CARD_KEY
 from cardsignal.session import together
-from cardsignal.sources.schemas import CARD_KEY
 from cardsignal.sources.workspace import Workspace
 
 

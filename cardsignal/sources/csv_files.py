@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardsignal.schemas import ddl
 from cardsignal.sources.files import Files
-from cardsignal.sources.schemas import ddl
 
 DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from cardsignal.functions.conditional import aliased, only_if
 from cardsignal.functions.numbers import finite_or_null
-from cardsignal.sources.schemas import OPTIONAL_TRANSACTION_COLUMNS, TRANSACTION
+from cardsignal.schemas import OPTIONAL_TRANSACTION_COLUMNS, TRANSACTION
 
 HEADER = ",".join(TRANSACTION)
 

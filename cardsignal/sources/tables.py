@@ -15,9 +15,9 @@ from cardsignal.operators.prepare import (
     union_cards,
     union_segments,
 )
+from cardsignal.schemas import CARD_TABLES, PURCHASE_TABLES, TABLES, ddl
 from cardsignal.sources.csv_files import read_csv
 from cardsignal.sources.files import Files
-from cardsignal.sources.schemas import CARD_TABLES, PURCHASE_TABLES, TABLES, ddl
 
 
 @dataclass

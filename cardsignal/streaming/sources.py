@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame
 
-from cardsignal.sources.schemas import TABLES, ddl
+from cardsignal.schemas import TABLES, ddl
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
 

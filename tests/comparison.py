@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cardsignal.sources.schemas import TABLES
+from cardsignal.schemas import TABLES
 
 
 def ask_duckdb(sql: str, data_dir: str) -> pa.Table:

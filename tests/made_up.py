@@ -8,7 +8,7 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from cardsignal.sources.schemas import TABLES, TRANSACTION
+from cardsignal.schemas import TABLES, TRANSACTION
 
 ARROW_TYPES = {
     "string": pa.string(),

@@ -7,7 +7,7 @@ import pytest
 
 from cardsignal.features.matrix import FEATURE_NAMES
 from cardsignal.plans import audits, matrices, profiles_sql
-from cardsignal.sources.schemas import PURCHASE_TABLES
+from cardsignal.schemas import PURCHASE_TABLES
 from tests import made_up
 from tests.comparison import ask_duckdb, assert_same_table
 

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardsignal.operators import folds, ordering, small, snapshots
+from cardsignal.operators.colocation import split_by_card
 from cardsignal.operators.joins import join_hot_keys, join_lookup
 from cardsignal.sources.tables import Tables
 from tests.comparison import assert_same_table
@@ -61,6 +62,13 @@ def test_even_groups_equal_ntile(skewed, groups):
     assert_same_table(actual.toArrow(), expected.toArrow())
 
 
+def test_a_log_without_hot_cards_is_one_part_that_is_released_afterwards(spark, awkward_data):
+    log = Tables(spark, awkward_data).log
+    with split_by_card(log) as (ordinary,):
+        assert ordinary.count() == log.count() and ordinary.storageLevel.useDisk
+    assert not ordinary.storageLevel.useDisk
+
+
 def test_a_large_table_is_refused_rather_than_cut(spark, monkeypatch):
     monkeypatch.setattr(small, "SMALL_TABLE_ROWS", 3)
     assert small.distinct_values(spark.range(3), "id") == [0, 1, 2]

@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 
 from cardsignal.operators.small import small_frame
 from cardsignal.plans import ingest, replay, runs
+from cardsignal.schemas import TRANSACTION
 from cardsignal.sources.deliveries import parse_lines
-from cardsignal.sources.schemas import TRANSACTION
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
 from tests.comparison import ask_duckdb, assert_same_table

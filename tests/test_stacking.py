@@ -62,7 +62,18 @@ def test_ablation(spark, case):
     for run_id, row in rows.items():
         others = [other for other in case.runs if other != run_id]
         without = cross_validated_rmse(case.train, others, 5000)
-        assert row[4:] == pytest.approx((whole, without, without - whole))
+        assert row[4:] == pytest.approx((len(case.train), whole, without, without - whole))
+
+
+def test_a_candidate_is_worth_what_it_would_be_inside_the_stack(spark, awkward_data, tmp_path):
+    tables = made_up.awkward_tables()
+    left_out = tables["model_runs"][1]
+    left_out["in_stack"] = False
+    folder = made_up.write_tables(tmp_path, **tables)
+    candidates = by_key(stacking.stack_candidates(spark, folder), "run_id")
+    inside = by_key(stacking.stack_ablation(spark, awkward_data), "run_id")
+    assert tuple(candidates[left_out["run_id"]]) == pytest.approx(tuple(inside[left_out["run_id"]]))
+    assert sorted(candidates) == [0, 3, 4, 5]
 
 
 def test_alpha_grid(spark, case):

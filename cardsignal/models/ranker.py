@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
@@ -45,25 +46,28 @@ class PairwiseRanker(Learner):
     log_scale = True
 
     def fit(self, train: DataFrame, valid: DataFrame, task: Task, seed: int) -> FoldModel:
-        grouped = with_query_groups(train, self.groups)
+        scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True).fit(train)
+        grouped = with_query_groups(scaler.transform(train).drop("features"), self.groups)
         centres, contrasts = _describe_groups(grouped)
-        deviation = F.zip_with(vector_to_array("features"), "centre", lambda own, mean: own - mean)
+        deviation = F.zip_with(vector_to_array("scaled"), "centre", lambda own, mean: own - mean)
         deviations = grouped.join(F.broadcast(centres), ["group_no", "label"]).select(
             F.lit(0.0).alias("label"), "weight", deviation.alias("difference")
         )
-        rows = deviations.unionByName(contrasts).select(
-            "label", "weight", array_to_vector("difference").alias("features")
-        )
+        rows = deviations.unionByName(contrasts).withColumn("scaled", array_to_vector("difference"))
         regression = LinearRegression(
-            weightCol="weight", regParam=self.penalty, fitIntercept=False, solver="normal"
+            featuresCol="scaled",
+            weightCol="weight",
+            regParam=self.penalty,
+            fitIntercept=False,
+            standardization=False,
         )
-        return FoldModel(PipelineModel([regression.fit(rows)]))
+        return FoldModel(PipelineModel([scaler, regression.fit(rows)]))
 
 
 def _describe_groups(grouped: DataFrame) -> tuple[DataFrame, DataFrame]:
     """For groups that have both classes: each class's centre, and the difference between them."""
     by_class = grouped.groupBy("group_no", "label").agg(
-        F.count("*").alias("cards"), Summarizer.mean(F.col("features")).alias("centre")
+        F.count("*").alias("cards"), Summarizer.mean(F.col("scaled")).alias("centre")
     )
     rows = collect_small(by_class, ["group_no", "label"])
     classes = {(row.group_no, row.label): row for row in rows}

@@ -111,7 +111,8 @@ def test_the_ranker_equals_least_squares_over_all_pairs(spark):
     ]
     expected = np.linalg.lstsq(np.array(pairs), np.ones(len(pairs)))[0]
     fitted = PairwiseRanker(groups=4, penalty=0.0).fit(train, train, OUTLIER_RANK, 0)
-    assert fitted.pipeline.stages[0].coefficients.toArray() == pytest.approx(expected)
+    scaler, regression = fitted.pipeline.stages
+    assert regression.coefficients.toArray() / scaler.std.toArray() == pytest.approx(expected)
 
 
 def test_opening_trials_use_each_fifth_of_every_range():

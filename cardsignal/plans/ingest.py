@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from cardsignal.features.monthly_spend import MonthlySpend
 from cardsignal.functions.money import as_decimal
 from cardsignal.operators.prepare import fill_unknown_categories, union_cards
-from cardsignal.schemas import CARD_TABLES, TRANSACTION
+from cardsignal.schemas import CARD_TABLES, TABLES, TRANSACTION, ddl
 from cardsignal.session import together
+from cardsignal.sources.csv_files import read_exported_csv
 from cardsignal.sources.deliveries import accepted_rows, parse_lines, rejected_lines
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
@@ -49,7 +50,10 @@ def ingest_card_files(
     with store.entry("card_files").commit() as staged:
         for name in CARD_TABLES:
             staged.write(tables.read(name), name, csv=True)
-    return store.entry("cards").replace(union_cards(*map(staged.read, CARD_TABLES)))
+    train, test = (
+        read_exported_csv(spark, staged.path(name), ddl(TABLES[name])) for name in CARD_TABLES
+    )
+    return store.entry("cards").replace(union_cards(train, test))
 
 
 def decoded_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from cardsignal.operators.prepare import (
     union_cards,
     union_segments,
 )
-from cardsignal.schemas import CARD_TABLES, PURCHASE_TABLES, TABLES, ddl
+from cardsignal.schemas import ALIASES, CARD_TABLES, PURCHASE_TABLES, TABLES, ddl
 from cardsignal.sources.csv_files import read_csv
 from cardsignal.sources.files import Files
 
@@ -29,8 +29,9 @@ class Tables:
 
     def path(self, name: str) -> str:
         """Where a table lies. Parquet is preferred where both forms exist."""
-        parquet, csv = f"{self.folder}/{name}.parquet", f"{self.folder}/{name}.csv"
-        return csv if self._files.exists(csv) and not self._files.exists(parquet) else parquet
+        stems = [name, ALIASES.get(name, name)]
+        paths = [f"{self.folder}/{stem}.{form}" for stem in stems for form in ("parquet", "csv")]
+        return next(filter(self._files.exists, paths), paths[0])
 
     def read(self, name: str) -> DataFrame:
         """One table with its declared columns."""

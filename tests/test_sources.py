@@ -51,6 +51,11 @@ def test_a_csv_table_must_have_its_columns(spark, tmp_path):
         Tables(spark, str(tmp_path)).read("submission_template")
 
 
+def test_a_table_is_found_under_its_short_name(spark, tmp_path):
+    (tmp_path / "sample_submission.csv").write_text("card_id,target\r\nC_1,0\r\n")
+    assert Tables(spark, str(tmp_path)).read("submission_template").collect() == [("C_1", 0.0)]
+
+
 def parse(spark, lines):
     return parse_lines(small_frame(spark, [[line] for line in lines], "raw_line string")).collect()
 

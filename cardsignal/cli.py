@@ -18,6 +18,8 @@ from cardsignal.plans import (
     profiles,
     replay,
     runs,
+    scoring,
+    selection,
     stacking,
     streams,
     timing,
@@ -34,6 +36,8 @@ JOB_MODULES = (
     matrices,
     audits,
     training,
+    selection,
+    scoring,
     runs,
     stacking,
     ensemble,

@@ -26,6 +26,8 @@ def meta_features(
     store: FeatureStore, classes: int, size: str = "quick", seed: int = META_SEED
 ) -> DataFrame:
     """The stored ``META_COLUMNS`` of every card, with the ``label`` and ``fold`` behind them."""
+    if classes not in META_TASKS:
+        raise ValueError(f"Meta features have {sorted(META_TASKS)} classes, not {classes}.")
     experiment = Experiment("forest", preset("forest", size), META_TASKS[classes], seed=seed)
 
     def build() -> DataFrame:

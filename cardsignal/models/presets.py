@@ -45,16 +45,23 @@ QUICK = {
 
 # Changes to the quick size for a run that stops early, and for the many runs of a search.
 QUICK_STOPPING = {"trees": 12, "patience": 3}
-QUICK_TUNING = {"trees": 4}
+QUICK_TUNING = {model: {"trees": 4} for model in BOOSTERS}
 
 SIZES = {"full": FULL, "quick": QUICK}
 
 
 def preset(model: str, size: str = "quick", **settings: float | None) -> Learner:
-    """A named learner in one of the ``SIZES``, with those ``settings`` changed that are given."""
+    """A named learner in one of the ``SIZES``, ``adjusted`` by any ``settings``."""
     if size not in SIZES:
         raise ValueError(f"Unknown size {size!r}; choose from {sorted(SIZES)}.")
     if model not in SIZES[size]:
         raise ValueError(f"Unknown model {model!r}; choose from {sorted(SIZES[size])}.")
+    return adjusted(SIZES[size][model], **settings)
+
+
+def adjusted(learner: Learner, **settings: float | None) -> Learner:
+    """The learner with those of the ``settings`` changed that are not ``None``."""
     given = {name: value for name, value in settings.items() if value is not None}
-    return replace(SIZES[size][model], **given)
+    if unknown := [name for name in given if not hasattr(learner, name)]:
+        raise ValueError(f"{type(learner).__name__} has no settings {unknown}.")
+    return replace(learner, **given)

@@ -1,4 +1,4 @@
-"""What a model is asked to learn, and the score by which it is judged."""
+"""What a model is asked to learn, and the score by which it is measured."""
 
 from dataclasses import dataclass, replace
 from statistics import fmean, pstdev
@@ -86,7 +86,7 @@ class Task:
         return F.slice(vector_to_array("probability"), -len(self.outputs), len(self.outputs))
 
     def score(self, predictions: DataFrame) -> Scores:
-        """Judge out-of-fold predictions. Several classes get the mean of their AUCs vs the rest."""
+        """Score out-of-fold predictions. Several classes get the mean of their AUCs vs the rest."""
         scored = predictions.where("fold IS NOT NULL AND label IS NOT NULL")
         by = ["fold"]
         if self.classes > 2:

@@ -37,7 +37,7 @@ def new_merchant_purchases(
     """The rows of the log that are new at each shift, tagged by ``shift`` and otherwise unchanged.
 
     All shifts share one join. Every pair of card and merchant is reduced to a bit mask of the
-    shifts at which it is known, and rows are multiplied by their shifts only after meeting it.
+    shifts at which it is new, and rows are multiplied by their shifts only after meeting it.
     """
     shifts = sorted(set(shifts))
     if not 0 < len(shifts) <= MASK_BITS:
@@ -157,9 +157,9 @@ def without_known_pairs(purchases: DataFrame, known: DataFrame) -> DataFrame:
     """
     pairs = aggregate(purchases, PAIR, {"visits": "count(*)"})
     met = known.join(pairs, list(PAIR), "left_semi").withColumn("is_known", F.lit(True))
-    verdicts = cut_lineage(pairs.join(met, list(PAIR), "left"))
-    judged = join_lookup(purchases, verdicts, PAIR, weight="visits")
-    return judged.where("is_known IS NULL").select(*purchases.columns)
+    flags = cut_lineage(pairs.join(met, list(PAIR), "left"))
+    flagged = join_lookup(purchases, flags, PAIR, weight="visits")
+    return flagged.where("is_known IS NULL").select(*purchases.columns)
 
 
 def _follows(shift: int, horizon: int) -> str:

@@ -9,7 +9,7 @@ SEGMENT_RULE_AUDIT = f"""
     usual AS (
         SELECT card_id, implied AS usual_month FROM log GROUP BY card_id, implied
         QUALIFY row_number() OVER (PARTITION BY card_id ORDER BY count(*) DESC, implied DESC) = 1),
-    judged AS (
+    flagged AS (
         SELECT *, EXISTS (
             SELECT 1 FROM log other
             WHERE other.segment != log.segment AND other.card_id = log.card_id
@@ -24,7 +24,7 @@ SEGMENT_RULE_AUDIT = f"""
            count(card_id) - (SELECT count(*) FROM (SELECT DISTINCT * FROM log WHERE segment = name))
                AS extra_copies,
            count(*) FILTER (implied != usual_month) AS off_reference_month
-    FROM (VALUES ('his'), ('new')) segments (name) LEFT JOIN judged ON segment = name
+    FROM (VALUES ('his'), ('new')) segments (name) LEFT JOIN flagged ON segment = name
     GROUP BY name
 """
 

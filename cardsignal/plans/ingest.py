@@ -19,7 +19,7 @@ def ingest_transaction_files(
 ) -> DataFrame:
     """Parse delivered lines into a typed table, and quarantine those that do not fit.
 
-    Both tables are replaced in one commit. Returns the verdict on every line but the empty ones
+    Both tables are replaced in one commit. Returns the outcome for every line but the empty ones
     and the headers, with the values of the accepted ones.
     """
     parsed = parse_lines(Tables(spark, data_dir).read("transaction_lines")).persist()

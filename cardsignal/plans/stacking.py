@@ -72,7 +72,7 @@ def stack_candidates(spark: SparkSession, data_dir: str, alpha: int = STACK_ALPH
     """What each run outside the stack, such as a ranker, would be worth if it were added.
 
     Both RMSEs are taken on the ``cards`` that have all inputs and that run, so a run that stopped
-    early is judged on few. A run whose cards lie in fewer than two folds has no row.
+    early is measured on few. A run whose cards lie in fewer than two folds has no row.
     """
     tables = Tables(spark, data_dir)
     inputs, candidates = _inputs(tables), _inputs(tables, "NOT in_stack")

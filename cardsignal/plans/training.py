@@ -5,31 +5,24 @@ mean of all fold models. Every job reports its fold scores and importances to th
 workspace. ``size`` picks the ``quick`` or the ``full`` settings of ``models.presets``.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsignal.features.store import FeatureStore
-from cardsignal.models import tuning
-from cardsignal.models.ensemble import FoldEnsemble, mean_output
 from cardsignal.models.experiment import DATASET, Experiment, Outcome, training_data
 from cardsignal.models.inputs import FeatureLayout, TrainingData
-from cardsignal.models.learners import Learner
 from cardsignal.models.meta_features import (
     META_COLUMNS,
     META_SEED,
     matrix_with_meta_features,
     meta_features,
 )
-from cardsignal.models.presets import BOOSTERS, QUICK_STOPPING, QUICK_TUNING, preset
+from cardsignal.models.presets import BOOSTERS, preset
 from cardsignal.models.tasks import IS_TEST_CARD, OUTLIER, OUTLIER_RANK, task_for_label, task_named
 from cardsignal.operators.folds import FOLD_COUNT, FOLD_SEED, deal_folds
-from cardsignal.operators.small import small_frame
 from cardsignal.operators.wide import union_all
 from cardsignal.schemas import CARD_KEY
 from cardsignal.session import together
-from cardsignal.sources.workspace import Workspace
 
 
 def train_loyalty_model(
@@ -138,7 +131,7 @@ def forest_outlier_classifier(
 
 
 def outlier_ranker(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """A score that ranks outliers above the other cards of a query group, judged by NDCG at 5."""
+    """Rank outliers above the other cards of a query group, scored by NDCG at 5."""
     experiment = Experiment("ranker", preset("ranker"), OUTLIER_RANK)
     return _outlier_rows(experiment.run(FeatureStore(spark, data_dir, workspace)), "score")
 
@@ -203,126 +196,6 @@ def target_bin_meta_features(
     return meta_features(store, 4, size, seed).withColumnRenamed("label", "target_bin")
 
 
-def saved_model_scoring(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, size: str = "quick"
-) -> DataFrame:
-    """Save fold models, load them from their files, and score the test cards with both copies.
-
-    Gives one row per test card and fold model, which shows that what was saved can be relied on.
-    """
-    store = FeatureStore(spark, data_dir, workspace)
-    outcome = Experiment("boost_a", preset("boost_a", size)).run(store)
-    saved, _ = together(spark, outcome.save_models, outcome.write_importances)
-
-    test = store.feature_sets().test
-    fitted = outcome.ensemble.score_by_fold(test, "fitted")
-    loaded = FoldEnsemble.load(saved.latest()).score_by_fold(test, "loaded")
-    return (
-        fitted.join(loaded, "card_id")
-        .selectExpr("*", f"{mean_output('loaded')} AS mean_prediction")
-        .selectExpr("*", "posexplode(loaded) AS (fold, output)")
-        .selectExpr(
-            "card_id",
-            "fold",
-            "fitted[fold][0] AS fitted_prediction",
-            "output[0] AS loaded_prediction",
-            "mean_prediction",
-        )
-    )
-
-
-def score_with_saved_models(
-    spark: SparkSession,
-    data_dir: str,
-    trained_in: str,
-    workspace: str | None = None,
-    model: str = "boost_a",
-    task: str = "regression",
-    shift: int = 0,
-    dataset: str = DATASET,
-) -> DataFrame:
-    """Score the test cards of any data folder with models saved earlier, without training.
-
-    ``trained_in`` is the workspace in which ``train_loyalty_model`` saved them under these tags.
-    """
-    tags = {"task": task, "model": model, "dataset": dataset, "shift": shift}
-    saved = Workspace(spark, trained_in).entry("models", **tags).latest()
-    if saved is None:
-        raise FileNotFoundError(f"{trained_in} holds no models tagged {tags}.")
-    ensemble = FoldEnsemble.load(saved)
-    test = FeatureStore(spark, data_dir, workspace).feature_sets(shift).test
-    return ensemble.predict(ensemble.layout.assemble_unseen(test)).select("card_id", "prediction")
-
-
-def learned_feature_importance(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, size: str = "quick"
-) -> DataFrame:
-    """Rank all 281 features by their share of the loyalty model's gain, and write them as CSV."""
-    experiment = Experiment("boost_a", preset("boost_a", size))
-    return experiment.run(FeatureStore(spark, data_dir, workspace)).write_importances()
-
-
-def early_stopped_boosting(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, size: str = "quick"
-) -> DataFrame:
-    """Boost each fold until its validation error stops improving, and save its best round's model.
-
-    Returns the training curves up to the round at which each fold stopped.
-    """
-    learner = preset("boost_a", size, **(QUICK_STOPPING if size == "quick" else {}))
-    outcome = Experiment("boost_a_stopped", learner).run(FeatureStore(spark, data_dir, workspace))
-    outcome.save_models()
-
-    rows = []
-    for fold, model in enumerate(outcome.ensemble.models):
-        for number, losses in enumerate(zip(model.curve.train, model.curve.valid), start=1):
-            is_best = number == model.curve.best_round
-            rows.append((fold, number, *losses, is_best, learner.patience, learner.trees))
-    schema = (
-        "fold int, boost_round int, train_rmse double, valid_rmse double, "
-        "is_best boolean, patience int, max_rounds int"
-    )
-    return small_frame(spark, rows, schema)
-
-
-def tune_and_train(
-    spark: SparkSession,
-    data_dir: str,
-    workspace: str | None = None,
-    size: str = "quick",
-    model: str = "boost_a",
-    label: str = "target",
-    further_trials: int = tuning.FURTHER_TRIALS,
-) -> DataFrame:
-    """Search a model's settings, then save the winner's fold models and store its predictions.
-
-    Returns one row per trial. ``label`` is a SQL expression over ``target``; if it has two values,
-    the search is for the highest ``mean_auc`` instead of the lowest ``mean_rmse``.
-    """
-    store = FeatureStore(spark, data_dir, workspace)
-    start = preset(model, size, **(QUICK_TUNING if size == "quick" else {}))
-    experiment = Experiment(f"{model}_tuned", start, task_for_label(store.tables.train, label))
-    data = training_data(store)
-
-    def evaluate(learner: Learner) -> Outcome:
-        return replace(experiment, learner=learner).cross_validate(store, data)
-
-    trials = tuning.search(store, evaluate, start, further=further_trials, seed=experiment.seed)
-    best = tuning.winner(trials)
-    together(spark, best.report, best.save_models, best.store_predictions)
-
-    rows = []
-    for number, trial in enumerate(trials, start=1):
-        settings = [getattr(trial.experiment.learner, name) for name in start.bounds]
-        rows.append((number, *settings, trial.scores.mean, trial is best))
-    columns = [
-        f"{name} {'int' if isinstance(low, int) else 'double'}"
-        for name, (low, _) in start.bounds.items()
-    ]
-    score = f"mean_{experiment.task.metric} double"
-    return small_frame(spark, rows, ", ".join(["trial int", *columns, score, "is_best boolean"]))
-
-
 def _loyalty_rows(outcome: Outcome) -> DataFrame:
     return outcome.predictions.select(*CARD_KEY, "target", "fold", "prediction")
 

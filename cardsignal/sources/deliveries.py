@@ -40,7 +40,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     skipped = f"raw_line IN ('', '{HEADER}')"
     texts = {name: f"get(fields, {position})" for position, name in enumerate(TRANSACTION)}
     values = {name: _typed(texts[name], kind) for name, kind in TRANSACTION.items()}
-    verdict = {
+    outcome = {
         "status": f"IF({skipped}, 'skipped', IF(fault IS NULL, 'accepted', 'rejected'))",
         "reason": only_if(f"NOT {skipped}", "fault"),
         **{name: only_if("fault IS NULL", name) for name in TRANSACTION},
@@ -49,7 +49,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         lines.selectExpr(*kept, f"{_split('raw_line')} AS fields")
         .selectExpr(*kept, "fields", *aliased(values))
         .selectExpr(*kept, *TRANSACTION, f"explode(array({_first_fault(texts)})) AS fault")
-        .selectExpr(*kept, *aliased(verdict))
+        .selectExpr(*kept, *aliased(outcome))
     )
 
 

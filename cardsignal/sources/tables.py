@@ -1,7 +1,7 @@
 """The input tables of a data folder, and the united views that the jobs work on."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,7 @@ class Tables:
 
     spark: SparkSession
     folder: str
+    _versions: dict[str, str] = field(default_factory=dict, init=False, repr=False)
 
     def path(self, name: str) -> str:
         """Where a table lies. Parquet is preferred where both forms exist."""
@@ -45,8 +46,11 @@ class Tables:
         return self._files.size(self.path(name))
 
     def version(self, names: Sequence[str]) -> str:
-        """A text that changes with the tables' files. It takes a listing and reads no row."""
-        return " ".join(self._files.fingerprint(self.path(name)) for name in names)
+        """A text that changes with the tables' files. Each table is listed once; no row is read."""
+        for name in names:
+            if name not in self._versions:
+                self._versions[name] = self._files.fingerprint(self.path(name))
+        return " ".join(self._versions[name] for name in names)
 
     def parquet_folder(self, name: str) -> str | None:
         """The table's path if it is a folder of Parquet files, to which more can be added."""

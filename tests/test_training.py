@@ -12,7 +12,7 @@ from cardsignal.features.matrix import FEATURE_NAMES
 from cardsignal.models.ensemble import FoldEnsemble
 from cardsignal.models.learners import Boosting
 from cardsignal.models.stack import BASE_MODELS
-from cardsignal.plans import cards, ensemble, training
+from cardsignal.plans import cards, ensemble, scoring, selection, training
 from cardsignal.sources.predictions import PredictionStore
 from cardsignal.sources.workspace import Workspace
 from tests import brute_force
@@ -106,7 +106,15 @@ def test_entry_point_takes_model_task_folds_and_meta_features(run, shared):
 
 
 @pytest.mark.parametrize(
-    "options", [{"model": "deep"}, {"task": "guess"}, {"size": "huge"}, {"model": "ranker"}]
+    "options",
+    [
+        {"model": "deep"},
+        {"task": "guess"},
+        {"size": "huge"},
+        {"meta_classes": 3},
+        {"model": "ranker"},
+        {"model": "ranker", "task": "rank", "rounds": 2},
+    ],
 )
 def test_entry_point_refuses_what_it_cannot_train(run, options):
     with pytest.raises(ValueError):
@@ -198,7 +206,7 @@ def test_band_meta_features(run, held_out):
 
 
 def test_saved_models_score_like_the_fitted_ones(run, train_cards):
-    result = run(training.saved_model_scoring)
+    result = run(scoring.saved_model_scoring)
     per_card = result.groupby("card_id")
     assert per_card.fold.apply(sorted).map(tuple).unique().tolist() == [(0, 1, 2, 3, 4)]
     assert (result.fitted_prediction == result.loaded_prediction).all()
@@ -213,7 +221,7 @@ def test_own_runs_can_be_scored_again_and_stacked(spark, sample_data, run, share
         run(training.train_loyalty_model, model=model, rounds=2, dataset="own")
         for model in ("boost_b", "reg_forest")
     ]
-    scored = training.score_with_saved_models(
+    scored = scoring.score_with_saved_models(
         spark, sample_data, shared.root, model="reg_forest", dataset="own"
     )
     test = trained[1][~trained[1].is_train]
@@ -227,7 +235,7 @@ def test_own_runs_can_be_scored_again_and_stacked(spark, sample_data, run, share
 
 
 def test_learned_importances(run):
-    result = run(training.learned_feature_importance).set_index("feature")
+    result = run(selection.learned_feature_importance).set_index("feature")
     assert sorted(result.index) == sorted(FEATURE_NAMES)
     assert np.stack(result.per_fold).sum(axis=0) == pytest.approx([1] * 5)
     ranked = result.sort_values(["mean_importance", "feature"], ascending=[False, True])
@@ -237,7 +245,7 @@ def test_learned_importances(run):
 
 
 def test_early_stopping_keeps_the_model_of_the_best_round(run, shared, train_cards):
-    result = run(training.early_stopped_boosting)
+    result = run(selection.early_stopped_boosting)
     saved = FoldEnsemble.load(shared.entry("models", **tags(model="boost_a_stopped")).latest())
     reported = report(shared, model="boost_a_stopped")
     for fold, curve in result.groupby("fold"):
@@ -254,7 +262,7 @@ def test_early_stopping_keeps_the_model_of_the_best_round(run, shared, train_car
 
 
 def test_tuning_trains_with_the_winner(run, shared, train_cards):
-    trials = run(training.tune_and_train)
+    trials = run(selection.tune_and_train)
     assert trials.trial.tolist() == list(range(1, 8))
     assert not trials.duplicated(list(Boosting.bounds)).any()
     for name, (low, high) in Boosting.bounds.items():
@@ -268,7 +276,7 @@ def test_tuning_trains_with_the_winner(run, shared, train_cards):
 
 
 def test_tuning_seeks_the_highest_auc_for_a_two_valued_label(run):
-    trials = run(training.tune_and_train, model="forest", label="target < -33", further_trials=0)
+    trials = run(selection.tune_and_train, model="forest", label="target < -33", further_trials=0)
     assert trials.index[trials.is_best].tolist() == [trials.mean_auc.idxmax()]
 
 

@@ -107,15 +107,17 @@ def _describe(kind: str) -> Summary:
         raised = " * ".join([f"double(coalesce({outer_gap}, 0))"] * power)
         totals[name] = f"sum({raised} + ({inner_count}) * {inner_gap**power})"
 
-    constant = f"{least} = {most}"
+    # The second and third central moments, times the count squared and cubed.
     spread = f"({s2} * {count} - {s1} * {s1})"
     lean = f"({s3} * {count} * {count} - 3 * {s1} * {s2} * {count} + 2 * {s1} * {s1} * {s1})"
+    std = f"sqrt({spread} / {count} / ({count} - 1))"
+    skew = f"try_divide({lean}, pow({spread}, 1.5))"
     columns = {
         f"{kind}_gaps": count,
         f"{kind}_gap_mean": f"try_divide({s1}, {count})",
         f"{kind}_gap_min": f"int({least})",
         f"{kind}_gap_max": f"int({most})",
-        f"{kind}_gap_std": sample_std(count, constant, f"sqrt({spread} / {count} / ({count} - 1))"),
-        f"{kind}_gap_skew": sample_skew(count, constant, f"try_divide({lean}, pow({spread}, 1.5))"),
+        f"{kind}_gap_std": sample_std(count, least, most, std),
+        f"{kind}_gap_skew": sample_skew(count, least, most, skew),
     }
     return Summary(totals, columns)

@@ -54,15 +54,15 @@ def amount_statistics(prefix: str = "", condition: str = "true") -> Summary:
         std: f"stddev_samp({cents})",
         skew: f"skewness({cents})",
     }
-    present, constant = f"{rows} > 0", f"{least} = {most}"
+    present = f"{rows} > 0"
     columns = {
         f"{prefix}count": only_if(present, rows),
         f"{prefix}amount_sum": only_if(present, as_amount(total)),
         f"{prefix}amount_mean": only_if(present, as_amount(f"{total} / {rows}")),
         f"{prefix}amount_min": as_amount(least),
         f"{prefix}amount_max": as_amount(most),
-        f"{prefix}amount_std": sample_std(rows, constant, as_amount(std)),
-        f"{prefix}amount_skew": sample_skew(rows, constant, skew),
+        f"{prefix}amount_std": sample_std(rows, least, most, as_amount(std)),
+        f"{prefix}amount_skew": sample_skew(rows, least, most, skew),
     }
     return Summary(totals, columns)
 

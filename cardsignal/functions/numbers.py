@@ -10,8 +10,9 @@ RATIO_GUARD = 1e-10
 # Stands in for a missing feature in models that accept only finite numbers.
 MISSING = 1e10
 
-# A skewness this close to zero is the rounding noise of a symmetric sample.
-SKEW_NOISE = 1e-9
+# The rounding noise in the skewness of a symmetric sample, where its range equals its magnitude.
+# The noise grows as the range gets narrower.
+SKEW_NOISE = 1e-13
 
 
 def guarded_ratio(numerator: str, denominator: str) -> str:
@@ -51,13 +52,14 @@ def row_non_zeros(values: Iterable[str]) -> str:
     return "(" + " + ".join(f"IF({value} != 0, 1L, 0L)" for value in values) + ")"
 
 
-def sample_std(count: str, constant: str, std: str) -> str:
+def sample_std(count: str, least: str, most: str, std: str) -> str:
     """A sample deviation that is null under two values and exactly 0 for constant ones."""
-    return only_if(f"{count} >= 2", f"IF({constant}, 0D, {std})")
+    return only_if(f"{count} >= 2", f"IF({least} = {most}, 0D, {std})")
 
 
-def sample_skew(count: str, constant: str, population_skew: str) -> str:
+def sample_skew(count: str, least: str, most: str, population_skew: str) -> str:
     """Bias-adjusted skewness: null under three values, 0 for constant or symmetric ones."""
     adjusted = f"({population_skew}) * sqrt({count} * ({count} - 1D)) / ({count} - 2)"
-    level = f"{constant} OR abs({population_skew}) < {SKEW_NOISE}D"
+    noise = f"{SKEW_NOISE}D * greatest(abs({least}), abs({most}))"
+    level = f"{least} = {most} OR abs({population_skew}) * ({most} - {least}) < {noise}"
     return only_if(f"{count} >= 3", f"IF({level}, 0D, {adjusted})")

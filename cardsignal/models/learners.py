@@ -93,19 +93,26 @@ class Boosting(Learner):
             raise ValueError("Early stopping needs at least one card in every fold.")
         if task.ranks:
             valid = _with_pair_weights(valid, VALID_GROUPS)
+        return self._fit_until_stopped(train, valid, task, seed)
 
-        # MLlib can neither continue a model nor shorten one. Its rounds depend only on the seed,
-        # so a longer or shorter fit repeats the same trees.
+    def _fit_until_stopped(
+        self, train: DataFrame, valid: DataFrame, task: Task, seed: int
+    ) -> FoldModel:
+        """Double the budget of rounds until it contains the stop, then fit to the best round.
+
+        MLlib can neither continue a model nor shorten one. But its rounds depend only on the rows
+        and the seed, so a longer or shorter fit repeats the same trees.
+        """
         rounds = min(OPENING_PATIENCES * self.patience, self.trees)
         while True:
             model = self._estimator(task, rounds, seed).fit(train)
             losses = _losses(model, valid, task)
             best = best_round(losses, self.patience)
-            if best + self.patience <= rounds or rounds == self.trees:
+            end = best + self.patience
+            if end <= rounds or rounds == self.trees:
                 break
             rounds = min(2 * rounds, self.trees)
 
-        end = best + self.patience
         curve = Curve(_losses(model, train, task)[:end], losses[:end], best)
         if best < rounds:
             model = self._estimator(task, best, seed).fit(train)

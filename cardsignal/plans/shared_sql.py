@@ -52,7 +52,8 @@ def ratio(numerator: str, denominator: str) -> str:
 
 def days(start: str, end: str) -> str:
     """Elapsed 24-hour periods, floored."""
-    return f"floor((epoch_us({end}) - epoch_us({start})) / 86400e6)::INT"
+    span, day = f"(epoch_us({end}) - epoch_us({start}))", 86_400_000_000
+    return f"({span} // {day} - ({span} % {day} < 0)::INT)::INT"
 
 
 def std(value: str) -> str:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from cardsignal.features.matrix import FEATURE_NAMES
-from cardsignal.plans import audits, matrices, profiles_sql
+from cardsignal.plans import audits, matrices, profiles, profiles_sql
 from cardsignal.schemas import PURCHASE_TABLES
 from tests import made_up
 from tests.comparison import ask_duckdb, assert_same_table
@@ -49,6 +49,23 @@ def test_a_shift_cannot_see_beyond_its_two_new_months(spark, awkward_data, tmp_p
     assert_same_table(cut, whole)
 
 
+def test_skewness_is_zero_for_symmetric_amounts_and_for_no_others(spark, tmp_path):
+    amounts = {
+        "narrow": [1_000_000.00, 1_000_000.01, 1_000_000.03, 1_000_000.04],
+        "wide": [0.1, 33.3, 66.7, 99.9],
+        "almost": [0.0, 100_000_000.00, 200_000_000.01],
+    }
+    history = [
+        made_up.purchase(card_id, "2018-01-01", amount=amount)
+        for card_id, paid in amounts.items()
+        for amount in paid
+    ]
+    data = made_up.write_tables(tmp_path, historical_transactions=history)
+    profile = profiles.amount_profile(spark, data)
+    skews = dict(profile.select("card_id", "his_amount_skew").collect())
+    assert skews["narrow"] == skews["wide"] == 0 < skews["almost"]
+
+
 def test_drift_of_every_feature_equals_a_direct_comparison(strained_spark, awkward_data, matrix):
     cards = matrix.to_pandas()
     expected = {}

@@ -81,6 +81,22 @@ def test_early_stopping_extends_its_budget_until_patience_runs_out(data, task, m
     assert stepwise.valid == pytest.approx(at_once.valid)
 
 
+@pytest.mark.parametrize("task", [LOYALTY, OUTLIER, OUTLIER_RANK], ids=lambda task: task.name)
+def test_a_stopped_model_equals_one_boosted_to_its_best_round(data, task):
+    learner = preset("boost_a", trees=40, patience=2, step=1.6, depth=2)
+    train, valid = data.split(0, task)
+    stopped = learner.fit(train, valid, task, 0)
+    assert stopped.curve.best_round < learner.trees
+    to_best_round = replace(learner, trees=stopped.curve.best_round, patience=None)
+    plain = to_best_round.fit(train, valid, task, 0)
+    assert stopped.importances == pytest.approx(plain.importances)
+    first, second = (
+        np.array(model.pipeline.transform(valid).select(task.output_array()).collect())
+        for model in (stopped, plain)
+    )
+    assert first == pytest.approx(second)
+
+
 @pytest.mark.parametrize(
     ("losses", "best"),
     [([3], 1), ([3, 3, 3], 1), ([3, 4, 2, 5], 3), ([3, 4, 4, 2], 1), ([4, 3, 2, 1], 4)],

@@ -59,13 +59,10 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 def concurrently(
-    spark: SparkSession,
-    work: Callable[[Item], Result],
-    items: Iterable[Item],
-    at_once: int = JOBS_AT_ONCE,
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Apply ``work`` to every item, submitting their Spark jobs together; results keep order."""
-    with ThreadPoolExecutor(at_once) as pool:
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
 

@@ -8,10 +8,13 @@ from cardsignal.schemas import TABLES, ddl
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
 
-# A backlog is worked off in at least this many batches, so that a stop loses only part of the work.
+# A backlog of files is worked off in several batches, so that a stop loses only part of the work.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 5_000
 
+# By default Spark passes over a file that is a week older than the newest one that it has read.
+MAX_FILE_AGE = "36500d"
+
 
 def table_stream(
     tables: Tables, name: str, workspace: Workspace, batches: int = BACKLOG_BATCHES
@@ -35,4 +38,4 @@ def table_stream(
     backlog = len(tables.spark.read.schema(schema).parquet(folder).inputFiles())
     files_per_batch = min(max(backlog // batches, 1), MAX_FILES_PER_BATCH)
     reader = tables.spark.readStream.schema(schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE).parquet(folder)

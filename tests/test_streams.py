@@ -1,6 +1,7 @@
 """Streams end with the batch result, wherever they are stopped and however late rows arrive."""
 
-from datetime import date
+import os
+from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -65,3 +66,14 @@ def test_a_late_file_splits_a_gap_and_rewrites_only_its_card(spark, tmp_path, wo
 
     patch = Workspace(spark, workspace).entry("streamed_active_day_gaps").latest()
     assert [row.card_id for row in patch.read().collect()] == ["A"]
+
+
+def test_a_file_counts_however_old_it_is_when_it_arrives(spark, tmp_path, workspace):
+    table = "historical_transactions"
+    for number, age in enumerate([timedelta(0), timedelta(days=400)], start=1):
+        path = tmp_path / f"{table}.parquet" / f"{number}.parquet"
+        write_file(path, table, [purchase("A", "2018-01-01")])
+        written = (datetime.now() - age).timestamp()
+        os.utime(path, (written, written))
+        months = streams.stream_monthly_spend(spark, str(tmp_path), workspace)
+        assert months.first().purchases == number

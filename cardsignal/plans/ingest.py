@@ -22,16 +22,14 @@ def ingest_transaction_files(
     Both tables are replaced in one commit. Returns the outcome for every line but the empty ones
     and the headers, with the values of the accepted ones.
     """
-    parsed = parse_lines(Tables(spark, data_dir).read("transaction_lines")).persist()
-    try:
-        with Workspace(spark, workspace).entry("delivered_transactions").commit() as commit:
-            together(
-                spark,
-                lambda: commit.write(accepted_rows(parsed), "accepted"),
-                lambda: commit.write(rejected_lines(parsed), "quarantine"),
-            )
-    finally:
-        parsed.unpersist()
+    # Each table parses the lines for itself, which costs no more than caching them would.
+    parsed = parse_lines(Tables(spark, data_dir).read("transaction_lines"))
+    with Workspace(spark, workspace).entry("delivered_transactions").commit() as commit:
+        together(
+            spark,
+            lambda: commit.write(accepted_rows(parsed), "accepted"),
+            lambda: commit.write(rejected_lines(parsed), "quarantine"),
+        )
 
     origin = ["line_id", "file_name"]
     accepted = commit.read("accepted").selectExpr(*origin, "true AS accepted", *TRANSACTION)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from cardsignal.schemas import TABLES, ddl
 from cardsignal.sources.tables import Tables
-from cardsignal.sources.workspace import Workspace
+from cardsignal.sources.workspace import Commit, Entry, Workspace
 
 # A backlog of files is worked off in several batches, so that a stop loses only part of the work.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 5_000
+MIN_TASK_ROWS = 150_000
 
 # By default Spark passes over a file that is a week older than the newest one that it has read.
 MAX_FILE_AGE = "36500d"
@@ -27,15 +28,19 @@ def table_stream(
     folder = tables.parquet_folder(name)
     if folder is None:
         entry = workspace.entry("stream_input", table=name)
-        commit = entry.latest()
-        if commit is None:
-            rows = tables.read(name)
-            with entry.commit() as commit:
-                commit.write(rows, rows_per_file=math.ceil(rows.count() / batches))
-        folder = commit.path()
+        folder = (entry.latest() or _cut_into_files(tables.read(name), entry, batches)).path()
 
     schema = ddl(TABLES[name])
     backlog = len(tables.spark.read.schema(schema).parquet(folder).inputFiles())
     files_per_batch = min(max(backlog // batches, 1), MAX_FILES_PER_BATCH)
-    reader = tables.spark.readStream.schema(schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE).parquet(folder)
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": MAX_FILE_AGE}
+    return tables.spark.readStream.schema(schema).options(**options).parquet(folder)
+
+
+def _cut_into_files(rows: DataFrame, entry: Entry, batches: int) -> Commit:
+    """Store the rows in order, in enough files for each batch to keep several tasks busy."""
+    batch_rows = math.ceil(rows.count() / batches)
+    task_rows = math.ceil(batch_rows / rows.sparkSession.sparkContext.defaultParallelism)
+    with entry.commit() as commit:
+        commit.write(rows, rows_per_file=min(max(task_rows, MIN_TASK_ROWS), batch_rows))
+    return commit

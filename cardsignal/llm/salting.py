@@ -1,0 +1,50 @@
+"""Spreading groups of any size over tasks."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# At most SALTED_KEYS keys, the heaviest, are spread out, in parts of about ROWS_PER_SALT rows.
+SALTED_KEYS = 100_000
+ROWS_PER_SALT = 100
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a ``lookup`` with one row per key, of any size and width, to rows whose keys may be hot.
+
+    Only the heaviest keys are broadcast, never their values. Their rows are dealt out by a hash of
+    their content, so a retried task repeats its choice, and the lookup row goes to every part.
+    ``rows`` is evaluated twice and should be cheap to read.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    heaviest = F.broadcast(
+        rows.where(F.isnotnull(key))
+        .groupBy(key)
+        .count()
+        .where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), key)
+        .limit(SALTED_KEYS)
+        .select(key, F.least(parts_of("count", ROWS_PER_SALT), F.lit(4 * partitions)).alias("_ways"))
+    )
+    ways = F.coalesce("_ways", F.lit(1))
+    dealt = rows.join(heaviest, key, "left").select(
+        *rows.columns, deal(ways, *rows.columns).alias("_salt")
+    )
+    copied = lookup.join(heaviest, key, "left").select(
+        *lookup.columns, every_part(ways).alias("_salt")
+    )
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def parts_of(count: Column | str, size: int) -> Column:
+    """How many parts of ``size`` it takes to hold ``count`` rows."""
+    return F.ceil(F.try_divide(count, F.lit(size))).cast("int")
+
+
+def deal(parts: Column | int, *columns: Column | str) -> Column:
+    """A part from 0 to ``parts - 1``, chosen by a hash of the columns."""
+    return F.pmod(F.xxhash64(*columns), F.lit(parts)).cast("int")
+
+
+def every_part(parts: Column | int) -> Column:
+    """One copy of the row for each part from 0 to ``parts - 1``; ``parts`` is at least 1."""
+    return F.explode(F.sequence(F.lit(0), F.lit(parts) - 1))

@@ -4,17 +4,28 @@ The folder holds Parquet tables: ``documents`` (doc_id, text, lang, source, n_ch
 (doc_id, quality), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html).
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsignal.llm import bpe, packing, vectors
 from cardsignal.llm.exact_search import ApproximationFile
 from cardsignal.llm.language import LanguageModel
+from cardsignal.llm.licenses import scan_licenses
+from cardsignal.llm.main_text import extract_main_text
 from cardsignal.llm.multi_index import MultiIndex
 from cardsignal.llm.near_duplicates import near_duplicate_groups
+from cardsignal.llm.pii import replace_pii
 from cardsignal.llm.quality import QualityModel
 from cardsignal.llm.vocabulary import ID
 
+log = logging.getLogger(__name__)
+
+# The session setting that holds the key for surrogates, and the key of a session without it.
+KEY_SETTING = "spark.cardsignal.pii.secret"
+PUBLIC_KEY = "not a secret"
+
 
 def exact_top_k(spark: SparkSession, data_dir: str, k: int = 5, query_step: int = 50) -> DataFrame:
     """The exact ``k`` highest integer inner products, for each id divisible by ``query_step``.
@@ -66,6 +77,32 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_quality(docs, labels).select("doc_id", "held_out", "score", "predicted")
 
 
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with surrogates for its personal data, and how many it got."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_pii(docs, surrogate_key(spark))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names or quotes."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, as plain text."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "repeated_words")
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates."""
+    key = spark.conf.get(KEY_SETTING, PUBLIC_KEY)
+    if key == PUBLIC_KEY:
+        log.warning("%s is not set, so anyone can test guesses at replaced values.", KEY_SETTING)
+    return key
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The packed pieces of ``docs``, with a checksum in place of their ids."""
     pieces = packing.cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))

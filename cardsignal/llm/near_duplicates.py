@@ -71,6 +71,15 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
         )
 
 
+def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicate_groups`` keeps, with all their columns.
+
+    Rows are told apart by ``doc_id`` alone, so rows that repeat an id stay or go together.
+    """
+    dropped = near_duplicate_groups(docs, minhash).where("NOT kept").select("doc_id")
+    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti")
+
+
 def _sign(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         sets = minhash.shingle_sets(chunk["text"])

@@ -143,7 +143,7 @@ class Outcome:
         table = small_frame(self.store.spark, self.ensemble.importances(), IMPORTANCE_SCHEMA)
         folds = [f"per_fold[{fold}] AS fold_{fold}" for fold in range(self.experiment.folds)]
         flat = table.selectExpr("importance_rank", "feature", "mean_importance", *folds)
-        self._entry("importances").replace(flat.coalesce(1), csv=True)
+        self._entry("importances").export(flat.coalesce(1))
         return table
 
     def write_submission(self, template: DataFrame) -> DataFrame:

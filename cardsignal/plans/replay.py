@@ -11,7 +11,6 @@ from cardsignal.operators.prepare import fill_unknown_categories
 from cardsignal.operators.snapshots import ALL_SHIFTS, LOOKBACK_MONTHS, MODEL_SHIFTS, PAIR
 from cardsignal.operators.wide import project
 from cardsignal.schemas import TRANSACTION
-from cardsignal.sources.csv_files import add_missing_folders
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
 
@@ -25,15 +24,13 @@ def replay_shifted_new_purchases(
 ) -> DataFrame:
     """Export the purchases that were at new merchants as of each shift, one CSV folder per shift.
 
-    The export supersedes that of an earlier run, and is returned as read back from its files.
+    The export replaces that of an earlier run at
+    ``<workspace>/shifted_new_purchases/lookback=<lookback>/current``, and is returned as read back.
     """
     log = Tables(spark, data_dir).log.select(*TRANSACTION)
     replayed = fill_unknown_categories(snapshots.new_merchant_purchases(log, shifts, lookback))
     entry = Workspace(spark, workspace).entry("shifted_new_purchases", lookback=lookback)
-    with entry.commit() as commit:
-        commit.write(replayed, partition_by=["shift"], csv=True)
-        add_missing_folders(replayed, commit.path(), "shift", shifts)
-    return commit.read()
+    return entry.export(replayed, by="shift", expected=shifts)
 
 
 def shifted_snapshot(spark: SparkSession, data_dir: str, shift: int = -2) -> DataFrame:

@@ -51,13 +51,12 @@ def base_model_submissions(
 
     key = ["run_id", "card_id"]
     filled = wanted.join(aggregate(predictions, key, {"target": "max(prediction)"}), key, "left")
-    with store.entry("base_submissions").commit() as commit:
-        commit.write(filled, partition_by=["run_id"], csv=True)
-        commit.write(commit.read().where("target IS NULL").select(*key), "unfilled")
+    submissions = store.entry("base_submissions").export(filled, by="run_id")
+    unfilled = store.entry("unfilled_cards").replace(submissions.where("target IS NULL").select(*key))
 
-    gaps = aggregate(commit.read("unfilled"), ["run_id"], {"cards": "count(*)"})
+    gaps = aggregate(unfilled, ["run_id"], {"cards": "count(*)"})
     store.report("base_submissions", {"unfilled_cards": dict(collect_small(gaps, ["run_id"]))})
-    return commit.read()
+    return submissions
 
 
 def regression_cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Listings and small text files on any file system that Spark can reach."""
 
+import zlib
+
 from pyspark.sql import SparkSession
 
 
@@ -7,6 +9,7 @@ class Files:
     """The Hadoop file system that holds ``folder``: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -25,14 +28,24 @@ class Files:
         return self._system.getContentSummary(self._path(path)).getLength()
 
     def fingerprint(self, path: str) -> str:
-        """A text that changes when a file is rewritten or a folder gains or loses files."""
+        """A text that changes with the path, length or time of the file, or of any in the folder.
+
+        Spark lists and digests a folder's files without opening them.
+        """
         if not self.exists(path):
             return "missing"
-        content = self._system.getContentSummary(self._path(path))
         status = self._system.getFileStatus(self._path(path))
-        # Object stores make up the times of folders, so only a file's time is used.
-        modified = status.getModificationTime() if status.isFile() else 0
-        return f"{content.getFileCount()}:{content.getLength()}:{modified}"
+        if status.isFile():
+            place = zlib.crc32(status.getPath().toString().encode())
+            return f"{place:08x}:{status.getLen()}:{status.getModificationTime()}"
+        listing = self._spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        digest = "bit_xor(xxhash64(path, length, modificationTime))"
+        return ":".join(map(str, listing.selectExpr("count(*)", digest).first()))
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a name that is not yet taken."""
+        if self.exists(new_path) or not self._system.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"Could not rename {path} to {new_path}.")
 
     def names(self, folder: str) -> list[str]:
         """The sorted names inside a folder; none if the folder is missing."""
@@ -51,11 +64,10 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file. It appears under its name complete or not at all."""
-        draft = self._path(f"{path}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{path}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path(path)):
-            raise OSError(f"Could not publish {path}.")
+        self.rename(draft, path)

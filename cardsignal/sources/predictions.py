@@ -115,9 +115,9 @@ class PredictionStore:
 
 
 def write_submission(entry: Entry, template: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Write ``card_id,target`` for every template card as CSV, and return it as read back.
+    """Export ``card_id,target`` for every template card as CSV, and return it as read back.
 
     ``predictions`` has at most one row per card. A card that it lacks gets an empty target.
     """
     filled = template.select("card_id").join(predictions, "card_id", "left")
-    return entry.replace(filled.selectExpr("card_id", "prediction AS target"), csv=True)
+    return entry.export(filled.selectExpr("card_id", "prediction AS target"))

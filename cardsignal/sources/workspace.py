@@ -7,11 +7,15 @@ Nothing is ever deleted or overwritten, so readers of an older commit are not di
 
     <root>/<name>/<parameters>/<serial>-<token>/<table>/part-*.parquet
                                                /_manifest.json
+
+An *export* is CSV for readers outside this library, who need a path that stays the same:
+
+    <root>/<name>/<parameters>/current/part-*.csv
 """
 
 import json
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -22,13 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cardsignal.session import shared_folder
-from cardsignal.sources.csv_files import csv_writer, read_exported_csv
+from cardsignal.sources.csv_files import add_missing_folders, csv_writer, read_exported_csv
 from cardsignal.sources.files import Files
 
 log = logging.getLogger(__name__)
 
 MANIFEST = "_manifest.json"
 MAIN_TABLE = "rows"
+CURRENT_EXPORT = "current"
 
 # Exported CSV values may hold line breaks, so one task has to be able to read a whole file.
 ROWS_PER_FILE = 5_000_000
@@ -128,6 +133,38 @@ class Entry:
             commit.write(rows, csv=csv)
         return commit.read()
 
+    @property
+    def export_path(self) -> str:
+        """The folder that holds the newest complete export, and nothing else."""
+        return f"{self.folder}/{CURRENT_EXPORT}"
+
+    def export(
+        self, rows: DataFrame, by: str | None = None, expected: Iterable[int] = ()
+    ) -> DataFrame:
+        """Publish ``rows`` as CSV at ``export_path``, and return them as read back from there.
+
+        Each value of the column ``by`` gets a folder, the ``expected`` ones even without rows. The
+        files are written under a hidden name and take the place of the earlier export only when they
+        are complete. That one is kept under a hidden name too. A job that stops between those two
+        renames leaves no export until it is run again.
+        """
+        token = uuid4().hex[:8]
+        draft = f"{self.folder}/_draft-{token}"
+        writer = csv_writer(rows).option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.save(draft, partitionBy=by)
+        if by:
+            add_missing_folders(rows, draft, by, expected)
+        if self._files.exists(self.export_path):
+            self._files.rename(self.export_path, f"{self.folder}/_superseded-{token}")
+        self._files.rename(draft, self.export_path)
+        log.info("Exported %s", self.export_path)
+        return read_exported_csv(self.spark, self.export_path, rows.schema).select(*rows.columns)
+
+    def holds(self, source: str) -> Commit | None:
+        """The reusable commit, if it was built from this version of its ``source``."""
+        commit = self.reusable()
+        return commit if commit and commit.notes.get("source", "") == source else None
+
     def load_or_build(
         self,
         build: Callable[[], DataFrame],
@@ -140,8 +177,7 @@ class Entry:
 
         Otherwise, or with ``recompute``, the result of ``build`` is stored and returned.
         """
-        commit = None if recompute else self.reusable()
-        if commit and commit.notes.get("source", "") == source:
+        if commit := None if recompute else self.holds(source):
             log.info("Reusing %s", commit.folder)
         else:
             rows = build()

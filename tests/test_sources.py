@@ -97,15 +97,15 @@ def headers(folder):
 def test_replay_writes_one_folder_per_shift_and_supersedes_itself(spark, tiny_data, workspace):
     replay.replay_shifted_new_purchases(spark, tiny_data, workspace)
     replay.replay_shifted_new_purchases(spark, tiny_data, workspace, shifts=[0, -1, -40])
-    stored = Workspace(spark, workspace).entry("shifted_new_purchases", lookback=2).latest()
+    stored = Workspace(spark, workspace).entry("shifted_new_purchases", lookback=2)
     header = ",".join(TRANSACTION)
-    assert headers(stored.path()) == {(f"shift={shift}", header) for shift in (0, -1, -40)}
+    assert headers(stored.export_path) == {(f"shift={shift}", header) for shift in (0, -1, -40)}
 
 
 def test_submissions_have_one_folder_per_run_and_report_gaps(spark, awkward_data, workspace):
     rows = runs.base_model_submissions(spark, awkward_data, workspace).collect()
     store = Workspace(spark, workspace)
     folders = {(f"run_id={row.run_id}", "card_id,target") for row in rows}
-    assert headers(store.entry("base_submissions").latest().path()) == folders
+    assert headers(store.entry("base_submissions").export_path) == folders
     unfilled = store.entry("reports/base_submissions").latest().notes["unfilled_cards"]
     assert sum(unfilled.values()) == sum(row.target is None for row in rows) > 0

@@ -12,7 +12,7 @@ from cardsignal.features.monthly_spend import MonthlySpend
 from cardsignal.features.store import FeatureStore
 from cardsignal.operators.colocation import split_by_card
 from cardsignal.operators.small import small_frame
-from cardsignal.plans import ingest, ingest_sql, matrices
+from cardsignal.plans import cards, ingest, ingest_sql, matrices, replay
 from cardsignal.session import CHECKPOINT_SETTING, shared_folder
 from cardsignal.sources.files import Files
 from cardsignal.sources.incremental import AppendLog, UpsertTable
@@ -114,6 +114,29 @@ def test_changed_files_outdate_only_the_stages_that_read_them(spark, tmp_path, w
     assert Workspace(spark, workspace).entry("date_features", shift=0).latest().serial == 1
 
 
+def test_a_folder_rewritten_at_the_same_size_is_noticed(spark, tmp_path, workspace):
+    path, sizes = tmp_path / "train_cards.parquet" / "part.parquet", set()
+    for card_id in "AB":
+        write_file(path, "train_cards", [card(card_id)])
+        sizes.add(path.stat().st_size)
+        assert cards.stratified_folds(spark, str(tmp_path), workspace).first().card_id == card_id
+    assert len(sizes) == 1
+
+
+def test_any_reader_finds_each_exported_row_once(spark, tiny_data, workspace):
+    def run(*shifts):
+        return replay.replay_shifted_new_purchases(spark, tiny_data, workspace, shifts).count()
+
+    run(-1, -2)
+    rows = run(-2, -3)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Files, "rename", stop)
+        run(-4)
+    plain = spark.read.csv(f"{workspace}/shifted_new_purchases/lookback=2/current", header=True)
+    assert plain.count() == rows > 0
+    assert {row.shift for row in plain.select("shift").collect()} == {-2, -3}
+
+
 def test_a_backfill_computes_only_the_missing_shifts(spark, tiny_data, workspace):
     matrices.shifted_feature_matrices(spark, tiny_data, workspace, shifts=[-1])
     matrices.shifted_feature_matrices(spark, tiny_data, workspace, shifts=[-1, -3])

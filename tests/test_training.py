@@ -64,6 +64,10 @@ def report(workspace, **run_tags):
     return workspace.entry("reports/training", **tags(**run_tags)).latest().notes
 
 
+def exported(entry):
+    return pd.concat(map(pd.read_csv, Path(entry.export_path).glob("*.csv")))
+
+
 def stored_run(workspace, **run_tags):
     store = PredictionStore(workspace)
     (found,) = [run for run in store.latest_runs() if run.tags == tuple(tags(**run_tags).values())]
@@ -85,10 +89,9 @@ def test_loyalty_model_from_raw_tables_to_submission(run, held_out, shared, samp
 
     assert sorted(stored_run(shared).prediction) == sorted(result.prediction)
     assert len(FoldEnsemble.load(shared.entry("models", **tags()).latest()).models) == 5
-    assert shared.entry("importances", **tags()).latest().read().count() == len(FEATURE_NAMES)
+    assert len(exported(shared.entry("importances", **tags()))) == len(FEATURE_NAMES)
 
-    files = Path(shared.entry("submissions", **tags()).latest().path()).glob("*.csv")
-    submission = pd.concat(map(pd.read_csv, files)).set_index("card_id").target
+    submission = exported(shared.entry("submissions", **tags())).set_index("card_id").target
     template = pd.read_parquet(f"{sample_data}/submission_template.parquet").card_id
     expected = result[~result.is_train].set_index("card_id").prediction.reindex(template)
     assert submission.to_dict() == pytest.approx(expected.to_dict(), nan_ok=True)

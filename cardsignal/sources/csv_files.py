@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from cardsignal.schemas import ddl
@@ -43,8 +44,13 @@ def read_exported_csv(spark: SparkSession, folder: str, schema: StructType | str
     return reader.csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Read the declared columns from files with one record per line.
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    stream: DataStreamReader | None = None,
+) -> DataFrame:
+    """Read the declared columns from files with one record per line, at once or as a ``stream``.
 
     Columns are found by the header, so their order is free and further columns are ignored. A
     value that does not fit its type stops the job; ``deliveries`` is the reader for dirty files.
@@ -54,5 +60,5 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Data
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}.")
     schema = ddl({name: columns.get(name, "string") for name in header})
-    reader = spark.read.schema(schema).options(**DIALECT, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path).select(*columns)
+    reader = (stream or spark.read).schema(schema)
+    return reader.csv(path, **DIALECT, enforceSchema=False, mode="FAILFAST").select(*columns)

@@ -52,10 +52,9 @@ class Tables:
                 self._versions[name] = self._files.fingerprint(self.path(name))
         return " ".join(self._versions[name] for name in names)
 
-    def parquet_folder(self, name: str) -> str | None:
-        """The table's path if it is a folder of Parquet files, to which more can be added."""
-        path = self.path(name)
-        return path if path.endswith(".parquet") and self._files.is_folder(path) else None
+    def is_folder(self, name: str) -> bool:
+        """Whether the table is a folder, to which more files can be added."""
+        return self._files.is_folder(self.path(name))
 
     @cached_property
     def raw_log(self) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 
 from cardsignal.schemas import TABLES, ddl
+from cardsignal.sources.csv_files import read_csv
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Commit, Entry, Workspace
 
@@ -22,25 +23,34 @@ def table_stream(
 ) -> DataFrame:
     """All rows of a table as a stream of several batches.
 
-    A folder of Parquet files is followed in place, so files added later reach the next run. A table
-    in any other form cannot be followed; it is cut into files in the workspace once.
+    A folder of Parquet or CSV files is followed in place, so files added later reach the next run.
+    A file must not change once it is in the folder. A table that is a single file is cut into files
+    in the workspace once. If it changes, its new rows cannot be told from the old, so it is refused.
     """
-    folder = tables.parquet_folder(name)
-    if folder is None:
-        entry = workspace.entry("stream_input", table=name)
-        folder = (entry.latest() or _cut_into_files(tables.read(name), entry, batches)).path()
-
-    schema = ddl(TABLES[name])
-    backlog = len(tables.spark.read.schema(schema).parquet(folder).inputFiles())
-    files_per_batch = min(max(backlog // batches, 1), MAX_FILES_PER_BATCH)
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": MAX_FILE_AGE}
-    return tables.spark.readStream.schema(schema).options(**options).parquet(folder)
-
-
-def _cut_into_files(rows: DataFrame, entry: Entry, batches: int) -> Commit:
+    spark = tables.spark
+    if tables.is_folder(name):
+        folder, backlog = tables.path(name), tables.read(name)
+    else:
+        entry, version = workspace.entry("stream_input", table=name), tables.version([name])
+        copy = entry.latest() or _cut_into_files(tables.read(name), entry, batches, version)
+        if copy.notes.get("source") != version:
+            raise ValueError(
+                f"{tables.path(name)} has changed since this workspace streamed it. Deliver further "
+                "rows as new files in a folder, or start again in a new workspace."
+            )
+        folder, backlog = copy.path(), copy.read()
+
+    files_per_batch = min(max(len(backlog.inputFiles()) // batches, 1), MAX_FILES_PER_BATCH)
+    stream = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
+    if folder.endswith(".csv"):
+        return read_csv(spark, folder, TABLES[name], stream)
+    return stream.schema(ddl(TABLES[name])).parquet(folder)
+
+
+def _cut_into_files(rows: DataFrame, entry: Entry, batches: int, version: str) -> Commit:
     """Store the rows in order, in enough files for each batch to keep several tasks busy."""
     batch_rows = math.ceil(rows.count() / batches)
     task_rows = math.ceil(batch_rows / rows.sparkSession.sparkContext.defaultParallelism)
-    with entry.commit() as commit:
+    with entry.commit(source=version) as commit:
         commit.write(rows, rows_per_file=min(max(task_rows, MIN_TASK_ROWS), batch_rows))
     return commit

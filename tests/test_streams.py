@@ -9,8 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardsignal.plans import profiles_sql, streams, streams_sql
+from cardsignal.schemas import PURCHASE_TABLES
+from cardsignal.sources.csv_files import csv_writer
 from cardsignal.sources.files import Files
 from cardsignal.sources.incremental import AppendLog
+from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
 from tests.comparison import assert_matches_sql
 from tests.made_up import BAD_LINES, purchase, write_file
@@ -43,6 +46,27 @@ def test_a_stopped_stream_resumes(spark, awkward_data, workspace, job, committed
     assert len(list(Path(workspace).glob("streamed_*/*/progress/commits/[0-9]*"))) == 3
 
 
+@pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
+def test_csv_files_added_between_two_runs_count(spark, tiny_data, tmp_path, workspace, job):
+    late = {"transaction_lines": "line_id % 2 = 0"}
+    late |= dict.fromkeys(PURCHASE_TABLES, "month_lag > -2 AND day(purchase_date) > 12")
+    for side in ("NOT", ""):
+        for name, condition in late.items():
+            rows = Tables(spark, tiny_data).read(name).where(f"{side} ({condition})")
+            csv_writer(rows).save(f"{tmp_path}/{name}.csv", mode="append")
+        result = job(spark, str(tmp_path), workspace)
+    assert_matches_sql(result, DEFINITIONS[job], tiny_data)
+
+
+def test_a_single_file_that_has_changed_is_refused(spark, tmp_path, workspace):
+    table, row = "historical_transactions", purchase("A", "2018-01-01")
+    write_file(tmp_path / f"{table}.parquet", table, [row])
+    streams.stream_monthly_spend(spark, str(tmp_path), workspace)
+    write_file(tmp_path / f"{table}.parquet", table, [row] * 5)
+    with pytest.raises(ValueError, match="has changed"):
+        streams.stream_monthly_spend(spark, str(tmp_path), workspace)
+
+
 def test_deliveries_fill_the_typed_table_and_the_quarantine(spark, awkward_data, workspace):
     for _ in range(2):
         tally = streams.stream_ingest_deliveries(spark, awkward_data, workspace).collect()

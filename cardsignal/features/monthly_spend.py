@@ -5,26 +5,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsignal.functions.money import as_decimal
-from cardsignal.operators.joins import join_lookup
-from cardsignal.operators.prepare import decode_log
+from cardsignal.functions.money import total_if_complete, try_as_decimal, try_decode_cents
 from cardsignal.operators.wide import aggregate
-from cardsignal.sources.deliveries import accepted_rows, parse_lines
+from cardsignal.sources.deliveries import accepted_rows, claim_files, parse_lines
 from cardsignal.sources.incremental import UpsertTable
-from cardsignal.sources.workspace import Workspace, read_together
+from cardsignal.sources.workspace import Workspace
 
 CARD_MONTH = ["card_id", "month_lag"]
-FILES = "files"
 
 DELIVERED_TOTALS = {
     "purchases": "count(*)",
-    "spend": as_decimal("sum(cents)"),
+    "cents": total_if_complete(try_decode_cents("purchase_amount")),
     "late_purchases": "count(delivered_at)",
     "last_delivered_at": "max(delivered_at)",
 }
 MERGED_TOTALS = {
     "purchases": "sum(purchases)",
-    "spend": "CAST(sum(spend) AS DECIMAL(18, 2))",
+    "cents": total_if_complete("cents"),
     "late_purchases": "sum(late_purchases)",
     "last_delivered_at": "max(last_delivered_at)",
 }
@@ -42,8 +39,9 @@ class MonthlySpend:
         self._table = UpsertTable(self._entry, CARD_MONTH)
 
     def read(self) -> DataFrame:
-        """The table as of the last complete merge."""
-        return self._table.read()
+        """The table as of the last complete merge. A spend with too large a part is null."""
+        rows = self._table.read().withColumn("cents", F.expr(try_as_decimal("cents")))
+        return rows.withColumnRenamed("cents", "spend")
 
     def create_if_missing(self, log: DataFrame) -> None:
         """Start the table from the purchase log. No merge reads the log again."""
@@ -57,24 +55,11 @@ class MonthlySpend:
         Files whose delivery began after ``delivered_by`` are left for a later merge.
         """
         with self._entry.commit() as commit:
-            commit.write(self._offered_files(lines, delivered_by), FILES)
-            offered = join_lookup(lines, commit.read(FILES), ["file_name"], weight="lines")
-            purchases = decode_log(accepted_rows(parse_lines(offered.where("taken"))))
+            claimed = claim_files(lines, self._entry, commit, delivered_by)
+            purchases = accepted_rows(parse_lines(claimed))
             commit.write(aggregate(purchases, CARD_MONTH, DELIVERED_TOTALS), "delivered")
 
             delivered = commit.read("delivered")
-            touched = self.read().join(delivered, CARD_MONTH, "left_semi")
+            touched = self._table.read().join(delivered, CARD_MONTH, "left_semi")
             changed = aggregate(touched.unionByName(delivered), CARD_MONTH, MERGED_TOTALS)
             self._table.upsert_in(commit, changed)
-
-    def _offered_files(self, lines: DataFrame, delivered_by: datetime | None) -> DataFrame:
-        """Each file with its number of ``lines``, and whether it is ``taken`` in this merge."""
-        due = f"min(delivered_at) <= TIMESTAMP_NTZ '{delivered_by}'" if delivered_by else "true"
-        offered = aggregate(lines, ["file_name"], {"lines": "count(*)", "taken": due})
-        merges = [commit for commit in self._entry.commits() if FILES in commit.tables]
-        if not merges:
-            return offered
-        done = read_together(merges, FILES).where("taken").selectExpr("file_name", "taken AS done")
-        return offered.join(done, "file_name", "left").selectExpr(
-            "file_name", "lines", "taken AND done IS NULL AS taken"
-        )

@@ -7,7 +7,17 @@ AMOUNT_OFFSET = 497.06
 
 def decode_cents(encoded: str) -> str:
     """The encoded purchase amount as whole cents, with halves rounded to even."""
-    return f"CAST(rint(({encoded} / {AMOUNT_SCALE}D + {AMOUNT_OFFSET}D) * 100D) AS BIGINT)"
+    return f"CAST({_rounded_cents(encoded)} AS BIGINT)"
+
+
+def try_decode_cents(encoded: str) -> str:
+    """Like ``decode_cents``, but null for an amount that is too large for ``as_decimal``."""
+    return f"IF(abs({_rounded_cents(encoded)}) < 1e18D, {decode_cents(encoded)}, NULL)"
+
+
+def total_if_complete(cents: str) -> str:
+    """Aggregate: a sum that cannot overflow, and is null if any of its terms is."""
+    return f"IF(bool_or({cents} IS NULL), NULL, sum(CAST({cents} AS DECIMAL(38, 0))))"
 
 
 def as_amount(cents: str) -> str:
@@ -18,3 +28,12 @@ def as_amount(cents: str) -> str:
 def as_decimal(cents: str) -> str:
     """Whole cents as an exact amount of money."""
     return f"CAST(({cents}) * 0.01BD AS DECIMAL(18, 2))"
+
+
+def try_as_decimal(cents: str) -> str:
+    """Like ``as_decimal``, but null for an amount that is too large."""
+    return as_decimal(f"try_cast({cents} AS DECIMAL(18, 0))")
+
+
+def _rounded_cents(encoded: str) -> str:
+    return f"rint(({encoded} / {AMOUNT_SCALE}D + {AMOUNT_OFFSET}D) * 100D)"

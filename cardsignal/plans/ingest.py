@@ -1,15 +1,14 @@
 """Jobs that bring cards and purchases in from files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cardsignal.features.monthly_spend import MonthlySpend
+from cardsignal.features.monthly_spend import CARD_MONTH, MonthlySpend
 from cardsignal.functions.money import as_decimal
 from cardsignal.operators.prepare import fill_unknown_categories, union_cards
 from cardsignal.schemas import CARD_TABLES, TABLES, TRANSACTION, ddl
 from cardsignal.session import together
 from cardsignal.sources.csv_files import read_exported_csv
-from cardsignal.sources.deliveries import accepted_rows, parse_lines, rejected_lines
+from cardsignal.sources.deliveries import accepted_rows, batch_ends, parse_lines, rejected_lines
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
 
@@ -68,14 +67,15 @@ def late_delivery_upsert(
     """Merge late-delivered files into the stored monthly spend per card, each file exactly once.
 
     The files are merged oldest first in ``batches`` commits of about equal size, so that a stop
-    loses only part of the work. Returns the whole table.
+    loses only part of the work. Returns the whole table. A month with an amount or total beyond
+    ``decimal(18,2)`` still counts its purchases, but has a null spend and is reported.
     """
-    tables = Tables(spark, data_dir)
-    monthly = MonthlySpend(Workspace(spark, workspace))
-    monthly.create_if_missing(tables.log)
+    tables, store = Tables(spark, data_dir), Workspace(spark, workspace)
+    monthly = MonthlySpend(store)
+    monthly.create_if_missing(tables.raw_log)
     lines = tables.read("transaction_lines")
-    shares = F.lit([batch / batches for batch in range(1, batches + 1)])
-    (batch_ends,) = lines.select(F.percentile_approx("delivered_at", shares)).first()
-    for delivered_by in [*(batch_ends or [])[:-1], None]:
+    for delivered_by in batch_ends(lines, batches):
         monthly.merge(lines, delivered_by)
-    return monthly.read()
+    months = monthly.read()
+    store.report_rows("oversized_monthly_spend", months.where("spend IS NULL").select(*CARD_MONTH))
+    return months

@@ -25,7 +25,8 @@ def stream_ingest_deliveries(
 ) -> DataFrame:
     """Validate delivered lines as they arrive, into a typed table and a quarantine.
 
-    Returns the tally per file.
+    Returns the tally per file. A file with an amount or total beyond ``decimal(18,2)`` is taken in
+    like any other, but has a null spend and is reported.
     """
     store = Workspace(spark, workspace)
     lines = table_stream(Tables(spark, data_dir), "transaction_lines", store)
@@ -38,7 +39,9 @@ def stream_ingest_deliveries(
         }
 
     deliveries = append_stream(parse_lines(lines), store.entry("streamed_deliveries"), route)
-    return aggregates.combine_tallies(deliveries.read("tallies"))
+    tallies = aggregates.combine_tallies(deliveries.read("tallies"))
+    store.report_rows("oversized_file_spend", tallies.where("spend IS NULL").select("file_name"))
+    return tallies
 
 
 def stream_monthly_spend(

@@ -5,14 +5,23 @@ delivery must be exactly right or go to quarantine, so lines are split and check
 built-in string functions, in one map stage.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsignal.functions.conditional import aliased, only_if
 from cardsignal.functions.numbers import finite_or_null
+from cardsignal.operators.joins import join_lookup
+from cardsignal.operators.wide import aggregate
 from cardsignal.schemas import OPTIONAL_TRANSACTION_COLUMNS, TRANSACTION
+from cardsignal.sources.workspace import Commit, Entry, read_together
 
 HEADER = ",".join(TRANSACTION)
 
+# The table in which a commit records the files that it merged.
+FILES = "files"
+
 IS_SKIPPED = "status = 'skipped'"
 IS_ACCEPTED = "status = 'accepted'"
 IS_REJECTED = "status = 'rejected'"
@@ -63,6 +72,32 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(IS_REJECTED).drop("status", *TRANSACTION)
 
 
+def batch_ends(lines: DataFrame, batches: int) -> list[datetime | None]:
+    """The delivery times that cut the lines into batches of about equal size; the last is open."""
+    shares = F.lit([batch / batches for batch in range(1, batches + 1)])
+    (ends,) = lines.select(F.percentile_approx("delivered_at", shares)).first()
+    return [*(ends or [])[:-1], None]
+
+
+def claim_files(
+    lines: DataFrame, entry: Entry, commit: Commit, delivered_by: datetime | None = None
+) -> DataFrame:
+    """The lines of the files that the entry has not merged yet, which the open commit records.
+
+    Files whose delivery began after ``delivered_by`` are left for a later merge.
+    """
+    due = f"min(delivered_at) <= TIMESTAMP_NTZ '{delivered_by}'" if delivered_by else "true"
+    offered = aggregate(lines, ["file_name"], {"lines": "count(*)", "taken": due})
+    if merges := [earlier for earlier in entry.commits() if FILES in earlier.tables]:
+        done = read_together(merges, FILES).where("taken").selectExpr("file_name", "taken AS done")
+        offered = offered.join(done, "file_name", "left").selectExpr(
+            "file_name", "lines", "taken AND done IS NULL AS taken"
+        )
+    commit.write(offered, FILES)
+    marked = join_lookup(lines, commit.read(FILES), ["file_name"], weight="lines")
+    return marked.where("taken").select(*lines.columns)
+
+
 def _split(line: str) -> str:
     """The line's fields without their quotes, or null when a quote is stray or unclosed."""
     tokens = f"regexp_extract_all(concat({line}, ','), r'({FIELD}),', 1)"

@@ -219,6 +219,12 @@ class Workspace:
         with self.entry(f"reports/{name}", **parameters).commit(**findings, **(details or {})):
             log.info("%s %s: %s", name, parameters, json.dumps(findings))
 
+    def report_rows(self, name: str, rows: DataFrame, **parameters: Any) -> None:
+        """Store rows that need someone's attention as a report, and warn if there are any."""
+        entry = self.entry(f"reports/{name}", **parameters)
+        if count := entry.replace(rows).count():
+            log.warning("%s: %d rows, listed in %s", name, count, entry.latest().path())
+
 
 def read_together(commits: Sequence[Commit], table: str = MAIN_TABLE) -> DataFrame:
     """The same unpartitioned Parquet table of several commits, as one scan."""

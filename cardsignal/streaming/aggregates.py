@@ -9,8 +9,13 @@ from pyspark.sql import DataFrame
 
 from cardsignal.features.gaps import FIRST_GAP_LAG
 from cardsignal.features.spending import amount_statistics
-from cardsignal.functions.conditional import count_where, only_if, sum_where
-from cardsignal.functions.money import as_decimal, decode_cents
+from cardsignal.functions.conditional import count_where, only_if
+from cardsignal.functions.money import (
+    as_decimal,
+    total_if_complete,
+    try_as_decimal,
+    try_decode_cents,
+)
 from cardsignal.functions.numbers import guarded_ratio
 from cardsignal.functions.purchases import IS_DECLINED
 from cardsignal.operators.wide import aggregate, project, summarize
@@ -62,11 +67,12 @@ def active_day_gaps(log: DataFrame, first_lag: int = FIRST_GAP_LAG) -> DataFrame
 
 def tally_lines(parsed: DataFrame) -> DataFrame:
     """Per delivered file: its lines by status, and the spend and time span of the accepted ones."""
+    cents = f"IF({IS_ACCEPTED}, {try_decode_cents('purchase_amount')}, 0)"
     totals = {
         "skipped_lines": count_where(IS_SKIPPED),
         "accepted_lines": count_where(IS_ACCEPTED),
         "rejected_lines": count_where(IS_REJECTED),
-        "cents": sum_where(IS_ACCEPTED, decode_cents("purchase_amount")),
+        "cents": total_if_complete(cents),
         "first_purchase": "min(purchase_date)",
         "last_purchase": "max(purchase_date)",
     }
@@ -74,12 +80,12 @@ def tally_lines(parsed: DataFrame) -> DataFrame:
 
 
 def combine_tallies(tallies: DataFrame) -> DataFrame:
-    """Add up the ``tally_lines`` of several batches."""
+    """Add up the ``tally_lines`` of several batches. A spend with too large a part is null."""
     totals = {
         "skipped_lines": "sum(skipped_lines)",
         "accepted_lines": "sum(accepted_lines)",
         "rejected_lines": "sum(rejected_lines)",
-        "spend": as_decimal("sum(cents)"),
+        "spend": try_as_decimal(total_if_complete("cents")),
         "first_purchase": "min(first_purchase)",
         "last_purchase": "max(last_purchase)",
     }

@@ -2,13 +2,14 @@
 
 import os
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cardsignal.plans import profiles_sql, streams, streams_sql
+from cardsignal.plans import ingest, profiles_sql, streams, streams_sql
 from cardsignal.schemas import PURCHASE_TABLES
 from cardsignal.sources.csv_files import csv_writer
 from cardsignal.sources.files import Files
@@ -16,7 +17,7 @@ from cardsignal.sources.incremental import AppendLog
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
 from tests.comparison import assert_matches_sql
-from tests.made_up import BAD_LINES, purchase, write_file
+from tests.made_up import BAD_LINES, delivery, line_with, purchase, write_file, write_tables
 
 DEFINITIONS = {
     streams.stream_ingest_deliveries: streams_sql.DELIVERY_TALLY,
@@ -75,6 +76,29 @@ def test_deliveries_fill_the_typed_table_and_the_quarantine(spark, awkward_data,
     assert sorted(row.raw_line for row in stored.read("quarantine").collect()) == sorted(BAD_LINES)
 
 
+@pytest.mark.parametrize(
+    ("job", "columns", "report"),
+    [
+        (streams.stream_ingest_deliveries, ["file_name", "accepted_lines"], "oversized_file_spend"),
+        (ingest.late_delivery_upsert, ["card_id", "purchases"], "oversized_monthly_spend"),
+    ],
+    ids=["stream", "upsert"],
+)
+def test_oversized_amounts_void_only_their_own_spend(spark, tmp_path, job, columns, report):
+    # Made-up amounts: too large alone, too large only together, and ordinary.
+    amounts = {"alone": ["1e15", "-1e300", "0"], "together": ["1e13"] * 20, "fine": ["0", "0"]}
+    lines = []
+    for name, paid in amounts.items():
+        raw = [line_with(card_id=name, purchase_amount=amount) for amount in paid]
+        lines += delivery(name, raw, first_id=len(lines))
+    data, store = write_tables(tmp_path, transaction_lines=lines), Workspace(spark)
+    for _ in range(2):
+        found = sorted(map(tuple, job(spark, data, store.root).select(*columns, "spend").collect()))
+        assert found == [("alone", 3, None), ("fine", 2, Decimal("994.12")), ("together", 20, None)]
+    reported = store.entry(f"reports/{report}").latest().read().collect()
+    assert sorted(row[0] for row in reported) == ["alone", "together"]
+
+
 def test_a_late_file_splits_a_gap_and_rewrites_only_its_card(spark, tmp_path, workspace):
     def deliver(file_name, *rows):
         table = "historical_transactions"

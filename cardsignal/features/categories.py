@@ -11,7 +11,7 @@ from cardsignal.functions.conditional import count_where, only_if, sum_where
 from cardsignal.functions.money import as_amount
 from cardsignal.functions.numbers import guarded_ratio, row_non_zeros
 from cardsignal.functions.purchases import SEGMENTS, in_segment
-from cardsignal.operators.joins import join_on_card
+from cardsignal.operators.joins import card_keys, join_on_card
 from cardsignal.operators.wide import Summary, aggregate, project, value_counts
 
 
@@ -84,19 +84,20 @@ def add_rare_values(per_card: DataFrame, log: DataFrame) -> DataFrame:
 
     Only the few rows with a rare value pay for a distinct count.
     """
+    card = card_keys(log)
     rare = project(
         log.where(" OR ".join(category.is_rare for category in CATEGORIES)),
-        ["card_id", "segment"],
+        [*card, "segment"],
         {category.column: only_if(category.is_rare, category.column) for category in CATEGORIES},
     )
-    values = value_counts(rare, ["card_id", "segment"], [each.column for each in CATEGORIES])
+    values = value_counts(rare, [*card, "segment"], [each.column for each in CATEGORIES])
 
     totals, columns = {}, {name: name for name in per_card.columns}
     for segment, category in product(SEGMENTS, CATEGORIES):
         name = _distinct_name(segment, category)
         totals[f"rare_{name}"] = f"count({only_if(in_segment(segment), category.column)})"
         columns[name] = f"{name} + coalesce(rare_{name}, 0)"
-    return project(join_on_card(per_card, aggregate(values, ["card_id"], totals)), [], columns)
+    return project(join_on_card(per_card, aggregate(values, card, totals)), [], columns)
 
 
 def _cells() -> Iterator[tuple[str, str, str]]:

@@ -4,13 +4,13 @@ from itertools import product
 
 from pyspark.sql import Column, DataFrame
 
-from cardsignal.features.gaps import KINDS, STATISTICS, gap_statistics, history_origin
+from cardsignal.features.gaps import KINDS, STATISTICS, gap_statistics
 from cardsignal.functions.conditional import only_if
 from cardsignal.functions.numbers import guarded_ratio
 from cardsignal.functions.purchases import HISTORY, SEGMENTS, in_segment
 from cardsignal.functions.times import cutoff_date, elapsed_days, microseconds
-from cardsignal.operators.joins import join_on_card
-from cardsignal.operators.wide import aggregate, project, union_all
+from cardsignal.operators.joins import card_keys, join_on_card
+from cardsignal.operators.wide import aggregate, project
 
 # Each span runs between two columns of ``activity_bounds``.
 SPANS = {
@@ -32,7 +32,7 @@ def activity_bounds(log: DataFrame) -> DataFrame:
         time = only_if(in_segment(segment), "purchase_date")
         totals |= {f"{segment}_first": f"min({time})", f"{segment}_last": f"max({time})"}
     totals["his_max_lag"] = f"max({only_if(in_segment(HISTORY), 'month_lag')})"
-    bounds = aggregate(log, ["card_id"], totals)
+    bounds = aggregate(log, card_keys(log), totals)
     return project(bounds, ["*"], {"cutoff_date": cutoff_date("his_last", "his_max_lag")})
 
 
@@ -41,7 +41,7 @@ def date_spans(log: DataFrame) -> DataFrame:
     with_history = activity_bounds(log).where("his_first IS NOT NULL")
     moments = {f"{end}_at": microseconds(end) for ends in SPANS.values() for end in ends}
     days = {name: elapsed_days(f"{start}_at", f"{end}_at") for name, (start, end) in SPANS.items()}
-    kept = ["card_id", "cutoff_date"]
+    kept = [*card_keys(log), "cutoff_date"]
     return project(project(with_history, kept, moments), kept, days)
 
 
@@ -58,16 +58,13 @@ def gaps_per_card(
     log: DataFrame, kinds: tuple[str, ...] = KINDS, origin: Column | None = None
 ) -> DataFrame:
     """Per card with recent purchases: the gap statistics of both segments."""
-    return aggregate(gap_statistics(log, kinds, origin=origin), ["card_id"], gap_columns(kinds))
+    return aggregate(gap_statistics(log, kinds, origin=origin), card_keys(log), gap_columns(kinds))
 
 
-def date_features(*log_parts: DataFrame) -> DataFrame:
+def date_features(log: DataFrame, origin: Column | None = None) -> DataFrame:
     """Per card with history: its ``cutoff_date``, 30 gap statistics and six spans.
 
-    The log may be given in parts that have no card in common.
+    Days are counted from ``origin``, by default the log's own ``history_origin``.
     """
-    origin = history_origin(union_all(log_parts))
-    per_card = union_all(
-        join_on_card(date_spans(log), gaps_per_card(log, origin=origin)) for log in log_parts
-    )
-    return per_card.selectExpr("card_id", "cutoff_date", *gap_columns(), *SPANS)
+    per_card = join_on_card(date_spans(log), gaps_per_card(log, origin=origin))
+    return per_card.select(*card_keys(log), "cutoff_date", *gap_columns(), *SPANS)

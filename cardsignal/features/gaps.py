@@ -23,6 +23,7 @@ from cardsignal.functions.conditional import only_if, sum_where
 from cardsignal.functions.numbers import sample_skew, sample_std
 from cardsignal.functions.purchases import HISTORY, NEW, in_segment
 from cardsignal.functions.times import HOUR, elapsed_days, microseconds, whole_periods
+from cardsignal.operators.joins import card_keys
 from cardsignal.operators.wide import Summary, aggregate, project, summarize
 
 KINDS = ("day", "hour", "active")
@@ -31,8 +32,6 @@ STATISTICS = ("mean", "min", "max", "std", "skew")
 # History before this lag is too old to describe a card's present rhythm.
 FIRST_GAP_LAG = -8
 
-GROUP = ("card_id", "segment")
-
 
 class HourlyGaps(NamedTuple):
     """The gaps that the row of one clock hour stands for.
@@ -58,8 +57,16 @@ GAPS = {
 
 
 def history_origin(log: DataFrame) -> Column:
-    """The ``microseconds`` of the earliest purchase in the whole history, as a scalar subquery."""
-    return log.where(in_segment(HISTORY)).selectExpr(microseconds("min(purchase_date)")).scalar()
+    """The ``microseconds`` of the earliest purchase in the history, as a scalar subquery.
+
+    In a log of several snapshots, each row gets that of its own.
+    """
+    history, earliest = log.where(in_segment(HISTORY)), microseconds("min(purchase_date)")
+    if "shift" not in log.columns:
+        return history.selectExpr(earliest).scalar()
+    origins = aggregate(history, ["shift"], {"origin": earliest})
+    by_shift = origins.selectExpr("map_from_entries(collect_set(struct(shift, origin)))")
+    return by_shift.scalar()[F.col("shift")]
 
 
 def gap_statistics(
@@ -72,24 +79,26 @@ def gap_statistics(
 
     If the log holds only some of the cards, pass the ``history_origin`` of them all.
     """
+    card = card_keys(log)
+    group = [*card, "segment"]
     recent = (
         log.where(f"{in_segment(NEW)} OR month_lag >= {first_lag}")
-        .selectExpr(*GROUP, f"{microseconds('purchase_date')} AS moment")
+        .selectExpr(*group, f"{microseconds('purchase_date')} AS moment")
         .selectExpr("*", f"{whole_periods('moment', HOUR)} AS hour")
     )
     extent = {"purchases": "count(*)", "first": "min(moment)", "last": "max(moment)"}
-    in_order = Window.partitionBy("card_id").orderBy("segment", "hour")
+    in_order = Window.partitionBy(*card).orderBy("segment", "hour")
     same_segment = F.lag("segment").over(in_order) == F.col("segment")
     previous = F.when(same_segment, F.lag("last").over(in_order))
     hours = (
-        aggregate(recent, [*GROUP, "hour"], extent)
+        aggregate(recent, [*group, "hour"], extent)
         .withColumn("previous", previous)
         .withColumn("origin", history_origin(log) if origin is None else origin)
     )
     days = {f"{time}_day": elapsed_days("origin", time) for time in ("previous", "first", "last")}
     pause = whole_periods("first - previous", HOUR)
-    steps = project(hours, [*GROUP, "purchases"], {"pause": pause, **days})
-    return summarize(steps, GROUP, Summary.of(map(_describe, kinds)))
+    steps = project(hours, [*group, "purchases"], {"pause": pause, **days})
+    return summarize(steps, group, Summary.of(map(_describe, kinds)))
 
 
 def _describe(kind: str) -> Summary:

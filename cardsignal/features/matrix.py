@@ -21,8 +21,8 @@ from cardsignal.features.dates import PACE_CONTRAST, SPANS, gap_columns
 from cardsignal.features.merchants import DIVERSITY, merchant_profile, with_favourite_popularity
 from cardsignal.features.recurring import recurring_amounts, recurring_columns
 from cardsignal.functions.numbers import MISSING, double_array, fill_non_finite
-from cardsignal.operators.joins import join_on_card
-from cardsignal.operators.wide import Summary, project, summarize, union_all
+from cardsignal.operators.joins import card_keys, join_on_card
+from cardsignal.operators.wide import Summary, project, summarize
 from cardsignal.schemas import ATTRIBUTES, CARD_KEY
 
 IDENTITY = (*CARD_KEY, "target")
@@ -61,12 +61,13 @@ FEATURES = {
 FEATURE_NAMES = tuple(FEATURES)
 
 
-def transaction_features(*log_parts: DataFrame, first_lag: int = spending.FIRST_LAG) -> DataFrame:
+def transaction_features(log: DataFrame, fans: DataFrame | None = None) -> DataFrame:
     """Per card with purchases: the packed ``TRANSACTION_FAMILIES`` and its favourites.
 
-    Eight of the ten families come from a single aggregate. The log may be given in parts that have
-    no card in common.
+    Eight of the ten families come from a single aggregate. The log may hold several ``snapshots``.
+    The ``favourite_merchant`` is no feature, but is kept so that its ``fans`` can be counted anew.
     """
+    first_lag = f"{spending.FIRST_LAG} - shift" if "shift" in log.columns else spending.FIRST_LAG
     sums = Summary.of(
         [
             spending.amount_profile(),
@@ -79,14 +80,13 @@ def transaction_features(*log_parts: DataFrame, first_lag: int = spending.FIRST_
             categories.usual_value_counts(),
         ]
     )
-
-    def describe_spending(log: DataFrame) -> DataFrame:
-        summed = categories.add_rare_values(summarize(log, ["card_id"], sums), log)
-        return _pack(join_on_card(summed, recurring_amounts(log)))
-
-    merchants = with_favourite_popularity(union_all(map(merchant_profile, log_parts)))
-    per_card = join_on_card(union_all(map(describe_spending, log_parts)), _pack(merchants))
-    return per_card.select("card_id", *TRANSACTION_FAMILIES, *FAVOURITE_FEATURES)
+    per_card = join_on_card(
+        _pack(categories.add_rare_values(summarize(log, card_keys(log), sums), log)),
+        _pack(recurring_amounts(log)),
+        _pack(with_favourite_popularity(merchant_profile(log), fans)),
+    )
+    favourites = (*FAVOURITE_FEATURES, "favourite_merchant")
+    return per_card.select(*card_keys(log), *TRANSACTION_FAMILIES, *favourites)
 
 
 def encode_cards(cards: DataFrame) -> DataFrame:
@@ -123,13 +123,10 @@ def unpack(matrix: DataFrame) -> DataFrame:
     return project(matrix, IDENTITY, FEATURES)
 
 
-def model_values(extras: Sequence[str] = ()) -> str:
-    """The SQL for a row's features, followed by the ``extras`` columns, as one finite array.
-
-    Single precision halves its size, and hides last digits that depend on the order of a sum.
-    """
+def model_values(extras: Sequence[str] = (), kind: str = "double") -> str:
+    """The SQL for a row's features and then its ``extras``, as one array of a finite ``kind``."""
     parts = [double_array(CARD_FEATURES), *FAMILIES, double_array([*FAVOURITE_FEATURES, *extras])]
-    return f"transform(concat({', '.join(parts)}), value -> float({fill_non_finite('value')}))"
+    return f"transform(concat({', '.join(parts)}), value -> {kind}({fill_non_finite('value')}))"
 
 
 def _pack(per_card: DataFrame) -> DataFrame:

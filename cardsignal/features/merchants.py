@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cardsignal.functions.conditional import only_if
-from cardsignal.operators.joins import join_hot_keys
+from cardsignal.operators.joins import card_keys, join_hot_keys
 from cardsignal.operators.wide import aggregate, value_counts
 
 DIVERSITY = {
@@ -17,6 +17,8 @@ FAVOURITES = {
     "favourite_subsector": "subsector_id",
 }
 
+FANS = "favourite_merchant_cards"
+
 # A sketch has up to 2 ** SKETCH_BITS registers: about 2 KB, for a standard error of 1.6%.
 SKETCH_BITS = 12
 
@@ -28,20 +30,24 @@ def merchant_profile(log: DataFrame) -> DataFrame:
     those counts has one of the three columns filled, and the card's profile follows from them by
     aggregates of fixed size.
     """
-    visits = value_counts(log, ["card_id"], list(DIVERSITY.values()))
+    visits = value_counts(log, card_keys(log), list(DIVERSITY.values()))
     totals = {name: f"count({column})" for name, column in DIVERSITY.items()}
     for name, column in FAVOURITES.items():
         standing = only_if(f"{column} IS NOT NULL", f"struct(-count, {column})")
         totals[name] = f"min({standing}).{column}"
-    return aggregate(visits, ["card_id"], totals)
+    return aggregate(visits, card_keys(log), totals)
+
+
+def count_fans(profile: DataFrame) -> DataFrame:
+    """Per merchant, its ``FANS``: how many cards have it as their favourite."""
+    # Counting over every column keeps this use of the profile like others, so Spark computes it once.
+    return aggregate(profile, _fan_keys(profile), {FANS: f"count({', '.join(profile.columns)})"})
 
 
-def with_favourite_popularity(profile: DataFrame) -> DataFrame:
-    """Add ``favourite_merchant_cards``: how many cards have the same favourite merchant."""
-    key, fans = ["favourite_merchant"], "favourite_merchant_cards"
-    # Counting over every column keeps both uses of the profile alike, so Spark computes it once.
-    counts = aggregate(profile, key, {fans: f"count({', '.join(profile.columns)})"})
-    return join_hot_keys(profile, counts, key, weight=fans)
+def with_favourite_popularity(profile: DataFrame, fans: DataFrame | None = None) -> DataFrame:
+    """Add the ``FANS`` of each card's favourite, among these cards or as counted in ``fans``."""
+    fans = count_fans(profile) if fans is None else fans
+    return join_hot_keys(profile, fans, _fan_keys(fans), weight=FANS)
 
 
 def estimated_diversity(log: DataFrame) -> DataFrame:
@@ -51,3 +57,7 @@ def estimated_diversity(log: DataFrame) -> DataFrame:
         for name, column in DIVERSITY.items()
     }
     return aggregate(log, ["card_id"], {"purchases": "count(*)", **estimates})
+
+
+def _fan_keys(rows: DataFrame) -> list[str]:
+    return [name for name in ("favourite_merchant", "shift") if name in rows.columns]

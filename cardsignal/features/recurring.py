@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cardsignal.functions.conditional import count_where, only_if
 from cardsignal.functions.money import as_amount
 from cardsignal.functions.purchases import HISTORY, in_segment
+from cardsignal.operators.joins import card_keys
 from cardsignal.operators.ordering import top_places
 from cardsignal.operators.wide import aggregate
 
@@ -24,16 +25,17 @@ def recurring_amounts(
 
     Ties go to the smaller amount. Unfilled places are 0, and a period without rows is null.
     """
+    card = card_keys(log)
     recent = log.where(f"{in_segment(HISTORY)} AND month_lag > {-max(lookbacks)}")
     repeats = {f"last{months}": count_where(f"month_lag > {-months}") for months in lookbacks}
     periods = ", ".join(f"{months}, last{months}" for months in lookbacks)
     counts = (
-        aggregate(recent, ["card_id", "cents"], repeats)
-        .selectExpr("card_id", "cents", f"stack({len(lookbacks)}, {periods}) AS (months, repeats)")
+        aggregate(recent, [*card, "cents"], repeats)
+        .selectExpr(*card, "cents", f"stack({len(lookbacks)}, {periods}) AS (months, repeats)")
         .where("repeats > 0")
     )
-    top = top_places(counts, ["card_id", "months"], [F.desc("repeats"), "cents"], places)
-    return aggregate(top, ["card_id"], recurring_columns(lookbacks, places))
+    top = top_places(counts, [*card, "months"], [F.desc("repeats"), "cents"], places)
+    return aggregate(top, card, recurring_columns(lookbacks, places))
 
 
 def recurring_columns(lookbacks: Sequence[int] = LOOKBACKS, places: int = PLACES) -> dict[str, str]:

@@ -1,8 +1,8 @@
 """How much a card spends, when, on what terms and with how many declines.
 
 Every family here is a ``Summary`` over the purchase log, so any set of them costs one aggregate.
-``first_lag`` is the earliest lag that the log can hold. Features that reach further back keep their
-column and are null, which gives every snapshot the same shape.
+``first_lag`` is the earliest lag that the log can hold, or a SQL expression for it. Features that
+reach further back keep their column and are null, which gives every snapshot the same shape.
 """
 
 from collections.abc import Sequence
@@ -72,7 +72,7 @@ def amount_profile() -> Summary:
     return Summary.of(amount_statistics(f"{name}_", in_segment(name)) for name in SEGMENTS)
 
 
-def monthly_profile(first_lag: int = FIRST_LAG) -> Summary:
+def monthly_profile(first_lag: int | str = FIRST_LAG) -> Summary:
     """Count, spend and mean amount at each lag; an empty month has 0 in all three."""
     lags = [*HISTORY_LAGS, *NEW_LAGS]
     columns = {}
@@ -83,12 +83,12 @@ def monthly_profile(first_lag: int = FIRST_LAG) -> Summary:
             f"month_sum_{at}": as_amount(f"cents_{at}"),
             f"month_mean_{at}": as_amount(f"cents_{at} / greatest(rows_{at}, 1)"),
         }
-        columns |= _if_observed(lag >= first_lag, month)
+        columns |= _if_observed(lag, first_lag, month)
     return Summary(_monthly_rows(lags) | _monthly_cents(lags), columns)
 
 
 def trailing_spend(
-    first_lag: int = FIRST_LAG,
+    first_lag: int | str = FIRST_LAG,
     widths: Sequence[int] = TRAILING_WIDTHS,
     offsets: Sequence[int] = TRAILING_OFFSETS,
 ) -> Summary:
@@ -107,11 +107,11 @@ def trailing_spend(
             f"trail_ratio_w{width}_o{offset}": guarded_ratio(last_month, average),
         }
         totals |= months
-        columns |= _if_observed(lags[0] >= first_lag, window)
+        columns |= _if_observed(lags[0], first_lag, window)
     return Summary(totals, columns)
 
 
-def decline_profile(first_lag: int = FIRST_LAG) -> Summary:
+def decline_profile(first_lag: int | str = FIRST_LAG) -> Summary:
     """Declines and their share, by month and overall; all null for a card that has none."""
     totals = {**SEGMENT_TOTALS, **_monthly_rows(HISTORY_LAGS), "declined": count_where(IS_DECLINED)}
     counts, rates = {}, {}
@@ -119,8 +119,8 @@ def decline_profile(first_lag: int = FIRST_LAG) -> Summary:
         at = lag_suffix(lag)
         totals[f"declined_{at}"] = count_where(f"month_lag = {lag} AND {IS_DECLINED}")
         rate = guarded_ratio(f"declined_{at}", f"rows_{at}")
-        counts |= _if_observed(lag >= first_lag, {f"declines_{at}": f"declined_{at}"})
-        rates |= _if_observed(lag >= first_lag, {f"decline_rate_{at}": rate})
+        counts |= _if_observed(lag, first_lag, {f"declines_{at}": f"declined_{at}"})
+        rates |= _if_observed(lag, first_lag, {f"decline_rate_{at}": rate})
     counts["declines_total"] = "declined"
     rates["decline_rate_total"] = _per_history_row("declined")
     columns = {name: only_if("declined > 0", value) for name, value in (counts | rates).items()}
@@ -168,8 +168,5 @@ def _per_history_row(count: str) -> str:
     return only_if("his_rows > 0", guarded_ratio(count, "his_rows"))
 
 
-def _if_observed(observed: bool, columns: dict[str, str]) -> dict[str, str]:
-    """The columns themselves, or nulls of the same types."""
-    if observed:
-        return columns
-    return {name: only_if("false", value) for name, value in columns.items()}
+def _if_observed(lag: int, first_lag: int | str, columns: dict[str, str]) -> dict[str, str]:
+    return {name: only_if(f"{lag} >= {first_lag}", value) for name, value in columns.items()}

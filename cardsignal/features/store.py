@@ -1,9 +1,7 @@
 """Features and folds that are computed once and then served from the workspace."""
 
-from collections.abc import Callable, Iterable, Sequence
-from contextlib import ExitStack
-from functools import cache, cached_property
-from itertools import product
+from collections.abc import Callable, Sequence
+from functools import cached_property
 from threading import Lock
 from typing import Any, NamedTuple
 
@@ -13,40 +11,30 @@ from cardsignal.features import dates, matrix
 from cardsignal.features.cards import outlier_rate_table
 from cardsignal.features.categories import CATEGORIES
 from cardsignal.features.merchants import DIVERSITY
-from cardsignal.features.spending import FIRST_LAG
 from cardsignal.functions.money import as_decimal
-from cardsignal.operators.colocation import split_by_card
 from cardsignal.operators.folds import FOLD_COUNT, FOLD_SEED, deal_folds, with_folds
 from cardsignal.operators.prepare import split_train_test
-from cardsignal.operators.snapshots import as_of, new_merchant_purchases, timeline
+from cardsignal.operators.snapshots import new_merchant_purchases, snapshots, timeline
 from cardsignal.operators.wide import aggregate
 from cardsignal.schemas import CARD_TABLES, PURCHASE_TABLES
-from cardsignal.session import Item, Result, concurrently, together
+from cardsignal.session import together
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
 
 MODEL_TABLES = (*PURCHASE_TABLES, *CARD_TABLES)
 
-# The two tables that are made from the purchase log, and the columns of it that each reads.
-TRANSACTIONS = "transaction_features"
-DATES = "date_features"
-LOG_COLUMNS = {
-    TRANSACTIONS: (
-        "card_id",
-        "segment",
-        "month_lag",
-        "cents",
-        "authorized_flag",
-        "installments",
-        *(category.column for category in CATEGORIES),
-        *DIVERSITY.values(),
-    ),
-    DATES: ("card_id", "segment", "month_lag", "purchase_date"),
-}
-
-# From this size of the history on, a single job keeps a cluster busy, and it pays to bring each
-# card's purchases together before describing them.
-LARGE_HISTORY_BYTES = 1 << 30
+# The columns of the purchase log from which features are made.
+LOG_COLUMNS = (
+    "card_id",
+    "segment",
+    "month_lag",
+    "purchase_date",
+    "cents",
+    "authorized_flag",
+    "installments",
+    *(category.column for category in CATEGORIES),
+    *DIVERSITY.values(),
+)
 
 
 class FeatureSets(NamedTuple):
@@ -62,8 +50,8 @@ class FeatureStore:
 
     A stage that is completely stored is loaded without reading its input tables, so a stopped job
     resumes where it was. It is built anew if their files have changed, or once if ``recompute`` is
-    set. Naming the ``shifts`` that will be needed lets them share one replay and, on a large log,
-    one shuffle. A store may be shared between threads.
+    set. Naming the ``shifts`` that will be needed lets those that are missing share every scan
+    of the log. A store may be shared between threads.
     """
 
     def __init__(
@@ -78,7 +66,7 @@ class FeatureStore:
         self.tables = Tables(spark, data_dir)
         self.workspace = Workspace(spark, workspace)
         self.recompute = recompute
-        self._shifts = shifts
+        self._missing = [shift for shift in sorted(set(shifts)) if not self._has_matrix(shift)]
         self._served: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = {}
 
@@ -110,15 +98,6 @@ class FeatureStore:
                 )
             return self._served[entry.folder]
 
-    def for_each(self, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-        """Work through shifts or models: side by side on small data, in turn on large data.
-
-        On large data they would gain nothing from overlapping, and each holds a cache of its own.
-        """
-        if self._is_large:
-            return [work(item) for item in items]
-        return concurrently(self.spark, work, items)
-
     def history_totals(self, shift: int = 0) -> DataFrame:
         """Each card's number of purchases and spend up to ``shift``."""
 
@@ -131,11 +110,15 @@ class FeatureStore:
 
     def transaction_features(self, shift: int = 0) -> DataFrame:
         """The 224 spending, decline, category, instalment and merchant features."""
-        return self._describe_purchases([TRANSACTIONS], [shift])[TRANSACTIONS, shift]
+        return self.purchase_profiles(shift).drop("favourite_merchant")
+
+    def purchase_profiles(self, shift: int = 0) -> DataFrame:
+        """The ``transaction_features`` with each card's ``favourite_merchant``."""
+        return self._described("transaction_features", matrix.transaction_features, shift)
 
     def date_features(self, shift: int = 0) -> DataFrame:
         """The cutoff date and the 36 features of purchase times."""
-        return self._describe_purchases([DATES], [shift])[DATES, shift]
+        return self._described("date_features", dates.date_features, shift)
 
     def encoded_cards(self) -> DataFrame:
         """The cards with their attribute encodings."""
@@ -147,15 +130,13 @@ class FeatureStore:
         """The 281 features of every card, stored with train and test rows in separate folders."""
 
         def build() -> DataFrame:
-            shifts = {shift, *self._shifts} if self._is_large else {shift}
-            cards, described = together(
+            parts = together(
                 self.spark,
                 self.encoded_cards,
-                lambda: self._describe_purchases([TRANSACTIONS, DATES], sorted(shifts)),
-            )
-            return matrix.feature_matrix(
-                cards, described[TRANSACTIONS, shift], described[DATES, shift]
+                lambda: self.transaction_features(shift),
+                lambda: self.date_features(shift),
             )
+            return matrix.feature_matrix(*parts)
 
         return self.stored("feature_matrix", build, partition_by=["is_train"], shift=shift)
 
@@ -184,50 +165,33 @@ class FeatureStore:
 
         return self.stored("fold_rates", build, reads=CARD_TABLES, count=count, seed=seed)
 
-    @cached_property
-    def _is_large(self) -> bool:
-        return self.tables.size("historical_transactions") >= LARGE_HISTORY_BYTES
-
-    def _describe_purchases(
-        self, names: Sequence[str], shifts: Sequence[int]
-    ) -> dict[tuple[str, int], DataFrame]:
-        """The named tables of the shifts. A large log is split once for all that are missing."""
-        caches = ExitStack()
-
-        @cache
-        def log_parts() -> list[DataFrame]:
-            rows = self._timeline(shifts).select("shift", *_log_columns(names))
-            return caches.enter_context(split_by_card(rows)) if self._is_large else [rows]
-
-        def describe(name: str, shift: int) -> DataFrame:
-            parts = [as_of(part, shift) for part in log_parts()]
-            if name == DATES:
-                return dates.date_features(*parts)
-            return matrix.transaction_features(*parts, first_lag=FIRST_LAG - shift)
-
-        def serve(key: tuple[str, int]) -> DataFrame:
-            name, shift = key
-            return self.stored(name, lambda: describe(name, shift), PURCHASE_TABLES, shift=shift)
-
-        wanted = list(product(names, shifts))
-        with caches:
-            return dict(zip(wanted, self.for_each(serve, wanted), strict=True))
+    def _has_matrix(self, shift: int) -> bool:
+        entry = self.workspace.entry("feature_matrix", shift=shift)
+        return not self.recompute and entry.holds(self.data_version) is not None
+
+    def _described(
+        self, name: str, describe: Callable[[DataFrame], DataFrame], shift: int
+    ) -> DataFrame:
+        """One shift of a per-card table, which one plan builds for all missing shifts."""
+        shifts = self._missing if shift in self._missing else [shift]
+        described = self._by_shift(
+            name, shifts, lambda: describe(snapshots(self._timeline(shifts), shifts))
+        )
+        return described.where(f"shift = {shift}").drop("shift")
 
     def _timeline(self, shifts: Sequence[int]) -> DataFrame:
         """The log, with the stored new-merchant purchases of any earlier shifts."""
-        log = self.tables.log.select(*_log_columns(LOG_COLUMNS))
-        if min(shifts) >= 0:
+        log = self.tables.log.select(*LOG_COLUMNS)
+        earlier = [shift for shift in shifts if shift < 0]
+        if not earlier:
             return timeline(log, None)
-        earlier = sorted(shift for shift in {*shifts, *self._shifts} if shift < 0)
-        replayed = self.stored(
-            "new_merchant_purchases",
-            lambda: new_merchant_purchases(log, earlier),
-            reads=PURCHASE_TABLES,
-            partition_by=["shift"],
-            shifts="_".join(map(str, earlier)),
+        replayed = self._by_shift(
+            "new_merchant_purchases", earlier, lambda: new_merchant_purchases(log, earlier)
         )
         return timeline(log, replayed)
 
-
-def _log_columns(names: Iterable[str]) -> list[str]:
-    return sorted({column for name in names for column in LOG_COLUMNS[name]})
+    def _by_shift(
+        self, name: str, shifts: Sequence[int], build: Callable[[], DataFrame]
+    ) -> DataFrame:
+        listed = "_".join(map(str, shifts))
+        return self.stored(name, build, PURCHASE_TABLES, partition_by=["shift"], shifts=listed)

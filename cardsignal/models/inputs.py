@@ -41,7 +41,7 @@ class FeatureLayout:
 
     def assemble(self, matrix: DataFrame) -> DataFrame:
         """Gather the features of a matrix that has a ``fold`` column into one array."""
-        rows = matrix.withColumn("values", F.expr(model_values(self.extras)))
+        rows = matrix.withColumn("values", F.expr(model_values(self.extras, "float")))
         if self.fold_rates is None:
             return rows.select(*CARD_COLUMNS, "values")
         rated = with_rate_arrays(rows.drop(*OUTLIER_RATES), self.fold_rates)

@@ -17,9 +17,14 @@ HOT_KEYS = 10_000
 HOT_KEY_ROWS = 1_000
 
 
+def card_keys(rows: DataFrame) -> list[str]:
+    """What tells cards apart: their id and, in a table of several snapshots, the ``shift``."""
+    return [name for name in ("shift", "card_id") if name in rows.columns]
+
+
 def join_on_card(cards: DataFrame, *others: DataFrame) -> DataFrame:
     """Left-join tables that have at most one row per card, and so cannot be skewed."""
-    return reduce(lambda left, right: left.join(right, "card_id", "left"), others, cards)
+    return reduce(lambda left, right: left.join(right, card_keys(right), "left"), others, cards)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def snapshot(log: DataFrame, shift: int) -> DataFrame:
     authorised ones of ``new_merchant_purchases``.
     """
     replayed = new_merchant_purchases(log, [shift]) if shift < 0 else None
-    return as_of(timeline(log, replayed), shift)
+    return snapshots(timeline(log, replayed), [shift]).drop("shift")
 
 
 def timeline(log: DataFrame, replayed: DataFrame | None) -> DataFrame:
@@ -86,14 +86,19 @@ def timeline(log: DataFrame, replayed: DataFrame | None) -> DataFrame:
     return own.unionByName(earlier.withColumn("segment", F.lit(NEW)))
 
 
-def as_of(rows: DataFrame, shift: int) -> DataFrame:
-    """One snapshot of a ``timeline``. It is a filter, so it keeps any partitioning by card."""
-    if shift > 0:
-        raise ValueError(f"A shift is 0 or negative, not {shift}.")
-    if shift == 0:
-        return rows.where("shift = 0").drop("shift")
-    taken = rows.where(f"shift = {shift} OR ({in_segment(HISTORY)} AND month_lag <= {shift})")
-    return taken.drop("shift").withColumn("month_lag", F.col("month_lag") - shift)
+def snapshots(rows: DataFrame, shifts: Sequence[int]) -> DataFrame:
+    """Several snapshots of a ``timeline`` from one scan of it, tagged by ``shift``."""
+    if max(shifts) > 0:
+        raise ValueError(f"A shift is 0 or negative, not {max(shifts)}.")
+    members = {
+        shift: f"shift = {shift} OR ({in_segment(HISTORY)} AND month_lag <= {shift})"
+        for shift in shifts
+    }
+    tags = ", ".join(only_if(condition, str(shift)) for shift, condition in members.items())
+    tagged = rows.where(" OR ".join(members.values())).withColumn(
+        "shift", F.expr(f"explode(array({tags}))") if len(members) > 1 else F.lit(shifts[0])
+    )
+    return tagged.where("shift IS NOT NULL").withColumn("month_lag", F.expr("month_lag - shift"))
 
 
 def snapshot_totals(log: DataFrame, shifts: Sequence[int]) -> DataFrame:

@@ -22,7 +22,7 @@ from cardsignal.models.tasks import IS_TEST_CARD, OUTLIER, OUTLIER_RANK, task_fo
 from cardsignal.operators.folds import FOLD_COUNT, FOLD_SEED, deal_folds
 from cardsignal.operators.wide import union_all
 from cardsignal.schemas import CARD_KEY
-from cardsignal.session import together
+from cardsignal.session import concurrently, together
 
 
 def train_loyalty_model(
@@ -119,7 +119,7 @@ def boosted_outlier_classifier(
         outcome.store_predictions()
         return _outlier_rows(outcome, "probability").select(F.lit(model).alias("preset"), "*")
 
-    return union_all(store.for_each(classify, BOOSTERS))
+    return union_all(concurrently(spark, classify, BOOSTERS))
 
 
 def forest_outlier_classifier(

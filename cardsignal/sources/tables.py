@@ -41,10 +41,6 @@ class Tables:
             return read_csv(self.spark, path, TABLES[name])
         return self.spark.read.schema(ddl(TABLES[name])).parquet(path)
 
-    def size(self, name: str) -> int:
-        """The bytes in a table's files."""
-        return self._files.size(self.path(name))
-
     def version(self, names: Sequence[str]) -> str:
         """A text that changes with the tables' files. Each table is listed once; no row is read."""
         for name in names:

@@ -4,8 +4,7 @@ import os
 
 import pytest
 
-from cardsignal.features import store
-from cardsignal.operators import colocation, joins
+from cardsignal.operators import joins
 from cardsignal.session import build_session
 from tests import made_up
 
@@ -18,6 +17,12 @@ STRAINED_SETTINGS = {
 }
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -36,9 +41,6 @@ def strained_spark(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "HOT_KEYS", 2)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
-    monkeypatch.setattr(store, "LARGE_HISTORY_BYTES", 0)
-    monkeypatch.setattr(colocation, "HOT_CARDS", 2)
-    monkeypatch.setattr(colocation, "HOT_CARD_ROWS", 2)
     earlier = {name: spark.conf.get(name) for name in STRAINED_SETTINGS}
     for name, value in STRAINED_SETTINGS.items():
         spark.conf.set(name, value)
@@ -49,17 +51,17 @@ def strained_spark(spark, monkeypatch):
 
 @pytest.fixture(scope="session")
 def tiny_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

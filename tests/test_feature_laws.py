@@ -70,7 +70,7 @@ def test_drift_of_every_feature_equals_a_direct_comparison(strained_spark, awkwa
     cards = matrix.to_pandas()
     expected = {}
     for name in FEATURE_NAMES:
-        values = cards[name].fillna(1e10).to_numpy(np.float32)
+        values = cards[name].fillna(1e10).to_numpy(np.float64)
         at_most = np.less_equal.outer(values, values)
         gaps = at_most[cards.is_train].mean(axis=0) - at_most[~cards.is_train].mean(axis=0)
         expected[name] = np.abs(gaps).max()

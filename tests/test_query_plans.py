@@ -4,12 +4,12 @@ import re
 
 import pytest
 
-from cardsignal.features import dates, matrix, merchants, recurring
-from cardsignal.operators.colocation import split_by_card
-from cardsignal.operators.snapshots import ALL_SHIFTS, as_of, new_merchant_purchases, timeline
-from cardsignal.plans import audits, cards, profiles, replay, runs, stacking, timing
+from cardsignal.features import dates, matrix, recurring
+from cardsignal.operators.snapshots import ALL_SHIFTS, MODEL_SHIFTS, new_merchant_purchases
+from cardsignal.plans import audits, cards, matrices, profiles, replay, runs, stacking, timing
 from cardsignal.sources.deliveries import accepted_rows, parse_lines
 from cardsignal.sources.tables import Tables
+from cardsignal.sources.workspace import Commit
 
 NEVER = re.compile(r"Python|CartesianProduct|NestedLoopJoin|collect_list")
 
@@ -53,14 +53,23 @@ def test_no_purchase_is_shuffled_before_it_is_aggregated(tables, features):
     assert ("Exchange", "FileScan") not in zip(steps, steps[1:])
 
 
-def test_colocated_cards_need_no_further_shuffle(tables):
-    shifted = timeline(tables.log, new_merchant_purchases(tables.log, [-2]))
-    with split_by_card(shifted) as (ordinary, hot):
-        assert hot.select("card_id").distinct().count() == 2
-        families = [recurring.recurring_amounts, merchants.merchant_profile, dates.date_spans]
-        for describe in [*families, lambda log: dates.gaps_per_card(log, ("day",))]:
-            above_the_cache = plan_of(describe(as_of(ordinary, -2))).split("InMemoryRelation")[0]
-            assert "Exchange" not in above_the_cache
+def test_five_shifts_scan_the_history_no_more_often_than_one(tables, monkeypatch):
+    write, plans = Commit.write, []
+
+    def watched(commit, rows, *table, **options):
+        plans.append(plan_of(rows))
+        write(commit, rows, *table, **options)
+
+    def scans(shifts):
+        plans.clear()
+        matrices.shifted_feature_matrices(tables.spark, tables.folder, shifts=shifts)
+        assert not any("InMemory" in plan for plan in plans)
+        # A subquery is printed with its plans from before and after adaptive execution.
+        listed = re.findall("FileScan.*historical_transactions", "\n".join(plans))
+        return len(listed) - 1
+
+    monkeypatch.setattr(Commit, "write", watched)
+    assert scans(MODEL_SHIFTS) == scans([-1]) <= 9
 
 
 def test_the_merchant_profile_is_computed_once_for_its_two_uses(tables):

@@ -4,13 +4,11 @@ from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
-from unittest.mock import Mock
 
 import pytest
 
 from cardsignal.features.monthly_spend import MonthlySpend
 from cardsignal.features.store import FeatureStore
-from cardsignal.operators.colocation import split_by_card
 from cardsignal.operators.small import small_frame
 from cardsignal.plans import cards, ingest, ingest_sql, matrices, replay
 from cardsignal.session import CHECKPOINT_SETTING, shared_folder
@@ -145,13 +143,6 @@ def test_a_backfill_computes_only_the_missing_shifts(spark, tiny_data, workspace
         assert store.entry("feature_matrix", shift=shift).latest().serial == 1
 
 
-def test_a_large_backfill_splits_its_log_once(strained_spark, tiny_data, monkeypatch):
-    split = Mock(wraps=split_by_card)
-    monkeypatch.setattr("cardsignal.features.store.split_by_card", split)
-    matrices.shifted_feature_matrices(strained_spark, tiny_data, shifts=[0, -1])
-    assert split.call_count == 1
-
-
 def test_recompute_replaces_only_its_own_entry(spark, tiny_data, workspace):
     store = FeatureStore(spark, tiny_data, workspace)
     for count in (3, 5):

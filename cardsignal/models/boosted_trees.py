@@ -1,0 +1,55 @@
+"""Looking at a fitted MLlib booster as of each of its rounds, without fitting it again."""
+
+import math
+import re
+
+from pyspark.ml import Model
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from cardsignal.models.tasks import METRICS, Task
+from cardsignal.operators.small import collect_small, small_frame
+
+# The AUC of cards that are all of one class.
+UNDEFINED_AUC = 0.5
+
+
+def scores_by_round(model: Model, rows: DataFrame, task: Task) -> list[float]:
+    """The task's metric on labelled rows after each round."""
+    if task.metric == "rmse":
+        return [math.sqrt(error) for error in model.evaluateEachIteration(rows, "squared")]
+    scores = METRICS[task.metric](_staged_predictions(model, rows), ["tree"])
+    filled = scores.fillna(UNDEFINED_AUC, [task.metric])
+    return [row[task.metric] for row in collect_small(filled, ["tree"])]
+
+
+def first_trees(spark: SparkSession, model: Model, count: int) -> Model:
+    """The model as it stood after so many rounds."""
+    fitted, arrays = model._java_obj, spark._jvm.java.util.Arrays
+    trees, weights = arrays.copyOf(fitted.trees(), count), arrays.copyOf(fitted.treeWeights(), count)
+    shape = [model.numFeatures, *([model.numClasses] if hasattr(model, "numClasses") else [])]
+    construct = getattr(spark._jvm, fitted.getClass().getName())
+    return model._copyValues(type(model)(construct(model.uid, trees, weights, *shape)))
+
+
+def _staged_predictions(model: Model, rows: DataFrame) -> DataFrame:
+    """Each card's sum over the trees up to each ``tree``, which ranks cards as the model's output."""
+    # MLlib lists a tree's leaves in the order in which it numbers them.
+    listings = re.split(r"Tree \d+ \(weight", model.toDebugString)[1:]
+    leaf_values = [
+        (tree, [weight * float(value) for value in re.findall(r"Predict: (\S+)", listing)])
+        for tree, (weight, listing) in enumerate(zip(model.treeWeights, listings, strict=True))
+    ]
+    values = small_frame(rows.sparkSession, leaf_values, "tree int, values array<double>")
+    so_far = Window.partitionBy("card_id", "is_train").orderBy("tree")
+    reached = F.posexplode(vector_to_array("leaves")).alias("tree", "leaf")
+    return (
+        model.transform(rows, {model.leafCol: "leaves"})
+        .select("card_id", "is_train", "label", "leaves")
+        .repartition("card_id")
+        .select("card_id", "is_train", "label", reached)
+        .join(F.broadcast(values), "tree")
+        .withColumn("gain", F.expr("values[int(leaf)]"))
+        .select("tree", "card_id", "label", F.sum("gain").over(so_far).alias("prediction"))
+    )

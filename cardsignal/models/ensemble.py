@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from statistics import fmean
+from threading import BoundedSemaphore
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -18,6 +19,9 @@ from cardsignal.sources.workspace import Commit
 
 RATES = "outlier_rates"
 
+# Each running fit caches its cards. This limit holds over all folds, models and shifts together.
+FITS_AT_ONCE = BoundedSemaphore(10)
+
 
 class Importance(NamedTuple):
     """One feature's share of each fold model's gain, and its rank from 1."""
@@ -39,15 +43,18 @@ class FoldEnsemble:
 
     @classmethod
     def fit(cls, data: TrainingData, learner: Learner, task: Task, seed: int) -> "FoldEnsemble":
-        """Fit all folds side by side, each as a distributed MLlib job."""
+        """Fit the folds side by side, each as a distributed MLlib job."""
         if task.metric not in learner.metrics:
             raise ValueError(f"{type(learner).__name__} cannot learn the task {task.name!r}.")
 
-        def fit_fold(fold: int) -> FoldModel:
-            train, valid = data.split(fold, task, learner.log_scale)
-            return learner.fit(train, valid, task, seed + fold)
+        def fit_fold(fitter: Learner, fold: int) -> FoldModel:
+            with FITS_AT_ONCE:
+                return fitter.fit(*data.split(fold, task, fitter.log_scale), task, seed + fold)
 
-        models = concurrently(data.rows.sparkSession, fit_fold, range(data.folds))
+        models = [fit_fold(learner, 0)] if learner.needs_scout else []
+        informed = learner.informed_by(models[0]) if models else learner
+        remaining = range(len(models), data.folds)
+        models += concurrently(data.rows.sparkSession, lambda n: fit_fold(informed, n), remaining)
         return cls(task, data.layout, learner.log_scale, models)
 
     def with_fold_outputs(self, rows: DataFrame, column: str) -> DataFrame:
@@ -97,6 +104,7 @@ class FoldEnsemble:
             folds=len(self.models),
             features=self.layout.names,
             extras=self.layout.extras,
+            kind=self.layout.kind,
             log_scale=self.log_scale,
         )
         if self.layout.fold_rates is not None:
@@ -112,7 +120,7 @@ class FoldEnsemble:
         """Read saved models back, refusing those that were trained on another set of features."""
         notes = commit.notes
         rates = commit.read(RATES) if RATES in commit.tables else None
-        layout = FeatureLayout(rates, notes["extras"])
+        layout = FeatureLayout(rates, notes["extras"], notes.get("kind", "float"))
         if tuple(notes["features"]) != layout.names:
             raise ValueError(f"The models in {commit.folder} expect other features.")
         models = concurrently(

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from cardsignal.evaluation.importances import BOTTOM_FEATURES, TOP_FEATURES
 from cardsignal.features.store import FeatureStore
 from cardsignal.models.ensemble import FoldEnsemble
-from cardsignal.models.inputs import FeatureLayout, TrainingData
+from cardsignal.models.inputs import TASK_ROWS, FeatureLayout, TrainingData
 from cardsignal.models.learners import Learner
 from cardsignal.models.tasks import LOYALTY, Scores, Task
-from cardsignal.operators.folds import FOLD_COUNT, FOLD_SEED, with_folds
+from cardsignal.operators.folds import FOLD_COUNT, FOLD_SEED, with_folds, with_query_groups
 from cardsignal.operators.small import small_frame
 from cardsignal.session import cut_lineage, together
 from cardsignal.sources.predictions import PredictionStore, Run, write_submission
@@ -32,10 +32,13 @@ def training_data(
     seed: int = FOLD_SEED,
     matrix: DataFrame | None = None,
     extras: Sequence[str] = (),
+    ranks: bool = False,
+    task_rows: int = TASK_ROWS,
 ) -> TrainingData:
     """The stored matrix of a shift, on the stored folds and with outlier rates for each fold.
 
-    Another ``matrix`` may be given that has the ``extras`` as further feature columns.
+    Another ``matrix`` may be given that has the ``extras`` as further feature columns. For a
+    task that ``ranks``, the cards' ids are numbered into query groups once for all folds.
     """
     rows, rates, cards = together(
         store.spark,
@@ -44,7 +47,9 @@ def training_data(
         lambda: store.encoded_cards().count(),
     )
     folded = with_folds(rows, store.folds(folds, seed))
-    return TrainingData.of(folded, FeatureLayout(rates, tuple(extras)), folds, cards)
+    if ranks:
+        folded = with_query_groups(folded, store.folds(folds, seed), folds)
+    return TrainingData.of(folded, FeatureLayout(rates, tuple(extras)), folds, cards, task_rows)
 
 
 @dataclass(frozen=True)
@@ -58,6 +63,7 @@ class Experiment:
     dataset: str = DATASET
     folds: int = FOLD_COUNT
     seed: int = FOLD_SEED
+    task_rows: int = TASK_ROWS
 
     @property
     def tags(self) -> dict[str, Any]:
@@ -72,7 +78,15 @@ class Experiment:
     @property
     def settings(self) -> str:
         """Everything else that shapes its predictions."""
-        return f"{self.learner} label={self.task.label} folds={self.folds} seed={self.seed}"
+        dealing = f"folds={self.folds} seed={self.seed} task_rows={self.task_rows}"
+        return f"{self.learner} label={self.task.label} {dealing}"
+
+    def data(
+        self, store: FeatureStore, matrix: DataFrame | None = None, extras: Sequence[str] = ()
+    ) -> TrainingData:
+        """The ``training_data`` that it needs."""
+        dealing = self.shift, self.folds, self.seed
+        return training_data(store, *dealing, matrix, extras, self.task.ranks, self.task_rows)
 
     def produced(self, run: Run, store: FeatureStore) -> bool:
         """Whether a stored run is this experiment on the store's present data."""
@@ -81,8 +95,7 @@ class Experiment:
 
     def run(self, store: FeatureStore, data: TrainingData | None = None) -> "Outcome":
         """Cross-validate and report. Experiments on the same shift and folds can share ``data``."""
-        data = data or training_data(store, self.shift, self.folds, self.seed)
-        outcome = self.cross_validate(store, data)
+        outcome = self.cross_validate(store, data or self.data(store))
         outcome.report()
         return outcome
 
@@ -109,7 +122,7 @@ class Outcome:
         if curves := [model.curve for model in self.ensemble.models if model.curve]:
             findings["best_rounds"] = [curve.best_round for curve in curves]
             findings["mean_best_round"] = sum(findings["best_rounds"]) / len(curves)
-            findings["mean_best_loss"] = sum(min(curve.valid) for curve in curves) / len(curves)
+            findings["mean_best_score"] = sum(curve.best_score for curve in curves) / len(curves)
 
         importances = self.ensemble.importances()
         means = [(row.feature, row.mean_importance) for row in importances]

@@ -18,8 +18,7 @@ CARD_COLUMNS = (*IDENTITY, "fold")
 FIRST_RATE = FEATURE_NAMES.index(next(iter(OUTLIER_RATES)))
 
 # Training scans its rows once per tree level, so tasks should be neither tiny nor beyond memory.
-MIN_TASK_ROWS = 10_000
-MAX_TASK_ROWS = 200_000
+TASK_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -28,11 +27,13 @@ class FeatureLayout:
 
     The matrix's outlier rates have seen every label. Given ``fold_rates``, a rate table with one
     rate per fold, each fold's model reads rates that leave its own fold out, when it trains and
-    when it predicts. ``extras`` are further columns to use as features.
+    when it predicts. ``extras`` are further columns to use as features. Values of the ``kind``
+    float take half the room, and hide last digits that depend on the order of a sum.
     """
 
     fold_rates: DataFrame | None = None
     extras: Sequence[str] = ()
+    kind: str = "float"
 
     @property
     def names(self) -> tuple[str, ...]:
@@ -41,11 +42,12 @@ class FeatureLayout:
 
     def assemble(self, matrix: DataFrame) -> DataFrame:
         """Gather the features of a matrix that has a ``fold`` column into one array."""
-        rows = matrix.withColumn("values", F.expr(model_values(self.extras, "float")))
+        rows = matrix.withColumn("values", F.expr(model_values(self.extras, self.kind)))
+        kept = [*CARD_COLUMNS, "values", *({"groups"} & set(matrix.columns))]
         if self.fold_rates is None:
-            return rows.select(*CARD_COLUMNS, "values")
+            return rows.select(*kept)
         rated = with_rate_arrays(rows.drop(*OUTLIER_RATES), self.fold_rates)
-        return rated.select(*CARD_COLUMNS, "values", *OUTLIER_RATES)
+        return rated.select(*kept, *OUTLIER_RATES)
 
     def assemble_unseen(self, matrix: DataFrame) -> DataFrame:
         """``assemble`` for cards that no model was trained on, and that so have no fold."""
@@ -72,22 +74,32 @@ class TrainingData:
     folds: int
 
     @classmethod
-    def of(cls, matrix: DataFrame, layout: FeatureLayout, folds: int, cards: int) -> "TrainingData":
-        """Assemble a matrix of about so many ``cards`` once, for all folds and models.
-
-        MLlib samples rows by their position. Storing them in a fixed order makes training
-        repeatable, and gives a task that is run again after a failure the same sample.
+    def of(
+        cls,
+        matrix: DataFrame,
+        layout: FeatureLayout,
+        folds: int,
+        cards: int,
+        task_rows: int = TASK_ROWS,
+    ) -> "TrainingData":
+        """Assemble a matrix of so many ``cards`` once, for all folds and models.
+
+        MLlib samples rows by their partition and position. So they are stored in a fixed order, in
+        partitions of about ``task_rows``. The same cards, seed and ``task_rows`` then give the same
+        models on any cluster, and a task that is run again after a failure draws the same sample.
         """
-        cores = matrix.sparkSession.sparkContext.defaultParallelism
-        fewest, most = math.ceil(cards / MAX_TASK_ROWS), math.ceil(cards / MIN_TASK_ROWS)
-        tasks = max(fewest, min(cores, most), 1)
+        tasks = max(math.ceil(cards / task_rows), 1)
         rows = layout.assemble(matrix).repartition(tasks, "card_id")
         return cls(cut_lineage(rows.sortWithinPartitions("card_id", "is_train")), layout, folds)
 
     def split(self, fold: int, task: Task, log_scale: bool = False) -> tuple[DataFrame, DataFrame]:
-        """The labelled cards outside and inside a fold, with their ``label`` and ``features``."""
+        """The labelled cards outside and inside a fold, with their ``label`` and ``features``.
+
+        For a task that ranks, the matrix must have had ``groups``, which give their ``group_no``.
+        """
+        group = [F.col("groups")[fold].alias("group_no")] if task.ranks else []
         features = self.layout.vector(fold, log_scale).alias("features")
         labelled = self.rows.where(f"({task.label}) IS NOT NULL").select(
-            "card_id", "is_train", "fold", task.label_column(), features
+            "card_id", "is_train", "fold", task.label_column(), features, *group
         )
         return labelled.where(f"fold != {fold}"), labelled.where(f"fold = {fold}")

@@ -3,7 +3,7 @@
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import ClassVar
 
 from pyspark.ml import Estimator, Model, PipelineModel
@@ -13,22 +13,32 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsignal.models.boosted_trees import first_trees, scores_by_round
 from cardsignal.models.tasks import Task
-from cardsignal.operators.folds import TRAIN_GROUPS, VALID_GROUPS, with_query_groups
 from cardsignal.operators.wide import aggregate
 
-# With early stopping, the first attempt boosts for this many times the patience.
+# With early stopping, the first attempt boosts for this many times the patience. Later folds open
+# with a margin over the round at which the first fold stopped.
 OPENING_PATIENCES = 4
+OPENING_MARGIN = 1.5
 
 
 @dataclass(frozen=True)
 class Curve:
-    """The loss after each round up to where boosting stopped: RMSE, or log loss for classes."""
+    """The task's metric after each round up to where boosting stopped.
+
+    Only the RMSE is also taken on the ``train`` cards, since the other metrics would sort them all.
+    """
 
     train: list[float]
     valid: list[float]
     best_round: int
 
+    @property
+    def best_score(self) -> float:
+        """The validation score of the best round."""
+        return self.valid[self.best_round - 1]
+
 
 @dataclass(frozen=True)
 class FoldModel:
@@ -54,6 +64,15 @@ class Learner(ABC):
     def fit(self, train: DataFrame, valid: DataFrame, task: Task, seed: int) -> FoldModel:
         """Learn ``label`` from ``features``. Only early stopping may look at the ``valid`` rows."""
 
+    @property
+    def needs_scout(self) -> bool:
+        """Whether one fold should go first, so that the others can be ``informed_by`` it."""
+        return False
+
+    def informed_by(self, scout: FoldModel) -> "Learner":
+        """A learner that fits the same models with less work."""
+        return self
+
 
 @dataclass(frozen=True)
 class Boosting(Learner):
@@ -62,9 +81,9 @@ class Boosting(Learner):
     To rank, each card is weighted by the number of positive-negative pairs that it has in its query
     group. Its squared error then bounds that of all those pairs, none of which has to be formed.
 
-    With a ``patience``, boosting stops once so many rounds have not lowered the validation loss,
-    and the model of the best round is kept. That round is chosen on the fold that is later scored,
-    which makes the score slightly optimistic.
+    With a ``patience``, boosting stops once so many rounds have not improved the task's metric on
+    the validation cards, and the model of the best round is kept. That round is chosen on the fold
+    that is later scored, which makes the score slightly optimistic.
     """
 
     trees: int
@@ -75,6 +94,7 @@ class Boosting(Learner):
     feature_share: float
     bins: int = 32
     patience: int | None = None
+    opening_rounds: int | None = field(default=None, repr=False, compare=False)
 
     metrics = ("rmse", "auc", "ndcg")
     bounds = {
@@ -84,39 +104,44 @@ class Boosting(Learner):
         "feature_share": (0.5, 1.0),
     }
 
+    @property
+    def needs_scout(self) -> bool:
+        return self.patience is not None and OPENING_PATIENCES * self.patience < self.trees
+
+    def informed_by(self, scout: FoldModel) -> Learner:
+        return replace(self, opening_rounds=math.ceil(OPENING_MARGIN * len(scout.curve.valid)))
+
     def fit(self, train: DataFrame, valid: DataFrame, task: Task, seed: int) -> FoldModel:
         if task.ranks:
-            train = _with_pair_weights(train, TRAIN_GROUPS)
+            train = with_pair_weights(train)
         if self.patience is None:
             return _tree_model(self._estimator(task, self.trees, seed).fit(train))
         if valid.isEmpty():
             raise ValueError("Early stopping needs at least one card in every fold.")
-        if task.ranks:
-            valid = _with_pair_weights(valid, VALID_GROUPS)
         return self._fit_until_stopped(train, valid, task, seed)
 
     def _fit_until_stopped(
         self, train: DataFrame, valid: DataFrame, task: Task, seed: int
     ) -> FoldModel:
-        """Double the budget of rounds until it contains the stop, then fit to the best round.
+        """Double the budget of rounds until it contains the stop, then cut back to the best round.
 
-        MLlib can neither continue a model nor shorten one. But its rounds depend only on the rows
-        and the seed, so a longer or shorter fit repeats the same trees.
+        MLlib cannot continue a model. But its rounds depend only on the rows and the seed, so a
+        longer fit repeats the same trees, and the opening budget changes only the work.
         """
-        rounds = min(OPENING_PATIENCES * self.patience, self.trees)
+        rounds = min(self.opening_rounds or OPENING_PATIENCES * self.patience, self.trees)
         while True:
             model = self._estimator(task, rounds, seed).fit(train)
-            losses = _losses(model, valid, task)
+            scores = scores_by_round(model, valid, task)
+            losses = scores if task.metric == "rmse" else [-score for score in scores]
             best = best_round(losses, self.patience)
             end = best + self.patience
             if end <= rounds or rounds == self.trees:
                 break
             rounds = min(2 * rounds, self.trees)
 
-        curve = Curve(_losses(model, train, task)[:end], losses[:end], best)
-        if best < rounds:
-            model = self._estimator(task, best, seed).fit(train)
-        return _tree_model(model, curve)
+        fit = scores_by_round(model, train, task) if task.metric == "rmse" else []
+        curve = Curve(fit[:end], scores[:end], best)
+        return _tree_model(first_trees(train.sparkSession, model, best), curve)
 
     def _estimator(self, task: Task, rounds: int, seed: int) -> Estimator:
         # MLlib fits twice the residual in each round, so half the step gives the usual shrinkage.
@@ -212,21 +237,14 @@ def best_round(losses: Sequence[float], patience: int) -> int:
     return best + 1
 
 
-def _with_pair_weights(cards: DataFrame, groups: int) -> DataFrame:
-    """Add how many ``pairs`` a card forms with the other class of its query group, at least 1."""
-    grouped = with_query_groups(cards, groups)
-    partners = aggregate(grouped, ["group_no", "label"], {"pairs": "count(*)"})
+def with_pair_weights(cards: DataFrame) -> DataFrame:
+    """Add how many ``pairs`` a card forms with the other class of its ``group_no``, at least 1."""
+    partners = aggregate(cards, ["group_no", "label"], {"pairs": "count(*)"})
     of_other_class = partners.withColumn("label", 1 - F.col("label"))
     # Two rows per group at most.
-    paired = grouped.join(F.broadcast(of_other_class), ["group_no", "label"], "left")
+    paired = cards.join(F.broadcast(of_other_class), ["group_no", "label"], "left")
     return paired.fillna({"pairs": 1})
 
 
-def _losses(model: Model, rows: DataFrame, task: Task) -> list[float]:
-    if task.classes:
-        return list(model.evaluateEachIteration(rows))
-    return [math.sqrt(error) for error in model.evaluateEachIteration(rows, "squared")]
-
-
 def _tree_model(model: Model, curve: Curve | None = None) -> FoldModel:
     return FoldModel(PipelineModel([model]), model.featureImportances.toArray().tolist(), curve)

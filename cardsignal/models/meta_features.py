@@ -23,7 +23,7 @@ META_COLUMNS = {2: ["meta_probability"], 4: META_TASKS[4].outputs}
 
 
 def meta_features(
-    store: FeatureStore, classes: int, size: str = "quick", seed: int = META_SEED
+    store: FeatureStore, classes: int, size: str = "full", seed: int = META_SEED
 ) -> DataFrame:
     """The stored ``META_COLUMNS`` of every card, with the ``label`` and ``fold`` behind them."""
     if classes not in META_TASKS:
@@ -40,7 +40,7 @@ def meta_features(
 
 
 def matrix_with_meta_features(
-    store: FeatureStore, classes: int, size: str = "quick", seed: int = META_SEED, shift: int = 0
+    store: FeatureStore, classes: int, size: str = "full", seed: int = META_SEED, shift: int = 0
 ) -> DataFrame:
     """The stored feature matrix with the ``META_COLUMNS`` joined on as further features."""
 

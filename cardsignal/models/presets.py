@@ -9,7 +9,8 @@ from cardsignal.models.ranker import PairwiseRanker
 BOOSTERS = ("boost_a", "boost_b")
 MAX_ROUNDS = 65_535
 
-# Production settings. A depth of 30 is the most that MLlib allows.
+# Production settings. MLlib holds a model in one process, so the forest's depth bounds its size:
+# at most 511 nodes per tree, however many cards there are.
 FULL = {
     "boost_a": Boosting(
         trees=MAX_ROUNDS,
@@ -29,14 +30,14 @@ FULL = {
         feature_share=0.76,
         patience=PATIENCE,
     ),
-    "forest": Forest(trees=3_000, depth=30, leaf_rows=1),
+    "forest": Forest(trees=3_000, depth=8, leaf_rows=5),
     "reg_forest": RegularizedForest(trees=100),
     "ranker": PairwiseRanker(),
 }
 
 # Fewer, shallower trees and larger steps. They still learn from every card and every feature.
 QUICK = {
-    "boost_a": replace(FULL["boost_a"], trees=8, step=0.3, depth=3, leaf_rows=50, patience=None),
+    "boost_a": replace(FULL["boost_a"], trees=8, step=0.3, depth=3, patience=None),
     "boost_b": replace(FULL["boost_b"], trees=8, step=0.25, depth=2, patience=None),
     "forest": replace(FULL["forest"], trees=20, depth=5, leaf_rows=10, bins=16),
     "reg_forest": replace(FULL["reg_forest"], trees=20),
@@ -50,7 +51,7 @@ QUICK_TUNING = {model: {"trees": 4} for model in BOOSTERS}
 SIZES = {"full": FULL, "quick": QUICK}
 
 
-def preset(model: str, size: str = "quick", **settings: float | None) -> Learner:
+def preset(model: str, size: str = "full", **settings: float | None) -> Learner:
     """A named learner in one of the ``SIZES``, ``adjusted`` by any ``settings``."""
     if size not in SIZES:
         raise ValueError(f"Unknown size {size!r}; choose from {sorted(SIZES)}.")
@@ -59,6 +60,12 @@ def preset(model: str, size: str = "quick", **settings: float | None) -> Learner
     return adjusted(SIZES[size][model], **settings)
 
 
+def stopping_preset(model: str, size: str = "full", **settings: float | None) -> Learner:
+    """A ``preset`` that stops early at any size, if it is a booster."""
+    quickly = QUICK_STOPPING if size == "quick" and model in BOOSTERS else {}
+    return adjusted(preset(model, size, **quickly), **settings)
+
+
 def adjusted(learner: Learner, **settings: float | None) -> Learner:
     """The learner with those of the ``settings`` changed that are not ``None``."""
     given = {name: value for name, value in settings.items() if value is not None}

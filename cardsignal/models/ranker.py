@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from cardsignal.models.learners import FoldModel, Learner
 from cardsignal.models.tasks import Task
-from cardsignal.operators.folds import TRAIN_GROUPS, with_query_groups
 from cardsignal.operators.small import collect_small, small_frame
 
 log = logging.getLogger(__name__)
@@ -38,7 +37,6 @@ class PairwiseRanker(Learner):
     the cards and not with the pairs. ``penalty`` is the L2 strength on standardised features.
     """
 
-    groups: int = TRAIN_GROUPS
     penalty: float = 1.0
 
     metrics = ("ndcg",)
@@ -47,7 +45,7 @@ class PairwiseRanker(Learner):
 
     def fit(self, train: DataFrame, valid: DataFrame, task: Task, seed: int) -> FoldModel:
         scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True).fit(train)
-        grouped = with_query_groups(scaler.transform(train).drop("features"), self.groups)
+        grouped = scaler.transform(train).drop("features")
         centres, contrasts = _describe_groups(grouped)
         deviation = F.zip_with(vector_to_array("scaled"), "centre", lambda own, mean: own - mean)
         deviations = grouped.join(F.broadcast(centres), ["group_no", "label"]).select(

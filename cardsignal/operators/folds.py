@@ -43,9 +43,11 @@ def with_folds(cards: DataFrame, folds: DataFrame) -> DataFrame:
     return joined.withColumn("fold", F.expr("IF(is_train, fold, NULL)"))
 
 
-def with_query_groups(cards: DataFrame, groups: int) -> DataFrame:
-    """Cut one set of train cards into near-equal groups by ``card_id``."""
-    return with_even_groups(with_position(cards, ["is_train"], ["card_id"]), groups)
+def with_query_groups(cards: DataFrame, folds: DataFrame, count: int) -> DataFrame:
+    """Add ``groups``: for each of ``count`` folds, the number of a train card's query group."""
+    numbers = [F.max(F.when(F.col("fold") == fold, F.col("group_no"))) for fold in range(count)]
+    grouped = query_groups(folds, range(count)).groupBy("card_id")
+    return cards.join(grouped.agg(F.array(*numbers).alias("groups")), "card_id", "left")
 
 
 def query_groups(

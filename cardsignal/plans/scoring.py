@@ -11,7 +11,7 @@ from cardsignal.sources.workspace import Workspace
 
 
 def saved_model_scoring(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, size: str = "quick"
+    spark: SparkSession, data_dir: str, workspace: str | None = None, size: str = "full"
 ) -> DataFrame:
     """Save fold models, load them from their files, and score the test cards with both copies.
 

@@ -2,7 +2,7 @@
 
 A train card gets the output of the model that was fitted without its fold, and a test card the
 mean of all fold models. Every job reports its fold scores and importances to the log and to the
-workspace. ``size`` picks the ``quick`` or the ``full`` settings of ``models.presets``.
+workspace. ``size`` picks the ``full`` or the ``quick`` settings of ``models.presets``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,7 @@ def train_loyalty_model(
     shift: int = 0,
     folds: int = FOLD_COUNT,
     seed: int = FOLD_SEED,
-    size: str = "quick",
+    size: str = "full",
     rounds: int | None = None,
     meta_classes: int | None = None,
     dataset: str = DATASET,
@@ -54,7 +54,7 @@ def train_loyalty_model(
     data = None
     if meta_classes:
         matrix = matrix_with_meta_features(store, meta_classes, size, shift=shift)
-        data = training_data(store, shift, folds, seed, matrix, META_COLUMNS[meta_classes])
+        data = experiment.data(store, matrix, META_COLUMNS[meta_classes])
 
     outcome = experiment.run(store, data)
     if save:
@@ -72,7 +72,7 @@ def shifted_boosted_regression(
     spark: SparkSession,
     data_dir: str,
     workspace: str | None = None,
-    size: str = "quick",
+    size: str = "full",
     shift: int = -2,
 ) -> DataFrame:
     """Boost on data cut off early, so that the model has to learn from older behaviour."""
@@ -83,7 +83,7 @@ def shifted_boosted_regression(
 
 
 def forest_regression(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, size: str = "quick"
+    spark: SparkSession, data_dir: str, workspace: str | None = None, size: str = "full"
 ) -> DataFrame:
     """Predict each card's loyalty score with a random forest."""
     experiment = Experiment("forest", preset("forest", size))
@@ -94,7 +94,7 @@ def regularized_forest(
     spark: SparkSession,
     data_dir: str,
     workspace: str | None = None,
-    size: str = "quick",
+    size: str = "full",
     label: str = "target",
 ) -> DataFrame:
     """Predict loyalty with a shallow forest whose leaf values are penalised.
@@ -108,7 +108,7 @@ def regularized_forest(
 
 
 def boosted_outlier_classifier(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, size: str = "quick"
+    spark: SparkSession, data_dir: str, workspace: str | None = None, size: str = "full"
 ) -> DataFrame:
     """Each card's probability of being an outlier, by both boosting presets on the same folds."""
     store = FeatureStore(spark, data_dir, workspace)
@@ -123,7 +123,7 @@ def boosted_outlier_classifier(
 
 
 def forest_outlier_classifier(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, size: str = "quick"
+    spark: SparkSession, data_dir: str, workspace: str | None = None, size: str = "full"
 ) -> DataFrame:
     """Each card's probability of being an outlier, by a random forest."""
     experiment = Experiment("forest", preset("forest", size), OUTLIER)
@@ -137,7 +137,7 @@ def outlier_ranker(spark: SparkSession, data_dir: str, workspace: str | None = N
 
 
 def boosted_outlier_ranker(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, size: str = "quick"
+    spark: SparkSession, data_dir: str, workspace: str | None = None, size: str = "full"
 ) -> DataFrame:
     """Like ``outlier_ranker``, with boosted trees in place of a linear score."""
     experiment = Experiment("boost_a", preset("boost_a", size), OUTLIER_RANK)
@@ -145,7 +145,7 @@ def boosted_outlier_ranker(
 
 
 def adversarial_validation(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, size: str = "quick"
+    spark: SparkSession, data_dir: str, workspace: str | None = None, size: str = "full"
 ) -> DataFrame:
     """Test for drift by learning to tell test cards from train cards.
 
@@ -157,7 +157,8 @@ def adversarial_validation(
     matrix, folds, count = together(
         spark, store.matrix, lambda: deal_folds(cards, "is_train"), cards.count
     )
-    data = TrainingData.of(matrix.join(folds, CARD_KEY), FeatureLayout(), FOLD_COUNT, count)
+    unchanged = FeatureLayout(kind="double")
+    data = TrainingData.of(matrix.join(folds, CARD_KEY), unchanged, FOLD_COUNT, count)
     outcome = Experiment("boost_a", preset("boost_a", size), IS_TEST_CARD).run(store, data)
 
     aucs = F.lit([outcome.scores.by_fold.get(fold) for fold in range(FOLD_COUNT)])
@@ -171,7 +172,7 @@ def outlier_meta_feature(
     data_dir: str,
     workspace: str | None = None,
     recompute: bool = False,
-    size: str = "quick",
+    size: str = "full",
     seed: int = META_SEED,
 ) -> DataFrame:
     """Store a forest's out-of-fold outlier probability, and join it to the matrix as a feature."""
@@ -185,7 +186,7 @@ def target_bin_meta_features(
     data_dir: str,
     workspace: str | None = None,
     recompute: bool = False,
-    size: str = "quick",
+    size: str = "full",
     seed: int = META_SEED,
 ) -> DataFrame:
     """Store a forest's out-of-fold probabilities of the four loyalty bands as features.

@@ -1,10 +1,14 @@
 """Properties of the learners and of cross-validation."""
 
+import time
 from dataclasses import replace
+from itertools import product
 from random import Random
+from threading import BoundedSemaphore
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -20,8 +24,11 @@ from cardsignal.models.ranker import PairwiseRanker
 from cardsignal.models.tasks import LOYALTY, OUTLIER, OUTLIER_RANK, Task
 from cardsignal.operators.folds import with_folds
 from cardsignal.operators.small import small_frame
+from cardsignal.session import concurrently
+from tests import brute_force
 
-SHORT = preset("boost_a", trees=3)
+SHORT = preset("boost_a", "quick", trees=3, leaf_rows=50)
+CARDS_IN_GROUPS = "n int, group_no int, label double"
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +38,7 @@ def store(spark, sample_data):
 
 @pytest.fixture(scope="module")
 def data(store):
-    return training_data(store)
+    return training_data(store, ranks=True)
 
 
 def predict_from(matrix):
@@ -71,7 +78,7 @@ def test_a_label_dealt_at_random_cannot_be_learned(store, data):
 
 @pytest.mark.parametrize("task", [LOYALTY, OUTLIER], ids=lambda task: task.name)
 def test_early_stopping_extends_its_budget_until_patience_runs_out(data, task, monkeypatch):
-    learner = preset("boost_a", trees=40, patience=2, step=0.5, depth=2)
+    learner = replace(SHORT, trees=40, patience=2, step=0.5, depth=2)
     train, valid = data.split(0, task)
     monkeypatch.setattr(learners, "OPENING_PATIENCES", 1)
     stepwise = learner.fit(train, valid, task, 0).curve
@@ -83,7 +90,7 @@ def test_early_stopping_extends_its_budget_until_patience_runs_out(data, task, m
 
 @pytest.mark.parametrize("task", [LOYALTY, OUTLIER, OUTLIER_RANK], ids=lambda task: task.name)
 def test_a_stopped_model_equals_one_boosted_to_its_best_round(data, task):
-    learner = preset("boost_a", trees=40, patience=2, step=1.6, depth=2)
+    learner = replace(SHORT, trees=40, patience=2, step=1.6, depth=2)
     train, valid = data.split(0, task)
     stopped = learner.fit(train, valid, task, 0)
     assert stopped.curve.best_round < learner.trees
@@ -111,22 +118,110 @@ def test_mllib_accepts_the_full_presets(data, model):
     assert sum(fitted.importances) == pytest.approx(1)
 
 
+@pytest.mark.parametrize(
+    ("model", "size", "expected"),
+    [
+        ("boost_a", "full", (0.005, 9, 150, 0.88, "0.88")),
+        ("boost_b", "full", (0.01, 7, 50, 0.67, "0.76")),
+        ("boost_a", "quick", (0.3, 3, 150, 0.88, "0.88")),
+        ("boost_b", "quick", (0.25, 2, 50, 0.67, "0.76")),
+    ],
+)
+def test_fitted_boosters_have_their_presets_settings(data, model, size, expected):
+    [fitted] = preset(model, size, trees=2).fit(*data.split(0, LOYALTY), LOYALTY, 0).pipeline.stages
+    names = ("maxDepth", "minInstancesPerNode", "subsamplingRate", "featureSubsetStrategy")
+    assert (2 * fitted.getStepSize(), *map(fitted.getOrDefault, names)) == expected
+    assert preset(model) == FULL[model]
+
+
+def test_the_number_of_cores_does_not_change_predictions(store, monkeypatch):
+    experiment, results = Experiment("boost_a", SHORT, task_rows=300), []
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        data = experiment.data(store)
+        assert data.rows.rdd.getNumPartitions() == 4
+        predictions = experiment.cross_validate(store, data).predictions
+        results.append(dict(predictions.select("card_id", "prediction").collect()))
+    assert results[0] == pytest.approx(results[1])
+    assert "task_rows=300" in experiment.settings
+
+
+def test_later_folds_reach_the_same_curves_in_fewer_rounds(data, monkeypatch):
+    estimator, budgets, curves, totals = learners.Boosting._estimator, [], [], []
+
+    def counted(learner, task, rounds, seed):
+        budgets.append(rounds)
+        return estimator(learner, task, rounds, seed)
+
+    monkeypatch.setattr(learners.Boosting, "_estimator", counted)
+    monkeypatch.setattr(learners, "OPENING_PATIENCES", 1)
+    learner = replace(SHORT, trees=12, patience=3, step=0.1, depth=1)
+    for scouting in (True, False):
+        monkeypatch.setattr(learners.Boosting, "needs_scout", scouting)
+        models = FoldEnsemble.fit(data, learner, LOYALTY, 0).models
+        curves.append([score for model in models for score in model.curve.valid])
+        totals.append(sum(budgets))
+        budgets.clear()
+    assert curves[0] == pytest.approx(curves[1])
+    assert totals[0] < totals[1]
+
+
+def test_nested_runs_share_one_limit_on_fits(spark, data, monkeypatch):
+    running, seen = [], []
+
+    def slow_fit(*_):
+        running.append(1)
+        time.sleep(0.2)
+        seen.append(len(running))
+        running.pop()
+
+    monkeypatch.setattr("cardsignal.models.ensemble.FITS_AT_ONCE", BoundedSemaphore(2))
+    monkeypatch.setattr(learners.Boosting, "fit", slow_fit)
+    concurrently(spark, lambda seed: FoldEnsemble.fit(data, SHORT, LOYALTY, seed), range(3))
+    assert (len(seen), max(seen)) == (15, 2)
+
+
+def test_a_classifier_stops_on_its_auc(data):
+    train, valid = data.split(0, OUTLIER)
+    stopped = replace(SHORT, trees=6, patience=2).fit(train, valid, OUTLIER, 0)
+    scored = stopped.pipeline.transform(valid).select("label", OUTLIER.output_array()[0].alias("p"))
+    cards = scored.toPandas()
+    assert max(stopped.curve.valid) == pytest.approx(brute_force.auc(cards.label, cards.p))
+
+
+def test_the_boosted_ranker_weights_cards_by_their_pairs(spark):
+    random = Random(0)
+    cards = [(group, float(random.random() < 0.2)) for group, _ in product(range(4), range(30))]
+    pairs = [
+        sum(group == other_group and label != other for other_group, other in cards)
+        for group, label in cards
+    ]
+    rows = small_frame(spark, [(n, *card) for n, card in enumerate(cards)], CARDS_IN_GROUPS)
+    train = rows.withColumn("features", array_to_vector(F.array(F.lit(1.0))))
+    assert [row.pairs for row in learners.with_pair_weights(train).orderBy("n").collect()] == pairs
+
+    # Every pair has one card of each class, so a tree that cannot split predicts a half.
+    stump = replace(SHORT, trees=1, row_share=1.0).fit(train, train, OUTLIER_RANK, 0)
+    assert stump.pipeline.transform(train).first().prediction == pytest.approx(0.5)
+
+
 def test_the_ranker_equals_least_squares_over_all_pairs(spark):
     generator = np.random.default_rng(0)
     features = generator.normal(size=(50, 3))
     labels = (features[:, 0] + generator.normal(size=50) > 0.8) & (np.arange(50) >= 13)
-    rows = [(f"{n:02}", True, float(labels[n]), features[n]) for n in range(50)]
-    schema = "card_id string, is_train boolean, label double, x array<double>"
+    groups = np.array_split(np.arange(50), 4)
+    rows = [(no, float(labels[n]), features[n]) for no, group in enumerate(groups) for n in group]
+    schema = "group_no int, label double, x array<double>"
     train = small_frame(spark, rows, schema).withColumn("features", array_to_vector("x"))
 
     pairs = [
         features[positive] - features[negative]
-        for group in np.array_split(np.arange(50), 4)
+        for group in groups
         for positive in group[labels[group]]
         for negative in group[~labels[group]]
     ]
     expected = np.linalg.lstsq(np.array(pairs), np.ones(len(pairs)))[0]
-    fitted = PairwiseRanker(groups=4, penalty=0.0).fit(train, train, OUTLIER_RANK, 0)
+    fitted = PairwiseRanker(penalty=0.0).fit(train, train, OUTLIER_RANK, 0)
     scaler, regression = fitted.pipeline.stages
     assert regression.coefficients.toArray() / scaler.std.toArray() == pytest.approx(expected)
 

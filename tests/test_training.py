@@ -1,5 +1,6 @@
 """The training jobs cover every card, beat a constant, and leave behind what they promise."""
 
+import inspect
 import math
 from collections import Counter
 from pathlib import Path
@@ -26,7 +27,11 @@ def shared(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def run(spark, sample_data, shared):
-    return lambda job, **options: job(spark, sample_data, shared.root, **options).toPandas()
+    def run_quickly(job, **options):
+        size = {"size": "quick"} if "size" in inspect.signature(job).parameters else {}
+        return job(spark, sample_data, shared.root, **size | options).toPandas()
+
+    return run_quickly
 
 
 @pytest.fixture(scope="module")

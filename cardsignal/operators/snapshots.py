@@ -154,17 +154,26 @@ def first_time_visits(
     )
 
 
-def without_known_pairs(purchases: DataFrame, known: DataFrame) -> DataFrame:
-    """The purchases whose card and merchant are not among the distinct ``known`` pairs.
+def known_among(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """Add to distinct pairs of card and merchant whether each ``is_known``.
 
-    The known pairs are first cut down to those that occur, so a small batch of purchases does not
-    have them all shuffled.
+    The pairs go into hash tables that the distinct ``known`` ones are streamed past. If those are
+    stored in buckets by pair, they are neither shuffled nor sorted.
     """
-    pairs = aggregate(purchases, PAIR, {"visits": "count(*)"})
-    met = known.join(pairs, list(PAIR), "left_semi").withColumn("is_known", F.lit(True))
-    flags = cut_lineage(pairs.join(met, list(PAIR), "left"))
+    marked = known.withColumn("is_known", F.lit(True))
+    return pairs.hint("shuffle_hash").join(marked, list(PAIR), "left").fillna({"is_known": False})
+
+
+def with_known_flag(purchases: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``is_known``: whether the card and merchant are among the distinct ``known`` pairs."""
+    flags = cut_lineage(known_among(aggregate(purchases, PAIR, {"visits": "count(*)"}), known))
     flagged = join_lookup(purchases, flags, PAIR, weight="visits")
-    return flagged.where("is_known IS NULL").select(*purchases.columns)
+    return flagged.select(*purchases.columns, "is_known")
+
+
+def without_known_pairs(purchases: DataFrame, known: DataFrame) -> DataFrame:
+    """The purchases whose card and merchant are not among the distinct ``known`` pairs."""
+    return with_known_flag(purchases, known).where("NOT is_known").drop("is_known")
 
 
 def _follows(shift: int, horizon: int) -> str:

@@ -11,7 +11,8 @@ from cardsignal.functions.purchases import IS_AUTHORIZED
 from cardsignal.operators.prepare import decode_log, union_segments
 from cardsignal.operators.snapshots import HORIZON_MONTHS, PAIR, without_known_pairs
 from cardsignal.schemas import PURCHASE_TABLES
-from cardsignal.session import concurrently, together
+from cardsignal.session import concurrently
+from cardsignal.sources.buckets import bucketed
 from cardsignal.sources.deliveries import accepted_rows, parse_lines, rejected_lines
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import MAIN_TABLE, Workspace
@@ -70,24 +71,22 @@ def stream_new_merchant_purchases(
 ) -> DataFrame:
     """Pick out the authorised purchases after ``shift`` at merchants that are new to their card.
 
-    The known past is the history up to ``shift``. It is stored on the first run and stays fixed.
+    The known past is the history up to ``shift``. It is stored on the first run and stays fixed,
+    in buckets by card and merchant, so that only the batch moves in each join.
     """
     tables, store = Tables(spark, data_dir), Workspace(spark, workspace)
     past = tables.history.where(f"month_lag <= {shift}").select(*PAIR)
-    known, purchases = together(
-        spark,
-        lambda: store.entry("known_merchants", shift=shift).load_or_build(past.distinct),
-        lambda: _history_stream(tables, store),
-    )
+    purchases = _history_stream(tables, store)
     in_horizon = f"month_lag > {shift} AND month_lag <= {shift + HORIZON_MONTHS}"
     candidates = purchases.where(f"{IS_AUTHORIZED} AND {in_horizon}").selectExpr(
         *PAIR, "month_lag", "purchase_date", f"{as_decimal('cents')} AS amount"
     )
-    picked = append_stream(
-        candidates,
-        store.entry("streamed_new_merchant_purchases", shift=shift),
-        lambda batch: {MAIN_TABLE: without_known_pairs(batch, known)},
-    )
+    with bucketed(store.entry("known_pairs", shift=shift), past.distinct(), PAIR) as known:
+        picked = append_stream(
+            candidates,
+            store.entry("streamed_new_merchant_purchases", shift=shift),
+            lambda batch: {MAIN_TABLE: without_known_pairs(batch, known)},
+        )
     return picked.read()
 
 

@@ -5,11 +5,18 @@ import re
 import pytest
 
 from cardsignal.features import dates, matrix, recurring
-from cardsignal.operators.snapshots import ALL_SHIFTS, MODEL_SHIFTS, new_merchant_purchases
+from cardsignal.operators.snapshots import (
+    ALL_SHIFTS,
+    MODEL_SHIFTS,
+    PAIR,
+    known_among,
+    new_merchant_purchases,
+)
 from cardsignal.plans import audits, cards, matrices, profiles, replay, runs, stacking, timing
+from cardsignal.sources.buckets import bucketed
 from cardsignal.sources.deliveries import accepted_rows, parse_lines
 from cardsignal.sources.tables import Tables
-from cardsignal.sources.workspace import Commit
+from cardsignal.sources.workspace import Commit, Workspace
 
 NEVER = re.compile(r"Python|CartesianProduct|NestedLoopJoin|collect_list")
 
@@ -72,6 +79,13 @@ def test_five_shifts_scan_the_history_no_more_often_than_one(tables, monkeypatch
     assert scans(MODEL_SHIFTS) == scans([-1]) <= 9
 
 
+def test_known_pairs_in_buckets_are_neither_shuffled_nor_sorted(tables):
+    pairs = tables.log.select(*PAIR).distinct()
+    with bucketed(Workspace(tables.spark).entry("pairs"), pairs, PAIR) as known:
+        plan = plan_of(known_among(pairs, known))
+    assert plan.count("Exchange") == 1 and "Sort" not in plan and "Bucketed: true" in plan
+
+
 def test_the_merchant_profile_is_computed_once_for_its_two_uses(tables):
     assert plan_of(profiles.favourite_merchants(tables.spark, tables.folder)).count("FileScan") == 2
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsignal.features import dates
 from cardsignal.features.cards import first_activation
-from cardsignal.features.gaps import GROUP, STATISTICS, gap_statistics
+from cardsignal.features.gaps import STATISTICS, gap_statistics
 from cardsignal.functions.conditional import only_if
 from cardsignal.functions.purchases import HISTORY, in_segment
 from cardsignal.operators.wide import aggregate, project
@@ -56,4 +56,4 @@ def global_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
 def _gaps(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     statistics = gap_statistics(Tables(spark, data_dir).log, [kind])
     names = ["gaps", *(f"gap_{statistic}" for statistic in STATISTICS)]
-    return project(statistics, GROUP, {name: f"{kind}_{name}" for name in names})
+    return project(statistics, ["card_id", "segment"], {name: f"{kind}_{name}" for name in names})

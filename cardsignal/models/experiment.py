@@ -1,12 +1,14 @@
 """A training run from start to finish: its data, its cross-validation and what it leaves behind."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from cardsignal.evaluation.importances import BOTTOM_FEATURES, TOP_FEATURES
+from cardsignal.features.population import Population
 from cardsignal.features.store import FeatureStore
 from cardsignal.models.ensemble import FoldEnsemble
 from cardsignal.models.inputs import TASK_ROWS, FeatureLayout, TrainingData
@@ -14,7 +16,9 @@ from cardsignal.models.learners import Learner
 from cardsignal.models.tasks import LOYALTY, Scores, Task
 from cardsignal.operators.folds import FOLD_COUNT, FOLD_SEED, with_folds, with_query_groups
 from cardsignal.operators.small import small_frame
-from cardsignal.session import cut_lineage, together
+from cardsignal.operators.wide import union_all
+from cardsignal.schemas import TABLES, ddl
+from cardsignal.session import concurrently, cut_lineage, together
 from cardsignal.sources.predictions import PredictionStore, Run, write_submission
 from cardsignal.sources.workspace import Entry
 
@@ -132,7 +136,7 @@ class Outcome:
         self.store.workspace.report("training", findings, details, **self.experiment.tags)
 
     def store_predictions(self) -> Run:
-        """Put the out-of-fold and test predictions into the prediction store as a new run."""
+        """Put the predictions, curves and importances into the prediction store as a new run."""
         run = Run.now(
             **self.experiment.tags,
             settings=self.experiment.settings,
@@ -141,14 +145,14 @@ class Outcome:
         rows = self.predictions.selectExpr(
             f"{run.run_id}L AS run_id", "is_train", "card_id", "fold", "prediction"
         )
-        PredictionStore(self.store.workspace).save([run], rows)
+        PredictionStore(self.store.workspace).save([run], rows, **self._logs(run.run_id))
         return run
 
     def save_models(self) -> Entry:
-        """Save the fold models with the run's tags; ``FoldEnsemble.load`` reads the commit back."""
-        entry = self._entry("models")
+        """Save the fold models with the run's tags and with the ``Population`` they learned from."""
+        entry, population = self._entry("models"), Population.of(self.store, self.experiment.shift)
         with entry.commit(**self.experiment.tags, settings=self.experiment.settings) as commit:
-            self.ensemble.save(commit)
+            concurrently(commit.spark, lambda part: part.save(commit), [self.ensemble, population])
         return entry
 
     def write_importances(self) -> DataFrame:
@@ -164,5 +168,20 @@ class Outcome:
         test = self.predictions.where("NOT is_train")
         return write_submission(self._entry("submissions"), template, test)
 
+    def _logs(self, run_id: int) -> dict[str, DataFrame]:
+        """Those of ``validation_curves`` and ``fold_importances`` that the models have."""
+        parts = {"validation_curves": [], "fold_importances": []}
+
+        def add(name: str, fold: int, rows: Iterable[Sequence]) -> None:
+            if keyed := [(run_id, fold, *row) for row in rows]:
+                parts[name].append(small_frame(self.store.spark, keyed, ddl(TABLES[name])))
+
+        for fold, model in enumerate(self.ensemble.models):
+            add("fold_importances", fold, zip(self.ensemble.layout.names, model.importances))
+            if curve := model.curve:
+                rounds = range(1, len(curve.valid) + 1)
+                add("validation_curves", fold, zip_longest(rounds, curve.train, curve.valid))
+        return {name: union_all(folds).coalesce(1) for name, folds in parts.items() if folds}
+
     def _entry(self, name: str) -> Entry:
         return self.store.workspace.entry(name, **self.experiment.tags)

@@ -42,9 +42,11 @@ def card_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.card_coverage(sources).drop("train_rows", "test_rows", "template_rows")
 
 
-def prediction_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_coverage_audit(
+    spark: SparkSession, data_dir: str, runs_in: str | None = None
+) -> DataFrame:
     """Whether each stored run has exactly one usable prediction for every train and test card."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, runs_in)
     return audits.prediction_coverage(tables.read("model_runs"), tables.predictions, tables.cards)
 
 

@@ -33,7 +33,11 @@ adversarial_validation = _quick(training.adversarial_validation)
 outlier_meta_feature = _quick(training.outlier_meta_feature)
 target_bin_meta_features = _quick(training.target_bin_meta_features)
 saved_model_scoring = _quick(scoring.saved_model_scoring)
+score_with_saved_models = _quick(scoring.score_with_saved_models)
 learned_feature_importance = _quick(selection.learned_feature_importance)
 early_stopped_boosting = _quick(selection.early_stopped_boosting)
+early_stopped_outlier_models = _quick(selection.early_stopped_outlier_models)
+tuned_run_submission = _quick(selection.tuned_run_submission)
 tune_and_train = _quick(selection.tune_and_train)
+train_evaluate_stack = _quick(ensemble.train_evaluate_stack)
 shift_ensemble_submission = _quick(ensemble.shift_ensemble_submission)

@@ -1,6 +1,7 @@
 """Jobs that store, export and score what earlier training runs left behind.
 
 A run is scored on the train cards for which it has a finite prediction. Repeated rows count once.
+The runs are those of the data folder or, with ``runs_in``, those that jobs stored in that workspace.
 """
 
 from collections.abc import Sequence
@@ -25,10 +26,10 @@ SCORES_OUTLIERS = "task IN ('classification', 'rank')"
 
 
 def prediction_store_latest(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession, data_dir: str, workspace: str | None = None, runs_in: str | None = None
 ) -> DataFrame:
     """Put all runs' predictions in the store, and read back the newest run of each set of tags."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, runs_in)
     store = PredictionStore(Workspace(spark, workspace))
     store.save(collect_runs(tables.read("model_runs")), tables.predictions.distinct())
     tags = ["task", "model", "dataset", "shift", "saved_at"]
@@ -37,13 +38,13 @@ def prediction_store_latest(
 
 
 def base_model_submissions(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession, data_dir: str, workspace: str | None = None, runs_in: str | None = None
 ) -> DataFrame:
     """Fill the submission template for each run with test predictions, one CSV folder per run.
 
     The cards that a run leaves without a value are stored beside the files and counted in a report.
     """
-    tables, store = Tables(spark, data_dir), Workspace(spark, workspace)
+    tables, store = Tables(spark, data_dir, runs_in), Workspace(spark, workspace)
     predictions = of_runs(tables.test_predictions, collect_runs(tables.read("model_runs")))
     run_ids = F.lit(distinct_values(predictions, "run_id")).cast("array<bigint>")
     template = tables.read("submission_template")
@@ -59,9 +60,11 @@ def base_model_submissions(
     return submissions
 
 
-def regression_cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_cv_summary(
+    spark: SparkSession, data_dir: str, runs_in: str | None = None
+) -> DataFrame:
     """Every regression run's RMSE per fold, with their mean and spread and the pooled RMSE."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, runs_in)
     catalog = tables.read("model_runs").where(SCORES_LOYALTY)
     per_fold = metrics.rmse(_scored(tables, collect_runs(catalog), "target"), RUN_FOLD)
     return per_fold.join(catalog, "run_id").selectExpr(
@@ -76,34 +79,36 @@ def regression_cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def outlier_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_auc(spark: SparkSession, data_dir: str, runs_in: str | None = None) -> DataFrame:
     """Every outlier classifier's and ranker's exact AUC per fold, with their mean."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, runs_in)
     runs = collect_runs(tables.read("model_runs").where(SCORES_OUTLIERS))
     return metrics.roc_auc(_scored(tables, runs, "outlier"), RUN_FOLD).selectExpr(
         *RUN_FOLD, "cards", "positives AS outliers", "auc", f"avg(auc) {OVER_RUN} AS mean_auc"
     )
 
 
-def approx_outlier_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_outlier_auc(spark: SparkSession, data_dir: str, runs_in: str | None = None) -> DataFrame:
     """Every run's outlier AUC over all folds, to within 0.002; low loyalty counts as high risk."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, runs_in)
     runs = collect_runs(tables.read("model_runs"))
     risk = F.col("prediction") * _direction(runs)
     scored = _scored(tables, runs, "outlier").withColumn("prediction", risk)
     return metrics.estimated_auc(scored, ["run_id"]).withColumnRenamed("positives", "outliers")
 
 
-def outlier_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_ndcg(spark: SparkSession, data_dir: str, runs_in: str | None = None) -> DataFrame:
     """How well every classifier and ranker puts outliers first in each fold, by NDCG at 5."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, runs_in)
     runs = collect_runs(tables.read("model_runs").where(SCORES_OUTLIERS))
     return metrics.ndcg(_scored(tables, runs, "outlier"), RUN_FOLD)
 
 
-def best_iteration(spark: SparkSession, data_dir: str, patience: int = PATIENCE) -> DataFrame:
+def best_iteration(
+    spark: SparkSession, data_dir: str, patience: int = PATIENCE, runs_in: str | None = None
+) -> DataFrame:
     """From stored training logs, the round at which each run's folds should have stopped."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, runs_in)
     runs = collect_runs(tables.read("model_runs"))
     to_loss = -_direction(runs)
     curves = of_runs(tables.read("validation_curves"), runs).where("valid_score IS NOT NULL")
@@ -118,16 +123,22 @@ def best_iteration(spark: SparkSession, data_dir: str, patience: int = PATIENCE)
     )
 
 
-def mean_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_importance(spark: SparkSession, data_dir: str, runs_in: str | None = None) -> DataFrame:
     """Every run's feature importances, averaged over the folds that list them, and ranked."""
-    return importances.with_importance_rank(_mean_importances(spark, data_dir), ["run_id"])
+    means = _mean_importances(spark, data_dir, runs_in)
+    return importances.with_importance_rank(means, ["run_id"])
 
 
 def importance_extremes(
-    spark: SparkSession, data_dir: str, top: int = TOP_FEATURES, bottom: int = BOTTOM_FEATURES
+    spark: SparkSession,
+    data_dir: str,
+    top: int = TOP_FEATURES,
+    bottom: int = BOTTOM_FEATURES,
+    runs_in: str | None = None,
 ) -> DataFrame:
     """Every run's most and least important features."""
-    return importances.extremes(_mean_importances(spark, data_dir), ["run_id"], top, bottom)
+    means = _mean_importances(spark, data_dir, runs_in)
+    return importances.extremes(means, ["run_id"], top, bottom)
 
 
 def _scored(tables: Tables, runs: Sequence[Run], label: str) -> DataFrame:
@@ -142,6 +153,6 @@ def _direction(runs: Sequence[Run]) -> Column:
     return F.when(F.col("run_id").isin(regressions), -1.0).otherwise(1.0)
 
 
-def _mean_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    per_fold = Tables(spark, data_dir).read("fold_importances")
+def _mean_importances(spark: SparkSession, data_dir: str, runs_in: str | None) -> DataFrame:
+    per_fold = Tables(spark, data_dir, runs_in).read("fold_importances")
     return importances.mean_importances(per_fold, ["run_id"])

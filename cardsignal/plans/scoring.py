@@ -2,13 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsignal.features.matrix import FEATURES
+from cardsignal.features.population import Population
 from cardsignal.features.store import FeatureStore
 from cardsignal.models.ensemble import FoldEnsemble, mean_output
 from cardsignal.models.experiment import DATASET, Experiment
 from cardsignal.models.presets import preset
-from cardsignal.session import together
+from cardsignal.operators.prepare import type_cards
+from cardsignal.operators.snapshots import snapshot
+from cardsignal.operators.wide import project
+from cardsignal.plans.training import train_loyalty_model
+from cardsignal.session import cut_lineage, together
+from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
 
+# The features that are shown beside the scores of later cards.
+SHOWN_FEATURES = {
+    "activation_days": "activation_days",
+    "triple_cards": "triple_cards",
+    "favourite_merchant_cards": "favourite_merchant_cards",
+    "his_count": f"bigint({FEATURES['his_count']})",
+}
+
 
 def saved_model_scoring(
     spark: SparkSession, data_dir: str, workspace: str | None = None, size: str = "full"
@@ -41,25 +56,37 @@ def saved_model_scoring(
 def score_with_saved_models(
     spark: SparkSession,
     data_dir: str,
-    trained_in: str,
     workspace: str | None = None,
+    prefix: str = "later_",
+    size: str = "full",
     model: str = "boost_a",
     task: str = "regression",
     shift: int = 0,
     dataset: str = DATASET,
 ) -> DataFrame:
-    """Score the test cards of any data folder with models saved earlier, without training.
+    """Score the test cards of a later data set with the fold models saved in the workspace.
 
-    ``trained_in`` is the workspace in which ``train_loyalty_model`` saved them under these tags.
-    Some features count cards or days across the whole folder, so it should hold the full
-    population and not only the cards to score.
+    The later tables are those whose names start with ``prefix``, which may be empty. Their features
+    use the date origins, counts and rates saved with the models, so no later card affects another.
+    Only if no models have these tags are they first trained, at this ``size``, on the folder's plain
+    tables. The predictions are also exported as CSV.
     """
+    store = Workspace(spark, workspace)
     tags = {"task": task, "model": model, "dataset": dataset, "shift": shift}
-    saved = Workspace(spark, trained_in).entry("models", **tags).latest()
-    if saved is None:
-        raise FileNotFoundError(f"{trained_in} holds no models tagged {tags}.")
+    if store.entry("models", **tags).latest() is None:
+        train_loyalty_model(spark, data_dir, store.root, size=size, **tags)
+    saved = store.entry("models", **tags).latest()
     ensemble = FoldEnsemble.load(saved)
     if ensemble.layout.extras:
         raise ValueError("These models need meta features, which exist only for their own cards.")
-    test = FeatureStore(spark, data_dir, workspace).feature_sets(shift).test
-    return ensemble.predict(ensemble.layout.assemble_unseen(test)).select("card_id", "prediction")
+
+    later = Tables(spark, data_dir, prefix=prefix)
+    cards = type_cards(later.read("test_cards"), is_train=False)
+    matrix = cut_lineage(Population.load(saved).matrix(cards, snapshot(later.log, shift)))
+    scores = cut_lineage(
+        ensemble.score_by_fold(matrix, "outputs").selectExpr(
+            "card_id", "flatten(outputs) AS fold_predictions", f"{mean_output('outputs')} AS prediction"
+        )
+    )
+    store.entry("later_predictions", **tags).export(scores.select("card_id", "prediction"))
+    return project(matrix, ["card_id"], SHOWN_FEATURES).join(scores, "card_id")

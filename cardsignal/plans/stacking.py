@@ -1,14 +1,18 @@
-"""Jobs that blend stored base runs: those marked ``in_stack`` in the run catalog."""
+"""Jobs that blend stored base runs: those marked ``in_stack`` in the run catalog.
+
+The runs are those of the data folder or, with ``runs_in``, those that jobs stored in that workspace.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsignal.functions.numbers import row_sum
+from cardsignal.models.experiment import DATASET
 from cardsignal.models.ridge import STACK_ALPHA, Moments, cross_validate_alphas, fold_moments
 from cardsignal.models.stack import BASE_MODELS, BaseModel, Stack, fit_stack, line_up
-from cardsignal.operators.small import small_frame
+from cardsignal.operators.small import distinct_values, small_frame
 from cardsignal.schemas import CARD_KEY
 from cardsignal.session import concurrently, cut_lineage, together
-from cardsignal.sources.predictions import Run, collect_runs, write_submission
+from cardsignal.sources.predictions import Run, collect_runs, newest, of_runs, write_submission
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
 
@@ -18,12 +22,12 @@ WORTH_COLUMNS = (
 )
 
 
-def meta_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def meta_matrix(spark: SparkSession, data_dir: str, runs_in: str | None = None) -> DataFrame:
     """The 13 base predictions of every card side by side, and how many of them are missing.
 
     Where several chosen runs fit a column, the one with the highest id fills it.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, runs_in)
     by_kind = {BaseModel(run.task, run.model, run.shift): run for run in _inputs(tables).values()}
     inputs = {name: by_kind.get(kind) for name, kind in BASE_MODELS.items()}
     cards = tables.cards.join(line_up(tables.predictions, inputs), CARD_KEY, "left")
@@ -31,9 +35,9 @@ def meta_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.selectExpr(*CARD_KEY, *inputs, f"int({missing}) AS missing_inputs")
 
 
-def ridge_alpha_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def ridge_alpha_grid(spark: SparkSession, data_dir: str, runs_in: str | None = None) -> DataFrame:
     """The stack's cross-validated RMSE for eleven ridge penalties, with the best one marked."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, runs_in)
     stack = _fit(tables, _inputs(tables), alpha=None)
     scores = stack.rmse_by_alpha if stack else {}
     rows = [(alpha, rmse, alpha == stack.alpha) for alpha, rmse in scores.items()]
@@ -41,10 +45,13 @@ def ridge_alpha_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ridge_stack_weights(
-    spark: SparkSession, data_dir: str, alpha: float | None = STACK_ALPHA
+    spark: SparkSession,
+    data_dir: str,
+    alpha: float | None = STACK_ALPHA,
+    runs_in: str | None = None,
 ) -> DataFrame:
     """The weight that the stack gives each base run, with its intercept and training error."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, runs_in)
     inputs = _inputs(tables)
     rows = []
     if stack := _fit(tables, inputs, alpha):
@@ -55,26 +62,30 @@ def ridge_stack_weights(
     return small_frame(spark, rows, schema)
 
 
-def stack_ablation(spark: SparkSession, data_dir: str, alpha: int = STACK_ALPHA) -> DataFrame:
+def stack_ablation(
+    spark: SparkSession, data_dir: str, alpha: int = STACK_ALPHA, runs_in: str | None = None
+) -> DataFrame:
     """What each base run is worth to the stack: the cross-validated RMSE with and without it.
 
     Weights cannot tell, because similar runs share theirs. A run whose ``rmse_gain`` is not
     positive need not be trained. With fewer than two folds there are no rows.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, runs_in)
     inputs = _inputs(tables)
     folds = fold_moments(_train_rows(tables, inputs), list(inputs))
     rows = [_worth(run, folds, slot, alpha) for slot, run in enumerate(inputs.values())]
     return small_frame(spark, filter(None, rows), WORTH_COLUMNS)
 
 
-def stack_candidates(spark: SparkSession, data_dir: str, alpha: int = STACK_ALPHA) -> DataFrame:
+def stack_candidates(
+    spark: SparkSession, data_dir: str, alpha: int = STACK_ALPHA, runs_in: str | None = None
+) -> DataFrame:
     """What each run outside the stack, such as a ranker, would be worth if it were added.
 
     Both RMSEs are taken on the ``cards`` that have all inputs and that run, so a run that stopped
     early is measured on few. A run whose cards lie in fewer than two folds has no row.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, runs_in)
     inputs, candidates = _inputs(tables), _inputs(tables, "NOT in_stack")
     train = cut_lineage(_train_rows(tables, inputs | candidates))
 
@@ -89,6 +100,7 @@ def stack_submission(
     data_dir: str,
     workspace: str | None = None,
     alpha: float | None = STACK_ALPHA,
+    runs_in: str | None = None,
 ) -> DataFrame:
     """Blend the chosen runs by ridge regression and write the final submission as CSV.
 
@@ -96,24 +108,60 @@ def stack_submission(
     fitted on and the second get no target. The weights and the cross-validated RMSE of every
     penalty are reported. An ``alpha`` of ``None`` takes the best of those penalties.
     """
-    tables, store = Tables(spark, data_dir), Workspace(spark, workspace)
+    tables = Tables(spark, data_dir, runs_in)
+    return _submit(tables, Workspace(spark, workspace), _inputs(tables), alpha)[0]
+
+
+def stack_stored_runs(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    dataset: str = DATASET,
+    alpha: float | None = STACK_ALPHA,
+    runs_in: str | None = None,
+) -> DataFrame:
+    """Stack the newest run of each task, model and shift that is tagged ``dataset``.
+
+    Runs without any prediction are passed over, and ``in_stack`` is ignored. Writes and reports like
+    ``stack_submission``, and also gives each template card its number of ``missing_inputs``.
+    """
+    tables = Tables(spark, data_dir, runs_in)
+    tagged = [run for run in collect_runs(tables.read("model_runs")) if run.dataset == dataset]
+    filled = distinct_values(of_runs(tables.predictions, tagged), "run_id")
+    runs = newest([run for run in tagged if run.run_id in filled])
+    inputs = {f"run_{run.run_id}": run for run in runs}
+    submission, gaps = _submit(tables, Workspace(spark, workspace), inputs, alpha, dataset=dataset)
+    return submission.join(gaps.where("NOT is_train"), "card_id", "left").selectExpr(
+        "card_id",
+        f"{len(inputs)} AS inputs",
+        "coalesce(array_size(missing_runs), 0) AS missing_inputs",
+        "target",
+    )
+
+
+def _submit(
+    tables: Tables, store: Workspace, inputs: dict[str, Run], alpha: float | None, **tags: str
+) -> tuple[DataFrame, DataFrame]:
+    """Fit, report and export a stack. Returns the submission and the cards that lack an input."""
     template = tables.read("submission_template")
-    inputs = _inputs(tables)
     cards = tables.train.select(*CARD_KEY, "target").unionByName(
         template.selectExpr("card_id", "false AS is_train", "double(NULL) AS target")
     )
     meta = cut_lineage(cards.join(line_up(tables.predictions, inputs), CARD_KEY, "left"))
 
-    stack, incomplete = together(
-        spark,
+    stack, gaps = together(
+        tables.spark,
         lambda: fit_stack(meta.where("is_train"), list(inputs), alpha),
-        lambda: store.entry("incomplete_stack_cards").replace(_incomplete(meta, inputs)).count(),
+        lambda: store.entry("incomplete_stack_cards", **tags).replace(_incomplete(meta, inputs)),
     )
-    store.report("stack", {"incomplete_cards": incomplete, **(stack.findings() if stack else {})})
+    labels = {name: run.label for name, run in inputs.items()}
+    findings = {"inputs": labels, "incomplete_cards": gaps.count()}
+    store.report("stack", findings | (stack.findings() if stack else {}), **tags)
 
     blend = stack.prediction if stack else "double(NULL)"
     blended = meta.where("NOT is_train").selectExpr("card_id", f"{blend} AS prediction")
-    return write_submission(store.entry("submissions", model="ridge_stack"), template, blended)
+    entry = store.entry("submissions", model="ridge_stack", **tags)
+    return write_submission(entry, template, blended), gaps
 
 
 def _inputs(tables: Tables, chosen: str = "in_stack") -> dict[str, Run]:

@@ -29,6 +29,13 @@ CARD = {"card_id": "string", "first_active_month": "string", **dict.fromkeys(ATT
 
 PURCHASE_TABLES = ("historical_transactions", "new_merchant_transactions")
 CARD_TABLES = ("train_cards", "test_cards")
+RUN_TABLES = (
+    "model_runs",
+    "oof_predictions",
+    "test_predictions",
+    "validation_curves",
+    "fold_importances",
+)
 
 # Other file names under which a table is found.
 ALIASES = {"train_cards": "train", "test_cards": "test", "submission_template": "sample_submission"}

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from cardsignal.operators.small import collect_small, small_frame
 from cardsignal.operators.wide import union_all
+from cardsignal.schemas import TABLES, ddl
 from cardsignal.sources.files import Files
-from cardsignal.sources.workspace import Commit, Entry, Workspace
+from cardsignal.sources.workspace import MAIN_TABLE, Commit, Entry, Workspace
 
 RUN_SCHEMA = (
     "run_id bigint, task string, model string, dataset string, shift int, saved_at timestamp_ntz"
@@ -56,6 +57,12 @@ def collect_runs(catalog: DataFrame) -> list[Run]:
     return [Run(*row) for row in collect_small(columns, ["run_id"])]
 
 
+def newest(runs: Sequence[Run]) -> list[Run]:
+    """The newest run for each set of tags; of two saved at the same time, the higher id."""
+    in_order = sorted(runs, key=lambda run: (run.saved_at, run.run_id))
+    return list({run.tags: run for run in in_order}.values())
+
+
 def of_runs(rows: DataFrame, runs: Sequence[Run]) -> DataFrame:
     """The rows of some runs. Unlike a join on so few keys, this filter reaches the file scan."""
     return rows.where(F.col("run_id").isin([run.run_id for run in runs]))
@@ -67,11 +74,13 @@ class PredictionStore:
     def __init__(self, workspace: Workspace):
         self._spark = workspace.spark
         self._entry = workspace.entry("predictions")
+        self._choice = workspace.entry("stacked_runs")
 
-    def save(self, runs: Sequence[Run], predictions: DataFrame) -> None:
+    def save(self, runs: Sequence[Run], predictions: DataFrame, **logs: DataFrame) -> None:
         """Store the runs in one pass. They replace earlier copies of the same runs, and no others.
 
-        A run without predictions is passed over, as are the predictions of other runs.
+        A run without predictions is passed over, as are the predictions of other runs. ``logs`` may
+        be the runs' ``validation_curves`` and ``fold_importances``.
         """
         labels = [(run.run_id, run.label) for run in runs]
         folders = small_frame(self._spark, labels, "run_id bigint, tags string")
@@ -79,6 +88,8 @@ class PredictionStore:
             commit.write(
                 predictions.join(F.broadcast(folders), "run_id"), partition_by=["tags", "run_id"]
             )
+            for name, rows in logs.items():
+                commit.write(rows, name)
             files = Files(self._spark, commit.folder)
             commit.notes["runs"] = [
                 asdict(run) | {"saved_at": run.saved_at.isoformat()}
@@ -86,23 +97,44 @@ class PredictionStore:
                 if files.exists(f"{commit.path()}/tags={run.label}/run_id={run.run_id}")
             ]
 
+    def choose_for_stack(self, runs: Sequence[Run]) -> None:
+        """Mark these runs as ``in_stack``. Until a choice is made, the ``latest_runs`` are."""
+        with self._choice.commit() as commit:
+            commit.notes["run_ids"] = [run.run_id for run in runs]
+
     def latest_runs(self) -> list[Run]:
-        """The newest run for each set of tags; of two saved at the same time, the higher id."""
-        runs = [run for run, _ in self._locations().values()]
-        runs.sort(key=lambda run: (run.saved_at, run.run_id))
-        return list({run.tags: run for run in runs}.values())
+        """The ``newest`` of the stored runs."""
+        return newest([run for run, _ in self._locations().values()])
+
+    def table(self, name: str) -> DataFrame:
+        """All stored runs in the form of one of the ``RUN_TABLES`` of a data folder."""
+        runs, columns = [run for run, _ in self._locations().values()], TABLES[name]
+        if name == "model_runs":
+            choice = self._choice.latest()
+            chosen = choice.notes["run_ids"] if choice else [run.run_id for run in newest(runs)]
+            rows = [(run.run_id, *run.tags, run.saved_at, run.run_id in chosen) for run in runs]
+            return small_frame(self._spark, rows, ddl(columns))
+        if name.endswith("predictions"):
+            side = "is_train" if name == "oof_predictions" else "NOT is_train"
+            return self.read(runs).where(side).select(*columns)
+        return union_all([small_frame(self._spark, [], ddl(columns)), *self._parts(runs, name)])
 
     def read(self, runs: Sequence[Run]) -> DataFrame:
         """The predictions of stored runs, with their tags. Other runs' folders are not opened."""
+        parts = [part.drop("tags") for part in self._parts(runs, MAIN_TABLE)]
+        rows = union_all([small_frame(self._spark, [], PREDICTION_SCHEMA), *parts])
+        catalog = [(run.run_id, *run.tags, run.saved_at) for run in runs]
+        return rows.join(F.broadcast(small_frame(self._spark, catalog, RUN_SCHEMA)), "run_id")
+
+    def _parts(self, runs: Sequence[Run], table: str) -> list[DataFrame]:
+        """The runs' rows of a table, from each commit that has some."""
         locations = self._locations()
         by_commit: dict[str, tuple[Commit, list[Run]]] = {}
         for run in runs:
             commit = locations[run.run_id][1]
-            by_commit.setdefault(commit.folder, (commit, []))[1].append(run)
-        parts = [of_runs(commit.read(), held).drop("tags") for commit, held in by_commit.values()]
-        rows = union_all([small_frame(self._spark, [], PREDICTION_SCHEMA), *parts])
-        catalog = [(run.run_id, *run.tags, run.saved_at) for run in runs]
-        return rows.join(F.broadcast(small_frame(self._spark, catalog, RUN_SCHEMA)), "run_id")
+            if table in commit.tables:
+                by_commit.setdefault(commit.folder, (commit, []))[1].append(run)
+        return [of_runs(commit.read(table), held) for commit, held in by_commit.values()]
 
     def _locations(self) -> dict[int, tuple[Run, Commit]]:
         """Every stored run by id, with the newest commit that holds it."""

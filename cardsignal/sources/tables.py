@@ -15,27 +15,37 @@ from cardsignal.operators.prepare import (
     union_cards,
     union_segments,
 )
-from cardsignal.schemas import ALIASES, CARD_TABLES, PURCHASE_TABLES, TABLES, ddl
+from cardsignal.schemas import ALIASES, CARD_TABLES, PURCHASE_TABLES, RUN_TABLES, TABLES, ddl
 from cardsignal.sources.csv_files import read_csv
 from cardsignal.sources.files import Files
+from cardsignal.sources.predictions import PredictionStore
+from cardsignal.sources.workspace import Workspace
 
 
 @dataclass
 class Tables:
-    """A folder that holds each table as ``<name>.parquet`` or ``<name>.csv``, file or folder."""
+    """A folder that holds each table as ``<name>.parquet`` or ``<name>.csv``, file or folder.
+
+    ``runs_in`` names a workspace whose stored runs stand in for the folder's run tables. A ``prefix``
+    before the file names selects another data set in the same folder.
+    """
 
     spark: SparkSession
     folder: str
+    runs_in: str | None = None
+    prefix: str = ""
     _versions: dict[str, str] = field(default_factory=dict, init=False, repr=False)
 
     def path(self, name: str) -> str:
         """Where a table lies. Parquet is preferred where both forms exist."""
-        stems = [name, ALIASES.get(name, name)]
+        stems = [self.prefix + name, self.prefix + ALIASES.get(name, name)]
         paths = [f"{self.folder}/{stem}.{form}" for stem in stems for form in ("parquet", "csv")]
         return next(filter(self._files.exists, paths), paths[0])
 
     def read(self, name: str) -> DataFrame:
         """One table with its declared columns."""
+        if self.runs_in and name in RUN_TABLES:
+            return PredictionStore(Workspace(self.spark, self.runs_in)).table(name)
         path = self.path(name)
         if path.endswith(".csv"):
             return read_csv(self.spark, path, TABLES[name])

@@ -9,6 +9,7 @@ import pytest
 from cardsignal.models.ridge import ALPHAS, Moments, fold_moments
 from cardsignal.operators.small import small_frame
 from cardsignal.plans import stacking
+from cardsignal.schemas import RUN_TABLES
 from cardsignal.sources.workspace import Workspace
 from tests import brute_force, made_up
 from tests.comparison import by_key
@@ -111,3 +112,26 @@ def test_moments_keep_their_precision_far_from_zero(spark):
     rows = [(number % 3, 1e9 + number, 2.0 * number) for number in range(30)]
     folds = fold_moments(small_frame(spark, rows, "fold int, x double, target double"), ["x"])
     assert Moments.pooled(folds).fit(1e-9).weights == pytest.approx([2])
+
+
+@pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
+def test_the_newest_runs_of_a_dataset_are_stacked(spark, request, data):
+    folder = request.getfixturevalue(data)
+    catalog, held_out, test, cards, template = (
+        pd.read_parquet(f"{folder}/{name}.parquet").drop_duplicates()
+        for name in (*RUN_TABLES[:3], "train_cards", "submission_template")
+    )
+    tagged = catalog[catalog.run_id.isin([*held_out.run_id, *test.run_id])].query("dataset == 'final'")
+    runs = tagged.sort_values(["saved_at", "run_id"]).groupby(["task", "model", "shift"]).run_id.last()
+
+    def side_by_side(rows, card_ids):
+        finite = rows[np.isfinite(rows.prediction)]
+        table = finite.pivot(index="card_id", columns="run_id", values="prediction")
+        return table.reindex(index=card_ids, columns=runs)
+
+    train, test = side_by_side(held_out, cards.card_id).dropna(), side_by_side(test, template.card_id)
+    weights, intercept = brute_force.ridge(train, cards.set_index("card_id").target[train.index], 5000)
+    result = stacking.stack_stored_runs(spark, folder).toPandas().set_index("card_id").loc[test.index]
+    assert set(result.inputs) == {len(runs)}
+    assert result.missing_inputs.tolist() == test.isna().sum(axis=1).tolist()
+    assert result.target.values == pytest.approx(test.values @ weights + intercept, nan_ok=True)

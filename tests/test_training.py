@@ -9,12 +9,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cardsignal.evaluation import metrics
 from cardsignal.features.matrix import FEATURE_NAMES
 from cardsignal.models.ensemble import FoldEnsemble
 from cardsignal.models.learners import Boosting
+from cardsignal.models.presets import preset
 from cardsignal.models.stack import BASE_MODELS
-from cardsignal.plans import cards, ensemble, scoring, selection, training
+from cardsignal.models.tuning import with_tuned_settings
+from cardsignal.plans import cards, ensemble, runs, scoring, selection, stacking, training
 from cardsignal.sources.predictions import PredictionStore
+from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
 from tests import brute_force
 
@@ -224,22 +228,100 @@ def test_saved_models_score_like_the_fitted_ones(run, train_cards):
     assert abs(result.mean_prediction.mean() - train_cards.target.mean()) < 2
 
 
-def test_own_runs_can_be_scored_again_and_stacked(spark, sample_data, run, shared):
+def test_own_runs_can_be_scored_again_and_stacked(run, shared):
     trained = [
         run(training.train_loyalty_model, model=model, rounds=2, dataset="own")
         for model in ("boost_b", "reg_forest")
     ]
-    scored = scoring.score_with_saved_models(
-        spark, sample_data, shared.root, model="reg_forest", dataset="own"
-    )
+    scored = run(scoring.score_with_saved_models, prefix="", model="reg_forest", dataset="own")
     test = trained[1][~trained[1].is_train]
-    assert dict(scored.collect()) == pytest.approx(dict(zip(test.card_id, test.prediction)))
+    expected = dict(zip(test.card_id, test.prediction))
+    assert dict(zip(scored.card_id, scored.prediction)) == pytest.approx(expected)
+
+    stacked = run(stacking.stack_stored_runs, dataset="own", runs_in=shared.root).dropna()
+    inputs = pd.concat([rows.set_index(["is_train", "card_id"]).prediction for rows in trained], axis=1)
+    targets = trained[0].query("is_train").set_index("card_id").target
+    train, test = (inputs.xs(side) for side in (True, False))
+    weights, intercept = brute_force.ridge(train.loc[targets.index], targets, 5000)
+    blend = test.loc[stacked.card_id].values @ weights + intercept
+    assert stacked.target.values == pytest.approx(blend) and set(stacked.inputs) == {2}
+    unused = run(stacking.stack_stored_runs, dataset="unused", runs_in=shared.root)
+    assert unused.target.isna().all() and set(unused.inputs) == {0}
+
+
+def test_later_cards_are_scored_from_the_saved_run_alone(run, sample_data, monkeypatch):
+    result = run(scoring.score_with_saved_models, dataset="earlier").set_index("card_id")
+    history = pd.read_parquet(f"{sample_data}/later_historical_transactions.parquet")
+    later_cards = pd.read_parquet(f"{sample_data}/later_test_cards.parquet").card_id
+    assert sorted(result.index) == sorted(later_cards)
+    assert result.prediction.values == pytest.approx(np.stack(result.fold_predictions).mean(axis=1))
+    by_card = history[history.card_id.isin(later_cards)].groupby("card_id")
+    assert result.his_count.dropna().to_dict() == by_card.size().to_dict()
+    means = result.prediction.groupby(by_card.month_lag.max() < 0).mean()
+    assert means[True] < means[False] - 1
+
+    read = Tables.read
+
+    def some_later_cards(tables, name):
+        assert tables.prefix == "later_"
+        return read(tables, name).where("card_id < 'C_4'")
+
+    monkeypatch.setattr(Tables, "read", some_later_cards)
+    few = run(scoring.score_with_saved_models, dataset="earlier").set_index("card_id")
+    assert 0 < len(few) < len(result)
+    pd.testing.assert_frame_equal(few, result.loc[few.index], check_dtype=False)
+
+
+def test_trained_runs_are_evaluated_and_stacked_from_the_store(run, shared, sample_data, monkeypatch):
+    result = run(ensemble.train_evaluate_stack, dataset="compared")
+    kind = ["task", "model", "shift"]
+    for (task, *_), fold in result.groupby([*kind, "fold"]):
+        score = brute_force.rmse(fold.target, fold.prediction)
+        if task == "classification":
+            score = brute_force.auc(fold.target < -33, fold.prediction)
+        assert fold[["fold_score", "best_score"]].values == pytest.approx(score)
+    assert result.query("task == 'classification'").fold_score.mean() > 0.7
+    assert all(relative_rmse(rows) < 1 for _, rows in result.query("task == 'regression'").groupby(kind))
+    assert set(result.top_feature) <= set(FEATURE_NAMES)
+    inputs = result.pivot(index="card_id", columns=kind, values="prediction").sort_index(axis=1)
+    weights, _ = brute_force.ridge(inputs, result.groupby("card_id").target.first(), 5000)
+    assert result.groupby(kind).weight.first().values == pytest.approx(weights)
+    assert runs.outlier_ndcg(shared.spark, sample_data, runs_in=shared.root).count() >= 5
 
-    stacked = run(ensemble.stack_stored_runs, dataset="own")
-    inputs = stacked.filter(like="run_")
-    assert inputs.sum().tolist() == pytest.approx([rows.prediction.sum() for rows in trained])
-    with pytest.raises(ValueError, match="unused"):
-        run(ensemble.stack_stored_runs, dataset="unused")
+    monkeypatch.delattr(FoldEnsemble, "fit")
+    fewer = run(ensemble.train_evaluate_stack, dataset="compared", stack=["regression:boost_b:-1"])
+    assert (fewer.weight.notna() == (fewer.model == "boost_b")).all()
+
+
+def test_outlier_models_stop_on_their_own_metric(spark, run, shared):
+    result = run(selection.early_stopped_outlier_models)
+    ranked = result.query("task == 'rank'").rename(columns={"outlier": "label"})
+    scored = spark.createDataFrame(ranked[["fold", "card_id", "label", "prediction"]])
+    ndcgs = dict(metrics.ndcg(scored, ["fold"]).select("fold", "ndcg").collect())
+    aucs = {"classification": [], "rank": []}
+    for (task, number), fold in result.sort_values("card_id").groupby(["task", "fold"]):
+        first = fold.iloc[0]
+        aucs[task].append(brute_force.auc(fold.outlier, fold.prediction))
+        assert first.best_score == pytest.approx(ndcgs[number] if task == "rank" else aucs[task][-1])
+        assert np.argmax(first.valid_scores) + 1 == first.best_round
+        assert len(first.valid_scores) == min(first.best_round + first.patience, first.max_rounds)
+        assert fold.valid_scores.notna().sum() == 1
+    assert np.mean(aucs["classification"]) > 0.7 and np.mean(aucs["rank"]) > 0.65
+    assert len(stored_run(shared, task="rank", model="boost_a_stopped")) > len(ranked)
+
+
+def test_a_tuned_run_is_submitted_and_its_settings_are_kept(run, shared, train_cards):
+    result = run(selection.tuned_run_submission, dataset="tuned", folds=3, seed=7)
+    train, first = result[result.is_train], result.iloc[0]
+    fold_rmses = [brute_force.rmse(f.target, f.prediction) for _, f in train.groupby("fold")]
+    assert (len(first.trial_rmse), len(fold_rmses)) == (7, 3)
+    assert np.mean(fold_rmses) == pytest.approx(min(first.trial_rmse))
+    assert min(first.trial_rmse) < 0.98 * train_cards.target.std(ddof=0)
+
+    submission = exported(shared.entry("submissions", **tags(dataset="tuned")))
+    assert submission.target.sum() == pytest.approx(result[~result.is_train].prediction.sum())
+    learner = with_tuned_settings(preset("boost_a"), shared, "boost_a", "regression")
+    assert all(getattr(learner, name) == first[name] for name in Boosting.bounds)
 
 
 def test_learned_importances(run):

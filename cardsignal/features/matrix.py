@@ -80,9 +80,9 @@ def transaction_features(log: DataFrame, fans: DataFrame | None = None) -> DataF
             categories.usual_value_counts(),
         ]
     )
+    summed = categories.add_rare_values(summarize(log, card_keys(log), sums), log)
     per_card = join_on_card(
-        _pack(categories.add_rare_values(summarize(log, card_keys(log), sums), log)),
-        _pack(recurring_amounts(log)),
+        _pack(join_on_card(summed, recurring_amounts(log))),
         _pack(with_favourite_popularity(merchant_profile(log), fans)),
     )
     favourites = (*FAVOURITE_FEATURES, "favourite_merchant")

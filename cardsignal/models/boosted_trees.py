@@ -26,8 +26,8 @@ def scores_by_round(model: Model, rows: DataFrame, task: Task) -> list[float]:
 
 def first_trees(spark: SparkSession, model: Model, count: int) -> Model:
     """The model as it stood after so many rounds."""
-    fitted, arrays = model._java_obj, spark._jvm.java.util.Arrays
-    trees, weights = arrays.copyOf(fitted.trees(), count), arrays.copyOf(fitted.treeWeights(), count)
+    fitted = model._java_obj
+    trees, weights = fitted.trees()[:count], fitted.treeWeights()[:count]
     shape = [model.numFeatures, *([model.numClasses] if hasattr(model, "numClasses") else [])]
     construct = getattr(spark._jvm, fitted.getClass().getName())
     return model._copyValues(type(model)(construct(model.uid, trees, weights, *shape)))

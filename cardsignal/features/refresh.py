@@ -39,9 +39,9 @@ KNOWN_MERCHANT = "new purchase at a known merchant"
 class RefreshedMatrix:
     """The matrix of a store's tables together with all files merged so far.
 
-    One commit holds a merge's files, their lines and the updated per-card tables. So each file counts
-    once, and a merge that stops leaves the earlier matrix in force. If the store's own tables change,
-    the history of merges starts again.
+    One commit holds a merge's files, their lines and the updated per-card tables. So each file
+    counts once, and a merge that stops leaves the earlier matrix in force. If the store's own
+    tables change, the history of merges starts again.
     """
 
     def __init__(self, store: FeatureStore):
@@ -62,8 +62,8 @@ class RefreshedMatrix:
     def merge(self, lines: DataFrame, delivered_by: datetime | None = None) -> None:
         """Take in whole files, passing over those merged before or begun after ``delivered_by``.
 
-        Only the purchases of cards with new lines are summed again. Should a line be the earliest of
-        the history, all days count from it, and so the date features of all cards are rebuilt.
+        Only the purchases of cards with new lines are summed again. Should a line be the earliest
+        of the history, all days count from it, and so the date features of all cards are rebuilt.
         """
         earlier = list(self._entry.commits())
         profiles, rhythms, origin = self._starting_point(earlier)

@@ -1,7 +1,8 @@
 """Jobs that store, export and score what earlier training runs left behind.
 
 A run is scored on the train cards for which it has a finite prediction. Repeated rows count once.
-The runs are those of the data folder or, with ``runs_in``, those that jobs stored in that workspace.
+The runs are those of the data folder or, with ``runs_in``, those that jobs stored in that
+workspace.
 """
 
 from collections.abc import Sequence

@@ -68,8 +68,8 @@ def score_with_saved_models(
 
     The later tables are those whose names start with ``prefix``, which may be empty. Their features
     use the date origins, counts and rates saved with the models, so no later card affects another.
-    Only if no models have these tags are they first trained, at this ``size``, on the folder's plain
-    tables. The predictions are also exported as CSV.
+    Only if no models have these tags are they first trained, at this ``size``, on the folder's
+    plain tables. The predictions are also exported as CSV.
     """
     store = Workspace(spark, workspace)
     tags = {"task": task, "model": model, "dataset": dataset, "shift": shift}

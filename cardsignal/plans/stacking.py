@@ -1,6 +1,7 @@
 """Jobs that blend stored base runs: those marked ``in_stack`` in the run catalog.
 
-The runs are those of the data folder or, with ``runs_in``, those that jobs stored in that workspace.
+The runs are those of the data folder or, with ``runs_in``, those that jobs stored in that
+workspace.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,8 +123,8 @@ def stack_stored_runs(
 ) -> DataFrame:
     """Stack the newest run of each task, model and shift that is tagged ``dataset``.
 
-    Runs without any prediction are passed over, and ``in_stack`` is ignored. Writes and reports like
-    ``stack_submission``, and also gives each template card its number of ``missing_inputs``.
+    Runs without any prediction are passed over, and ``in_stack`` is ignored. Writes and reports
+    like ``stack_submission``, and also gives each template card its number of ``missing_inputs``.
     """
     tables = Tables(spark, data_dir, runs_in)
     tagged = [run for run in collect_runs(tables.read("model_runs")) if run.dataset == dataset]

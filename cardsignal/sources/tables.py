@@ -26,8 +26,8 @@ from cardsignal.sources.workspace import Workspace
 class Tables:
     """A folder that holds each table as ``<name>.parquet`` or ``<name>.csv``, file or folder.
 
-    ``runs_in`` names a workspace whose stored runs stand in for the folder's run tables. A ``prefix``
-    before the file names selects another data set in the same folder.
+    ``runs_in`` names a workspace whose stored runs stand in for the folder's run tables. A
+    ``prefix`` before the file names selects another data set in the same folder.
     """
 
     spark: SparkSession

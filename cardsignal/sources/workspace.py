@@ -144,9 +144,9 @@ class Entry:
         """Publish ``rows`` as CSV at ``export_path``, and return them as read back from there.
 
         Each value of the column ``by`` gets a folder, the ``expected`` ones even without rows. The
-        files are written under a hidden name and take the place of the earlier export only when they
-        are complete. That one is kept under a hidden name too. A job that stops between those two
-        renames leaves no export until it is run again.
+        files are written under a hidden name and take the place of the earlier export only when
+        they are complete. That one is kept under a hidden name too. A job that stops between those
+        two renames leaves no export until it is run again.
         """
         token = uuid4().hex[:8]
         draft = f"{self.folder}/_draft-{token}"

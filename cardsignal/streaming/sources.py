@@ -25,7 +25,8 @@ def table_stream(
 
     A folder of Parquet or CSV files is followed in place, so files added later reach the next run.
     A file must not change once it is in the folder. A table that is a single file is cut into files
-    in the workspace once. If it changes, its new rows cannot be told from the old, so it is refused.
+    in the workspace once. If it changes, its new rows cannot be told from the old, so it is
+    refused.
     """
     spark = tables.spark
     if tables.is_folder(name):

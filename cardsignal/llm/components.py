@@ -1,15 +1,15 @@
 """Connected components by alternating large-star and small-star (Kiveris et al., 2014).
 
 An edge is a row of ``node`` and ``parent``, where the parent is the smaller id. Both steps find a
-node's smallest neighbour by an aggregate and hand it out by a salted join, so no task ever holds
-the neighbours of a node.
+node's smallest neighbour by an aggregate and hand it out by a join that splits hot keys, so no
+task ever holds all neighbours of a node.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsignal.llm.salting import join_salted
 from cardsignal.llm.scratch import Scratch
+from cardsignal.llm.skew import join_skewed
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -24,10 +24,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         .distinct()
     )
     while not _are_stars(edges):
-        edges = scratch.keep(_large_star(edges))
-        if _are_stars(edges):
-            break
-        edges = scratch.keep(_small_star(edges))
+        edges = scratch.keep(_small_star(_large_star(edges)))
     return edges
 
 
@@ -35,7 +32,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest of itself and its neighbours."""
     smallest = _smallest_neighbours(edges).withColumnRenamed("node", "parent")
     return (
-        join_salted(edges, smallest, "parent", "left")
+        join_skewed(edges, smallest, "parent", "left")
         .select("node", F.coalesce("smallest", "parent").alias("parent"))
         .distinct()
     )
@@ -45,7 +42,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
     return (
-        join_salted(edges, _smallest_neighbours(edges), "node")
+        join_skewed(edges, _smallest_neighbours(edges), "node")
         .select(moved.alias("node"), F.col("smallest").alias("parent"))
         .distinct()
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardsignal.llm import vectors
 from cardsignal.llm.batches import pack_rows, unpack_rows
-from cardsignal.llm.salting import deal, every_part
+from cardsignal.llm.skew import deal, every_part
 from cardsignal.llm.vectors import QUERIES_AT_ONCE, best, inner_products, matrix
 from cardsignal.operators.small import collect_small
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cardsignal.llm.batches import chunks
 from cardsignal.llm.html_blocks import FURNITURE, UNMARKED, read_blocks
-from cardsignal.llm.salting import deal, every_part, parts_of
+from cardsignal.llm.skew import deal, every_part, parts_of
 from cardsignal.llm.token_streams import EDGE_TOKENS, PASSAGE, TokenStream, pack_page
 from cardsignal.operators.joins import join_lookup
 

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from cardsignal.llm import vectors
 from cardsignal.llm.batches import offsets_of, runs
 from cardsignal.llm.exact_search import ROUNDING, ApproximationFile
-from cardsignal.llm.salting import deal, every_part
 from cardsignal.llm.sampling import collect_sample, thin_out
+from cardsignal.llm.skew import deal, every_part
 from cardsignal.llm.vectors import QUERIES_AT_ONCE, best, inner_products, matrix
 from cardsignal.session import cut_lineage
 

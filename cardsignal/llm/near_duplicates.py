@@ -2,11 +2,13 @@
 
 1. One pass signs every text. Documents with equal shingle sets collapse to their smallest id.
 2. Documents that share a band key form a bucket. Each member is compared with the bucket's pivot
-   alone, first by signature and then on the full sets. This linear step merges most of any group.
-3. A bucket that still holds several components is cut into tiles of a bounded size. Each tile
-   compares the signatures of members from different components and confirms the close ones. The
-   bucket's largest component is never compared with itself, and a tile reports only the links that
-   merge something. So no link is lost, and yet no table holds the pairs of a group.
+   alone, first by signature and then on the full sets. Those that match join the pivot's cluster.
+   This linear step merges most of any group.
+3. A bucket that still holds several clusters is cut into tiles of a bounded size. Each tile compares
+   the signatures of members from different clusters and confirms the close ones. The bucket's
+   largest cluster is never compared with itself, and a tile reports only the links that merge
+   something. So no link is lost, and yet no table holds the pairs of a group.
+4. The links of both steps are contracted to components.
 
 Only documents with a close signature have their text read again.
 """
@@ -23,18 +25,18 @@ from pyspark.sql import functions as F
 from cardsignal.llm.batches import chunks, pack_rows, sorted_groups, unpack_rows
 from cardsignal.llm.components import connected_components
 from cardsignal.llm.minhash import MINIMUM, MinHash
-from cardsignal.llm.salting import deal, every_part, join_salted, parts_of
 from cardsignal.llm.scratch import Scratch
-from cardsignal.operators.joins import broadcast_if_small
+from cardsignal.llm.skew import deal, every_part, join_skewed, parts_of
+from cardsignal.operators.joins import BROADCAST_ROWS, broadcast_if_small
 from cardsignal.session import cut_lineage
 
-# A tile pairs two blocks of about this many members of a bucket.
-BLOCK_MEMBERS = 128
+# A tile pairs two blocks of about this many members of a bucket. Results do not depend on it.
+BLOCK_MEMBERS = 512
 
 SIGNED = "doc_id long, n_shingles long, digest binary, signature binary"
 
 # Within its ``tile``, a document is to be confirmed against those ``partners``.
-TRIALS = "tile long, doc_id long, component long, partners array<long>"
+TRIALS = "tile long, doc_id long, cluster long, partners array<long>"
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -43,30 +45,36 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     ``component_id`` is the smallest id that links lead to, and ``kept`` marks that document.
     Whole texts are compared, however long. A null or wordless ``text`` has no shingles and is linked
     with nothing. A row without ``doc_id`` is linked with nothing, has no component and is kept.
-    Rows that repeat an id are each returned, and are one node of the graph. Other columns are
-    ignored, and no rows give no rows.
+    Rows that repeat an id are each returned, and count as one document unless they copy a smaller
+    one. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     with Scratch(docs.sparkSession) as scratch:
         signed = scratch.keep(texts.mapInArrow(partial(_sign, minhash), SIGNED))
-        linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        copies = scratch.keep(_copies(linkable))
-        distinct = linkable.join(broadcast_if_small(copies), ["doc_id", "digest"], "left_anti")
-        members = scratch.keep(_shared_buckets(distinct, minhash))
-        signatures = distinct.select("doc_id", "signature")
-
-        def merged(links: DataFrame, trials: DataFrame) -> DataFrame:
-            confirmed = _confirm(scratch.keep(trials), texts, minhash)
-            return connected_components(links.union(confirmed), scratch)
-
-        stars = merged(copies.drop("digest"), _pivot_trials(members, signatures, minhash, scratch))
-        stars = merged(stars, _remaining_trials(members, stars, signatures, minhash, scratch))
+        originals = scratch.keep(
+            signed.where("digest IS NOT NULL")
+            .groupBy("digest")
+            .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
+        )
+        signatures = originals.drop("digest")
+        members = scratch.keep(_shared_buckets(signatures, minhash))
+
+        def links_in(seats: DataFrame) -> DataFrame:
+            trials = scratch.keep(_close_signatures(seats, signatures, minhash))
+            return _confirm(trials, texts, minhash)
+
+        to_pivots = scratch.keep(links_in(_pivot_seats(members)))
+        clustered = scratch.keep(_with_cluster(members.drop("size", "pivot"), to_pivots))
+        stars = connected_components(to_pivots.union(links_in(_mixed_seats(clustered))), scratch)
+
+        components = _with_cluster(originals, stars).select("digest", "cluster")
+        component = F.coalesce("cluster", "doc_id")
         return cut_lineage(
-            _with_component(signed.select("doc_id", "n_shingles"), stars).select(
+            join_skewed(signed, components, "digest", "left").select(
                 "doc_id",
                 "n_shingles",
-                F.col("component").alias("component_id"),
-                F.col("component").eqNullSafe(F.col("doc_id")).alias("kept"),
+                component.alias("component_id"),
+                component.eqNullSafe(F.col("doc_id")).alias("kept"),
             )
         )
 
@@ -81,27 +89,24 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 
 def _sign(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that can be linked get a ``digest`` of their shingle set, and all others null."""
     for chunk in chunks(batches):
         sets = minhash.shingle_sets(chunk["text"])
         signatures = minhash.signatures([s if len(s) else np.zeros(1, np.uint64) for s in sets])
+        digests = [
+            xxhash.xxh3_128_digest(shingles) if len(shingles) and doc_id.is_valid else None
+            for doc_id, shingles in zip(chunk["doc_id"], sets, strict=True)
+        ]
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "n_shingles": pa.array(map(len, sets), pa.int64()),
-                "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
+                "digest": pa.array(digests, pa.binary()),
                 "signature": pack_rows(signatures),
             }
         )
 
 
-def _copies(signed: DataFrame) -> DataFrame:
-    """The documents that have the same shingles as an ``original`` with a smaller id."""
-    ids = signed.select("doc_id", "digest")
-    originals = ids.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
-    copies = join_salted(ids, originals.where("n > 1"), "digest").where("doc_id > original")
-    return copies.select("doc_id", "original", "digest")
-
-
 def _shared_buckets(signed: DataFrame, minhash: MinHash) -> DataFrame:
     """The members of buckets with more than one, with the bucket's ``size`` and ``pivot``.
 
@@ -114,93 +119,80 @@ def _shared_buckets(signed: DataFrame, minhash: MinHash) -> DataFrame:
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("size"), F.min_by("doc_id", F.xxhash64("doc_id")).alias("pivot")
     )
-    return join_salted(members, buckets.where("size > 1"), "bucket")
+    return join_skewed(members, buckets.where("size > 1"), "bucket")
 
 
-def _pivot_trials(
-    members: DataFrame, signatures: DataFrame, minhash: MinHash, scratch: Scratch
-) -> DataFrame:
-    """Trials of each document against the pivot of its largest bucket, a block of them per tile."""
-    largest = members.where("doc_id != pivot").groupBy("doc_id")
-    followers = largest.agg(F.max(F.struct("size", "pivot")).alias("bucket")).select(
-        "doc_id", "bucket.*"
-    )
-    blocks = parts_of("size", BLOCK_MEMBERS)
-    tile = F.xxhash64("pivot", blocks, deal(blocks, "doc_id", "pivot"))
+def _pivot_seats(members: DataFrame) -> DataFrame:
+    """Seat each document with the pivot of its largest bucket, a block of them per tile."""
+    largest = F.max(F.struct("size", "pivot")).alias("bucket")
+    followers = members.where("doc_id != pivot").groupBy("doc_id").agg(largest)
+    pivot, blocks = F.col("bucket.pivot"), parts_of("bucket.size", BLOCK_MEMBERS)
     seats = followers.select(
-        tile.alias("tile"), F.posexplode(F.array("pivot", "doc_id")).alias("side", "doc_id")
+        F.xxhash64(pivot, blocks, deal(blocks, "doc_id", pivot)).alias("tile"),
+        F.posexplode(F.array(pivot, "doc_id")).alias("side", "doc_id"),
     )
-    seats = seats.distinct().select(
-        "tile",
-        "doc_id",
-        F.col("doc_id").alias("component"),
-        F.lit(0).alias("band"),
-        (F.col("side") == 0).alias("asks"),
-        (F.col("side") == 1).alias("answers"),
+    return seats.distinct().selectExpr(
+        "tile", "doc_id", "doc_id AS cluster", "0 AS band", "side = 0 AS asks", "side = 1 AS answers"
     )
-    return _close_signatures(scratch.keep(seats), signatures, minhash)
 
 
-def _remaining_trials(
-    members: DataFrame, stars: DataFrame, signatures: DataFrame, minhash: MinHash, scratch: Scratch
-) -> DataFrame:
-    """Trials of all pairs that share a bucket, are in different components and look close.
+def _mixed_seats(clustered: DataFrame) -> DataFrame:
+    """Seat together all pairs that share a bucket and are in different clusters.
 
-    Members outside a bucket's largest component are dealt to its first blocks, and those inside to
-    the others. There is a tile for every pair of blocks of which at least one is a first block.
+    Members outside a bucket's largest cluster are dealt to its first blocks, and those inside to the
+    others. There is a tile for every pair of blocks of which at least one is a first block.
     """
-    placed = scratch.keep(_with_component(members.select("bucket", "band", "doc_id"), stars))
-    largest = F.max(F.struct("count", "component"))
+    largest = F.max(F.struct("count", "cluster"))
     mixed = (
-        placed.groupBy("bucket", "component")
+        clustered.groupBy("bucket", "cluster")
         .count()
         .groupBy("bucket")
         .agg(
-            largest["component"].alias("largest"),
+            largest["cluster"].alias("largest"),
             parts_of(largest["count"], BLOCK_MEMBERS).alias("inner_blocks"),
             parts_of(F.sum("count") - largest["count"], BLOCK_MEMBERS).alias("outer_blocks"),
         )
         .where("outer_blocks > 0")
     )
     inner, outer = F.col("inner_blocks"), F.col("outer_blocks")
-    is_inner = F.col("component") == F.col("largest")
+    is_inner = F.col("cluster") == F.col("largest")
     own = F.when(is_inner, outer + deal(inner, "doc_id")).otherwise(deal(outer, "doc_id"))
-    others = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
-    seats = (
-        join_salted(placed, mixed, "bucket")
-        .select(*placed.columns, own.alias("own"), F.explode(others).alias("other"))
-        .select(
-            F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
+    others = every_part(F.when(is_inner, outer).otherwise(outer + inner))
+    return (
+        join_skewed(clustered, mixed, "bucket")
+        .select(*clustered.columns, own.alias("own"), others.alias("other"))
+        .selectExpr(
+            "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile",
             "doc_id",
-            "component",
+            "cluster",
             "band",
-            F.expr("own <= other").alias("asks"),
-            F.expr("own >= other").alias("answers"),
+            "own <= other AS asks",
+            "own >= other AS answers",
         )
     )
-    return _close_signatures(scratch.keep(seats), signatures, minhash)
 
 
-def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
-    joined = rows.join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return joined.select(*rows.columns, F.coalesce("parent", "doc_id").alias("component"))
+def _with_cluster(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add each document's ``cluster``: its parent among the edges, or itself if it has none."""
+    joined = rows.join(edges.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return joined.select(*rows.columns, F.coalesce("parent", "doc_id").alias("cluster"))
 
 
 def _close_signatures(seats: DataFrame, signatures: DataFrame, minhash: MinHash) -> DataFrame:
-    """In each tile, compare the members that ask with those of other components that answer.
+    """In each tile, compare the members that ask with those of other clusters that answer.
 
     A pair that also shares a band before the tile's ``band`` is left to that band's tile.
     """
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in sorted_groups(batches, "tile"):
-            ids, components, asks, answers = (
+            ids, clusters, asks, answers = (
                 tile[name].to_numpy(zero_copy_only=False)
-                for name in ("doc_id", "component", "asks", "answers")
+                for name in ("doc_id", "cluster", "asks", "answers")
             )
             minima = unpack_rows(tile["signature"], MINIMUM)
             band = tile["band"][0].as_py()
-            close = asks[:, None] & answers & (components[:, None] != components)
+            close = asks[:, None] & answers & (clusters[:, None] != clusters)
             close &= ~np.triu(close.T)
             for row in np.flatnonzero(close.any(axis=1)):
                 others = np.flatnonzero(close[row])
@@ -208,31 +200,36 @@ def _close_signatures(seats: DataFrame, signatures: DataFrame, minhash: MinHash)
             if close.any():
                 rows = np.flatnonzero(close.any(axis=0) | close.any(axis=1))
                 partners = pa.array([ids[close[row]] for row in rows], pa.list_(pa.int64()))
-                involved = tile.select(["tile", "doc_id", "component"]).take(rows)
+                involved = tile.select(["tile", "doc_id", "cluster"]).take(rows)
                 yield involved.append_column("partners", partners)
 
-    return _by_tile(join_salted(seats, signatures, "doc_id")).mapInArrow(compare, TRIALS)
+    return _by_tile(join_skewed(seats, signatures, "doc_id")).mapInArrow(compare, TRIALS)
 
 
 def _confirm(trials: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Links between components that hold on the full sets; from each tile, only a spanning forest."""
+    """Edges between clusters whose link holds on the full sets; a spanning forest from each tile.
+
+    The cluster of the member that asked becomes the ``parent``.
+    """
 
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in sorted_groups(batches, "tile"):
-            sets = minhash.shingle_sets(tile["text"])
-            ids, before = tile["doc_id"].to_numpy(), tile["component"].to_numpy()
+            sets = [each for part in chunks([tile]) for each in minhash.shingle_sets(part["text"])]
+            ids, before = tile["doc_id"].to_numpy(), tile["cluster"].to_numpy()
             after = before.copy()
             for row, partners in enumerate(tile["partners"].to_pylist()):
                 for other in np.flatnonzero(np.isin(ids, partners)) if partners else ():
-                    low, high = sorted((after[row], after[other]))
-                    if low != high and minhash.are_linked(sets[row], sets[other]):
-                        after[after == high] = low
+                    if after[row] != after[other] and minhash.are_linked(sets[row], sets[other]):
+                        after[after == after[other]] = after[row]
             if (moved := before != after).any():
-                yield pa.record_batch({"node": before[moved], "parent": after[moved]})
-
-    wanted = broadcast_if_small(trials.select("doc_id").distinct())
-    with_text = join_salted(trials, texts.join(wanted, "doc_id", "left_semi"), "doc_id")
-    return _by_tile(with_text).mapInArrow(confirm, "node long, parent long")
+                nodes, firsts = np.unique(before[moved], return_index=True)
+                yield pa.record_batch({"node": nodes, "parent": after[moved][firsts]})
+
+    wanted = trials.select("doc_id").distinct()
+    if wanted.count() <= BROADCAST_ROWS:
+        texts = texts.join(F.broadcast(wanted), "doc_id", "left_semi")
+    with_text = _by_tile(join_skewed(trials, texts, "doc_id"))
+    return with_text.mapInArrow(confirm, "node long, parent long")
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from cardsignal.llm.batches import chunks, cut_bytes, offsets_of, raw_bytes
 from cardsignal.llm.bin_evolution import BIN, Island
-from cardsignal.llm.salting import deal, every_part
+from cardsignal.llm.skew import deal, every_part
 from cardsignal.llm.vocabulary import ID, Vocabulary, share_vocabulary
 from cardsignal.session import cut_lineage
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsignal.llm import pii_entities, pii_surrogates
-from cardsignal.llm.salting import join_salted
 from cardsignal.llm.scratch import Scratch
+from cardsignal.llm.skew import join_skewed
 from cardsignal.session import cut_lineage
 
 
@@ -38,7 +38,7 @@ def replace_pii(docs: DataFrame, key: str) -> DataFrame:
         surrogates = assign_surrogates(mentions.select("kind", "entity"), key, scratch)
         written = pii_surrogates.lay_out(F.col("kind"), F.col("value"), F.col("surrogate"))
         replacements = cut_lineage(
-            join_salted(mentions, surrogates, "entity")
+            join_skewed(mentions, surrogates, "entity")
             .select("serial", F.struct("place", F.concat("cue", written).alias("text")).alias("new"))
             .groupBy("serial")
             .agg(F.sort_array(F.collect_list("new"))["text"].alias("replacements"))

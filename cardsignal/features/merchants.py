@@ -40,7 +40,7 @@ def merchant_profile(log: DataFrame) -> DataFrame:
 
 def count_fans(profile: DataFrame) -> DataFrame:
     """Per merchant, its ``FANS``: how many cards have it as their favourite."""
-    # Counting over every column keeps this use of the profile like others, so Spark computes it once.
+    # Counting over every column keeps both uses of a profile alike, so Spark computes it once.
     return aggregate(profile, _fan_keys(profile), {FANS: f"count({', '.join(profile.columns)})"})
 
 

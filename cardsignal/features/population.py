@@ -1,4 +1,4 @@
-"""The values that features take from a whole data set, kept so that later cards can be described."""
+"""The values that features take from a whole data set, kept for describing later cards."""
 
 from dataclasses import dataclass, fields
 
@@ -53,7 +53,9 @@ class Population:
 
         A triple, attribute value or favourite that no card of the population had gives null.
         """
-        first_activation, origin = (self.origins.select(name).scalar() for name in self.origins.columns)
+        first_activation, origin = (
+            self.origins.select(name).scalar() for name in ("first_activation", "origin")
+        )
         counted = join_lookup(cards, self.triples, ATTRIBUTES, weight="triple_cards")
         encoded = project(
             with_rate_arrays(counted, self.rates),

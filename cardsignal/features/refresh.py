@@ -104,7 +104,8 @@ class RefreshedMatrix:
     def _starting_point(self, earlier: list[Commit]) -> tuple[DataFrame, DataFrame, int | None]:
         """The per-card tables and the history's first moment before this merge."""
         if earlier:
-            return earlier[0].read("profiles"), earlier[0].read("rhythms"), earlier[0].notes["origin"]
+            last = earlier[0]
+            return last.read("profiles"), last.read("rhythms"), last.notes["origin"]
         store = self._store
         store.matrix()
         profiles = store.purchase_profiles().drop(FANS)

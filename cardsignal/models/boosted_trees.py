@@ -34,7 +34,7 @@ def first_trees(spark: SparkSession, model: Model, count: int) -> Model:
 
 
 def _staged_predictions(model: Model, rows: DataFrame) -> DataFrame:
-    """Each card's sum over the trees up to each ``tree``, which ranks cards as the model's output."""
+    """Each card's sum over the trees up to each ``tree``. It ranks cards as the model does."""
     # MLlib lists a tree's leaves in the order in which it numbers them.
     listings = re.split(r"Tree \d+ \(weight", model.toDebugString)[1:]
     leaf_values = [

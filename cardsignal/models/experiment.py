@@ -149,7 +149,7 @@ class Outcome:
         return run
 
     def save_models(self) -> Entry:
-        """Save the fold models with the run's tags and with the ``Population`` they learned from."""
+        """Save the fold models with the run's tags and the ``Population`` they learned from."""
         entry, population = self._entry("models"), Population.of(self.store, self.experiment.shift)
         with entry.commit(**self.experiment.tags, settings=self.experiment.settings) as commit:
             concurrently(commit.spark, lambda part: part.save(commit), [self.ensemble, population])

@@ -54,7 +54,8 @@ def base_model_submissions(
     key = ["run_id", "card_id"]
     filled = wanted.join(aggregate(predictions, key, {"target": "max(prediction)"}), key, "left")
     submissions = store.entry("base_submissions").export(filled, by="run_id")
-    unfilled = store.entry("unfilled_cards").replace(submissions.where("target IS NULL").select(*key))
+    empty = submissions.where("target IS NULL").select(*key)
+    unfilled = store.entry("unfilled_cards").replace(empty)
 
     gaps = aggregate(unfilled, ["run_id"], {"cards": "count(*)"})
     store.report("base_submissions", {"unfilled_cards": dict(collect_small(gaps, ["run_id"]))})

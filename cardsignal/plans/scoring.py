@@ -85,7 +85,9 @@ def score_with_saved_models(
     matrix = cut_lineage(Population.load(saved).matrix(cards, snapshot(later.log, shift)))
     scores = cut_lineage(
         ensemble.score_by_fold(matrix, "outputs").selectExpr(
-            "card_id", "flatten(outputs) AS fold_predictions", f"{mean_output('outputs')} AS prediction"
+            "card_id",
+            "flatten(outputs) AS fold_predictions",
+            f"{mean_output('outputs')} AS prediction",
         )
     )
     store.entry("later_predictions", **tags).export(scores.select("card_id", "prediction"))

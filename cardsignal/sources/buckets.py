@@ -11,7 +11,7 @@ from cardsignal.sources.workspace import Commit, Entry
 
 @contextmanager
 def bucketed(entry: Entry, rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
-    """The entry's table, in buckets by the keys. It is filled with ``rows`` if it does not exist."""
+    """The entry's table, in buckets by the keys. It is filled with ``rows`` if it is missing."""
     spark = entry.spark
     if entry.latest() is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))

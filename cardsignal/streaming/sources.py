@@ -36,8 +36,8 @@ def table_stream(
         copy = entry.latest() or _cut_into_files(tables.read(name), entry, batches, version)
         if copy.notes.get("source") != version:
             raise ValueError(
-                f"{tables.path(name)} has changed since this workspace streamed it. Deliver further "
-                "rows as new files in a folder, or start again in a new workspace."
+                f"{tables.path(name)} has changed since this workspace streamed it. Deliver "
+                "further rows as new files in a folder, or start again in a new workspace."
             )
         folder, backlog = copy.path(), copy.read()
 

@@ -121,17 +121,21 @@ def test_the_newest_runs_of_a_dataset_are_stacked(spark, request, data):
         pd.read_parquet(f"{folder}/{name}.parquet").drop_duplicates()
         for name in (*RUN_TABLES[:3], "train_cards", "submission_template")
     )
-    tagged = catalog[catalog.run_id.isin([*held_out.run_id, *test.run_id])].query("dataset == 'final'")
-    runs = tagged.sort_values(["saved_at", "run_id"]).groupby(["task", "model", "shift"]).run_id.last()
+    filled = catalog[catalog.run_id.isin([*held_out.run_id, *test.run_id])]
+    tagged = filled.query("dataset == 'final'").sort_values(["saved_at", "run_id"])
+    runs = tagged.groupby(["task", "model", "shift"]).run_id.last()
 
     def side_by_side(rows, card_ids):
         finite = rows[np.isfinite(rows.prediction)]
         table = finite.pivot(index="card_id", columns="run_id", values="prediction")
         return table.reindex(index=card_ids, columns=runs)
 
-    train, test = side_by_side(held_out, cards.card_id).dropna(), side_by_side(test, template.card_id)
-    weights, intercept = brute_force.ridge(train, cards.set_index("card_id").target[train.index], 5000)
-    result = stacking.stack_stored_runs(spark, folder).toPandas().set_index("card_id").loc[test.index]
+    train = side_by_side(held_out, cards.card_id).dropna()
+    test = side_by_side(test, template.card_id)
+    targets = cards.set_index("card_id").target[train.index]
+    weights, intercept = brute_force.ridge(train, targets, 5000)
+    result = stacking.stack_stored_runs(spark, folder).toPandas().set_index("card_id")
+    result = result.loc[test.index]
     assert set(result.inputs) == {len(runs)}
     assert result.missing_inputs.tolist() == test.isna().sum(axis=1).tolist()
     assert result.target.values == pytest.approx(test.values @ weights + intercept, nan_ok=True)

@@ -239,7 +239,8 @@ def test_own_runs_can_be_scored_again_and_stacked(run, shared):
     assert dict(zip(scored.card_id, scored.prediction)) == pytest.approx(expected)
 
     stacked = run(stacking.stack_stored_runs, dataset="own", runs_in=shared.root).dropna()
-    inputs = pd.concat([rows.set_index(["is_train", "card_id"]).prediction for rows in trained], axis=1)
+    key = ["is_train", "card_id"]
+    inputs = pd.concat([rows.set_index(key).prediction for rows in trained], axis=1)
     targets = trained[0].query("is_train").set_index("card_id").target
     train, test = (inputs.xs(side) for side in (True, False))
     weights, intercept = brute_force.ridge(train.loc[targets.index], targets, 5000)
@@ -272,7 +273,7 @@ def test_later_cards_are_scored_from_the_saved_run_alone(run, sample_data, monke
     pd.testing.assert_frame_equal(few, result.loc[few.index], check_dtype=False)
 
 
-def test_trained_runs_are_evaluated_and_stacked_from_the_store(run, shared, sample_data, monkeypatch):
+def test_trained_runs_are_evaluated_and_stacked(run, shared, sample_data, monkeypatch):
     result = run(ensemble.train_evaluate_stack, dataset="compared")
     kind = ["task", "model", "shift"]
     for (task, *_), fold in result.groupby([*kind, "fold"]):
@@ -281,7 +282,8 @@ def test_trained_runs_are_evaluated_and_stacked_from_the_store(run, shared, samp
             score = brute_force.auc(fold.target < -33, fold.prediction)
         assert fold[["fold_score", "best_score"]].values == pytest.approx(score)
     assert result.query("task == 'classification'").fold_score.mean() > 0.7
-    assert all(relative_rmse(rows) < 1 for _, rows in result.query("task == 'regression'").groupby(kind))
+    regressions = result.query("task == 'regression'").groupby(kind)
+    assert all(relative_rmse(rows) < 1 for _, rows in regressions)
     assert set(result.top_feature) <= set(FEATURE_NAMES)
     inputs = result.pivot(index="card_id", columns=kind, values="prediction").sort_index(axis=1)
     weights, _ = brute_force.ridge(inputs, result.groupby("card_id").target.first(), 5000)
@@ -302,7 +304,8 @@ def test_outlier_models_stop_on_their_own_metric(spark, run, shared):
     for (task, number), fold in result.sort_values("card_id").groupby(["task", "fold"]):
         first = fold.iloc[0]
         aucs[task].append(brute_force.auc(fold.outlier, fold.prediction))
-        assert first.best_score == pytest.approx(ndcgs[number] if task == "rank" else aucs[task][-1])
+        own_metric = ndcgs[number] if task == "rank" else aucs[task][-1]
+        assert first.best_score == pytest.approx(own_metric)
         assert np.argmax(first.valid_scores) + 1 == first.best_round
         assert len(first.valid_scores) == min(first.best_round + first.patience, first.max_rounds)
         assert fold.valid_scores.notna().sum() == 1

@@ -46,7 +46,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     have a reason, which names their first fault. Works on batches and on streams.
     """
     kept = lines.columns
-    skipped = f"raw_line IN ('', '{HEADER}')"
+    skipped = f"coalesce(raw_line, '') IN ('', '{HEADER}')"
     texts = {name: f"get(fields, {position})" for position, name in enumerate(TRANSACTION)}
     values = {name: _typed(texts[name], kind) for name, kind in TRANSACTION.items()}
     outcome = {

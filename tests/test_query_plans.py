@@ -70,13 +70,12 @@ def test_five_shifts_scan_the_history_no_more_often_than_one(tables, monkeypatch
     def scans(shifts):
         plans.clear()
         matrices.shifted_feature_matrices(tables.spark, tables.folder, shifts=shifts)
-        assert not any("InMemory" in plan for plan in plans)
-        # A subquery is printed with its plans from before and after adaptive execution.
-        listed = re.findall("FileScan.*historical_transactions", "\n".join(plans))
-        return len(listed) - 1
+        assert not any("InMemoryRelation" in plan for plan in plans)
+        # The scan in the origin's subquery is printed twice: as planned, and as run.
+        return len(re.findall("FileScan.*historical_transactions", "\n".join(plans))) - 1
 
     monkeypatch.setattr(Commit, "write", watched)
-    assert scans(MODEL_SHIFTS) == scans([-1]) <= 9
+    assert scans(MODEL_SHIFTS) == scans([-1]) == 9
 
 
 def test_known_pairs_in_buckets_are_neither_shuffled_nor_sorted(tables):

@@ -103,7 +103,7 @@ def pack(
     schema = StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     placed = (
         dealt.groupBy("shard")
-        .cogroup(_elites(dealt, capacity, evolution).groupBy("shard"))
+        .cogroup(_elites(dealt, shards, capacity, evolution).groupBy("shard"))
         .applyInArrow(lambda rows, elites: _place(rows, elites, capacity), schema)
     )
     everything = placed.unionByName(stored.where(~fits).select("row"), allowMissingColumns=True)
@@ -126,7 +126,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _elites(dealt: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
+def _elites(dealt: DataFrame, shards: int, capacity: int, evolution: Evolution) -> DataFrame:
     """The best packing of every island after the last epoch."""
     histogram = F.flatten(F.sort_array(F.collect_list(F.array("length", "count")), asc=False))
     population = (
@@ -137,6 +137,9 @@ def _elites(dealt: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
         .withColumn("island", every_part(evolution.islands))
         .withColumn("packing", F.lit(None).cast("binary"))
     )
+    # Islands are much work on few bytes, so Spark is kept from merging their partitions.
+    partitions = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(shards * evolution.islands, partitions)
     for epoch in range(evolution.epochs):
         if epoch:
             neighbour = (F.col("island") + 1) % evolution.islands
@@ -144,9 +147,8 @@ def _elites(dealt: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
             population = population.withColumn(
                 "island", F.explode(homes.otherwise(F.array("island")))
             )
-        population = population.groupBy("shard", "island").applyInArrow(
-            _epoch(epoch, capacity, evolution), POPULATION
-        )
+        islands = population.repartition(tasks, "shard", "island").groupBy("shard", "island")
+        population = islands.applyInArrow(_epoch(epoch, capacity, evolution), POPULATION)
     return population.where("rank = 0").select("shard", "packing")
 
 

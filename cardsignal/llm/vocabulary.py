@@ -7,25 +7,26 @@ which training shards are written, and Spark can slice, join and hash it without
 import json
 import os
 from functools import cached_property
-from itertools import filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from cardsignal.llm.batches import cut_bytes, offsets_of, raw_bytes
+from cardsignal.llm.batches import cut_bytes, raw_bytes
 
 ID = np.dtype("<u4")
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# A task forgets the words it has encoded when they take up more than about this much memory.
-CACHE_BYTES = 64 << 20
-CACHE_ENTRY_BYTES = 120
+# The standard pattern by which byte-level BPE splits a text before merging.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-WORDS_IN_A_ROW = 256
+# A plain word has at most so many bytes, all below that which starts the scripts after Cyrillic.
+PLAIN_WORD_BYTES = 100
+FIRST_UNUSUAL_BYTE = 0xD4
 
 # For each byte, whether the UTF-8 form of some white-space character ends in it.
 MAY_END_SPACE = np.isin(
@@ -36,8 +37,8 @@ MAY_END_SPACE = np.isin(
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Broadcast a ``tokenizers`` file, by default ``DEFAULT_FILE`` in the folder TOKENIZER_DIR.
 
-    Only a lossless byte-level BPE with the standard split pattern is accepted, since cutting texts
-    and mending the cuts rely on its properties.
+    Only a lossless byte-level BPE is accepted, with the standard split pattern and its ids in the
+    order of its merges. Cutting texts and mending the cuts rely on those properties.
     """
     text = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
     definition = json.loads(text)
@@ -52,23 +53,26 @@ def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
             " " in token["content"] or token["lstrip"] or token["rstrip"]
             for token in definition["added_tokens"]
         )
+        or not _ids_follow_merges(definition["model"])
     ):
         raise ValueError(f"{path} is not a lossless byte-level BPE tokenizer.")
     return spark.sparkContext.broadcast(text)
 
 
+def _ids_follow_merges(model: dict) -> bool:
+    ids = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
+    return ids == sorted(set(ids))
+
+
 class Vocabulary:
     """Encodes and decodes exactly as the ``tokenizers`` library does, adding no special tokens."""
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
 
     def encode_text(self, text: str) -> np.ndarray:
         """The ids of one text."""
-        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID)
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of every text; none for a null.
@@ -83,8 +87,7 @@ class Vocabulary:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, starts = raw_bytes(self._encode_words(distinct).take(words.indices))
+        ids, starts = raw_bytes(self._encode_words(words.dictionary).take(words.indices))
         return cut_bytes(ids, starts[np.searchsorted(cuts, offsets)])
 
     def decode(self, ids: pa.Array) -> pa.Array:
@@ -104,38 +107,44 @@ class Vocabulary:
         added = self._tokenizer.get_added_tokens_decoder().values()
         return max((len(token.content.encode()) for token in added), default=0) + 16
 
-    def _encode_words(self, words: list[bytes]) -> pa.Array:
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        # Words that begin and end at a cut can go through the tokenizer in a row, which is faster.
-        chained = []
-        for word in filterfalse(self._known.__contains__, words):
-            if word.startswith(b" ") and not MAY_END_SPACE[word[-1]]:
-                chained.append(word)
-            else:
-                self._learn([word])
-        for start in range(0, len(chained), WORDS_IN_A_ROW):
-            self._learn(chained[start : start + WORDS_IN_A_ROW])
-        return pa.array(list(map(self._known.__getitem__, words)), pa.large_binary())
-
-    def _learn(self, words: list[bytes]) -> None:
-        text = b"".join(words)
-        ids = self.encode_text(text.decode())
-        token_starts = offsets_of(self._widths[ids])
-        cuts = np.searchsorted(token_starts, offsets_of(list(map(len, words)))) * ID.itemsize
-        packed = ids.tobytes()
-        parts = [packed[start:stop] for start, stop in pairwise(cuts.tolist())]
-        self._known.update(zip(words, parts, strict=True))
-        self._known_bytes += CACHE_ENTRY_BYTES * len(words) + len(text) + len(packed)
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of non-empty words.
+
+        Plain words that begin and end at a cut go in one row through ``tiktoken``, which makes the
+        same merges several times faster. It could differ only on special tokens and on characters
+        that are new to Unicode, and it is slow on very long words, so all those are kept from it.
+        """
+        data, offsets = raw_bytes(words)
+        is_plain = (
+            (np.diff(offsets) <= PLAIN_WORD_BYTES)
+            & (data[offsets[:-1]] == ord(" "))
+            & ~MAY_END_SPACE[data[offsets[1:] - 1]]
+            & ~np.logical_or.reduceat(self._is_unusual[data], offsets[:-1])
+        )
+        row, word_starts = raw_bytes(words.filter(is_plain))
+        ids = self._fast_encoder.encode_to_numpy(row.tobytes().decode()).astype(ID)
+        cuts = np.searchsorted(self.spell(ids)[1], word_starts)
+        plain = cut_bytes(ids.view(np.uint8), cuts * ID.itemsize)
+
+        rest = words.filter(~is_plain).to_pylist()
+        others = pa.array([self.encode_text(word.decode()).tobytes() for word in rest], pa.binary())
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, others]).take(places)
+
+    @cached_property
+    def _is_unusual(self) -> np.ndarray:
+        """For each byte, whether it keeps a word from being plain."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        openers = [token.content.encode()[0] for token in added]
+        return (np.arange(256) >= FIRST_UNUSUAL_BYTE) | np.isin(np.arange(256), openers)
 
     @cached_property
-    def _widths(self) -> np.ndarray:
-        return np.diff(raw_bytes(self._spellings)[1])
+    def _fast_encoder(self) -> tiktoken.Encoding:
+        ranks = {token: number for number, token in enumerate(self._spellings.to_pylist()) if token}
+        return tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()

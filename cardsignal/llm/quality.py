@@ -100,10 +100,10 @@ class QualityModel:
             basis, examples, labels = shared.value
             scores = [np.zeros(0)]
             for chunk in chunks([pa.record_batch({"text": texts})]):
-                latent = _unit(term_weights(chunk["text"]) @ basis)
-                for start in range(0, len(latent), DOCUMENTS_AT_ONCE):
-                    block = latent[start : start + DOCUMENTS_AT_ONCE]
-                    votes = vote(block @ examples.T, labels, neighbours)
+                terms = term_weights(chunk["text"])
+                for start in range(0, len(terms), DOCUMENTS_AT_ONCE):
+                    block = terms[start : start + DOCUMENTS_AT_ONCE]
+                    votes = vote(_unit(block @ basis) @ examples.T, labels, neighbours)
                     scores.append(np.where(block.any(axis=1), votes, 0.0))
             return pa.array(np.concatenate(scores).round(6))
 

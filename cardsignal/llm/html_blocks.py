@@ -4,8 +4,9 @@ import re
 from collections import Counter
 from html import unescape
 
-# A block is page furniture, or of unknown purpose, or inside a marked main part or article.
-FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
+# A block is page furniture, of unknown purpose, labelled like content, or inside a marked main part
+# or article.
+FURNITURE, UNMARKED, LABELLED, MAIN, ARTICLE = range(5)
 
 # Comments, declarations, elements whose content is never shown as text, and tags.
 _MARKUP = re.compile(
@@ -27,6 +28,9 @@ _FURNITURE_LABEL = re.compile(
     re.IGNORECASE | re.VERBOSE,
 )
 
+# Words in a class, id or role that suggest content.
+_CONTENT_LABEL = re.compile(r"(?<![a-z])(?:article|content|entry|main|post|story)(?![a-z])")
+
 _FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCK_TAGS = frozenset(
@@ -41,7 +45,8 @@ def read_blocks(html: str) -> list[tuple[int, str]]:
     """The zone and the text of every block, in page order. Broken markup is tolerated.
 
     Character references are decoded, and white space becomes single spaces. Where a page marks its
-    article or main part, everything outside counts as furniture.
+    article or main part, everything outside counts as furniture. Mere labels have that effect only
+    if they take in most of the text.
     """
     stack = [("", UNMARKED)]
     depth: Counter[str] = Counter()
@@ -79,7 +84,12 @@ def read_blocks(html: str) -> list[tuple[int, str]]:
             depth[name] += 1
 
     texts = [(zone, text) for zone, pieces in blocks if (text := " ".join("".join(pieces).split()))]
-    innermost = max((zone for zone, _ in texts), default=UNMARKED)
+    sizes = Counter({UNMARKED: 0})
+    for zone, text in texts:
+        sizes[zone] += len(text)
+    innermost = max(sizes)
+    if innermost == LABELLED and sizes[LABELLED] < sizes[UNMARKED]:
+        return [(min(zone, UNMARKED), text) for zone, text in texts]
     return [(zone if zone == innermost else FURNITURE, text) for zone, text in texts]
 
 
@@ -90,8 +100,10 @@ def _zone(name: str, attributes: str, outer: int) -> int:
         return max(outer, MAIN)
     if outer == FURNITURE or name in _FURNITURE_TAGS or (name == "header" and outer == UNMARKED):
         return FURNITURE
-    if attributes and (
-        _HIDDEN.search(attributes) or any(map(_FURNITURE_LABEL.search, _LABELS.findall(attributes)))
-    ):
-        return FURNITURE
+    if attributes:
+        labels = " ".join(_LABELS.findall(attributes))
+        if _HIDDEN.search(attributes) or _FURNITURE_LABEL.search(labels):
+            return FURNITURE
+        if _CONTENT_LABEL.search(labels):
+            outer = max(outer, LABELLED)
     return ARTICLE if name == "article" else outer

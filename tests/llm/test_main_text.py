@@ -38,6 +38,8 @@ def texts_of(pages, **rules):
         ('<main>m<article>a</article><div id="comments"><article>c</article></div></main>', "a"),
         ('<div class="has-sidebar shadow" title="a>b">a<span hidden>x</span></div></i>b', "a b"),
         ("<form><main><ul><li>a<li>b</ul></main></form>", "a b"),
+        ('<div>Home</div><div class="post-body">a long story</div>', "a long story"),
+        ('<div class="card-content">hi</div><div>a long story</div>', "hi a long story"),
         ("a<!-- never closed <p>b", "a"),
     ],
 )

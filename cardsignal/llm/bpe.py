@@ -85,7 +85,7 @@ def concatenate(vocabulary: Vocabulary, left: np.ndarray, right: np.ndarray) ->
         stop = _character_edge(vocabulary, right, reach_right, step=1)
         old = np.concatenate([left[start:], right[:stop]])
         new = vocabulary.encode_text(vocabulary.spell(old)[0].tobytes().decode())
-        # The last token that has to agree is out of the reach of both the cut and the window's edge.
+        # The last token that has to agree is beyond the reach of the cut and the window's edge.
         left_agrees = start == 0 or np.array_equal(new[: margin + 1], old[: margin + 1])
         right_agrees = stop == len(right) or np.array_equal(new[-margin - 1 :], old[-margin - 1 :])
         if left_agrees and right_agrees:

@@ -55,5 +55,5 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent is in no other edge."""
     ends = edges.select(F.posexplode(F.array("parent", "node")).alias("has_parent", "id"))
-    degrees = ends.groupBy("id").agg(F.max("has_parent").alias("has_parent"), F.count("*").alias("n"))
-    return degrees.where("has_parent = 1 AND n > 1").count() == 0
+    degrees = ends.groupBy("id").agg(F.expr("max(has_parent) = 1 AND count(*) > 1 AS is_unsettled"))
+    return degrees.where("is_unsettled").count() == 0

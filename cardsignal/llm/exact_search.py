@@ -27,7 +27,7 @@ ROUNDING = 1e-11
 
 @dataclass
 class ApproximationFile:
-    """``entries`` has ``vec_id``, ``embedding`` and ``cells``; ``edges`` has a row per dimension."""
+    """``entries`` has ``vec_id``, ``embedding`` and ``cells``; ``edges`` a row per dimension."""
 
     entries: DataFrame
     edges: np.ndarray
@@ -96,7 +96,8 @@ def _search_tile(
     ids, exact = held["vec_id"].to_numpy(), matrix(held["embedding"], len(edges))
     queries = matrix(asking["embedding"], len(edges))
     bounds = score_bounds(edges, unpack_rows(held["cells"].combine_chunks(), np.uint8), queries)
-    for own_id, query, (least, most) in zip(asking["vec_id"].to_numpy(), queries, bounds, strict=True):
+    own_ids = asking["vec_id"].to_numpy()
+    for own_id, query, (least, most) in zip(own_ids, queries, bounds, strict=True):
         is_other = ids != own_id
         least = least[is_other]
         assured = np.partition(least, -k)[-k] if len(least) >= k else -np.inf

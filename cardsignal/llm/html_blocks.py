@@ -35,8 +35,8 @@ _FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre
-    section summary table tbody td tfoot th thead tr ul""".split()
+    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p
+    pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 _ENDED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 

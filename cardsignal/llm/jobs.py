@@ -40,7 +40,7 @@ def exact_top_k(spark: SparkSession, data_dir: str, k: int = 5, query_step: int
 def approximate_neighbours(
     spark: SparkSession, data_dir: str, k: int = 20, query_step: int = 20
 ) -> DataFrame:
-    """The ``k`` highest inner products found by an index, for each id divisible by ``query_step``."""
+    """The ``k`` highest inner products an index finds, for each id divisible by ``query_step``."""
     rows = read_table(spark, data_dir, "embeddings")
     return MultiIndex.build(rows).search(rows.where(f"vec_id % {query_step} = 0"), k)
 

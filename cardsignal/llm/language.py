@@ -157,7 +157,8 @@ def _sample(docs: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray
 
     labelled = docs.select("doc_id", F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
     thinned = thin_out(labelled, "doc_id", training.sample_size, strata="lang")
-    bags = thinned.select("lot", "lang", "text").mapInArrow(draw, "lot double, lang string, bag binary")
+    chosen = thinned.select("lot", "lang", "text")
+    bags = chosen.mapInArrow(draw, "lot double, lang string, bag binary")
     sample = collect_sample(bags, training.sample_size)
     if not len(sample):
         return np.empty(0, str), np.empty((0, training.subwords), np.uint32)

@@ -7,7 +7,7 @@ TERMS = ("reserved", "permissive", "copyleft", "restricted")
 
 
 class Template(NamedTuple):
-    """One wording. Of templates in one ``family``, which differ in few words, only the best counts."""
+    """One wording. In a ``family``, whose members differ in few words, only the best counts."""
 
     license: str
     terms: str
@@ -18,15 +18,28 @@ class Template(NamedTuple):
 # SPDX identifier: its terms, and the names by which texts refer to it.
 _NAMES = {
     "AGPL-3.0": ("copyleft", "GNU Affero General Public License"),
-    "Apache-2.0": ("permissive", "Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 license"),
+    "Apache-2.0": (
+        "permissive",
+        "Apache License, Version 2.0",
+        "Apache License 2.0",
+        "Apache 2.0 license",
+    ),
     "BSD-2-Clause": ("permissive", "BSD 2-Clause", "2-Clause BSD"),
     "BSD-3-Clause": ("permissive", "BSD 3-Clause", "3-Clause BSD"),
     "BSL-1.0": ("permissive", "Boost Software License"),
     "CC0-1.0": ("permissive", "CC0 1.0", "Creative Commons Zero"),
     "EPL-2.0": ("copyleft", "Eclipse Public License 2.0", "Eclipse Public License v. 2.0"),
     "GFDL-1.3": ("copyleft", "GNU Free Documentation License, Version 1.3"),
-    "GPL-2.0": ("copyleft", "GNU General Public License, version 2", "GNU General Public License v2"),
-    "GPL-3.0": ("copyleft", "GNU General Public License, version 3", "GNU General Public License v3"),
+    "GPL-2.0": (
+        "copyleft",
+        "GNU General Public License, version 2",
+        "GNU General Public License v2",
+    ),
+    "GPL-3.0": (
+        "copyleft",
+        "GNU General Public License, version 3",
+        "GNU General Public License v3",
+    ),
     "ISC": ("permissive", "the ISC License"),
     "LGPL-2.1": ("copyleft", "Lesser General Public License v2.1"),
     "LGPL-3.0": ("copyleft", "Lesser General Public License, version 3"),
@@ -56,14 +69,14 @@ software and associated documentation files (the "Software"), to deal in the Sof
 restriction"""
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
 without fee is hereby granted"""
-_APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
-except in compliance with the License. You may obtain a copy of the License at"""
+_APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
+file except in compliance with the License. You may obtain a copy of the License at"""
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met"""
 _BSD_THIRD_CLAUSE = """may be used to endorse or promote products derived from this software without
 specific prior written permission"""
-_GNU = """free software: you can redistribute it and/or modify it under the terms of the GNU {} Public
-License as published by the Free Software Foundation, either version {} of the License"""
+_GNU = """free software: you can redistribute it and/or modify it under the terms of the GNU {}
+Public License as published by the Free Software Foundation, either version {} of the License"""
 
 TEMPLATES = (
     *(

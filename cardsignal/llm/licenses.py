@@ -1,9 +1,9 @@
 """Finding license notices anywhere in a text, in Spark's own functions alone.
 
-Texts are cut into overlapping windows of word shingles. A window's MinHash bands are looked up among
-the bands of all windows of all templates, and each template so retrieved is verified by the exact
-share of its shingles that the text contains. Every template gets the most selective bands with
-which a match is still missed less often than ``MISS_PROBABILITY``.
+Texts are cut into overlapping windows of word shingles. A window's MinHash bands are looked up
+among the bands of all windows of all templates, and each template so retrieved is verified by the
+exact share of its shingles that the text contains. Every template gets the most selective bands
+with which a match is still missed less often than ``MISS_PROBABILITY``.
 
 A window that has no shingle of any template cannot share a minimum with one, so it is not signed.
 """
@@ -86,8 +86,8 @@ def _catalogue(docs: DataFrame, templates: Sequence[Template], containment: floa
     spark = docs.sparkSession
     numbered = [(n, t.license, t.terms, t.family, t.text) for n, t in enumerate(templates)]
     worded = small_frame(spark, numbered, f"{CATALOGUE}, text string")
-    described = []
-    for *tags, shingles in collect_small(worded.withColumn("text", _shingles("text")), ["template"]):
+    shingled, described = worded.withColumn("text", _shingles("text")), []
+    for *tags, shingles in collect_small(shingled, ["template"]):
         if not shingles:
             raise ValueError(f"A template of {tags[1]} has fewer than {SHINGLE_WORDS} words.")
         rows = band_rows(least_similarity(len(shingles), containment))
@@ -120,7 +120,7 @@ def _scan(shingles: Column, known: list[int]) -> Column:
         starts = F.filter(F.array_distinct(F.flatten(covering)), lambda start: start >= 0)
         return F.struct(
             F.array_distinct(F.transform(places, lambda place: shingles[place])).alias("held"),
-            F.transform(starts, lambda start: F.slice(shingles, start + 1, WINDOW)).alias("windows"),
+            F.transform(starts, lambda at: F.slice(shingles, at + 1, WINDOW)).alias("windows"),
         )
 
     marked = F.transform(shingles, lambda shingle, place: F.when(shingle.isin(known), place))

@@ -30,6 +30,7 @@ from cardsignal.operators.joins import join_lookup
 SHARD_PAGES = 512
 
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
+PACKED = "page_id long, url string, host string, stream binary, zones binary"
 TALLY = "host string, shards int, passage long, pages long"
 
 
@@ -50,8 +51,8 @@ class Boilerplate:
     """When repeated text is boilerplate.
 
     On a page that does not mark its article, a ``common`` passage is. Inside a marked article only
-    a ``site_wide`` one is, since articles do quote each other. A block goes whole once ``block_share``
-    of its words are covered. With ``use_markup`` off, repetition alone decides.
+    a ``site_wide`` one is, since articles do quote each other. A block goes whole once
+    ``block_share`` of its words are covered. With ``use_markup`` off, repetition alone decides.
     """
 
     common: Spread = Spread(pages=2, share=0.05)
@@ -63,11 +64,11 @@ class Boilerplate:
 def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``repeated_words`` for every row of ``pages``.
 
-    The text is the kept blocks of the whole ``html``, in page order and joined by spaces; it is empty
-    for a null or empty page. ``repeated_words`` counts the page's words in common passages, kept or
-    not. A page that is mostly repetition is taken for a copy of an article, and keeps it. Pages whose
-    ``url`` is null or names no host are not compared. Rows that repeat an id are each returned but
-    count as one page. Other columns are ignored, and no rows give no rows.
+    The text is the kept blocks of the whole ``html``, in page order and joined by spaces; it is
+    empty for a null or empty page. ``repeated_words`` counts the page's words in common passages,
+    kept or not. A page that is mostly repetition is taken for a copy of an article, and keeps it.
+    Pages whose ``url`` is null or names no host are not compared. Rows that repeat an id are each
+    returned but count as one page. Other columns are ignored, and no rows give no rows.
     """
     shards = _shards(pages, rules).groupBy("host", "shard")
 
@@ -119,7 +120,7 @@ def _shards(pages: DataFrame, rules: Boilerplate) -> DataFrame:
     host = F.lower(F.coalesce(F.regexp_extract("url", HOST, 1), F.lit("")))
     hosted = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), "html")
     sizes = hosted.groupBy("host").agg(F.count("*").alias("host_pages"))
-    packed = hosted.mapInArrow(read, "page_id long, url string, host string, stream binary, zones binary")
+    packed = hosted.mapInArrow(read, PACKED)
     return (
         join_lookup(packed, sizes.where(F.col("host_pages") > SHARD_PAGES), ["host"], "host_pages")
         .withColumn("shards", F.coalesce(parts_of("host_pages", SHARD_PAGES), F.lit(1)))
@@ -147,16 +148,15 @@ def _remove(shard: pa.Table, tallies: pa.Table, rules: Boilerplate) -> pa.Table:
     texts, repeated = pa.array([], pa.string()), pa.array([], pa.int64())
     if len(shard):
         stream = TokenStream.of(shard)
-        passages, pages = tallies["passage"].to_numpy(), tallies["pages"].to_numpy()
+        passages, counts = tallies["passage"].to_numpy(), tallies["pages"].to_numpy()
         common, site_wide = (
-            stream.covered_by(passages[pages >= spread.needed(_host_pages(shard))])
+            stream.covered_by(passages[counts >= spread.needed(_host_pages(shard))])
             for spread in (rules.common, rules.site_wide)
         )
         texts = stream.texts(_kept_words(stream, common, site_wide, rules))
         repeated = stream.per_row(common)
-    return pa.table(
-        {"page_id": shard["page_id"], "url": shard["url"], "text": texts, "repeated_words": repeated}
-    )
+    pages = shard.select(["page_id", "url"])
+    return pages.append_column("text", texts).append_column("repeated_words", pa.array(repeated))
 
 
 def _kept_words(
@@ -164,8 +164,8 @@ def _kept_words(
 ) -> np.ndarray:
     """Apply to each page the strongest removal that leaves enough for it not to be a copy.
 
-    Common passages must leave a tenth of an unmarked page. Site-wide ones must leave something of an
-    unmarked page, and half of a marked article.
+    Common passages must leave a tenth of an unmarked page. Site-wide ones must leave something of
+    an unmarked page, and half of a marked article.
     """
     zone = stream.zones[stream.block]
     eligible = stream.is_word & (zone != FURNITURE)

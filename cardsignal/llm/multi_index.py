@@ -37,7 +37,7 @@ VECTOR = "vec_id long, embedding array<double>"
 
 @dataclass(frozen=True)
 class Codebooks:
-    """The centroids of the first and of the second halves. Cell ``i * len(second) + j`` pairs two."""
+    """The centroids of first and of second halves. Cell ``i * len(second) + j`` pairs two."""
 
     first: np.ndarray
     second: np.ndarray
@@ -132,9 +132,9 @@ class MultiIndex:
     def search(self, queries: DataFrame, k: int, cells: int | None = None) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and exact ``score`` of each query's best ``k`` found.
 
-        A query visits so many filled ``cells``, by default ``cells_for_recall(k)``, and more if they
-        hold too few entries. It is a row like those of ``build``, and never finds its own id. Ties
-        go to the smaller id. A repeated query asks once; repeated entries each count.
+        A query visits so many filled ``cells``, by default ``cells_for_recall(k)``, and more if
+        they hold too few entries. It is a row like those of ``build``, and never finds its own id.
+        Ties go to the smaller id. A repeated query asks once; repeated entries each count.
 
         Entries are laid out by cell and cut into blocks, so a crowded cell spans several. A query
         is sent only to the blocks that hold its cells.

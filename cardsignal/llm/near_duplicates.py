@@ -4,7 +4,7 @@
 2. Documents that share a band key form a bucket. Each member is compared with the bucket's pivot
    alone, first by signature and then on the full sets. Those that match join the pivot's cluster.
    This linear step merges most of any group.
-3. A bucket that still holds several clusters is cut into tiles of a bounded size. Each tile compares
+3. A bucket that still holds several clusters is cut into tiles of bounded size. Each tile compares
    the signatures of members from different clusters and confirms the close ones. The bucket's
    largest cluster is never compared with itself, and a tile reports only the links that merge
    something. So no link is lost, and yet no table holds the pairs of a group.
@@ -42,11 +42,11 @@ TRIALS = "tile long, doc_id long, cluster long, partners array<long>"
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
-    ``component_id`` is the smallest id that links lead to, and ``kept`` marks that document.
-    Whole texts are compared, however long. A null or wordless ``text`` has no shingles and is linked
-    with nothing. A row without ``doc_id`` is linked with nothing, has no component and is kept.
-    Rows that repeat an id are each returned, and count as one document unless they copy a smaller
-    one. Other columns are ignored, and no rows give no rows.
+    ``component_id`` is the smallest id that links lead to, and ``kept`` marks that document. Whole
+    texts are compared, however long. A null or wordless ``text`` has no shingles and is linked with
+    nothing. A row without ``doc_id`` is linked with nothing, has no component and is kept. Rows
+    that repeat an id are each returned, and count as one document unless they copy a smaller one.
+    Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     with Scratch(docs.sparkSession) as scratch:
@@ -110,8 +110,8 @@ def _sign(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
 def _shared_buckets(signed: DataFrame, minhash: MinHash) -> DataFrame:
     """The members of buckets with more than one, with the bucket's ``size`` and ``pivot``.
 
-    The pivot is the member whose id comes first in a scrambled order. That is most likely one of the
-    bucket's largest group, and the same one in many bands.
+    The pivot is the member whose id comes first in a scrambled order. That is most likely one of
+    the bucket's largest group, and the same one in many bands.
     """
     members = signed.withColumn("band", every_part(minhash.bands)).select(
         "doc_id", "band", minhash.band_key("signature", "band").alias("bucket")
@@ -132,15 +132,20 @@ def _pivot_seats(members: DataFrame) -> DataFrame:
         F.posexplode(F.array(pivot, "doc_id")).alias("side", "doc_id"),
     )
     return seats.distinct().selectExpr(
-        "tile", "doc_id", "doc_id AS cluster", "0 AS band", "side = 0 AS asks", "side = 1 AS answers"
+        "tile",
+        "doc_id",
+        "doc_id AS cluster",
+        "0 AS band",
+        "side = 0 AS asks",
+        "side = 1 AS answers",
     )
 
 
 def _mixed_seats(clustered: DataFrame) -> DataFrame:
     """Seat together all pairs that share a bucket and are in different clusters.
 
-    Members outside a bucket's largest cluster are dealt to its first blocks, and those inside to the
-    others. There is a tile for every pair of blocks of which at least one is a first block.
+    Members outside a bucket's largest cluster are dealt to its first blocks, and those inside to
+    the others. There is a tile for every pair of blocks of which at least one is a first block.
     """
     largest = F.max(F.struct("count", "cluster"))
     mixed = (

@@ -113,6 +113,7 @@ def pack(
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces: its ``ids``, and each piece's document and offset."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.where(F.isnotnull("sequence_id"))
         .groupBy("sequence_id")
@@ -121,7 +122,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
         )
     )
 

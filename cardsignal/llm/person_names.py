@@ -8,7 +8,8 @@ FEMALE, MALE, SURNAME, FEMALE_SURNAME = "female", "male", "surname", "female_sur
 _LISTED = {
     ("Latin", FEMALE): """Alice Amanda Ana Anna Barbara Camille Carmen Charlotte Claire Elena
         Elizabeth Emily Emma Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa
-        Lucía Maria María Marie Mary Monika Olivia Patricia Petra Sarah Sofia Sophie Susan Ursula""",
+        Lucía Maria María Marie Mary Monika Olivia Patricia Petra Sarah Sofia Sophie Susan
+        Ursula""",
     ("Latin", MALE): """Andreas Andrew Antonio Carlos Charles Daniel David François George Hans
         Jacques James Javier John José Joseph Juan Jürgen Klaus Louis Luis Manuel Matthew Michael
         Miguel Nicolas Paul Pedro Peter Pierre Richard Robert Stefan Steven Thomas William""",
@@ -16,7 +17,8 @@ _LISTED = {
         Hoffmann Johnson Jones Lambert López Miller Moreau Müller Pérez Romero Sánchez Schmidt Smith
         Taylor Wagner Walker Weber Wilson Wright""",
     ("Cyrillic", FEMALE): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    ("Cyrillic", MALE): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
+    ("Cyrillic", MALE): """Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел
+        Сергей""",
     ("Cyrillic", SURNAME): "Волков Иванов Козлов Кузнецов Лебедев Морозов Петров Попов Смирнов",
     ("Greek", FEMALE): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία",
     ("Greek", MALE): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος",

@@ -1,9 +1,10 @@
 """Replacing personal data by consistent surrogates, in Spark's own functions alone.
 
 E-mail addresses, phone, card, account and social security numbers, IP addresses, credentials and
-people's names are found by ``pii_entities``, and get look-alikes from ``pii_surrogates``. Throughout
-the corpus, mentions of one entity get one surrogate, different entities get different ones, and no
-surrogate is the real value of any entity. Documents without personal data are never shuffled.
+people's names are found by ``pii_entities``, and get look-alikes from ``pii_surrogates``.
+Throughout the corpus, mentions of one entity get one surrogate, different entities get different
+ones, and no surrogate is the real value of any entity. Documents without personal data are never
+shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -21,9 +22,9 @@ def replace_pii(docs: DataFrame, key: str) -> DataFrame:
     The same key and corpus give the same result. Whoever has the key can test guesses at the real
     values, and it shows in query plans, so guard event logs as you guard the key.
 
-    Whole texts are searched, however long, and all else in them stays as it is. A null or empty text
-    stays so. Every row is returned once, whatever its ids. Other columns pass through, except that
-    ``n_replaced`` replaces one of its name. No rows give no rows.
+    Whole texts are searched, however long, and all else in them stays as it is. A null or empty
+    text stays so. Every row is returned once, whatever its ids. Other columns pass through, except
+    that ``n_replaced`` replaces one of its name. No rows give no rows.
     """
     is_personal = pii_entities.has_mention(F.col("text"))
     personal = cut_lineage(
@@ -37,9 +38,10 @@ def replace_pii(docs: DataFrame, key: str) -> DataFrame:
         mentions = scratch.keep(_mentions(personal))
         surrogates = assign_surrogates(mentions.select("kind", "entity"), key, scratch)
         written = pii_surrogates.lay_out(F.col("kind"), F.col("value"), F.col("surrogate"))
+        new = F.struct("place", F.concat("cue", written).alias("text"))
         replacements = cut_lineage(
             join_skewed(mentions, surrogates, "entity")
-            .select("serial", F.struct("place", F.concat("cue", written).alias("text")).alias("new"))
+            .select("serial", new.alias("new"))
             .groupBy("serial")
             .agg(F.sort_array(F.collect_list("new"))["text"].alias("replacements"))
         )

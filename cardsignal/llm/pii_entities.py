@@ -33,17 +33,21 @@ class Format:
 
 # Scripts that put no spaces between words are left out, so that a mention may touch them.
 _IN_WORD = r"[0-9A-Za-zÀ-ԯ]"
+_MAILBOX = r"[\p{L}\p{N}_][\p{L}\p{N}._%+'-]{0,63}+"
+_DOMAIN = r"(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _SECRET_NAME = r"""(?i:pass(?:word|wd)|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? {0,3}"""
+# A colon also occurs in prose, so after one the value must have a digit.
+_ASSIGNMENT = r"""(?:=|:(?= {0,3}\S{0,64}\d)) {0,3}["']?"""
 _SECRET = r"[\w+/!@#$%^&*.~=-]{5,512}[\w+/=!]"
 
 # The first format that fits wins.
 FORMATS = (
-    Format("email", r"[\p{L}\p{N}_][\p{L}\p{N}._%+'-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"),
+    Format("email", f"{_MAILBOX}@{_DOMAIN}"),
     Format("secret", "[0-9A-Z]{16}", cue="A[KS]IA"),
     Format("secret", r"[\w-]{20,255}", cue="gh[pousr]_|xox[abps]-|[sp]k_(?:live|test)_|sk-"),
-    Format("secret", _SECRET, cue=rf"""{_SECRET_NAME}(?:=|:(?= {{0,3}}\S{{0,64}}\d)) {{0,3}}["']?"""),
+    Format("secret", _SECRET, cue=_SECRET_NAME + _ASSIGNMENT),
     Format("iban", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
     Format("card", r"\d{16}|\d{4}(?:[ -]\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"),
     Format("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
@@ -93,8 +97,9 @@ def name_words(text: Column) -> Column:
 
 def mention_pattern(names: Column) -> Column:
     """A text's own pattern: all formats, and its ``name_words`` even where they stand alone."""
-    choices = F.concat_ws("|", F.lit(_FORMATTED), F.sort_array(F.array_distinct(names["word"]), False))
-    return F.concat(F.lit(_OPEN), choices, F.lit(_CLOSE))
+    # In falling order a double name comes before its first part.
+    words = F.sort_array(F.array_distinct(names["word"]), asc=False)
+    return F.concat(F.lit(_OPEN), F.concat_ws("|", F.lit(_FORMATTED), words), F.lit(_CLOSE))
 
 
 def read_mention(mention: Column, names: Column) -> Column:

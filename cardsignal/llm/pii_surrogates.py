@@ -77,7 +77,7 @@ def _scramble(text: Column, seed: Column, keep: int = 0) -> Column:
 
     def replace(character: Column, place: Column) -> Column:
         alphabets = F.split(F.lit(" ".join(ALPHABETS)), " ")
-        own = F.filter(alphabets, lambda ends: character.between(ends.substr(1, 1), ends.substr(2, 1)))
+        own = F.filter(alphabets, lambda a: character.between(a.substr(1, 1), a.substr(2, 1)))
         alphabet = F.coalesce(
             F.when(character.between("a", "f") & text.rlike("^[0-9a-f:]{8,}$"), "af"),
             F.get(own, 0),
@@ -105,7 +105,7 @@ def _email(key: str, address: Column, seed: Column, attempt: Column) -> Column:
 
 
 def _ipv4(address: Column, seed: Column, attempt: Column) -> Column:
-    """Each octet keeps its number of digits. Late attempts take any octet, and at last any number."""
+    """Each octet keeps its number of digits. Late attempts take any octet, then any number."""
     growth = (attempt / ATTEMPTS_PER_DIGIT).cast("int")
 
     def replace(octet: Column, place: Column) -> Column:
@@ -131,13 +131,12 @@ def _name(kind: Column, seed: Column, attempt: Column) -> Column:
 def _with_luhn_digit(number: Column) -> Column:
     """The number with its last digit set so that it passes a card's checksum."""
 
+    def weigh(digit: Column, place: Column) -> Column:
+        doubled = F.translate(digit, "123456789", "246813579")
+        return F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
+
     def completed(body: Column) -> Column:
-        weighted = F.transform(
-            characters(F.reverse(body)),
-            lambda digit, place: F.when(place % 2 == 0, F.translate(digit, "123456789", "246813579"))
-            .otherwise(digit)
-            .cast("int"),
-        )
+        weighted = F.transform(characters(F.reverse(body)), weigh)
         total = F.aggregate(weighted, F.lit(0), lambda total, digit: total + digit)
         return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
 

@@ -86,7 +86,7 @@ class QualityModel:
         return cls(basis.astype(float), examples, sample["quality"].to_numpy())
 
     def predict(self, docs: DataFrame, neighbours: int = 15, threshold: float = 0.3) -> DataFrame:
-        """``docs`` with a ``score`` from 0 to 1, and ``predicted``: 1 from the threshold on, else 0.
+        """``docs`` with a ``score`` from 0 to 1, and ``predicted``, which is 1 from the threshold.
 
         The score is the mean label of the most similar examples, ties for the last place included,
         each weighted by its cosine distance to the power -2. Only ``text`` is read, and all of it,

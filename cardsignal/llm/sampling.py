@@ -29,6 +29,6 @@ def thin_out(rows: DataFrame, key: str, bound: int, strata: str | None = None) -
 
 
 def collect_sample(thinned: DataFrame, bound: int) -> pa.Table:
-    """The at most ``bound`` rows with the lowest lots, in an order that partitioning cannot alter."""
+    """The at most ``bound`` rows with the lowest lots, in an order independent of partitioning."""
     others = [name for name in thinned.columns if name != "lot"]
     return thinned.orderBy("lot", *others).limit(bound).toArrow().combine_chunks()

@@ -8,8 +8,8 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     """Join a ``lookup`` with one row per key, of any size and width, to rows whose keys may be hot.
 
     Adaptive execution splits the rows of a hot key over many tasks and gives each the lookup row,
-    but only if both sides come straight from a shuffle. A lookup that was just aggregated by the key
-    would not, so its key is passed through an expression that hides how it is partitioned.
+    but only if both sides come straight from a shuffle. A lookup that was just aggregated by the
+    key would not, so its key is passed through an expression that hides how it is partitioned.
     """
     return rows.join(lookup.withColumn(key, F.greatest(key, key)), key, how)
 

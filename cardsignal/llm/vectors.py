@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -22,7 +22,7 @@ TileSearch = Callable[[pa.Table, pa.Table], Iterable[tuple[np.ndarray, np.ndarra
 
 
 def usable(rows: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding``, as longs or doubles, of the rows that can take part in a search.
+    """``vec_id`` and ``embedding``, as longs or doubles, of the rows that can be searched.
 
     Those are the rows with an id and a vector whose components are all present and finite.
     """
@@ -35,7 +35,7 @@ def usable(rows: DataFrame) -> DataFrame:
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """The vectors as rows of the given width. Missing components are 0; further ones are left out."""
+    """The vectors as rows of one width. Missing components are 0; further ones are left out."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     values, lengths = vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy()
@@ -71,8 +71,8 @@ def search_tiles(queries: DataFrame, entries: DataFrame, search: TileSearch, k:
     Both inputs name their tile by ``query_block`` and ``block``. Spark cuts each task's rows to the
     best ``k`` per query before it shuffles them.
     """
-    kinds = {side.schema["embedding"].dataType.elementType.typeName() for side in (queries, entries)}
-    score_type = "long" if kinds == {"long"} else "double"
+    kinds = {dict(side.dtypes)["embedding"] for side in (queries, entries)}
+    score_type = "long" if kinds == {"array<bigint>"} else "double"
 
     def search_tile(asking: pa.Table, held: pa.Table) -> pa.Table:
         found = list(search(asking, held)) if len(asking) and len(held) else []
@@ -82,7 +82,7 @@ def search_tiles(queries: DataFrame, entries: DataFrame, search: TileSearch, k:
         query_ids = np.repeat(asking["vec_id"].to_numpy()[: len(found)], counts)
         return pa.table({"query_id": query_ids, "vec_id": ids, "score": scores})
 
-    def by_tile(side: DataFrame):
+    def by_tile(side: DataFrame) -> GroupedData:
         # Fresh column identities, since both sides usually derive from the same table.
         return side.toDF(*side.columns).groupBy("query_block", "block")
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from cardsignal.llm.jobs import read_table
 from cardsignal.operators.small import small_frame
 
 
@@ -15,3 +16,9 @@ def table(spark):
 def documents(table):
     """Makes a table of texts with ids from 0."""
     return lambda texts: table(enumerate(texts), "doc_id long, text string")
+
+
+@pytest.fixture(scope="session")
+def sample_texts(spark, sample_data):
+    """The sample documents' texts by id."""
+    return dict(read_table(spark, sample_data, "documents").select("doc_id", "text").collect())

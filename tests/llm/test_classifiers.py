@@ -54,14 +54,15 @@ def test_odd_texts_for_the_language_model(docs, prose, table):
 
 
 def test_scores_are_calibrated_to_noisy_labels(docs):
-    noisy = docs.selectExpr("doc_id", "text", "IF(lang = 'en' = (doc_id % 5 > 0), 'a', 'b') AS lang")
+    every_fifth_wrong = "IF((lang = 'en') = (doc_id % 5 > 0), 'en', 'other') AS lang"
+    noisy = docs.selectExpr("doc_id", "text", every_fifth_wrong)
     found = LanguageModel.fit(noisy).predict(noisy).toPandas()
     assert found.score.mean() == pytest.approx((found.lang == found.lang_pred).mean(), abs=0.08)
 
 
 @pytest.mark.parametrize(
     ("rows", "expected"),
-    [([], "und"), ([(1, "text", None), (2, None, "en")], "und"), ([(None, "text", "en")] * 6, "en")],
+    [([], "und"), ([(1, "hi", None), (2, None, "en")], "und"), ([(None, "hi", "en")] * 6, "en")],
 )
 def test_a_language_model_with_next_to_no_examples(table, documents, rows, expected):
     model = LanguageModel.fit(table(rows, DOCUMENTS), Training(steps=10))

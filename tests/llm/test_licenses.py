@@ -1,4 +1,4 @@
-"""License notices are found wherever they stand, exactly as by comparing every text and template."""
+"""License notices are found wherever they stand, as by comparing every text and template."""
 
 import re
 from random import Random
@@ -21,13 +21,8 @@ def by_brute_force(text):
         own = shingles(template.text)
         if len(own & held) / len(own) >= 0.85:
             matches.append((template, len(own & held) - len(own - held)))
-    return sorted(
-        {
-            template.license
-            for template, fit in matches
-            if all(fit >= rival for other, rival in matches if other.family == (template.family or 0))
-        }
-    )
+    best = {template.family: fit for template, fit in sorted(matches, key=lambda match: match[1])}
+    return sorted({t.license for t, fit in matches if not t.family or fit == best[t.family]})
 
 
 def filler(random, words):
@@ -81,8 +76,7 @@ def test_a_template_must_have_a_shingle(documents):
         scan_licenses(documents(["text"]), [Template("X", "permissive", "two words")])
 
 
-def test_sample_documents(spark, sample_data):
-    texts = dict(jobs.read_table(spark, sample_data, "documents").select("doc_id", "text").collect())
+def test_sample_documents(spark, sample_data, sample_texts):
     found = dict(jobs.license_scan(spark, sample_data).select("doc_id", "licenses").collect())
-    assert found == {doc_id: by_brute_force(text) for doc_id, text in texts.items()}
+    assert found == {doc_id: by_brute_force(text) for doc_id, text in sample_texts.items()}
     assert len({name for names in found.values() for name in names}) >= 4

@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -34,7 +35,7 @@ def texts_of(pages, **rules):
         ("<p>a <b>b</b>c\n d<br>e<p>&lt;f&gt; &amp;amp; &#233;", "a bc d e <f> &amp; é"),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c -->a < b', "a < b"),
         ("<header>h</header><nav>n</nav><p>a</p><aside>s</aside><form>f</form><footer>x", "a"),
-        ("<div>out</div><article><header><h1>t</h1></header>a<p class='ad'>x<p>b</article>", "t a b"),
+        ("<p>out<article><header><h1>t</h1></header>a<p class='ad'>x<p>b</article>", "t a b"),
         ('<main>m<article>a</article><div id="comments"><article>c</article></div></main>', "a"),
         ('<div class="has-sidebar shadow" title="a>b">a<span hidden>x</span></div></i>b', "a b"),
         ("<form><main><ul><li>a<li>b</ul></main></form>", "a b"),
@@ -52,7 +53,7 @@ def test_the_suffix_array_sorts_like_python(tokens):
     order, ranks = suffix_array(np.array(tokens), 8)
     prefixes = [tokens[start : start + 8] for start in order]
     assert prefixes == sorted(tokens[start : start + 8] for start in range(len(tokens)))
-    assert list(np.diff(ranks) == 0) == [a == b for a, b in zip(prefixes, prefixes[1:], strict=False)]
+    assert list(np.diff(ranks) == 0) == [a == b for a, b in pairwise(prefixes)]
 
 
 @pytest.mark.parametrize("shard_pages", [512, 4], ids=["one_shard", "many_shards"])
@@ -101,7 +102,8 @@ def test_odd_rows(table):
     ]
     pages = table(rows, PAGES).selectExpr("*", "1 AS host", "2 AS text", "3 AS shard")
     result = extract_main_text(pages).orderBy("page_id").collect()
-    assert [row.text for row in result] == [long, f"{SMALL_PRINT} a b", f"{SMALL_PRINT} c d", "", ""]
+    without_host = [f"{SMALL_PRINT} a b", f"{SMALL_PRINT} c d"]
+    assert [row.text for row in result] == [long, *without_host, "", ""]
     assert extract_main_text(table([], PAGES)).count() == 0
 
 

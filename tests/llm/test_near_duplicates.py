@@ -59,7 +59,8 @@ def test_loose_groups_chains_and_copies_in_small_blocks(strained_spark, document
 def test_odd_texts_and_the_exact_threshold(documents):
     long = " ".join(map(str, range(150_000)))
     texts = [None, None, "", " \t\n", "a", "A ", "a b", "b a", "É", "é", "a\xa0b", "a\x0bb\x0c"]
-    texts += ["1 2 3 4 5 6 7", "1 2 3 4 5 6 7 8", "a b c d e f", "a b c d e f g", long, f"{long} end"]
+    texts += ["1 2 3 4 5 6 7", "1 2 3 4 5 6 7 8", "a b c d e f", "a b c d e f g"]
+    texts += [long, f"{long} end"]
     docs = documents(texts).selectExpr("*", "1 AS component", "2 AS kept", "3 AS bucket")
     found = sorted(map(tuple, near_duplicate_groups(docs).collect()))
     assert found == by_brute_force(dict(enumerate(texts)))
@@ -82,13 +83,13 @@ def test_components(spark, table, shape):
     nodes = random.sample(range(-100, 100), 60)
     path = list(zip(nodes, nodes[1:], strict=False))
     links = path if shape == "path" else [random.choices(nodes, k=2) for _ in range(45)]
+    edges = table([*links, (None, 1)], "a long, b long")
     with Scratch(spark) as scratch:
-        stars = connected_components(table([*links, (None, 1)], "a long, b long"), scratch).collect()
+        stars = sorted(map(tuple, connected_components(edges, scratch).collect()))
     expected = smallest_reachable(nodes, links)
-    assert sorted(map(tuple, stars)) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+    assert stars == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 
 
-def test_sample_documents(spark, sample_data):
-    texts = dict(jobs.read_table(spark, sample_data, "documents").select("doc_id", "text").collect())
+def test_sample_documents(spark, sample_data, sample_texts):
     found = jobs.near_duplicates(spark, sample_data).collect()
-    assert sorted(map(tuple, found)) == by_brute_force(texts)
+    assert sorted(map(tuple, found)) == by_brute_force(sample_texts)

@@ -74,13 +74,12 @@ def test_no_rows_give_no_rows(documents):
     assert jobs.packing_plan(documents([])).count() == 0
 
 
-def test_sample_documents_take_the_fewest_sequences(spark, sample_data):
+def test_sample_documents_take_the_fewest_sequences(spark, sample_data, sample_texts):
     packed = jobs.packed_sequences(spark, sample_data).toPandas()
     assert sequences_in(packed, 2048) == -(-packed.length.sum() // 2048)
-    texts = dict(jobs.read_table(spark, sample_data, "documents").select("doc_id", "text").collect())
-    assert set(packed.doc_id) == set(texts)
+    assert set(packed.doc_id) == set(sample_texts)
     for doc_id, pieces in packed.groupby("doc_id"):
-        ids = np.append(library_ids(texts[doc_id]), 0).astype(ID)
+        ids = np.append(library_ids(sample_texts[doc_id]), 0).astype(ID)
         assert pieces.length.sum() == len(ids)
         for piece in pieces.itertuples():
             assert piece.ids_crc32 == zlib.crc32(ids[piece.start :][: piece.length].tobytes())

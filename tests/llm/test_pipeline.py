@@ -52,11 +52,13 @@ def test_stage_by_stage(spark, planted, tmp_path):
     assert ADDRESS in kept["near_duplicates"].text[chosen]
     assert ADDRESS not in kept["pii"].text[chosen]
     assert kept["pii"].n_chars[chosen] == len(kept["pii"].text[chosen])
-    assert set(kept["near_duplicates"].index) == set(kept["pii"].index) == set(kept["packing"].index)
+    assert set(kept["near_duplicates"].index) == set(kept["pii"].index)
+    assert set(kept["pii"].index) == set(kept["packing"].index)
 
 
 def test_empty_tables_give_no_rows_and_leave_no_scratch_tables(spark, sample_data, tmp_path):
     for name in ("documents", "labels"):
-        jobs.read_table(spark, sample_data, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+        empty = jobs.read_table(spark, sample_data, name).limit(0)
+        empty.write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
     assert not list(Path(urlparse(shared_folder(spark)).path).glob("scratch-*"))

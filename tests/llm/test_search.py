@@ -82,7 +82,8 @@ def test_multi_index_over_many_tiles_with_a_crowded_cell(table, small_tiles):
 
 def test_traversal_follows_the_summed_distance():
     random = np.random.default_rng(2)
-    books, query = Codebooks(random.normal(size=(5, 2)), random.normal(size=(7, 3))), random.random(5)
+    books = Codebooks(random.normal(size=(5, 2)), random.normal(size=(7, 3)))
+    query = random.random(5)
     products = np.add.outer(books.first @ query[:2], books.second @ query[2:])
     assert list(books.traverse(query)) == np.argsort(-products, axis=None).tolist()
 

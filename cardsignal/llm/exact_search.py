@@ -71,6 +71,7 @@ class ApproximationFile:
             self.entries.withColumns(
                 {"query_block": every_part(query_blocks), "block": deal(blocks, "vec_id")}
             ),
+            (query_blocks, blocks),
             partial(_search_tile, self.edges, k),
             k,
         )

@@ -23,7 +23,7 @@ from cardsignal.llm import vectors
 from cardsignal.llm.batches import offsets_of, runs
 from cardsignal.llm.exact_search import ROUNDING, ApproximationFile
 from cardsignal.llm.sampling import collect_sample, thin_out
-from cardsignal.llm.skew import deal, every_part
+from cardsignal.llm.skew import deal, every_part, tasks_for
 from cardsignal.llm.vectors import QUERIES_AT_ONCE, best, inner_products, matrix
 from cardsignal.session import cut_lineage
 
@@ -141,7 +141,8 @@ class MultiIndex:
         """
         cells = cells or self.cells_for_recall(k)
         asking = vectors.one_per_id(_searchable(queries))
-        query_blocks = vectors.blocks_for(asking.count(), vectors.BLOCK_QUERIES)
+        count = asking.count()
+        query_blocks = vectors.blocks_for(count, vectors.BLOCK_QUERIES)
         starts = asking.sparkSession.sparkContext.broadcast(offsets_of(self.sizes))
         codebooks, block_size = self.codebooks, vectors.BLOCK_VECTORS
 
@@ -162,13 +163,15 @@ class MultiIndex:
                     copies = batch.take(np.full(len(blocks), row))
                     yield copies.append_column("block", blocks).append_column("cells", lists)
 
+        tasks = tasks_for(asking, vectors.blocks_for(count, QUERIES_AT_ONCE))
         return vectors.search_tiles(
-            asking.mapInArrow(route, f"{VECTOR}, block int, cells array<int>").withColumn(
-                "query_block", deal(query_blocks, "vec_id")
-            ),
+            asking.repartition(tasks, "vec_id")
+            .mapInArrow(route, f"{VECTOR}, block int, cells array<int>")
+            .withColumn("query_block", deal(query_blocks, "vec_id")),
             self.entries.withColumn("lot", F.xxhash64("vec_id"))
             .mapInArrow(lay_out, f"{VECTOR}, cell int, block int")
             .withColumn("query_block", every_part(query_blocks)),
+            (query_blocks, vectors.blocks_for(int(self.sizes.sum()), block_size)),
             partial(_rerank, codebooks.width, k),
             k,
         )

@@ -1,6 +1,6 @@
 """Spreading groups of any size over tasks."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,22 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return rows.join(lookup.withColumn(key, F.greatest(key, key)), key, how)
 
 
+def tasks_for(rows: DataFrame, parts: int) -> int:
+    """A task for each of so many parts of the work, up to the session's shuffle partitions."""
+    return max(1, min(parts, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def group_in_turn(rows: DataFrame, number: Column, groups: int) -> GroupedData:
+    """Group by a ``number`` below ``groups``, and deal the groups to tasks in turn.
+
+    This is for groups that are much work on few bytes. A hash would put some of them in the same
+    task, and adaptive execution would then merge those tasks.
+    """
+    tasks = tasks_for(rows, groups)
+    numbered = rows.withColumns({"_group": number, "_task": (number % tasks).cast("int")})
+    return numbered.repartitionById(tasks, "_task").groupBy("_task", "_group")
+
+
 def parts_of(count: Column | str, size: int) -> Column:
     """How many parts of ``size`` it takes to hold ``count`` rows."""
     return F.ceil(F.try_divide(count, F.lit(size))).cast("int")

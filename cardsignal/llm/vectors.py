@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from cardsignal.llm.skew import group_in_turn
+
 # A tile sets one block of queries against one block of vectors. These are their expected sizes.
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 4096
@@ -65,11 +67,13 @@ def best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.nd
     return ids[order], scores[order]
 
 
-def search_tiles(queries: DataFrame, entries: DataFrame, search: TileSearch, k: int) -> DataFrame:
+def search_tiles(
+    queries: DataFrame, entries: DataFrame, grid: tuple[int, int], search: TileSearch, k: int
+) -> DataFrame:
     """Search every tile, and merge the results to ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both inputs name their tile by ``query_block`` and ``block``. Spark cuts each task's rows to the
-    best ``k`` per query before it shuffles them.
+    Both inputs name their tile by ``query_block`` and ``block``, and ``grid`` tells how many there
+    are of each. Spark cuts each task's rows to the best ``k`` per query before it shuffles them.
     """
     kinds = {dict(side.dtypes)["embedding"] for side in (queries, entries)}
     score_type = "long" if kinds == {"array<bigint>"} else "double"
@@ -83,8 +87,10 @@ def search_tiles(queries: DataFrame, entries: DataFrame, search: TileSearch, k:
         return pa.table({"query_id": query_ids, "vec_id": ids, "score": scores})
 
     def by_tile(side: DataFrame) -> GroupedData:
+        query_blocks, blocks = grid
+        tile = F.col("query_block").cast("long") * blocks + F.col("block")
         # Fresh column identities, since both sides usually derive from the same table.
-        return side.toDF(*side.columns).groupBy("query_block", "block")
+        return group_in_turn(side.toDF(*side.columns), tile, query_blocks * blocks)
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (

@@ -7,7 +7,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardsignal.operators import folds, ordering, small, snapshots
-from cardsignal.operators.colocation import split_by_card
 from cardsignal.operators.joins import join_hot_keys, join_lookup
 from cardsignal.sources.tables import Tables
 from tests.comparison import assert_same_table
@@ -62,11 +61,13 @@ def test_even_groups_equal_ntile(skewed, groups):
     assert_same_table(actual.toArrow(), expected.toArrow())
 
 
-def test_a_log_without_hot_cards_is_one_part_that_is_released_afterwards(spark, awkward_data):
-    log = Tables(spark, awkward_data).log
-    with split_by_card(log) as (ordinary,):
-        assert ordinary.count() == log.count() and ordinary.storageLevel.useDisk
-    assert not ordinary.storageLevel.useDisk
+def test_snapshots_taken_together_equal_those_taken_singly(spark, awkward_data):
+    log, shifts = Tables(spark, awkward_data).log, [0, -1, -3]
+    rows = snapshots.timeline(log, snapshots.new_merchant_purchases(log, shifts))
+    together = snapshots.snapshots(rows, shifts)
+    for shift in shifts:
+        own = together.where(f"shift = {shift}").drop("shift")
+        assert Counter(own.collect()) == Counter(snapshots.snapshot(log, shift).collect())
 
 
 def test_a_large_table_is_refused_rather_than_cut(spark, monkeypatch):

@@ -109,7 +109,7 @@ def test_changed_files_outdate_only_the_stages_that_read_them(spark, tmp_path, w
     assert matrices.build_feature_matrix(spark, data, workspace).count() == 1
     write_file(Path(data, "test_cards.parquet"), "test_cards", [card("B")])
     assert matrices.build_feature_matrix(spark, data, workspace).count() == 2
-    assert Workspace(spark, workspace).entry("date_features", shift=0).latest().serial == 1
+    assert Workspace(spark, workspace).entry("date_features", shifts=0).latest().serial == 1
 
 
 def test_a_folder_rewritten_at_the_same_size_is_noticed(spark, tmp_path, workspace):

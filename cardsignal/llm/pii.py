@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from cardsignal.llm import pii_entities, pii_surrogates
 from cardsignal.llm.scratch import Scratch
-from cardsignal.llm.skew import join_skewed
+from cardsignal.llm.skew import join_skewed, tasks_for
 from cardsignal.session import cut_lineage
 
+# A proposal takes a digest per character, so even a few thousand are worth a task.
+TASK_PROPOSALS = 2000
+
 
 def replace_pii(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, and the number of replaced mentions as ``n_replaced``.
@@ -67,11 +70,12 @@ def assign_surrogates(entities: DataFrame, key: str, scratch: Scratch) -> DataFr
     assigned = waiting.select("entity", F.col("entity").alias("surrogate")).limit(0)
     proposal = pii_surrogates.propose(key, F.col("kind"), F.col("entity"), F.col("attempt"))
     tried = 0
-    while not waiting.isEmpty():
+    while count := waiting.count():
+        tasks = tasks_for(waiting, count * (tried + 2) // TASK_PROPOSALS)
         attempts = F.explode(F.sequence(F.lit(tried), F.lit(2 * tried + 1)))
         won = scratch.keep(
             waiting.withColumn("attempt", attempts)
-            .repartition("entity")
+            .repartition(tasks, "entity")
             .select("entity", "attempt", F.explode(F.array(proposal)).alias("surrogate"))
             .groupBy("surrogate")
             .agg(F.min(F.struct("attempt", "entity")).alias("winner"))

@@ -73,7 +73,10 @@ _PERSON = (
     rf"({_NAME})(?: ({_GIVEN})(?= \p{{Lu}}))?(?: (?:\p{{Lu}}\. )?({_NAME}))?"
 )
 _FORMATTED = "|".join(f"(?:{form.cue})(?:{form.value})" for form in FORMATS)
-_OPEN, _CLOSE = f"(?<!{_IN_WORD})(?:", f")(?!{_IN_WORD})"
+
+# No mention starts with an ordinary lower-case word. Ruling those out first spares most work.
+_ORDINARY_WORD = r"[a-zß-ÿ]++[.,]?\s++[^=:]"
+_OPEN, _CLOSE = f"(?<!{_IN_WORD})(?![\\s.,]|{_ORDINARY_WORD})(?:", f")(?!{_IN_WORD})"
 
 
 def has_mention(text: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from cardsignal.llm.batches import chunks, cut_bytes, offsets_of, raw_bytes
 from cardsignal.llm.bin_evolution import BIN, Island
-from cardsignal.llm.skew import deal, every_part
+from cardsignal.llm.skew import deal, every_part, group_in_turn
 from cardsignal.llm.vocabulary import ID, Vocabulary, share_vocabulary
 from cardsignal.session import cut_lineage
 
@@ -101,10 +101,11 @@ def pack(
     dealt = stored.where(fits).withColumn("shard", deal(shards, "serial"))
 
     schema = StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long")
+    elites = _elites(dealt, shards, capacity, evolution)
     placed = (
-        dealt.groupBy("shard")
-        .cogroup(_elites(dealt, shards, capacity, evolution).groupBy("shard"))
-        .applyInArrow(lambda rows, elites: _place(rows, elites, capacity), schema)
+        group_in_turn(dealt, F.col("shard"), shards)
+        .cogroup(group_in_turn(elites, F.col("shard"), shards))
+        .applyInArrow(lambda rows, best: _place(rows, best, capacity), schema)
     )
     everything = placed.unionByName(stored.where(~fits).select("row"), allowMissingColumns=True)
     return everything.select("row.*", "sequence_id", "offset")
@@ -138,9 +139,7 @@ def _elites(dealt: DataFrame, shards: int, capacity: int, evolution: Evolution)
         .withColumn("island", every_part(evolution.islands))
         .withColumn("packing", F.lit(None).cast("binary"))
     )
-    # Islands are much work on few bytes, so Spark is kept from merging their partitions.
-    partitions = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(shards * evolution.islands, partitions)
+    home = F.col("shard") * evolution.islands + F.col("island")
     for epoch in range(evolution.epochs):
         if epoch:
             neighbour = (F.col("island") + 1) % evolution.islands
@@ -148,7 +147,7 @@ def _elites(dealt: DataFrame, shards: int, capacity: int, evolution: Evolution)
             population = population.withColumn(
                 "island", F.explode(homes.otherwise(F.array("island")))
             )
-        islands = population.repartition(tasks, "shard", "island").groupBy("shard", "island")
+        islands = group_in_turn(population, home, shards * evolution.islands)
         population = islands.applyInArrow(_epoch(epoch, capacity, evolution), POPULATION)
     return population.where("rank = 0").select("shard", "packing")
 

@@ -24,7 +24,13 @@ from cardsignal.functions.numbers import sample_skew, sample_std
 from cardsignal.functions.purchases import HISTORY, NEW, in_segment
 from cardsignal.functions.times import HOUR, elapsed_days, microseconds, whole_periods
 from cardsignal.operators.joins import card_keys
-from cardsignal.operators.wide import Summary, aggregate, project, summarize
+from cardsignal.operators.wide import (
+    Summary,
+    aggregate,
+    aggregate_across_shifts,
+    project,
+    summarize,
+)
 
 KINDS = ("day", "hour", "active")
 STATISTICS = ("mean", "min", "max", "std", "skew")
@@ -91,7 +97,7 @@ def gap_statistics(
     same_segment = F.lag("segment").over(in_order) == F.col("segment")
     previous = F.when(same_segment, F.lag("last").over(in_order))
     hours = (
-        aggregate(recent, [*group, "hour"], extent)
+        aggregate_across_shifts(recent, [*group, "hour"], extent)
         .withColumn("previous", previous)
         .withColumn("origin", history_origin(log) if origin is None else origin)
     )

@@ -11,7 +11,7 @@ from cardsignal.functions.money import as_amount
 from cardsignal.functions.purchases import HISTORY, in_segment
 from cardsignal.operators.joins import card_keys
 from cardsignal.operators.ordering import top_places
-from cardsignal.operators.wide import aggregate
+from cardsignal.operators.wide import aggregate, aggregate_across_shifts
 
 # Look-back periods in months, and how many amounts are reported for each.
 LOOKBACKS = (1, 2, 3, 5, 8)
@@ -30,7 +30,7 @@ def recurring_amounts(
     repeats = {f"last{months}": count_where(f"month_lag > {-months}") for months in lookbacks}
     periods = ", ".join(f"{months}, last{months}" for months in lookbacks)
     counts = (
-        aggregate(recent, [*card, "cents"], repeats)
+        aggregate_across_shifts(recent, [*card, "cents"], repeats)
         .selectExpr(*card, "cents", f"stack({len(lookbacks)}, {periods}) AS (months, repeats)")
         .where("repeats > 0")
     )

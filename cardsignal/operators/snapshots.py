@@ -98,7 +98,8 @@ def snapshots(rows: DataFrame, shifts: Sequence[int]) -> DataFrame:
     tagged = rows.where(" OR ".join(members.values())).withColumn(
         "shift", F.expr(f"explode(array({tags}))") if len(members) > 1 else F.lit(shifts[0])
     )
-    return tagged.where("shift IS NOT NULL").withColumn("month_lag", F.expr("month_lag - shift"))
+    rebased = tagged.where("shift IS NOT NULL").withColumn("month_lag", F.expr("month_lag - shift"))
+    return rebased.withMetadata("shift", {"shifts": list(members)})
 
 
 def snapshot_totals(log: DataFrame, shifts: Sequence[int]) -> DataFrame:

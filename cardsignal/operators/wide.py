@@ -35,6 +35,29 @@ def aggregate(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str]) -
     return rows.groupBy(*keys).agg(*map(F.expr, aliased(totals)))
 
 
+def aggregate_across_shifts(
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str]
+) -> DataFrame:
+    """``aggregate`` for totals that are single calls, shuffling one row for all shifts of a key.
+
+    Snapshots share most of their purchases, so an aggregate by a fine key would move nearly the
+    same rows once per shift. A table of several snapshots lists them in the metadata of ``shift``.
+    """
+    shifts = rows.schema["shift"].metadata.get("shifts", []) if "shift" in keys else []
+    if len(shifts) < 2:
+        return aggregate(rows, keys, totals)
+    others, calls = [key for key in keys if key != "shift"], {"_rows": "count(*)", **totals}
+    cells, stacked = {}, []
+    for number, shift in enumerate(shifts):
+        of_shift = f"FILTER (WHERE shift = {shift})"
+        own = {f"{name}_{number}": f"{call} {of_shift}" for name, call in calls.items()}
+        cells |= own
+        stacked += [str(shift), *own]
+    singly = f"stack({len(shifts)}, {', '.join(stacked)}) AS (shift, {', '.join(calls)})"
+    per_shift = aggregate(rows, others, cells).selectExpr(*others, singly)
+    return per_shift.where("_rows > 0").drop("_rows")
+
+
 def project(rows: DataFrame, kept: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
     """The ``kept`` columns, followed by the named expressions."""
     return rows.selectExpr(*kept, *aliased(columns))
@@ -57,4 +80,5 @@ def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     """
     cells = [name if name == counted else "NULL" for counted in columns for name in columns]
     singly = f"stack({len(columns)}, {', '.join(cells)}) AS ({', '.join(columns)})"
-    return rows.selectExpr(*keys, singly).groupBy(*keys, *columns).count()
+    values = rows.selectExpr(*keys, singly)
+    return aggregate_across_shifts(values, [*keys, *columns], {"count": "count(*)"})

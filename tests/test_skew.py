@@ -5,8 +5,14 @@ from random import Random
 
 import pytest
 
-from cardsignal.features import dates, matrix
-from cardsignal.operators.snapshots import ALL_SHIFTS, new_merchant_purchases
+from cardsignal.features import dates, matrix, merchants
+from cardsignal.operators.snapshots import (
+    ALL_SHIFTS,
+    MODEL_SHIFTS,
+    new_merchant_purchases,
+    snapshots,
+    timeline,
+)
 from cardsignal.plans import audits, replay
 from cardsignal.sources.tables import Tables
 from tests.made_up import purchase, write_tables
@@ -74,3 +80,14 @@ def test_shuffles_are_even(strained_spark, skewed_data, plan):
 def test_a_plain_shuffle_of_the_same_rows_is_not(strained_spark, skewed_data):
     log = Tables(strained_spark, skewed_data).log
     assert max(worst_imbalance(log.repartition(key)) for key in ("card_id", "merchant_id")) > 1.4
+
+
+def test_five_shifts_share_the_shuffle_of_their_visits(strained_spark, sample_data):
+    def largest_shuffle(log):
+        profile = merchants.merchant_profile(log)
+        profile.toArrow()
+        plan = profile._jdf.queryExecution().executedPlan().executedPlan()
+        return max(map(sum, shuffle_sizes(plan)))
+
+    shifted = snapshots(timeline(Tables(strained_spark, sample_data).log, None), MODEL_SHIFTS)
+    assert largest_shuffle(shifted) < 0.5 * largest_shuffle(shifted.withMetadata("shift", {}))

@@ -17,11 +17,11 @@ from cardsignal.features.store import LOG_COLUMNS, FeatureStore
 from cardsignal.functions.money import try_decode_cents
 from cardsignal.functions.purchases import HISTORY, IS_AUTHORIZED, NEW, in_segment
 from cardsignal.functions.times import microseconds
-from cardsignal.operators.joins import broadcast_if_small, join_on_card
+from cardsignal.operators.joins import join_lookup, join_on_card
 from cardsignal.operators.prepare import decode_log
 from cardsignal.operators.snapshots import PAIR, with_known_flag
 from cardsignal.operators.wide import aggregate
-from cardsignal.session import together
+from cardsignal.session import cut_lineage, together
 from cardsignal.sources.deliveries import IS_SKIPPED, claim_files, parse_lines
 from cardsignal.sources.workspace import Commit, read_together
 
@@ -73,18 +73,17 @@ class RefreshedMatrix:
             commit.write(judged.drop("raw_line"), "lines")
 
             arrived = _purchases(commit.read("lines"))
-            cards = broadcast_if_small(arrived.select("card_id").distinct())
-            given = self._store.tables.log.select(*LOG_COLUMNS)
-            self._judge_late_purchases(commit, earlier, cards, given)
-            late = commit.read("late")
-            log = given.unionByName(late.select(*LOG_COLUMNS))
-            theirs = log.join(cards, "card_id", "left_semi")
+            cards, given = self._given_purchases(arrived, profiles)
+            self._judge_late_purchases(commit, earlier, given)
+            late = commit.read("late").select(*LOG_COLUMNS)
+            theirs = given.unionByName(late)
 
             commit.notes["origin"] = min({origin, _earliest(arrived)} - {None}, default=None)
             start = F.lit(commit.notes["origin"]).cast("long")
             if commit.notes["origin"] == origin:
                 rhythms = _replaced(rhythms, cards, dates.date_features(theirs, start))
             else:
+                log = self._store.tables.log.select(*LOG_COLUMNS).unionByName(late)
                 rhythms = dates.date_features(log, start)
             profiles = _replaced(profiles, cards, matrix.transaction_features(theirs).drop(FANS))
             together(
@@ -111,16 +110,25 @@ class RefreshedMatrix:
         profiles = store.purchase_profiles().drop(FANS)
         return profiles, store.date_features(), _earliest(store.tables.history)
 
+    def _given_purchases(
+        self, arrived: DataFrame, profiles: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The cards with new lines, and their rows of the store's own log from one scan of it."""
+        sizes = profiles.selectExpr("card_id", f"{matrix.FEATURES['his_count']} AS size")
+        cards = cut_lineage(join_on_card(arrived.select("card_id").distinct(), sizes).fillna(0))
+        log = self._store.tables.log.select(*LOG_COLUMNS)
+        theirs = join_lookup(log, cards, ["card_id"], weight="size").where("size IS NOT NULL")
+        return cards, cut_lineage(theirs.drop("size"))
+
     def _judge_late_purchases(
-        self, commit: Commit, earlier: list[Commit], cards: DataFrame, given: DataFrame
+        self, commit: Commit, earlier: list[Commit], given: DataFrame
     ) -> None:
         """Write the ``late`` purchases that count after this merge, and the lines ``left_out``."""
         candidates = _purchases(commit.read("lines"))
         if earlier:
             candidates = candidates.unionByName(earlier[0].read("late"))
         history = given.unionByName(candidates.select(*LOG_COLUMNS)).where(in_segment(HISTORY))
-        known = history.join(cards, "card_id", "left_semi").select(*PAIR).distinct()
-        flagged = with_known_flag(candidates, known)
+        flagged = with_known_flag(candidates, history.select(*PAIR).distinct())
         is_barred = F.expr(f"is_known AND {in_segment(NEW)}")
 
         barred = flagged.where(is_barred).select(*LINE, F.lit(KNOWN_MERCHANT).alias("reason"))

@@ -76,7 +76,7 @@ class RefreshedMatrix:
             cards, given = self._given_purchases(arrived, profiles)
             self._judge_late_purchases(commit, earlier, given)
             late = commit.read("late").select(*LOG_COLUMNS)
-            theirs = given.unionByName(late)
+            theirs = given.unionByName(_of_cards(late, cards))
 
             commit.notes["origin"] = min({origin, _earliest(arrived)} - {None}, default=None)
             start = F.lit(commit.notes["origin"]).cast("long")
@@ -116,9 +116,7 @@ class RefreshedMatrix:
         """The cards with new lines, and their rows of the store's own log from one scan of it."""
         sizes = profiles.selectExpr("card_id", f"{matrix.FEATURES['his_count']} AS size")
         cards = cut_lineage(join_on_card(arrived.select("card_id").distinct(), sizes).fillna(0))
-        log = self._store.tables.log.select(*LOG_COLUMNS)
-        theirs = join_lookup(log, cards, ["card_id"], weight="size").where("size IS NOT NULL")
-        return cards, cut_lineage(theirs.drop("size"))
+        return cards, cut_lineage(_of_cards(self._store.tables.log.select(*LOG_COLUMNS), cards))
 
     def _judge_late_purchases(
         self, commit: Commit, earlier: list[Commit], given: DataFrame
@@ -146,6 +144,11 @@ def _purchases(lines: DataFrame) -> DataFrame:
     return log.select(*LINE, *LOG_COLUMNS)
 
 
+def _of_cards(log: DataFrame, cards: DataFrame) -> DataFrame:
+    marked = join_lookup(log, cards, ["card_id"], weight="size")
+    return marked.where("size IS NOT NULL").drop("size")
+
+
 def _earliest(log: DataFrame) -> int | None:
     return log.where(in_segment(HISTORY)).selectExpr(microseconds("min(purchase_date)")).first()[0]
 

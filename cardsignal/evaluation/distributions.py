@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsignal.functions.conditional import count_where
-from cardsignal.operators.ordering import RANGE, in_ranges, total_before_range
+from cardsignal.operators.ordering import RANGE, by_range, total_before_range
 from cardsignal.operators.small import small_frame
 from cardsignal.operators.wide import aggregate
 
@@ -37,7 +37,7 @@ def drift(measured: DataFrame, features: Sequence[str]) -> DataFrame:
         "train_sum": "sum(value * train)",
         "test_sum": "sum(value * test)",
     }
-    walked = in_ranges(steps, ["slot"], ["value"]).withColumn("walk", walk)
+    walked = by_range(steps, ["slot"], ["value"]).withColumn("walk", walk)
     ranges = aggregate(walked, ["slot", RANGE], per_range)
 
     swing = "max(greatest(abs(start + peak), abs(start + trough)))"

@@ -11,7 +11,7 @@ from cardsignal.functions.conditional import count_where, only_if
 from cardsignal.operators.folds import VALID_GROUPS
 from cardsignal.operators.ordering import (
     RANGE,
-    in_ranges,
+    by_range,
     top_places,
     total_before_range,
     with_even_groups,
@@ -42,7 +42,7 @@ def roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     is formed: each distinct score counts the negatives below it, first within its range of scores
     and then across ranges.
     """
-    scores = in_ranges(aggregate(scored, [*by, "prediction"], CLASS_COUNTS), by, ["prediction"])
+    scores = by_range(aggregate(scored, [*by, "prediction"], CLASS_COUNTS), by, ["prediction"])
     ranges = _count_wins(scores, [*by, RANGE])
     totals = {
         "cards": "sum(positives + negatives)",

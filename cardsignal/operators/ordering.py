@@ -25,6 +25,15 @@ def in_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str])
     return rows.repartitionByRange(*by, *order).withColumn(RANGE, F.spark_partition_id())
 
 
+def by_range(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """``in_ranges``, with each range in a partition that Spark knows to be its own.
+
+    A window over the ranges would otherwise hash them, and put several into one task.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return in_ranges(rows, by, order).repartitionById(partitions, RANGE)
+
+
 def total_before_range(value: str, by: Sequence[str]) -> Column:
     """On a table with one row per group and range: the sum over the group's earlier ranges."""
     return F.sum(value).over(Window.partitionBy(*by).orderBy(RANGE)) - F.col(value)

@@ -30,7 +30,8 @@ def replay_shifted_new_purchases(
     log = Tables(spark, data_dir).log.select(*TRANSACTION)
     replayed = fill_unknown_categories(snapshots.new_merchant_purchases(log, shifts, lookback))
     entry = Workspace(spark, workspace).entry("shifted_new_purchases", lookback=lookback)
-    return entry.export(replayed, by="shift", expected=shifts)
+    # Otherwise every task would write a small file for every shift.
+    return entry.export(replayed.hint("rebalance", "shift"), by="shift", expected=shifts)
 
 
 def shifted_snapshot(spark: SparkSession, data_dir: str, shift: int = -2) -> DataFrame:

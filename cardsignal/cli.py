@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from types import NoneType
+from types import ModuleType, NoneType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -45,20 +45,25 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions that the job modules define."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the modules' public functions of a session and a data folder."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run one job, and write its result or show its first rows."""
-    options = vars(_parser().parse_args(arguments))
-    job, output = jobs()[options.pop("job")], options.pop("output")
+    offered = jobs(modules)
+    options = vars(_parser(offered).parse_args(arguments))
+    job, output = offered[options.pop("job")], options.pop("output")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cardsignal").setLevel(logging.INFO)
 
@@ -69,10 +74,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("cardsignal", description="Card loyalty analytics on Spark.")
+def _parser(offered: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("cardsignal", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder that holds the input tables")

@@ -122,9 +122,9 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return model.predict(docs).withColumn("held_out", held_out)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def _is_in_fold(fold: int, folds: int) -> Column:

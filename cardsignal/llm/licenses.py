@@ -57,7 +57,7 @@ def scan_licenses(
         .withColumn("containment", F.col("found") / F.col("size"))
         .where(F.col("containment") >= containment)
     )
-    return scanned.join(_verdicts(matches), "serial", "left").select(
+    return scanned.join(_per_text(matches), "serial", "left").select(
         "doc_id",
         F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"),
         "terms",
@@ -160,7 +160,7 @@ def _retrieve(scanned: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def _verdicts(matches: DataFrame) -> DataFrame:
+def _per_text(matches: DataFrame) -> DataFrame:
     """Each text's matches in one row, without those that another of their family beats."""
     fit = 2 * F.col("found") - F.col("size")
     match = F.struct("license", "terms", "family", "containment", fit.alias("fit"))

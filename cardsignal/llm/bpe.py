@@ -7,7 +7,7 @@ tokens agree with both halves. That is exact: a sequence is the BPE encoding of
 each pair of neighbouring tokens encodes to itself, and every pair here comes from a true encoding.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -25,38 +25,46 @@ LEAF_BYTES = 32_768
 # A node's place is its number among the nodes of its level; ``tree`` tells input rows apart.
 NODE = "doc_id long, tree long, place long"
 
+Step = Callable[[Broadcast, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def encode(
-    docs: DataFrame, tokenizer_path: str | None = None, leaf_bytes: int = LEAF_BYTES
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    leaf_bytes: int = LEAF_BYTES,
+    and_decode: bool = False,
 ) -> DataFrame:
     """``doc_id`` and ``ids`` (binary, little-endian uint32) for every row of ``docs``.
 
     The ids are those of the ``tokenizers`` library for the whole ``text``, however long it is.
     A null or empty text has no ids. Rows with a null or repeated ``doc_id`` are encoded like any
-    other, each on its own. Other columns are ignored.
+    other, each on its own. Other columns are ignored, and no rows give no rows.
+
+    ``and_decode`` gives the same as a ``decode`` of the result, with half as many Python workers.
     """
     shared = share_vocabulary(docs.sparkSession, tokenizer_path)
+
+    def apply(step: Step, rows: DataFrame, keys: str, is_last: bool) -> DataFrame:
+        if is_last and and_decode:
+            schema = f"{keys}, ids binary, text string"
+            return rows.mapInArrow(lambda some: _decode_ids(shared, step(shared, some)), schema)
+        return rows.mapInArrow(partial(step, shared), f"{keys}, ids binary")
+
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     is_long = F.octet_length("text") > leaf_bytes
-    encode_texts = partial(_encode_texts, shared)
-
     leaves = cut_lineage(
         texts.where(is_long)
         .withColumn("tree", F.monotonically_increasing_id())
         .mapInArrow(partial(_cut_leaves, leaf_bytes), f"{NODE}, depth int, text string")
     )
-    deepest = leaves.agg(F.max("depth")).first()[0] or 0
-    roots = texts.where(~is_long).mapInArrow(encode_texts, "doc_id long, ids binary")
     joined = None
-    for depth in range(deepest, 0, -1):
-        level = (
-            leaves.where(F.col("depth") == depth)
-            .drop("depth")
-            .repartition("tree", "place")
-            .mapInArrow(encode_texts, f"{NODE}, ids binary")
-        )
-        joined = _join_siblings(level if joined is None else level.unionByName(joined), shared)
-    return roots if joined is None else roots.unionByName(joined.select("doc_id", "ids"))
+    for depth in range(leaves.agg(F.max("depth")).first()[0] or 0, 0, -1):
+        spread = leaves.where(F.col("depth") == depth).drop("depth").repartition("tree", "place")
+        level = apply(_encode_texts, spread, NODE, is_last=False)
+        siblings = _side_by_side(level if joined is None else level.unionByName(joined))
+        joined = apply(_join_siblings, siblings, NODE, is_last=depth == 1)
+    short = apply(_encode_texts, texts.where(~is_long), "doc_id long", is_last=True)
+    return short if joined is None else short.unionByName(joined.drop("tree", "place"))
 
 
 def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -66,14 +74,8 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     UTF-8 become U+FFFD. Every row is decoded on its own, and other columns are ignored.
     """
     shared = share_vocabulary(encoded.sparkSession, tokenizer_path)
-
-    def decode_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(shared.value)
-        for chunk in chunks(batches, "ids"):
-            yield chunk.append_column("text", vocabulary.decode(chunk["ids"]))
-
     rows = encoded.select(F.col("doc_id").cast("long"), "ids")
-    return rows.mapInArrow(decode_ids, "doc_id long, ids binary, text string")
+    return rows.mapInArrow(partial(_decode_ids, shared), "doc_id long, ids binary, text string")
 
 
 def concatenate(vocabulary: Vocabulary, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -127,25 +129,32 @@ def _encode_texts(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Itera
         yield chunk.drop_columns("text").append_column("ids", vocabulary.encode(chunk["text"]))
 
 
-def _join_siblings(nodes: DataFrame, shared: Broadcast) -> DataFrame:
-    """The nodes of the next level up."""
+def _decode_ids(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    vocabulary = Vocabulary(shared.value)
+    for chunk in chunks(batches, "ids"):
+        yield chunk.append_column("text", vocabulary.decode(chunk["ids"]))
 
-    def join_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(shared.value)
-        left = None
-        for chunk in chunks(batches, "ids"):
-            parents = []
-            for row in chunk.select(["is_right", "ids"]).to_pylist():
-                ids = np.frombuffer(row["ids"], ID)
-                if row["is_right"]:
-                    parents.append(concatenate(vocabulary, left, ids).tobytes())
-                left = ids
-            keys = chunk.select(["doc_id", "tree", "place"]).filter(chunk["is_right"])
-            yield keys.append_column("ids", pa.array(parents, pa.binary()))
 
+def _side_by_side(nodes: DataFrame) -> DataFrame:
+    """Each left node directly before its right sibling, both under their parent's place."""
     return (
         nodes.withColumns({"is_right": F.col("place") % 2 == 1, "place": F.shiftright("place", 1)})
         .repartition("tree", "place")
         .sortWithinPartitions("tree", "place", "is_right")
-        .mapInArrow(join_pairs, f"{NODE}, ids binary")
     )
+
+
+def _join_siblings(
+    shared: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    vocabulary = Vocabulary(shared.value)
+    left = None
+    for chunk in chunks(batches, "ids"):
+        parents = []
+        for row in chunk.select(["is_right", "ids"]).to_pylist():
+            ids = np.frombuffer(row["ids"], ID)
+            if row["is_right"]:
+                parents.append(concatenate(vocabulary, left, ids).tobytes())
+            left = ids
+        keys = chunk.select(["doc_id", "tree", "place"]).filter(chunk["is_right"])
+        yield keys.append_column("ids", pa.array(parents, pa.binary()))

@@ -47,7 +47,7 @@ def approximate_neighbours(
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of ids and text."""
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"))).select(
+    return bpe.encode(read_table(spark, data_dir, "documents"), and_decode=True).select(
         "doc_id",
         (F.octet_length("ids") / ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

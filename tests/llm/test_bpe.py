@@ -47,13 +47,15 @@ def test_a_join_is_exact_at_any_cut(pieces):
         assert np.array_equal(joined, library_ids(text))
 
 
-def test_trees_of_any_depth_and_odd_rows(table):
+@pytest.mark.parametrize("at_once", [False, True])
+def test_trees_of_any_depth_and_odd_rows(table, at_once):
     random = Random(1)
     texts = [None, "", "x" * 5001, *("".join(random.choices(PIECES, k=n)) for n in (5, 90, 700))]
     rows = [(number, text, "other") for number, text in enumerate(texts)]
     rows += [rows[-1], (None, texts[-2], None)]
     docs = table(rows, "doc_id long, text string, ids string")
-    result = bpe.decode(bpe.encode(docs, leaf_bytes=400)).collect()
+    encoded = bpe.encode(docs, leaf_bytes=400, and_decode=at_once)
+    result = (encoded if at_once else bpe.decode(encoded)).collect()
     assert sorted(((r.doc_id or 0, r.text, bytes(r.ids)) for r in result)) == sorted(
         (doc_id or 0, text or "", library_ids(text).tobytes()) for doc_id, text, _ in rows
     )

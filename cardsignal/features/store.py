@@ -188,6 +188,10 @@ class FeatureStore:
         replayed = self._by_shift(
             "new_merchant_purchases", earlier, lambda: new_merchant_purchases(log, earlier)
         )
+        if len(shifts) > 1 and len(self.tables.history.inputFiles()) == 1:
+            # A lone file may be read by a single task, which would then do the work of all shifts.
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            log = log.repartition(partitions, "card_id", "purchase_date")
         return timeline(log, replayed)
 
     def _by_shift(

@@ -7,12 +7,16 @@ TERMS = ("reserved", "permissive", "copyleft", "restricted")
 
 
 class Template(NamedTuple):
-    """One wording. In a ``family``, whose members differ in few words, only the best counts."""
+    """One wording, inside which up to ``gap`` other words may stand.
+
+    The members of a ``family`` differ in few words, so at one place only the best of them counts.
+    """
 
     license: str
     terms: str
     text: str
     family: str | None = None
+    gap: int = 0
 
 
 # SPDX identifier: its terms, and the names by which texts refer to it.
@@ -88,7 +92,7 @@ TEMPLATES = (
     Template("ISC", "permissive", _ISC),
     Template("Apache-2.0", "permissive", _APACHE),
     Template("BSD-2-Clause", "permissive", _BSD, "BSD"),
-    Template("BSD-3-Clause", "permissive", f"{_BSD} {_BSD_THIRD_CLAUSE}", "BSD"),
+    Template("BSD-3-Clause", "permissive", f"{_BSD} {_BSD_THIRD_CLAUSE}", "BSD", gap=100),
     Template("GPL-2.0", "copyleft", _GNU.format("General", "2"), "GNU"),
     Template("GPL-3.0", "copyleft", _GNU.format("General", "3"), "GNU"),
     Template("LGPL-2.1", "copyleft", _GNU.format("Lesser General", "2.1"), "GNU"),

@@ -2,8 +2,8 @@
 
 Texts are cut into overlapping windows of word shingles. A window's MinHash bands are looked up
 among the bands of all windows of all templates, and each template so retrieved is verified by the
-exact share of its shingles that the text contains. Every template gets the most selective bands
-with which a match is still missed less often than ``MISS_PROBABILITY``.
+exact share of its shingles that one stretch of the text contains. Every template gets the most
+selective bands with which a match is still missed less often than ``MISS_PROBABILITY``.
 
 A window that has no shingle of any template cannot share a minimum with one, so it is not signed.
 """
@@ -11,7 +11,7 @@ A window that has no shingle of any template cannot share a minimum with one, so
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsignal.llm.expressions import let
@@ -26,19 +26,23 @@ STRIDE = 4
 HASHES = 120
 MISS_PROBABILITY = 1e-6
 
-CATALOGUE = "template int, license string, terms string, family string"
+CATALOGUE = "template int, license string, terms string, family string, gap int"
 
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, containment: float = 0.85
 ) -> DataFrame:
-    """``doc_id``, sorted ``licenses``, strongest ``terms`` and best ``containment`` for each row.
+    """Per row: ``doc_id``, ``licenses``, strongest ``terms``, best ``containment`` and ``notices``.
 
-    A template matches if the whole ``text`` holds at least that share of its distinct shingles.
-    Case, punctuation and line breaks are ignored. In a family the template with the most shingles
-    found, less those missing, wins, and ties all count. A row without a match, such as one with
-    a null or empty text, has no licenses and null for the rest. Rows with a null or repeated id are
-    each scanned on their own. Other columns are ignored, and no rows give no rows.
+    A template matches wherever in the whole ``text`` a stretch of its own length holds at least
+    that share of its distinct shingles, so words from different notices never add up to a third.
+    Case, punctuation and line breaks are ignored. Where matches of a family overlap, the one with
+    the most shingles found, less those missing, wins, and ties all count. A notice gives its
+    ``start`` and ``stop`` in words, which are runs of letters and digits, counted from 0.
+
+    A row without a match, such as one with a null or empty text, has no licenses or notices and
+    null for the rest. Rows with a null or repeated id are each scanned on their own. Other columns
+    are ignored, and no rows give no rows.
     """
     catalogue = _catalogue(docs, templates, containment)
     known = distinct_values(catalogue.select(F.explode("shingles").alias("shingle")), "shingle")
@@ -53,15 +57,16 @@ def scan_licenses(
         _retrieve(scanned, catalogue)
         .join(scanned.where(F.size("held") > 0).select("serial", "held"), "serial")
         .join(F.broadcast(catalogue), "template")
-        .withColumn("found", F.size(F.array_intersect("shingles", "held")))
+        .select("serial", "license", "terms", "family", "size", F.inline(_stretches()))
         .withColumn("containment", F.col("found") / F.col("size"))
         .where(F.col("containment") >= containment)
     )
-    return scanned.join(_per_text(matches), "serial", "left").select(
+    return scanned.join(_per_text(_notices(matches)), "serial", "left").select(
         "doc_id",
         F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"),
         "terms",
         "containment",
+        F.coalesce("notices", F.array()).alias("notices"),
     )
 
 
@@ -82,9 +87,15 @@ def band_rows(similarity: float) -> int:
 
 
 def _catalogue(docs: DataFrame, templates: Sequence[Template], containment: float) -> DataFrame:
-    """The templates with their ``shingles``, the ``size`` of that set, and their band ``rows``."""
+    """The templates with their ``shingles``, the ``size`` of that set, and their band ``rows``.
+
+    A license's templates that have no family form one of their own.
+    """
     spark = docs.sparkSession
-    numbered = [(n, t.license, t.terms, t.family, t.text) for n, t in enumerate(templates)]
+    numbered = [
+        (number, each.license, each.terms, each.family or each.license, each.gap, each.text)
+        for number, each in enumerate(templates)
+    ]
     worded = small_frame(spark, numbered, f"{CATALOGUE}, text string")
     shingled, described = worded.withColumn("text", _shingles("text")), []
     for *tags, shingles in collect_small(shingled, ["template"]):
@@ -110,7 +121,10 @@ def _shingles(text: str) -> Column:
 
 
 def _scan(shingles: Column, known: list[int]) -> Column:
-    """The template shingles that a text has ``held``, and its ``windows`` with any of them."""
+    """The places at which a text has ``held`` a template's shingle, and its ``windows`` there."""
+
+    def hit(place: Column) -> Column:
+        return F.struct(place.alias("place"), shingles[place].alias("shingle"))
 
     def around(places: Column) -> Column:
         steps = F.array_distinct(F.transform(places, lambda place: place - place % STRIDE))
@@ -119,7 +133,7 @@ def _scan(shingles: Column, known: list[int]) -> Column:
         )
         starts = F.filter(F.array_distinct(F.flatten(covering)), lambda start: start >= 0)
         return F.struct(
-            F.array_distinct(F.transform(places, lambda place: shingles[place])).alias("held"),
+            F.transform(places, hit).alias("held"),
             F.transform(starts, lambda at: F.slice(shingles, at + 1, WINDOW)).alias("windows"),
         )
 
@@ -160,24 +174,50 @@ def _retrieve(scanned: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def _per_text(matches: DataFrame) -> DataFrame:
-    """Each text's matches in one row, without those that another of their family beats."""
-    fit = 2 * F.col("found") - F.col("size")
-    match = F.struct("license", "terms", "family", "containment", fit.alias("fit"))
+def _stretches() -> Column:
+    """From each of a template's shingles in a text on, how many are ``found`` within its length."""
+    reach = F.size("shingles") + F.col("gap")
+
+    def measure(hits: Column) -> Column:
+        return F.struct(
+            hits[0]["place"].alias("start"),
+            (F.element_at(hits, -1)["place"] + SHINGLE_WORDS).alias("stop"),
+            F.size(F.array_distinct(hits["shingle"])).alias("found"),
+        )
+
+    def from_each(own: Column) -> Column:
+        def stretch(first: Column, number: Column) -> Column:
+            following = F.slice(own, number + 1, reach)
+            inside = F.filter(following, lambda hit: hit["place"] < first["place"] + reach)
+            return let(inside, measure)
+
+        return F.transform(own, stretch)
 
-    def is_unbeaten(own: Column) -> Column:
-        rivals = F.filter("matches", lambda other: other["family"] == own["family"])
-        return F.forall(rivals, lambda other: other["fit"] <= own["fit"])
+    own = F.filter("held", lambda hit: F.array_contains("shingles", hit["shingle"]))
+    return let(own, from_each)
 
-    claimed = F.array_intersect(F.lit(list(TERMS)), "matches.terms")
+
+def _notices(matches: DataFrame) -> DataFrame:
+    """Of every chain of overlapping matches in a family, the best; the first for each license."""
+    in_order = Window.partitionBy("serial", "family").orderBy("start")
+    reached = F.max("stop").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.coalesce(reached, F.lit(0)) <= F.col("start"), F.col("start"))
+    chain, fit = ["serial", "family", "opening"], 2 * F.col("found") - F.col("size")
     return (
-        matches.groupBy("serial")
-        .agg(F.collect_list(match).alias("matches"))
-        .withColumn("matches", F.filter("matches", is_unbeaten))
-        .select(
-            "serial",
-            F.array_sort(F.array_distinct("matches.license")).alias("licenses"),
-            F.try_element_at(claimed, F.lit(-1)).alias("terms"),
-            F.array_max("matches.containment").alias("containment"),
-        )
+        matches.withColumn("opening", opening)
+        .withColumn("opening", F.max("opening").over(in_order))
+        .withColumn("is_best", fit == F.max(fit).over(Window.partitionBy(*chain)))
+        .where("is_best")
+        .groupBy(*chain, "license", "terms")
+        .agg(F.min(F.struct("start", "stop", "license", "containment")).alias("notice"))
+    )
+
+
+def _per_text(notices: DataFrame) -> DataFrame:
+    claimed = F.array_intersect(F.lit(list(TERMS)), F.collect_set("terms"))
+    return notices.groupBy("serial").agg(
+        F.sort_array(F.collect_set("license")).alias("licenses"),
+        F.try_element_at(claimed, F.lit(-1)).alias("terms"),
+        F.max("notice.containment").alias("containment"),
+        F.sort_array(F.collect_list("notice")).alias("notices"),
     )

@@ -10,21 +10,32 @@ from cardsignal.llm.license_templates import TEMPLATES, Template
 from cardsignal.llm.licenses import scan_licenses
 
 
+def words_of(text):
+    return re.findall(r"[^\W_]+", text.lower())
+
+
 def shingles(text):
-    words = re.findall(r"[^\W_]+", text.lower())
-    return set(zip(words, words[1:], words[2:], strict=False))
+    words = words_of(text)
+    return list(zip(words, words[1:], words[2:], strict=False))
 
 
 def by_brute_force(text):
+    """Try every template at every place. The texts here have one notice per family at most."""
     held, matches = shingles(text), []
     for template in TEMPLATES:
-        own = shingles(template.text)
-        if len(own & held) / len(own) >= 0.85:
-            matches.append((template, len(own & held) - len(own - held)))
+        own, reach = set(shingles(template.text)), len(shingles(template.text)) + template.gap
+        stretches = (held[at : at + reach] for at, shingle in enumerate(held) if shingle in own)
+        found = max((len(own.intersection(stretch)) for stretch in stretches), default=0)
+        if found / len(own) >= 0.85:
+            matches.append((template, 2 * found - len(own)))
     best = {template.family: fit for template, fit in sorted(matches, key=lambda match: match[1])}
     return sorted({t.license for t, fit in matches if not t.family or fit == best[t.family]})
 
 
+def notice_of(license):
+    return max((t.text for t in TEMPLATES if t.license == license), key=len)
+
+
 def filler(random, words):
     return " ".join(f"w{random.randrange(10_000)}" for _ in range(words))
 
@@ -42,6 +53,27 @@ def test_every_template_is_found_at_any_alignment_and_with_a_changed_word(docume
     assert all(found[5 * number] == [t.license] for number, t in enumerate(TEMPLATES))
 
 
+def test_each_notice_is_judged_where_it_stands(documents):
+    random = Random(0)
+    opening = notice_of("BSD-2-Clause")
+    cases = {
+        ("GNU General Public License, version 3", "Apache License, Version 2.0"): [
+            "GPL-3.0",
+            "Apache-2.0",
+        ],
+        (notice_of("GPL-2.0"), notice_of("LGPL-3.0")): ["GPL-2.0", "LGPL-3.0"],
+        (opening, notice_of("BSD-3-Clause").removeprefix(opening)): ["BSD-3-Clause"],
+        (notice_of("MIT"),) * 300: ["MIT"] * 300,
+    }
+    texts = [f" {filler(random, 66)} ".join(parts) for parts in cases]
+    rows = scan_licenses(documents(texts)).orderBy("doc_id").collect()
+    assert [[notice.license for notice in row.notices] for row in rows] == list(cases.values())
+    assert [row.licenses for row in rows] == [sorted(set(names)) for names in cases.values()]
+    for text, parts, row in zip(texts[:2], cases, rows, strict=False):
+        spans = [words_of(text)[notice.start : notice.stop] for notice in row.notices]
+        assert spans == list(map(words_of, parts))
+
+
 def test_odd_rows(table):
     both = "ALL RIGHTS\nRESERVED. Released under the MIT License!"
     rows = [
@@ -53,10 +85,11 @@ def test_odd_rows(table):
         (None, both, "x"),
     ]
     result = scan_licenses(table(rows, "doc_id long, text string, serial string"))
+    notices = [(0, 3, "All-Rights-Reserved", 1.0), (5, 8, "MIT", 1.0)]
     assert list(map(tuple, result.orderBy("doc_id").collect())) == [
-        *[(None, ["All-Rights-Reserved", "MIT"], "permissive", 1.0)] * 2,
-        *[(number, [], None, None) for number in (1, 2, 3)],
-        (4, ["CC-BY-NC-SA-4.0"], "restricted", 1.0),
+        *[(None, ["All-Rights-Reserved", "MIT"], "permissive", 1.0, notices)] * 2,
+        *[(number, [], None, None, []) for number in (1, 2, 3)],
+        (4, ["CC-BY-NC-SA-4.0"], "restricted", 1.0, [(100_000, 100_006, "CC-BY-NC-SA-4.0", 1.0)]),
     ]
 
 

@@ -23,7 +23,7 @@ def replace_pii(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, and the number of replaced mentions as ``n_replaced``.
 
     The same key and corpus give the same result. Whoever has the key can test guesses at the real
-    values, and it shows in query plans, so guard event logs as you guard the key.
+    values. It reaches the executors as data, and so shows in no query plan.
 
     Whole texts are searched, however long, and all else in them stays as it is. A null or empty
     text stays so. Every row is returned once, whatever its ids. Other columns pass through, except
@@ -68,7 +68,8 @@ def assign_surrogates(entities: DataFrame, key: str, scratch: Scratch) -> DataFr
     waiting = scratch.keep(entities.groupBy("entity").agg(F.min("kind").alias("kind")))
     real = waiting.select(F.col("entity").alias("surrogate"))
     assigned = waiting.select("entity", F.col("entity").alias("surrogate")).limit(0)
-    proposal = pii_surrogates.propose(key, F.col("kind"), F.col("entity"), F.col("attempt"))
+    padded = pii_surrogates.padded_key(entities.sparkSession, key)
+    proposal = pii_surrogates.propose(*map(F.col, ("key", "kind", "entity", "attempt")))
     tried = 0
     while count := waiting.count():
         tasks = tasks_for(waiting, count * (tried + 2) // TASK_PROPOSALS)
@@ -76,6 +77,7 @@ def assign_surrogates(entities: DataFrame, key: str, scratch: Scratch) -> DataFr
         won = scratch.keep(
             waiting.withColumn("attempt", attempts)
             .repartition(tasks, "entity")
+            .withColumn("key", padded)
             .select("entity", "attempt", F.explode(F.array(proposal)).alias("surrogate"))
             .groupBy("surrogate")
             .agg(F.min(F.struct("attempt", "entity")).alias("winner"))

@@ -2,12 +2,13 @@
 
 import hashlib
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cardsignal.llm.expressions import characters, first_case, let
 from cardsignal.llm.person_names import NAMES
 from cardsignal.llm.pii_entities import CASELESS_KINDS, GROUPED_KINDS
+from cardsignal.operators.small import small_frame
 
 # The first and last character of each alphabet within which a character is replaced: digits, Latin,
 # accented Latin, Greek, Cyrillic, Hebrew, Arabic, Devanagari, the two kana, Han and Hangul.
@@ -18,7 +19,7 @@ ATTEMPTS_PER_NAME_PART = 6
 ATTEMPTS_PER_DIGIT = 24
 
 
-def propose(key: str, kind: Column, entity: Column, attempt: Column) -> Column:
+def propose(key: Column, kind: Column, entity: Column, attempt: Column) -> Column:
     """The canonical surrogate that an entity gets in one attempt, if it is still free."""
     grown = F.concat(entity, F.repeat(F.lit("0"), (attempt / ATTEMPTS_PER_DIGIT).cast("int")))
 
@@ -57,13 +58,19 @@ def lay_out(kind: Column, value: Column, surrogate: Column) -> Column:
     )
 
 
-def hmac_sha256(key: str, message: Column) -> Column:
-    """The keyed digest of RFC 2104, in hexadecimal."""
+def padded_key(spark: SparkSession, key: str) -> Column:
+    """The key as ``hmac_sha256`` takes it. It is a subquery, since plans would show a literal."""
     secret = key.encode()
     block = (hashlib.sha256(secret).digest() if len(secret) > 64 else secret).ljust(64, b"\0")
-    inner_pad, outer_pad = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
-    inner = F.sha2(F.concat(inner_pad, message.cast("binary")), 256)
-    return F.sha2(F.concat(outer_pad, F.unhex(inner)), 256)
+    pads = tuple(bytes(byte ^ pad for byte in block) for pad in (0x36, 0x5C))
+    row = small_frame(spark, [pads], "inside binary, outside binary")
+    return row.select(F.struct("*")).scalar()
+
+
+def hmac_sha256(key: Column, message: Column) -> Column:
+    """The digest of RFC 2104 under a ``padded_key``, in hexadecimal."""
+    inner = F.sha2(F.concat(key["inside"], message.cast("binary")), 256)
+    return F.sha2(F.concat(key["outside"], F.unhex(inner)), 256)
 
 
 def _draw(seed: Column, place: Column, choices: Column) -> Column:
@@ -96,7 +103,7 @@ def _scramble(text: Column, seed: Column, keep: int = 0) -> Column:
     return F.array_join(F.transform(characters(text), replace), "")
 
 
-def _email(key: str, address: Column, seed: Column, attempt: Column) -> Column:
+def _email(key: Column, address: Column, seed: Column, attempt: Column) -> Column:
     """The top-level domain stays, and addresses at one domain stay together."""
     mailbox, domain, ending = (F.regexp_extract(address, r"(.*)@(.*)(\..*)", n) for n in (1, 2, 3))
     digits = F.repeat(F.lit("0"), (attempt / ATTEMPTS_PER_DIGIT).cast("int"))

@@ -109,10 +109,14 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return packing.pack(pieces.drop("ids"))
 
 
-def with_language(docs: DataFrame) -> DataFrame:
-    """``docs`` with their predicted language, learned from those that are not ``held_out``."""
+def with_language(docs: DataFrame, examples: DataFrame | None = None) -> DataFrame:
+    """``docs`` with their predicted language, learned from the examples that are not ``held_out``.
+
+    By default the ``examples`` are the ``docs`` themselves.
+    """
     held_out = _is_in_fold(2, folds=4)
-    return LanguageModel.fit(docs.where(~held_out)).predict(docs).withColumn("held_out", held_out)
+    model = LanguageModel.fit((docs if examples is None else examples).where(~held_out))
+    return model.predict(docs).withColumn("held_out", held_out)
 
 
 def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -2,6 +2,10 @@
 
 Low-quality documents go, then those of no recognised language, then all but one of each group of
 near duplicates. Personal data in the rest is replaced, and the texts are packed into sequences.
+
+Every stage reads whole texts, however long, and gives no rows for no rows. Columns beyond
+``DOCUMENT_COLUMNS`` are dropped unread, whatever their names. A null in any column but ``text``
+is passed on, and is no reason for a document to go. Repeated rows stay or go together.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,30 +20,49 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts. Null and empty texts go."""
+    """The documents that the quality classifier accepts, those exactly on its threshold included.
+
+    It learns from the folder's ``labels``. Null and empty texts go. If no document has a label,
+    all others stay.
+    """
     scored = jobs.with_quality(docs, jobs.read_table(spark, sf_dir, "labels"))
     return scored.where("predicted = 1").select(DOCUMENT_COLUMNS)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents whose language is recognised with confidence. Texts without a letter go."""
-    return jobs.with_language(docs).where("accepted").select(DOCUMENT_COLUMNS)
+    """The documents whose language is recognised with confidence.
+
+    The model learns from all the folder's documents, so ``docs`` need no ``lang``, and what earlier
+    stages dropped cannot change it. Null texts, those without a letter, and those on which
+    languages tie, go.
+    """
+    examples = jobs.read_table(spark, sf_dir, "documents")
+    return jobs.with_language(docs, examples).where("accepted").select(DOCUMENT_COLUMNS)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id in each group of near duplicates."""
+    """The document with the smallest id in each group of near duplicates.
+
+    A document without an id or without words is in no group, and stays.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with surrogates for personal data and ``n_chars`` to match."""
+    """All documents, with surrogates for personal data and ``n_chars`` to match.
+
+    Those without any, such as null and empty texts, are unchanged.
+    """
     replaced = replace_pii(docs.select(DOCUMENT_COLUMNS), jobs.surrogate_key(spark))
     n_chars = "IF(n_replaced > 0, length(text), n_chars) AS n_chars"
     return replaced.selectExpr("doc_id", "text", "lang", "source", n_chars)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sequence and offset of every piece of every document."""
+    """The sequence and offset of every piece of every document.
+
+    A null or empty text is one piece that holds only the separator. Repeated rows are each placed.
+    """
     return jobs.packing_plan(docs)
 
 

@@ -56,6 +56,31 @@ def test_stage_by_stage(spark, planted, tmp_path):
     assert set(kept["pii"].index) == set(kept["packing"].index)
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_takes_nulls_long_texts_repeats_and_clashing_columns(
+    spark, table, planted, name, stage
+):
+    folder, chosen = planted
+    text = pd.read_parquet(f"{folder}/documents.parquet").set_index("doc_id").text[chosen]
+    texts = [(None, text), (-5, text), (-5, text), (-4, text + " " * 300_000), (-2, None), (-1, "")]
+    clashing = "score predicted accepted held_out lang_pred kept n_replaced length offset".split()
+    docs = table(texts, "doc_id long, text string").selectExpr(
+        "*",
+        "string(NULL) AS lang",
+        "string(NULL) AS source",
+        "bigint(NULL) AS n_chars",
+        *(f"'x' AS `{column}`" for column in clashing),
+    )
+    result = stage(spark, docs, folder)
+    if name == "packing":
+        result = result.where("piece = 0 AND sequence_id IS NOT NULL")
+    else:
+        assert result.columns == corpus_pipeline.DOCUMENT_COLUMNS
+    gone = {"quality": [-2, -1], "language": [-2, -1], "near_duplicates": [-4]}.get(name, [])
+    expected = [doc_id for doc_id, _ in texts if doc_id not in gone]
+    assert [row.doc_id for row in result.orderBy("doc_id").collect()] == expected
+
+
 def test_empty_tables_give_no_rows_and_leave_no_scratch_tables(spark, sample_data, tmp_path):
     for name in ("documents", "labels"):
         empty = jobs.read_table(spark, sample_data, name).limit(0)

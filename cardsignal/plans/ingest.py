@@ -1,14 +1,21 @@
 """Jobs that bring cards and purchases in from files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsignal.features.monthly_spend import CARD_MONTH, MonthlySpend
+from cardsignal.functions.conditional import only_if
 from cardsignal.functions.money import as_decimal
 from cardsignal.operators.prepare import fill_unknown_categories, union_cards
 from cardsignal.schemas import CARD_TABLES, TABLES, TRANSACTION, ddl
-from cardsignal.session import together
 from cardsignal.sources.csv_files import read_exported_csv
-from cardsignal.sources.deliveries import accepted_rows, batch_ends, parse_lines, rejected_lines
+from cardsignal.sources.deliveries import (
+    IS_ACCEPTED,
+    IS_REJECTED,
+    IS_SKIPPED,
+    batch_ends,
+    parse_lines,
+)
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
 
@@ -18,22 +25,17 @@ def ingest_transaction_files(
 ) -> DataFrame:
     """Parse delivered lines into a typed table, and quarantine those that do not fit.
 
-    Both tables are replaced in one commit. Returns the outcome for every line but the empty ones
-    and the headers, with the values of the accepted ones.
+    One pass replaces both: the folder ``status=accepted`` gets the typed rows, and the folder
+    ``status=rejected`` the raw text and the reason of the others. Returns the outcome for every
+    line but the empty ones and the headers, with the values of the accepted ones.
     """
-    # Each table parses the lines for itself, which costs no more than caching them would.
     parsed = parse_lines(Tables(spark, data_dir).read("transaction_lines"))
+    evidence = F.expr(only_if(IS_REJECTED, "raw_line"))
+    judged = parsed.where(f"NOT {IS_SKIPPED}").withColumn("raw_line", evidence)
     with Workspace(spark, workspace).entry("delivered_transactions").commit() as commit:
-        together(
-            spark,
-            lambda: commit.write(accepted_rows(parsed), "accepted"),
-            lambda: commit.write(rejected_lines(parsed), "quarantine"),
-        )
-
-    origin = ["line_id", "file_name"]
-    accepted = commit.read("accepted").selectExpr(*origin, "true AS accepted", *TRANSACTION)
-    rejected = commit.read("quarantine").selectExpr(*origin, "false AS accepted")
-    return accepted.unionByName(rejected, allowMissingColumns=True)
+        commit.write(judged, partition_by=["status"])
+    outcome = f"{IS_ACCEPTED} AS accepted"
+    return commit.read().selectExpr("line_id", "file_name", outcome, *TRANSACTION)
 
 
 def ingest_card_files(

@@ -84,8 +84,12 @@ def test_ingesting_again_leaves_both_tables_as_they_were(spark, awkward_data, wo
     second = ingest.ingest_transaction_files(spark, awkward_data, workspace).toArrow()
     assert_same_table(second, first)
     stored = Workspace(spark, workspace).entry("delivered_transactions").latest()
-    quarantine = stored.read("quarantine").select("raw_line", "reason").collect()
+    typed, rejected = (
+        spark.read.parquet(f"{stored.path()}/status={name}") for name in ("accepted", "rejected")
+    )
+    quarantine = rejected.select("raw_line", "reason").collect()
     assert sorted(map(tuple, quarantine)) == sorted(BAD_LINES.items())
+    assert typed.count() == sum(first["accepted"].to_pylist())
 
 
 def headers(folder):

@@ -38,15 +38,16 @@ _DOMAIN = r"(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _SECRET_NAME = r"""(?i:pass(?:word|wd)|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? {0,3}"""
-# A colon also occurs in prose, so after one the value must have a digit.
-_ASSIGNMENT = r"""(?:=|:(?= {0,3}\S{0,64}\d)) {0,3}["']?"""
-_SECRET = r"[\w+/!@#$%^&*.~=-]{5,512}[\w+/=!]"
+_IN_SECRET = r"[\w+/!@#$%^&*.~=-]"
+# A colon also occurs in prose, so a digit must follow it closely or stand anywhere in the value.
+_ASSIGNMENT = rf"""(?:=|:(?= {{0,3}}(?:\S{{0,64}}|["']?{_IN_SECRET}*)\d)) {{0,3}}["']?"""
+_SECRET = rf"{_IN_SECRET}{{5,}}[\w+/=!]"
 
 # The first format that fits wins.
 FORMATS = (
     Format("email", f"{_MAILBOX}@{_DOMAIN}"),
     Format("secret", "[0-9A-Z]{16}", cue="A[KS]IA"),
-    Format("secret", r"[\w-]{20,255}", cue="gh[pousr]_|xox[abps]-|[sp]k_(?:live|test)_|sk-"),
+    Format("secret", r"[\w-]{20,}", cue="gh[pousr]_|xox[abps]-|[sp]k_(?:live|test)_|sk-"),
     Format("secret", _SECRET, cue=_SECRET_NAME + _ASSIGNMENT),
     Format("iban", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
     Format("card", r"\d{16}|\d{4}(?:[ -]\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"),

@@ -82,11 +82,11 @@ def _draw(seed: Column, place: Column, choices: Column) -> Column:
 def _scramble(text: Column, seed: Column, keep: int = 0) -> Column:
     """Replace each letter and digit after the first ``keep`` by one of its own alphabet."""
 
-    def replace(character: Column, place: Column) -> Column:
+    def replace(character: Column, place: Column, is_hex: Column) -> Column:
         alphabets = F.split(F.lit(" ".join(ALPHABETS)), " ")
         own = F.filter(alphabets, lambda a: character.between(a.substr(1, 1), a.substr(2, 1)))
         alphabet = F.coalesce(
-            F.when(character.between("a", "f") & text.rlike("^[0-9a-f:]{8,}$"), "af"),
+            F.when(character.between("a", "f") & is_hex, "af"),
             F.get(own, 0),
             F.when(character.rlike(r"\p{IsGreek}"), "αω"),
             F.when(character.rlike(r"\p{IsCyrillic}"), "ая"),
@@ -100,7 +100,10 @@ def _scramble(text: Column, seed: Column, keep: int = 0) -> Column:
 
         return F.coalesce(F.when(place >= keep, let(alphabet, drawn_from)), character)
 
-    return F.array_join(F.transform(characters(text), replace), "")
+    def replace_all(is_hex: Column) -> Column:
+        return F.transform(characters(text), lambda each, place: replace(each, place, is_hex))
+
+    return F.array_join(let(text.rlike("^[0-9a-f:]{8,}$"), replace_all), "")
 
 
 def _email(key: Column, address: Column, seed: Column, attempt: Column) -> Column:

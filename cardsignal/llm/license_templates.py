@@ -10,6 +10,7 @@ class Template(NamedTuple):
     """One wording, inside which up to ``gap`` other words may stand.
 
     The members of a ``family`` differ in few words, so at one place only the best of them counts.
+    A whole notice has an ``opening``: those of its words that say which license is granted.
     """
 
     license: str
@@ -17,6 +18,7 @@ class Template(NamedTuple):
     text: str
     family: str | None = None
     gap: int = 0
+    opening: "Template | None" = None
 
 
 # SPDX identifier: its terms, and the names by which texts refer to it.
@@ -67,7 +69,7 @@ _NAMES |= {
     for version in ("3.0", "4.0")
 }
 
-# The opening words of the standard notices.
+# The opening words of the standard notices, which texts often quote without the rest.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction"""
@@ -82,21 +84,111 @@ specific prior written permission"""
 _GNU = """free software: you can redistribute it and/or modify it under the terms of the GNU {}
 Public License as published by the Free Software Foundation, either version {} of the License"""
 
+# The standard notices in full.
+_WHOLE_MIT = f"""{_MIT}, including without limitation the rights to use, copy, modify, merge,
+publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom
+the Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial
+portions of the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+_WHOLE_ISC = f"""{_ISC}, provided that the above copyright notice and this permission notice appear
+in all copies.
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE."""
+_WHOLE_APACHE = f"""{_APACHE} http://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is
+distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or
+implied. See the License for the specific language governing permissions and limitations under the
+License."""
+_BSD_CLAUSES = f"""{_BSD}:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the
+distribution."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+_WHOLE_BSD_2 = f"{_BSD_CLAUSES} {_BSD_DISCLAIMER}"
+_WHOLE_BSD_3 = f"""{_BSD_CLAUSES}
+3. Neither the name of the copyright holder nor the names of its contributors {_BSD_THIRD_CLAUSE}.
+{_BSD_DISCLAIMER}"""
+_WHOLE_GNU = """This {work} is {opening}, or (at your option) any later version.
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name}
+Public License for more details.
+You should have received a copy of the GNU {name} Public License along with this {work}. If not,
+{source}."""
+
+_GNU_LICENSES = (
+    ("GPL-2.0", "General", "2"),
+    ("GPL-3.0", "General", "3"),
+    ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.0", "Lesser General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+)
+_GNU_SOURCES = (
+    "see <https://www.gnu.org/licenses/>",
+    "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA "
+    "02110-1301 USA",
+)
+
+
+def _gnu_texts(name: str, version: str) -> list[str]:
+    """A GNU license's opening, then its whole notice in every wording."""
+    opening = _GNU.format(name, version)
+    return [opening] + [
+        _WHOLE_GNU.format(opening=opening, name=name, work=work, source=source)
+        for work in ("program", "library")
+        for source in _GNU_SOURCES
+    ]
+
+
+def _notices(
+    license: str, terms: str, texts: list[str], family: str | None = None, gap: int = 0
+) -> list[Template]:
+    """An opening, which may have a ``gap`` of its own, and the whole texts that go with it.
+
+    A text may grow by a quarter, as copies add words and fill in the holder's name.
+    """
+    first, *whole = (Template(license, terms, t, family, len(t.split()) // 4) for t in texts)
+    opening = first._replace(gap=gap or first.gap)
+    return [opening, *(each._replace(opening=opening) for each in whole)]
+
+
 TEMPLATES = (
     *(
         Template(license, terms, text)
         for license, (terms, *names) in _NAMES.items()
         for text in (*names, f"License-Identifier: {license}")
     ),
-    Template("MIT", "permissive", _MIT),
-    Template("ISC", "permissive", _ISC),
-    Template("Apache-2.0", "permissive", _APACHE),
-    Template("BSD-2-Clause", "permissive", _BSD, "BSD"),
-    Template("BSD-3-Clause", "permissive", f"{_BSD} {_BSD_THIRD_CLAUSE}", "BSD", gap=100),
-    Template("GPL-2.0", "copyleft", _GNU.format("General", "2"), "GNU"),
-    Template("GPL-3.0", "copyleft", _GNU.format("General", "3"), "GNU"),
-    Template("LGPL-2.1", "copyleft", _GNU.format("Lesser General", "2.1"), "GNU"),
-    Template("LGPL-3.0", "copyleft", _GNU.format("Lesser General", "3"), "GNU"),
-    Template("AGPL-3.0", "copyleft", _GNU.format("Affero General", "3"), "GNU"),
+    *_notices("MIT", "permissive", [_MIT, _WHOLE_MIT]),
+    *_notices("ISC", "permissive", [_ISC, _WHOLE_ISC]),
+    *_notices("Apache-2.0", "permissive", [_APACHE, _WHOLE_APACHE]),
+    *_notices("BSD-2-Clause", "permissive", [_BSD, _WHOLE_BSD_2], "BSD"),
+    *_notices(
+        "BSD-3-Clause", "permissive", [f"{_BSD} {_BSD_THIRD_CLAUSE}", _WHOLE_BSD_3], "BSD", gap=100
+    ),
+    *(
+        template
+        for license, name, version in _GNU_LICENSES
+        for template in _notices(license, "copyleft", _gnu_texts(name, version), "GNU")
+    ),
     Template("All-Rights-Reserved", "reserved", "All rights reserved"),
 )

@@ -26,7 +26,7 @@ STRIDE = 4
 HASHES = 120
 MISS_PROBABILITY = 1e-6
 
-CATALOGUE = "template int, license string, terms string, family string, gap int"
+CATALOGUE = "template int, license string, terms string, family string, gap int, grant_gap int"
 
 
 def scan_licenses(
@@ -34,11 +34,12 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``licenses``, strongest ``terms``, best ``containment`` and ``notices``.
 
-    A template matches wherever in the whole ``text`` a stretch of its own length holds at least
+    A template matches wherever in the whole ``text`` a stretch of its length and gap holds at least
     that share of its distinct shingles, so words from different notices never add up to a third.
     Case, punctuation and line breaks are ignored. Where matches of a family overlap, the one with
-    the most shingles found, less those missing, wins, and ties all count. A notice gives its
-    ``start`` and ``stop`` in words, which are runs of letters and digits, counted from 0.
+    the most shingles found, less those missing, wins: first in its opening, then in all its text.
+    Ties all count. A notice gives its ``start`` and ``stop`` in words, which are runs of letters
+    and digits, counted from 0.
 
     A row without a match, such as one with a null or empty text, has no licenses or notices and
     null for the rest. Rows with a null or repeated id are each scanned on their own. Other columns
@@ -57,7 +58,7 @@ def scan_licenses(
         _retrieve(scanned, catalogue)
         .join(scanned.where(F.size("held") > 0).select("serial", "held"), "serial")
         .join(F.broadcast(catalogue), "template")
-        .select("serial", "license", "terms", "family", "size", F.inline(_stretches()))
+        .select("serial", "license", "terms", "family", "size", F.inline(_stretches(containment)))
         .withColumn("containment", F.col("found") / F.col("size"))
         .where(F.col("containment") >= containment)
     )
@@ -89,21 +90,23 @@ def band_rows(similarity: float) -> int:
 def _catalogue(docs: DataFrame, templates: Sequence[Template], containment: float) -> DataFrame:
     """The templates with their ``shingles``, the ``size`` of that set, and their band ``rows``.
 
-    A license's templates that have no family form one of their own.
+    A license's templates that have no family form one of their own. ``grant`` holds the shingles
+    of a template's opening, or its own if it has none.
     """
-    spark = docs.sparkSession
-    numbered = [
-        (number, each.license, each.terms, each.family or each.license, each.gap, each.text)
-        for number, each in enumerate(templates)
-    ]
-    worded = small_frame(spark, numbered, f"{CATALOGUE}, text string")
-    shingled, described = worded.withColumn("text", _shingles("text")), []
+    spark, numbered, described = docs.sparkSession, [], []
+    for number, each in enumerate(templates):
+        family, grant = each.family or each.license, each.opening or each
+        tags = (number, each.license, each.terms, family, each.gap, grant.gap)
+        numbered.append((*tags, grant.text, each.text))
+    worded = small_frame(spark, numbered, f"{CATALOGUE}, grant string, text string")
+    shingled = worded.withColumns({name: _shingles(name) for name in ("grant", "text")})
     for *tags, shingles in collect_small(shingled, ["template"]):
         if not shingles:
             raise ValueError(f"A template of {tags[1]} has fewer than {SHINGLE_WORDS} words.")
         rows = band_rows(least_similarity(len(shingles), containment))
         described.append((*tags, shingles, len(set(shingles)), rows))
-    return small_frame(spark, described, f"{CATALOGUE}, shingles array<long>, size int, rows int")
+    schema = f"{CATALOGUE}, grant array<long>, shingles array<long>, size int, rows int"
+    return small_frame(spark, described, schema)
 
 
 def _shingles(text: str) -> Column:
@@ -174,42 +177,83 @@ def _retrieve(scanned: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def _stretches() -> Column:
-    """From each of a template's shingles in a text on, how many are ``found`` within its length."""
+def _stretches(containment: float) -> Column:
+    """From each place where a copy of a template can start, how many shingles are ``found``.
+
+    A shingle's ``rank`` is the number of distinct ones before it in the template. A stretch starts
+    at a rank that leaves enough for a match, and ends with the run of words that has its highest
+    rank, so it does not reach into the next notice.
+    """
     reach = F.size("shingles") + F.col("gap")
 
+    def grant_misfit(hits: Column) -> Column:
+        end = F.get(hits, 0)["place"] + F.size("grant") + F.col("grant_gap")
+        found = F.array_distinct(F.filter(hits, lambda hit: hit["place"] < end)["shingle"])
+        return F.size(F.array_distinct("grant")) - 2 * F.size(found)
+
     def measure(hits: Column) -> Column:
+        granting = F.filter(hits, lambda hit: F.array_contains("grant", hit["shingle"]))
         return F.struct(
             hits[0]["place"].alias("start"),
+            hits[0]["rank"].alias("skipped"),
             (F.element_at(hits, -1)["place"] + SHINGLE_WORDS).alias("stop"),
             F.size(F.array_distinct(hits["shingle"])).alias("found"),
+            let(granting, grant_misfit).alias("grant_misfit"),
+        )
+
+    def to_its_end(hits: Column) -> Column:
+        furthest = F.array_position(hits["rank"], F.array_max(hits["rank"])).cast("int") - 1
+        return let(
+            hits[furthest]["place"] - furthest,
+            lambda lag: F.filter(hits, lambda hit, number: hit["place"] - number <= lag),
         )
 
     def from_each(own: Column) -> Column:
         def stretch(first: Column, number: Column) -> Column:
             following = F.slice(own, number + 1, reach)
             inside = F.filter(following, lambda hit: hit["place"] < first["place"] + reach)
-            return let(inside, measure)
+            can_start = (F.col("size") - first["rank"]) / F.col("size") >= containment
+            return F.when(can_start, let(let(inside, to_its_end), measure))
+
+        return F.array_compact(F.transform(own, stretch))
 
-        return F.transform(own, stretch)
+    def own_hits(distinct: Column) -> Column:
+        def ranked(hit: Column) -> Column:
+            return hit.withField("rank", F.array_position(distinct, hit["shingle"]) - 1)
 
-    own = F.filter("held", lambda hit: F.array_contains("shingles", hit["shingle"]))
-    return let(own, from_each)
+        return F.filter(F.transform("held", ranked), lambda hit: hit["rank"] >= 0)
+
+    return let(let(F.array_distinct("shingles"), own_hits), from_each)
 
 
 def _notices(matches: DataFrame) -> DataFrame:
-    """Of every chain of overlapping matches in a family, the best; the first for each license."""
+    """A family's matches from the best on, less those that overlap one already taken.
+
+    Different licenses that tie are all taken. Each chain of overlapping matches is settled apart.
+    """
+
+    def take(taken: Column, match: Column) -> Column:
+        def beats(other: Column) -> Column:
+            overlaps = (other["start"] < match["stop"]) & (match["start"] < other["stop"])
+            is_better = other["misfit"] < match["misfit"]
+            return overlaps & (is_better | (other["license"] == match["license"]))
+
+        return F.when(F.exists(taken, beats), taken).otherwise(F.concat(taken, F.array(match)))
+
     in_order = Window.partitionBy("serial", "family").orderBy("start")
     reached = F.max("stop").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.coalesce(reached, F.lit(0)) <= F.col("start"), F.col("start"))
-    chain, fit = ["serial", "family", "opening"], 2 * F.col("found") - F.col("size")
+    notice = ["start", "stop", "license", "containment"]
+    misfit = F.array("grant_misfit", F.col("size") - 2 * F.col("found")).alias("misfit")
+    words = (F.col("stop") - F.col("start")).alias("words")
+    best_first = F.sort_array(F.collect_list(F.struct(misfit, "skipped", words, *notice, "terms")))
     return (
         matches.withColumn("opening", opening)
         .withColumn("opening", F.max("opening").over(in_order))
-        .withColumn("is_best", fit == F.max(fit).over(Window.partitionBy(*chain)))
-        .where("is_best")
-        .groupBy(*chain, "license", "terms")
-        .agg(F.min(F.struct("start", "stop", "license", "containment")).alias("notice"))
+        .groupBy("serial", "family", "opening")
+        .agg(best_first.alias("chain"))
+        .select("serial", F.inline(F.aggregate("chain", F.slice("chain", 1, 1), take)))
+        .select("serial", "license", "terms", F.struct(*notice).alias("notice"))
     )
 
 

@@ -9,6 +9,16 @@ from cardsignal.llm import jobs, licenses
 from cardsignal.llm.license_templates import TEMPLATES, Template
 from cardsignal.llm.licenses import scan_licenses
 
+QUOTED = "MIT ISC Apache-2.0 BSD-2-Clause BSD-3-Clause GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 AGPL-3.0"
+ORIGINAL_ISC = """Permission to use, copy, modify, and distribute this software for any purpose with
+or without fee is hereby granted, provided that the above copyright notice and this permission
+notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL
+WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL
+DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION
+OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+PERFORMANCE OF THIS SOFTWARE."""
+
 
 def words_of(text):
     return re.findall(r"[^\W_]+", text.lower())
@@ -36,6 +46,27 @@ def notice_of(license):
     return max((t.text for t in TEMPLATES if t.license == license), key=len)
 
 
+def opening_of(license):
+    notices = (t.text for t in TEMPLATES if t.license == license and len(t.text.split()) > 15)
+    return min(notices, key=len)
+
+
+def quoted_in(documents, texts):
+    """For each text, the license and the words of every notice."""
+    rows = scan_licenses(documents(texts)).orderBy("doc_id").collect()
+    return [
+        [(notice.license, words_of(text)[notice.start : notice.stop]) for notice in row.notices]
+        for text, row in zip(texts, rows, strict=True)
+    ]
+
+
+def in_full(license, text):
+    """What ``quoted_in`` gives for a notice. The AGPL's name needs no version, so it counts too."""
+    name = "gnu affero general public license"
+    names = [(license, name.split())] * " ".join(words_of(text)).count(name)
+    return [(license, words_of(text)), *names]
+
+
 def filler(random, words):
     return " ".join(f"w{random.randrange(10_000)}" for _ in range(words))
 
@@ -55,14 +86,14 @@ def test_every_template_is_found_at_any_alignment_and_with_a_changed_word(docume
 
 def test_each_notice_is_judged_where_it_stands(documents):
     random = Random(0)
-    opening = notice_of("BSD-2-Clause")
+    opening = opening_of("BSD-2-Clause")
     cases = {
         ("GNU General Public License, version 3", "Apache License, Version 2.0"): [
             "GPL-3.0",
             "Apache-2.0",
         ],
         (notice_of("GPL-2.0"), notice_of("LGPL-3.0")): ["GPL-2.0", "LGPL-3.0"],
-        (opening, notice_of("BSD-3-Clause").removeprefix(opening)): ["BSD-3-Clause"],
+        (opening, opening_of("BSD-3-Clause").removeprefix(opening)): ["BSD-3-Clause"],
         (notice_of("MIT"),) * 300: ["MIT"] * 300,
     }
     texts = [f" {filler(random, 66)} ".join(parts) for parts in cases]
@@ -74,6 +105,39 @@ def test_each_notice_is_judged_where_it_stands(documents):
         assert spans == list(map(words_of, parts))
 
 
+def test_a_notice_is_found_to_its_end_with_a_word_dropped_or_inserted(documents):
+    # But for the original ISC license, these wordings are altered for the test.
+    cases = [
+        ("ISC", ORIGINAL_ISC),
+        ("ISC", ORIGINAL_ISC.replace("this software", "this fine software")),
+        ("ISC", opening_of("ISC").replace("this software", "this fine software")),
+        ("GPL-3.0", notice_of("GPL-2.0").replace("version 2", "version 3")),
+    ]
+    for license in QUOTED.split():
+        words = notice_of(license).split()
+        cases.append((license, " ".join(words[:8] + words[9:])))
+        cases.append((license, " ".join([*words[:8], "also", *words[8:]])))
+    found = quoted_in(documents, [text for _, text in cases])
+    assert found == [in_full(license, text) for license, text in cases]
+
+
+def test_whole_notices_side_by_side_are_told_apart(documents):
+    pairs = [(first, second) for first in QUOTED.split() for second in QUOTED.split()]
+    found = quoted_in(documents, [" Copyright 2020 ".join(map(notice_of, pair)) for pair in pairs])
+    assert found == [in_full(a, notice_of(a)) + in_full(b, notice_of(b)) for a, b in pairs]
+
+
+def test_the_granting_words_outweigh_the_rest_of_a_notice(documents):
+    # These wordings are altered for the test.
+    lesser = notice_of("GPL-3.0").replace("GNU General", "GNU Lesser General", 1)
+    holder = "Neither the name of the copyright holder nor the names of its contributors may"
+    author = notice_of("BSD-3-Clause").replace(holder, "The name of the author may not")
+    second = notice_of("GPL-2.0").replace("GNU General", "GNU Lesser General", 1)
+    cases = {"LGPL-3.0": lesser, "LGPL-2.0": second, "BSD-3-Clause": author}
+    found = quoted_in(documents, list(cases.values()))
+    assert found == [in_full(license, text) for license, text in cases.items()]
+
+
 def test_odd_rows(table):
     both = "ALL RIGHTS\nRESERVED. Released under the MIT License!"
     rows = [

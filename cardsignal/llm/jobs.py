@@ -103,6 +103,11 @@ def surrogate_key(spark: SparkSession) -> str:
     return key
 
 
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The packed pieces of ``docs``, with their ids and a checksum of them."""
+    return packing.pack(packing.cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The packed pieces of ``docs``, with a checksum in place of their ids."""
     pieces = packing.cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))

@@ -59,11 +59,12 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sequence and offset of every piece of every document.
+    """Every piece of every document: its token ``ids``, and its sequence and offset there.
 
+    ``packing.assemble_sequences`` turns the result into one row per sequence.
     A null or empty text is one piece that holds only the separator. Repeated rows are each placed.
     """
-    return jobs.packing_plan(docs)
+    return jobs.packed_pieces(docs)
 
 
 STAGES = [

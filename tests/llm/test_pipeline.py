@@ -4,11 +4,13 @@ import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pandas as pd
 import pytest
 
 import corpus_pipeline
-from cardsignal.llm import jobs
+from cardsignal.llm import bpe, jobs, packing
+from cardsignal.llm.vocabulary import ID
 from cardsignal.session import shared_folder
 
 # The ids of rows that are made up for the test and added to the sample.
@@ -81,6 +83,23 @@ def test_a_stage_takes_nulls_long_texts_repeats_and_clashing_columns(
     assert [row.doc_id for row in result.orderBy("doc_id").collect()] == expected
 
 
+def test_the_sequences_hold_every_token_of_the_cleaned_texts(spark, table, tmp_path, monkeypatch):
+    texts = [f"Write to {ADDRESS} today.", "many more words " * 2000, "A short one.", ""]
+    rows = [(number, text, "en", "web", len(text)) for number, text in enumerate(texts)]
+    docs = table(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+
+    assembled = packing.assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, ID).tolist() for row in assembled}
+    found = {number: [] for number in range(len(texts))}
+    for piece in packed.orderBy("piece").collect():
+        found[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length]
+    cleaned = bpe.encode(corpus_pipeline.replace_personal_data(spark, docs, str(tmp_path)))
+    assert found == {row.doc_id: [*np.frombuffer(row.ids, ID), 0] for row in cleaned.collect()}
+
+
 def test_empty_tables_give_no_rows_and_leave_no_scratch_tables(spark, sample_data, tmp_path):
     for name in ("documents", "labels"):
         empty = jobs.read_table(spark, sample_data, name).limit(0)

@@ -1,7 +1,8 @@
 """The corpus jobs: each applies one operator to a whole table of a data folder.
 
 The folder holds Parquet tables: ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
-(doc_id, quality), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html).
+(doc_id, quality), ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html), ``benchmark``
+(item_id, text) and ``conversations`` (conv_id, turn, role, text).
 """
 
 import logging
@@ -9,7 +10,9 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsignal.llm import bpe, packing, vectors
+from cardsignal.llm import alignment, bpe, packing, vectors
+from cardsignal.llm.conversations import repair_conversations
+from cardsignal.llm.decontamination import find_contamination
 from cardsignal.llm.exact_search import ApproximationFile
 from cardsignal.llm.language import LanguageModel
 from cardsignal.llm.licenses import scan_licenses
@@ -18,6 +21,7 @@ from cardsignal.llm.multi_index import MultiIndex
 from cardsignal.llm.near_duplicates import near_duplicate_groups
 from cardsignal.llm.pii import replace_pii
 from cardsignal.llm.quality import QualityModel
+from cardsignal.llm.token_groups import TokenizerPair
 from cardsignal.llm.vocabulary import ID
 
 log = logging.getLogger(__name__)
@@ -95,6 +99,42 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", n_chars, "repeated_words")
 
 
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation with a legal order of roles, and the edits that gave it one."""
+    return repair_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in ten-word passages of benchmark items, and of which.
+
+    ``items_sha256`` digests the ids of those items, sorted as text and joined by commas.
+    """
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, items).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers line up on every document, and how usual its links are in the corpus."""
+    docs, tokenizers = read_table(spark, data_dir, "documents"), TokenizerPair.share(spark)
+    return alignment.align(docs, tokenizers, alignment.link_counts(docs, tokenizers)).selectExpr(
+        "doc_id",
+        f"octet_length(a_ids) div {ID.itemsize} AS n_a",
+        f"octet_length(b_ids) div {ID.itemsize} AS n_b",
+        "n_groups",
+        f"octet_length(links) div {2 * ID.itemsize} AS n_links",
+        "n_best",
+        "count_sum",
+        "IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256",
+    )
+
+
 def surrogate_key(spark: SparkSession) -> str:
     """The session's key for surrogates."""
     key = spark.conf.get(KEY_SETTING, PUBLIC_KEY)

@@ -59,6 +59,16 @@ def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     return spark.sparkContext.broadcast(text)
 
 
+def cut_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Texts cut before each space after a visible character, and the offsets of each's words."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data == ord(" "))
+    is_cut[spaces[~MAY_END_SPACE[data[spaces - 1]]]] = True
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return cut_bytes(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
+
+
 def _ids_follow_merges(model: dict) -> bool:
     ids = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
     return ids == sorted(set(ids))
@@ -80,15 +90,9 @@ class Vocabulary:
         No token reaches across a space that follows a visible character. The texts are cut there,
         each distinct word is encoded once, and the results are gathered back in order.
         """
-        data, offsets = raw_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data == ord(" "))
-        is_cut[spaces[~MAY_END_SPACE[data[spaces - 1]]]] = True
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = cut_bytes(data, cuts).dictionary_encode()
+        words, firsts = cut_words(*raw_bytes(texts))
         ids, starts = raw_bytes(self._encode_words(words.dictionary).take(words.indices))
-        return cut_bytes(ids, starts[np.searchsorted(cuts, offsets)])
+        return cut_bytes(ids, starts[firsts])
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of every id sequence. Unknown ids are skipped; broken UTF-8 becomes U+FFFD."""

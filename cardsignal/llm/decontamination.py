@@ -34,6 +34,7 @@ from cardsignal.llm.batches import (
 )
 from cardsignal.llm.scratch import Scratch
 from cardsignal.llm.skew import join_skewed
+from cardsignal.operators.joins import broadcast_if_small
 from cardsignal.operators.ordering import top_places
 from cardsignal.operators.small import collect_small
 from cardsignal.operators.wide import aggregate, project
@@ -105,15 +106,20 @@ def find_contamination(
     """
     with Scratch(docs.sparkSession) as scratch:
         owners = scratch.keep(_windows(benchmark, matching))
-        scanned = scratch.keep(_passages(docs, owners, matching))
+        windows = owners.select("window").distinct()
+        by_length = windows.groupBy(F.size(F.split("window", " ")).alias("length")).count()
+        lengths = dict(collect_small(by_length, ["length"]))
+
+        scanned = scratch.keep(_passages(docs, windows, lengths, matching))
         suspects = scanned.selectExpr("serial", "doc_id", "n_words", "inline(passages)")
         suspects = suspects.withColumn("passage_id", F.unhex(F.sha2("passage", 256)))
         passages = scratch.keep(
             aggregate(suspects, ["passage_id", "passage"], {"copies": "count(*)"})
         )
-        matches = scratch.keep(_prefix_join(passages, owners.select("window").distinct(), matching))
+        shingles = _passage_shingles(passages, lengths, matching)
+        prefixes = scratch.keep(_prefixes(windows, shingles, matching))
+        findings = _findings(scratch.keep(_verified_matches(shingles, prefixes)), owners)
 
-        findings = _findings(matches, owners)
         found = join_skewed(suspects.drop("passage"), findings, "passage_id", "left")
         in_document = "transform(spans, span -> struct(span.start + start, span.stop + start))"
         totals = {
@@ -157,11 +163,14 @@ def _windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
-def _passages(docs: DataFrame, windows: DataFrame, matching: Matching) -> DataFrame:
-    """Each document's ``n_words``, and the ``passages`` of it in which a window could lie."""
-    per_length = windows.groupBy(F.size(F.split("window", " ")).alias("length")).count()
-    counts = dict(collect_small(per_length, ["length"]))
-    bits = int(np.clip(BITS_PER_WINDOW * sum(counts.values()), *FILTER_BITS))
+def _passages(
+    docs: DataFrame, windows: DataFrame, lengths: dict[int, int], matching: Matching
+) -> DataFrame:
+    """Each document's ``n_words``, and the ``passages`` of it in which a window could lie.
+
+    ``lengths`` tells how many windows have each number of words.
+    """
+    bits = int(np.clip(BITS_PER_WINDOW * sum(lengths.values()), *FILTER_BITS))
     shared = docs.sparkSession.sparkContext.broadcast(_shingle_filter(windows, matching, bits))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +178,7 @@ def _passages(docs: DataFrame, windows: DataFrame, matching: Matching) -> DataFr
             words, sizes = _words(chunk["text"])
             hashes, borders = hash_words(words), offsets_of(sizes)
             edges = np.zeros(len(words) + 1, np.int32)
-            for length in counts:
+            for length in lengths:
                 starts = _possible_starts(hashes, borders, length, shared.value, matching)
                 edges[starts] += 1
                 edges[starts + length] -= 1
@@ -183,24 +192,13 @@ def _passages(docs: DataFrame, windows: DataFrame, matching: Matching) -> DataFr
     return scanned.withColumn("serial", F.monotonically_increasing_id())
 
 
-def _prefix_join(passages: DataFrame, windows: DataFrame, matching: Matching) -> DataFrame:
-    """Every place, from ``start`` to ``stop``, at which a passage holds a window."""
-    lengths = range(1, matching.window_words + 1)
-    rules = {
-        rule.__name__: F.element_at(F.lit([rule(length) for length in lengths]), F.col("length"))
-        for rule in (matching.width, matching.size, matching.needed)
-    }
-    window_shingles = (
-        windows.withColumn("wanted", F.split("window", " "))
-        .withColumn("length", F.size("wanted"))
-        .withColumns(rules)
-        .withColumn("offset", F.expr("explode(sequence(0, size - 1))"))
-        .withColumn("shingle", F.expr("xxhash64(slice(wanted, offset + 1, width))"))
-    )
+def _passage_shingles(passages: DataFrame, lengths: Iterable[int], matching: Matching) -> DataFrame:
+    """The shingles of the passages, in the widths that windows of these lengths have.
 
-    # A shingle takes along the words within a window's reach, but not its whole passage.
+    Each takes along the words ``around`` it that a window can reach, ``lead`` of them before it.
+    """
     reach = matching.window_words - 1
-    widths = f"sequence(1, least({matching.shingle_words}, room - position))"
+    widths = F.lit(sorted(set(map(matching.width, lengths)))).cast("array<int>")
     placed = {
         "room": "size(words)",
         "lead": f"least(position, {reach})",
@@ -209,21 +207,42 @@ def _prefix_join(passages: DataFrame, windows: DataFrame, matching: Matching) ->
     positions = passages.withColumn("words", F.split("passage", " ")).selectExpr(
         "passage_id", "copies", "words", "explode(sequence(0, size(words) - 1)) AS position"
     )
-    passage_shingles = (
+    return (
         project(positions, ["passage_id", "copies", "position"], placed)
-        .withColumn("taken", F.expr(f"explode({widths})"))
+        .withColumn("taken", F.explode(widths))
+        .where("position + taken <= room")
         .withColumn("shingle", F.expr("xxhash64(slice(around, lead + 1, taken))"))
     )
 
-    frequencies = aggregate(passage_shingles, ["shingle"], {"frequency": "sum(copies)"})
-    rated = join_skewed(window_shingles, frequencies, "shingle", "left")
-    longest_prefix = max(matching.size(length) - matching.needed(length) + 1 for length in lengths)
-    by_rarity = top_places(rated, ["window"], ["frequency", "shingle", "offset"], longest_prefix)
-    prefixes = by_rarity.where("place <= size - needed + 1 AND frequency IS NOT NULL")
 
+def _prefixes(windows: DataFrame, shingles: DataFrame, matching: Matching) -> DataFrame:
+    """Each window's rarest shingles, of which a match must have one, if they occur at all."""
+    lengths = range(1, matching.window_words + 1)
+    rules = {
+        rule.__name__: F.element_at(F.lit([rule(length) for length in lengths]), F.col("length"))
+        for rule in (matching.width, matching.size, matching.needed)
+    }
+    own = (
+        windows.withColumn("wanted", F.split("window", " "))
+        .withColumn("length", F.size("wanted"))
+        .withColumns(rules)
+        .withColumn("offset", F.expr("explode(sequence(0, size - 1))"))
+        .withColumn("shingle", F.expr("xxhash64(slice(wanted, offset + 1, width))"))
+    )
+    frequencies = aggregate(shingles, ["shingle"], {"frequency": "sum(copies)"})
+    rated = join_skewed(own, frequencies.hint("merge"), "shingle", "left")
+    longest = max(matching.size(length) - matching.needed(length) + 1 for length in lengths)
+    by_rarity = top_places(rated, ["window"], ["frequency", "shingle", "offset"], longest)
+    return by_rarity.where("place <= size - needed + 1 AND frequency IS NOT NULL")
+
+
+def _verified_matches(shingles: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Every place, from ``start`` to ``stop``, at which a passage holds a window."""
     there = "slice(around, lead - offset + at + 1, width) = slice(wanted, at + 1, width)"
+    # Spark takes the shingles to be as small as their passages, and unasked would broadcast them.
     return (
-        passage_shingles.join(prefixes, "shingle")
+        shingles.hint("merge")
+        .join(broadcast_if_small(prefixes), "shingle")
         .withColumn("start", F.expr("position - offset"))
         .withColumn("fits", F.expr("length <= room AND start >= 0 AND start + length <= room"))
         .where(f"IF(fits, size(filter(sequence(0, size - 1), at -> {there})), 0) >= needed")

@@ -72,7 +72,8 @@ def stream_new_merchant_purchases(
     """Pick out the authorised purchases after ``shift`` at merchants that are new to their card.
 
     The known past is the history up to ``shift``. It is stored on the first run and stays fixed,
-    in buckets by card and merchant, so that only the batch moves in each join.
+    in buckets by card and merchant, so that only the batch moves in each join. A batch reads only
+    those of its files whose range of keys holds one of the batch's pairs.
     """
     tables, store = Tables(spark, data_dir), Workspace(spark, workspace)
     past = tables.history.where(f"month_lag <= {shift}").select(*PAIR)
@@ -85,7 +86,7 @@ def stream_new_merchant_purchases(
         picked = append_stream(
             candidates,
             store.entry("streamed_new_merchant_purchases", shift=shift),
-            lambda batch: {MAIN_TABLE: without_known_pairs(batch, known)},
+            lambda batch: {MAIN_TABLE: without_known_pairs(batch, known.near(batch))},
         )
     return picked.read()
 

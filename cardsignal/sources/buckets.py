@@ -1,34 +1,78 @@
-"""Stored tables that many joins on the same key can use without shuffling them."""
+"""Stored tables that many joins on the same key can use without shuffling or reading them whole.
+
+The rows are dealt into Spark's buckets, so only the other side of a join moves. Each bucket is
+sorted and cut into small files, and an index holds every file's range of keys.
+"""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsignal.sources.workspace import Commit, Entry
 
+FILE_ROWS = 500_000
+FILE_NAME = "_metadata.file_name"
+
+
+@dataclass(frozen=True)
+class BucketedTable:
+    """The stored ``rows``, and the ``ranges`` of their files: bucket, first key and last key."""
+
+    rows: DataFrame
+    ranges: DataFrame
+    keys: Sequence[str]
+    buckets: int
+
+    def near(self, probes: DataFrame) -> DataFrame:
+        """The rows of the files whose range holds a key of ``probes``; no other file is opened.
+
+        The names of those files are collected. Spark holds those of all files anyway.
+        """
+        wanted = _located(probes, self.keys, self.buckets).select("bucket", "key").distinct()
+        holding = wanted.join(self.ranges, "bucket").where("key BETWEEN first_key AND last_key")
+        files = holding.select("file").distinct().toArrow()["file"].to_pylist()
+        listed = ", ".join(f"'{name}'" for name in files)
+        return self.rows.where(f"{FILE_NAME} IN ({listed})" if files else "false")
+
 
 @contextmanager
-def bucketed(entry: Entry, rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+def bucketed(entry: Entry, rows: DataFrame, keys: Sequence[str]) -> Iterator[BucketedTable]:
     """The entry's table, in buckets by the keys. It is filled with ``rows`` if it is missing."""
     spark = entry.spark
     if entry.latest() is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         with entry.commit(buckets=buckets) as commit, _named(commit, rows, keys) as name:
             rows.repartition(buckets, *keys).write.insertInto(name)
-    with _named(entry.latest(), rows, keys) as name:
-        yield spark.table(name)
+    commit = entry.latest()
+    with _named(commit, rows, keys) as name:
+        stored, buckets = spark.table(name), commit.notes["buckets"]
+        ranges = Entry(spark, commit.path("ranges")).load_or_build(
+            lambda: _located(stored.selectExpr("*", f"{FILE_NAME} AS file"), keys, buckets)
+            .groupBy("file", "bucket")
+            .agg(F.min("key").alias("first_key"), F.max("key").alias("last_key"))
+        )
+        yield BucketedTable(stored, ranges, keys, buckets)
+
+
+def _located(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Add each row's ``key``, and the ``bucket`` in which Spark puts it."""
+    bucket = F.pmod(F.hash(*keys), F.lit(buckets))
+    return rows.withColumns({"bucket": bucket, "key": F.struct(*keys)})
 
 
 @contextmanager
 def _named(commit: Commit, rows: DataFrame, keys: Sequence[str]) -> Iterator[str]:
     """Spark knows buckets only from its catalog. Dropping the external name leaves the files."""
-    name = f"cardsignal_{uuid4().hex}"
+    name, listed = f"cardsignal_{uuid4().hex}", ", ".join(keys)
     location = commit.path().replace("\\", "\\\\").replace("'", "\\'")
     commit.spark.sql(
         f"CREATE TABLE {name} ({rows.schema.toNullable().toDDL()}) USING parquet "
-        f"CLUSTERED BY ({', '.join(keys)}) INTO {commit.notes['buckets']} BUCKETS "
+        f"OPTIONS (maxRecordsPerFile {FILE_ROWS}) "
+        f"CLUSTERED BY ({listed}) SORTED BY ({listed}) INTO {commit.notes['buckets']} BUCKETS "
         f"LOCATION '{location}'"
     )
     try:

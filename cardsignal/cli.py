@@ -105,4 +105,4 @@ def _conversion(annotation: Any) -> dict[str, Any]:
             return None if text == "none" else get_args(annotation)[0](text)
 
         return {"type": optional}
-    return {"type": annotation}
+    return {"type": next(iter(get_args(annotation)), annotation)}

@@ -81,9 +81,12 @@ def ndcg(
     ``card_id``, and a query group without positives scores 1.
     """
     cards = scored.select(*by, "card_id", "label", "prediction")
-    grouped = with_even_groups(with_position(cards, by, ["card_id"]), groups)
-    query = [*by, "group_no"]
+    return grouped_ndcg(with_even_groups(with_position(cards, by, ["card_id"]), groups), by, depth)
+
 
+def grouped_ndcg(grouped: DataFrame, by: Sequence[str], depth: int = NDCG_DEPTH) -> DataFrame:
+    """``ndcg`` for cards that have their ``group_no``. Only each group's top cards are shuffled."""
+    query = [*by, "group_no"]
     top = top_places(grouped, query, [F.desc("prediction"), "card_id"], depth)
     gains = aggregate(top, query, {"gain": "sum(label / log2(place + 1))"})
     positives = aggregate(grouped, query, {"found": f"int(least(sum(label), {depth}))"})

@@ -6,61 +6,61 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
+from cardsignal.features.domain import USUAL, Domain, Value, literal, suffix
 from cardsignal.features.spending import SEGMENT_TOTALS
-from cardsignal.functions.conditional import count_where, only_if, sum_where
+from cardsignal.functions.conditional import only_if, sum_where
 from cardsignal.functions.money import as_amount
 from cardsignal.functions.numbers import guarded_ratio, row_non_zeros
 from cardsignal.functions.purchases import SEGMENTS, in_segment
 from cardsignal.operators.joins import card_keys, join_on_card
 from cardsignal.operators.wide import Summary, aggregate, project, value_counts
+from cardsignal.schemas import CATEGORY_COLUMNS
 
 
 @dataclass(frozen=True)
 class Category:
-    """A category column and its usual values, as SQL literals by the suffix of their features.
-
-    Declaring the values keeps the columns the same for all data. Any other value is *rare*.
-    """
+    """A category column and its usual values, those of a ``Domain``. Any other one is *rare*."""
 
     prefix: str
     column: str
-    values: dict[str, str]
+    values: tuple[Value, ...]
 
     def cells(self, segment: str) -> dict[str, str]:
         """For each usual value, the condition that picks its rows in the segment."""
         return {
-            f"{self.prefix}_{suffix}": f"{in_segment(segment)} AND {self.column} <=> {value}"
-            for suffix, value in self.values.items()
+            f"{self.prefix}_{suffix(value)}": f"{in_segment(segment)} AND {self._equals(value)}"
+            for value in self.values
         }
 
     @property
     def is_rare(self) -> str:
         """True for the rows that have none of the usual values."""
-        usual = " OR ".join(f"{self.column} <=> {value}" for value in self.values.values())
-        return f"NOT ({usual})"
+        return f"NOT ({' OR '.join(map(self._equals, self.values)) or 'false'})"
+
+    def _equals(self, value: Value) -> str:
+        return f"{self.column} <=> {literal(value)}"
 
 
-CATEGORIES = (
-    Category("c1", "category_1", {"y": "'Y'", "n": "'N'"}),
-    Category("c2", "category_2", {**{f"{n}": f"{n}D" for n in range(1, 6)}, "unknown": "NULL"}),
-    Category("c3", "category_3", {"a": "'A'", "b": "'B'", "c": "'C'", "unknown": "NULL"}),
-)
+def categories_of(domain: Domain) -> list[Category]:
+    """The three categories with the domain's values."""
+    numbered = enumerate(CATEGORY_COLUMNS, start=1)
+    return [Category(f"c{number}", name, getattr(domain, name)) for number, name in numbered]
 
 
-def category_count_share() -> Summary:
+def category_count_share(domain: Domain = USUAL) -> Summary:
     """Each usual value's share of a segment's rows; 0 for an absent value or segment."""
     totals, columns = dict(SEGMENT_TOTALS), {}
-    for segment, cell, condition in _cells():
+    for segment, cell, condition in _cells(domain):
         rows = f"{segment}_rows_{cell}"
-        totals[rows] = count_where(condition)
+        totals[rows] = sum_where(condition, "purchases")
         columns[f"{segment}_row_share_{cell}"] = guarded_ratio(rows, f"{segment}_rows")
     return Summary(totals, columns)
 
 
-def category_amount_share() -> Summary:
+def category_amount_share(domain: Domain = USUAL) -> Summary:
     """Each usual value's share of a segment's spend; 0 for an absent value or segment."""
     totals, columns = dict(SEGMENT_TOTALS), {}
-    for segment, cell, condition in _cells():
+    for segment, cell, condition in _cells(domain):
         cents = f"{segment}_cents_{cell}"
         totals[cents] = sum_where(condition, "cents")
         share = guarded_ratio(as_amount(cents), as_amount(f"{segment}_cents"))
@@ -68,40 +68,40 @@ def category_amount_share() -> Summary:
     return Summary(totals, columns)
 
 
-def usual_value_counts() -> Summary:
+def usual_value_counts(domain: Domain = USUAL) -> Summary:
     """How many usual values of each category a segment has; ``add_rare_values`` completes it."""
     columns = {
         _distinct_name(segment, category): row_non_zeros(
             f"{segment}_rows_{cell}" for cell in category.cells(segment)
         )
-        for segment, category in product(SEGMENTS, CATEGORIES)
+        for segment, category in product(SEGMENTS, categories_of(domain))
     }
-    return Summary(category_count_share().totals, columns)
+    return Summary(category_count_share(domain).totals, columns)
 
 
-def add_rare_values(per_card: DataFrame, log: DataFrame) -> DataFrame:
+def add_rare_values(per_card: DataFrame, sums: DataFrame, domain: Domain = USUAL) -> DataFrame:
     """Raise the columns of ``usual_value_counts`` to exact numbers of distinct values.
 
     Only the few rows with a rare value pay for a distinct count.
     """
-    card = card_keys(log)
+    card, categories = card_keys(sums), categories_of(domain)
     rare = project(
-        log.where(" OR ".join(category.is_rare for category in CATEGORIES)),
-        [*card, "segment"],
-        {category.column: only_if(category.is_rare, category.column) for category in CATEGORIES},
+        sums.where(" OR ".join(category.is_rare for category in categories)),
+        [*card, "segment", "purchases"],
+        {category.column: only_if(category.is_rare, category.column) for category in categories},
     )
-    values = value_counts(rare, [*card, "segment"], [each.column for each in CATEGORIES])
+    values = value_counts(rare, [*card, "segment"], CATEGORY_COLUMNS)
 
     totals, columns = {}, {name: name for name in per_card.columns}
-    for segment, category in product(SEGMENTS, CATEGORIES):
+    for segment, category in product(SEGMENTS, categories):
         name = _distinct_name(segment, category)
         totals[f"rare_{name}"] = f"count({only_if(in_segment(segment), category.column)})"
         columns[name] = f"{name} + coalesce(rare_{name}, 0)"
     return project(join_on_card(per_card, aggregate(values, card, totals)), [], columns)
 
 
-def _cells() -> Iterator[tuple[str, str, str]]:
-    for segment, category in product(SEGMENTS, CATEGORIES):
+def _cells(domain: Domain) -> Iterator[tuple[str, str, str]]:
+    for segment, category in product(SEGMENTS, categories_of(domain)):
         for cell, condition in category.cells(segment).items():
             yield segment, cell, condition
 

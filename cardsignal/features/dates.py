@@ -4,11 +4,12 @@ from itertools import product
 
 from pyspark.sql import Column, DataFrame
 
-from cardsignal.features.gaps import KINDS, STATISTICS, gap_statistics
+from cardsignal.features.gaps import KINDS, STATISTICS, gap_statistics, history_origin
+from cardsignal.features.partials import Partials
 from cardsignal.functions.conditional import only_if
 from cardsignal.functions.numbers import guarded_ratio
 from cardsignal.functions.purchases import HISTORY, SEGMENTS, in_segment
-from cardsignal.functions.times import cutoff_date, elapsed_days, microseconds
+from cardsignal.functions.times import cutoff_date, elapsed_days, from_microseconds, microseconds
 from cardsignal.operators.joins import card_keys, join_on_card
 from cardsignal.operators.wide import aggregate, project
 
@@ -25,23 +26,23 @@ SPANS = {
 PACE_CONTRAST = {"day_gap_ratio": guarded_ratio("new_day_gap_mean", "his_day_gap_mean")}
 
 
-def activity_bounds(log: DataFrame) -> DataFrame:
+def activity_bounds(sums: DataFrame) -> DataFrame:
     """Per card: each segment's first and last purchase, the largest history lag and the cutoff."""
     totals = {}
-    for segment in SEGMENTS:
-        time = only_if(in_segment(segment), "purchase_date")
-        totals |= {f"{segment}_first": f"min({time})", f"{segment}_last": f"max({time})"}
+    for segment, (end, extreme) in product(SEGMENTS, [("first", "min"), ("last", "max")]):
+        moment = f"{extreme}({only_if(in_segment(segment), end)})"
+        totals[f"{segment}_{end}"] = from_microseconds(moment)
     totals["his_max_lag"] = f"max({only_if(in_segment(HISTORY), 'month_lag')})"
-    bounds = aggregate(log, card_keys(log), totals)
+    bounds = aggregate(sums, card_keys(sums), totals)
     return project(bounds, ["*"], {"cutoff_date": cutoff_date("his_last", "his_max_lag")})
 
 
-def date_spans(log: DataFrame) -> DataFrame:
+def date_spans(sums: DataFrame) -> DataFrame:
     """Per card with history: its ``cutoff_date`` and the ``SPANS`` in days."""
-    with_history = activity_bounds(log).where("his_first IS NOT NULL")
+    with_history = activity_bounds(sums).where("his_first IS NOT NULL")
     moments = {f"{end}_at": microseconds(end) for ends in SPANS.values() for end in ends}
     days = {name: elapsed_days(f"{start}_at", f"{end}_at") for name, (start, end) in SPANS.items()}
-    kept = [*card_keys(log), "cutoff_date"]
+    kept = [*card_keys(sums), "cutoff_date"]
     return project(project(with_history, kept, moments), kept, days)
 
 
@@ -55,16 +56,22 @@ def gap_columns(kinds: tuple[str, ...] = KINDS) -> dict[str, str]:
 
 
 def gaps_per_card(
-    log: DataFrame, kinds: tuple[str, ...] = KINDS, origin: Column | None = None
+    hours: DataFrame, kinds: tuple[str, ...] = KINDS, origin: Column | None = None
 ) -> DataFrame:
     """Per card with recent purchases: the gap statistics of both segments."""
-    return aggregate(gap_statistics(log, kinds, origin=origin), card_keys(log), gap_columns(kinds))
+    statistics = gap_statistics(hours, kinds, origin=origin)
+    return aggregate(statistics, card_keys(hours), gap_columns(kinds))
 
 
-def date_features(log: DataFrame, origin: Column | None = None) -> DataFrame:
+def date_features(partials: Partials, origin: Column | None = None) -> DataFrame:
     """Per card with history: its ``cutoff_date``, 30 gap statistics and six spans.
 
     Days are counted from ``origin``, by default the log's own ``history_origin``.
     """
-    per_card = join_on_card(date_spans(log), gaps_per_card(log, origin=origin))
-    return per_card.select(*card_keys(log), "cutoff_date", *gap_columns(), *SPANS)
+    if origin is None:
+        origin = history_origin(partials.at_shifts(partials.sums))
+    per_card = join_on_card(
+        partials.per_card("sums", date_spans),
+        partials.per_card("hours", lambda hours: gaps_per_card(hours, origin=origin)),
+    )
+    return per_card.select(*card_keys(per_card), "cutoff_date", *gap_columns(), *SPANS)

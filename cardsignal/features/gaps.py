@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cardsignal.functions.conditional import only_if, sum_where
 from cardsignal.functions.numbers import sample_skew, sample_std
 from cardsignal.functions.purchases import HISTORY, NEW, in_segment
-from cardsignal.functions.times import HOUR, elapsed_days, microseconds, whole_periods
+from cardsignal.functions.times import HOUR, elapsed_days, whole_periods
 from cardsignal.operators.joins import card_keys
 from cardsignal.operators.wide import (
     Summary,
@@ -62,13 +62,13 @@ GAPS = {
 }
 
 
-def history_origin(log: DataFrame) -> Column:
+def history_origin(sums: DataFrame) -> Column:
     """The ``microseconds`` of the earliest purchase in the history, as a scalar subquery.
 
-    In a log of several snapshots, each row gets that of its own.
+    In a table of several snapshots, each row gets that of its own.
     """
-    history, earliest = log.where(in_segment(HISTORY)), microseconds("min(purchase_date)")
-    if "shift" not in log.columns:
+    history, earliest = sums.where(in_segment(HISTORY)), "min(first)"
+    if "shift" not in sums.columns:
         return history.selectExpr(earliest).scalar()
     origins = aggregate(history, ["shift"], {"origin": earliest})
     by_shift = origins.selectExpr("map_from_entries(collect_set(struct(shift, origin)))")
@@ -76,30 +76,26 @@ def history_origin(log: DataFrame) -> Column:
 
 
 def gap_statistics(
-    log: DataFrame,
+    tallies: DataFrame,
     kinds: Sequence[str] = KINDS,
     first_lag: int = FIRST_GAP_LAG,
     origin: Column | None = None,
 ) -> DataFrame:
     """Per card and segment: ``<kind>_gaps`` and ``<kind>_gap_<statistic>`` for each kind.
 
-    If the log holds only some of the cards, pass the ``history_origin`` of them all.
+    If the hourly ``tallies`` hold only some of the cards, pass the ``history_origin`` of them all.
     """
-    card = card_keys(log)
+    card = card_keys(tallies)
     group = [*card, "segment"]
-    recent = (
-        log.where(f"{in_segment(NEW)} OR month_lag >= {first_lag}")
-        .selectExpr(*group, f"{microseconds('purchase_date')} AS moment")
-        .selectExpr("*", f"{whole_periods('moment', HOUR)} AS hour")
-    )
-    extent = {"purchases": "count(*)", "first": "min(moment)", "last": "max(moment)"}
+    recent = tallies.where(f"{in_segment(NEW)} OR month_lag >= {first_lag}")
+    extent = {"purchases": "sum(purchases)", "first": "min(first)", "last": "max(last)"}
     in_order = Window.partitionBy(*card).orderBy("segment", "hour")
     same_segment = F.lag("segment").over(in_order) == F.col("segment")
     previous = F.when(same_segment, F.lag("last").over(in_order))
     hours = (
         aggregate_across_shifts(recent, [*group, "hour"], extent)
         .withColumn("previous", previous)
-        .withColumn("origin", history_origin(log) if origin is None else origin)
+        .withColumn("origin", history_origin(tallies) if origin is None else origin)
     )
     days = {f"{time}_day": elapsed_days("origin", time) for time in ("previous", "first", "last")}
     pause = whole_periods("first - previous", HOUR)

@@ -1,10 +1,12 @@
 """The feature matrix: 281 features for every train and test card.
 
 Large families are packed into one ``array<double>`` column each, which keeps plans and files
-narrow. ``FAMILIES`` names their elements and ``unpack`` turns them back into columns.
+narrow. ``families`` names their elements and ``unpack`` turns them back into columns. Another
+``Domain`` than the usual one gives the same columns, with other lengths of four of the arrays.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -18,75 +20,104 @@ from cardsignal.features.cards import (
     with_triple_counts,
 )
 from cardsignal.features.dates import PACE_CONTRAST, SPANS, gap_columns
+from cardsignal.features.domain import USUAL, Domain
 from cardsignal.features.merchants import DIVERSITY, merchant_profile, with_favourite_popularity
+from cardsignal.features.partials import Partials
 from cardsignal.features.recurring import recurring_amounts, recurring_columns
 from cardsignal.functions.numbers import MISSING, double_array, fill_non_finite
 from cardsignal.operators.joins import card_keys, join_on_card
 from cardsignal.operators.wide import Summary, project, summarize
 from cardsignal.schemas import ATTRIBUTES, CARD_KEY
+from cardsignal.session import cut_lineage, together
 
 IDENTITY = (*CARD_KEY, "target")
 CONTRASTS = spending.amount_contrast() | PACE_CONTRAST
 
 CARD_FEATURES = (*ATTRIBUTES, *TENURE, *OUTLIER_RATES, *INTERACTIONS, "triple_cards", *CONTRASTS)
-TRANSACTION_FAMILIES = {
-    "amount_profile": tuple(spending.amount_profile().columns),
-    "monthly_profile": tuple(spending.monthly_profile().columns),
-    "trailing_spend": tuple(spending.trailing_spend().columns),
-    "recurring_amounts": tuple(recurring_columns()),
-    "decline_profile": tuple(spending.decline_profile().columns),
-    "category_count_share": tuple(categories.category_count_share().columns),
-    "category_amount_share": tuple(categories.category_amount_share().columns),
-    "category_diversity": tuple(categories.usual_value_counts().columns),
-    "installment_profile": tuple(spending.installment_profile().columns),
-    "merchant_diversity": tuple(DIVERSITY),
-}
-FAMILIES = {"date_features": (*gap_columns(), *SPANS), **TRANSACTION_FAMILIES}
+TRANSACTION_FAMILIES = (
+    "amount_profile",
+    "monthly_profile",
+    "trailing_spend",
+    "recurring_amounts",
+    "decline_profile",
+    "category_count_share",
+    "category_amount_share",
+    "category_diversity",
+    "installment_profile",
+    "merchant_diversity",
+)
+FAMILIES = ("date_features", *TRANSACTION_FAMILIES)
 FAVOURITE_FEATURES = (
     "favourite_merchant_category",
     "favourite_subsector",
     "favourite_merchant_cards",
 )
 
-# Every feature by name, in matrix order, with the expression that finds it in a packed row.
-FEATURES = {
-    **{name: name for name in CARD_FEATURES},
-    **{
-        name: f"{family}[{index}]"
-        for family, names in FAMILIES.items()
-        for index, name in enumerate(names)
-    },
-    **{name: name for name in FAVOURITE_FEATURES},
-}
+
+def summed_families(domain: Domain, shifted: bool = False) -> dict[str, Summary]:
+    """The eight families that one aggregate of the partial sums gives."""
+    first_lag = f"{min(domain.lags, default=0)}{' - shift' if shifted else ''}"
+    return {
+        "amount_profile": spending.merged_amount_profile(),
+        "monthly_profile": spending.monthly_profile(first_lag, domain.lags),
+        "trailing_spend": spending.trailing_spend(first_lag),
+        "decline_profile": spending.decline_profile(first_lag, domain.history_lags),
+        "category_count_share": categories.category_count_share(domain),
+        "category_amount_share": categories.category_amount_share(domain),
+        "category_diversity": categories.usual_value_counts(domain),
+        "installment_profile": spending.installment_profile(),
+    }
+
+
+@cache
+def families(domain: Domain = USUAL) -> dict[str, tuple[str, ...]]:
+    """The names of the elements of every array column, in matrix order."""
+    elements = {name: summary.columns for name, summary in summed_families(domain).items()} | {
+        "date_features": (*gap_columns(), *SPANS),
+        "recurring_amounts": recurring_columns(),
+        "merchant_diversity": DIVERSITY,
+    }
+    return {family: tuple(elements[family]) for family in FAMILIES}
+
+
+@cache
+def features(domain: Domain = USUAL) -> dict[str, str]:
+    """Every feature by name, in matrix order, with the expression that finds it in a packed row."""
+    return {
+        **{name: name for name in CARD_FEATURES},
+        **{
+            name: f"{family}[{index}]"
+            for family, names in families(domain).items()
+            for index, name in enumerate(names)
+        },
+        **{name: name for name in FAVOURITE_FEATURES},
+    }
+
+
+FEATURES = features()
 FEATURE_NAMES = tuple(FEATURES)
 
 
-def transaction_features(log: DataFrame, fans: DataFrame | None = None) -> DataFrame:
+def purchase_profiles(partials: Partials, domain: Domain = USUAL) -> DataFrame:
+    """``transaction_features`` without the one feature that depends on other cards."""
+    merchants = partials.per_card("visits", merchant_profile)
+    return _with_merchants(_spending(partials, domain), merchants)
+
+
+def transaction_features(
+    partials: Partials, domain: Domain = USUAL, fans: DataFrame | None = None
+) -> DataFrame:
     """Per card with purchases: the packed ``TRANSACTION_FAMILIES`` and its favourites.
 
-    Eight of the ten families come from a single aggregate. The log may hold several ``snapshots``.
     The ``favourite_merchant`` is no feature, but is kept so that its ``fans`` can be counted anew.
     """
-    first_lag = f"{spending.FIRST_LAG} - shift" if "shift" in log.columns else spending.FIRST_LAG
-    sums = Summary.of(
-        [
-            spending.amount_profile(),
-            spending.monthly_profile(first_lag),
-            spending.trailing_spend(first_lag),
-            spending.decline_profile(first_lag),
-            spending.installment_profile(),
-            categories.category_count_share(),
-            categories.category_amount_share(),
-            categories.usual_value_counts(),
-        ]
-    )
-    summed = categories.add_rare_values(summarize(log, card_keys(log), sums), log)
-    per_card = join_on_card(
-        _pack(join_on_card(summed, recurring_amounts(log))),
-        _pack(with_favourite_popularity(merchant_profile(log), fans)),
+    # The merchant profiles are needed twice. They are computed while the rest is being planned.
+    spent, merchants = together(
+        partials.sums.sparkSession,
+        lambda: _spending(partials, domain),
+        lambda: cut_lineage(partials.per_card("visits", merchant_profile)),
     )
-    favourites = (*FAVOURITE_FEATURES, "favourite_merchant")
-    return per_card.select(*card_keys(log), *TRANSACTION_FAMILIES, *favourites)
+    return _with_merchants(spent, with_favourite_popularity(merchants, fans))
 
 
 def encode_cards(cards: DataFrame) -> DataFrame:
@@ -94,17 +125,20 @@ def encode_cards(cards: DataFrame) -> DataFrame:
     return with_outlier_rates(with_triple_counts(with_first_activation(cards)))
 
 
-def feature_matrix(encoded: DataFrame, transactions: DataFrame, dates: DataFrame) -> DataFrame:
+def feature_matrix(
+    encoded: DataFrame, transactions: DataFrame, dates: DataFrame, domain: Domain = USUAL
+) -> DataFrame:
     """Join ``encode_cards``, ``transaction_features`` and ``date_features`` into the matrix.
 
     A card without purchases keeps its row, with arrays of nulls.
     """
-    contrasted = (*FAMILIES["amount_profile"], *gap_columns(("day",)))
+    contrasted = (*families()["amount_profile"], *gap_columns(("day",)))
     elements = {name: FEATURES[name] for name in contrasted}
-    joined = project(join_on_card(encoded, _pack(dates), transactions), ["*"], elements)
+    rhythms = _pack(dates, ["date_features"])
+    joined = project(join_on_card(encoded, rhythms, transactions), ["*"], elements)
 
     derived = TENURE | INTERACTIONS | CONTRASTS
-    for family, names in FAMILIES.items():
+    for family, names in families(domain).items():
         derived[family] = f"coalesce({family}, array_repeat(double(NULL), {len(names)}))"
     columns = (*CARD_FEATURES, *FAMILIES, *FAVOURITE_FEATURES)
     return project(joined, IDENTITY, {name: derived.get(name, name) for name in columns})
@@ -118,9 +152,9 @@ def fill_missing(matrix: DataFrame, fill: float = MISSING) -> DataFrame:
     return project(matrix, [], {name: filled.get(name, name) for name in matrix.columns})
 
 
-def unpack(matrix: DataFrame) -> DataFrame:
+def unpack(matrix: DataFrame, domain: Domain = USUAL) -> DataFrame:
     """The matrix with one named column per feature."""
-    return project(matrix, IDENTITY, FEATURES)
+    return project(matrix, IDENTITY, features(domain))
 
 
 def model_values(extras: Sequence[str] = (), kind: str = "double") -> str:
@@ -129,9 +163,30 @@ def model_values(extras: Sequence[str] = (), kind: str = "double") -> str:
     return f"transform(concat({', '.join(parts)}), value -> {kind}({fill_non_finite('value')}))"
 
 
-def _pack(per_card: DataFrame) -> DataFrame:
-    """Replace the columns of every family that the table holds by that family's array."""
-    held = {family: names for family, names in FAMILIES.items() if names[0] in per_card.columns}
-    arrays = {family: double_array(names) for family, names in held.items()}
-    packed = {name for names in held.values() for name in names}
+def _spending(partials: Partials, domain: Domain) -> DataFrame:
+    """Per card, the nine packed families that are not about merchants."""
+    summed = summed_families(domain, shifted=bool(partials.shifts))
+
+    def summarized(sums: DataFrame) -> DataFrame:
+        centred = spending.with_mean_offsets(sums)
+        usual = summarize(centred, card_keys(sums), Summary.of(summed.values()))
+        return categories.add_rare_values(usual, sums, domain)
+
+    spent = join_on_card(
+        partials.per_card("sums", summarized), partials.per_card("amounts", recurring_amounts)
+    )
+    return _pack(spent, [*summed, "recurring_amounts"], domain)
+
+
+def _with_merchants(spent: DataFrame, merchants: DataFrame) -> DataFrame:
+    per_card = join_on_card(spent, _pack(merchants, ["merchant_diversity"]))
+    favourites = [name for name in FAVOURITE_FEATURES if name in merchants.columns]
+    kept = [*card_keys(merchants), *TRANSACTION_FAMILIES, *favourites]
+    return per_card.select(*kept, "favourite_merchant")
+
+
+def _pack(per_card: DataFrame, held: Sequence[str], domain: Domain = USUAL) -> DataFrame:
+    """Replace the columns of some families by an array for each."""
+    arrays = {family: double_array(families(domain)[family]) for family in held}
+    packed = {name for family in held for name in families(domain)[family]}
     return project(per_card, [name for name in per_card.columns if name not in packed], arrays)

@@ -23,19 +23,19 @@ FANS = "favourite_merchant_cards"
 SKETCH_BITS = 12
 
 
-def merchant_profile(log: DataFrame) -> DataFrame:
+def merchant_profile(visits: DataFrame) -> DataFrame:
     """Per card, the exact ``DIVERSITY`` counts and the ``FAVOURITES``; ties go to the smallest.
 
     Visits are first counted per card and value, which spreads a hot card over all tasks. A row of
     those counts has one of the three columns filled, and the card's profile follows from them by
     aggregates of fixed size.
     """
-    visits = value_counts(log, card_keys(log), list(DIVERSITY.values()))
+    counts = value_counts(visits, card_keys(visits), list(DIVERSITY.values()))
     totals = {name: f"count({column})" for name, column in DIVERSITY.items()}
     for name, column in FAVOURITES.items():
         standing = only_if(f"{column} IS NOT NULL", f"struct(-count, {column})")
         totals[name] = f"min({standing}).{column}"
-    return aggregate(visits, card_keys(log), totals)
+    return aggregate(counts, card_keys(visits), totals)
 
 
 def count_fans(profile: DataFrame) -> DataFrame:

@@ -1,18 +1,24 @@
 """The values that features take from a whole data set, kept for describing later cards."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsignal.features import dates, matrix
 from cardsignal.features.cards import OUTLIER_RATES, outlier_rate_table, with_rate_arrays
+from cardsignal.features.domain import Domain
 from cardsignal.features.gaps import history_origin
 from cardsignal.features.merchants import count_fans
 from cardsignal.features.store import FeatureStore
 from cardsignal.operators.joins import join_lookup
-from cardsignal.operators.wide import aggregate, project
+from cardsignal.operators.prepare import type_cards
+from cardsignal.operators.wide import aggregate, project, union_all
 from cardsignal.schemas import ATTRIBUTES
-from cardsignal.session import concurrently
+from cardsignal.session import concurrently, cut_lineage, together
+from cardsignal.sources.files import Files
+from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Commit
 
 
@@ -29,7 +35,7 @@ class Population:
     def of(cls, store: FeatureStore, shift: int) -> "Population":
         """The values behind the store's matrix of a shift."""
         cards = store.encoded_cards()
-        origin = history_origin(store.tables.history.where(f"{shift} = 0 OR month_lag <= {shift}"))
+        origin = history_origin(store.sums().where(f"{shift} = 0 OR month_lag <= {shift}"))
         first = aggregate(cards, [], {"first_activation": "min(activation_date)"})
         return cls(
             origins=first.withColumn("origin", origin),
@@ -48,22 +54,40 @@ class Population:
         names = [field.name for field in fields(self)]
         concurrently(commit.spark, lambda name: commit.write(getattr(self, name), name), names)
 
-    def matrix(self, cards: DataFrame, log: DataFrame) -> DataFrame:
-        """The features of other cards from their own purchases. No card affects another's row.
-
-        A triple, attribute value or favourite that no card of the population had gives null.
-        """
-        first_activation, origin = (
-            self.origins.select(name).scalar() for name in ("first_activation", "origin")
-        )
+    def encode(self, cards: DataFrame) -> DataFrame:
+        """``encode_cards`` for other cards. A triple or value that no card here had gives null."""
         counted = join_lookup(cards, self.triples, ATTRIBUTES, weight="triple_cards")
-        encoded = project(
-            with_rate_arrays(counted, self.rates),
-            counted.columns,
-            {name: f"{name}[0]" for name in OUTLIER_RATES},
-        )
-        return matrix.feature_matrix(
-            encoded.withColumn("first_activation", first_activation),
-            matrix.transaction_features(log, self.fans),
-            dates.date_features(log, origin),
+        rates = {name: f"{name}[0]" for name in OUTLIER_RATES}
+        encoded = project(with_rate_arrays(counted, self.rates), counted.columns, rates)
+        first = self.origins.select("first_activation").scalar()
+        return encoded.withColumn("first_activation", first)
+
+
+def later_matrices(
+    later: Tables, populations: Mapping[int, Population], domain: Domain
+) -> dict[int, DataFrame]:
+    """For each shift's population, the features of another data set's test cards.
+
+    They come from the cards' own purchases and the population's table-wide values, so no card
+    affects another's row. All shifts share one plan.
+    """
+    spark, shifts = later.spark, sorted(populations)
+    fans = union_all(populations[shift].fans.withColumn("shift", F.lit(shift)) for shift in shifts)
+    origins = {shift: populations[shift].origins.select("origin").scalar() for shift in shifts}
+    origin = F.coalesce(*(F.when(F.col("shift") == shift, origins[shift]) for shift in shifts))
+    cards = type_cards(later.read("test_cards"), is_train=False)
+
+    with Files.scratch_folder(spark) as folder:
+        store = FeatureStore(spark, later.folder, folder, prefix=later.prefix)
+        partials = store.partials_at(shifts)
+        described = together(
+            spark,
+            lambda: cut_lineage(matrix.transaction_features(partials, domain, fans)),
+            lambda: cut_lineage(dates.date_features(partials, origin)),
         )
+
+    def at(shift: int) -> DataFrame:
+        parts = (rows.where(f"shift = {shift}").drop("shift") for rows in described)
+        return cut_lineage(matrix.feature_matrix(populations[shift].encode(cards), *parts, domain))
+
+    return dict(zip(shifts, concurrently(spark, at, shifts), strict=True))

@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsignal.functions.conditional import count_where, only_if
+from cardsignal.functions.conditional import only_if, sum_where
 from cardsignal.functions.money import as_amount
 from cardsignal.functions.purchases import HISTORY, in_segment
 from cardsignal.operators.joins import card_keys
@@ -19,15 +19,15 @@ PLACES = 3
 
 
 def recurring_amounts(
-    log: DataFrame, lookbacks: Sequence[int] = LOOKBACKS, places: int = PLACES
+    amounts: DataFrame, lookbacks: Sequence[int] = LOOKBACKS, places: int = PLACES
 ) -> DataFrame:
     """Per card with recent history: the most repeated amounts of each period, and their counts.
 
     Ties go to the smaller amount. Unfilled places are 0, and a period without rows is null.
     """
-    card = card_keys(log)
-    recent = log.where(f"{in_segment(HISTORY)} AND month_lag > {-max(lookbacks)}")
-    repeats = {f"last{months}": count_where(f"month_lag > {-months}") for months in lookbacks}
+    card = card_keys(amounts)
+    recent = amounts.where(f"{in_segment(HISTORY)} AND month_lag > {-max(lookbacks)}")
+    repeats = {f"last{span}": sum_where(f"month_lag > {-span}", "purchases") for span in lookbacks}
     periods = ", ".join(f"{months}, last{months}" for months in lookbacks)
     counts = (
         aggregate_across_shifts(recent, [*card, "cents"], repeats)

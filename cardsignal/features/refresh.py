@@ -3,8 +3,14 @@
 A delivered purchase with a lag of 0 or less joins the history. A later one is a new-merchant
 purchase if it is authorised and its card has no history at the merchant. That history may itself
 arrive in a later file, so the rule is applied anew to all of a card's lines whenever it gets more.
+
+The matrix and all that it is made from are kept in buckets by card, so a merge reads and rewrites
+only the buckets of the cards that have new lines, and never the log. The counts of favourite
+merchants change with almost every merge and concern cards in all buckets. They are therefore kept
+apart, in buckets by merchant, and joined on when the matrix is read.
 """
 
+import math
 import zlib
 from datetime import datetime
 
@@ -12,16 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsignal.features import dates, matrix
-from cardsignal.features.merchants import FANS, with_favourite_popularity
+from cardsignal.features.merchants import FANS, count_fans
+from cardsignal.features.partials import Partials, singly
 from cardsignal.features.store import LOG_COLUMNS, FeatureStore
 from cardsignal.functions.money import try_decode_cents
 from cardsignal.functions.purchases import HISTORY, IS_AUTHORIZED, NEW, in_segment
-from cardsignal.functions.times import microseconds
-from cardsignal.operators.joins import join_lookup, join_on_card
+from cardsignal.operators.joins import broadcast_if_small, join_lookup, join_on_card
 from cardsignal.operators.prepare import decode_log
+from cardsignal.operators.small import small_frame
 from cardsignal.operators.snapshots import PAIR, with_known_flag
 from cardsignal.operators.wide import aggregate
-from cardsignal.session import cut_lineage, together
+from cardsignal.schemas import TABLES, ddl
+from cardsignal.session import concurrently, cut_lineage, together
+from cardsignal.sources.bucket_folders import BucketFolders
 from cardsignal.sources.deliveries import IS_SKIPPED, claim_files, parse_lines
 from cardsignal.sources.workspace import Commit, read_together
 
@@ -35,107 +44,162 @@ OBJECTION = f"""CASE
     END"""
 KNOWN_MERCHANT = "new purchase at a known merchant"
 
+MERCHANT = "favourite_merchant"
+
+# By default a bucket holds about so many cards, within these bounds on the number of buckets.
+BUCKET_CARDS = 5_000
+MIN_BUCKETS, MAX_BUCKETS = 8, 65_536
+
 
 class RefreshedMatrix:
     """The matrix of a store's tables together with all files merged so far.
 
-    One commit holds a merge's files, their lines and the updated per-card tables. So each file
-    counts once, and a merge that stops leaves the earlier matrix in force. If the store's own
-    tables change, the history of merges starts again.
+    One commit holds a merge's files, their lines and the updated buckets. So each file counts once,
+    and a merge that stops leaves the earlier matrix in force. The number of ``buckets`` is fixed by
+    the first merge. If the store's own tables change, the history of merges starts again.
     """
 
-    def __init__(self, store: FeatureStore):
-        self._store = store
+    def __init__(self, store: FeatureStore, buckets: int | None = None):
+        if buckets is not None and not 1 <= buckets <= MAX_BUCKETS:
+            raise ValueError(f"Give between 1 and {MAX_BUCKETS} buckets, not {buckets}.")
+        self._store, self._buckets = store, buckets
         version = f"{zlib.crc32(store.data_version.encode()):08x}"
-        self._entry = store.workspace.entry("refreshed_matrix", tables=version)
+        parameters = {"source": version, **store.domain.parameters}
+        self._entry = store.workspace.entry("refreshed_matrix", **parameters)
 
     def read(self) -> DataFrame:
         """The matrix as of the last complete merge, with each card's ``late_purchases``."""
-        if latest := self._entry.latest():
-            return latest.read()
-        return self._store.matrix().withColumn("late_purchases", F.lit(0).cast("long"))
+        if not (commits := list(self._entry.commits())):
+            return self._store.matrix().withColumn("late_purchases", F.lit(0).cast("long"))
+        state = BucketFolders(commits)
+        rows = state.read("matrix")
+        counted = join_lookup(rows.drop(FANS), state.read("fans"), [MERCHANT], weight=FANS)
+        return counted.select(*rows.drop(MERCHANT).columns)
 
     def left_out(self) -> DataFrame:
         """The lines of merged files that count nowhere, with the ``reason``. Needs a merge."""
-        return read_together(list(self._entry.commits()), "left_out").distinct()
+        return read_together(list(self._entry.commits())[:-1], "left_out").distinct()
 
     def merge(self, lines: DataFrame, delivered_by: datetime | None = None) -> None:
         """Take in whole files, passing over those merged before or begun after ``delivered_by``.
 
-        Only the purchases of cards with new lines are summed again. Should a line be the earliest
-        of the history, all days count from it, and so the date features of all cards are rebuilt.
+        Only the cards with new lines are described again. Should a line be the earliest of the
+        history, all days count from it, and so the date features of all cards are rebuilt.
         """
-        earlier = list(self._entry.commits())
-        profiles, rhythms, origin = self._starting_point(earlier)
+        earlier = list(self._entry.commits()) or [self._deal_into_buckets()]
         with self._entry.commit() as commit:
-            parsed = parse_lines(claim_files(lines, self._entry, commit, delivered_by))
-            judged = parsed.where(f"NOT {IS_SKIPPED}").withColumn("reason", F.expr(OBJECTION))
-            commit.write(judged.drop("raw_line"), "lines")
-
-            arrived = _purchases(commit.read("lines"))
-            cards, given = self._given_purchases(arrived, profiles)
-            self._judge_late_purchases(commit, earlier, given)
-            late = commit.read("late").select(*LOG_COLUMNS)
-            theirs = given.unionByName(_of_cards(late, cards))
-
-            commit.notes["origin"] = min({origin, _earliest(arrived)} - {None}, default=None)
-            start = F.lit(commit.notes["origin"]).cast("long")
-            if commit.notes["origin"] == origin:
-                rhythms = _replaced(rhythms, cards, dates.date_features(theirs, start))
-            else:
-                log = self._store.tables.log.select(*LOG_COLUMNS).unionByName(late)
-                rhythms = dates.date_features(log, start)
-            profiles = _replaced(profiles, cards, matrix.transaction_features(theirs).drop(FANS))
-            together(
-                commit.spark,
-                lambda: commit.write(profiles, "profiles"),
-                lambda: commit.write(rhythms, "rhythms"),
-            )
-
-            rows = matrix.feature_matrix(
-                self._store.encoded_cards(),
-                with_favourite_popularity(commit.read("profiles")),
-                commit.read("rhythms"),
-            )
-            counts = aggregate(late, ["card_id"], {"late_purchases": "count(*)"})
-            commit.write(join_on_card(rows, counts).fillna({"late_purchases": 0}))
-
-    def _starting_point(self, earlier: list[Commit]) -> tuple[DataFrame, DataFrame, int | None]:
-        """The per-card tables and the history's first moment before this merge."""
-        if earlier:
-            last = earlier[0]
-            return last.read("profiles"), last.read("rhythms"), last.notes["origin"]
+            commit.write(_judged(claim_files(lines, self._entry, commit, delivered_by)), "lines")
+            Merge(self._store, commit, earlier).run()
+
+    def _deal_into_buckets(self) -> Commit:
+        """Copy the store's matrix and its ingredients into buckets, once, as the first commit."""
         store = self._store
-        store.matrix()
-        profiles = store.purchase_profiles().drop(FANS)
-        return profiles, store.date_features(), _earliest(store.tables.history)
-
-    def _given_purchases(
-        self, arrived: DataFrame, profiles: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
-        """The cards with new lines, and their rows of the store's own log from one scan of it."""
-        sizes = profiles.selectExpr("card_id", f"{matrix.FEATURES['his_count']} AS size")
-        cards = cut_lineage(join_on_card(arrived.select("card_id").distinct(), sizes).fillna(0))
-        return cards, cut_lineage(_of_cards(self._store.tables.log.select(*LOG_COLUMNS), cards))
-
-    def _judge_late_purchases(
-        self, commit: Commit, earlier: list[Commit], given: DataFrame
-    ) -> None:
+        given, profiles, partials = store.matrix(), store.purchase_profiles(), store.partials()
+        no_lines = small_frame(store.spark, [], ddl(TABLES["transaction_lines"]))
+        late = _purchases(_judged(no_lines))
+        tables = {
+            "sums": partials.sums,
+            "tallies": partials.tallies,
+            "cards": store.encoded_cards(),
+            "late": late,
+            "profiles": profiles.drop(FANS),
+            "matrix": _as_stored(given, profiles, late),
+            "fans": count_fans(profiles.select(MERCHANT)),
+        }
+        by_size = min(max(math.ceil(profiles.count() / BUCKET_CARDS), MIN_BUCKETS), MAX_BUCKETS)
+        notes = {"buckets": self._buckets or by_size, "origin": _earliest(partials.sums)}
+        with self._entry.commit(**notes) as commit:
+
+            def deal(name: str) -> None:
+                key = MERCHANT if name == "fans" else "card_id"
+                BucketFolders([commit]).write(name, tables[name], key)
+
+            concurrently(store.spark, deal, tables)
+        return commit
+
+
+class Merge:
+    """The changes that the ``lines`` of an open commit make to the buckets of earlier ones."""
+
+    def __init__(self, store: FeatureStore, commit: Commit, earlier: list[Commit]):
+        self._domain, self._commit = store.domain, commit
+        self._origin = earlier[0].notes["origin"]
+        self._before, self._after = BucketFolders(earlier), BucketFolders([commit, *earlier])
+        self._arrived = _purchases(commit.read("lines"))
+        cards = cut_lineage(self._arrived.select("card_id").distinct())
+        self._buckets = self._before.buckets_of(cards, "card_id")
+        self._cards = broadcast_if_small(cards)
+
+    def run(self) -> None:
+        """Write the changed buckets into the commit."""
+        moments = {self._origin, _earliest(singly(self._arrived))} - {None}
+        self._commit.notes["origin"] = min(moments, default=None)
+
+        spark = self._commit.spark
+        theirs = [self._theirs(self._before, table) for table in ("sums", "tallies")]
+        given = Partials(*concurrently(spark, cut_lineage, theirs))
+        self._judge_late_purchases(given)
+        if self._buckets:
+            partials = given.merged(Partials.of(self._theirs(self._after, "late"))).weighed()
+            self._replace_theirs("profiles", matrix.purchase_profiles(partials, self._domain))
+            together(spark, self._recount_fans, lambda: self._update_matrix(partials))
+
+    def _judge_late_purchases(self, given: Partials) -> None:
         """Write the ``late`` purchases that count after this merge, and the lines ``left_out``."""
-        candidates = _purchases(commit.read("lines"))
-        if earlier:
-            candidates = candidates.unionByName(earlier[0].read("late"))
-        history = given.unionByName(candidates.select(*LOG_COLUMNS)).where(in_segment(HISTORY))
-        flagged = with_known_flag(candidates, history.select(*PAIR).distinct())
+        candidates = self._arrived.unionByName(self._theirs(self._before, "late"))
+        visits = given.table("visits").unionByName(candidates, allowMissingColumns=True)
+        known = visits.where(in_segment(HISTORY)).select(*PAIR).distinct()
+        flagged = with_known_flag(candidates, known)
         is_barred = F.expr(f"is_known AND {in_segment(NEW)}")
 
         barred = flagged.where(is_barred).select(*LINE, F.lit(KNOWN_MERCHANT).alias("reason"))
-        refused = commit.read("lines").where("reason IS NOT NULL").select(*LINE, "reason")
+        refused = self._commit.read("lines").where("reason IS NOT NULL").select(*LINE, "reason")
         together(
-            commit.spark,
-            lambda: commit.write(flagged.where(~is_barred).drop("is_known"), "late"),
-            lambda: commit.write(refused.unionByName(barred), "left_out"),
+            self._commit.spark,
+            lambda: self._replace_theirs("late", flagged.where(~is_barred).drop("is_known")),
+            lambda: self._commit.write(refused.unionByName(barred), "left_out"),
+        )
+
+    def _recount_fans(self) -> None:
+        """Move the cards whose favourite has changed from one merchant's count to another's."""
+        lost = self._theirs(self._before, "profiles").select(MERCHANT, F.lit(-1).alias(FANS))
+        won = self._theirs(self._after, "profiles").select(MERCHANT, F.lit(1).alias(FANS))
+        changes = cut_lineage(_net_fans(lost.union(won)))
+        buckets = self._before.buckets_of(changes, MERCHANT)
+        fans = _net_fans(self._before.read("fans", buckets).union(changes))
+        self._after.write("fans", fans, MERCHANT, buckets)
+
+    def _update_matrix(self, partials: Partials) -> None:
+        """Rewrite the rows of the cards with new lines, or all rows if the origin has moved."""
+        origin, state = self._commit.notes["origin"], self._after
+        moved = origin != self._origin
+        cards, profiles, late = (
+            state.read(table) if moved else self._theirs(state, table)
+            for table in ("cards", "profiles", "late")
         )
+        if moved:
+            given = Partials(state.read("sums"), state.read("tallies"))
+            partials = given.merged(Partials.of(late)).weighed()
+        rhythms = dates.date_features(partials, F.lit(origin).cast("long"))
+        described = matrix.feature_matrix(cards, _without_fans(profiles), rhythms, self._domain)
+        rows = _as_stored(described, profiles, late)
+        if moved:
+            state.write("matrix", rows, "card_id")
+        else:
+            self._replace_theirs("matrix", rows)
+
+    def _theirs(self, state: BucketFolders, table: str) -> DataFrame:
+        """A table's rows of the cards that have new lines."""
+        return state.read(table, self._buckets).join(self._cards, "card_id", "left_semi")
+
+    def _replace_theirs(self, table: str, fresh: DataFrame) -> None:
+        others = self._before.read(table, self._buckets).join(self._cards, "card_id", "left_anti")
+        self._after.write(table, others.unionByName(fresh), "card_id", self._buckets)
+
+
+def _judged(lines: DataFrame) -> DataFrame:
+    parsed = parse_lines(lines).where(f"NOT {IS_SKIPPED}")
+    return parsed.withColumn("reason", F.expr(OBJECTION)).drop("raw_line")
 
 
 def _purchases(lines: DataFrame) -> DataFrame:
@@ -144,14 +208,20 @@ def _purchases(lines: DataFrame) -> DataFrame:
     return log.select(*LINE, *LOG_COLUMNS)
 
 
-def _of_cards(log: DataFrame, cards: DataFrame) -> DataFrame:
-    marked = join_lookup(log, cards, ["card_id"], weight="size")
-    return marked.where("size IS NOT NULL").drop("size")
+def _as_stored(rows: DataFrame, profiles: DataFrame, late: DataFrame) -> DataFrame:
+    """Matrix rows with ``late_purchases``, and their favourite merchant in place of its fans."""
+    counts = aggregate(late, ["card_id"], {"late_purchases": "count(*)"})
+    joined = join_on_card(_without_fans(rows), profiles.select("card_id", MERCHANT), counts)
+    return joined.fillna({"late_purchases": 0})
+
+
+def _without_fans(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(FANS, F.lit(None).cast("long"))
 
 
-def _earliest(log: DataFrame) -> int | None:
-    return log.where(in_segment(HISTORY)).selectExpr(microseconds("min(purchase_date)")).first()[0]
+def _net_fans(counts: DataFrame) -> DataFrame:
+    return aggregate(counts, [MERCHANT], {FANS: f"sum({FANS})"}).where(f"{FANS} != 0")
 
 
-def _replaced(per_card: DataFrame, cards: DataFrame, fresh: DataFrame) -> DataFrame:
-    return per_card.join(cards, "card_id", "left_anti").unionByName(fresh)
+def _earliest(sums: DataFrame) -> int | None:
+    return sums.where(in_segment(HISTORY)).selectExpr("min(first)").first()[0]

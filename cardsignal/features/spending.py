@@ -1,6 +1,6 @@
 """How much a card spends, when, on what terms and with how many declines.
 
-Every family here is a ``Summary`` over the purchase log, so any set of them costs one aggregate.
+Every family here is a ``Summary`` over ``partial_sums``, so any set of them costs one aggregate.
 ``first_lag`` is the earliest lag that the log can hold, or a SQL expression for it. Features that
 reach further back keep their column and are null, which gives every snapshot the same shape.
 """
@@ -8,6 +8,10 @@ reach further back keep their column and are null, which gives every snapshot th
 from collections.abc import Sequence
 from itertools import product
 
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from cardsignal.features.domain import USUAL
 from cardsignal.functions.conditional import count_where, only_if, sum_where
 from cardsignal.functions.money import as_amount
 from cardsignal.functions.numbers import (
@@ -17,15 +21,8 @@ from cardsignal.functions.numbers import (
     sample_skew,
     sample_std,
 )
-from cardsignal.functions.purchases import (
-    HISTORY_LAGS,
-    IS_DECLINED,
-    IS_INSTALLMENT,
-    NEW_LAGS,
-    SEGMENTS,
-    in_segment,
-    lag_suffix,
-)
+from cardsignal.functions.purchases import HISTORY_LAGS, SEGMENTS, in_segment, lag_suffix
+from cardsignal.operators.joins import card_keys
 from cardsignal.operators.wide import Summary
 
 FIRST_LAG = HISTORY_LAGS[0]
@@ -35,13 +32,13 @@ TRAILING_WIDTHS = (3, 6, 9)
 TRAILING_OFFSETS = (0, 1, 2)
 
 SEGMENT_TOTALS = {
-    **{f"{segment}_rows": count_where(in_segment(segment)) for segment in SEGMENTS},
+    **{f"{segment}_rows": sum_where(in_segment(segment), "purchases") for segment in SEGMENTS},
     **{f"{segment}_cents": sum_where(in_segment(segment), "cents") for segment in SEGMENTS},
 }
 
 
 def amount_statistics(prefix: str = "", condition: str = "true") -> Summary:
-    """Count, sum, mean, extremes, deviation and skewness of amounts; all null without rows."""
+    """Count, sum, mean, extremes, deviation and skewness of single amounts; null without rows."""
     cents = only_if(condition, "cents")
     rows, total = f"{prefix}rows", f"{prefix}cents"
     least, most = f"{prefix}least_cents", f"{prefix}most_cents"
@@ -58,7 +55,7 @@ def amount_statistics(prefix: str = "", condition: str = "true") -> Summary:
     columns = {
         f"{prefix}count": only_if(present, rows),
         f"{prefix}amount_sum": only_if(present, as_amount(total)),
-        f"{prefix}amount_mean": only_if(present, as_amount(f"{total} / {rows}")),
+        f"{prefix}amount_mean": only_if(present, as_amount(f"double({total}) / {rows}")),
         f"{prefix}amount_min": as_amount(least),
         f"{prefix}amount_max": as_amount(most),
         f"{prefix}amount_std": sample_std(rows, least, most, as_amount(std)),
@@ -72,16 +69,38 @@ def amount_profile() -> Summary:
     return Summary.of(amount_statistics(f"{name}_", in_segment(name)) for name in SEGMENTS)
 
 
-def monthly_profile(first_lag: int | str = FIRST_LAG) -> Summary:
+def with_mean_offsets(sums: DataFrame) -> DataFrame:
+    """Add each row's ``offset``: how far its mean lies from that of its card's whole segment."""
+    segment, cents = Window.partitionBy(*card_keys(sums), "segment"), F.expr("double(cents)")
+    mean = F.sum(cents).over(segment) / F.sum("purchases").over(segment)
+    return sums.withColumn("offset", cents / F.col("purchases") - mean)
+
+
+def merged_amount_profile() -> Summary:
+    """The ``amount_profile`` of sums ``with_mean_offsets``, whose moments are moved to one mean."""
+    totals = dict(SEGMENT_TOTALS)
+    for name in SEGMENTS:
+        own, rows = in_segment(name), totals[f"{name}_rows"]
+        squares = sum_where(own, "squares + purchases * offset * offset")
+        cubes = sum_where(own, "cubes + offset * (3 * squares + purchases * offset * offset)")
+        totals |= {
+            f"{name}_least_cents": f"min({only_if(own, 'least_cents')})",
+            f"{name}_most_cents": f"max({only_if(own, 'most_cents')})",
+            f"{name}_cents_std": f"sqrt(try_divide({squares}, {rows} - 1))",
+            f"{name}_cents_skew": f"try_divide(sqrt({rows}) * {cubes}, pow({squares}, 1.5))",
+        }
+    return Summary(totals, amount_profile().columns)
+
+
+def monthly_profile(first_lag: int | str = FIRST_LAG, lags: Sequence[int] = USUAL.lags) -> Summary:
     """Count, spend and mean amount at each lag; an empty month has 0 in all three."""
-    lags = [*HISTORY_LAGS, *NEW_LAGS]
     columns = {}
     for lag in lags:
         at = lag_suffix(lag)
         month = {
             f"month_count_{at}": f"rows_{at}",
             f"month_sum_{at}": as_amount(f"cents_{at}"),
-            f"month_mean_{at}": as_amount(f"cents_{at} / greatest(rows_{at}, 1)"),
+            f"month_mean_{at}": as_amount(f"double(cents_{at}) / greatest(rows_{at}, 1)"),
         }
         columns |= _if_observed(lag, first_lag, month)
     return Summary(_monthly_rows(lags) | _monthly_cents(lags), columns)
@@ -111,13 +130,15 @@ def trailing_spend(
     return Summary(totals, columns)
 
 
-def decline_profile(first_lag: int | str = FIRST_LAG) -> Summary:
+def decline_profile(
+    first_lag: int | str = FIRST_LAG, lags: Sequence[int] = USUAL.history_lags
+) -> Summary:
     """Declines and their share, by month and overall; all null for a card that has none."""
-    totals = {**SEGMENT_TOTALS, **_monthly_rows(HISTORY_LAGS), "declined": count_where(IS_DECLINED)}
+    totals = {**SEGMENT_TOTALS, **_monthly_rows(lags), "declined": "sum(declines)"}
     counts, rates = {}, {}
-    for lag in HISTORY_LAGS:
+    for lag in lags:
         at = lag_suffix(lag)
-        totals[f"declined_{at}"] = count_where(f"month_lag = {lag} AND {IS_DECLINED}")
+        totals[f"declined_{at}"] = sum_where(f"month_lag = {lag}", "declines")
         rate = guarded_ratio(f"declined_{at}", f"rows_{at}")
         counts |= _if_observed(lag, first_lag, {f"declines_{at}": f"declined_{at}"})
         rates |= _if_observed(lag, first_lag, {f"decline_rate_{at}": rate})
@@ -131,8 +152,8 @@ def installment_profile() -> Summary:
     """How often and how much a card buys in instalments, over both segments."""
     totals = {
         **SEGMENT_TOTALS,
-        "installment_rows": count_where(IS_INSTALLMENT),
-        "installment_cents": sum_where(IS_INSTALLMENT, "cents"),
+        "installment_rows": "sum(installment_purchases)",
+        "installment_cents": "sum(installment_cents)",
     }
     spend = as_amount("installment_cents")
     other_spend = as_amount("his_cents + new_cents - installment_cents")
@@ -157,7 +178,7 @@ def amount_contrast() -> dict[str, str]:
 
 
 def _monthly_rows(lags: Sequence[int]) -> dict[str, str]:
-    return {f"rows_{lag_suffix(lag)}": count_where(f"month_lag = {lag}") for lag in lags}
+    return {f"rows_{lag_suffix(lag)}": sum_where(f"month_lag = {lag}", "purchases") for lag in lags}
 
 
 def _monthly_cents(lags: Sequence[int]) -> dict[str, str]:

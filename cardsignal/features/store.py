@@ -1,6 +1,7 @@
 """Features and folds that are computed once and then served from the workspace."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
 from functools import cached_property
 from threading import Lock
 from typing import Any, NamedTuple
@@ -9,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsignal.features import dates, matrix
 from cardsignal.features.cards import outlier_rate_table
-from cardsignal.features.categories import CATEGORIES
+from cardsignal.features.domain import USUAL, Domain
 from cardsignal.features.merchants import DIVERSITY
+from cardsignal.features.partials import Partials, partial_sums, partial_tallies
 from cardsignal.functions.money import as_decimal
 from cardsignal.operators.folds import FOLD_COUNT, FOLD_SEED, deal_folds, with_folds
 from cardsignal.operators.prepare import split_train_test
-from cardsignal.operators.snapshots import new_merchant_purchases, snapshots, timeline
+from cardsignal.operators.snapshots import earlier_new_segments, new_merchant_purchases, timeline
 from cardsignal.operators.wide import aggregate
-from cardsignal.schemas import CARD_TABLES, PURCHASE_TABLES
-from cardsignal.session import together
+from cardsignal.schemas import CARD_TABLES, CATEGORY_COLUMNS, PURCHASE_TABLES
+from cardsignal.session import Result, together
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
 
@@ -32,7 +34,7 @@ LOG_COLUMNS = (
     "cents",
     "authorized_flag",
     "installments",
-    *(category.column for category in CATEGORIES),
+    *CATEGORY_COLUMNS,
     *DIVERSITY.values(),
 )
 
@@ -50,8 +52,11 @@ class FeatureStore:
 
     A stage that is completely stored is loaded without reading its input tables, so a stopped job
     resumes where it was. It is built anew if their files have changed, or once if ``recompute`` is
-    set. Naming the ``shifts`` that will be needed lets those that are missing share every scan
-    of the log. A store may be shared between threads.
+    set. Naming the ``shifts`` that will be needed lets those that are missing share one plan. A
+    store may be shared between threads.
+
+    Features are laid out by the ``domain``: the ``usual`` one, that ``discovered`` in the log, or
+    any other. A ``prefix`` selects another data set of the folder, which needs its own workspace.
     """
 
     def __init__(
@@ -61,20 +66,28 @@ class FeatureStore:
         workspace: str | None = None,
         recompute: bool = False,
         shifts: Sequence[int] = (),
+        domain: str | Domain = "usual",
+        prefix: str = "",
     ):
         self.spark = spark
-        self.tables = Tables(spark, data_dir)
+        self.tables = Tables(spark, data_dir, prefix=prefix)
         self.workspace = Workspace(spark, workspace)
         self.recompute = recompute
-        self._missing = [shift for shift in sorted(set(shifts)) if not self._has_matrix(shift)]
-        self._served: dict[str, DataFrame] = {}
+        self._served: dict[str, Any] = {}
         self._locks: dict[str, Lock] = {}
+        self.domain = domain if isinstance(domain, Domain) else self._domain_named(domain)
+        self._missing = [shift for shift in sorted(set(shifts)) if not self._has_matrix(shift)]
 
     @cached_property
     def data_version(self) -> str:
         """The version of all tables that models learn from."""
         return self.tables.version(MODEL_TABLES)
 
+    @property
+    def feature_version(self) -> str:
+        """A text that changes with those tables and with the domain."""
+        return " ".join([self.data_version, *self.domain.parameters.values()])
+
     def stored(
         self,
         name: str,
@@ -88,15 +101,44 @@ class FeatureStore:
         ``reads`` names the input tables from which it derives.
         """
         entry = self.workspace.entry(name, **parameters)
-        with self._locks.setdefault(entry.folder, Lock()):
-            if entry.folder not in self._served:
-                self._served[entry.folder] = entry.load_or_build(
-                    build,
-                    recompute=self.recompute,
-                    source=self.tables.version(reads),
-                    partition_by=partition_by,
-                )
-            return self._served[entry.folder]
+        options = {"recompute": self.recompute, "partition_by": partition_by}
+        return self._once(
+            entry.folder,
+            lambda: entry.load_or_build(build, source=self.tables.version(reads), **options),
+        )
+
+    def sums(self) -> DataFrame:
+        """The ``partial_sums`` of the log."""
+        return self.stored("partial_sums", lambda: partial_sums(self.tables.log), PURCHASE_TABLES)
+
+    def partials(self) -> Partials:
+        """The log's partial aggregates. Once they are stored, features need no scan of the log."""
+
+        def tallies() -> DataFrame:
+            return self._tallies("partial_tallies", lambda: self.tables.log)
+
+        return self._once(
+            "partials", lambda: Partials(*together(self.spark, self.sums, tallies)).weighed()
+        )
+
+    def partials_at(self, shifts: Sequence[int]) -> Partials:
+        """The ``partials`` of some shifts. Those before 0 cost one more scan, all together."""
+        own = self.partials()
+        shifted = replace(own.apply(lambda rows: timeline(rows, None)), shifts=shifts)
+        if not (earlier := [shift for shift in shifts if shift < 0]):
+            return shifted
+
+        def replay() -> DataFrame:
+            log = self.tables.log.select(*LOG_COLUMNS)
+            return new_merchant_purchases(log, earlier, visits=own.table("visits"))
+
+        new = earlier_new_segments(self._by_shift("new_merchant_purchases", earlier, replay))
+        replayed = together(
+            self.spark,
+            lambda: self._by_shift("replayed_sums", earlier, lambda: partial_sums(new)),
+            lambda: self._tallies("replayed_tallies", lambda: new, shifts=_listed(earlier)),
+        )
+        return shifted.merged(Partials(*replayed))
 
     def history_totals(self, shift: int = 0) -> DataFrame:
         """Each card's number of purchases and spend up to ``shift``."""
@@ -114,7 +156,12 @@ class FeatureStore:
 
     def purchase_profiles(self, shift: int = 0) -> DataFrame:
         """The ``transaction_features`` with each card's ``favourite_merchant``."""
-        return self._described("transaction_features", matrix.transaction_features, shift)
+        return self._described(
+            "transaction_features",
+            lambda partials: matrix.transaction_features(partials, self.domain),
+            shift,
+            **self.domain.parameters,
+        )
 
     def date_features(self, shift: int = 0) -> DataFrame:
         """The cutoff date and the 36 features of purchase times."""
@@ -127,7 +174,7 @@ class FeatureStore:
         )
 
     def matrix(self, shift: int = 0) -> DataFrame:
-        """The 281 features of every card, stored with train and test rows in separate folders."""
+        """All features of every card, stored with train and test rows in separate folders."""
 
         def build() -> DataFrame:
             parts = together(
@@ -136,15 +183,16 @@ class FeatureStore:
                 lambda: self.transaction_features(shift),
                 lambda: self.date_features(shift),
             )
-            return matrix.feature_matrix(*parts)
+            return matrix.feature_matrix(*parts, self.domain)
 
-        return self.stored("feature_matrix", build, partition_by=["is_train"], shift=shift)
+        parameters = {"shift": shift, **self.domain.parameters}
+        return self.stored("feature_matrix", build, partition_by=["is_train"], **parameters)
 
     def feature_sets(self, shift: int = 0, finite: bool = False) -> FeatureSets:
         """The matrix as separate train and test sets; ``finite`` fills missing features."""
         rows = self.matrix(shift)
         train, test = split_train_test(matrix.fill_missing(rows) if finite else rows)
-        return FeatureSets(train, test, matrix.FEATURE_NAMES)
+        return FeatureSets(train, test, tuple(matrix.features(self.domain)))
 
     def folds(self, count: int = FOLD_COUNT, seed: int = FOLD_SEED) -> DataFrame:
         """The train cards' folds, balanced on outliers and shared by all models."""
@@ -165,37 +213,49 @@ class FeatureStore:
 
         return self.stored("fold_rates", build, reads=CARD_TABLES, count=count, seed=seed)
 
+    def _once(self, key: str, make: Callable[[], Result]) -> Result:
+        with self._locks.setdefault(key, Lock()):
+            if key not in self._served:
+                self._served[key] = make()
+            return self._served[key]
+
+    def _domain_named(self, name: str) -> Domain:
+        """The usual domain, or the log's own, which is discovered once and then stored."""
+        if name == "usual":
+            return USUAL
+        if name != "discovered":
+            raise ValueError(f"Unknown domain {name!r}; choose 'usual' or 'discovered'.")
+        entry, source = self.workspace.entry("domain"), self.tables.version(PURCHASE_TABLES)
+        if self.recompute or not (commit := entry.holds(source)):
+            with entry.commit(source=source) as commit:
+                commit.notes["domain"] = asdict(Domain.discover(self.sums()))
+        return Domain.from_notes(commit.notes["domain"])
+
     def _has_matrix(self, shift: int) -> bool:
-        entry = self.workspace.entry("feature_matrix", shift=shift)
+        entry = self.workspace.entry("feature_matrix", shift=shift, **self.domain.parameters)
         return not self.recompute and entry.holds(self.data_version) is not None
 
     def _described(
-        self, name: str, describe: Callable[[DataFrame], DataFrame], shift: int
+        self, name: str, describe: Callable[[Partials], DataFrame], shift: int, **parameters: Any
     ) -> DataFrame:
         """One shift of a per-card table, which one plan builds for all missing shifts."""
         shifts = self._missing if shift in self._missing else [shift]
         described = self._by_shift(
-            name, shifts, lambda: describe(snapshots(self._timeline(shifts), shifts))
+            name, shifts, lambda: describe(self.partials_at(shifts)), **parameters
         )
         return described.where(f"shift = {shift}").drop("shift")
 
-    def _timeline(self, shifts: Sequence[int]) -> DataFrame:
-        """The log, with the stored new-merchant purchases of any earlier shifts."""
-        log = self.tables.log.select(*LOG_COLUMNS)
-        earlier = [shift for shift in shifts if shift < 0]
-        if not earlier:
-            return timeline(log, None)
-        replayed = self._by_shift(
-            "new_merchant_purchases", earlier, lambda: new_merchant_purchases(log, earlier)
+    def _tallies(self, name: str, log: Callable[[], DataFrame], **parameters: Any) -> DataFrame:
+        return self.stored(
+            name, lambda: partial_tallies(log()), PURCHASE_TABLES, ["kind"], **parameters
         )
-        if len(shifts) > 1 and len(self.tables.history.inputFiles()) == 1:
-            # A lone file may be read by a single task, which would then do the work of all shifts.
-            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            log = log.repartition(partitions, "card_id", "purchase_date")
-        return timeline(log, replayed)
 
     def _by_shift(
-        self, name: str, shifts: Sequence[int], build: Callable[[], DataFrame]
+        self, name: str, shifts: Sequence[int], build: Callable[[], DataFrame], **parameters: Any
     ) -> DataFrame:
-        listed = "_".join(map(str, shifts))
-        return self.stored(name, build, PURCHASE_TABLES, partition_by=["shift"], shifts=listed)
+        parameters["shifts"] = _listed(shifts)
+        return self.stored(name, build, PURCHASE_TABLES, ["shift"], **parameters)
+
+
+def _listed(shifts: Sequence[int]) -> str:
+    return "_".join(map(str, shifts))

@@ -34,7 +34,7 @@ def fill_non_finite(value: str, fill: float = MISSING) -> str:
 
 def double_array(values: Iterable[str]) -> str:
     """The values of several columns as one array of doubles."""
-    return f"array({', '.join(f'double({value})' for value in values)})"
+    return f"CAST(array({', '.join(f'double({value})' for value in values)}) AS array<double>)"
 
 
 def row_sum(values: Iterable[str]) -> str:
@@ -49,7 +49,7 @@ def row_product(values: Iterable[str]) -> str:
 
 def row_non_zeros(values: Iterable[str]) -> str:
     """The number of columns that are neither 0 nor null."""
-    return "(" + " + ".join(f"IF({value} != 0, 1L, 0L)" for value in values) + ")"
+    return "(" + (" + ".join(f"IF({value} != 0, 1L, 0L)" for value in values) or "0L") + ")"
 
 
 def sample_std(count: str, least: str, most: str, std: str) -> str:

@@ -13,6 +13,11 @@ def microseconds(moment: str) -> str:
     return f"(({since_1970}) div INTERVAL 1 MICROSECOND)"
 
 
+def from_microseconds(value: str) -> str:
+    """The inverse of ``microseconds``."""
+    return f"(TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * ({value}))"
+
+
 def whole_periods(span: str, period: int) -> str:
     """How many ``HOUR`` or ``DAY`` periods fit into a span of microseconds, floored."""
     return f"((({span}) - pmod({span}, {period}L)) div {period}L)"

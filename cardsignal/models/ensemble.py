@@ -10,10 +10,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsignal.features.domain import Domain
+from cardsignal.models.batched_forest import BatchedForest
 from cardsignal.models.inputs import CARD_COLUMNS, FeatureLayout, TrainingData
 from cardsignal.models.learners import FoldModel, Learner
 from cardsignal.models.tasks import Task
 from cardsignal.operators.wide import project
+from cardsignal.schemas import CARD_KEY
 from cardsignal.session import concurrently
 from cardsignal.sources.workspace import Commit
 
@@ -24,7 +27,7 @@ FITS_AT_ONCE = BoundedSemaphore(10)
 
 
 class Importance(NamedTuple):
-    """One feature's share of each fold model's gain, and its rank from 1."""
+    """One feature's importance to each fold model, and its rank from 1."""
 
     feature: str
     per_fold: list[float]
@@ -62,14 +65,20 @@ class FoldEnsemble:
 
         A card that has a fold gets null from the models that trained on it.
         """
-        kept, outputs = rows.columns, []
+        scored, outputs = rows, []
         for fold, model in enumerate(self.models):
-            vectors = rows.withColumn("features", self.layout.vector(fold, self.log_scale))
-            output = F.when(F.expr(f"fold IS NULL OR fold = {fold}"), self.task.output_array())
-            name = f"_output_{fold}"
-            rows = model.pipeline.transform(vectors).select(*kept, *outputs, output.alias(name))
+            name, vector = f"_output_{fold}", self.layout.vector(fold, self.log_scale)
+            is_unseen = F.expr(f"fold IS NULL OR fold = {fold}")
+            if isinstance(model.pipeline, BatchedForest):
+                unseen = rows.where(is_unseen).withColumn("features", vector)
+                means = model.pipeline.outputs(unseen, self.task, name)
+                scored = scored.join(means, CARD_KEY, "left")
+            else:
+                output = F.when(is_unseen, self.task.output_array()).alias(name)
+                transformed = model.pipeline.transform(scored.withColumn("features", vector))
+                scored = transformed.select(*rows.columns, *outputs, output)
             outputs.append(name)
-        return rows.select(*kept, F.array(*outputs).alias(column))
+        return scored.select(*rows.columns, F.array(*outputs).alias(column))
 
     def score_by_fold(self, matrix: DataFrame, column: str) -> DataFrame:
         """For the unseen cards of a feature matrix: ``card_id`` and the outputs of every model."""
@@ -88,14 +97,8 @@ class FoldEnsemble:
         return project(outputs, CARD_COLUMNS, {"label": self.task.label, **means})
 
     def importances(self) -> list[Importance]:
-        """All features from the most important, ties by name; none if the learner has no trees."""
-        per_model = [model.importances for model in self.models]
-        per_feature = dict(zip(self.layout.names, zip(*per_model)))
-        ranked = sorted(per_feature, key=lambda name: (-fmean(per_feature[name]), name))
-        return [
-            Importance(name, list(per_feature[name]), fmean(per_feature[name]), rank)
-            for rank, name in enumerate(ranked, start=1)
-        ]
+        """All features by their share of the gain; none if the learner has no trees."""
+        return rank_features(self.layout.names, [model.importances for model in self.models])
 
     def save(self, commit: Commit) -> None:
         """Write into an open commit everything that scoring needs, the feature order included."""
@@ -105,32 +108,49 @@ class FoldEnsemble:
             features=self.layout.names,
             extras=self.layout.extras,
             kind=self.layout.kind,
+            domain=asdict(self.layout.domain),
             log_scale=self.log_scale,
+            batched=isinstance(self.models[0].pipeline, BatchedForest),
         )
         if self.layout.fold_rates is not None:
             commit.write(self.layout.fold_rates, RATES)
-        concurrently(
-            commit.spark,
-            lambda fold: self.models[fold].pipeline.save(commit.path(f"fold_{fold}")),
-            range(len(self.models)),
-        )
+
+        def save_fold(fold: int) -> None:
+            self.models[fold].pipeline.save(commit.path(f"fold_{fold}"))
+            commit.adopt(f"fold_{fold}")
+
+        concurrently(commit.spark, save_fold, range(len(self.models)))
 
     @classmethod
     def load(cls, commit: Commit) -> "FoldEnsemble":
         """Read saved models back, refusing those that were trained on another set of features."""
         notes = commit.notes
         rates = commit.read(RATES) if RATES in commit.tables else None
-        layout = FeatureLayout(rates, notes["extras"], notes.get("kind", "float"))
+        domain = Domain.from_notes(notes.get("domain"))
+        layout = FeatureLayout(rates, notes["extras"], notes.get("kind", "float"), domain)
         if tuple(notes["features"]) != layout.names:
             raise ValueError(f"The models in {commit.folder} expect other features.")
-        models = concurrently(
-            commit.spark,
-            lambda fold: FoldModel(PipelineModel.load(commit.path(f"fold_{fold}"))),
-            range(notes["folds"]),
-        )
+
+        def load_fold(fold: int) -> FoldModel:
+            folder = commit.path(f"fold_{fold}")
+            if notes.get("batched"):
+                return FoldModel(BatchedForest.load(commit.spark, folder))
+            return FoldModel(PipelineModel.load(folder))
+
+        models = concurrently(commit.spark, load_fold, range(notes["folds"]))
         return cls(Task(**notes["learned"]), layout, notes["log_scale"], models)
 
 
+def rank_features(names: Sequence[str], per_model: Sequence[Sequence[float]]) -> list[Importance]:
+    """The features from the highest mean importance to the lowest, ties by name."""
+    per_feature = dict(zip(names, zip(*per_model)))
+    ranked = sorted(per_feature, key=lambda name: (-fmean(per_feature[name]), name))
+    return [
+        Importance(name, list(per_feature[name]), fmean(per_feature[name]), rank)
+        for rank, name in enumerate(ranked, start=1)
+    ]
+
+
 def mean_output(outputs: str, slot: int = 0) -> str:
     """The SQL for the mean over models of one output, given an array of the models' outputs."""
     return f"aggregate({outputs}, 0D, (total, output) -> total + output[{slot}]) / size({outputs})"

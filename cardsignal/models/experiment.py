@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from cardsignal.evaluation.importances import BOTTOM_FEATURES, TOP_FEATURES
 from cardsignal.features.population import Population
 from cardsignal.features.store import FeatureStore
-from cardsignal.models.ensemble import FoldEnsemble
+from cardsignal.models.ensemble import FoldEnsemble, Importance
 from cardsignal.models.inputs import TASK_ROWS, FeatureLayout, TrainingData
 from cardsignal.models.learners import Learner
 from cardsignal.models.tasks import LOYALTY, Scores, Task
@@ -20,7 +20,7 @@ from cardsignal.operators.wide import union_all
 from cardsignal.schemas import TABLES, ddl
 from cardsignal.session import concurrently, cut_lineage, together
 from cardsignal.sources.predictions import PredictionStore, Run, write_submission
-from cardsignal.sources.workspace import Entry
+from cardsignal.sources.workspace import Commit, Entry
 
 DATASET = "final"
 
@@ -53,7 +53,26 @@ def training_data(
     folded = with_folds(rows, store.folds(folds, seed))
     if ranks:
         folded = with_query_groups(folded, store.folds(folds, seed), folds)
-    return TrainingData.of(folded, FeatureLayout(rates, tuple(extras)), folds, cards, task_rows)
+    layout = FeatureLayout(rates, tuple(extras), domain=store.domain)
+    return TrainingData.of(folded, layout, folds, cards, task_rows)
+
+
+def extreme_features(importances: Sequence[Importance]) -> dict[str, dict[str, float]]:
+    """The most and the least important of ranked features, in the form of a report."""
+    means = [(row.feature, row.mean_importance) for row in importances]
+    return {
+        "top_features": dict(means[:TOP_FEATURES]),
+        "bottom_features": dict(means[-BOTTOM_FEATURES:]),
+    }
+
+
+def export_importances(entry: Entry, importances: Sequence[Importance], folds: int) -> DataFrame:
+    """Write each feature's fold and mean importances as CSV, and return them."""
+    table = small_frame(entry.spark, importances, IMPORTANCE_SCHEMA)
+    per_fold = [f"per_fold[{fold}] AS fold_{fold}" for fold in range(folds)]
+    flat = table.selectExpr("importance_rank", "feature", "mean_importance", *per_fold)
+    entry.export(flat.coalesce(1))
+    return table
 
 
 @dataclass(frozen=True)
@@ -94,9 +113,14 @@ class Experiment:
 
     def produced(self, run: Run, store: FeatureStore) -> bool:
         """Whether a stored run is this experiment on the store's present data."""
-        own = (tuple(self.tags.values()), self.settings, store.data_version)
+        own = (tuple(self.tags.values()), self.settings, store.feature_version)
         return (run.tags, run.settings, run.data_version) == own
 
+    def saved_models(self, store: FeatureStore) -> Commit | None:
+        """Its fold models on the store's present data, if the workspace holds them complete."""
+        saved = store.workspace.entry("models", **self.tags).holds(store.feature_version)
+        return saved if saved and saved.notes["settings"] == self.settings else None
+
     def run(self, store: FeatureStore, data: TrainingData | None = None) -> "Outcome":
         """Cross-validate and report. Experiments on the same shift and folds can share ``data``."""
         outcome = self.cross_validate(store, data or self.data(store))
@@ -105,7 +129,10 @@ class Experiment:
 
     def cross_validate(self, store: FeatureStore, data: TrainingData) -> "Outcome":
         """Fit the fold models, predict every card and score the held-out ones."""
-        ensemble = FoldEnsemble.fit(data, self.learner, self.task, self.seed)
+        return self.assess(store, data, FoldEnsemble.fit(data, self.learner, self.task, self.seed))
+
+    def assess(self, store: FeatureStore, data: TrainingData, ensemble: FoldEnsemble) -> "Outcome":
+        """Predict every card with fitted fold models, and score the held-out ones."""
         predictions = cut_lineage(ensemble.predict(data.rows))
         return Outcome(self, store, ensemble, predictions, self.task.score(predictions))
 
@@ -127,11 +154,12 @@ class Outcome:
             findings["best_rounds"] = [curve.best_round for curve in curves]
             findings["mean_best_round"] = sum(findings["best_rounds"]) / len(curves)
             findings["mean_best_score"] = sum(curve.best_score for curve in curves) / len(curves)
+            findings["best_valid_scores"] = [curve.best_score for curve in curves]
+            if curves[0].train:
+                findings["best_train_scores"] = [c.train[c.best_round - 1] for c in curves]
 
         importances = self.ensemble.importances()
-        means = [(row.feature, row.mean_importance) for row in importances]
-        findings["top_features"] = dict(means[:TOP_FEATURES])
-        findings["bottom_features"] = dict(means[-BOTTOM_FEATURES:])
+        findings |= extreme_features(importances)
         details = {"importances": [row._asdict() for row in importances]}
         self.store.workspace.report("training", findings, details, **self.experiment.tags)
 
@@ -140,7 +168,7 @@ class Outcome:
         run = Run.now(
             **self.experiment.tags,
             settings=self.experiment.settings,
-            data_version=self.store.data_version,
+            data_version=self.store.feature_version,
         )
         rows = self.predictions.selectExpr(
             f"{run.run_id}L AS run_id", "is_train", "card_id", "fold", "prediction"
@@ -151,17 +179,15 @@ class Outcome:
     def save_models(self) -> Entry:
         """Save the fold models with the run's tags and the ``Population`` they learned from."""
         entry, population = self._entry("models"), Population.of(self.store, self.experiment.shift)
-        with entry.commit(**self.experiment.tags, settings=self.experiment.settings) as commit:
+        notes = {"settings": self.experiment.settings, "source": self.store.feature_version}
+        with entry.commit(**self.experiment.tags, **notes) as commit:
             concurrently(commit.spark, lambda part: part.save(commit), [self.ensemble, population])
         return entry
 
     def write_importances(self) -> DataFrame:
         """Write each feature's fold and mean importances as CSV, and return them."""
-        table = small_frame(self.store.spark, self.ensemble.importances(), IMPORTANCE_SCHEMA)
-        folds = [f"per_fold[{fold}] AS fold_{fold}" for fold in range(self.experiment.folds)]
-        flat = table.selectExpr("importance_rank", "feature", "mean_importance", *folds)
-        self._entry("importances").export(flat.coalesce(1))
-        return table
+        entry, folds = self._entry("importances"), self.experiment.folds
+        return export_importances(entry, self.ensemble.importances(), folds)
 
     def write_submission(self, template: DataFrame) -> DataFrame:
         """Write the test predictions as a CSV submission with one row per template card."""

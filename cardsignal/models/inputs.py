@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsignal.features.cards import OUTLIER_RATES, with_rate_arrays
-from cardsignal.features.matrix import FEATURE_NAMES, IDENTITY, model_values
+from cardsignal.features.domain import USUAL, Domain
+from cardsignal.features.matrix import FEATURE_NAMES, IDENTITY, features, model_values
 from cardsignal.functions.numbers import double_array, fill_non_finite
 from cardsignal.models.tasks import Task
 from cardsignal.session import cut_lineage
@@ -34,11 +35,12 @@ class FeatureLayout:
     fold_rates: DataFrame | None = None
     extras: Sequence[str] = ()
     kind: str = "float"
+    domain: Domain = USUAL
 
     @property
     def names(self) -> tuple[str, ...]:
         """The features in the order of the vector."""
-        return (*FEATURE_NAMES, *self.extras)
+        return (*features(self.domain), *self.extras)
 
     def assemble(self, matrix: DataFrame) -> DataFrame:
         """Gather the features of a matrix that has a ``fold`` column into one array."""

@@ -1,6 +1,7 @@
 """The tree learners. Each is a set of settings that can fit one fold with MLlib."""
 
 import math
+import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
@@ -10,25 +11,29 @@ from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import Interaction
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsignal.models.boosted_trees import first_trees, scores_by_round
+from cardsignal.models.batched_forest import BatchedForest
+from cardsignal.models.running_scores import BLOCK_TREES, RunningScores
+from cardsignal.models.saved_trees import SavedTrees
 from cardsignal.models.tasks import Task
 from cardsignal.operators.wide import aggregate
+from cardsignal.session import shared_folder
+from cardsignal.sources.files import Files
 
 # With early stopping, the first attempt boosts for this many times the patience. Later folds open
 # with a margin over the round at which the first fold stopped.
 OPENING_PATIENCES = 4
 OPENING_MARGIN = 1.5
 
+# MLlib grows no tree deeper than this.
+FULL_DEPTH = 30
+
 
 @dataclass(frozen=True)
 class Curve:
-    """The task's metric after each round up to where boosting stopped.
-
-    Only the RMSE is also taken on the ``train`` cards, since the other metrics would sort them all.
-    """
+    """The task's metric after each round up to the stop. ``train`` is empty unless logged."""
 
     train: list[float]
     valid: list[float]
@@ -42,11 +47,16 @@ class Curve:
 
 @dataclass(frozen=True)
 class FoldModel:
-    """One fold's fitted model, with each feature's share of its gain."""
+    """One fold's fitted model, with each feature's share of its gain.
+
+    A booster that stopped early has a ``curve``. A deep regression forest has ``size_scores``: the
+    validation error of its first tree, its first two, and so on.
+    """
 
-    pipeline: PipelineModel
+    pipeline: PipelineModel | BatchedForest
     importances: list[float] = field(default_factory=list)
     curve: Curve | None = None
+    size_scores: list[float] = field(default_factory=list)
 
 
 class Learner(ABC):
@@ -83,7 +93,8 @@ class Boosting(Learner):
 
     With a ``patience``, boosting stops once so many rounds have not improved the task's metric on
     the validation cards, and the model of the best round is kept. That round is chosen on the fold
-    that is later scored, which makes the score slightly optimistic.
+    that is later scored, which makes the score slightly optimistic. The RMSE is also logged on the
+    training cards. AUC and NDCG have to sort those for every round, and are logged only on request.
     """
 
     trees: int
@@ -94,6 +105,7 @@ class Boosting(Learner):
     feature_share: float
     bins: int = 32
     patience: int | None = None
+    log_training: bool = field(default=False, repr=False, compare=False)
     opening_rounds: int | None = field(default=None, repr=False, compare=False)
 
     metrics = ("rmse", "auc", "ndcg")
@@ -118,30 +130,40 @@ class Boosting(Learner):
             return _tree_model(self._estimator(task, self.trees, seed).fit(train))
         if valid.isEmpty():
             raise ValueError("Early stopping needs at least one card in every fold.")
-        return self._fit_until_stopped(train, valid, task, seed)
+        with Files.scratch_folder(train.sparkSession) as scratch:
+            return self._fit_until_stopped(train, valid, task, seed, scratch)
 
     def _fit_until_stopped(
-        self, train: DataFrame, valid: DataFrame, task: Task, seed: int
+        self, train: DataFrame, valid: DataFrame, task: Task, seed: int, scratch: str
     ) -> FoldModel:
-        """Double the budget of rounds until it contains the stop, then cut back to the best round.
+        """Score a block of rounds at a time until patience runs out, and keep the best round.
 
-        MLlib cannot continue a model. But its rounds depend only on the rows and the seed, so a
-        longer fit repeats the same trees, and the opening budget changes only the work.
+        MLlib cannot continue a model, so the budget of rounds is doubled when it is used up. Rounds
+        depend only on the rows and the seed, so the longer fit repeats the same trees and scoring
+        goes on where it was. Should rounding have tipped a split, scoring starts again.
         """
-        rounds = min(self.opening_rounds or OPENING_PATIENCES * self.patience, self.trees)
-        while True:
-            model = self._estimator(task, rounds, seed).fit(train)
-            scores = scores_by_round(model, valid, task)
-            losses = scores if task.metric == "rmse" else [-score for score in scores]
-            best = best_round(losses, self.patience)
-            end = best + self.patience
-            if end <= rounds or rounds == self.trees:
-                break
-            rounds = min(2 * rounds, self.trees)
-
-        fit = scores_by_round(model, train, task) if task.metric == "rmse" else []
-        curve = Curve(fit[:end], scores[:end], best)
-        return _tree_model(first_trees(train.sparkSession, model, best), curve)
+        rounds = self.opening_rounds or OPENING_PATIENCES * self.patience
+        fitted, blocks, validation, end = None, [], RunningScores(valid, task), self.trees
+        while len(validation.scores) < end:
+            model = self._estimator(task, min(rounds, self.trees), seed).fit(train)
+            shorter, fitted = fitted, SavedTrees.of(train.sparkSession, model, scratch)
+            if shorter and not fitted.begins_with(shorter):
+                blocks, validation = [], RunningScores(valid, task)
+            for block in fitted.blocks(len(validation.scores), BLOCK_TREES, scratch):
+                validation.add(block)
+                blocks.append(block)
+                best = best_round(validation.losses, self.patience)
+                end = min(best + self.patience, self.trees)
+                if end <= len(validation.scores):
+                    break
+            rounds *= 2
+
+        training = RunningScores(train, task)
+        if self.log_training or task.metric == "rmse":
+            for block in blocks:
+                training.add(block)
+        curve = Curve(training.scores[:end], validation.scores[:end], best)
+        return _tree_model(fitted.part(range(best), scratch).load(), curve)
 
     def _estimator(self, task: Task, rounds: int, seed: int) -> Estimator:
         # MLlib fits twice the residual in each round, so half the step gives the usual shrinkage.
@@ -170,15 +192,58 @@ class Forest(Learner):
     bounds = {"depth": (4, 12), "leaf_rows": (5, 300)}
 
     def fit(self, train: DataFrame, valid: DataFrame, task: Task, seed: int) -> FoldModel:
-        forest = (RandomForestClassifier if task.classes else RandomForestRegressor)(
-            numTrees=self.trees,
+        return _tree_model(self._estimator(task, self.trees, seed).fit(train))
+
+    def _estimator(self, task: Task, trees: int, seed: int) -> Estimator:
+        return (RandomForestClassifier if task.classes else RandomForestRegressor)(
+            numTrees=trees,
             maxDepth=self.depth,
             maxBins=self.bins,
             minInstancesPerNode=self.leaf_rows,
             featureSubsetStrategy="sqrt" if task.classes else "all",
             seed=seed,
         )
-        return _tree_model(forest.fit(train))
+
+
+@dataclass(frozen=True)
+class DeepForest(Forest):
+    """A random forest whose trees grow until no split helps, and so grow with the cards.
+
+    MLlib holds a model in one process. The forest is therefore grown, saved and scored in batches
+    of as many trees as are sure to stay within ``batch_nodes``. If not even one is, the fit is
+    refused; a larger ``leaf_rows`` makes the trees smaller. A regression also gets its validation
+    error after each tree, which costs one pass over those cards per batch.
+    """
+
+    depth: int = FULL_DEPTH
+    leaf_rows: int = 1
+    batch_nodes: int = 1_000_000
+
+    bounds = {"depth": (8, FULL_DEPTH), "leaf_rows": (1, 50)}
+
+    def fit(self, train: DataFrame, valid: DataFrame, task: Task, seed: int) -> FoldModel:
+        spark, size = train.sparkSession, self.batch_trees(train.count())
+        batches, validation = [], RunningScores(valid, task, averaged=True)
+        for first in range(0, self.trees, size):
+            estimator = self._estimator(task, min(size, self.trees - first), _mixed(seed, first))
+            batch = SavedTrees.of(spark, estimator.fit(train), forest_folder(spark))
+            if task.metric == "rmse":
+                validation.add(batch)
+            batch = replace(batch, in_memory=None)
+            batches.append(batch)
+
+        forest, scores = BatchedForest(spark, batches), validation.scores
+        return FoldModel(forest, forest.importances(), size_scores=scores)
+
+    def batch_trees(self, cards: int) -> int:
+        """How many trees a batch has when they are grown on so many cards."""
+        most_nodes = 2 * min(2**self.depth, max(cards // self.leaf_rows, 1))
+        if most_nodes > self.batch_nodes:
+            raise ValueError(
+                f"One tree on {cards} cards can have {most_nodes} nodes. Raise leaf_rows, or raise "
+                f"batch_nodes from {self.batch_nodes} if there is memory for that."
+            )
+        return min(self.batch_nodes // most_nodes, BLOCK_TREES)
 
 
 @dataclass(frozen=True)
@@ -246,5 +311,15 @@ def with_pair_weights(cards: DataFrame) -> DataFrame:
     return paired.fillna({"pairs": 1})
 
 
+def forest_folder(spark: SparkSession) -> str:
+    """Where the batches of deep forests lie while they are not saved in a workspace."""
+    return f"{shared_folder(spark)}/forests"
+
+
+def _mixed(seed: int, first_tree: int) -> int:
+    """A seed for one batch. MLlib adds partition numbers to it, so close seeds share samples."""
+    return zlib.crc32(f"{seed}:{first_tree}".encode())
+
+
 def _tree_model(model: Model, curve: Curve | None = None) -> FoldModel:
     return FoldModel(PipelineModel([model]), model.featureImportances.toArray().tolist(), curve)

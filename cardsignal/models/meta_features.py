@@ -23,30 +23,44 @@ META_COLUMNS = {2: ["meta_probability"], 4: META_TASKS[4].outputs}
 
 
 def meta_features(
-    store: FeatureStore, classes: int, size: str = "full", seed: int = META_SEED
+    store: FeatureStore,
+    classes: int,
+    size: str = "full",
+    seed: int = META_SEED,
+    model: str = "forest",
 ) -> DataFrame:
-    """The stored ``META_COLUMNS`` of every card, with the ``label`` and ``fold`` behind them."""
+    """The stored ``META_COLUMNS`` of every card, with the ``label`` and ``fold`` behind them.
+
+    The ``model`` is the preset ``forest`` or ``deep_forest``.
+    """
     if classes not in META_TASKS:
         raise ValueError(f"Meta features have {sorted(META_TASKS)} classes, not {classes}.")
-    experiment = Experiment("forest", preset("forest", size), META_TASKS[classes], seed=seed)
+    experiment = Experiment(model, preset(model, size), META_TASKS[classes], seed=seed)
 
     def build() -> DataFrame:
         predictions = experiment.run(store).predictions
         named = predictions.withColumnRenamed("prediction", "meta_probability")
         return named.select(*CARD_KEY, "label", "fold", *META_COLUMNS[classes])
 
-    forest = asdict(experiment.learner)
-    return store.stored("meta_features", build, classes=classes, seed=seed, **forest)
+    settings = asdict(experiment.learner) | store.domain.parameters
+    return store.stored("meta_features", build, classes=classes, seed=seed, **settings)
 
 
 def matrix_with_meta_features(
-    store: FeatureStore, classes: int, size: str = "full", seed: int = META_SEED, shift: int = 0
+    store: FeatureStore,
+    classes: int,
+    size: str = "full",
+    seed: int = META_SEED,
+    shift: int = 0,
+    model: str = "forest",
 ) -> DataFrame:
     """The stored feature matrix with the ``META_COLUMNS`` joined on as further features."""
 
     def build() -> DataFrame:
-        meta = meta_features(store, classes, size, seed).drop("label", "fold")
+        meta = meta_features(store, classes, size, seed, model).drop("label", "fold")
         return store.matrix(shift).join(meta, CARD_KEY, "left")
 
     parameters = {"classes": classes, "size": size, "seed": seed, "shift": shift}
-    return store.stored("feature_matrix_with_meta", build, **parameters)
+    if model != "forest":
+        parameters["model"] = model
+    return store.stored("feature_matrix_with_meta", build, **parameters, **store.domain.parameters)

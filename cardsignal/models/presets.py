@@ -3,14 +3,14 @@
 from dataclasses import replace
 
 from cardsignal.evaluation.curves import PATIENCE
-from cardsignal.models.learners import Boosting, Forest, Learner, RegularizedForest
+from cardsignal.models.learners import Boosting, DeepForest, Forest, Learner, RegularizedForest
 from cardsignal.models.ranker import PairwiseRanker
 
 BOOSTERS = ("boost_a", "boost_b")
 MAX_ROUNDS = 65_535
 
 # Production settings. MLlib holds a model in one process, so the forest's depth bounds its size:
-# at most 511 nodes per tree, however many cards there are.
+# at most 511 nodes per tree, however many cards there are. The deep forest works in batches instead.
 FULL = {
     "boost_a": Boosting(
         trees=MAX_ROUNDS,
@@ -31,6 +31,7 @@ FULL = {
         patience=PATIENCE,
     ),
     "forest": Forest(trees=3_000, depth=8, leaf_rows=5),
+    "deep_forest": DeepForest(trees=3_000),
     "reg_forest": RegularizedForest(trees=100),
     "ranker": PairwiseRanker(),
 }
@@ -40,6 +41,7 @@ QUICK = {
     "boost_a": replace(FULL["boost_a"], trees=8, step=0.3, depth=3, patience=None),
     "boost_b": replace(FULL["boost_b"], trees=8, step=0.25, depth=2, patience=None),
     "forest": replace(FULL["forest"], trees=20, depth=5, leaf_rows=10, bins=16),
+    "deep_forest": replace(FULL["deep_forest"], trees=24, bins=16),
     "reg_forest": replace(FULL["reg_forest"], trees=20),
     "ranker": FULL["ranker"],
 }

@@ -33,11 +33,13 @@ def new_merchant_purchases(
     shifts: Sequence[int],
     lookback: int | None = LOOKBACK_MONTHS,
     horizon: int = HORIZON_MONTHS,
+    visits: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of the log that are new at each shift, tagged by ``shift`` and otherwise unchanged.
 
     All shifts share one join. Every pair of card and merchant is reduced to a bit mask of the
     shifts at which it is new, and rows are multiplied by their shifts only after meeting it.
+    Given ``visits``, the log's ``purchases`` per pair and lag, the masks cost no scan of the log.
     """
     shifts = sorted(set(shifts))
     if not 0 < len(shifts) <= MASK_BITS:
@@ -46,12 +48,13 @@ def new_merchant_purchases(
     precedes = _mask([_precedes(shift, lookback) for shift in shifts])
     is_candidate = _follows(shifts[0], shifts[-1] - shifts[0] + horizon)
 
-    visits = log.where(f"{is_candidate} OR {_precedes(shifts[0], lookback)}")
+    visits = log.withColumn("purchases", F.lit(1)) if visits is None else visits
+    relevant = visits.where(f"{is_candidate} OR {_precedes(shifts[0], lookback)}")
     totals = {
         "new_at": f"bit_or({follows}) & ~bit_or({precedes})",
-        "candidates": count_where(is_candidate),
+        "candidates": sum_where(is_candidate, "purchases"),
     }
-    pairs = aggregate(visits, PAIR, totals).where("candidates > 0")
+    pairs = aggregate(relevant, PAIR, totals).where("candidates > 0")
 
     matches = [
         only_if(f"{_follows(shift, horizon)} AND getbit(new_at, {bit}) = 1", str(shift))
@@ -80,10 +83,12 @@ def timeline(log: DataFrame, replayed: DataFrame | None) -> DataFrame:
     The log's own rows get ``shift`` 0. ``replayed`` adds the new purchases of earlier shifts.
     """
     own = log.withColumn("shift", F.lit(0))
-    if replayed is None:
-        return own
-    earlier = replayed.where(f"shift < 0 AND {IS_AUTHORIZED}")
-    return own.unionByName(earlier.withColumn("segment", F.lit(NEW)))
+    return own if replayed is None else own.unionByName(earlier_new_segments(replayed))
+
+
+def earlier_new_segments(replayed: DataFrame) -> DataFrame:
+    """The rows of ``new_merchant_purchases`` that are the new segments of shifts before 0."""
+    return replayed.where(f"shift < 0 AND {IS_AUTHORIZED}").withColumn("segment", F.lit(NEW))
 
 
 def snapshots(rows: DataFrame, shifts: Sequence[int]) -> DataFrame:

@@ -74,11 +74,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key, the ``count`` of each value of each column; a row fills only the column it counts.
+    """Per key, the ``count`` of ``purchases`` with each value of each column; a row fills only one.
 
     These are grouping sets, written so that Spark can keep an existing partitioning by the keys.
     """
     cells = [name if name == counted else "NULL" for counted in columns for name in columns]
     singly = f"stack({len(columns)}, {', '.join(cells)}) AS ({', '.join(columns)})"
-    values = rows.selectExpr(*keys, singly)
-    return aggregate_across_shifts(values, [*keys, *columns], {"count": "count(*)"})
+    values = rows.selectExpr(*keys, "purchases", singly)
+    return aggregate_across_shifts(values, [*keys, *columns], {"count": "sum(purchases)"})

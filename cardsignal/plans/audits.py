@@ -6,6 +6,7 @@ from cardsignal.evaluation import audits
 from cardsignal.evaluation.distributions import drift
 from cardsignal.features import spending
 from cardsignal.features.matrix import FEATURE_NAMES, model_values
+from cardsignal.features.partials import singly
 from cardsignal.features.store import FeatureStore
 from cardsignal.functions.numbers import double_array
 from cardsignal.operators.joins import join_on_card
@@ -59,7 +60,7 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     families = Summary.of(
         [spending.amount_profile(), spending.decline_profile(), spending.installment_profile()]
     )
-    cards = join_on_card(tables.cards, summarize(tables.log, ["card_id"], families))
+    cards = join_on_card(tables.cards, summarize(singly(tables.log), ["card_id"], families))
     values = double_array(f"coalesce({name}, 0)" for name in DRIFT_FEATURES)
     return drift(cards.selectExpr("is_train", f"{values} AS values"), DRIFT_FEATURES)
 

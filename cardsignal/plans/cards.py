@@ -11,6 +11,7 @@ from cardsignal.features.cards import (
     with_triple_counts,
 )
 from cardsignal.features.dates import activity_bounds
+from cardsignal.features.partials import singly
 from cardsignal.features.store import FeatureStore
 from cardsignal.functions.labels import META_OUTLIER_BELOW, band_label, outlier_label
 from cardsignal.models.baseline import group_mean_predictions
@@ -91,7 +92,7 @@ def out_of_fold_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_cutoff(cards: DataFrame, tables: Tables) -> DataFrame:
-    return join_on_card(cards, activity_bounds(tables.history))
+    return join_on_card(cards, activity_bounds(singly(tables.history)))
 
 
 def _with_recorded_folds(cards: DataFrame, tables: Tables) -> DataFrame:

@@ -3,7 +3,7 @@
 from itertools import product
 
 from cardsignal.plans import cards_sql, profiles_sql, timing_sql
-from cardsignal.plans.shared_sql import CARDS, PURCHASES, snapshot
+from cardsignal.plans.shared_sql import AMOUNT, CARDS, FILLED_CATEGORIES, PURCHASES, snapshot
 
 # Each family's query and number of features.
 _FAMILIES = {
@@ -108,3 +108,50 @@ FILLED_FEATURE_MATRIX = f"""
            coalesce(COLUMNS('^favourite_')::DOUBLE, 1e10)
     FROM ({FEATURE_MATRIX})
 """
+
+_SHARES = ", ".join(
+    f"list({segment}_{part} / ({segment}_all_{part} + 1e-10) ORDER BY value) AS {segment}_{name}"
+    for part, name in (("rows", "row_share"), ("spend", "spend_share"))
+    for segment in ("his", "new")
+)
+_SHARE_PARTS = ", ".join(
+    f"""count(*) FILTER (segment = '{segment}' AND {test}) AS {segment}_{scope}rows,
+        coalesce(sum(amount) FILTER (segment = '{segment}' AND {test}), 0)::DOUBLE
+            AS {segment}_{scope}spend"""
+    for scope, test in (("", "list_contains(labels, value)"), ("all_", "true"))
+    for segment in ("his", "new")
+)
+
+DISCOVERED_DOMAIN_FEATURES = f"""
+WITH filled AS (
+    SELECT card_id, is_later, segment, month_lag, authorized_flag = 'N' AS is_declined,
+           {AMOUNT} AS amount, category_1, {FILLED_CATEGORIES}
+    FROM (SELECT false AS is_later, * FROM {PURCHASES}
+          UNION ALL SELECT true, * FROM {PURCHASES.replace("FROM ", "FROM later_")})),
+log AS (
+    SELECT *, ['category_1=' || category_1, 'category_2=' || category_2,
+               'category_3=' || category_3] AS labels
+    FROM filled),
+listed_lags AS (SELECT DISTINCT month_lag AS lag FROM log WHERE NOT is_later),
+listed_values AS (SELECT DISTINCT unnest(labels) AS value FROM log WHERE NOT is_later),
+months AS (
+    SELECT card_id, is_later, list(lag ORDER BY lag) AS lags,
+           list(purchases ORDER BY lag) AS month_count, list(spend ORDER BY lag) AS month_sum,
+           list(spend / greatest(purchases, 1) ORDER BY lag) AS month_mean,
+           list(declined ORDER BY lag) FILTER (lag <= 0) AS declines,
+           list(declined / (purchases + 1e-10) ORDER BY lag) FILTER (lag <= 0) AS decline_rate
+    FROM (SELECT card_id, is_later, lag, count(*) FILTER (month_lag = lag) AS purchases,
+                 coalesce(sum(amount) FILTER (month_lag = lag), 0)::DOUBLE AS spend,
+                 CASE WHEN bool_or(is_declined)
+                     THEN count(*) FILTER (month_lag = lag AND is_declined) END AS declined
+          FROM log, listed_lags GROUP BY card_id, is_later, lag)
+    GROUP BY card_id, is_later),
+shares AS (
+    SELECT card_id, is_later, list(value ORDER BY value) AS category_values, {_SHARES}
+    FROM (SELECT card_id, is_later, value, {_SHARE_PARTS}
+          FROM log, listed_values GROUP BY card_id, is_later, value)
+    GROUP BY card_id, is_later)
+SELECT card_id, is_later, lags, category_values,
+       * EXCLUDE (card_id, is_later, lags, category_values)
+FROM months JOIN shares USING (card_id, is_later)
+"""

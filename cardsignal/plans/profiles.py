@@ -10,6 +10,7 @@ from cardsignal.evaluation.distributions import band_edges
 from cardsignal.features import categories, merchants, recurring, spending
 from cardsignal.features.dates import gaps_per_card
 from cardsignal.features.matrix import CONTRASTS
+from cardsignal.features.partials import singly
 from cardsignal.functions.money import as_decimal
 from cardsignal.operators.joins import join_on_card
 from cardsignal.operators.wide import Summary, aggregate, project, summarize
@@ -53,20 +54,20 @@ def category_amount_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each category a card uses, per segment; unknown counts as one."""
-    log = Tables(spark, data_dir).log
+    log = _purchases(spark, data_dir)
     usual = summarize(log, ["card_id"], categories.usual_value_counts())
     return categories.add_rare_values(usual, log)
 
 
 def recurring_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's three most repeated amounts over five look-back periods."""
-    log = Tables(spark, data_dir).log
+    log = _purchases(spark, data_dir)
     return join_on_card(log.select("card_id").distinct(), recurring.recurring_amounts(log))
 
 
 def merchant_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly how many merchants, merchant categories and subsectors each card has used."""
-    profile = merchants.merchant_profile(Tables(spark, data_dir).log)
+    profile = merchants.merchant_profile(_purchases(spark, data_dir))
     return profile.select("card_id", *merchants.DIVERSITY)
 
 
@@ -77,13 +78,13 @@ def approx_merchant_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def favourite_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's most used merchant, category and subsector, and that merchant's popularity."""
-    profile = merchants.merchant_profile(Tables(spark, data_dir).log)
+    profile = merchants.merchant_profile(_purchases(spark, data_dir))
     return merchants.with_favourite_popularity(profile.select("card_id", *merchants.FAVOURITES))
 
 
 def segment_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's new-merchant purchases against its history in count, spend, amount and pace."""
-    log = Tables(spark, data_dir).log
+    log = _purchases(spark, data_dir)
     amounts = summarize(log, ["card_id"], spending.amount_profile())
     return project(join_on_card(amounts, gaps_per_card(log, ("day",))), ["card_id"], CONTRASTS)
 
@@ -102,4 +103,8 @@ def approx_feature_bins(spark: SparkSession, data_dir: str, bands: int = 10) ->
 
 
 def _per_card(spark: SparkSession, data_dir: str, summary: Summary) -> DataFrame:
-    return summarize(Tables(spark, data_dir).log, ["card_id"], summary)
+    return summarize(_purchases(spark, data_dir), ["card_id"], summary)
+
+
+def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return singly(Tables(spark, data_dir).log)

@@ -34,9 +34,13 @@ outlier_meta_feature = _quick(training.outlier_meta_feature)
 target_bin_meta_features = _quick(training.target_bin_meta_features)
 saved_model_scoring = _quick(scoring.saved_model_scoring)
 score_with_saved_models = _quick(scoring.score_with_saved_models)
+score_with_saved_ensemble = _quick(scoring.score_with_saved_ensemble)
+saved_model_split_counts = _quick(selection.saved_model_split_counts)
 learned_feature_importance = _quick(selection.learned_feature_importance)
 early_stopped_boosting = _quick(selection.early_stopped_boosting)
 early_stopped_outlier_models = _quick(selection.early_stopped_outlier_models)
+outlier_training_curves = _quick(selection.outlier_training_curves)
+tuned_deep_forest = _quick(selection.tuned_deep_forest)
 tuned_run_submission = _quick(selection.tuned_run_submission)
 tune_and_train = _quick(selection.tune_and_train)
 train_evaluate_stack = _quick(ensemble.train_evaluate_stack)

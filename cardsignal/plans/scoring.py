@@ -2,16 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsignal.features.domain import Domain
 from cardsignal.features.matrix import FEATURES
-from cardsignal.features.population import Population
+from cardsignal.features.population import Population, later_matrices
 from cardsignal.features.store import FeatureStore
+from cardsignal.functions.conditional import only_if
+from cardsignal.functions.numbers import double_array
 from cardsignal.models.ensemble import FoldEnsemble, mean_output
 from cardsignal.models.experiment import DATASET, Experiment
 from cardsignal.models.presets import preset
-from cardsignal.operators.prepare import type_cards
-from cardsignal.operators.snapshots import snapshot
-from cardsignal.operators.wide import project
-from cardsignal.plans.training import train_loyalty_model
+from cardsignal.models.saved_ensemble import SavedEnsemble
+from cardsignal.operators.snapshots import MODEL_SHIFTS
+from cardsignal.operators.wide import aggregate, project, union_all
+from cardsignal.plans.ensemble import shift_ensemble_submission
+from cardsignal.plans.training import saved_run
 from cardsignal.session import cut_lineage, together
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
@@ -23,6 +27,7 @@ SHOWN_FEATURES = {
     "favourite_merchant_cards": "favourite_merchant_cards",
     "his_count": f"bigint({FEATURES['his_count']})",
 }
+SHOWN_PER_SHIFT = ("his_count", "new_count", "favourite_merchant_cards")
 
 
 def saved_model_scoring(
@@ -63,26 +68,24 @@ def score_with_saved_models(
     task: str = "regression",
     shift: int = 0,
     dataset: str = DATASET,
+    domain: str | Domain = "usual",
 ) -> DataFrame:
     """Score the test cards of a later data set with the fold models saved in the workspace.
 
     The later tables are those whose names start with ``prefix``, which may be empty. Their features
     use the date origins, counts and rates saved with the models, so no later card affects another.
-    Only if no models have these tags are they first trained, at this ``size``, on the folder's
-    plain tables. The predictions are also exported as CSV.
+    Only if no models have these tags are they first trained, at this ``size`` and ``domain``, on
+    the folder's plain tables. The predictions are also exported as CSV.
     """
     store = Workspace(spark, workspace)
     tags = {"task": task, "model": model, "dataset": dataset, "shift": shift}
-    if store.entry("models", **tags).latest() is None:
-        train_loyalty_model(spark, data_dir, store.root, size=size, **tags)
-    saved = store.entry("models", **tags).latest()
+    saved = saved_run(store, data_dir, tags, size=size, domain=domain)
     ensemble = FoldEnsemble.load(saved)
     if ensemble.layout.extras:
         raise ValueError("These models need meta features, which exist only for their own cards.")
 
     later = Tables(spark, data_dir, prefix=prefix)
-    cards = type_cards(later.read("test_cards"), is_train=False)
-    matrix = cut_lineage(Population.load(saved).matrix(cards, snapshot(later.log, shift)))
+    matrix = later_matrices(later, {shift: Population.load(saved)}, ensemble.layout.domain)[shift]
     scores = cut_lineage(
         ensemble.score_by_fold(matrix, "outputs").selectExpr(
             "card_id",
@@ -92,3 +95,50 @@ def score_with_saved_models(
     )
     store.entry("later_predictions", **tags).export(scores.select("card_id", "prediction"))
     return project(matrix, ["card_id"], SHOWN_FEATURES).join(scores, "card_id")
+
+
+def score_with_saved_ensemble(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    prefix: str = "later_",
+    size: str = "full",
+    dataset: str = DATASET,
+    domain: str | Domain = "usual",
+) -> DataFrame:
+    """Score the test cards of a later data set with the saved 13 base runs and their ridge blend.
+
+    The later purchases, in the tables that start with ``prefix``, are replayed at all five shifts,
+    each with the table-wide values that were saved for it. Only if the workspace has no complete
+    ensemble is one first trained, at this ``size`` and ``domain``, on the folder's plain tables.
+    Exports ``card_id,target`` as CSV, and returns the blend with all that went into it.
+    """
+    store = Workspace(spark, workspace)
+    if not (saved := SavedEnsemble.load(store, dataset)):
+        options = {"size": size, "dataset": dataset, "domain": domain, "save": True}
+        shift_ensemble_submission(spark, data_dir, store.root, **options)
+        saved = SavedEnsemble.load(store, dataset)
+
+    matrices = saved.matrices(Tables(spark, data_dir, prefix=prefix))
+    scores = cut_lineage(saved.score(matrices))
+    export = store.entry("later_predictions", model="ridge_stack", dataset=dataset)
+    export.export(scores.selectExpr("card_id", "prediction AS target"))
+
+    blend = {
+        "base_predictions": double_array(saved.runs),
+        "weights": double_array(f"{weight}D" for weight in saved.ridge.weights),
+        "intercept": f"{saved.ridge.intercept}D",
+        "prediction": "prediction",
+    }
+    return _counts_by_shift(matrices).join(project(scores, ["card_id"], blend), "card_id")
+
+
+def _counts_by_shift(matrices: dict[int, DataFrame]) -> DataFrame:
+    """Per card, each of ``SHOWN_PER_SHIFT`` as an array over the ``MODEL_SHIFTS``."""
+    shown = {name: f"bigint({FEATURES[name]})" for name in SHOWN_PER_SHIFT}
+    tagged = [project(matrices[at], ["card_id", f"{at} AS shift"], shown) for at in MODEL_SHIFTS]
+    arrays = {}
+    for name in SHOWN_PER_SHIFT:
+        cells = [f"max({only_if(f'shift = {shift}', name)})" for shift in MODEL_SHIFTS]
+        arrays[name] = f"array({', '.join(cells)})"
+    return aggregate(union_all(tagged), ["card_id"], arrays)

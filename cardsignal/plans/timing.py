@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsignal.features import dates
 from cardsignal.features.cards import first_activation
 from cardsignal.features.gaps import STATISTICS, gap_statistics
+from cardsignal.features.partials import singly
 from cardsignal.functions.conditional import only_if
 from cardsignal.functions.purchases import HISTORY, in_segment
 from cardsignal.operators.wide import aggregate, project
@@ -13,12 +14,12 @@ from cardsignal.sources.tables import Tables
 
 def activity_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's first and last purchases, and the date at which its history was cut off."""
-    return dates.activity_bounds(Tables(spark, data_dir).log)
+    return dates.activity_bounds(singly(Tables(spark, data_dir).log))
 
 
 def date_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per card with history: the days between its first and last purchases and its cutoff."""
-    return dates.date_spans(Tables(spark, data_dir).log).drop("cutoff_date")
+    return dates.date_spans(singly(Tables(spark, data_dir).log)).drop("cutoff_date")
 
 
 def day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +55,6 @@ def global_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gaps(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    statistics = gap_statistics(Tables(spark, data_dir).log, [kind])
+    statistics = gap_statistics(singly(Tables(spark, data_dir).log), [kind])
     names = ["gaps", *(f"gap_{statistic}" for statistic in STATISTICS)]
     return project(statistics, ["card_id", "segment"], {name: f"{kind}_{name}" for name in names})

@@ -5,9 +5,12 @@ mean of all fold models. Every job reports its fold scores and importances to th
 workspace. ``size`` picks the ``full`` or the ``quick`` settings of ``models.presets``.
 """
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsignal.features.domain import Domain
 from cardsignal.features.store import FeatureStore
 from cardsignal.models.experiment import DATASET, Experiment, Outcome, training_data
 from cardsignal.models.inputs import FeatureLayout, TrainingData
@@ -23,6 +26,7 @@ from cardsignal.operators.folds import FOLD_COUNT, FOLD_SEED, deal_folds
 from cardsignal.operators.wide import union_all
 from cardsignal.schemas import CARD_KEY
 from cardsignal.session import concurrently, together
+from cardsignal.sources.workspace import Commit, Workspace
 
 
 def train_loyalty_model(
@@ -40,17 +44,19 @@ def train_loyalty_model(
     meta_classes: int | None = None,
     dataset: str = DATASET,
     save: bool = True,
+    domain: str | Domain = "usual",
 ) -> DataFrame:
     """Go from raw cards and purchases to cross-validated models and a submission.
 
     This is the general entry point: any preset ``model`` on any ``task`` and ``shift``. ``rounds``
     overrides the preset's number of trees, and ``meta_classes`` of 2 or 4 adds the meta features.
     With ``save``, the models, predictions, importances and submission are kept in the workspace,
-    tagged by task, model, ``dataset`` and shift.
+    tagged by task, model, ``dataset`` and shift. The ``domain`` ``discovered`` gives features to
+    all lags and category values of the log, and is saved with the models.
     """
     learner = preset(model, size, trees=rounds)
     experiment = Experiment(model, learner, task_named(task), shift, dataset, folds, seed)
-    store = FeatureStore(spark, data_dir, workspace, recompute)
+    store = FeatureStore(spark, data_dir, workspace, recompute, domain=domain)
     data = None
     if meta_classes:
         matrix = matrix_with_meta_features(store, meta_classes, size, shift=shift)
@@ -68,6 +74,14 @@ def train_loyalty_model(
     return _loyalty_rows(outcome)
 
 
+def saved_run(workspace: Workspace, data_dir: str, tags: dict[str, Any], **options: Any) -> Commit:
+    """The saved models with these tags. They are trained, with the ``options``, only if missing."""
+    entry = workspace.entry("models", **tags)
+    if not (saved := entry.latest()) or not saved.is_intact():
+        train_loyalty_model(workspace.spark, data_dir, workspace.root, **tags, **options)
+    return entry.latest()
+
+
 def shifted_boosted_regression(
     spark: SparkSession,
     data_dir: str,
@@ -123,10 +137,14 @@ def boosted_outlier_classifier(
 
 
 def forest_outlier_classifier(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, size: str = "full"
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    size: str = "full",
+    model: str = "forest",
 ) -> DataFrame:
-    """Each card's probability of being an outlier, by a random forest."""
-    experiment = Experiment("forest", preset("forest", size), OUTLIER)
+    """Each card's probability of being an outlier, by a ``forest`` or a ``deep_forest``."""
+    experiment = Experiment(model, preset(model, size), OUTLIER)
     return _outlier_rows(experiment.run(FeatureStore(spark, data_dir, workspace)), "probability")
 
 
@@ -174,11 +192,12 @@ def outlier_meta_feature(
     recompute: bool = False,
     size: str = "full",
     seed: int = META_SEED,
+    model: str = "forest",
 ) -> DataFrame:
     """Store a forest's out-of-fold outlier probability, and join it to the matrix as a feature."""
     store = FeatureStore(spark, data_dir, workspace, recompute)
-    matrix_with_meta_features(store, 2, size, seed)
-    return meta_features(store, 2, size, seed)
+    matrix_with_meta_features(store, 2, size, seed, model=model)
+    return meta_features(store, 2, size, seed, model)
 
 
 def target_bin_meta_features(
@@ -188,13 +207,14 @@ def target_bin_meta_features(
     recompute: bool = False,
     size: str = "full",
     seed: int = META_SEED,
+    model: str = "forest",
 ) -> DataFrame:
     """Store a forest's out-of-fold probabilities of the four loyalty bands as features.
 
     Train cards outside all bands are scored but not learned from.
     """
     store = FeatureStore(spark, data_dir, workspace, recompute)
-    return meta_features(store, 4, size, seed).withColumnRenamed("label", "target_bin")
+    return meta_features(store, 4, size, seed, model).withColumnRenamed("label", "target_bin")
 
 
 def _loyalty_rows(outcome: Outcome) -> DataFrame:

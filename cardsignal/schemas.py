@@ -20,6 +20,7 @@ TRANSACTION = {
     "subsector_id": "bigint",
 }
 OPTIONAL_TRANSACTION_COLUMNS = ("merchant_id", "category_2", "category_3")
+CATEGORY_COLUMNS = ("category_1", "category_2", "category_3")
 
 # A train card and a test card may share an id.
 CARD_KEY = ["card_id", "is_train"]

@@ -16,6 +16,9 @@ DEFAULT_SETTINGS = {
     # One feature matrix takes over 200 generated classes. Spark keeps 100 by default, and would
     # compile and warm them up again for every shift.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every sort and aggregate takes at least one page of memory, up to 64 MB by default, and the
+    # feature plans run a dozen of them in one task.
+    "spark.buffer.pageSize": "2m",
 }
 
 JOBS_AT_ONCE = 8

@@ -1,9 +1,14 @@
 """Listings and small text files on any file system that Spark can reach."""
 
 import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from cardsignal.session import shared_folder
+
 
 class Files:
     """The Hadoop file system that holds ``folder``: local disk, HDFS or an object store."""
@@ -13,6 +18,17 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    @contextmanager
+    def scratch_folder(cls, spark: SparkSession) -> Iterator[str]:
+        """A new folder inside the cluster's shared one, removed when the ``with`` block ends."""
+        folder = f"{shared_folder(spark)}/scratch-{uuid4().hex}"
+        files = cls(spark, folder)
+        try:
+            yield folder
+        finally:
+            files._system.delete(files._path(folder), True)
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))

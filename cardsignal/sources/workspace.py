@@ -69,6 +69,10 @@ class Commit:
         schema = rows.schema.jsonValue()
         self.tables[table] = {"csv": csv, "bytes": self._size(table), "schema": schema}
 
+    def adopt(self, name: str) -> None:
+        """Have ``is_intact`` also watch over a folder that another writer filled at ``path``."""
+        self.tables[name] = {"bytes": self._size(name)}
+
     def is_intact(self) -> bool:
         """Whether every table still has all the bytes with which it was written."""
         return all(self._size(name) == table["bytes"] for name, table in self.tables.items())

@@ -14,6 +14,19 @@ def auc(labels, scores) -> float:
     return float((np.sign(margins).mean() + 1) / 2)
 
 
+def ndcg(labels, scores, groups: int, depth: int = 5) -> float:
+    """The mean over consecutive groups of cards, which are given in the order of their ids."""
+    results = []
+    for members in np.array_split(np.arange(len(labels)), groups):
+        gains, ranks = np.asarray(labels)[members], -np.asarray(scores)[members]
+        found, ideal = (
+            sum(gain / np.log2(place + 2) for place, gain in enumerate(ordered[:depth]))
+            for ordered in (gains[np.argsort(ranks, kind="stable")], np.sort(gains)[::-1])
+        )
+        results.append(found / ideal if ideal else 1.0)
+    return float(np.mean(results))
+
+
 def ridge(inputs, target, alpha: float) -> tuple[np.ndarray, float]:
     """Least squares on the rows, extended by one row per weight for its penalty."""
     inputs = np.asarray(inputs)

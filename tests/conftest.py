@@ -4,8 +4,10 @@ import os
 
 import pytest
 
+from cardsignal.features import partials
 from cardsignal.operators import joins
 from cardsignal.session import build_session
+from cardsignal.sources import buckets
 from tests import made_up
 
 # As on a cluster with large tables: nothing is broadcast unasked, and ranges are not merged into
@@ -41,6 +43,8 @@ def strained_spark(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "HOT_KEYS", 2)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
+    monkeypatch.setattr(partials, "HEAVY_PURCHASES", 100)
+    monkeypatch.setattr(buckets, "FILE_ROWS", 40)
     earlier = {name: spark.conf.get(name) for name in STRAINED_SETTINGS}
     for name, value in STRAINED_SETTINGS.items():
         spark.conf.set(name, value)

@@ -8,7 +8,7 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from cardsignal.schemas import TABLES, TRANSACTION
+from cardsignal.schemas import PURCHASE_TABLES, TABLES, TRANSACTION
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -27,14 +27,15 @@ GOOD_LINE = "Y,C_1,7,N,1,B,30,M_1,-2,-0.7,2017-12-01 10:00:00,3.0,4,5"
 
 def write_file(path: Path, name: str, rows: list[dict]) -> None:
     """Write rows as one Parquet file in the schema of the named table."""
-    schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in TABLES[name].items()})
+    columns = TABLES[name.removeprefix("later_")]
+    schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in columns.items()})
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write a data folder in which the tables that are not given are empty."""
-    for name in TABLES:
+    for name in [*TABLES, *(f"later_{name}" for name in (*PURCHASE_TABLES, "test_cards"))]:
         write_file(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
@@ -154,6 +155,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             for name in names
             for fold in random.sample(range(5), random.randint(1, 5))
         ],
+        "later_historical_transactions": _purchases(random, ids[:30], range(-18, 1), 300)
+        + [purchase("novel", "2019-01-01", 0, category_1="?", category_2=77.0, category_3="Z")],
+        "later_new_merchant_transactions": _purchases(random, ids[20:40], range(1, 6), 60),
+        "later_test_cards": [_card(random, card_id, [1, 2, 6]) for card_id in [*ids[:45], "novel"]],
     }
 
 

@@ -5,12 +5,15 @@ import re
 import pytest
 
 from cardsignal.features import dates, matrix, recurring
+from cardsignal.features.partials import Partials, singly
+from cardsignal.operators.small import small_frame
 from cardsignal.operators.snapshots import (
     ALL_SHIFTS,
     MODEL_SHIFTS,
     PAIR,
     known_among,
     new_merchant_purchases,
+    without_known_pairs,
 )
 from cardsignal.plans import audits, cards, matrices, profiles, replay, runs, stacking, timing
 from cardsignal.sources.buckets import bucketed
@@ -52,39 +55,57 @@ def test_jobs_stay_in_the_jvm_and_form_no_cross_product(tables, job):
     assert not NEVER.search(plan_of(job(tables.spark, tables.folder)))
 
 
-@pytest.mark.parametrize("features", [matrix.transaction_features, dates.date_features])
+@pytest.mark.parametrize("features", [matrix.purchase_profiles, dates.date_features])
 def test_no_purchase_is_shuffled_before_it_is_aggregated(tables, features):
-    plan = plan_of(features(tables.log))
+    plan = plan_of(features(Partials.of(tables.log)))
     assert not NEVER.search(plan)
     steps = re.findall(r"Exchange|Aggregate|FileScan", plan)
     assert ("Exchange", "FileScan") not in zip(steps, steps[1:])
 
 
-def test_five_shifts_scan_the_history_no_more_often_than_one(tables, monkeypatch):
+def test_one_shift_or_five_scan_the_history_at_most_three_times(tables, workspace, monkeypatch):
     write, plans = Commit.write, []
 
     def watched(commit, rows, *table, **options):
-        plans.append(plan_of(rows))
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
         write(commit, rows, *table, **options)
 
-    def scans(shifts):
+    def scans(shifts, workspace=None):
         plans.clear()
-        matrices.shifted_feature_matrices(tables.spark, tables.folder, shifts=shifts)
+        matrices.shifted_feature_matrices(tables.spark, tables.folder, workspace, shifts=shifts)
         assert not any("InMemoryRelation" in plan for plan in plans)
-        # The scan in the origin's subquery is printed twice: as planned, and as run.
-        return len(re.findall("FileScan.*historical_transactions", "\n".join(plans))) - 1
+        return len(re.findall("FileScan.*historical_transactions", "\n".join(plans)))
 
     monkeypatch.setattr(Commit, "write", watched)
-    assert scans(MODEL_SHIFTS) == scans([-1]) == 9
+    assert scans(MODEL_SHIFTS) == 3
+    assert (scans([0], workspace), scans([-1], workspace)) == (2, 1)
 
 
 def test_known_pairs_in_buckets_are_neither_shuffled_nor_sorted(tables):
     pairs = tables.log.select(*PAIR).distinct()
     with bucketed(Workspace(tables.spark).entry("pairs"), pairs, PAIR) as known:
-        plan = plan_of(known_among(pairs, known))
+        plan = plan_of(known_among(pairs, known.near(pairs)))
     assert plan.count("Exchange") == 1 and "Sort" not in plan and "Bucketed: true" in plan
 
 
+def test_a_small_batch_reads_a_small_share_of_the_known_pairs(tables):
+    def rows_scanned(rows):
+        rows.collect()
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    pairs = tables.log.select(*PAIR).distinct()
+    listed = sorted(map(tuple, pairs.collect()))
+    unknown = [(listed[500][0], "a new shop"), ("", ""), ("~", "~")]
+    probes = [listed[0], listed[700], listed[700], listed[-1], *unknown]
+    batch = small_frame(tables.spark, probes, "card_id string, merchant_id string")
+    with bucketed(Workspace(tables.spark).entry("pairs"), pairs, PAIR) as known:
+        assert rows_scanned(known.rows) == len(listed) > 10 * rows_scanned(known.near(batch))
+        assert sorted(without_known_pairs(batch, known.near(batch)).collect()) == sorted(unknown)
+        assert known.near(pairs).count() == len(listed)
+        assert known.near(batch.limit(0)).isEmpty()
+
+
 def test_the_merchant_profile_is_computed_once_for_its_two_uses(tables):
     assert plan_of(profiles.favourite_merchants(tables.spark, tables.folder)).count("FileScan") == 2
 
@@ -98,7 +119,7 @@ def test_a_family_reads_only_its_columns_and_shuffles_once(tables):
 
 
 def test_recurring_amounts_are_cut_to_the_top_before_their_shuffle(tables):
-    plan = plan_of(recurring.recurring_amounts(tables.log))
+    plan = plan_of(recurring.recurring_amounts(singly(tables.log)))
     assert re.search(r"Exchange hashpartitioning\(card_id.*\n.*WindowGroupLimit .*3, Partial", plan)
     assert "GreaterThan(month_lag,-8)" in plan and "new_merchant" not in plan
 

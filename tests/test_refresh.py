@@ -1,6 +1,8 @@
 """A matrix refreshed with late files equals one built from the enlarged tables."""
 
+import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -8,10 +10,12 @@ from cardsignal.features.refresh import KNOWN_MERCHANT, RefreshedMatrix
 from cardsignal.features.store import FeatureStore
 from cardsignal.plans import matrices, matrices_sql
 from cardsignal.schemas import TRANSACTION
+from cardsignal.sources.bucket_folders import BucketFolders
 from cardsignal.sources.files import Files
+from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
 from tests.comparison import assert_matches_sql, assert_same_table
-from tests.made_up import awkward_tables, delivery, purchase, write_tables
+from tests.made_up import awkward_tables, card, delivery, purchase, write_tables
 
 # Made-up deliveries. Each purchase stands with the table that it joins, or the reason why not.
 HISTORY, NEW = "historical_transactions", "new_merchant_transactions"
@@ -84,3 +88,46 @@ def test_another_order_a_stop_and_a_file_offered_twice(strained_spark, data, ass
     assert_same_table(refreshed.read().toArrow(), before)
     refreshed.merge(lines)
     assert_rebuilt(refreshed.read())
+
+
+def test_a_batch_reads_and_rewrites_only_its_cards_buckets(spark, tmp_path, monkeypatch):
+    # The three lines change the card's favourite, and so a feature of cards in other buckets.
+    late = [purchase("C_0", "2018-01-09", merchant_id="M_1")] * 3
+    cards = [card(f"C_{n}") for n in range(60)]
+    given = [purchase(f"C_{n}", "2018-01-01", merchant_id=f"M_{n % 7}") for n in range(58)]
+    lines = delivery("small", list(map(as_line, late)))
+    tables = {"train_cards": cards, "transaction_lines": lines}
+    data = write_tables(tmp_path / "given", historical_transactions=given, **tables)
+    enlarged = write_tables(tmp_path / "enlarged", historical_transactions=given + late, **tables)
+
+    store = FeatureStore(spark, data, str(tmp_path / "workspace"))
+    refreshed, delivered = RefreshedMatrix(store, 16), store.tables.read("transaction_lines")
+    refreshed.merge(delivered.limit(0))
+    read, opened = BucketFolders.read, set()
+
+    def watched(state, table, *buckets):
+        rows = read(state, table, *buckets)
+        opened.update((table, re.search(r"bucket=\d+", path)[0]) for path in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(BucketFolders, "read", watched)
+    monkeypatch.delattr(Tables, "read")
+    RefreshedMatrix(FeatureStore(spark, data, store.workspace.root)).merge(delivered)
+
+    first, idle, merged = (
+        {(folder.parent.name, folder.name) for folder in commit.glob("*/bucket=*")}
+        for commit in sorted(Path(store.workspace.root).glob("refreshed_matrix/*/*"))
+    )
+    assert len({bucket for _, bucket in first}) == 16 and not idle
+    assert len({bucket for table, bucket in opened | merged if table != "fans"}) == 1
+    assert 1 <= len({bucket for table, bucket in opened | merged if table == "fans"}) <= 2
+    matrix = refreshed.read().drop("late_purchases")
+    assert_matches_sql(matrix, matrices_sql.FEATURE_MATRIX, enlarged)
+
+
+def test_lines_whose_sum_exceeds_64_bits_are_merged(spark, tmp_path):
+    lines = delivery("large", [as_line(purchase("A", "2018-01-01", amount=9.9e15))] * 10)
+    data = write_tables(tmp_path, train_cards=[card("A")], transaction_lines=lines)
+    (row,) = matrices.refresh_feature_matrix(spark, data, batches=1).collect()
+    assert row.late_purchases == 10
+    assert row.amount_profile[:3] == pytest.approx([10, 9.9e16, 9.9e15])

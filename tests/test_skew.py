@@ -6,6 +6,8 @@ from random import Random
 import pytest
 
 from cardsignal.features import dates, matrix, merchants
+from cardsignal.features.partials import Partials, singly
+from cardsignal.features.store import FeatureStore
 from cardsignal.operators.snapshots import (
     ALL_SHIFTS,
     MODEL_SHIFTS,
@@ -29,8 +31,10 @@ HOT_FIELDS = {
 }
 
 PLANS = {
-    "transaction_features": lambda tables: matrix.transaction_features(tables.log),
-    "date_features": lambda tables: dates.date_features(tables.log),
+    "transaction_features": lambda tables: matrix.transaction_features(Partials.of(tables.log)),
+    "date_features": lambda tables: dates.date_features(Partials.of(tables.log)),
+    "stored_profiles": lambda tables: matrix.purchase_profiles(stored_partials(tables)),
+    "stored_rhythms": lambda tables: dates.date_features(stored_partials(tables)),
     "replay": lambda tables: new_merchant_purchases(tables.log, ALL_SHIFTS),
     "contrast": lambda tables: replay.shifted_spend_contrast(tables.spark, tables.folder),
     "audit": lambda tables: audits.segment_rule_audit(tables.spark, tables.folder),
@@ -54,6 +58,10 @@ def skewed_data(request, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("skewed"), historical_transactions=rows)
 
 
+def stored_partials(tables):
+    return FeatureStore(tables.spark, tables.folder, f"{tables.folder}/workspace").partials()
+
+
 def shuffle_sizes(step):
     """The bytes per partition of every shuffle under a step of an executed plan."""
     if step.nodeName() == "ShuffleQueryStage" and step.mapStats().isDefined():
@@ -89,5 +97,6 @@ def test_five_shifts_share_the_shuffle_of_their_visits(strained_spark, sample_da
         plan = profile._jdf.queryExecution().executedPlan().executedPlan()
         return max(map(sum, shuffle_sizes(plan)))
 
-    shifted = snapshots(timeline(Tables(strained_spark, sample_data).log, None), MODEL_SHIFTS)
+    purchases = singly(Tables(strained_spark, sample_data).log)
+    shifted = snapshots(timeline(purchases, None), MODEL_SHIFTS)
     assert largest_shuffle(shifted) < 0.5 * largest_shuffle(shifted.withMetadata("shift", {}))

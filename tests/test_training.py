@@ -3,6 +3,7 @@
 import inspect
 import math
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -14,9 +15,10 @@ from cardsignal.features.matrix import FEATURE_NAMES
 from cardsignal.models.ensemble import FoldEnsemble
 from cardsignal.models.learners import Boosting
 from cardsignal.models.presets import preset
+from cardsignal.models.saved_ensemble import SavedEnsemble
 from cardsignal.models.stack import BASE_MODELS
 from cardsignal.models.tuning import with_tuned_settings
-from cardsignal.plans import cards, ensemble, runs, scoring, selection, stacking, training
+from cardsignal.plans import cards, ensemble, matrices, runs, scoring, selection, stacking, training
 from cardsignal.sources.predictions import PredictionStore
 from cardsignal.sources.tables import Tables
 from cardsignal.sources.workspace import Workspace
@@ -394,3 +396,128 @@ def test_shift_ensemble_stacks_thirteen_models_and_resumes(run, held_out, monkey
     assert result.prediction.values == pytest.approx(result[inputs].values @ weights + intercept)
     assert len({math.fsum(result[name]) for name in inputs}) == 13
     assert relative_rmse(train) < 0.98
+
+
+def test_training_curves_match_the_predictions_of_both_sides(run, shared, train_cards):
+    result = run(selection.outlier_training_curves)
+    assert len(result) == 2 * 5 * len(train_cards)
+    store = PredictionStore(shared)
+    logged = store.table("validation_curves").toPandas().sort_values("boost_round")
+    aucs = {}
+    for key, rows in result.sort_values("card_id").groupby(["task", "side", "fold"]):
+        (task, side, fold), first = key, rows.iloc[0]
+        aucs[key] = metric = brute_force.auc(rows.outlier, rows.prediction)
+        if task == "rank":
+            metric = brute_force.ndcg(rows.outlier, rows.prediction, 40 if side == "train" else 10)
+        assert first.scores[first.best_round - 1] == pytest.approx(metric)
+        assert len(first.scores) == min(first.best_round + first.patience, first.max_rounds)
+        assert rows.scores.notna().sum() == 1
+
+        own = tags(task, "boost_a_stopped")
+        (run_id,) = [run.run_id for run in store.latest_runs() if run.tags == tuple(own.values())]
+        curve = logged[(logged.run_id == run_id) & (logged.fold == fold)]
+        assert curve[f"{side}_score"].tolist() == list(first.scores)
+        assert report(shared, **own)[f"best_{side}_scores"][fold] == pytest.approx(metric)
+    means = pd.Series(aucs).groupby(level=[0, 1]).mean()
+    assert means["classification", "train"] > max(means["classification", "valid"], 0.7)
+    assert means["rank", "train"] > 0.65
+
+
+def test_the_nodes_of_a_saved_run_predict_and_count_like_a_walk(run, shared, monkeypatch):
+    nodes = run(selection.saved_model_split_counts, dataset="opened", model="boost_b")
+    own = tags(model="boost_b", dataset="opened")
+    children = {(n.fold, n.tree, n.parent, n.is_left): n for n in nodes.itertuples()}
+    roots = list(nodes[nodes.parent.isna()].itertuples())
+
+    def leaf_value(node, card):
+        if pd.isna(node.feature):
+            return node.leaf_value
+        value = card[node.feature]
+        is_left = node.missing_left if pd.isna(value) else value <= node.threshold
+        return leaf_value(children[node.fold, node.tree, node.node, is_left], card)
+
+    features = run(matrices.named_feature_matrix).query("is_train")
+    cards = stored_run(shared, **own).query("is_train").merge(features, on="card_id")
+    for fold, held_out in cards.groupby("fold"):
+        others = cards[cards.fold != fold]
+        for k in (1, 2, 3):
+            rates = (others.target < -33).groupby(others[f"feature_{k}"]).mean()
+            held_out[f"outlier_rate_{k}"] = held_out[f"feature_{k}"].map(rates)
+        for card in held_out.to_dict("records"):
+            total = sum(leaf_value(root, card) for root in roots if root.fold == fold)
+            assert total == pytest.approx(card["prediction"])
+
+    assert sorted((n.fold, n.tree) for n in roots) == list(product(range(5), range(1, 9)))
+    splits = nodes.dropna(subset="feature")
+    assert (splits.splits == splits.groupby(["fold", "feature"]).node.transform("size")).all()
+    table = exported(shared.entry("split_counts", **own)).set_index("feature")
+    means = (splits.feature.value_counts() / 5).reindex(sorted(FEATURE_NAMES), fill_value=0)
+    ranks = means.rank(method="first", ascending=False)
+    assert table.mean_importance.to_dict() == pytest.approx(means.to_dict())
+    assert (splits.importance_rank == splits.feature.map(ranks)).all()
+    assert splits.mean_splits.values == pytest.approx(splits.feature.map(means).values)
+    reported = shared.entry("reports/split_counts", **own).latest().notes
+    assert list(reported["top_features"]) == list(ranks.nsmallest(20).index)
+
+    monkeypatch.delattr(FoldEnsemble, "fit")
+    monkeypatch.delattr(Tables, "read")
+    again = run(selection.saved_model_split_counts, dataset="opened", model="boost_b")
+    assert len(again) == len(nodes)
+
+
+def test_deep_forests_are_cut_to_their_best_size(run, held_out, shared):
+    result = run(selection.tuned_deep_forest)
+    train = held_out(result, "prediction").sort_values("card_id")
+    first = train.iloc[0]
+    assert result.size_rmse.notna().sum() == 1 and len(first.size_rmse) == first.max_trees
+    assert first.best_trees == np.argmin(first.size_rmse) + 1
+    fold_rmses = [brute_force.rmse(f.target, f.prediction) for _, f in train.groupby("fold")]
+    assert np.mean(fold_rmses) == pytest.approx(min(first.size_rmse))
+    assert first.mean_leaves > len(train) / 4 and relative_rmse(train) < 0.98
+    assert len(report(shared, model="deep_forest_tuned")["importances"]) == len(FEATURE_NAMES)
+
+    scored = run(scoring.score_with_saved_models, prefix="", model="deep_forest_tuned")
+    expected = result[~result.is_train].set_index("card_id").prediction.to_dict()
+    assert dict(zip(scored.card_id, scored.prediction)) == pytest.approx(expected)
+
+
+def test_a_classifying_forest_grows_to_full_depth(run, held_out):
+    train = held_out(run(training.forest_outlier_classifier, model="deep_forest"), "probability")
+    assert train.probability.between(0, 1).all()
+    assert brute_force.auc(train.outlier, train.probability) > 0.7
+
+
+def test_later_cards_are_scored_by_the_saved_ensemble_alone(run, shared, sample_data, monkeypatch):
+    result = run(scoring.score_with_saved_ensemble, dataset="kept").set_index("card_id")
+    later_cards = pd.read_parquet(f"{sample_data}/later_test_cards.parquet").card_id
+    history = pd.read_parquet(f"{sample_data}/later_historical_transactions.parquet")
+    history = history[history.card_id.isin(later_cards)]
+    assert sorted(result.index) == sorted(later_cards)
+    for back in range(1, 5):
+        counts = history[history.month_lag <= -back].card_id.value_counts()
+        assert result.his_count.str[back].dropna().to_dict() == counts.to_dict()
+    blend = (np.stack(result.base_predictions) * np.stack(result.weights)).sum(axis=1)
+    assert result.prediction.values == pytest.approx(blend + result.intercept.values)
+    means = result.prediction.groupby(history.groupby("card_id").month_lag.max() < 0).mean()
+    assert means[True] < means[False] - 1
+    written = exported(shared.entry("later_predictions", model="ridge_stack", dataset="kept"))
+    assert written.set_index("card_id").target.to_dict() == pytest.approx(dict(result.prediction))
+
+    # Training one of its runs again leaves the saved ensemble as it is.
+    run(training.train_loyalty_model, dataset="kept", rounds=1)
+    read = Tables.read
+
+    def first_test_set_as_later(tables, name):
+        assert tables.prefix == "later_"
+        return read(Tables(tables.spark, tables.folder), name)
+
+    monkeypatch.setattr(Tables, "read", first_test_set_as_later)
+    monkeypatch.delattr(FoldEnsemble, "fit")
+    again = run(scoring.score_with_saved_ensemble, dataset="kept").set_index("card_id")
+    meta = shared.entry("meta_matrix", dataset="kept").latest().read().where("NOT is_train")
+    original = meta.toPandas().set_index("card_id").loc[again.index, list(BASE_MODELS)]
+    assert np.stack(again.base_predictions) == pytest.approx(original.values)
+
+    models = Path(SavedEnsemble.load(shared, "kept").runs["boost_b_lag_3"].folder)
+    next(models.glob("fold_2/stages/*/data/*.parquet")).write_bytes(b"")
+    assert SavedEnsemble.load(shared, "kept") is None

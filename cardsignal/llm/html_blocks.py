@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 from html import unescape
+from itertools import batched
+from typing import NamedTuple
 
 # A block is page furniture, of unknown purpose, labelled like content, or inside a marked main part
 # or article.
@@ -19,19 +21,34 @@ _MARKUP = re.compile(
 _LABELS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\shidden(?=\s*(?:=|/?$|[\w-]+=))|display\s*:\s*none""", re.IGNORECASE)
 
-# Words in a class, id or role that mark an element as furniture.
-_FURNITURE_LABEL = re.compile(
-    r"""(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)
-    (?:ad|advert|advertisement|banner|breadcrumb|comment|complementary|consent|contentinfo|cookie
-      |footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo
-      |related|share|sidebar|social|sponsor|sponsored|subscribe|widget)s?(?![a-z])""",
-    re.IGNORECASE | re.VERBOSE,
+# Words in a class, id or role that mark furniture. Those of the first kind never wrap an article.
+_INTRUSIONS = "ad|advert|advertisement|comment|sponsor|sponsored"
+_FURNISHINGS = f"""{_INTRUSIONS}|banner|breadcrumb|complementary|consent|contentinfo|cookie|footer
+    |masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related
+    |share|sidebar|social|subscribe|widget"""
+
+# Words that only say where such an element is, or what it is made of.
+_QUALIFIERS = """area|article|bar|block|body|bottom|box|button|container|form|item|left|link|list
+    |main|page|post|reader|right|section|site|slot|thread|top|user|wrap|wrapper|[0-9]+"""
+
+
+def _label_of_only(words: str) -> re.Pattern:
+    """Finds a label that has one of the words, and nothing but qualifiers and furniture besides."""
+    part = f"(?:{_FURNISHINGS}|{_QUALIFIERS})s?(?![a-z0-9])"
+    wanted = rf"(?=[\w-]*?(?<![a-z])(?:{words})s?(?![a-z]))"
+    return re.compile(rf"(?<![\w-]){wanted}{part}(?:[_-]+{part})*+(?![\w-])", re.VERBOSE)
+
+
+_INTRUSION_LABEL, _FURNITURE_LABEL = map(_label_of_only, (_INTRUSIONS, _FURNISHINGS))
+_FURNITURE_WORD = re.compile(
+    rf"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)(?:{_FURNISHINGS})s?(?![a-z])",
+    re.VERBOSE,
 )
 
 # Words in a class, id or role that suggest content.
 _CONTENT_LABEL = re.compile(r"(?<![a-z])(?:article|content|entry|main|post|story)(?![a-z])")
 
-_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -40,17 +57,33 @@ _BLOCK_TAGS = frozenset(
 )
 _ENDED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 
+_SENTENCE_END = re.compile(r"""[.!?。]["'”’)]*$""")
+
+
+class _Place(NamedTuple):
+    """What the elements around a text say about it.
+
+    ``suspects`` numbers those since the last mark of content that look like furniture, but may wrap
+    the article. An ``article`` that is itself among suspects ``is_shaded``.
+    """
+
+    zone: int = UNMARKED
+    suspects: tuple[int, ...] = ()
+    in_main: bool = False
+    article: int = 0
+    is_shaded: bool = False
+
 
 def read_blocks(html: str) -> list[tuple[int, str]]:
     """The zone and the text of every block, in page order. Broken markup is tolerated.
 
     Character references are decoded, and white space becomes single spaces. Where a page marks its
-    article or main part, everything outside counts as furniture. Mere labels have that effect only
-    if they take in most of the text.
+    article or main part, everything outside counts as furniture. Where it does not, neither a
+    form nor a word of layout in a class can take away the page's longest block.
     """
-    stack = [("", UNMARKED)]
+    stack = [("", _Place())]
     depth: Counter[str] = Counter()
-    blocks: list[tuple[int, list[str]]] = []
+    blocks: list[tuple[_Place, list[str]]] = []
     is_new_block = True
 
     def close(name: str) -> None:
@@ -59,11 +92,11 @@ def read_blocks(html: str) -> list[tuple[int, str]]:
             depth[stack.pop()[0]] -= 1
 
     parts = _MARKUP.split(html) + [None] * _MARKUP.groups
-    for text, _, slash, name, attributes in zip(*[iter(parts)] * 5, strict=True):
+    for number, (text, _, slash, name, attributes) in enumerate(batched(parts, 5), start=1):
         if text:
-            zone = stack[-1][1]
-            if is_new_block or blocks[-1][0] != zone:
-                blocks.append((zone, []))
+            place = stack[-1][1]
+            if is_new_block or blocks[-1][0] != place:
+                blocks.append((place, []))
             blocks[-1][1].append(unescape(text))
             is_new_block = False
         if not name:
@@ -80,30 +113,70 @@ def read_blocks(html: str) -> list[tuple[int, str]]:
         elif name in _BLOCK_TAGS or not attributes.endswith("/"):
             if name == stack[-1][0] and name in _ENDED_BY_SIBLING:
                 close(name)
-            stack.append((name, _zone(name, attributes, stack[-1][1])))
+            stack.append((name, _enter(name, attributes, stack[-1][1], number)))
             depth[name] += 1
 
-    texts = [(zone, text) for zone, pieces in blocks if (text := " ".join("".join(pieces).split()))]
-    sizes = Counter({UNMARKED: 0})
-    for zone, text in texts:
-        sizes[zone] += len(text)
-    innermost = max(sizes)
-    if innermost == LABELLED and sizes[LABELLED] < sizes[UNMARKED]:
-        return [(min(zone, UNMARKED), text) for zone, text in texts]
-    return [(zone if zone == innermost else FURNITURE, text) for zone, text in texts]
+    texts = [(at, text) for at, pieces in blocks if (text := " ".join("".join(pieces).split()))]
+    shown = [(place, text) for place, text in texts if place.zone != FURNITURE]
+    shown = [(place, text) for place, text in shown if place.in_main] or shown
+    content = set(_article_blocks(shown) or _other_content(shown, "article" in depth))
+    return [(place.zone if (place, text) in content else FURNITURE, text) for place, text in texts]
 
 
-def _zone(name: str, attributes: str, outer: int) -> int:
+def _enter(name: str, attributes: str, outer: _Place, number: int) -> _Place:
+    """The place inside an element."""
     if name in ("html", "body"):
         return outer
     if name == "main":
-        return max(outer, MAIN)
-    if outer == FURNITURE or name in _FURNITURE_TAGS or (name == "header" and outer == UNMARKED):
-        return FURNITURE
+        return _Place(max(outer.zone, MAIN), in_main=True, article=outer.article)
+    is_site_header = name == "header" and outer.zone in (UNMARKED, MAIN)
+    if outer.zone == FURNITURE or name in _FURNITURE_TAGS or is_site_header:
+        return _Place(FURNITURE)
+
+    is_suspect = name == "form"
     if attributes:
-        labels = " ".join(_LABELS.findall(attributes))
-        if _HIDDEN.search(attributes) or _FURNITURE_LABEL.search(labels):
-            return FURNITURE
-        if _CONTENT_LABEL.search(labels):
-            outer = max(outer, LABELLED)
-    return ARTICLE if name == "article" else outer
+        labels = " ".join(_LABELS.findall(attributes)).lower()
+        if _HIDDEN.search(attributes) or _INTRUSION_LABEL.search(labels):
+            return _Place(FURNITURE)
+        # In marked content, a furniture word among others is a topic, as in "market-share".
+        is_marked = outer.zone >= MAIN or name == "article"
+        is_suspect |= bool((_FURNITURE_LABEL if is_marked else _FURNITURE_WORD).search(labels))
+        if outer.zone == UNMARKED and _CONTENT_LABEL.search(labels):
+            outer = outer._replace(zone=LABELLED)
+    if name == "article":
+        is_shaded = is_suspect or outer.is_shaded or bool(outer.suspects)
+        return _Place(ARTICLE, (), outer.in_main, number, is_shaded)
+    return outer._replace(suspects=(*outer.suspects, number)) if is_suspect else outer
+
+
+def _article_blocks(shown: list[tuple[_Place, str]]) -> list[tuple[_Place, str]]:
+    """The blocks of the articles that are shaded, or not, like the longest one.
+
+    There are none if that is a mere teaser: shorter than a single block of the main part.
+    """
+    clear = [(place, text) for place, text in shown if not place.suspects]
+    sizes = Counter()
+    for place, text in clear:
+        if place.zone == ARTICLE:
+            sizes[place] += len(text)
+    longest = max(sizes, key=lambda place: (sizes[place], not place.is_shaded), default=None)
+    if not longest or any(at.zone == MAIN and len(text) > sizes[longest] for at, text in clear):
+        return []
+    return [(at, text) for at, text in clear if at in sizes and at.is_shaded == longest.is_shaded]
+
+
+def _other_content(shown: list[tuple[_Place, str]], has_article: bool) -> list[tuple[_Place, str]]:
+    """The content outside articles. Suspects that hold the longest block are only wrappers.
+
+    Beside labelled content, an unlabelled block stays if it ends like a sentence or outdoes it.
+    """
+    rest = [(place, text) for place, text in shown if place.zone != ARTICLE]
+    longest, _ = max(rest, key=lambda b: (len(b[1]), -len(b[0].suspects)), default=(_Place(), ""))
+    wrappers = set(longest.suspects if longest.in_main or not has_article else ())
+    clear = [(place, text) for place, text in rest if wrappers.issuperset(place.suspects)]
+    labelled = max((len(text) for place, text in clear if place.zone == LABELLED), default=0)
+    return [
+        (place, text)
+        for place, text in clear
+        if place.zone != UNMARKED or len(text) > labelled or _SENTENCE_END.search(text)
+    ]

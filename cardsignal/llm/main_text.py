@@ -21,14 +21,17 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsignal.llm.batches import chunks
-from cardsignal.llm.html_blocks import FURNITURE, UNMARKED, read_blocks
+from cardsignal.llm.batches import chunks, offsets_of
+from cardsignal.llm.html_blocks import FURNITURE, MAIN, UNMARKED, read_blocks
 from cardsignal.llm.skew import deal, every_part, parts_of
 from cardsignal.llm.token_streams import EDGE_TOKENS, PASSAGE, TokenStream, pack_page
 from cardsignal.operators.joins import join_lookup
 
 SHARD_PAGES = 512
 
+# A block with so many words of its own is prose.
+PROSE_WORDS = 16
+
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 PACKED = "page_id long, url string, host string, stream binary, zones binary"
 TALLY = "host string, shards int, passage long, pages long"
@@ -50,9 +53,10 @@ class Spread:
 class Boilerplate:
     """When repeated text is boilerplate.
 
-    On a page that does not mark its article, a ``common`` passage is. Inside a marked article only
-    a ``site_wide`` one is, since articles do quote each other. A block goes whole once
-    ``block_share`` of its words are covered. With ``use_markup`` off, repetition alone decides.
+    A ``site_wide`` passage is, wherever it stands. Articles do quote each other, so one that is
+    only ``common`` takes nothing but whole blocks, before or after the prose of a page that does
+    not mark its article. A block goes whole once ``block_share`` of its words are covered. With
+    ``use_markup`` off, repetition alone decides.
     """
 
     common: Spread = Spread(pages=2, share=0.05)
@@ -165,28 +169,43 @@ def _kept_words(
     """Apply to each page the strongest removal that leaves enough for it not to be a copy.
 
     Common passages must leave a tenth of an unmarked page. Site-wide ones must leave something of
-    an unmarked page, and half of a marked article.
+    an unmarked page, and half of a marked article. Exactly that much is enough.
     """
     zone = stream.zones[stream.block]
     eligible = stream.is_word & (zone != FURNITURE)
     words = stream.per_row(eligible)
-    is_unmarked = stream.per_row(zone == UNMARKED) > 0
+    is_unmarked = stream.per_row(eligible & (zone < MAIN)) > 0
+    lenient = eligible & ~_covered_blocks(stream, site_wide, rules) & ~_long_runs(site_wide)
+    unique = lenient & ~_covered_blocks(stream, common, rules)
+    strict = unique | (lenient & _amid_prose(stream, unique))
     kept = eligible
-    for covered, least_left in (
-        (site_wide, np.where(is_unmarked, 1, words / 2)),
-        (common, np.where(is_unmarked, words / 10, np.inf)),
+    for left, least in (
+        (lenient, np.where(is_unmarked, 1, words / 2)),
+        (strict, np.where(is_unmarked, words / 10, np.inf)),
     ):
-        unique = eligible & ~_boilerplate(stream, covered, rules.block_share)
-        kept = np.where((stream.per_row(unique) >= least_left)[stream.row], unique, kept)
+        kept = np.where((stream.per_row(left) >= least)[stream.row], left, kept)
     return kept
 
 
-def _boilerplate(stream: TokenStream, covered: np.ndarray, block_share: float) -> np.ndarray:
-    """The words of blocks that are mostly covered, and of long covered runs inside other blocks."""
+def _covered_blocks(stream: TokenStream, covered: np.ndarray, rules: Boilerplate) -> np.ndarray:
+    """The tokens of the blocks that are mostly covered."""
     words = np.bincount(stream.block) - EDGE_TOKENS
-    mostly = np.bincount(stream.block[covered], minlength=len(words)) >= block_share * words
+    in_block = np.bincount(stream.block[covered], minlength=len(words))
+    return (in_block >= rules.block_share * words)[stream.block]
+
+
+def _long_runs(covered: np.ndarray) -> np.ndarray:
+    """The covered words that stand in runs of a passage's length or more."""
     places = np.flatnonzero(covered)
     run = np.cumsum(np.diff(places, prepend=-2) > 1)
-    marked = mostly[stream.block]
+    marked = np.zeros_like(covered)
     marked[places[np.bincount(run)[run] >= PASSAGE]] = True
     return marked
+
+
+def _amid_prose(stream: TokenStream, unique: np.ndarray) -> np.ndarray:
+    """The tokens that have prose of ``unique`` words both before and after them on their page."""
+    own_words = np.bincount(stream.block[unique], minlength=len(stream.zones))
+    prose = unique & (own_words >= PROSE_WORDS)[stream.block]
+    so_far, borders = np.cumsum(prose), offsets_of(stream.per_row(prose))
+    return (borders[stream.row] < so_far) & (so_far < borders[stream.row + 1])

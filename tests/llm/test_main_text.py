@@ -42,6 +42,17 @@ def texts_of(pages, **rules):
         ('<div>Home</div><div class="post-body">a long story</div>', "a long story"),
         ('<div class="card-content">hi</div><div>a long story</div>', "hi a long story"),
         ("a<!-- never closed <p>b", "a"),
+        ('<div class="layout sidebar-right"><article>a</article><p>long links</div>', "a"),
+        ('<article class="post comments-open">a<p class="comment">a long reply</article>', "a"),
+        ("<form><p>Search<article>a<form>Sign up now</form></article></form>", "a"),
+        ("<main><p>a</p></main><article>a long teaser</article>", "a"),
+        ("<main><p>a long story</p><article>teaser</article></main>", "a long story"),
+        ('<article><section id="related-work">a</section><h2 id="market-share">b</h2>', "a b"),
+        ('<article>story<div class="related-posts">x<article>more</article></div>', "story"),
+        ("<main><header>The Daily Site</header><p>a</main>", "a"),
+        ('<div class="sidebar-left"><p>a story<div class="sidebar">links</div></div>', "a story"),
+        ('<p>It began.</p><p>Home<div class="post">a long story</div>', "It began. a long story"),
+        ('<article></article><div class="cookie-notice">We use cookies.</div>', ""),
     ],
 )
 def test_markup(page, text):
@@ -82,6 +93,30 @@ def test_articles_keep_quotes_and_copies_but_lose_site_wide_notices(table):
     assert set(found.values()) == {story(0)}
 
 
+def test_unmarked_pages_keep_a_quotation_that_they_share(table):
+    quote = story(99, 12)
+    articles = [f"{story(n)} {quote} and on<p>{quote}<p>{story(10 + n)}" for n in range(2)]
+    rows = [(n, "http://a.example", f"{MENU}<p>{text}{MENU}") for n, text in enumerate(articles)]
+    expected = {n: text.replace("<p>", " ") for n, text in enumerate(articles)}
+    assert texts_of(table(rows, PAGES)) == expected
+
+
+def test_repeated_words_equal_a_comparison_of_all_pages(table, monkeypatch):
+    monkeypatch.setattr(main_text, "SHARD_PAGES", 5)
+    random = Random(0)
+    pages = [[random.choices("abcd", k=random.randint(1, 30)) for _ in range(4)] for _ in range(20)]
+    streams = ["|||" + "|||".join(map("".join, blocks)) + "|||" for blocks in pages]
+    expected = []
+    for number, own in enumerate(streams):
+        others = " ".join(streams[:number] + streams[number + 1 :])
+        shared = [start for start in range(len(own) - 7) if own[start : start + 8] in others]
+        covered = {at for start in shared for at in range(start, start + 8) if own[at] != "|"}
+        expected.append((number, len(covered)))
+    rows = [(n, "//a.example", "<p>".join(map(" ".join, page))) for n, page in enumerate(pages)]
+    found = extract_main_text(table(rows, PAGES)).select("page_id", "repeated_words")
+    assert sorted(found.collect()) == expected
+
+
 def test_repetition_within_one_page_is_not_boilerplate(table):
     rows = [(1, "http://a.example", f"<p>{SMALL_PRINT}" * 3 + f"<p>{story(1)}")] * 2
     rows.append((2, "http://a.example", "<nav>kept</nav>"))

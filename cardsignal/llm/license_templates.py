@@ -10,7 +10,8 @@ class Template(NamedTuple):
     """One wording, inside which up to ``gap`` other words may stand.
 
     The members of a ``family`` differ in few words, so at one place only the best of them counts.
-    A whole notice has an ``opening``: those of its words that say which license is granted.
+    A whole notice has an ``opening``: those of its words that say which license is granted. In
+    a clause that ``names_others``, the other licenses are only mentioned.
     """
 
     license: str
@@ -19,6 +20,7 @@ class Template(NamedTuple):
     family: str | None = None
     gap: int = 0
     opening: "Template | None" = None
+    names_others: bool = False
 
 
 # SPDX identifier: its terms, and the names by which texts refer to it.
@@ -84,6 +86,26 @@ specific prior written permission"""
 _GNU = """free software: you can redistribute it and/or modify it under the terms of the GNU {}
 Public License as published by the Free Software Foundation, either version {} of the License"""
 
+# The grants of one version only.
+_GNU_ONLY = (
+    _GNU.replace(", either version {} of the License", "; version {}"),
+    """free software; you can redistribute it and/or modify it under the terms of the GNU {} Public
+    License version {} as published by the Free Software Foundation""",
+)
+
+# The clauses in which the full text of a license speaks of other licenses.
+_CROSS_REFERENCES = {
+    "GPL-3.0": """Use with the GNU Affero General Public License. Notwithstanding any other
+    provision of this License, you have permission to link or combine any covered work with a work
+    licensed under version 3 of the GNU Affero General Public License into a single combined work,
+    and to convey the resulting work. The terms of this License will continue to apply to the part
+    which is the covered work, but the special requirements of the GNU Affero General Public
+    License, section 13, concerning interaction through a network""",
+    "MPL-2.0": """Secondary License means either the GNU General Public License, Version 2.0, the
+    GNU Lesser General Public License, Version 2.1, the GNU Affero General Public License, Version
+    3.0, or any later versions of those licenses.""",
+}
+
 # The standard notices in full.
 _WHOLE_MIT = f"""{_MIT}, including without limitation the rights to use, copy, modify, merge,
 publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom
@@ -190,5 +212,14 @@ TEMPLATES = (
         for license, name, version in _GNU_LICENSES
         for template in _notices(license, "copyleft", _gnu_texts(name, version), "GNU")
     ),
+    *(
+        Template(license, "copyleft", wording.format(name, version), "GNU", gap=2)
+        for license, name, version in _GNU_LICENSES
+        for wording in _GNU_ONLY
+    ),
+    *(
+        Template(license, "copyleft", clause, names_others=True)
+        for license, clause in _CROSS_REFERENCES.items()
+    ),
     Template("All-Rights-Reserved", "reserved", "All rights reserved"),
 )

@@ -5,7 +5,11 @@ among the bands of all windows of all templates, and each template so retrieved
 exact share of its shingles that one stretch of the text contains. Every template gets the most
 selective bands with which a match is still missed less often than ``MISS_PROBABILITY``.
 
-A window that has no shingle of any template cannot share a minimum with one, so it is not signed.
+Shingles that no template has are left out first, which only raises a window's similarity. The rest
+fall into *passages*, split where no match could bridge the distance. Notices are copied word for
+word, so each distinct window is signed once and each distinct passage is verified once.
+
+An id in a tag such as ``License: MIT OR ISC`` is shorter than a shingle, and is read by a pattern.
 """
 
 import math
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cardsignal.llm.expressions import let
 from cardsignal.llm.license_templates import TEMPLATES, TERMS, Template
+from cardsignal.llm.skew import join_skewed
 from cardsignal.operators.joins import broadcast_if_small
 from cardsignal.operators.small import collect_small, distinct_values, small_frame
 from cardsignal.session import cut_lineage
@@ -26,7 +31,16 @@ STRIDE = 4
 HASHES = 120
 MISS_PROBABILITY = 1e-6
 
-CATALOGUE = "template int, license string, terms string, family string, gap int, grant_gap int"
+CATALOGUE = """template int, license string, terms string, family string, names_others boolean,
+    gap int, grant_gap int"""
+LABELS = ("license", "terms", "family", "names_others")
+
+WORD = r"[\p{L}\p{N}]+"
+
+# Each id of an SPDX expression in lower case: after the tag, or after an operator that follows one.
+TAG = r"licen[sc]e(?:-identifier)?:[ \t(]*+"
+OPERATOR = r"\G(?!\A)[ \t)]++(?:with [\w.-]++[ \t)]++)?(?:or|and)[ \t(]++"
+TAGGED_ID = rf"(?:{TAG}|{OPERATOR})([\p{{L}}\p{{N}}.+-]++)"
 
 
 def scan_licenses(
@@ -39,7 +53,7 @@ def scan_licenses(
     Case, punctuation and line breaks are ignored. Where matches of a family overlap, the one with
     the most shingles found, less those missing, wins: first in its opening, then in all its text.
     Ties all count. A notice gives its ``start`` and ``stop`` in words, which are runs of letters
-    and digits, counted from 0.
+    and digits, counted from 0. Licenses that a quoted license merely speaks of are ``mentioned``.
 
     A row without a match, such as one with a null or empty text, has no licenses or notices and
     null for the rest. Rows with a null or repeated id are each scanned on their own. Other columns
@@ -47,27 +61,33 @@ def scan_licenses(
     """
     catalogue = _catalogue(docs, templates, containment)
     known = distinct_values(catalogue.select(F.explode("shingles").alias("shingle")), "shingle")
+    most_missing = F.ceil((1 - containment) * F.col("size"))
+    slack = F.size("shingles") - F.col("size") + F.col("gap") + most_missing
+    bridged = catalogue.select(F.coalesce(F.max(slack), F.lit(0))).first()[0]
     scanned = cut_lineage(
         docs.select(
             F.monotonically_increasing_id().alias("serial"),
             "doc_id",
-            F.inline(F.array(let(_shingles("text"), lambda shingles: _scan(shingles, known)))),
+            let(_shingles("text"), lambda each: _passages(each, known, bridged)).alias("passages"),
+            _tagged_ids(F.col("text")).alias("tags"),
         )
     )
-    matches = (
-        _retrieve(scanned, catalogue)
-        .join(scanned.where(F.size("held") > 0).select("serial", "held"), "serial")
-        .join(F.broadcast(catalogue), "template")
-        .select("serial", "license", "terms", "family", "size", F.inline(_stretches(containment)))
-        .withColumn("containment", F.col("found") / F.col("size"))
-        .where(F.col("containment") >= containment)
+    seen = scanned.select("serial", F.inline("passages")).withColumn(
+        "passage", F.struct(F.xxhash64("held"), F.hash("held"))
+    )
+    passages = cut_lineage(seen.select("passage", "held").distinct())
+    verified = _verify(_retrieve(passages, catalogue), catalogue, containment)
+    matches = join_skewed(seen.drop("held"), verified.hint("merge"), "passage").withColumns(
+        {end: F.col(end) + F.col("offset") for end in ("start", "stop")}
     )
-    return scanned.join(_per_text(_notices(matches)), "serial", "left").select(
+    found = matches.unionByName(_tag_matches(scanned, catalogue), allowMissingColumns=True)
+    return scanned.join(_per_text(_notices(found, "serial")), "serial", "left").select(
         "doc_id",
-        F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"),
+        F.coalesce("licenses", F.array()).alias("licenses"),
         "terms",
         "containment",
         F.coalesce("notices", F.array()).alias("notices"),
+        F.coalesce("mentioned", F.array()).alias("mentioned"),
     )
 
 
@@ -96,7 +116,7 @@ def _catalogue(docs: DataFrame, templates: Sequence[Template], containment: floa
     spark, numbered, described = docs.sparkSession, [], []
     for number, each in enumerate(templates):
         family, grant = each.family or each.license, each.opening or each
-        tags = (number, each.license, each.terms, family, each.gap, grant.gap)
+        tags = (number, each.license, each.terms, family, each.names_others, each.gap, grant.gap)
         numbered.append((*tags, grant.text, each.text))
     worded = small_frame(spark, numbered, f"{CATALOGUE}, grant string, text string")
     shingled = worded.withColumns({name: _shingles(name) for name in ("grant", "text")})
@@ -123,25 +143,63 @@ def _shingles(text: str) -> Column:
     return let(F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}]+"), 0), of_words)
 
 
-def _scan(shingles: Column, known: list[int]) -> Column:
-    """The places at which a text has ``held`` a template's shingle, and its ``windows`` there."""
+def _passages(shingles: Column, known: list[int], bridged: int) -> Column:
+    """The runs of a text's known shingles in which at most ``bridged`` others stand together.
 
-    def hit(place: Column) -> Column:
-        return F.struct(place.alias("place"), shingles[place].alias("shingle"))
+    Each has its ``offset`` in the text, and the shingles ``held`` with their places from there.
+    """
 
-    def around(places: Column) -> Column:
-        steps = F.array_distinct(F.transform(places, lambda place: place - place % STRIDE))
-        covering = F.transform(
-            steps, lambda step: F.sequence(step - WINDOW + STRIDE, step, F.lit(STRIDE))
-        )
-        starts = F.filter(F.array_distinct(F.flatten(covering)), lambda start: start >= 0)
-        return F.struct(
-            F.transform(places, hit).alias("held"),
-            F.transform(starts, lambda at: F.slice(shingles, at + 1, WINDOW)).alias("windows"),
+    def between(places: Column, first: Column, stop: Column) -> Column:
+        offset = places[first]
+        held = F.transform(
+            F.slice(places, first + 1, F.coalesce(stop, F.size(places)) - first),
+            lambda at: F.struct((at - offset).alias("place"), shingles[at].alias("shingle")),
         )
+        return F.struct(offset.alias("offset"), held.alias("held"))
+
+    def split(places: Column) -> Column:
+        def opens(place: Column, number: Column) -> Column:
+            return F.when((number == 0) | (place - places[number - 1] > bridged + 1), number)
+
+        def cut(firsts: Column) -> Column:
+            return F.transform(firsts, lambda at, n: between(places, at, F.get(firsts, n + 1)))
+
+        return let(F.array_compact(F.transform(places, opens)), cut)
 
     marked = F.transform(shingles, lambda shingle, place: F.when(shingle.isin(known), place))
-    return let(F.array_compact(marked), around)
+    return let(F.array_compact(marked), split)
+
+
+def _tagged_ids(text: Column) -> Column:
+    """Each ``id`` in the text's tags, and the number of ``words`` since the end of the last."""
+
+    def read(lowered: Column) -> Column:
+        before = F.split(lowered, TAGGED_ID).alias("before")
+        tags, ids = (F.regexp_extract_all(lowered, F.lit(TAGGED_ID), group) for group in (0, 1))
+        return F.transform(
+            F.arrays_zip(before, tags.alias("tag"), ids.alias("id")),
+            lambda each: F.struct(
+                each["id"].alias("id"),
+                F.regexp_count(F.concat(each["before"], each["tag"]), F.lit(WORD)).alias("words"),
+            ),
+        )
+
+    return F.when(text.contains(":") & text.rlike(f"(?i){TAG}"), let(F.lower(text), read))
+
+
+def _tag_matches(scanned: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The tagged ids of known licenses, as matches that yield to a template's at the same place."""
+    licenses = catalogue.select("license", "terms").distinct()
+    plain_id = F.regexp_replace("id", r"(?:-only|-or-later|\+)?\.*$", "")
+    in_order = Window.partitionBy("serial").orderBy("pos")
+    return (
+        scanned.select("serial", F.posexplode("tags"))
+        .select("serial", "col.id", F.sum("col.words").over(in_order).cast("int").alias("stop"))
+        .join(F.broadcast(licenses), plain_id == F.lower("license"))
+        .withColumn("start", F.col("stop") - F.regexp_count("id", F.lit(WORD)))
+        .withColumns({"family": F.col("license"), "names_others": F.lit(False)})
+        .withColumns({"containment": F.lit(1.0), "misfit": F.lit([0, 0]), "skipped": F.lit(0)})
+    )
 
 
 def _band_keys(window: str, widths: Sequence[Column]) -> Column:
@@ -158,8 +216,8 @@ def _band_keys(window: str, widths: Sequence[Column]) -> Column:
     return let(signature, lambda minima: F.concat(*(banded(minima, rows) for rows in widths)))
 
 
-def _retrieve(scanned: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The pairs of a text's ``serial`` and a ``template`` that share a band."""
+def _retrieve(passages: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The passages that share a band with any template, and those ``templates``."""
     starts = F.sequence(F.lit(1), F.greatest(F.size("shingles") - WINDOW + 1, F.lit(1)))
     windows = F.transform(starts, lambda start: F.slice("shingles", start, WINDOW))
     index = cut_lineage(
@@ -168,13 +226,57 @@ def _retrieve(scanned: DataFrame, catalogue: DataFrame) -> DataFrame:
         .distinct()
     )
     widths = [F.lit(rows) for rows in distinct_values(catalogue, "rows") or [1]]
-    return (
-        scanned.select("serial", F.explode("windows").alias("window"))
-        .select("serial", F.explode(_band_keys("window", widths)).alias("band"))
-        .join(broadcast_if_small(index), "band")
-        .select("serial", "template")
+    step = F.col("place") - F.col("place") % STRIDE
+    held = F.sort_array(F.collect_set("shingle"))
+    own_windows = cut_lineage(
+        passages.select("passage", F.inline("held"))
+        .withColumn("start", F.explode(F.sequence(step - WINDOW + STRIDE, step, F.lit(STRIDE))))
+        .groupBy("passage", "start")
+        .agg(held.alias("window"))
+    )
+    colliding = (
+        own_windows.select("window")
         .distinct()
+        .withColumn("band", F.explode(_band_keys("window", widths)))
+        .join(broadcast_if_small(index), "band")
+        .groupBy("window")
+        .agg(F.collect_set("template").alias("templates"))
     )
+    retrieved = (
+        join_skewed(own_windows, colliding.hint("merge"), "window")
+        .groupBy("passage")
+        .agg(F.array_distinct(F.flatten(F.collect_set("templates"))).alias("templates"))
+    )
+    return passages.join(retrieved.hint("merge"), "passage")
+
+
+def _verify(retrieved: DataFrame, catalogue: DataFrame, containment: float) -> DataFrame:
+    """The best stretches of each passage that hold enough of one of its retrieved templates."""
+    ranks = catalogue.select(
+        "template", "grant", F.posexplode(F.array_distinct("shingles")).alias("rank", "shingle")
+    ).selectExpr("template", "shingle", "rank", "array_contains(grant, shingle) AS grants")
+    measures = catalogue.selectExpr(
+        "template",
+        *LABELS,
+        "size",
+        "size(shingles) + gap AS reach",
+        "size(array_distinct(grant)) AS grant_size",
+        "size(grant) + grant_gap AS grant_reach",
+    )
+    matches = (
+        retrieved.select("passage", "templates", F.inline("held"))
+        .join(broadcast_if_small(ranks), "shingle")
+        .where("array_contains(templates, template)")
+        .groupBy("passage", "template")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "rank", "grants"))).alias("hits"))
+        .join(F.broadcast(measures), "template")
+        .where(F.size("hits") / F.col("size") >= containment)
+        .select("passage", *LABELS, "size", F.inline(_stretches(containment)))
+        .withColumn("containment", F.col("found") / F.col("size"))
+        .where(F.col("containment") >= containment)
+        .withColumn("misfit", F.array("grant_misfit", F.col("size") - 2 * F.col("found")))
+    )
+    return _notices(matches, "passage")
 
 
 def _stretches(containment: float) -> Column:
@@ -182,22 +284,22 @@ def _stretches(containment: float) -> Column:
 
     A shingle's ``rank`` is the number of distinct ones before it in the template. A stretch starts
     at a rank that leaves enough for a match, and ends with the run of words that has its highest
-    rank, so it does not reach into the next notice.
+    rank, so it does not reach into the next notice. None starts in the middle of a copied run.
     """
-    reach = F.size("shingles") + F.col("gap")
+    own, reach = F.col("hits"), F.col("reach")
 
     def grant_misfit(hits: Column) -> Column:
-        end = F.get(hits, 0)["place"] + F.size("grant") + F.col("grant_gap")
-        found = F.array_distinct(F.filter(hits, lambda hit: hit["place"] < end)["shingle"])
-        return F.size(F.array_distinct("grant")) - 2 * F.size(found)
+        end = F.get(hits, 0)["place"] + F.col("grant_reach")
+        found = F.array_distinct(F.filter(hits, lambda hit: hit["place"] < end)["rank"])
+        return F.col("grant_size") - 2 * F.size(found)
 
     def measure(hits: Column) -> Column:
-        granting = F.filter(hits, lambda hit: F.array_contains("grant", hit["shingle"]))
+        granting = F.filter(hits, lambda hit: hit["grants"])
         return F.struct(
             hits[0]["place"].alias("start"),
             hits[0]["rank"].alias("skipped"),
             (F.element_at(hits, -1)["place"] + SHINGLE_WORDS).alias("stop"),
-            F.size(F.array_distinct(hits["shingle"])).alias("found"),
+            F.size(F.array_distinct(hits["rank"])).alias("found"),
             let(granting, grant_misfit).alias("grant_misfit"),
         )
 
@@ -208,25 +310,19 @@ def _stretches(containment: float) -> Column:
             lambda lag: F.filter(hits, lambda hit, number: hit["place"] - number <= lag),
         )
 
-    def from_each(own: Column) -> Column:
-        def stretch(first: Column, number: Column) -> Column:
-            following = F.slice(own, number + 1, reach)
-            inside = F.filter(following, lambda hit: hit["place"] < first["place"] + reach)
-            can_start = (F.col("size") - first["rank"]) / F.col("size") >= containment
-            return F.when(can_start, let(let(inside, to_its_end), measure))
-
-        return F.array_compact(F.transform(own, stretch))
-
-    def own_hits(distinct: Column) -> Column:
-        def ranked(hit: Column) -> Column:
-            return hit.withField("rank", F.array_position(distinct, hit["shingle"]) - 1)
-
-        return F.filter(F.transform("held", ranked), lambda hit: hit["rank"] >= 0)
+    def stretch(first: Column, number: Column) -> Column:
+        following = F.slice(own, number + 1, reach)
+        inside = F.filter(following, lambda hit: hit["place"] < first["place"] + reach)
+        can_start = (F.col("size") - first["rank"]) / F.col("size") >= containment
+        before = F.get(own, number - 1)
+        continues = (before["place"] == first["place"] - 1) & (before["rank"] == first["rank"] - 1)
+        is_start = can_start & ~continues.eqNullSafe(True)
+        return F.when(is_start, let(let(inside, to_its_end), measure))
 
-    return let(let(F.array_distinct("shingles"), own_hits), from_each)
+    return F.array_compact(F.transform(own, stretch))
 
 
-def _notices(matches: DataFrame) -> DataFrame:
+def _notices(matches: DataFrame, owner: str) -> DataFrame:
     """A family's matches from the best on, less those that overlap one already taken.
 
     Different licenses that tie are all taken. Each chain of overlapping matches is settled apart.
@@ -240,28 +336,37 @@ def _notices(matches: DataFrame) -> DataFrame:
 
         return F.when(F.exists(taken, beats), taken).otherwise(F.concat(taken, F.array(match)))
 
-    in_order = Window.partitionBy("serial", "family").orderBy("start")
+    in_order = Window.partitionBy(owner, "family").orderBy("start")
     reached = F.max("stop").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.coalesce(reached, F.lit(0)) <= F.col("start"), F.col("start"))
-    notice = ["start", "stop", "license", "containment"]
-    misfit = F.array("grant_misfit", F.col("size") - 2 * F.col("found")).alias("misfit")
     words = (F.col("stop") - F.col("start")).alias("words")
-    best_first = F.sort_array(F.collect_list(F.struct(misfit, "skipped", words, *notice, "terms")))
+    match = F.struct("misfit", "skipped", words, "start", "stop", *LABELS, "containment")
     return (
         matches.withColumn("opening", opening)
         .withColumn("opening", F.max("opening").over(in_order))
-        .groupBy("serial", "family", "opening")
-        .agg(best_first.alias("chain"))
-        .select("serial", F.inline(F.aggregate("chain", F.slice("chain", 1, 1), take)))
-        .select("serial", "license", "terms", F.struct(*notice).alias("notice"))
+        .groupBy(owner, "family", "opening")
+        .agg(F.sort_array(F.collect_list(match)).alias("chain"))
+        .select(owner, F.inline(F.aggregate("chain", F.slice("chain", 1, 1), take)))
     )
 
 
 def _per_text(notices: DataFrame) -> DataFrame:
-    claimed = F.array_intersect(F.lit(list(TERMS)), F.collect_set("terms"))
-    return notices.groupBy("serial").agg(
-        F.sort_array(F.collect_set("license")).alias("licenses"),
+    """Each text's findings. What lies inside a clause that names other licenses is a mention."""
+    clause = F.when(F.col("names_others"), F.struct("stop", "license"))
+    latest = F.max(clause).over(Window.partitionBy("serial").orderBy("start"))
+    is_mention = (latest["stop"] >= F.col("stop")) & (latest["license"] != F.col("license"))
+
+    def granted(value: Column) -> Column:
+        return F.when(~F.col("is_mention"), value)
+
+    claimed = F.array_intersect(F.lit(list(TERMS)), F.collect_set(granted(F.col("terms"))))
+    licenses = F.sort_array(F.collect_set(granted(F.col("license"))))
+    notice = F.struct("start", "stop", "license", "containment")
+    marked = notices.withColumn("is_mention", is_mention.eqNullSafe(True))
+    return marked.groupBy("serial").agg(
+        licenses.alias("licenses"),
         F.try_element_at(claimed, F.lit(-1)).alias("terms"),
-        F.max("notice.containment").alias("containment"),
-        F.sort_array(F.collect_list("notice")).alias("notices"),
+        F.max(granted(F.col("containment"))).alias("containment"),
+        F.sort_array(F.collect_list(granted(notice))).alias("notices"),
+        F.sort_array(F.array_except(F.collect_set("license"), licenses)).alias("mentioned"),
     )

@@ -38,6 +38,8 @@ def by_brute_force(text):
         found = max((len(own.intersection(stretch)) for stretch in stretches), default=0)
         if found / len(own) >= 0.85:
             matches.append((template, 2 * found - len(own)))
+    if clauses := {template.license for template, _ in matches if template.names_others}:
+        return sorted(clauses)
     best = {template.family: fit for template, fit in sorted(matches, key=lambda match: match[1])}
     return sorted({t.license for t, fit in matches if not t.family or fit == best[t.family]})
 
@@ -138,6 +140,42 @@ def test_the_granting_words_outweigh_the_rest_of_a_notice(documents):
     assert found == [in_full(license, text) for license, text in cases.items()]
 
 
+def test_expressions_single_versions_and_mere_mentions(documents):
+    any_later = ", either version 2 of the License, or (at your option) any later version"
+    clauses = {template.license: template.text for template in TEMPLATES if template.names_others}
+    cases = {
+        "SPDX-License-Identifier: MIT OR GPL-3.0": (["GPL-3.0", "MIT"], "copyleft", []),
+        "// SPDX-License-Identifier: Apache-2.0 OR MIT": (["Apache-2.0", "MIT"], "permissive", []),
+        "License: (GPL-2.0-only WITH Linux-syscall-note) AND ISC\nor MIT": (
+            ["GPL-2.0", "ISC"],
+            "copyleft",
+            [],
+        ),
+        "Name: tool\nLicense: MIT.": (["MIT"], "permissive", []),
+        "She studied at MIT or ISC. License: none": ([], None, []),
+        notice_of("GPL-2.0").replace(any_later, "; version 2"): (["GPL-2.0"], "copyleft", []),
+        f"13. {clauses['GPL-3.0']}": (["GPL-3.0"], "copyleft", ["AGPL-3.0"]),
+        f"1.12. {clauses['MPL-2.0']}": (["MPL-2.0"], "copyleft", ["AGPL-3.0", "GPL-2.0"]),
+    }
+    rows = scan_licenses(documents(list(cases))).orderBy("doc_id").collect()
+    assert [(row.licenses, row.terms, row.mentioned) for row in rows] == list(cases.values())
+    assert rows[3].notices == [(3, 4, "MIT", 1.0)]
+
+
+def test_a_notice_that_many_texts_share_is_verified_once(documents, monkeypatch):
+    verify, counts = licenses._verify, []
+
+    def counted(retrieved, *settings):
+        counts.append(retrieved.count())
+        return verify(retrieved, *settings)
+
+    monkeypatch.setattr(licenses, "_verify", counted)
+    texts = [f"{filler(Random(lead), lead)} {notice_of('GPL-3.0')}" for lead in range(300)]
+    rows = scan_licenses(documents(texts)).selectExpr("doc_id", "inline(notices)").collect()
+    assert sorted((row.start, row.license) for row in rows) == [(n, "GPL-3.0") for n in range(300)]
+    assert counts == [1]
+
+
 def test_odd_rows(table):
     both = "ALL RIGHTS\nRESERVED. Released under the MIT License!"
     rows = [
@@ -150,10 +188,11 @@ def test_odd_rows(table):
     ]
     result = scan_licenses(table(rows, "doc_id long, text string, serial string"))
     notices = [(0, 3, "All-Rights-Reserved", 1.0), (5, 8, "MIT", 1.0)]
+    commons = "CC-BY-NC-SA-4.0"
     assert list(map(tuple, result.orderBy("doc_id").collect())) == [
-        *[(None, ["All-Rights-Reserved", "MIT"], "permissive", 1.0, notices)] * 2,
-        *[(number, [], None, None, []) for number in (1, 2, 3)],
-        (4, ["CC-BY-NC-SA-4.0"], "restricted", 1.0, [(100_000, 100_006, "CC-BY-NC-SA-4.0", 1.0)]),
+        *[(None, ["All-Rights-Reserved", "MIT"], "permissive", 1.0, notices, [])] * 2,
+        *[(number, [], None, None, [], []) for number in (1, 2, 3)],
+        (4, [commons], "restricted", 1.0, [(100_000, 100_006, commons, 1.0)], []),
     ]
 
 

@@ -1,9 +1,12 @@
-"""Common names and titles, by which people are recognised and from which surrogates are drawn."""
+"""The words by which people are recognised, and the names and sounds of their surrogates."""
 
 import re
 
 FEMALE, MALE, SURNAME, FEMALE_SURNAME = "female", "male", "surname", "female_surname"
 
+# The role of a given name whose gender nothing reveals.
+NEUTRAL = "neutral"
+
 # Frequent given names and surnames in English, German, French, Spanish, Russian and Greek.
 _LISTED = {
     ("Latin", FEMALE): """Alice Amanda Ana Anna Barbara Camille Carmen Charlotte Claire Elena
@@ -42,3 +45,55 @@ TITLES = {
     MALE: "Mr Sir Herr Herrn Monsieur Sr Señor Господин Κύριος".split(),
     None: "Dr Prof".split(),
 }
+
+# Words that tend to stand right before a person's full name, and right after it.
+LEADS = """according to, asked, author:, by, called, cc:, ceo, colleague, contact, contact:, dear,
+    director, from:, hello, hi, i am, married, met, name is, name:, named, patient, president,
+    professor, senator, signed, spoke to, spoke with, thank, thanks, thanks to, to:, told, wrote
+    to"""
+TRAILS = """added, agreed, argued, asked, believes, died, dijo, explained, explains, noted,
+    recalled, replied, sagte, said, says, schrieb, thinks, told, was born, who, writes, wrote,
+    сказал, сказала"""
+
+# Small words inside surnames.
+PARTICLES = "al bin da de del della den der di du el la le van von".split()
+
+# Capitalised words that are no part of a name: those of organisations, places and works, and those
+# that open sentences.
+NOT_NAMES = """Academy Agency Airlines Airport Apache Association Avenue Bank Bay Board Center
+    Centre City Cloud Club College Commission Committee Commons Company Corp Corporation Council
+    County Court Creative Department East Electric Foundation Free General Government Group Hospital
+    Hotel House Inc Institute International Island Journal Kingdom Lake Library License Ltd Ministry
+    Motors Museum National Nations New News North Office Party Police Policy Press Public Republic
+    River Road School Service Services Society Software South States Street Support Systems Team
+    Times Union United University World
+    After Also An And As At Before But By Contact Dear For From He Hello Hi However If In It Later
+    My Of On Or Our She So Thanks That The Then They This To Today We When While With Yesterday
+    Your""".split()
+
+# Names that are also ordinary words. Standing alone, they are not taken for the person.
+ALSO_WORDS = """April Art August Best Bill Black Day Early Good Grant Hope Just June Little Long
+    Major March Mark May More Page Rich Rose Short Still Summer White Will Young""".split()
+
+# For made-up names in each script: consonants, vowels, and the endings of each role.
+SOUNDS = {
+    "Latin": ("b d f g h k l m n p r s t v w z", "a e i o u"),
+    "Cyrillic": ("б в г д ж з к л м н п р с т ф ш", "а е и о у"),
+    "Greek": ("β γ δ ζ θ κ λ μ ν π ρ σ τ φ χ", "α ε η ι ο"),
+}
+ENDINGS = {
+    ("Latin", FEMALE): "lia na ra sa",
+    ("Latin", MALE): "do lius mund ric",
+    ("Latin", NEUTRAL): "ley lin ren sey",
+    ("Latin", SURNAME): "berg ford mann nez ski son ton",
+    ("Cyrillic", FEMALE): "лия на ра",
+    ("Cyrillic", MALE): "мир рий слав",
+    ("Cyrillic", NEUTRAL): "ля ня ша",
+    ("Cyrillic", SURNAME): "ков лев нин",
+    ("Cyrillic", FEMALE_SURNAME): "кова лева нина",
+    ("Greek", FEMALE): "λία νή ρία",
+    ("Greek", MALE): "λής νός ράς",
+    ("Greek", NEUTRAL): "λί νί ρί",
+    ("Greek", SURNAME): "δάκης λίδης νόπουλος",
+    ("Greek", FEMALE_SURNAME): "δάκου λίδου νοπούλου",
+}

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsignal.llm import pii_entities, pii_surrogates
+from cardsignal.llm.person_mentions import name_words
 from cardsignal.llm.scratch import Scratch
 from cardsignal.llm.skew import join_skewed, tasks_for
 from cardsignal.session import cut_lineage
@@ -18,6 +19,9 @@ from cardsignal.session import cut_lineage
 # A proposal takes a digest per character, so even a few thousand are worth a task.
 TASK_PROPOSALS = 2000
 
+# Only IPv4 addresses cannot grow, so only they can run out.
+MAX_ATTEMPTS = 4096
+
 
 def replace_pii(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, and the number of replaced mentions as ``n_replaced``.
@@ -34,7 +38,7 @@ def replace_pii(docs: DataFrame, key: str) -> DataFrame:
         docs.where(is_personal).select(
             F.monotonically_increasing_id().alias("serial"),
             F.struct("*").alias("row"),
-            pii_entities.name_words(F.col("text")).alias("names"),
+            name_words(F.col("text")).alias("names"),
         )
     )
     with Scratch(docs.sparkSession) as scratch:
@@ -52,8 +56,10 @@ def replace_pii(docs: DataFrame, key: str) -> DataFrame:
     between = F.split("row.text", pii_entities.mention_pattern(F.col("names")))
     parts = F.zip_with(between, "replacements", lambda kept, new: F.concat_ws("", kept, new))
     row = F.col("row").withField("text", F.array_join(parts, ""))
-    rewritten = personal.join(replacements, "serial").select(
-        row.withField("n_replaced", F.size("replacements")).alias("row")
+    rewritten = (
+        personal.join(replacements, "serial", "left")
+        .withColumn("replacements", F.coalesce("replacements", F.array()))
+        .select(row.withField("n_replaced", F.size("replacements")).alias("row"))
     )
     untouched = docs.where(~is_personal).withColumn("n_replaced", F.lit(0))
     return untouched.union(rewritten.select("row.*"))
@@ -72,6 +78,8 @@ def assign_surrogates(entities: DataFrame, key: str, scratch: Scratch) -> DataFr
     proposal = pii_surrogates.propose(*map(F.col, ("key", "kind", "entity", "attempt")))
     tried = 0
     while count := waiting.count():
+        if tried > MAX_ATTEMPTS:
+            raise ValueError(f"No free surrogate is left for {count} entities.")
         tasks = tasks_for(waiting, count * (tried + 2) // TASK_PROPOSALS)
         attempts = F.explode(F.sequence(F.lit(tried), F.lit(2 * tried + 1)))
         won = scratch.keep(

@@ -11,99 +11,97 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cardsignal.llm.expressions import first_case
-from cardsignal.llm.person_names import (
-    FEMALE,
-    FEMALE_SURNAME,
-    FEMININE_ENDING,
-    GIVEN_NAMES,
-    MALE,
-    SURNAME,
-    TITLES,
-)
+from cardsignal.llm.person_mentions import IN_WORD, PEOPLE, name_patterns, usual_case
 
 
 @dataclass(frozen=True)
 class Format:
-    """One way to write an entity of a kind."""
+    """One way to write an entity of a kind. A ``tail`` must follow, but is not in the mention."""
 
     kind: str
     value: str
     cue: str = ""
+    tail: str = ""
 
 
-# Scripts that put no spaces between words are left out, so that a mention may touch them.
-_IN_WORD = r"[0-9A-Za-zÀ-ԯ]"
-_MAILBOX = r"[\p{L}\p{N}_][\p{L}\p{N}._%+'-]{0,63}+"
-_DOMAIN = r"(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
+# The scripts from Thai on put no spaces around an address, so it ends where the script changes.
+_SPACED = r"[\p{L}\p{N}&&[^\x{E00}-\x{1DFF}\x{2E80}-\x{10FFFF}]]"
+_UNSPACED = r"[\p{L}&&[\x{E00}-\x{1DFF}\x{2E80}-\x{10FFFF}]]"
+# A mailbox is tried only where its run starts, so that a long run without an @ is read once.
+_MAILBOX = (
+    rf"(?:(?<![\w&&[^_]][._%+'-])|(?<=\G.))[{_SPACED}_][{_SPACED}._%+'-]*+"
+    rf"|(?<!{_UNSPACED}){_UNSPACED}++"
+)
+_DOMAIN = (
+    rf"{_SPACED}[{_SPACED}.-]*\.[{_SPACED}&&\p{{L}}]{{2,}}+"
+    rf"|{_UNSPACED}[{_UNSPACED}.]*\.(?:[a-z]{{2,}}+|{_UNSPACED}{{2,}}+)"
+)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
-_SECRET_NAME = r"""(?i:pass(?:word|wd)|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? {0,3}"""
-_IN_SECRET = r"[\w+/!@#$%^&*.~=-]"
-# A colon also occurs in prose, so a digit must follow it closely or stand anywhere in the value.
-_ASSIGNMENT = rf"""(?:=|:(?= {{0,3}}(?:\S{{0,64}}|["']?{_IN_SECRET}*)\d)) {{0,3}}["']?"""
-_SECRET = rf"{_IN_SECRET}{{5,}}[\w+/=!]"
 
-# The first format that fits wins.
+_SECRET_NAME = r"""(?i:pass(?:word|wd)|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? {0,3}"""
+# A bare value runs to the next white space, less the punctuation that closes a sentence or a list.
+_BARE = r"""\S{5,}(?<![.,;:?)\]}>"'])"""
+# What program code assigns is no secret: a call, or a name with dots or underscores but no digit.
+_CALL = r"""[A-Za-z_][\w.]*+[(\[](?:["']|\S*[)\],;:](?!\S)|(?!\S))"""
+_VARIABLE = r"[A-Za-z]*+[._][A-Za-z_.]*[A-Za-z][,;)]?(?!\S)"
+# A colon also occurs in prose, so after it the value must have a digit.
+_ASSIGNMENT = rf"""(?:=(?! ++{_VARIABLE})|:(?= *+[^\s\d]*+\d)) {{0,3}}+(?!{_CALL})["']?+"""
+_KEY_BLOCK = r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----\s*+"
+
+# The first format that fits wins. No value has a greatest length, unless its standard gives it one.
 FORMATS = (
-    Format("email", f"{_MAILBOX}@{_DOMAIN}"),
+    Format("email", f"(?:{_MAILBOX})@(?:{_DOMAIN})"),
     Format("secret", "[0-9A-Z]{16}", cue="A[KS]IA"),
     Format("secret", r"[\w-]{20,}", cue="gh[pousr]_|xox[abps]-|[sp]k_(?:live|test)_|sk-"),
-    Format("secret", _SECRET, cue=_SECRET_NAME + _ASSIGNMENT),
-    Format("iban", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
+    *(
+        Format("secret", rf"(?:[^{q}\\\n]++|\\.)++", f"{_SECRET_NAME}[=:] {{0,3}}{q}", tail=q)
+        for q in "\"'"
+    ),
+    Format("secret", _BARE, cue=_SECRET_NAME + _ASSIGNMENT),
+    Format("secret", r"[\w.~+/-]{7,}[\w+/]=*+", cue="(?i:authorization: *+(?:bearer|basic)) ++"),
+    Format("secret", r"(?:[^-]++|-(?!----))++", _KEY_BLOCK, tail="-----END"),
+    Format("secret", r"[\w+/]{16,}+(?:\n[\w+/=]++(?! ))*+", cue=_KEY_BLOCK),
+    Format("secret", r"[^\s/]+", cue=r"[a-z][a-z0-9+]*+://[^\s:/@]*+:", tail="@"),
+    Format(
+        "iban",
+        r"[A-Z]{2}\d\d(?=(?:[A-Z ]{0,7}\d){8})(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+        r"(?<=\d[A-Z]{0,3})(?<=[A-Z0-9 ]{15})",
+    ),
     Format("card", r"\d{16}|\d{4}(?:[ -]\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"),
     Format("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Format("ipv6", rf"{_HEXTET}(?::{_HEXTET}){{7}}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}"),
     Format("ssn", r"\d{3}-\d\d-\d{4}"),
     Format("phone", r"(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}", cue=r"(?:\+?1[ .-]?)?"),
     Format("phone", r"\d{3} ?\d{3}[ -]?\d{4}", cue=r"\+1 ?"),
-    Format("phone", r"(?:\(\d{1,4}\) ?)?\d(?:[ -]?\d){6,11}", cue=r"\+[2-9]\d{0,2}[ -]|\+[2-9]\d"),
+    Format("phone", r"(?<!\d )[2-9]\d\d \d{3}[ -]\d{4}"),
+    Format(
+        "phone",
+        r"(?:\(\d{1,4}\) ?)?(?=(?:\d[ -]?){7})\d++(?:[ -]\d++(?![A-Za-z]|\.\d))*+",
+        cue=r"\+[2-9]\d{0,2}[ -]|\+[2-9]\d",
+    ),
 )
 
 # Kinds whose separators are only layout, and kinds whose case does not matter.
 GROUPED_KINDS = ("iban", "card", "ssn", "phone")
 CASELESS_KINDS = ("email", "ipv6")
 
-_NAME = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+){0,3}"
-_TITLE = "|".join(title for titles in TITLES.values() for title in titles)
-_GIVEN = "|".join(GIVEN_NAMES[FEMALE] + GIVEN_NAMES[MALE])
-
-# A title or a listed given name opens a person. Groups: title, first, middle and last name.
-_PERSON = (
-    rf"(?=\p{{Lu}}[\p{{L}}-]{{1,60}}+\.? \p{{Lu}})"
-    rf"(?:({_TITLE})\.? (?:(?:{_TITLE})\.? ){{0,2}}|(?=(?:{_GIVEN})[ -]))"
-    rf"({_NAME})(?: ({_GIVEN})(?= \p{{Lu}}))?(?: (?:\p{{Lu}}\. )?({_NAME}))?"
-)
-_FORMATTED = "|".join(f"(?:{form.cue})(?:{form.value})" for form in FORMATS)
+_FORMATTED = "|".join(f"(?:{form.cue})(?:{form.value})(?={form.tail})" for form in FORMATS)
 
 # No mention starts with an ordinary lower-case word. Ruling those out first spares most work.
 _ORDINARY_WORD = r"[a-zß-ÿ]++[.,]?\s++[^=:]"
-_OPEN, _CLOSE = f"(?<!{_IN_WORD})(?![\\s.,]|{_ORDINARY_WORD})(?:", f")(?!{_IN_WORD})"
+_OPEN, _CLOSE = f"(?<!{IN_WORD})(?![\\s.,]|{_ORDINARY_WORD})(?:", f")(?!{IN_WORD})"
 
 
 def has_mention(text: Column) -> Column:
     """Whether the text holds any personal data."""
-    return F.coalesce(text.rlike(f"{_OPEN}{_FORMATTED}|{_PERSON}{_CLOSE}"), F.lit(False))
-
-
-def name_words(text: Column) -> Column:
-    """The distinct words that name a person in the text, each a struct of ``word`` and ``kind``."""
-
-    def words_of(person: Column) -> Column:
-        title, first, middle, last = (F.regexp_extract(person, _PERSON, n) for n in (1, 2, 3, 4))
-        hint = first_case((title.isin(TITLES[sex]) & (last != ""), sex) for sex in (FEMALE, MALE))
-        roles = ((first, hint), (middle, F.lit(None)), (last, F.lit(None)))
-        return F.array(*(F.struct(word.alias("word"), role.alias("kind")) for word, role in roles))
-
-    persons = F.array_distinct(F.regexp_extract_all(text, F.lit(f"{_OPEN}{_PERSON}{_CLOSE}"), 0))
-    words = F.filter(F.flatten(F.transform(persons, words_of)), lambda name: name["word"] != "")
-    return F.transform(words, lambda name: name.withField("kind", _name_kind(name)))
+    return F.coalesce(text.rlike(f"{_OPEN}{_FORMATTED}|{PEOPLE}{_CLOSE}"), F.lit(False))
 
 
 def mention_pattern(names: Column) -> Column:
-    """A text's own pattern: all formats, and its ``name_words`` even where they stand alone."""
-    # In falling order a double name comes before its first part.
-    words = F.sort_array(F.array_distinct(names["word"]), asc=False)
-    return F.concat(F.lit(_OPEN), F.concat_ws("|", F.lit(_FORMATTED), words), F.lit(_CLOSE))
+    """A text's own pattern: all formats, and the words that name its people."""
+    alternatives = F.concat_ws("|", F.lit(_FORMATTED), name_patterns(names))
+    return F.concat(F.lit(_OPEN), alternatives, F.lit(_CLOSE))
 
 
 def read_mention(mention: Column, names: Column) -> Column:
@@ -125,18 +123,6 @@ def canonical(kind: Column, value: Column) -> Column:
     return (
         F.when(kind.isin(*GROUPED_KINDS), F.regexp_replace(value, "[^0-9A-Z]", ""))
         .when(kind.isin(*CASELESS_KINDS), F.lower(value))
+        .when(kind.contains(" "), usual_case(value))
         .otherwise(value)
     )
-
-
-def _name_kind(name: Column) -> Column:
-    """Script and role of a name, as in ``Latin female``. A listed name overrules a title's hint."""
-    word = name["word"]
-    script = first_case((word.rlike(rf"^\p{{Is{s}}}"), s) for s in ("Cyrillic", "Greek"))
-    role = F.coalesce(
-        first_case((word.isin(names), gender) for gender, names in GIVEN_NAMES.items()),
-        name["kind"],
-        F.when(script.isNotNull() & word.rlike(FEMININE_ENDING), FEMALE_SURNAME),
-        F.lit(SURNAME),
-    )
-    return F.concat_ws(" ", F.coalesce(script, F.lit("Latin")), role)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cardsignal.llm.expressions import characters, first_case, let
-from cardsignal.llm.person_names import NAMES
+from cardsignal.llm.person_names import ENDINGS, NAMES, SOUNDS
 from cardsignal.llm.pii_entities import CASELESS_KINDS, GROUPED_KINDS
 from cardsignal.operators.small import small_frame
 
@@ -14,8 +14,11 @@ from cardsignal.operators.small import small_frame
 # accented Latin, Greek, Cyrillic, Hebrew, Arabic, Devanagari, the two kana, Han and Hangul.
 ALPHABETS = ("09", "az", "AZ", "àö", "αω", "ая", "את", "اغ", "कह", "ぁん", "ァン", "一龥", "가힣")
 
+# A name is drawn from the lists in its first attempts, and made of syllables after that.
+LISTED_ATTEMPTS = 6
+
 # After so many failed attempts a surrogate grows by one part, so free ones never run out.
-ATTEMPTS_PER_NAME_PART = 6
+ATTEMPTS_PER_SYLLABLE = 10
 ATTEMPTS_PER_DIGIT = 24
 
 
@@ -54,6 +57,7 @@ def lay_out(kind: Column, value: Column, surrogate: Column) -> Column:
     return (
         F.when(kind.isin(*GROUPED_KINDS), grouped)
         .when(kind.isin(*CASELESS_KINDS), cased)
+        .when(kind.contains(" ") & (value == F.upper(value)), F.upper(surrogate))
         .otherwise(surrogate)
     )
 
@@ -115,27 +119,31 @@ def _email(key: Column, address: Column, seed: Column, attempt: Column) -> Colum
 
 
 def _ipv4(address: Column, seed: Column, attempt: Column) -> Column:
-    """Each octet keeps its number of digits. Late attempts take any octet, then any number."""
-    growth = (attempt / ATTEMPTS_PER_DIGIT).cast("int")
+    """Each octet keeps its number of digits. Late attempts take any octet."""
+    is_early = attempt < ATTEMPTS_PER_DIGIT
 
     def replace(octet: Column, place: Column) -> Column:
         lowest = F.element_at(F.lit([1, 10, 100]), F.length(octet))
         choices = F.element_at(F.lit([9, 90, 155]), F.length(octet))
         alike = lowest + _draw(seed, place, choices)
-        return F.when(growth == 0, alike).otherwise(_draw(seed, place, 256 * growth)).cast("string")
+        return F.when(is_early, alike).otherwise(_draw(seed, place, F.lit(256))).cast("string")
 
     return F.array_join(F.transform(F.split(address, r"\."), replace), ".")
 
 
 def _name(kind: Column, seed: Column, attempt: Column) -> Column:
-    """A name of the same script and role; in late attempts a double or longer name."""
-    listed = first_case((kind == " ".join(pool), " ".join(names)) for pool, names in NAMES.items())
-    places = F.sequence(F.lit(0), (attempt / ATTEMPTS_PER_NAME_PART).cast("int"))
-
-    def drawn_from(pool: Column) -> Column:
-        return F.transform(places, lambda place: F.get(pool, _draw(seed, place, F.size(pool))))
-
-    return F.array_join(let(F.split(listed, " "), drawn_from), "-")
+    """One word of the same script and role: a common name at first, and then a made-up one."""
+
+    def one_of(choices: dict[tuple[str, str], str], place: Column) -> Column:
+        listed = first_case((kind == " ".join(pool), words) for pool, words in choices.items())
+        return let(F.split(listed, " "), lambda pool: F.get(pool, _draw(seed, place, F.size(pool))))
+
+    consonants, vowels = ({pool: SOUNDS[pool[0]][side] for pool in ENDINGS} for side in (0, 1))
+    places = F.sequence(F.lit(1), (attempt / ATTEMPTS_PER_SYLLABLE).cast("int") + 2)
+    syllables = F.transform(places, lambda n: F.concat(one_of(consonants, n), one_of(vowels, -n)))
+    made_up = F.initcap(F.concat_ws("", syllables, one_of(ENDINGS, F.lit(0))))
+    common = one_of({pool: " ".join(names) for pool, names in NAMES.items()}, F.lit(0))
+    return F.coalesce(F.when(attempt < LISTED_ATTEMPTS, common), made_up)
 
 
 def _with_luhn_digit(number: Column) -> Column:

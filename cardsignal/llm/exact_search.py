@@ -60,6 +60,7 @@ class ApproximationFile:
         A query is a row like those of ``build``, and never finds its own id. Ties go to the smaller
         id. Integer vectors give exact long scores, and all others doubles. A repeated query asks
         once; repeated entries each count. With fewer than ``k`` candidates, all are returned.
+        No queries, or no entries, give no rows.
         """
         asking = vectors.one_per_id(queries)
         query_blocks = vectors.blocks_for(asking.count(), vectors.BLOCK_QUERIES)

@@ -10,11 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsignal.llm.batches import chunks, pack_rows, unpack_rows
+from cardsignal.llm.batches import chunks
 from cardsignal.llm.sampling import collect_sample, thin_out
 
 UNDETERMINED = "und"
@@ -31,19 +31,19 @@ SUBWORDS_AT_ONCE = 1 << 16
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. Its input is bounded by ``sample_size`` times ``subwords``.
+    """How a model is fitted. Its input is at most ``sample_size`` times the number of buckets.
 
     At most ``sample_size`` texts are sampled, equally many per language if there are enough. Each
-    is represented by ``subwords`` random draws from all of its subwords. A fifth of the texts is
+    is represented by the counts of all of its subwords, however long it is. A fifth of the texts is
     set aside to calibrate: the threshold is the lowest score, from ``least_threshold`` on, above
     which a share ``precision`` of their predictions is right.
     """
 
     sample_size: int = 12_000
-    subwords: int = 512
     dimensions: int = 16
     steps: int = 2500
-    batch_size: int = 16
+    batch_size: int = 4
+    excerpts: int = 3
     learning_rate: float = 0.3
     precision: float = 0.98
     least_threshold: float = 0.5
@@ -75,7 +75,8 @@ class LanguageModel:
         embeddings, weights = _descend(bags[~aside], classes[~aside], training, random)
         threshold = training.least_threshold
         if aside.any():
-            logits = np.array([embeddings[bag].mean(axis=0) for bag in bags[aside]]) @ weights
+            means = [shares @ embeddings[ids] for ids, shares in map(_unpack_bag, bags[aside])]
+            logits = np.array(means) @ weights
             sharpness = _sharpness(logits, classes[aside])
             weights *= sharpness
             threshold = _threshold(_softmax(logits * sharpness), classes[aside], training)
@@ -87,6 +88,7 @@ class LanguageModel:
         Only ``text`` is read, and all of it, so equal texts get equal results. A null text, one
         without a letter, and any text if no language is known, is ``und`` with score 0 and is not
         accepted. Ties go to the first language by name. The new columns replace any of their name.
+        No rows give no rows.
         """
         languages = np.array([*self.languages, UNDETERMINED])
         # The layer is linear, so it can be applied to the embeddings before they are averaged.
@@ -141,28 +143,36 @@ def _mean_embedding(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return total / len(ids)
 
 
+def _pack_bag(text: str | None) -> bytes | None:
+    """How often the whole text has each bucket, compressed; null if it has no letter."""
+    buckets, counts = np.unique(subword_ids(text), return_counts=True)
+    numbers = np.concatenate([np.diff(buckets, prepend=0), counts]).astype("<u4")
+    # The high bytes are nearly all zero, and compress best side by side.
+    planes = numbers.view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(planes.tobytes()) if len(buckets) else None
+
+
+def _unpack_bag(bag: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets of a text, and the share of its subwords that each has."""
+    planes = np.frombuffer(zstandard.decompress(bag), np.uint8).reshape(4, -1)
+    steps, counts = planes.T.copy().view("<u4").reshape(2, -1)
+    return np.cumsum(steps, dtype=np.int64), (counts / counts.sum()).astype(np.float32)
+
+
 def _sample(docs: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The languages of the sampled texts, and one row of drawn subwords for each."""
+    """The languages of the sampled texts, and their packed bags of subwords."""
 
-    def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            bags = np.zeros((len(chunk), training.subwords), np.uint32)
-            has_letters = np.zeros(len(chunk), bool)
-            for row, text in enumerate(chunk["text"].to_pylist()):
-                if len(ids := subword_ids(text)):
-                    random = np.random.default_rng(xxhash.xxh3_64_intdigest(ids))
-                    bags[row], has_letters[row] = random.choice(ids, training.subwords), True
-            drawn = chunk.drop_columns("text").append_column("bag", pack_rows(bags))
-            yield drawn.filter(has_letters)
+            bags = pa.array(map(_pack_bag, chunk["text"].to_pylist()), pa.binary())
+            yield chunk.drop_columns("text").append_column("bag", bags).drop_null()
 
     labelled = docs.select("doc_id", F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
     thinned = thin_out(labelled, "doc_id", training.sample_size, strata="lang")
     chosen = thinned.select("lot", "lang", "text")
-    bags = chosen.mapInArrow(draw, "lot double, lang string, bag binary")
+    bags = chosen.mapInArrow(count, "lot double, lang string, bag binary")
     sample = collect_sample(bags, training.sample_size)
-    if not len(sample):
-        return np.empty(0, str), np.empty((0, training.subwords), np.uint32)
-    return sample["lang"].to_numpy(), unpack_rows(sample["bag"].combine_chunks(), np.uint32)
+    return sample["lang"].to_numpy(), sample["bag"].to_numpy()
 
 
 def _descend(
@@ -170,27 +180,37 @@ def _descend(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Embeddings and weights, by stochastic gradient descent on the cross-entropy.
 
-    Each step sees only a few subwords of each text, which teaches the model short texts too.
+    Every text is learned whole at least once. Each time, some ``excerpts`` of a few of its subwords
+    are learned beside it, which teaches the model short texts too.
     """
     embeddings = np.zeros((1 << BUCKET_BITS, training.dimensions), np.float32)
     shape = training.dimensions, classes.max(initial=-1) + 1
     weights = random.normal(scale=training.dimensions**-0.5, size=shape).astype(np.float32)
-    for step in range(training.steps if len(bags) else 0):
-        rate = training.learning_rate * (1 - step / training.steps)
-        rows = random.integers(len(bags), size=training.batch_size)
-        seen = int(random.choice([32, 64, 128]))
-        ids = bags[rows[:, None], random.integers(training.subwords, size=(len(rows), seen))]
-        hidden = embeddings[ids].mean(axis=1)
-        error = _softmax(hidden @ weights)
-        error[np.arange(len(rows)), classes[rows]] -= 1
-
-        cells = ids[:, :, None] * training.dimensions + np.arange(training.dimensions)
-        change = np.repeat(error @ weights.T * (-rate / seen), seen, axis=0)
-        np.add.at(embeddings.ravel(), cells.ravel(), change.ravel())
-        weights -= rate * hidden.T @ error
+    steps = max(training.steps, -(-len(bags) // training.batch_size)) if len(bags) else 0
+    turns = np.resize(random.permutation(len(bags)), (steps, training.batch_size))
+    for step, rows in enumerate(turns):
+        rate, change = training.learning_rate * (1 - step / steps), 0
+        for row in rows:
+            ids, shares = _unpack_bag(bags[row])
+            views, own = _views(shares, training.excerpts, random), embeddings.take(ids, axis=0)
+            hidden = views @ own
+            error = _softmax(hidden @ weights)
+            error[:, classes[row]] -= 1
+            embeddings[ids] = own - views.T @ (rate * error @ weights.T)
+            change += hidden.T @ error
+        weights -= rate * change
     return embeddings, weights
 
 
+def _views(shares: np.ndarray, excerpts: int, random: np.random.Generator) -> np.ndarray:
+    """The shares of a text's buckets in all of it, and then in each of some random excerpts."""
+    seen, ends = 32 << int(random.integers(3)), np.cumsum(shares)
+    drawn = np.searchsorted(ends, random.random((excerpts, seen), np.float32) * ends[-1])
+    cells = drawn + np.arange(excerpts)[:, None] * len(shares)
+    counts = np.bincount(cells.ravel(), minlength=excerpts * len(shares))
+    return np.concatenate([shares, counts / seen], dtype=np.float32).reshape(-1, len(shares))
+
+
 def _sharpness(logits: np.ndarray, classes: np.ndarray) -> float:
     """The inverse temperature under which the set-aside labels are likeliest.
 

@@ -135,6 +135,7 @@ class MultiIndex:
         A query visits so many filled ``cells``, by default ``cells_for_recall(k)``, and more if
         they hold too few entries. It is a row like those of ``build``, and never finds its own id.
         Ties go to the smaller id. A repeated query asks once; repeated entries each count.
+        No queries, or no entries, give no rows.
 
         Entries are laid out by cell and cut into blocks, so a crowded cell spans several. A query
         is sent only to the blocks that hold its cells.

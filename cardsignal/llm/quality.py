@@ -91,7 +91,7 @@ class QualityModel:
         The score is the mean label of the most similar examples, ties for the last place included,
         each weighted by its cosine distance to the power -2. Only ``text`` is read, and all of it,
         so equal texts get equal scores. A null or wordless text scores 0. A model without examples
-        scores all others 0.5. The new columns replace any of their name.
+        scores all others 0.5. The new columns replace any of their name. No rows give no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast((self.basis, self.examples, self.labels))
 

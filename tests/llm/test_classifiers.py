@@ -1,10 +1,13 @@
 """Both classifiers are right on held-out documents, and read nothing but the text."""
 
+import re
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from cardsignal.llm import jobs, quality
+from cardsignal.llm import jobs, language, quality
 from cardsignal.llm.language import LanguageModel, Training
 from cardsignal.llm.quality import QualityModel
 
@@ -53,6 +56,35 @@ def test_odd_texts_for_the_language_model(docs, prose, table):
     assert found[5].score == found[6].score
 
 
+def plain_buckets(text):
+    """The bucket of every subword, hashed one character at a time."""
+    stream = re.sub(" +", " ", "".join(c if c.isalpha() else " " for c in f" {text} ".lower()))
+    for start in range(len(stream)):
+        state = 0
+        for character in stream[start : start + 4]:
+            state = (state ^ ord(character)) * 0x9E3779B1 % 2**32
+            yield state >> 14
+
+
+def test_language_scores_equal_a_plain_softmax_and_ties_go_to_the_first(prose, documents):
+    random, texts = np.random.default_rng(0), list(prose.values())
+    embeddings, weights = random.normal(size=(1 << 18, 4)), random.normal(size=(4, 3)) * 30
+    found = LanguageModel([*"abc"], embeddings, weights, 0.5).predict(documents(texts))
+    for row in found.collect():
+        odds = np.exp(embeddings[list(plain_buckets(row.text))].mean(axis=0) @ weights)
+        assert row.lang_pred == "abc"[odds.argmax()]
+        assert row.score == pytest.approx(odds.max() / odds.sum())
+    tied = LanguageModel([*"ab"], embeddings, np.ones((4, 2)), 0.5).predict(documents(texts))
+    assert set(tied.select("lang_pred", "score", "accepted").collect()) == {("a", 0.5, False)}
+
+
+def test_a_training_text_keeps_the_count_of_every_subword(prose):
+    text = " ".join(prose.values()) * 20 + " zyxw"
+    counts = Counter(plain_buckets(text))
+    shares = dict(zip(*language._unpack_bag(language._pack_bag(text))))
+    assert shares == pytest.approx({bucket: n / counts.total() for bucket, n in counts.items()})
+
+
 def test_scores_are_calibrated_to_noisy_labels(docs):
     every_fifth_wrong = "IF((lang = 'en') = (doc_id % 5 > 0), 'en', 'other') AS lang"
     noisy = docs.selectExpr("doc_id", "text", every_fifth_wrong)
@@ -88,13 +120,15 @@ def test_held_out_quality_labels_are_never_read(docs, labels):
     assert first == second
 
 
-def test_quality_scores_equal_a_plain_vote(docs, labels):
+@pytest.mark.parametrize("neighbours", [15, 200])
+def test_quality_scores_equal_a_plain_vote(docs, labels, neighbours):
     model = QualityModel.fit(docs, labels, sample_size=200)
     assert 150 < len(model.labels) <= 200
-    for row in model.predict(docs, neighbours=200).collect()[::20]:
+    for row in model.predict(docs, neighbours).collect()[::20]:
         latent = quality.term_weights(pa.array([row.text]))[0] @ model.basis
         cosines = model.examples @ latent / np.linalg.norm(latent)
-        expected = np.average(model.labels, weights=(1.01 - cosines) ** -2)
+        votes = cosines >= np.sort(cosines)[-neighbours:][0] - 1e-9
+        expected = np.average(model.labels[votes], weights=(1.01 - cosines[votes]) ** -2)
         assert row.score == pytest.approx(expected, abs=1e-6)
 
 

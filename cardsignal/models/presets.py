@@ -10,7 +10,7 @@ BOOSTERS = ("boost_a", "boost_b")
 MAX_ROUNDS = 65_535
 
 # Production settings. MLlib holds a model in one process, so the forest's depth bounds its size:
-# at most 511 nodes per tree, however many cards there are. The deep forest works in batches instead.
+# at most 511 nodes per tree, however many cards there are. The deep forest works in batches.
 FULL = {
     "boost_a": Boosting(
         trees=MAX_ROUNDS,

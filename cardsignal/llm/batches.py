@@ -6,16 +6,28 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 # Text is worked on in chunks of about this size, which bounds the arrays derived from it. Every row
 # counts as ROW_BYTES more than it has, for the arrays that even an empty text brings.
 CHUNK_BYTES = 4 << 20
 ROW_BYTES = 2048
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # An odd 64-bit multiplier with well-spread bits: 2^64 divided by the golden ratio.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send batches of one chunk to Python, unless it has a limit of its own.
+
+    By default they reach tens of megabytes, which both sides buffer outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, CHUNK_BYTES)
+
+
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in slices that hold about ``CHUNK_BYTES`` of a column. No value is cut."""
     for batch in batches:

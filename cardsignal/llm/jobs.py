@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsignal.llm import alignment, bpe, packing, vectors
+from cardsignal.llm.batches import limit_batches
 from cardsignal.llm.conversations import repair_conversations
 from cardsignal.llm.decontamination import find_contamination
 from cardsignal.llm.exact_search import ApproximationFile
@@ -172,7 +173,8 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of the data folder."""
+    """One table of the data folder, in a session that will send it to Python in small batches."""
+    limit_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

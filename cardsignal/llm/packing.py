@@ -3,7 +3,8 @@
 Pieces are dealt at random into shards of a bounded size, so every shard has the corpus's mix of
 lengths and packing them apart costs less than one sequence per shard. Several islands evolve
 packings of each shard in different tasks (see ``bin_evolution``). Between epochs a shuffle sends
-each island's best packing to the next island of the ring. Only lengths and bin numbers travel.
+each island's best packing to the next island of the ring. Only lengths and bin numbers reach
+Python; the pieces themselves meet their places in a join.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -13,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cardsignal.llm.batches import chunks, cut_bytes, offsets_of, raw_bytes
 from cardsignal.llm.bin_evolution import BIN, Island
@@ -25,6 +25,7 @@ CAPACITY = 2048
 
 # ``histogram`` lists the shard's lengths, longest first, each followed by its count.
 POPULATION = "shard int, island int, histogram array<long>, rank int, packing binary"
+PLACES = "serial long, sequence_id long, offset long"
 
 
 @dataclass(frozen=True)
@@ -96,18 +97,17 @@ def pack(
             F.struct("*").alias("row"),
         )
     )
-    fits = F.col("length").between(1, capacity)
-    shards = max(1, -(-stored.where(fits).count() // evolution.shard_pieces))
-    dealt = stored.where(fits).withColumn("shard", deal(shards, "serial"))
+    lengths = cut_lineage(stored.drop("row").where(F.col("length").between(1, capacity)))
+    shards = max(1, -(-lengths.count() // evolution.shard_pieces))
+    dealt = lengths.withColumn("shard", deal(shards, "serial"))
 
-    schema = StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     elites = _elites(dealt, shards, capacity, evolution)
     placed = (
         group_in_turn(dealt, F.col("shard"), shards)
         .cogroup(group_in_turn(elites, F.col("shard"), shards))
-        .applyInArrow(lambda rows, best: _place(rows, best, capacity), schema)
+        .applyInArrow(lambda rows, best: _place(rows, best, capacity), PLACES)
     )
-    everything = placed.unionByName(stored.where(~fits).select("row"), allowMissingColumns=True)
+    everything = stored.join(placed.hint("shuffle_hash"), "serial", "left")
     return everything.select("row.*", "sequence_id", "offset")
 
 
@@ -192,4 +192,4 @@ def _place(rows: pa.Table, elites: pa.Table, capacity: int) -> pa.Table:
     offset[by_bin] = offsets_of(lengths[by_bin])[:-1]
     offset -= offsets_of(judge.loads(packing))[packing]
     sequence_id = rows["shard"][0].as_py() << 32 | packing
-    return pa.table({"row": rows["row"], "sequence_id": sequence_id, "offset": offset})
+    return pa.table({"serial": rows["serial"], "sequence_id": sequence_id, "offset": offset})

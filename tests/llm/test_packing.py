@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardsignal.llm import jobs, packing
@@ -31,6 +32,46 @@ def test_evolution_beats_best_fit_decreasing():
     assert len(island.loads(fittest)) <= 61 and island.loads(fittest).max() <= 100
 
 
+def fewest_bins(lengths, capacity, loads=()):
+    """Tries every bin for every item."""
+    if not lengths:
+        return len(loads)
+    first, *rest = lengths
+    ways = [(*loads[:at], load + first, *loads[at + 1 :]) for at, load in enumerate((*loads, 0))]
+    return min(fewest_bins(rest, capacity, way) for way in ways if max(way) <= capacity)
+
+
+def test_small_packings_nearly_always_reach_the_exhaustive_optimum():
+    random, excess = np.random.default_rng(2), []
+    for lengths in random.integers(20, 55, (40, 9)):
+        island = Island(lengths, 100, random)
+        fittest = island.evolve([], size=6, generations=36)[0]
+        excess.append(len(island.loads(fittest)) - fewest_bins(lengths.tolist(), 100))
+    assert set(excess) <= {0, 1} and sum(excess) <= 2
+
+
+def test_each_island_receives_the_elite_of_the_one_before_it(table, monkeypatch):
+    def epoch(*_):
+        def evolve(members):
+            island, held = members["island"][0].as_py(), members["packing"].drop_null().to_pylist()
+            packings = [b"".join(sorted(held))] if held else [b"E%d" % island, b"x%d" % island]
+            rows = members.select(["shard", "island", "histogram"]).take([0] * len(packings))
+            ranked = rows.append_column("rank", pa.array(range(len(packings)), pa.int32()))
+            return ranked.append_column("packing", pa.array(packings))
+
+        return evolve
+
+    monkeypatch.setattr(packing, "_epoch", epoch)
+    dealt = table([(0, 5)], "shard int, length long")
+    elites = packing._elites(dealt, 1, 10, Evolution(islands=3, epochs=2)).collect()
+    assert sorted(row.packing for row in elites) == [b"E0E1x1", b"E0E2x0", b"E1E2x2"]
+
+
+def test_a_very_long_text_is_cut_and_placed_whole(documents):
+    packed = jobs.packing_plan(documents([" word" * 1_000_000])).toPandas()
+    assert packed.length.sum() == 1_000_001 and sequences_in(packed, 2048) == 489
+
+
 def test_children_are_valid_packings():
     random = np.random.default_rng(1)
     island = Island(random.integers(1, 101, 300), 100, random)

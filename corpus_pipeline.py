@@ -14,7 +14,6 @@ from cardsignal.llm import jobs
 from cardsignal.llm.near_duplicates import drop_near_duplicates
 from cardsignal.llm.pii import replace_pii
 from cardsignal.llm.scratch import Scratch
-from cardsignal.session import cut_lineage
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -79,7 +78,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each reading its predecessor's from Parquet."""
     docs = jobs.read_table(spark, sf_dir, "documents")
+    *cleaning, (_, pack) = STAGES
     with Scratch(spark) as scratch:
-        for _, stage in STAGES:
+        for _, stage in cleaning:
             docs = scratch.keep(stage(spark, docs, sf_dir))
-        return cut_lineage(docs)
+        # Packing stores its own pieces, so its result outlives the scratch tables.
+        return pack(spark, docs, sf_dir)

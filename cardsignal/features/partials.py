@@ -11,6 +11,7 @@ number of rows, so the partial aggregates of two logs are merged by putting thei
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,6 +89,22 @@ def partial_tallies(log: DataFrame) -> DataFrame:
     return aggregate(singly(log).selectExpr(*keys, stacked), ["kind", *keys, *columns], totals)
 
 
+class Weights(NamedTuple):
+    """The cards with very many or very large purchases, and whether all money fits 64 bits."""
+
+    heavy_cards: Sequence[str]
+    fits_64_bits: bool
+
+
+def weigh(sums: DataFrame) -> Weights:
+    """Find the heaviest cards. Any whose money does not fit come first, so that none is missed."""
+    turnover = "sum(purchases * greatest(abs(double(least_cents)), abs(double(most_cents))))"
+    totals = {"is_wide": f"{turnover} > {SAFE_TURNOVER}D", "purchases": "sum(purchases)"}
+    cards = aggregate(sums, ["card_id"], totals).where(f"is_wide OR purchases > {HEAVY_PURCHASES}")
+    heaviest = cards.orderBy(*map(F.desc, totals)).limit(HEAVY_CARDS).collect()
+    return Weights([card.card_id for card in heaviest], not any(card.is_wide for card in heaviest))
+
+
 @dataclass(frozen=True)
 class Partials:
     """Both tables of a log, and the way in which its cards are described from them.
@@ -98,8 +115,7 @@ class Partials:
     sums: DataFrame
     tallies: DataFrame
     shifts: Sequence[int] = ()
-    heavy_cards: Sequence[str] | None = None
-    fits_64_bits: bool = False
+    weights: Weights | None = None
 
     @classmethod
     def of(cls, log: DataFrame) -> "Partials":
@@ -116,26 +132,14 @@ class Partials:
         return replace(self, sums=sums, tallies=tallies)
 
     def weighed(self) -> "Partials":
-        """Look for cards with very many or very large purchases, so that ``per_card`` is cheaper.
-
-        This changes the plan and never the result.
-        """
-        turnover = "sum(purchases * greatest(abs(double(least_cents)), abs(double(most_cents))))"
-        totals = {"is_wide": f"{turnover} > {SAFE_TURNOVER}D", "purchases": "sum(purchases)"}
-        cards = aggregate(self.sums, ["card_id"], totals)
-        unusual = cards.where(f"is_wide OR purchases > {HEAVY_PURCHASES}")
-        heaviest = unusual.orderBy(*map(F.desc, totals)).limit(HEAVY_CARDS).collect()
-        return replace(
-            self,
-            heavy_cards=[card.card_id for card in heaviest],
-            fits_64_bits=not any(card.is_wide for card in heaviest),
-        )
+        """The same tables with their ``weights``, which change the plan and never the result."""
+        return replace(self, weights=weigh(self.sums))
 
     def table(self, name: str) -> DataFrame:
         """The ``sums``, or one kind of the ``TALLIES``."""
         if name in TALLIES:
             return self.tallies.where(f"kind = '{name}'")
-        if self.fits_64_bits:
+        if self.weights and self.weights.fits_64_bits:
             return self.sums.withColumns({total: F.col(total).cast("long") for total in MONEY})
         return self.sums
 
@@ -151,10 +155,10 @@ class Partials:
         The heavy cards go through those steps with a shuffle each, which keeps them spread out.
         """
         rows = self.table(name)
-        if self.heavy_cards is None:
+        if self.weights is None:
             routes = [rows]
-        elif self.heavy_cards:
-            is_heavy = F.col("card_id").isin(self.heavy_cards).eqNullSafe(True)
+        elif self.weights.heavy_cards:
+            is_heavy = F.col("card_id").isin(self.weights.heavy_cards).eqNullSafe(True)
             routes = [rows.where(~is_heavy).repartition("card_id"), rows.where(is_heavy)]
         else:
             routes = [rows.repartition("card_id")]

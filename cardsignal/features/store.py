@@ -12,7 +12,7 @@ from cardsignal.features import dates, matrix
 from cardsignal.features.cards import outlier_rate_table
 from cardsignal.features.domain import USUAL, Domain
 from cardsignal.features.merchants import DIVERSITY
-from cardsignal.features.partials import Partials, partial_sums, partial_tallies
+from cardsignal.features.partials import Partials, partial_sums, partial_tallies, weigh
 from cardsignal.functions.money import as_decimal
 from cardsignal.operators.folds import FOLD_COUNT, FOLD_SEED, deal_folds, with_folds
 from cardsignal.operators.prepare import split_train_test
@@ -114,12 +114,15 @@ class FeatureStore:
     def partials(self) -> Partials:
         """The log's partial aggregates. Once they are stored, features need no scan of the log."""
 
-        def tallies() -> DataFrame:
-            return self._tallies("partial_tallies", lambda: self.tables.log)
+        def reduce() -> Partials:
+            weights, tallies = together(
+                self.spark,
+                lambda: weigh(self.sums()),
+                lambda: self._tallies("partial_tallies", lambda: self.tables.log),
+            )
+            return Partials(self.sums(), tallies, weights=weights)
 
-        return self._once(
-            "partials", lambda: Partials(*together(self.spark, self.sums, tallies)).weighed()
-        )
+        return self._once("partials", reduce)
 
     def partials_at(self, shifts: Sequence[int]) -> Partials:
         """The ``partials`` of some shifts. Those before 0 cost one more scan, all together."""

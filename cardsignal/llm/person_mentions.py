@@ -58,8 +58,10 @@ _VOUCHED_FOR = (
     rf"{_GIVEN.upper()} (?!{_any(NOT_NAMES).upper()}{_END}){_CAPITALS}",
 )
 
-# One person, or a list of them. The opening test spares most places all further work.
+# One person, or a list of them. The opening tests spare most places all further work, and keep a
+# long chain of hyphenated words from being read again at each of them.
 PEOPLE = (
+    r"(?=\p{Lu})(?:(?<![-'’])|(?<!\p{Lu}\p{L}{0,30}[-'’]))"
     rf"(?=\p{{Lu}}[\p{{L}}'’-]++[.,]? (?:\p{{Ll}}{{2,5}}+ ){{0,2}}\p{{Lu}})"
     rf"(?:{'|'.join(_VOUCHED_FOR)})(?:(?:,? (?:and|und|et|y|&)|,) {_WHOLE})*+"
 )

@@ -27,11 +27,11 @@ class Format:
 # The scripts from Thai on put no spaces around an address, so it ends where the script changes.
 _SPACED = r"[\p{L}\p{N}&&[^\x{E00}-\x{1DFF}\x{2E80}-\x{10FFFF}]]"
 _UNSPACED = r"[\p{L}&&[\x{E00}-\x{1DFF}\x{2E80}-\x{10FFFF}]]"
-# A mailbox is tried only where its run starts, so that a long run without an @ is read once.
-_MAILBOX = (
-    rf"(?:(?<![\w&&[^_]][._%+'-])|(?<=\G.))[{_SPACED}_][{_SPACED}._%+'-]*+"
-    rf"|(?<!{_UNSPACED}){_UNSPACED}++"
-)
+_IN_MAILBOX = f"[{_SPACED}._%+'-]"
+# A mailbox is tried only where its run starts, but for leading punctuation, or where the last
+# mention ended. So a long run without an @ is read once.
+_RUN_START = rf"(?:(?<=(?:(?<!{_IN_MAILBOX})|\G)[.%+'-]{{0,8}})|(?<=[.-]{{8}}))"
+_MAILBOX = rf"{_RUN_START}[{_SPACED}_]{_IN_MAILBOX}*+|(?<!{_UNSPACED}){_UNSPACED}++"
 _DOMAIN = (
     rf"{_SPACED}[{_SPACED}.-]*\.[{_SPACED}&&\p{{L}}]{{2,}}+"
     rf"|{_UNSPACED}[{_UNSPACED}.]*\.(?:[a-z]{{2,}}+|{_UNSPACED}{{2,}}+)"

@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsignal.llm.batches import chunks, raw_bytes
+from cardsignal.llm.batches import chunks, raw_bytes, regrouped
 from cardsignal.llm.skew import join_skewed
 from cardsignal.llm.token_groups import Aligner, TokenizerPair
 from cardsignal.llm.vocabulary import ID
@@ -28,6 +28,10 @@ BROADCAST_PAIRS = 4_000_000
 # A task hands its counts on once it holds so many pairs.
 TASK_PAIRS = 1_000_000
 
+# The more text is aligned at once, the fewer of its words are distinct. Counting needs less room.
+ALIGNED_BYTES = 6 << 20
+COUNTED_BYTES = 16 << 20
+
 ALIGNED = "doc_id long, a_ids binary, b_ids binary, n_groups long, groups string, links binary"
 SCORES = {"n_best": "sum(IF(is_best, held, 0))", "count_sum": "sum(held * links)"}
 PAIR = "shiftleft(bigint(a_id), 32) | b_id AS pair"
@@ -42,7 +46,7 @@ def link_counts(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, held = Aligner(tokenizers), []
-        for chunk in chunks(batches):
+        for chunk in regrouped(batches, COUNTED_BYTES):
             alignment = aligner.align(chunk["text"])
             found = pa.table({"pair": _pairs(*alignment.linked_ids), "held": alignment.link_uses()})
             held = [_summed(pa.concat_tables([*held, found]), ["pair"])]
@@ -86,7 +90,7 @@ def _aligned(
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(tokenizers)
         known = counts.value.to_pandas().set_index("pair") if counts else None
-        for chunk in chunks(batches):
+        for chunk in regrouped(batches, ALIGNED_BYTES):
             alignment = aligner.align(chunk["text"])
             columns = {
                 "doc_id": chunk["doc_id"],

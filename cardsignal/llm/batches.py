@@ -36,6 +36,22 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             yield batch.slice(start, stop - start)
 
 
+def regrouped(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Like ``chunks`` of another ``size``, which also joins batches that are smaller than that."""
+    parts, filled = [], 0
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        starts = filled + offsets_of(sizes + ROW_BYTES)
+        for start, stop in runs(starts[:-1] // size):
+            parts.append(batch.slice(start, stop - start))
+            if starts[stop] // size > starts[start] // size:
+                yield pa.concat_batches(parts)
+                parts = []
+        filled = starts[-1]
+    if parts:
+        yield pa.concat_batches(parts)
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """The rows of each value of an integer ``key``, from batches that are sorted by it."""
     parts: list[pa.RecordBatch] = []

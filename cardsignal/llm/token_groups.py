@@ -4,14 +4,16 @@ Both spell a space and then the text. The byte offsets at which tokens of both e
 lists into *groups*, and a *link* joins two tokens whose bytes overlap. Neither tokenizer merges
 across a space that follows a visible character, so every such space starts a group. A batch of
 texts is therefore cut into words, each distinct word is aligned once, and the results are gathered.
+Where that is just as safe, stops and line breaks are cut off too, so fewer words are distinct.
 """
 
 import json
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import count, pairwise
+from itertools import batched, count, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -30,9 +32,17 @@ DEFAULT_PIECE_FILE = "piece_bpe_32k.model"
 # SentencePiece writes a space as this character.
 PIECE_SPACE = "▁"
 
-# The dictionaries of token ends cover so many words at a time, which keeps them in the CPU's cache.
+# Python's lists and dictionaries cover so many words at a time. They then stay in the CPU's cache,
+# and are gone before the garbage collector has to look at them again.
 BLOCK_WORDS = 1024
 
+# The byte-level split pattern always cuts between a letter and a stop, and after a line break that
+# follows a stop. A SentencePiece model does too, unless it has a piece that reaches across.
+STOPS = b".,;:!?"
+IS_STOP = np.isin(np.arange(256), list(STOPS))
+IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+ACROSS_A_STOP = re.compile(rb"[A-Za-z][%s]|.\n|\n." % STOPS, re.DOTALL)
+
 # Gives the bytes that some ids stand for, end to end, and each token's offset in them.
 Spell = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -72,14 +82,16 @@ class Aligner:
         plain = json.loads(pair.byte_bpe.value) | {"added_tokens": []}
         self._byte_bpe = Vocabulary(json.dumps(plain))
         self._pieces = SentencePieceProcessor(model_proto=pair.pieces.value)
-        self._spellings = pa.array(_piece_spellings(self._pieces), pa.large_binary())
+        spellings = _piece_spellings(self._pieces)
+        self._spellings = pa.array(spellings, pa.large_binary())
+        self._cuts_at_stops = not any(map(ACROSS_A_STOP.search, spellings))
 
     def align(self, texts: pa.Array) -> "Alignment":
         """Align a batch. A text that is empty, or that a tokenizer misspells, gets no tokens."""
         data, offsets = raw_bytes(texts)
         filled = np.diff(offsets) > 0
         spaced = np.insert(data, offsets[:-1][filled], ord(" "))
-        words, firsts = cut_words(spaced, offsets + offsets_of(filled))
+        words, firsts = self._cut(spaced, offsets + offsets_of(filled))
         a_ids = self._byte_bpe.encode(words.dictionary)
         b_ids = self._encode_pieces(words.dictionary)
 
@@ -91,11 +103,27 @@ class Aligner:
         a, b = (_tokens(ids.filter(is_sound), spell) for ids, spell in sides)
         return Alignment(a, b, kept_uses, offsets_of(np.diff(firsts) * is_kept))
 
+    def _cut(self, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all texts, and the offsets of each text's."""
+        stops = np.flatnonzero(IS_STOP[data[:-1]] & self._cuts_at_stops)
+        extra = [stops[IS_LETTER[data[stops - 1]]], stops[data[stops + 1] == ord("\n")] + 2]
+        borders = np.sort(np.concatenate([offsets, *extra]))
+        words, firsts = cut_words(data, borders)
+        return words, firsts[np.searchsorted(borders, offsets)]
+
     def _encode_pieces(self, words: pa.Array) -> pa.Array:
-        """The ids of words that begin with a space. The model adds that to all but empty texts."""
-        encoded = self._pieces.encode([word[1:] for word in words.to_pylist()], num_threads=1)
-        space = [self._pieces.piece_to_id(PIECE_SPACE)]
-        lists = pa.array([ids or space for ids in encoded], pa.list_(pa.uint32()))
+        """The ids of words, although the model adds a space to all but empty texts.
+
+        A word's own first space is left to it. Any other word is set off by a line break.
+        """
+        space, kind = [self._pieces.piece_to_id(PIECE_SPACE)], pa.list_(pa.uint32())
+        blocks, lead = [pa.array([], kind)], len(self._pieces.encode("\n"))
+        for block in batched(words.to_numpy(zero_copy_only=False), BLOCK_WORDS):
+            texts = [word[1:] if word[:1] == b" " else b"\n" + word for word in block]
+            encoded = zip(block, self._pieces.encode(texts, num_threads=1), strict=True)
+            own = [(ids or space) if word[:1] == b" " else ids[lead:] for word, ids in encoded]
+            blocks.append(pa.array(own, kind))
+        lists = pa.concat_arrays(blocks)
         ids = lists.flatten().to_numpy().view(np.uint8)
         return cut_bytes(ids, lists.offsets.to_numpy() * ID.itemsize)
 

@@ -88,6 +88,7 @@ def test_odd_texts_equal_brute_force(
     random = Random(0)
     parts = [*"   \n\t\r\x00 　é中😀ｆ�'.7", "the", "'ll", "unbelievable", "2024"]
     parts += ["<|endoftext|>", "<s>", "</s>", "<unk>", "<0x41>", "Привет", " " * 20, "é"]
+    parts += [".\n", "a,", "?!", "s:", "\n\n"]
     texts = ["".join(random.choices(parts, k=random.randint(1, 60))) for _ in range(400)]
     texts += ODD_TEXTS + texts[:5]
 

@@ -36,11 +36,13 @@ PIECE_SPACE = "▁"
 # and are gone before the garbage collector has to look at them again.
 BLOCK_WORDS = 1024
 
-# The byte-level split pattern always cuts between a letter and a stop, and after a line break that
-# follows a stop. A SentencePiece model does too, unless it has a piece that reaches across.
+# The byte-level split pattern always cuts between a letter and a stop, and after a line break
+# between a stop and a word. A SentencePiece model does too, unless a piece reaches across.
 STOPS = b".,;:!?"
 IS_STOP = np.isin(np.arange(256), list(STOPS))
 IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+# The bytes from C3 to DF open characters of two bytes, none of which is white space.
+OPENS_WORD = IS_LETTER | np.isin(np.arange(256), range(0xC3, 0xE0))
 ACROSS_A_STOP = re.compile(rb"[A-Za-z][%s]|.\n|\n." % STOPS, re.DOTALL)
 
 # Gives the bytes that some ids stand for, end to end, and each token's offset in them.
@@ -105,8 +107,9 @@ class Aligner:
 
     def _cut(self, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The words of all texts, and the offsets of each text's."""
-        stops = np.flatnonzero(IS_STOP[data[:-1]] & self._cuts_at_stops)
-        extra = [stops[IS_LETTER[data[stops - 1]]], stops[data[stops + 1] == ord("\n")] + 2]
+        stops = np.flatnonzero(IS_STOP[data[:-2]] & self._cuts_at_stops)
+        ends_line = (data[stops + 1] == ord("\n")) & OPENS_WORD[data[stops + 2]]
+        extra = [stops[IS_LETTER[data[stops - 1]]], stops[ends_line] + 2]
         borders = np.sort(np.concatenate([offsets, *extra]))
         words, firsts = cut_words(data, borders)
         return words, firsts[np.searchsorted(borders, offsets)]

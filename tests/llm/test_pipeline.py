@@ -104,5 +104,7 @@ def test_empty_tables_give_no_rows_and_leave_no_scratch_tables(spark, sample_dat
     for name in ("documents", "labels"):
         empty = jobs.read_table(spark, sample_data, name).limit(0)
         empty.write.parquet(f"{tmp_path}/{name}.parquet")
+    shared = Path(urlparse(shared_folder(spark)).path)
+    of_other_jobs = set(shared.glob("scratch-*"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
-    assert not list(Path(urlparse(shared_folder(spark)).path).glob("scratch-*"))
+    assert set(shared.glob("scratch-*")) <= of_other_jobs

@@ -1,40 +1,61 @@
 """Exact top-k search by inner product, with a vector-approximation file (Weber et al., 1998).
 
 Each dimension is cut into equally full cells, and a vector's approximation is one byte per
-dimension that names its cell. Scanning the approximations bounds every score from both sides. Exact
-vectors are then read from the best bound on, until no unread one can still enter the top k. The
-distance is the negated inner product, so its lower bound is the score's upper bound.
+dimension that names its cell. The distance is the negated inner product, so its lower bound is the
+score's upper bound.
+
+1. A scan of the approximations alone bounds every score from both sides. It leaves each query a
+   *shortlist* of the best bounds, and a bound on everything that is not listed.
+2. The exact vectors of the shortlists are fetched by id. They are read from the best bound on,
+   until no unread one can still enter the top k.
+3. A query is *crowded* if an unlisted vector still could, as among very many copies. A second scan
+   finds all vectors that can reach its kth score. Each is fetched once for a whole block of such
+   queries and read in the same way, so no table holds the pairs of a crowd.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsignal.llm import vectors
 from cardsignal.llm.batches import pack_rows, unpack_rows
+from cardsignal.llm.scratch import Scratch
 from cardsignal.llm.skew import deal, every_part
 from cardsignal.llm.vectors import QUERIES_AT_ONCE, best, inner_products, matrix
+from cardsignal.operators.joins import BROADCAST_ROWS
+from cardsignal.operators.ordering import top_places
 from cardsignal.operators.small import collect_small
+from cardsignal.operators.wide import aggregate
+from cardsignal.session import cut_lineage
 
 # Bounds are widened by this share of the summed terms, far more than rounding can move them.
 ROUNDING = 1e-11
 
+# A shortlist has this many places for each result that is asked for. Results do not depend on it.
+PLACES_PER_RESULT = 12
+
+BOUNDED = "query_id long, vec_id long, least double, most double"
+
 
 @dataclass
 class ApproximationFile:
-    """``entries`` has ``vec_id``, ``embedding`` and ``cells``; ``edges`` a row per dimension."""
+    """The stored ``entries`` have ``vec_id`` and ``cells``, and ``edges`` has a row per dimension.
+
+    ``exact`` has each ``vec_id`` with its ``embedding``, and stays in the table that it came from.
+    """
 
     entries: DataFrame
+    exact: DataFrame
     edges: np.ndarray
     size: int
 
     @classmethod
-    def build(cls, rows: DataFrame, cells: int = 64) -> "ApproximationFile":
+    def build(cls, rows: DataFrame, cells: int = 256) -> "ApproximationFile":
         """Approximate every usable ``embedding`` on a grid of up to 256 ``cells`` per dimension.
 
         A row without an id or a vector, or with a null or non-finite component, takes no part.
@@ -47,12 +68,11 @@ class ApproximationFile:
 
         def approximate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                columns = zip(edges, matrix(batch["embedding"], len(edges)).T, strict=True)
-                numbers = [np.searchsorted(marks[1:-1], values) for marks, values in columns]
-                yield batch.append_column("cells", pack_rows(np.array(numbers, np.uint8).T))
+                numbers = _cells_of(edges, matrix(batch["embedding"], len(edges)))
+                yield pa.record_batch({"vec_id": batch["vec_id"], "cells": pack_rows(numbers)})
 
-        schema = held.withColumn("cells", F.lit(b"")).schema.toNullable()
-        return cls(held.mapInArrow(approximate, schema), edges, held.count())
+        entries = cut_lineage(held.mapInArrow(approximate, "vec_id long, cells binary"))
+        return cls(entries, held, edges, entries.count())
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` highest products.
@@ -62,20 +82,68 @@ class ApproximationFile:
         once; repeated entries each count. With fewer than ``k`` candidates, all are returned.
         No queries, or no entries, give no rows.
         """
-        asking = vectors.one_per_id(queries)
+        with Scratch(queries.sparkSession) as scratch:
+            asking = scratch.keep(vectors.one_per_id(queries))
+            listed = self._fetch(scratch.keep(self.shortlists(asking, k)))
+            answers = scratch.keep(_read_shortlists(asking, listed, len(self.edges), k))
+            found = answers.where("is_certain").drop("is_certain")
+
+            floors = answers.where(f"NOT is_certain AND rank = {k}")
+            if not floors.isEmpty():
+                floors = floors.selectExpr("query_id AS vec_id", "double(score) AS floor")
+                crowded = scratch.keep(asking.join(floors, "vec_id"))
+                found = found.unionByName(self._search_crowded(crowded, k, scratch))
+            return cut_lineage(found)
+
+    def shortlists(self, asking: DataFrame, k: int) -> DataFrame:
+        """Each ``query_id`` with the ``vec_id`` worth reading, and the ``most`` each can score.
+
+        ``asking`` has one usable row per id. ``unlisted`` is the most that a vector can score for
+        which the query's list had no room, and null if there is none.
+        """
+        places = PLACES_PER_RESULT * k
+        shortlist = partial(_shortlist_tile, self.edges, k, places)
+        bounded = self._scan(*self._dealt(asking), shortlist, BOUNDED)
+        by_least = Window.partitionBy("query_id").orderBy(F.desc("least"))
+        whole = by_least.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        limits = {
+            "assured": F.nth_value("least", k).over(whole),
+            "unlisted": F.max(F.when(F.col("place") == places, F.col("most"))).over(whole),
+        }
+        listed = top_places(bounded, ["query_id"], [F.desc("most"), "vec_id"], places)
+        hopeful = listed.withColumns(limits).where("assured IS NULL OR most >= assured")
+        return aggregate(hopeful, ["query_id", "unlisted", "vec_id"], {"most": "max(most)"})
+
+    def _search_crowded(self, crowded: DataFrame, k: int, scratch: Scratch) -> DataFrame:
+        """The results of queries, among all vectors whose bound reaches the query's ``floor``."""
+        dealt, grid = self._dealt(crowded)
+        schema = "query_block int, block int, vec_id long"
+        wanted = self._scan(dealt, grid, partial(_within_reach, self.edges), schema).distinct()
+        held = self._fetch(scratch.keep(wanted))
+        return vectors.search_tiles(dealt, held, grid, partial(_search_tile, self.edges, k), k)
+
+    def _dealt(self, asking: DataFrame) -> tuple[DataFrame, tuple[int, int]]:
+        """The queries in all their tiles, and the grid of those tiles."""
         query_blocks = vectors.blocks_for(asking.count(), vectors.BLOCK_QUERIES)
         blocks = vectors.blocks_for(self.size, vectors.BLOCK_VECTORS)
-        return vectors.search_tiles(
-            asking.withColumns(
-                {"query_block": deal(query_blocks, "vec_id"), "block": every_part(blocks)}
-            ),
-            self.entries.withColumns(
-                {"query_block": every_part(query_blocks), "block": deal(blocks, "vec_id")}
-            ),
-            (query_blocks, blocks),
-            partial(_search_tile, self.edges, k),
-            k,
-        )
+        tile = {"query_block": deal(query_blocks, "vec_id"), "block": every_part(blocks)}
+        return asking.withColumns(tile), (query_blocks, blocks)
+
+    def _scan(
+        self, dealt: DataFrame, grid: tuple[int, int], scan_tile: Callable, schema: str
+    ) -> DataFrame:
+        """Set every block of queries against every block of approximations."""
+        query_blocks, blocks = grid
+        tile = {"query_block": every_part(query_blocks), "block": deal(blocks, "vec_id")}
+        tiles = vectors.tiles(dealt, self.entries.withColumns(tile), grid)
+        return tiles.applyInArrow(lambda asking, held: scan_tile(asking, held), schema)
+
+    def _fetch(self, wanted: DataFrame) -> DataFrame:
+        """Add the ``embedding`` of each ``vec_id``. For few ids, no other vector is shuffled."""
+        exact, ids = self.exact, wanted.select("vec_id").distinct()
+        if ids.count() <= BROADCAST_ROWS:
+            exact = exact.join(F.broadcast(ids), "vec_id", "left_semi")
+        return wanted.join(exact.hint("merge"), "vec_id")
 
 
 def score_bounds(
@@ -92,27 +160,110 @@ def score_bounds(
             yield middle - spread, middle + spread
 
 
+def _hopefuls(
+    edges: np.ndarray, k: int, asking: pa.Table, ids: np.ndarray, cells: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per query, the rows that ``k`` others are not sure to beat, best first, and their bounds."""
+    bounds = score_bounds(edges, cells, matrix(asking["embedding"], len(edges)))
+    for own_id, (least, most) in zip(asking["vec_id"].to_numpy(), bounds, strict=True):
+        is_other = ids != own_id
+        others = least[is_other]
+        assured = np.partition(others, -k)[-k] if len(others) >= k else -np.inf
+        rows = np.flatnonzero(is_other & (most >= assured))
+        rows = rows[np.lexsort((ids[rows], -most[rows]))]
+        yield rows, least[rows], most[rows]
+
+
+def _shortlist_tile(
+    edges: np.ndarray, k: int, places: int, asking: pa.Table, held: pa.Table
+) -> pa.Table:
+    ids = held["vec_id"].to_numpy()
+    found = [(ids[:0], ids[:0], np.empty(0), np.empty(0))]
+    if len(asking) and len(held):
+        hopefuls = _hopefuls(edges, k, asking, ids, _stored_cells(held))
+        for query_id, columns in zip(asking["vec_id"].to_numpy(), hopefuls, strict=True):
+            rows, least, most = (column[:places].copy() for column in columns)
+            found.append((np.full(len(rows), query_id), ids[rows], least, most))
+    columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
+    return pa.table(columns, ["query_id", "vec_id", "least", "most"])
+
+
+def _read_shortlists(asking: DataFrame, listed: DataFrame, width: int, k: int) -> DataFrame:
+    """The results of each query within its shortlist, and whether the kth ``is_certain``."""
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for query, own in zip(matrix(batch["embedding"], width), batch["listed"], strict=True):
+                most, ids, exact = own.values.flatten()
+                in_order = ids.to_numpy(), matrix(exact, width), np.arange(len(ids))
+                found.append(_read_in_order(query, *in_order, most.to_numpy(), k))
+            ids, scores = zip(*found, strict=True)
+            owners = np.repeat(np.arange(len(batch)), [len(own) for own in ids])
+            columns = {name: batch[name].take(owners) for name in ("query_id", "unlisted")}
+            ranks = [np.arange(1, len(own) + 1, dtype=np.int32) for own in ids]
+            for name, parts in (("rank", ranks), ("vec_id", ids), ("score", scores)):
+                columns[name] = np.concatenate(parts)
+            yield pa.record_batch(columns)
+
+    best_first = "sort_array(collect_list(struct(most, vec_id, embedding)), false)"
+    lists = aggregate(listed, ["query_id", "unlisted"], {"listed": best_first})
+    score = vectors.score_type(asking, listed)
+    schema = f"query_id long, unlisted double, rank int, vec_id long, score {score}"
+    is_certain = "unlisted IS NULL OR unlisted < min(score) OVER (PARTITION BY query_id)"
+    return (
+        lists.join(asking.withColumnRenamed("vec_id", "query_id"), "query_id")
+        .mapInArrow(read, schema)
+        .selectExpr("query_id", "rank", "vec_id", "score", f"{is_certain} AS is_certain")
+    )
+
+
+def _within_reach(edges: np.ndarray, asking: pa.Table, held: pa.Table) -> pa.Table:
+    """The entries of a tile whose bound reaches the ``floor`` of any of its queries."""
+    is_wanted = np.zeros(len(held), bool)
+    if len(asking) and len(held):
+        bounds = score_bounds(edges, _stored_cells(held), matrix(asking["embedding"], len(edges)))
+        for floor, (_, most) in zip(asking["floor"].to_numpy(), bounds, strict=True):
+            is_wanted |= most >= floor
+    return held.select(["query_block", "block", "vec_id"]).filter(is_wanted)
+
+
 def _search_tile(
     edges: np.ndarray, k: int, asking: pa.Table, held: pa.Table
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     ids, exact = held["vec_id"].to_numpy(), matrix(held["embedding"], len(edges))
     queries = matrix(asking["embedding"], len(edges))
-    bounds = score_bounds(edges, unpack_rows(held["cells"].combine_chunks(), np.uint8), queries)
-    own_ids = asking["vec_id"].to_numpy()
-    for own_id, query, (least, most) in zip(own_ids, queries, bounds, strict=True):
-        is_other = ids != own_id
-        least = least[is_other]
-        assured = np.partition(least, -k)[-k] if len(least) >= k else -np.inf
-        unread = np.flatnonzero(is_other & (most >= assured))
-        unread = unread[np.argsort(-most[unread])]
-
-        top_ids, top_scores = ids[:0], inner_products(exact[:0], query)
-        step = 2 * k
-        while len(unread) and (len(top_ids) < k or most[unread[0]] >= top_scores[-1]):
-            read, unread, step = unread[:step], unread[step:], 2 * step
-            scores = np.concatenate([top_scores, inner_products(exact[read], query)])
-            top_ids, top_scores = best(np.concatenate([top_ids, ids[read]]), scores, k)
-        yield top_ids, top_scores
+    hopefuls = _hopefuls(edges, k, asking, ids, _cells_of(edges, exact))
+    for query, (rows, _, most) in zip(queries, hopefuls, strict=True):
+        yield _read_in_order(query, ids, exact, rows, most, k)
+
+
+def _read_in_order(
+    query: np.ndarray,
+    ids: np.ndarray,
+    exact: np.ndarray,
+    rows: np.ndarray,
+    most: np.ndarray,
+    k: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best ``k`` of some ``rows``, read until the next one's ``most`` is below the kth."""
+    top_ids, top_scores = ids[:0], inner_products(exact[:0], query)
+    done = 0
+    while done < len(rows) and (len(top_ids) < k or most[done] >= top_scores[-1]):
+        read = rows[done : 2 * (done + k)]
+        scores = np.concatenate([top_scores, inner_products(exact[read], query)])
+        top_ids, top_scores = best(np.concatenate([top_ids, ids[read]]), scores, k)
+        done += len(read)
+    return top_ids, top_scores
+
+
+def _cells_of(edges: np.ndarray, exact: np.ndarray) -> np.ndarray:
+    columns = zip(edges, exact.T, strict=True)
+    return np.array([np.searchsorted(marks[1:-1], values) for marks, values in columns], np.uint8).T
+
+
+def _stored_cells(held: pa.Table) -> np.ndarray:
+    return unpack_rows(held["cells"].combine_chunks(), np.uint8)
 
 
 def _cell_edges(held: DataFrame, cells: int) -> np.ndarray:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -67,36 +67,49 @@ def best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.nd
     return ids[order], scores[order]
 
 
+def score_type(queries: DataFrame, entries: DataFrame) -> str:
+    """``long`` if the vectors of both sides are whole numbers, and otherwise ``double``."""
+    kinds = {dict(side.dtypes)["embedding"] for side in (queries, entries)}
+    return "long" if kinds == {"array<bigint>"} else "double"
+
+
+def tiles(queries: DataFrame, entries: DataFrame, grid: tuple[int, int]) -> PandasCogroupedOps:
+    """The queries and the entries of each tile, side by side.
+
+    Both inputs name their tile by ``query_block`` and ``block``, and ``grid`` tells how many there
+    are of each.
+    """
+
+    def by_tile(side: DataFrame) -> GroupedData:
+        query_blocks, blocks = grid
+        tile = F.col("query_block").cast("long") * blocks + F.col("block")
+        # Fresh column identities, since both sides usually derive from the same table.
+        return group_in_turn(side.toDF(*side.columns), tile, query_blocks * blocks)
+
+    return by_tile(queries).cogroup(by_tile(entries))
+
+
 def search_tiles(
     queries: DataFrame, entries: DataFrame, grid: tuple[int, int], search: TileSearch, k: int
 ) -> DataFrame:
     """Search every tile, and merge the results to ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both inputs name their tile by ``query_block`` and ``block``, and ``grid`` tells how many there
-    are of each. Spark cuts each task's rows to the best ``k`` per query before it shuffles them.
+    Spark cuts each task's rows to the best ``k`` per query before it shuffles them.
     """
-    kinds = {dict(side.dtypes)["embedding"] for side in (queries, entries)}
-    score_type = "long" if kinds == {"array<bigint>"} else "double"
+    score = score_type(queries, entries)
 
     def search_tile(asking: pa.Table, held: pa.Table) -> pa.Table:
         found = list(search(asking, held)) if len(asking) and len(held) else []
-        nothing = np.empty(0, np.int64), np.empty(0, int if score_type == "long" else float)
+        nothing = np.empty(0, np.int64), np.empty(0, int if score == "long" else float)
         ids, scores = map(np.concatenate, zip(nothing, *found, strict=True))
         counts = np.array([len(pair[0]) for pair in found], int)
         query_ids = np.repeat(asking["vec_id"].to_numpy()[: len(found)], counts)
         return pa.table({"query_id": query_ids, "vec_id": ids, "score": scores})
 
-    def by_tile(side: DataFrame) -> GroupedData:
-        query_blocks, blocks = grid
-        tile = F.col("query_block").cast("long") * blocks + F.col("block")
-        # Fresh column identities, since both sides usually derive from the same table.
-        return group_in_turn(side.toDF(*side.columns), tile, query_blocks * blocks)
-
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        by_tile(queries)
-        .cogroup(by_tile(entries))
-        .applyInArrow(search_tile, f"query_id long, vec_id long, score {score_type}")
+        tiles(queries, entries, grid)
+        .applyInArrow(search_tile, f"query_id long, vec_id long, score {score}")
         .select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )

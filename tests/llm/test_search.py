@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cardsignal.llm import jobs, vectors
+from cardsignal.llm import exact_search, jobs, vectors
 from cardsignal.llm.exact_search import ApproximationFile, score_bounds
 from cardsignal.llm.multi_index import Codebooks, MultiIndex
 
@@ -61,6 +61,29 @@ def test_bounds_enclose_every_score_and_spare_most_reads(table):
     assert np.count_nonzero(most >= np.sort(least)[-5]) < 100
 
 
+def test_few_exact_vectors_are_fetched_and_none_is_scanned(table, small_tiles, monkeypatch):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(1000, 16)).tolist()))
+    held = table(rows, VECTORS)
+    index, queries = ApproximationFile.build(held), held.where("vec_id % 100 = 0")
+    assert index.entries.columns == ["vec_id", "cells"]
+    assert index.shortlists(queries, 5).count() < 3 * 5 * 10
+    monkeypatch.delattr(ApproximationFile, "_search_crowded")
+    assert listed(index.search(queries, 5)) == by_brute_force(rows, rows[::100], 5)
+
+
+@pytest.mark.parametrize("places", [1, 3])
+def test_near_copies_beyond_the_shortlist_are_found(table, small_tiles, monkeypatch, places):
+    monkeypatch.setattr(exact_search, "PLACES_PER_RESULT", places)
+    points = np.random.default_rng(4).normal(size=(450, 6))
+    # A third of the vectors share their cells, and the last of them score highest.
+    points[::3] = 3 + np.linspace(0, 1e-6, 150)[:, None]
+    rows = list(enumerate(points.tolist()))
+    held = table(rows, VECTORS)
+    index, queries = ApproximationFile.build(held, cells=2), held.where("vec_id % 10 = 0")
+    assert index.shortlists(queries, 4).count() <= 45 * 4 * places
+    assert listed(index.search(queries, 4)) == by_brute_force(rows, rows[::10], 4)
+
+
 def test_integer_scores_are_exact_beyond_doubles_and_stop_at_the_limit(table):
     rows = [(0, [2**30, 1]), (1, [2**30, 1]), (2, [2**30, 2]), (3, [2**62, 0])]
     held = table(rows, "vec_id long, embedding array<long>")

@@ -3,7 +3,7 @@
 Every feature of every shift follows from two tables, each made by one scan of the log:
 
 * ``sums`` has the counts, spend, extremes and moments of each combination of categories;
-* ``tallies`` counts the purchases at each merchant, of each amount, and in each clock hour.
+* ``tallies`` counts the purchases by merchant, amount and clock hour.
 
 Neither depends on a shift, or on which lags and category values get columns. A key may have any
 number of rows, so the partial aggregates of two logs are merged by putting their rows together.
@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsignal.functions.purchases import IS_DECLINED, IS_INSTALLMENT
@@ -23,12 +23,13 @@ from cardsignal.operators.snapshots import snapshots
 from cardsignal.operators.wide import aggregate, project, union_all
 from cardsignal.schemas import CATEGORY_COLUMNS
 
-# The kinds of tally, and the columns by which each counts.
+# The kinds of tally, and the columns by which each counts. A kind reads only its own.
 TALLIES = {
     "visits": ("merchant_id", "merchant_category_id", "subsector_id"),
     "amounts": ("cents",),
     "hours": ("hour",),
 }
+EVERY_KIND = "all"
 
 # Up to HEAVY_CARDS cards with more than HEAVY_PURCHASES purchases are kept spread over all tasks.
 HEAVY_PURCHASES = 500_000
@@ -74,19 +75,15 @@ def partial_sums(log: DataFrame) -> DataFrame:
 
 
 def partial_tallies(log: DataFrame) -> DataFrame:
-    """The ``purchases`` per card, segment, lag and value, for each ``kind`` of the ``TALLIES``.
+    """The ``purchases`` per card, segment, lag and combination of all columns of the ``TALLIES``.
 
-    A row fills only the columns of its kind. Hours also have their ``first`` and ``last`` moment.
+    Each row serves ``EVERY_KIND``. An ordinary card seldom repeats a value within a month, so rows
+    for each ``kind`` apart would shuffle and store almost every purchase three times.
     """
     columns = [column for counted in TALLIES.values() for column in counted]
-    cells = []
-    for kind, counted in TALLIES.items():
-        cells += [f"'{kind}'", *(name if name in counted else "NULL" for name in columns)]
-        cells.append("first" if kind == "hours" else "NULL")
-    keys = _month_keys(log)
-    stacked = f"stack({len(TALLIES)}, {', '.join(cells)}) AS (kind, {', '.join(columns)}, moment)"
-    totals = {"purchases": "count(*)", "first": "min(moment)", "last": "max(moment)"}
-    return aggregate(singly(log).selectExpr(*keys, stacked), ["kind", *keys, *columns], totals)
+    totals = {"purchases": "count(*)", "first": "min(first)", "last": "max(last)"}
+    tallies = aggregate(singly(log), [*_month_keys(log), *columns], totals)
+    return tallies.withColumn("kind", F.lit(EVERY_KIND))
 
 
 class Weights(NamedTuple):
@@ -95,6 +92,11 @@ class Weights(NamedTuple):
     heavy_cards: Sequence[str]
     fits_64_bits: bool
 
+    @property
+    def is_heavy(self) -> Column:
+        """Whether a row is of one of the ``heavy_cards``; never null."""
+        return F.col("card_id").isin(self.heavy_cards).eqNullSafe(True)
+
 
 def weigh(sums: DataFrame) -> Weights:
     """Find the heaviest cards. Any whose money does not fit come first, so that none is missed."""
@@ -135,10 +137,26 @@ class Partials:
         """The same tables with their ``weights``, which change the plan and never the result."""
         return replace(self, weights=weigh(self.sums))
 
+    def compacted(self) -> "Partials":
+        """The same ``weighed`` tables, with the heavy cards tallied for each kind apart.
+
+        Those cards do repeat their values. They shrink from a row per purchase to one per month and
+        value, which pays where they are described again and again.
+        """
+        if not self.weights.heavy_cards:
+            return self
+        totals = {"purchases": "sum(purchases)", "first": "min(first)", "last": "max(last)"}
+        keys, parts = _month_keys(self.tallies), [self.tallies.where(~self.weights.is_heavy)]
+        for kind, counted in TALLIES.items():
+            heavy = self.table(kind).where(self.weights.is_heavy).withColumn("kind", F.lit(kind))
+            parts.append(aggregate(heavy, ["kind", *keys, *counted], totals))
+        return replace(self, tallies=union_all(parts))
+
     def table(self, name: str) -> DataFrame:
         """The ``sums``, or one kind of the ``TALLIES``."""
         if name in TALLIES:
-            return self.tallies.where(f"kind = '{name}'")
+            others = [column for kind in TALLIES if kind != name for column in TALLIES[kind]]
+            return self.tallies.where(F.col("kind").isin(name, EVERY_KIND)).drop("kind", *others)
         if self.weights and self.weights.fits_64_bits:
             return self.sums.withColumns({total: F.col(total).cast("long") for total in MONEY})
         return self.sums
@@ -158,7 +176,7 @@ class Partials:
         if self.weights is None:
             routes = [rows]
         elif self.weights.heavy_cards:
-            is_heavy = F.col("card_id").isin(self.weights.heavy_cards).eqNullSafe(True)
+            is_heavy = self.weights.is_heavy
             routes = [rows.where(~is_heavy).repartition("card_id"), rows.where(is_heavy)]
         else:
             routes = [rows.repartition("card_id")]

@@ -99,7 +99,7 @@ class RefreshedMatrix:
         late = _purchases(_judged(no_lines))
         tables = {
             "sums": partials.sums,
-            "tallies": partials.tallies,
+            "tallies": partials.compacted().tallies,
             "cards": store.encoded_cards(),
             "late": late,
             "profiles": profiles.drop(FANS),

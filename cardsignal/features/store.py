@@ -111,15 +111,15 @@ class FeatureStore:
         """The ``partial_sums`` of the log."""
         return self.stored("partial_sums", lambda: partial_sums(self.tables.log), PURCHASE_TABLES)
 
+    def tallies(self) -> DataFrame:
+        """The ``partial_tallies`` of the log."""
+        return self.stored("tallies", lambda: partial_tallies(self.tables.log), PURCHASE_TABLES)
+
     def partials(self) -> Partials:
         """The log's partial aggregates. Once they are stored, features need no scan of the log."""
 
         def reduce() -> Partials:
-            weights, tallies = together(
-                self.spark,
-                lambda: weigh(self.sums()),
-                lambda: self._tallies("partial_tallies", lambda: self.tables.log),
-            )
+            weights, tallies = together(self.spark, lambda: weigh(self.sums()), self.tallies)
             return Partials(self.sums(), tallies, weights=weights)
 
         return self._once("partials", reduce)
@@ -139,7 +139,7 @@ class FeatureStore:
         replayed = together(
             self.spark,
             lambda: self._by_shift("replayed_sums", earlier, lambda: partial_sums(new)),
-            lambda: self._tallies("replayed_tallies", lambda: new, shifts=_listed(earlier)),
+            lambda: self._by_shift("shifted_tallies", earlier, lambda: partial_tallies(new)),
         )
         return shifted.merged(Partials(*replayed))
 
@@ -248,11 +248,6 @@ class FeatureStore:
         )
         return described.where(f"shift = {shift}").drop("shift")
 
-    def _tallies(self, name: str, log: Callable[[], DataFrame], **parameters: Any) -> DataFrame:
-        return self.stored(
-            name, lambda: partial_tallies(log()), PURCHASE_TABLES, ["kind"], **parameters
-        )
-
     def _by_shift(
         self, name: str, shifts: Sequence[int], build: Callable[[], DataFrame], **parameters: Any
     ) -> DataFrame:

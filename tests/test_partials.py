@@ -7,7 +7,7 @@ import pytest
 
 from cardsignal.features import dates, matrix
 from cardsignal.features.merchants import merchant_profile
-from cardsignal.features.partials import Partials
+from cardsignal.features.partials import EVERY_KIND, TALLIES, Partials
 from cardsignal.features.recurring import recurring_amounts
 from cardsignal.features.store import FeatureStore
 from cardsignal.operators.snapshots import MODEL_SHIFTS
@@ -37,6 +37,33 @@ def test_five_shifts_of_ordinary_cards_take_one_shuffle(spark, tiny_data, table,
     assert plan.rindex("Generate explode") < plan.index("Exchange")
 
 
+@pytest.mark.parametrize("kind", TALLIES)
+def test_a_purchase_is_stored_once_and_a_kind_reads_only_its_columns(spark, tiny_data, kind):
+    store = FeatureStore(spark, tiny_data)
+    own, purchases = store.partials().table(kind), store.tables.log.count()
+    assert store.tallies().count() <= purchases == own.selectExpr("sum(purchases)").first()[0]
+
+    scan = own._jdf.queryExecution().executedPlan().collectLeaves().head()
+    read = set(scan.requiredSchema().fieldNames())
+    assert read & set().union(*TALLIES.values()) == set(TALLIES[kind])
+
+
+def test_a_heavy_card_is_compacted_to_its_values_and_keeps_its_features(strained_spark, tmp_path):
+    history = [
+        purchase(card_id, f"2018-01-0{1 + n % 7}", 0, 1.0 + n % 5, merchant_id=f"M_{n % 6}")
+        for card_id, purchases in [("pooled", 250), ("ordinary", 9)]
+        for n in range(purchases)
+    ]
+    data = write_tables(tmp_path, historical_transactions=history)
+    partials = FeatureStore(strained_spark, data).partials().compacted()
+    kinds = dict(partials.tallies.groupBy("kind").count().collect())
+    assert kinds == {EVERY_KIND: 9, "hours": 7, "amounts": 5, "visits": 6}
+
+    profiles = matrix.transaction_features(partials).drop("favourite_merchant")
+    assert_matches_sql(profiles, matrices_sql.TRANSACTION_FEATURES, data)
+    assert_matches_sql(dates.date_features(partials), matrices_sql.DATE_FEATURES, data)
+
+
 def test_moments_keep_their_digits_and_sums_do_not_overflow(spark, tmp_path):
     amounts = {
         "symmetric": [1_000_000.00, 1_000_000.01, 1_000_000.03, 1_000_000.04],

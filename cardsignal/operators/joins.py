@@ -18,8 +18,11 @@ HOT_KEY_ROWS = 1_000
 
 
 def card_keys(rows: DataFrame) -> list[str]:
-    """What tells cards apart: their id and, in a table of several snapshots, the ``shift``."""
-    return [name for name in ("shift", "card_id") if name in rows.columns]
+    """What tells cards apart: their id and, in a table of several snapshots, the ``shift``.
+
+    The id leads, because a sort has to fetch and compare whole rows wherever its first key ties.
+    """
+    return [name for name in ("card_id", "shift") if name in rows.columns]
 
 
 def join_on_card(cards: DataFrame, *others: DataFrame) -> DataFrame:

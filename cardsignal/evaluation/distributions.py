@@ -1,6 +1,6 @@
 """The distributions of per-card features: their quantiles, and their drift from train to test."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,20 +13,14 @@ from cardsignal.operators.wide import aggregate
 # Estimated edges are off by at most one in EDGE_ACCURACY cards.
 EDGE_ACCURACY = 1_000
 
+SIDES = {"train": count_where("is_train"), "test": count_where("NOT is_train")}
 
-def drift(measured: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature: its train and test means and the exact Kolmogorov-Smirnov distance.
 
-    ``measured`` has one row per card, with ``is_train`` and the ``values`` of the features as an
-    array. Walking up a feature's values, each train card steps up by the number of test cards and
-    each test card steps down by the number of train cards; the distance is the walk's widest
-    swing. Every range of values reports its own swing and net move, and these are chained.
-    """
-    sides = {"train": count_where("is_train"), "test": count_where("NOT is_train")}
-    sizes = aggregate(measured, [], sides).first()
+def walk_rows(measured: DataFrame, train_cards: int, test_cards: int) -> DataFrame:
+    """The walk of ``drift`` within each range of each feature, from a row per distinct value."""
     values = measured.selectExpr("is_train", "posexplode(values) AS (slot, value)")
-    steps = aggregate(values, ["slot", "value"], sides).selectExpr(
-        "*", f"train * {sizes.test}D - test * {sizes.train}D AS step"
+    steps = aggregate(values, ["slot", "value"], SIDES).selectExpr(
+        "*", f"train * {test_cards}D - test * {train_cards}D AS step"
     )
 
     walk = F.sum("step").over(Window.partitionBy("slot", RANGE).orderBy("value"))
@@ -38,7 +32,23 @@ def drift(measured: DataFrame, features: Sequence[str]) -> DataFrame:
         "test_sum": "sum(value * test)",
     }
     walked = by_range(steps, ["slot"], ["value"]).withColumn("walk", walk)
-    ranges = aggregate(walked, ["slot", RANGE], per_range)
+    return aggregate(walked, ["slot", RANGE], per_range)
+
+
+def drift(
+    measured: DataFrame,
+    features: Sequence[str],
+    walk: Callable[[DataFrame, int, int], DataFrame] = walk_rows,
+) -> DataFrame:
+    """Per feature: its train and test means and the exact Kolmogorov-Smirnov distance.
+
+    ``measured`` has one row per card, with ``is_train`` and the ``values`` of the features as an
+    array. Walking up a feature's values, each train card steps up by the number of test cards and
+    each test card steps down by the number of train cards; the distance is the walk's widest
+    swing. Every range of values reports its own swing and net move, and these are chained.
+    """
+    sizes = aggregate(measured, [], SIDES).first()
+    ranges = walk(measured, sizes.train, sizes.test)
 
     swing = "max(greatest(abs(start + peak), abs(start + trough)))"
     per_feature = {

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsignal.evaluation import audits
 from cardsignal.evaluation.distributions import drift
+from cardsignal.evaluation.value_blocks import walk_blocks
 from cardsignal.features import spending
 from cardsignal.features.matrix import FEATURE_NAMES, model_values
 from cardsignal.features.partials import singly
@@ -74,4 +75,4 @@ def feature_matrix_drift(
     """
     matrix = FeatureStore(spark, data_dir, workspace).matrix(shift)
     measured = matrix.selectExpr("is_train", f"{model_values()} AS values")
-    return drift(measured, FEATURE_NAMES).select("feature", "max_distance")
+    return drift(measured, FEATURE_NAMES, walk_blocks).select("feature", "max_distance")

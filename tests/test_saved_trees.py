@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel
 
-from cardsignal.models import learners
+from cardsignal.models import learners, running_scores
 from cardsignal.models.batched_forest import BatchedForest
 from cardsignal.models.learners import Boosting, DeepForest
 from cardsignal.models.running_scores import RunningScores
@@ -91,6 +91,19 @@ def test_no_round_is_scored_twice_or_after_the_block_of_the_stop(sides, monkeypa
     assert sum(blocks[:-1]) < len(curve.valid) <= sum(blocks)
 
 
+def test_features_are_stored_only_while_more_rounds_can_follow(sides, monkeypatch):
+    cut_lineage, stored = running_scores.cut_lineage, []
+
+    def watched(rows):
+        stored.append("features" in rows.columns)
+        return cut_lineage(rows)
+
+    monkeypatch.setattr(running_scores, "cut_lineage", watched)
+    monkeypatch.setattr(learners, "BLOCK_TREES", 2)
+    Boosting(3, 0.5, 2, 5, 1.0, 1.0, patience=3).fit(*sides, LOYALTY, 0)
+    assert stored == [True, False] * 2
+
+
 def test_scoring_starts_again_if_a_longer_fit_has_other_trees(sides, monkeypatch):
     estimator = Boosting._estimator
     monkeypatch.setattr(Boosting, "_estimator", lambda *args: estimator(*args[:3], seed=args[2]))

@@ -1,5 +1,7 @@
 """Boosters and the ranker learn and score from batches of cards, and agree with their pipelines."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,8 @@ from cardsignal.models.ensemble import FoldEnsemble
 from cardsignal.models.experiment import training_data
 from cardsignal.models.inputs import FeatureLayout
 from cardsignal.models.learners import Boosting
-from cardsignal.models.tasks import LOYALTY, OUTLIER
+from cardsignal.models.ranker import PairwiseRanker
+from cardsignal.models.tasks import LOYALTY, OUTLIER, OUTLIER_RANK
 from tests.made_up import card, purchase, write_tables
 
 
@@ -48,3 +51,9 @@ def test_batches_are_filled_as_single_values_are(spark, kind):
     singly = F.expr(f"transform({odd}, value -> {kind}({fill_non_finite('value')}))")
     own, expected = spark.range(1).select(finite(F.expr(odd), kind), singly).first()
     assert own == expected
+
+
+def test_the_ranker_makes_no_vector_of_any_card(data):
+    groups = F.expr("array_repeat(int(pmod(hash(card_id), 3)), 2)")
+    regrouped = replace(data, rows=data.rows.withColumn("groups", groups))
+    assert_needs_no_vector(regrouped, PairwiseRanker(), OUTLIER_RANK)

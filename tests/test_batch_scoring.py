@@ -1,4 +1,4 @@
-"""Boosters and the ranker learn and score from batches of cards, and agree with their pipelines."""
+"""Models that learn or score from batches of cards agree with their MLlib pipelines."""
 
 from dataclasses import replace
 
@@ -12,7 +12,7 @@ from cardsignal.models.batch_columns import finite
 from cardsignal.models.ensemble import FoldEnsemble
 from cardsignal.models.experiment import training_data
 from cardsignal.models.inputs import FeatureLayout
-from cardsignal.models.learners import Boosting
+from cardsignal.models.learners import Boosting, Forest
 from cardsignal.models.ranker import PairwiseRanker
 from cardsignal.models.tasks import LOYALTY, OUTLIER, OUTLIER_RANK
 from tests.made_up import card, purchase, write_tables
@@ -53,6 +53,14 @@ def test_batches_are_filled_as_single_values_are(spark, kind):
     assert own == expected
 
 
+def test_a_regression_forest_scores_without_a_vector(data, monkeypatch):
+    fitted = FoldEnsemble.fit(data, Forest(trees=3, depth=2, leaf_rows=2), LOYALTY, 0)
+    by_mllib = replace(fitted, models=[replace(model, scorer=None) for model in fitted.models])
+    expected = by_mllib.predict(data.rows).collect()
+    monkeypatch.delattr(FeatureLayout, "vector")
+    assert fitted.predict(data.rows).collect() == expected
+
+
 def test_the_ranker_makes_no_vector_of_any_card(data):
     groups = F.expr("array_repeat(int(pmod(hash(card_id), 3)), 2)")
     regrouped = replace(data, rows=data.rows.withColumn("groups", groups))

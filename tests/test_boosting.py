@@ -65,3 +65,36 @@ def test_a_deep_tree_shuffles_histograms_for_few_of_its_nodes(spark, tmp_path, m
     settings.setParams(subsamplingRate=0.9, featureSubsetStrategy="0.8")
     assert_same_trees(settings, made_up_cards(spark, 50_000, 2), tmp_path)
     assert 2 <= len(spread) < 100
+
+
+def binned_cards(count, weighted=False):
+    """Features that range from constant to evenly spread, and the rules for their 32 bins."""
+    random = np.random.default_rng(0)
+    is_spread = random.random((60, count)) < np.linspace(0, 1, 60)[:, None]
+    bins = np.where(is_spread, random.integers(32, size=(60, count)), np.arange(60)[:, None] % 32)
+    weights = 1.0 + np.arange(count) % (3 if weighted else 1)
+    rules = boosting.Rules(False, 1, 0.1, 3, 10, 1.0, 60, 0, np.full(60, 32))
+    return (bins.astype(np.uint8), 5 + random.normal(size=count), weights), rules
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+def test_rough_histograms_are_small_and_keep_every_feature_that_ties_for_the_best(weighted):
+    cards, rules = binned_cards(6_000, weighted)
+    twice = np.tile(np.arange(60), 2)
+    parts = [boosting._histogram([own[..., n::6] for own in cards], twice, rules) for n in range(6)]
+    sums, _, (best, _), _ = boosting._best_split(sum(parts), None, twice, rules)
+    rough = [boosting._rough(cells, sums, 6, rules) for cells in parts]
+    kept = set(boosting._contending(rough, sums, 6, rules))
+    assert {best, best + 60} <= kept and len(kept) <= 20
+
+    exact = parts[0][:, :60]
+    sizes = [len(boosting._squeezed(x)[0]) for x in (exact, boosting._rough(exact, sums, 6, rules))]
+    assert sizes[0] > 3 * sizes[1]
+
+
+def test_screened_nodes_have_the_splits_of_mllib(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting, "TASK_CARDS", 3_000)
+    monkeypatch.setattr(boosting, "SCREENED_NODES", 2)
+    settings = GBTRegressor(maxIter=2, maxDepth=3, minInstancesPerNode=20, seed=2)
+    settings.setParams(subsamplingRate=0.8, featureSubsetStrategy="0.7")
+    assert_same_trees(settings, made_up_cards(spark, 6_000, 2), tmp_path)

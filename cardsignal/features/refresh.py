@@ -4,20 +4,26 @@ A delivered purchase with a lag of 0 or less joins the history. A later one is a
 purchase if it is authorised and its card has no history at the merchant. That history may itself
 arrive in a later file, so the rule is applied anew to all of a card's lines whenever it gets more.
 
-The matrix and all that it is made from are kept in buckets by card, so a merge reads and rewrites
-only the buckets of the cards that have new lines, and never the log. The counts of favourite
+All that the matrix is made from is kept in buckets by card, so a merge reads only the buckets of
+the cards that have new lines, and never the log. It stores those cards' rows as a patch over the
+matrix. A narrow index tells which patch has each card's newest row. The counts of favourite
 merchants change with almost every merge and concern cards in all buckets. They are therefore kept
 apart, in buckets by merchant, and joined on when the matrix is read.
 """
 
 import math
 import zlib
+from dataclasses import replace
 from datetime import datetime
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsignal.features import dates, matrix
+from cardsignal.features.card_totals import card_totals
+from cardsignal.features.census import Census, take_census
+from cardsignal.features.matrix import Description
 from cardsignal.features.merchants import FANS, count_fans
 from cardsignal.features.partials import Partials, singly
 from cardsignal.features.store import LOG_COLUMNS, FeatureStore
@@ -26,8 +32,8 @@ from cardsignal.functions.purchases import HISTORY, IS_AUTHORIZED, NEW, in_segme
 from cardsignal.operators.joins import broadcast_if_small, join_lookup, join_on_card
 from cardsignal.operators.prepare import decode_log
 from cardsignal.operators.small import small_frame
-from cardsignal.operators.snapshots import PAIR, with_known_flag
-from cardsignal.operators.wide import aggregate
+from cardsignal.operators.snapshots import PAIR, timeline, with_known_flag
+from cardsignal.operators.wide import aggregate, union_all
 from cardsignal.schemas import TABLES, ddl
 from cardsignal.session import concurrently, cut_lineage, together
 from cardsignal.sources.bucket_folders import BucketFolders
@@ -50,6 +56,10 @@ MERCHANT = "favourite_merchant"
 BUCKET_CARDS = 5_000
 MIN_BUCKETS, MAX_BUCKETS = 8, 65_536
 
+# A merge that would leave more than MAX_PATCHES patches stores the matrix whole.
+PATCH, WHOLE = "patch", "matrix"
+MAX_PATCHES = 8
+
 
 class RefreshedMatrix:
     """The matrix of a store's tables together with all files merged so far.
@@ -64,7 +74,7 @@ class RefreshedMatrix:
             raise ValueError(f"Give between 1 and {MAX_BUCKETS} buckets, not {buckets}.")
         self._store, self._buckets = store, buckets
         version = f"{zlib.crc32(store.data_version.encode()):08x}"
-        parameters = {"source": version, **store.domain.parameters}
+        parameters = {"source": version, "form": "patches", **store.domain.parameters}
         self._entry = store.workspace.entry("refreshed_matrix", **parameters)
 
     def read(self) -> DataFrame:
@@ -72,9 +82,9 @@ class RefreshedMatrix:
         if not (commits := list(self._entry.commits())):
             return self._store.matrix().withColumn("late_purchases", F.lit(0).cast("long"))
         state = BucketFolders(commits)
-        rows = state.read("matrix")
-        counted = join_lookup(rows.drop(FANS), state.read("fans"), [MERCHANT], weight=FANS)
-        return counted.select(*rows.drop(MERCHANT).columns)
+        index = join_lookup(state.read("index"), state.read("fans"), [MERCHANT], weight=FANS)
+        rows = _newest_rows(self._store, commits, index.drop(MERCHANT))
+        return rows.fillna({"late_purchases": 0})
 
     def left_out(self) -> DataFrame:
         """The lines of merged files that count nowhere, with the ``reason``. Needs a merge."""
@@ -92,22 +102,27 @@ class RefreshedMatrix:
             Merge(self._store, commit, earlier).run()
 
     def _deal_into_buckets(self) -> Commit:
-        """Copy the store's matrix and its ingredients into buckets, once, as the first commit."""
+        """Copy what the store's matrix is made from into buckets, once, as the first commit."""
         store = self._store
-        given, profiles, partials = store.matrix(), store.purchase_profiles(), store.partials()
+        _, partials = together(store.spark, store.matrix, lambda: store.partials(apart=True))
         no_lines = small_frame(store.spark, [], ddl(TABLES["transaction_lines"]))
-        late = _purchases(_judged(no_lines))
+        census, late = store.census(), _purchases(_judged(no_lines), 0)
+        index = _index(store.description().merchants, late, 0)
         tables = {
+            "purchases": store.purchases().where(~census.is_apart),
             "sums": partials.sums,
             "tallies": partials.compacted().tallies,
             "cards": store.encoded_cards(),
             "late": late,
-            "profiles": profiles.drop(FANS),
-            "matrix": _as_stored(given, profiles, late),
-            "fans": count_fans(profiles.select(MERCHANT)),
+            "index": index,
+            "fans": count_fans(index.select(MERCHANT)),
+        }
+        by_size = min(max(math.ceil(index.count() / BUCKET_CARDS), MIN_BUCKETS), MAX_BUCKETS)
+        notes = {
+            "buckets": self._buckets or by_size,
+            "origin": census.origins([0])[0],
+            "apart": list(census.apart),
         }
-        by_size = min(max(math.ceil(profiles.count() / BUCKET_CARDS), MIN_BUCKETS), MAX_BUCKETS)
-        notes = {"buckets": self._buckets or by_size, "origin": _earliest(partials.sums)}
         with self._entry.commit(**notes) as commit:
 
             def deal(name: str) -> None:
@@ -122,79 +137,130 @@ class Merge:
     """The changes that the ``lines`` of an open commit make to the buckets of earlier ones."""
 
     def __init__(self, store: FeatureStore, commit: Commit, earlier: list[Commit]):
-        self._domain, self._commit = store.domain, commit
-        self._origin = earlier[0].notes["origin"]
-        self._before, self._after = BucketFolders(earlier), BucketFolders([commit, *earlier])
-        self._arrived = _purchases(commit.read("lines"))
-        cards = cut_lineage(self._arrived.select("card_id").distinct())
-        self._buckets = self._before.buckets_of(cards, "card_id")
-        self._cards = broadcast_if_small(cards)
+        self._store, self._commit, self._commits = store, commit, [commit, *earlier]
+        self._origin, self._apart = earlier[0].notes["origin"], earlier[-1].notes["apart"]
+        self._before, self._after = BucketFolders(earlier), BucketFolders(self._commits)
+        self._arrived = _purchases(commit.read("lines"), commit.serial)
+        self._buckets = self._before.buckets_of(self._arrived, "card_id")
+        self._is_fresh = f"serial <=> {commit.serial}"
 
     def run(self) -> None:
-        """Write the changed buckets into the commit."""
+        """Write the changed buckets and the patch into the commit."""
+        spark = self._commit.spark
         moments = {self._origin, _earliest(singly(self._arrived))} - {None}
-        self._commit.notes["origin"] = min(moments, default=None)
+        origin = self._commit.notes["origin"] = min(moments, default=None)
+        self._judge_late_purchases()
+        if not self._buckets:
+            return
+
+        late = self._after.read("late", self._buckets)
+        changed = cut_lineage(late.where(self._is_fresh).select("card_id").distinct())
+        cards = broadcast_if_small(changed)
+        described = self._describe(cards, late, origin)
+        together(
+            spark,
+            lambda: self._write_patch(cards, described),
+            lambda: self._reindex(cards, _index(described.merchants, late, self._commit.serial)),
+        )
+        if origin != self._origin or len(_patches(self._commits)) > MAX_PATCHES:
+            self._write_whole(origin)
 
-        spark = self._commit.spark
-        theirs = [self._theirs(self._before, table) for table in ("sums", "tallies")]
-        given = Partials(*concurrently(spark, cut_lineage, theirs))
-        self._judge_late_purchases(given)
-        if self._buckets:
-            partials = given.merged(Partials.of(self._theirs(self._after, "late"))).weighed()
-            self._replace_theirs("profiles", matrix.purchase_profiles(partials, self._domain))
-            together(spark, self._recount_fans, lambda: self._update_matrix(partials))
-
-    def _judge_late_purchases(self, given: Partials) -> None:
+    def _given(self, buckets: list[int] | None) -> tuple[DataFrame, Partials]:
+        """The store's purchases of ordinary cards, and its partial aggregates of all others."""
+        tables = [self._before.read(name, buckets) for name in ("purchases", "sums", "tallies")]
+        return tables[0], Partials(*tables[1:])
+
+    def _judge_late_purchases(self) -> None:
         """Write the ``late`` purchases that count after this merge, and the lines ``left_out``."""
-        candidates = self._arrived.unionByName(self._theirs(self._before, "late"))
-        visits = given.table("visits").unionByName(candidates, allowMissingColumns=True)
+        purchases, partials = self._given(self._buckets)
+        candidates = self._arrived.unionByName(self._before.read("late", self._buckets))
+        visits = union_all([purchases, partials.table("visits"), candidates])
         known = visits.where(in_segment(HISTORY)).select(*PAIR).distinct()
         flagged = with_known_flag(candidates, known)
         is_barred = F.expr(f"is_known AND {in_segment(NEW)}")
 
+        counting = flagged.where(~is_barred).drop("is_known")
         barred = flagged.where(is_barred).select(*LINE, F.lit(KNOWN_MERCHANT).alias("reason"))
         refused = self._commit.read("lines").where("reason IS NOT NULL").select(*LINE, "reason")
         together(
             self._commit.spark,
-            lambda: self._replace_theirs("late", flagged.where(~is_barred).drop("is_known")),
+            lambda: self._after.write("late", counting, "card_id", self._buckets),
             lambda: self._commit.write(refused.unionByName(barred), "left_out"),
         )
 
-    def _recount_fans(self) -> None:
-        """Move the cards whose favourite has changed from one merchant's count to another's."""
-        lost = self._theirs(self._before, "profiles").select(MERCHANT, F.lit(-1).alias(FANS))
-        won = self._theirs(self._after, "profiles").select(MERCHANT, F.lit(1).alias(FANS))
-        changes = cut_lineage(_net_fans(lost.union(won)))
+    def _describe(self, cards: DataFrame, late: DataFrame, origin: int | None) -> Description:
+        """The changed ``cards``. One that its late purchases make too large is set apart too."""
+        spark, domain = self._commit.spark, self._store.domain
+        purchases, partials = self._given(self._buckets)
+        log = union_all([purchases, late])
+        census = Census.of(cut_lineage(take_census(log)))
+        census = replace(census, apart=list(dict.fromkeys([*self._apart, *census.apart])))
+
+        def ordinary() -> Description:
+            rows = timeline(log, None).where(~census.is_apart)
+            totals = card_totals(rows, {0: origin}, domain, census.purchases, self._is_fresh)
+            self._commit.write(totals, "totals")
+            return Description.of_totals(self._commit.read("totals"), domain).at(0)
+
+        def apart() -> Description:
+            merged = partials.merged(Partials.of(log.where(census.is_apart)))
+            theirs = merged.apply(lambda rows: cut_lineage(_of_cards(rows, cards))).weighed()
+            parts = Description.of_partials(theirs, domain, F.lit(origin).cast("long"))
+            return Description(*concurrently(spark, cut_lineage, parts))
+
+        routes = together(spark, ordinary, *([apart] if census.apart else []))
+        return Description(*map(union_all, zip(*routes)))
+
+    def _write_patch(self, cards: DataFrame, described: Description) -> None:
+        encoded = _of_cards(self._before.read("cards", self._buckets), cards)
+        parts = encoded, _without_fans(described.purchase_profiles()), described.dates
+        self._commit.write(matrix.feature_matrix(*parts, self._store.domain), PATCH)
+
+    def _reindex(self, cards: DataFrame, fresh: DataFrame) -> None:
+        """Replace the cards' index rows, and move them to the counts of their new favourites."""
+        earlier = self._before.read("index", self._buckets)
+        index = earlier.join(cards, "card_id", "left_anti").unionByName(fresh)
+        self._after.write("index", index, "card_id", self._buckets)
+
+        lost = _of_cards(earlier, cards).select(MERCHANT, F.lit(-1).alias(FANS))
+        changes = cut_lineage(_net_fans(lost.union(fresh.select(MERCHANT, F.lit(1).alias(FANS)))))
         buckets = self._before.buckets_of(changes, MERCHANT)
         fans = _net_fans(self._before.read("fans", buckets).union(changes))
         self._after.write("fans", fans, MERCHANT, buckets)
 
-    def _update_matrix(self, partials: Partials) -> None:
-        """Rewrite the rows of the cards with new lines, or all rows if the origin has moved."""
-        origin, state = self._commit.notes["origin"], self._after
-        moved = origin != self._origin
-        cards, profiles, late = (
-            state.read(table) if moved else self._theirs(state, table)
-            for table in ("cards", "profiles", "late")
-        )
-        if moved:
-            given = Partials(state.read("sums"), state.read("tallies"))
-            partials = given.merged(Partials.of(late)).weighed()
-        rhythms = dates.date_features(partials, F.lit(origin).cast("long"))
-        described = matrix.feature_matrix(cards, _without_fans(profiles), rhythms, self._domain)
-        rows = _as_stored(described, profiles, late)
-        if moved:
-            state.write("matrix", rows, "card_id")
-        else:
-            self._replace_theirs("matrix", rows)
-
-    def _theirs(self, state: BucketFolders, table: str) -> DataFrame:
-        """A table's rows of the cards that have new lines."""
-        return state.read(table, self._buckets).join(self._cards, "card_id", "left_semi")
-
-    def _replace_theirs(self, table: str, fresh: DataFrame) -> None:
-        others = self._before.read(table, self._buckets).join(self._cards, "card_id", "left_anti")
-        self._after.write(table, others.unionByName(fresh), "card_id", self._buckets)
+    def _write_whole(self, origin: int | None) -> None:
+        """Store the newest row of every card, with new date features if the origin has moved."""
+        state = self._after
+        rows = _newest_rows(self._store, self._commits, state.read("index")[["card_id", "serial"]])
+        if origin != self._origin:
+            purchases, partials = self._given(None)
+            whole = partials.merged(Partials.of(union_all([purchases, state.read("late")])))
+            rhythms = dates.date_features(whole.weighed(), F.lit(origin).cast("long"))
+            kept = rows.select("card_id", *matrix.TRANSACTION_FAMILIES, *matrix.FAVOURITE_FEATURES)
+            parts = state.read("cards"), kept.dropDuplicates(["card_id"]), rhythms
+            rows = matrix.feature_matrix(*parts, self._store.domain)
+        self._commit.write(rows, WHOLE)
+
+
+def _patches(commits: list[Commit]) -> list[Commit]:
+    """The commits whose patches lie over the newest whole matrix."""
+    recent = takewhile(lambda commit: WHOLE not in commit.tables, commits)
+    return [commit for commit in recent if PATCH in commit.tables]
+
+
+def _newest_rows(store: FeatureStore, commits: list[Commit], index: DataFrame) -> DataFrame:
+    """Each card's row from the commit with its ``serial`` in the index, and the index's values."""
+    whole = next((commit for commit in commits if WHOLE in commit.tables), None)
+    oldest, base = (whole.serial, whole.read(WHOLE)) if whole else (0, store.matrix())
+    layers = {oldest: base} | {commit.serial: commit.read(PATCH) for commit in _patches(commits)}
+    rows = union_all(layer.withColumn("layer", F.lit(serial)) for serial, layer in layers.items())
+    values = index.drop("card_id", "serial").columns
+    newest = join_on_card(rows.drop(*values), index).where(f"layer = greatest(serial, {oldest})")
+    return newest.select(*dict.fromkeys([*base.columns, *values]))
+
+
+def _of_cards(rows: DataFrame, cards: DataFrame) -> DataFrame:
+    return rows.join(cards, "card_id", "left_semi")
 
 
 def _judged(lines: DataFrame) -> DataFrame:
@@ -202,17 +268,17 @@ def _judged(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", F.expr(OBJECTION)).drop("raw_line")
 
 
-def _purchases(lines: DataFrame) -> DataFrame:
+def _purchases(lines: DataFrame, serial: int) -> DataFrame:
     segment = F.expr(f"IF(month_lag <= 0, '{HISTORY}', '{NEW}')")
     log = decode_log(lines.where("reason IS NULL").withColumn("segment", segment))
-    return log.select(*LINE, *LOG_COLUMNS)
+    return log.select(*LINE, *LOG_COLUMNS, F.lit(serial).alias("serial"))
 
 
-def _as_stored(rows: DataFrame, profiles: DataFrame, late: DataFrame) -> DataFrame:
-    """Matrix rows with ``late_purchases``, and their favourite merchant in place of its fans."""
+def _index(merchants: DataFrame, late: DataFrame, serial: int) -> DataFrame:
+    """Per described card: its favourite, its ``late_purchases`` and the commit that has its row."""
+    favourites = merchants.where("card_id IS NOT NULL").select("card_id", MERCHANT)
     counts = aggregate(late, ["card_id"], {"late_purchases": "count(*)"})
-    joined = join_on_card(_without_fans(rows), profiles.select("card_id", MERCHANT), counts)
-    return joined.fillna({"late_purchases": 0})
+    return join_on_card(favourites, counts).withColumn("serial", F.lit(serial))
 
 
 def _without_fans(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from cardsignal.features import refresh
 from cardsignal.features.refresh import KNOWN_MERCHANT, RefreshedMatrix
 from cardsignal.features.store import FeatureStore
 from cardsignal.plans import matrices, matrices_sql
@@ -131,3 +132,23 @@ def test_lines_whose_sum_exceeds_64_bits_are_merged(spark, tmp_path):
     (row,) = matrices.refresh_feature_matrix(spark, data, batches=1).collect()
     assert row.late_purchases == 10
     assert row.amount_profile[:3] == pytest.approx([10, 9.9e16, 9.9e15])
+
+
+def test_a_merge_stores_only_its_cards_rows_until_patches_pile_up(spark, tmp_path, monkeypatch):
+    late = [purchase(f"C_{n}", f"2018-01-0{day}") for day, n in enumerate([0, 1, 1], start=2)]
+    lines = delivery("first", list(map(as_line, late[:2])))
+    lines += delivery("second", [as_line(late[2])], first_id=2, day=2)
+    given = [purchase(f"C_{n}", "2018-01-01", merchant_id=f"M_{n % 3}") for n in range(8)]
+    tables = {"train_cards": [card(f"C_{n}") for n in range(9)], "transaction_lines": lines}
+    data = write_tables(tmp_path / "given", historical_transactions=given, **tables)
+    enlarged = write_tables(tmp_path / "enlarged", historical_transactions=given + late, **tables)
+
+    monkeypatch.setattr(refresh, "MAX_PATCHES", 1)
+    matrix = matrices.refresh_feature_matrix(spark, data, str(tmp_path / "work"), buckets=1)
+    assert_matches_sql(matrix.drop("late_purchases"), matrices_sql.FEATURE_MATRIX, enlarged)
+
+    def sizes(table):
+        folders = sorted(tmp_path.glob(f"work/refreshed_matrix/*/*/{table}"))
+        return [spark.read.parquet(str(folder)).count() for folder in folders]
+
+    assert (sizes(refresh.PATCH), sizes(refresh.WHOLE)) == ([2, 1], [9])

@@ -54,3 +54,10 @@ def test_large_and_incomplete_cards_keep_their_features(spark, tmp_path, monkeyp
     expected = matrix.transaction_features(whole), dates.date_features(whole)
     for own, wanted in zip((store.purchase_profiles(), store.date_features()), expected):
         assert_same_table(own.toArrow(), wanted.toArrow())
+
+
+def test_one_matrix_is_built_without_a_copy_of_the_log(spark, awkward_data, workspace):
+    result = FeatureStore(spark, awkward_data, workspace).matrix()
+    assert_matches_sql(result, matrices_sql.FEATURE_MATRIX, awkward_data)
+    stored = {folder.name for folder in Path(workspace).iterdir()}
+    assert stored == {"census", "card_totals", "encoded_cards", "feature_matrix"}

@@ -205,6 +205,13 @@ def test_the_boosted_ranker_weights_cards_by_their_pairs(spark):
     assert stump.pipeline.transform(train).first().prediction == pytest.approx(0.5)
 
 
+def test_pairs_are_not_counted_again_by_every_pass_over_the_cards(spark):
+    cards = spark.range(12).selectExpr("int(id % 2) AS group_no", "double(id < 4) AS label")
+    weighted = learners.with_pair_weights(cards)
+    assert "Aggregate" not in weighted._jdf.queryExecution().executedPlan().toString()
+    assert {(row.label, row.pairs) for row in weighted.collect()} == {(0, 2), (1, 4)}
+
+
 def test_the_ranker_equals_least_squares_over_all_pairs(spark):
     generator = np.random.default_rng(0)
     features = generator.normal(size=(50, 3))

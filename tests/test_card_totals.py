@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 
 from cardsignal.features import card_totals, dates, matrix, partials
+from cardsignal.features.domain import USUAL
 from cardsignal.features.partials import Partials
 from cardsignal.features.store import FeatureStore
+from cardsignal.operators.snapshots import timeline
 from cardsignal.plans import matrices, matrices_sql
 from cardsignal.sources.workspace import Commit
 from tests.comparison import assert_matches_sql, assert_same_table
@@ -61,3 +63,20 @@ def test_one_matrix_is_built_without_a_copy_of_the_log(spark, awkward_data, work
     assert_matches_sql(result, matrices_sql.FEATURE_MATRIX, awkward_data)
     stored = {folder.name for folder in Path(workspace).iterdir()}
     assert stored == {"census", "card_totals", "encoded_cards", "feature_matrix"}
+
+
+@pytest.fixture
+def shuffled_at(spark, tmp_path, monkeypatch):
+    """The rows that are shuffled for some shifts of a card with one purchase at each lag."""
+    history = [purchase("A", "2018-01-01", lag) for lag in range(-4, 1)]
+    new = [purchase("A", "2018-03-01", lag) for lag in (1, 2)]
+    data = write_tables(tmp_path, historical_transactions=history, new_merchant_transactions=new)
+    rows = timeline(FeatureStore(spark, data).tables.log, None)
+    monkeypatch.setattr(card_totals, "apply_to_buckets", lambda dealt, *_: dealt)
+    return lambda *shifts: card_totals.card_totals(rows, dict.fromkeys(shifts, 0), USUAL, 7)
+
+
+def test_flags_and_categories_are_shuffled_in_narrow_types(shuffled_at):
+    types = dict(shuffled_at(0).dtypes)
+    assert {types["declines"], types["installment_purchases"]} == {"boolean"}
+    assert {types["c1"], types["c2"], types["c3"]} == {"smallint"}

@@ -29,7 +29,7 @@ from cardsignal.features.partials import Partials, singly
 from cardsignal.features.store import LOG_COLUMNS, FeatureStore
 from cardsignal.functions.money import try_decode_cents
 from cardsignal.functions.purchases import HISTORY, IS_AUTHORIZED, NEW, in_segment
-from cardsignal.operators.joins import broadcast_if_small, join_lookup, join_on_card
+from cardsignal.operators.joins import broadcast_if_small, dealt_for_join, join_lookup, join_on_card
 from cardsignal.operators.prepare import decode_log
 from cardsignal.operators.small import small_frame
 from cardsignal.operators.snapshots import PAIR, timeline, with_known_flag
@@ -209,7 +209,7 @@ class Merge:
             return Description(*concurrently(spark, cut_lineage, parts))
 
         routes = together(spark, ordinary, *([apart] if census.apart else []))
-        return Description(*map(union_all, zip(*routes)))
+        return Description(*map(union_all, zip(*routes))).dealt()
 
     def _write_patch(self, cards: DataFrame, described: Description) -> None:
         encoded = _of_cards(self._before.read("cards", self._buckets), cards)
@@ -254,6 +254,7 @@ def _newest_rows(store: FeatureStore, commits: list[Commit], index: DataFrame) -
     oldest, base = (whole.serial, whole.read(WHOLE)) if whole else (0, store.matrix())
     layers = {oldest: base} | {commit.serial: commit.read(PATCH) for commit in _patches(commits)}
     rows = union_all(layer.withColumn("layer", F.lit(serial)) for serial, layer in layers.items())
+    rows = dealt_for_join(rows, ["card_id"], rows.count())
     values = index.drop("card_id", "serial").columns
     newest = join_on_card(rows.drop(*values), index).where(f"layer = greatest(serial, {oldest})")
     return newest.select(*dict.fromkeys([*base.columns, *values]))

@@ -40,3 +40,9 @@ def test_meta_features_are_joined_in_as_many_tasks_as_the_cards_need(store, monk
     monkeypatch.setattr(store, "matrix", lambda shift: rows)
     monkeypatch.setattr(store, "stored", lambda name, build, **_: build())
     assert wide_shuffles(meta_features.matrix_with_meta_features(store, 2)) == [10]
+
+
+def test_the_matrix_is_joined_in_as_many_tasks_as_the_cards_need(store, monkeypatch):
+    store.description()
+    monkeypatch.setattr(store, "stored", lambda name, build, **_: build())
+    assert wide_shuffles(store.matrix()) == [10]

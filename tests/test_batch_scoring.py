@@ -4,11 +4,14 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from cardsignal.features.store import FeatureStore
 from cardsignal.functions.numbers import fill_non_finite
+from cardsignal.models import saved_trees
 from cardsignal.models.batch_columns import finite
+from cardsignal.models.boosting import boost
 from cardsignal.models.ensemble import FoldEnsemble
 from cardsignal.models.experiment import training_data
 from cardsignal.models.inputs import FeatureLayout
@@ -65,3 +68,22 @@ def test_the_ranker_makes_no_vector_of_any_card(data):
     groups = F.expr("array_repeat(int(pmod(hash(card_id), 3)), 2)")
     regrouped = replace(data, rows=data.rows.withColumn("groups", groups))
     assert_needs_no_vector(regrouped, PairwiseRanker(), OUTLIER_RANK)
+
+
+def refuse_wide_batches(module, monkeypatch):
+    as_matrix = module.as_matrix
+
+    def narrow(lists):
+        if (cards := as_matrix(lists)).shape[1] > 30:
+            raise ValueError(f"A task was handed {cards.shape[1]} features.")
+        return cards
+
+    monkeypatch.setattr(module, "as_matrix", narrow)
+
+
+def test_rounds_are_scored_from_the_features_that_their_trees_use(data, tmp_path, monkeypatch):
+    parts, vectors = (data.split(0, LOYALTY, vectors=form)[0] for form in (False, True))
+    saved = boost(GBTRegressor(maxIter=3, maxDepth=3, seed=0), parts, str(tmp_path))
+    expected = saved.with_leaf_values(vectors, "leaves").select("leaves").collect()
+    refuse_wide_batches(saved_trees, monkeypatch)
+    assert saved.with_leaf_values(parts, "leaves").select("leaves").collect() == expected

@@ -35,7 +35,7 @@ from cardsignal.operators.small import small_frame
 from cardsignal.operators.snapshots import PAIR, timeline, with_known_flag
 from cardsignal.operators.wide import aggregate, union_all
 from cardsignal.schemas import TABLES, ddl
-from cardsignal.session import concurrently, cut_lineage, together
+from cardsignal.session import batches_by_rows, concurrently, cut_lineage, together
 from cardsignal.sources.bucket_folders import BucketFolders
 from cardsignal.sources.deliveries import IS_SKIPPED, claim_files, parse_lines
 from cardsignal.sources.workspace import Commit, read_together
@@ -199,7 +199,8 @@ class Merge:
         def ordinary() -> Description:
             rows = timeline(log, None).where(~census.is_apart)
             totals = card_totals(rows, {0: origin}, domain, census.purchases, self._is_fresh)
-            self._commit.write(totals, "totals")
+            with batches_by_rows(spark):
+                self._commit.write(totals, "totals")
             return Description.of_totals(self._commit.read("totals"), domain).at(0)
 
         def apart() -> Description:

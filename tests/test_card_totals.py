@@ -10,6 +10,7 @@ from cardsignal.features.partials import Partials
 from cardsignal.features.store import FeatureStore
 from cardsignal.operators.snapshots import timeline
 from cardsignal.plans import matrices, matrices_sql
+from cardsignal.session import ARROW_BYTES_SETTING, UNLIMITED_BYTES
 from cardsignal.sources.workspace import Commit
 from tests.comparison import assert_matches_sql, assert_same_table
 from tests.made_up import purchase, write_tables
@@ -80,3 +81,17 @@ def test_flags_and_categories_are_shuffled_in_narrow_types(shuffled_at):
     types = dict(shuffled_at(0).dtypes)
     assert {types["declines"], types["installment_purchases"]} == {"boolean"}
     assert {types["c1"], types["c2"], types["c3"]} == {"smallint"}
+
+
+def test_purchases_are_batched_by_rows_and_the_byte_limit_comes_back(spark, tmp_path, monkeypatch):
+    write, limits, usual = Commit.write, {}, spark.conf.get(ARROW_BYTES_SETTING)
+
+    def watched(commit, rows, *table, **options):
+        limits[Path(commit.folder).parts[-3]] = spark.conf.get(ARROW_BYTES_SETTING)
+        write(commit, rows, *table, **options)
+
+    monkeypatch.setattr(Commit, "write", watched)
+    data = write_tables(tmp_path, historical_transactions=[purchase("A", "2018-01-01")])
+    FeatureStore(spark, data).description()
+    assert limits == {"census": usual, "card_totals": UNLIMITED_BYTES}
+    assert spark.conf.get(ARROW_BYTES_SETTING) == usual

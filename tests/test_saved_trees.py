@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel
 
+from cardsignal.evaluation.metrics import grouped_ndcg
 from cardsignal.models import learners, running_scores
 from cardsignal.models.batched_forest import BatchedForest
 from cardsignal.models.learners import Boosting, DeepForest
@@ -153,3 +154,18 @@ def test_batches_shrink_with_the_cards_and_a_tree_too_large_is_refused():
     assert replace(forest, leaf_rows=1_000).batch_trees(10**8) == 5
     with pytest.raises(ValueError, match="leaf_rows"):
         forest.batch_trees(10**8)
+
+
+def test_a_few_contenders_give_the_ndcg_of_all_cards(spark):
+    def by_tree(rows):
+        staged = rows.selectExpr("*", "posexplode(margins) AS (tree, prediction)")
+        return dict(grouped_ndcg(staged, ["tree"]).select("tree", "ndcg").collect())
+
+    cards = spark.range(6_000, numPartitions=2).selectExpr(
+        "string(hash(id)) AS card_id",
+        "int(id % 7) AS group_no",
+        "double(id % 11 = 0 AND id % 7 > 0) AS label",
+        "array(0D, double(-(id % 22)), double(id % 3), sin(id)) AS margins",
+    )
+    few = running_scores.contenders(cards)
+    assert few.count() < 800 and by_tree(few) == pytest.approx(by_tree(cards), abs=1e-12)

@@ -98,3 +98,21 @@ def test_screened_nodes_have_the_splits_of_mllib(spark, tmp_path, monkeypatch):
     settings = GBTRegressor(maxIter=2, maxDepth=3, minInstancesPerNode=20, seed=2)
     settings.setParams(subsamplingRate=0.8, featureSubsetStrategy="0.7")
     assert_same_trees(settings, made_up_cards(spark, 6_000, 2), tmp_path)
+
+
+@pytest.mark.parametrize("count", [300, 5_000])
+@pytest.mark.parametrize("weighted", [False, True])
+def test_weights_are_added_up_only_where_they_differ(monkeypatch, count, weighted):
+    add_terms, added = boosting._add_terms, set()
+
+    def watched(cells, places, terms):
+        added.add(len(terms))
+        add_terms(cells, places, terms)
+
+    monkeypatch.setattr(boosting, "_add_terms", watched)
+    (bins, labels, weights), rules = binned_cards(count, weighted)
+    cells = boosting._histogram((bins, labels, weights), np.arange(59), rules, is_part=True)
+    terms = weights, weights * labels, weights * labels * labels, np.ones(count)
+    expected = [[np.bincount(own, term, 32) for own in bins[:59]] for term in terms]
+    np.testing.assert_allclose(cells, expected, atol=1e-8)
+    assert added == {1 + weighted}

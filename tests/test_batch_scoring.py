@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsignal.features.store import FeatureStore
 from cardsignal.functions.numbers import fill_non_finite
-from cardsignal.models import saved_trees
+from cardsignal.models import inputs, saved_trees
 from cardsignal.models.batch_columns import finite
 from cardsignal.models.boosting import boost
 from cardsignal.models.ensemble import FoldEnsemble
@@ -87,3 +87,8 @@ def test_rounds_are_scored_from_the_features_that_their_trees_use(data, tmp_path
     expected = saved.with_leaf_values(vectors, "leaves").select("leaves").collect()
     refuse_wide_batches(saved_trees, monkeypatch)
     assert saved.with_leaf_values(parts, "leaves").select("leaves").collect() == expected
+
+
+def test_cards_are_predicted_from_the_features_that_the_models_use(data, monkeypatch):
+    refuse_wide_batches(inputs, monkeypatch)
+    assert_needs_no_vector(data, Boosting(3, 0.5, 2, 2, 0.9, 0.9), LOYALTY)

@@ -95,3 +95,8 @@ def test_purchases_are_batched_by_rows_and_the_byte_limit_comes_back(spark, tmp_
     FeatureStore(spark, data).description()
     assert limits == {"census": usual, "card_totals": UNLIMITED_BYTES}
     assert spark.conf.get(ARROW_BYTES_SETTING) == usual
+
+
+def test_purchases_after_the_last_cut_off_are_not_shuffled(shuffled_at):
+    assert sorted(row.month_lag for row in shuffled_at(-3, -2).collect()) == [-4, -3, -2]
+    assert shuffled_at(-2, 0).count() == 7

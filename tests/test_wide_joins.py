@@ -1,12 +1,14 @@
 """Rows of features are joined in tasks of bounded size, whatever the session's partitions."""
 
 import re
+from functools import partial
 
 import pytest
 
 from cardsignal.features.store import FeatureStore
-from cardsignal.models import meta_features
+from cardsignal.models import inputs, meta_features
 from cardsignal.operators import joins
+from cardsignal.plans.training import adversarial_validation
 from tests.made_up import card, purchase, write_tables
 
 
@@ -46,3 +48,16 @@ def test_the_matrix_is_joined_in_as_many_tasks_as_the_cards_need(store, monkeypa
     store.description()
     monkeypatch.setattr(store, "stored", lambda name, build, **_: build())
     assert wide_shuffles(store.matrix()) == [10]
+
+
+def test_the_drift_classifier_gets_its_folds_without_moving_the_features(store, monkeypatch):
+    def stop(rows):
+        raise InterruptedError(rows)
+
+    monkeypatch.setattr(inputs, "cut_lineage", stop)
+    monkeypatch.setattr(inputs.TrainingData, "of", partial(inputs.TrainingData.of, task_rows=4))
+    with pytest.raises(InterruptedError) as stopped:
+        adversarial_validation(store.spark, store.tables.folder, size="quick")
+    (rows,) = stopped.value.args
+    assert len(wide_shuffles(rows)) == 1
+    assert dict(rows.groupBy("fold").count().collect()) == dict.fromkeys(range(5), 4)

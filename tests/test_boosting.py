@@ -1,5 +1,7 @@
 """Boosting on binned cards gives MLlib's trees, without vectors and with few histograms."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
@@ -116,3 +118,20 @@ def test_weights_are_added_up_only_where_they_differ(monkeypatch, count, weighte
     expected = [[np.bincount(own, term, 32) for own in bins[:59]] for term in terms]
     np.testing.assert_allclose(cells, expected, atol=1e-8)
     assert added == {1 + weighted}
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+def test_nodes_are_counted_to_the_last_digit_without_a_copy_of_their_cards(weighted):
+    (bins, labels, weights), rules = binned_cards(50_000, weighted)
+    cards, drawn = (np.tile(bins, (5, 1)), labels, weights), np.flatnonzero(np.arange(50_000) % 9)
+    rules = rules._replace(sizes=np.full(300, 32), node_features=250)
+    wanted = {2: (0, None), 3: (1, None)}
+    tracemalloc.start()
+    counted = boosting._task_histograms([(0, *cards, drawn)], {1: (59, 1)}, wanted, {}, rules)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < cards[0].nbytes / 2
+    for path, (seed, _) in wanted.items():
+        own = [values[..., drawn[(bins[59, drawn] > 1) == path % 2]] for values in cards]
+        expected = boosting._histogram(own, rules.slots(seed), rules, is_part=True)
+        np.testing.assert_array_equal(counted[path], expected)

@@ -2,9 +2,13 @@
 
 import re
 
+import pytest
+
 from cardsignal.features.store import FeatureStore
 from cardsignal.models import inputs
 from cardsignal.models.experiment import training_data
+from cardsignal.models.learners import Boosting
+from cardsignal.plans import selection
 from tests.made_up import card, purchase, write_tables
 
 
@@ -22,3 +26,23 @@ def test_folds_and_groups_are_joined_without_moving_the_features(
     monkeypatch.setattr(inputs, "cut_lineage", lambda rows: rows)
     rows = training_data(FeatureStore(strained_spark, data), ranks=True, task_rows=4).rows
     assert wide_shuffles(rows._jdf.queryExecution().executedPlan().executedPlan()) == 1
+
+
+@pytest.mark.parametrize(
+    "job", [selection.early_stopped_outlier_models, selection.outlier_training_curves]
+)
+def test_the_outlier_models_read_their_cards_from_one_cache(spark, tmp_path, monkeypatch, job):
+    def is_cached(rows):
+        plan = rows.select("label")._jdf.queryExecution().optimizedPlan()
+        return "InMemoryRelation" in plan.toString()
+
+    def stop(learner, train, valid, task, seed):
+        raise InterruptedError(train, is_cached(train) and is_cached(valid))
+
+    cards, history = [card(f"C_{n}") for n in range(12)], [purchase("C_0", "2018-01-01")]
+    data = write_tables(tmp_path, train_cards=cards, historical_transactions=history)
+    monkeypatch.setattr(Boosting, "fit", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        job(spark, data, size="quick")
+    train, was_cached = stopped.value.args
+    assert was_cached and not is_cached(train)

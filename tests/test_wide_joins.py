@@ -8,7 +8,9 @@ import pytest
 from cardsignal.features.store import FeatureStore
 from cardsignal.models import inputs, meta_features
 from cardsignal.operators import joins
-from cardsignal.plans.training import adversarial_validation
+from cardsignal.plans.training import adversarial_validation, outlier_meta_feature
+from cardsignal.schemas import CARD_KEY
+from cardsignal.sources.workspace import Commit
 from tests.made_up import card, purchase, write_tables
 
 
@@ -61,3 +63,31 @@ def test_the_drift_classifier_gets_its_folds_without_moving_the_features(store,
     (rows,) = stopped.value.args
     assert len(wide_shuffles(rows)) == 1
     assert dict(rows.groupBy("fold").count().collect()) == dict.fromkeys(range(5), 4)
+
+
+def test_a_meta_feature_is_joined_without_moving_the_matrix(store, tmp_path, monkeypatch):
+    write, shuffles, commits = Commit.write, {}, {}
+
+    def watched(commit, rows, buckets=None, **options):
+        name = commit.folder.split("/")[-3]
+        if name.startswith("feature_matrix"):
+            commits[name] = commit
+            shuffles[name] = wide_shuffles(rows.repartition(*buckets) if buckets else rows)
+        write(commit, rows, buckets=buckets, **options)
+
+    # Made-up outputs. Some are of test cards that share a train card's id, and must not reach it.
+    meta = store.tables.cards.selectExpr(
+        "card_id", "card_id < 'C_7' AS is_train", "double(hash(card_id)) AS meta_probability"
+    )
+    for module in ("models.meta_features", "plans.training"):
+        monkeypatch.setattr(f"cardsignal.{module}.meta_features", lambda *_: meta)
+    monkeypatch.setattr(Commit, "write", watched)
+    names = store.spark.catalog.listTables()
+    outlier_meta_feature(store.spark, store.tables.folder, str(tmp_path / "a card's 100%"))
+    assert shuffles == {"feature_matrix": [10], "feature_matrix_with_meta": []}
+    assert store.spark.catalog.listTables() == names
+
+    joined = commits["feature_matrix_with_meta"].read().orderBy("card_id")
+    expected = commits["feature_matrix"].read().join(meta, CARD_KEY, "left").orderBy("card_id")
+    assert (joined.dtypes, joined.collect()) == (expected.dtypes, expected.collect())
+    assert joined.selectExpr("count(*)", "count(meta_probability)").first() == (20, 17)
